@@ -1,0 +1,44 @@
+"""A series' monthly counts as one array, for jobs that look at the shape of its history."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spikewatch.operators.scoring import sum_column, window_sums
+
+
+def timelines(
+    daily: DataFrame, keys: Sequence[str], months: range, windows: Sequence[int]
+) -> DataFrame:
+    """One row per series, in which each window's sum column is an array over ``months``.
+
+    Arrays run from the oldest month to the newest and hold 0 for months without rows. Their length
+    is fixed by ``months``, however many rows the series has.
+    """
+
+    def timeline(column: str) -> str:
+        counts = ", ".join(f"sum(IF(month_no = {month}, {column}, 0L))" for month in months)
+        return f"array({counts}) AS {column}"
+
+    sums = window_sums(daily, keys, months, windows).repartition(*keys)
+    return sums.groupBy(*keys).agg(*(F.expr(timeline(sum_column(days))) for days in windows))
+
+
+def by_window(series: DataFrame, keys: Sequence[str], windows: Sequence[int]) -> DataFrame:
+    """Turn :func:`timelines` into one row per ``window_days``, with its array as ``counts``."""
+    pairs = ", ".join(f"{days}L, {sum_column(days)}" for days in windows)
+    return series.select(*keys, F.expr(f"stack({len(windows)}, {pairs}) AS (window_days, counts)"))
+
+
+def total(counts: str) -> str:
+    """SQL for the sum of an array of counts."""
+    return f"aggregate({counts}, 0L, (total, count) -> total + count)"
+
+
+def median(values: str, length: int) -> str:
+    """SQL for the median of an array of known length."""
+    ordered = f"sort_array({values})"
+    return f"(({ordered}[{(length - 1) // 2}] + {ordered}[{length // 2}]) / 2)"
