@@ -5,6 +5,7 @@ Each run date has its own folder, so a rerun replaces its own messages and no ot
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ from spikewatch.sources.folders import child
 from spikewatch.sources.scratch import cached
 from spikewatch.sources.tables import write_table
 
+logger = logging.getLogger(__name__)
+
 
 class Emails(NamedTuple):
     """The emails that are ready to send, and those held back with an ``error``."""
@@ -54,15 +57,17 @@ def queue_emails(
     """
     saved_scores = read_scores_csv(reports.sparkSession, scores)
     pages = html_reports(saved_scores, _narratives_in(reports, as_of), as_of)
+    error_folder = child(outbox, "email_errors", as_of.isoformat())
     with cached(address_reports(pages, subscriptions)) as emails:
         addressed = emails.where("has_recipients").drop("has_recipients")
         unaddressed = emails.where("NOT has_recipients").selectExpr(
             *addressed.columns, "'no_recipients' AS error"
         )
-        return Emails(
-            write_table(addressed, child(outbox, "email", as_of.isoformat())),
-            write_table(unaddressed, child(outbox, "email_errors", as_of.isoformat())),
-        )
+        queued = write_table(addressed, child(outbox, "email", as_of.isoformat()))
+        errors = write_table(unaddressed, error_folder)
+    if held_back := errors.count():
+        logger.error("%d product(s) have no recipients; see %s", held_back, error_folder)
+    return Emails(queued, errors)
 
 
 def _narratives_in(reports: DataFrame, as_of: date) -> DataFrame:

@@ -39,9 +39,10 @@ def weekly_shares(
 
 
 def cluster_shapes(shares: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Add a k-means ``cluster_id`` to :func:`weekly_shares`."""
+    """Add a k-means ``cluster_id`` to :func:`weekly_shares`. If all are alike, they get 0."""
     stored = materialize(shares, "weekly-shares")
-    if stored.isEmpty():
+    shapes_differ = " OR ".join(f"min({share}) < max({share})" for share in _WEEKS)
+    if not stored.selectExpr(shapes_differ).first()[0]:
         return stored.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(_WEEKS), outputCol="features").transform(stored)
     model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id").fit(points)

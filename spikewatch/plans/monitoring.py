@@ -62,9 +62,9 @@ def top_normal_scores(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) ->
     )
 
 
-def closed_month_scores(spark: SparkSession, sf_dir: str, month: date = AS_OF) -> DataFrame:
-    """Score a finished month whole, including the days after the 28th that no window reaches."""
-    return monitor.closed_month_scores(read_daily(spark, sf_dir), month)
+def closed_month_scores(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Score all of the as-of month once it is over, including the days that no window reaches."""
+    return monitor.closed_month_scores(read_daily(spark, sf_dir), as_of)
 
 
 def line_threshold_spikes(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:

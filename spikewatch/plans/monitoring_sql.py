@@ -54,16 +54,22 @@ FROM {window_counts(JULY_WINDOWS, "daily_issues")} WHERE months_back > 0"""
 
 SEVERITY = "CASE WHEN z_score >= 5 THEN 'CRITICAL' WHEN z_score >= 3 THEN 'HIGH' ELSE 'ELEVATED' END"
 
-RANKED_SPIKES = f"""
-SELECT * EXCLUDE (is_spike),
-       row_number() OVER (ORDER BY z_score DESC, product, issue_type, window_days) AS overall_rank,
-       row_number() OVER (PARTITION BY product ORDER BY z_score DESC, issue_type, window_days)
-           AS product_rank,
-       {SEVERITY} AS severity,
-       CASE severity WHEN 'CRITICAL' THEN '#dc2626' WHEN 'HIGH' THEN '#ea580c' ELSE '#ca8a04' END
-           AS color,
-       CASE severity WHEN 'CRITICAL' THEN '🔴' WHEN 'HIGH' THEN '🟠' ELSE '🟡' END AS emoji
-FROM ({MTD_SPIKE_MONITOR}) WHERE is_spike"""
+
+def ranked(monitor: str) -> str:
+    """The graded and ranked spikes among published scores."""
+    return f"""
+    SELECT * EXCLUDE (is_spike),
+           row_number() OVER (ORDER BY z_score DESC, product, issue_type, window_days)
+               AS overall_rank,
+           row_number() OVER (PARTITION BY product ORDER BY z_score DESC, issue_type, window_days)
+               AS product_rank,
+           {SEVERITY} AS severity,
+           IF(z_score >= 5, '#dc2626', IF(z_score >= 3, '#ea580c', '#ca8a04')) AS color,
+           IF(z_score >= 5, '🔴', IF(z_score >= 3, '🟠', '🟡')) AS emoji
+    FROM ({monitor}) WHERE is_spike"""
+
+
+RANKED_SPIKES = ranked(MTD_SPIKE_MONITOR)
 
 TOP_NORMAL_SCORES = f"""
 SELECT product,

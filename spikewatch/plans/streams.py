@@ -46,7 +46,7 @@ def stream_spike_scores(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -
     return scores.keep_scores(_daily(spark, sf_dir), scratch_folder(spark, "stream-scores"), as_of)
 
 
-def stream_first_alerts(spark: SparkSession, sf_dir: str, month: date = AS_OF) -> DataFrame:
+def stream_first_alerts(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Alert once, at the load that turns a running count into a spike, without waiting for a run.
 
     The files of a stored table need not be in load order, so their backlog is taken as one batch.
@@ -54,7 +54,7 @@ def stream_first_alerts(spark: SparkSession, sf_dir: str, month: date = AS_OF) -
     path = table_path(sf_dir, "daily_issues")
     daily = read_stream(spark, path, "daily_issues", files_per_batch=None)
     output = scratch_folder(spark, "stream-alerts")
-    return scores.raise_first_alerts(daily, read_daily(spark, sf_dir), output, month)
+    return scores.raise_first_alerts(daily, read_daily(spark, sf_dir), output, as_of)
 
 
 def _daily(spark: SparkSession, sf_dir: str) -> DataFrame:

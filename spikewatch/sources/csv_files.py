@@ -21,7 +21,6 @@ _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -34,7 +33,7 @@ _KEEP_EMPTY_TEXT = {"nullValue": "\x00null\x00"}
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with headed CSV files of ``rows``. Nulls become empty fields."""
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.options(**_DIALECT).csv(folder)
+    writer.options(**_DIALECT).csv(folder, lineSep="\n")
 
 
 def write_daily_csv(daily: DataFrame, folder: str) -> None:

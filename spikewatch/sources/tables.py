@@ -15,9 +15,14 @@ def table_path(folder: str, name: str) -> str:
     return child(folder, f"{name}.parquet")
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the Parquet data at ``path`` with the declared schema of the table ``name``."""
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table of ``folder`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    """Read one input table of ``folder``."""
+    return read_as(spark, table_path(folder, name), name)
 
 
 def read_daily(spark: SparkSession, folder: str) -> DataFrame:
