@@ -20,28 +20,23 @@ _LONG_MAX = 2**63 - 1
 _THRESHOLD_SCALE = 1000
 
 
-def power_sums(value: str) -> Column:
-    """Aggregate the sum and the sum of squares of ``value`` into a struct for :func:`spread`.
+def spread(value: str, count: int | str) -> Column:
+    """Aggregate the spread of ``count`` values, of which those without a row are 0.
 
     The square of a count above three billion doesn't fit a long, and decimal aggregation buffers
-    are several times slower than primitive ones. So each count is split into a high and a low
-    limb, whose three products are summed separately.
+    are several times slower than primitive ones. So each value is split into a high and a low limb,
+    whose products are summed as longs, and decimals come in only where a high limb isn't 0.
     """
     high, low = f"shiftright({value}, {_LIMB_BITS})", f"({value} & {2**_LIMB_BITS - 1})"
-    return F.expr(
-        f"""struct(sum({value}) AS total, sum({high} * {high}) AS high,
-                   sum({high} * {low}) AS mixed, sum({low} * {low}) AS low)"""
+    highs, mixed = (
+        f"coalesce(sum({high} * {limb}) FILTER (WHERE {high} != 0), 0)" for limb in (high, low)
     )
-
-
-def spread(sums: str, count: str) -> Column:
-    """The spread of ``count`` values, given their :func:`power_sums`."""
+    total, lows = f"sum({value})", f"sum({low} * {low})"
+    squares = f"{highs} * {4**_LIMB_BITS}BD + {mixed} * {2 * 2**_LIMB_BITS}BD + {lows}"
     return F.expr(
-        f"""IF({sums}.high = 0 AND {sums}.low < {_LONG_MAX} DIV greatest({count}, 1),
-               CAST({count} * {sums}.low - {sums}.total * {sums}.total AS DECIMAL(38, 0)),
-               {count} * ({sums}.high * {4**_LIMB_BITS}BD
-                          + {sums}.mixed * {2 * 2**_LIMB_BITS}BD + {sums}.low)
-                   - CAST({sums}.total AS DECIMAL(19, 0)) * {sums}.total)"""
+        f"""IF({highs} = 0 AND {lows} < {_LONG_MAX} DIV greatest({count}, 1),
+               CAST({count} * {lows} - {total} * {total} AS DECIMAL(38, 0)),
+               {count} * ({squares}) - CAST({total} AS DECIMAL(19, 0)) * {total})"""
     )
 
 

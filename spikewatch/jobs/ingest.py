@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spikewatch.operators.csv_records import parse_records, split_records
 from spikewatch.sources.csv_files import read_csv_lines
 from spikewatch.sources.folders import child
+from spikewatch.sources.scratch import cached
 from spikewatch.sources.tables import write_table
 
 
@@ -29,8 +30,9 @@ def ingest_lines(lines: DataFrame, output: str) -> Ingested:
 
     Both keep the raw ``csv_line``, so that any stored value can be traced to what was sent.
     """
-    accepted, rejected = split_records(parse_records(lines))
-    return Ingested(
-        write_table(accepted, child(output, "daily")),
-        write_table(rejected, child(output, "quarantine")),
-    )
+    with cached(parse_records(lines)) as records:
+        accepted, rejected = split_records(records)
+        return Ingested(
+            write_table(accepted, child(output, "daily")),
+            write_table(rejected, child(output, "quarantine")),
+        )

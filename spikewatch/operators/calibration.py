@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +12,7 @@ from spikewatch.functions.baseline import reaches
 from spikewatch.functions.months import month_no
 from spikewatch.operators import scoring
 from spikewatch.operators.planning import winning_rules
+from spikewatch.operators.rolling import all_periods, rolling_baselines
 from spikewatch.settings import SERIES, STANDARD, MonitorSettings
 
 CANDIDATE_HISTORIES = (6, 12, 18)
@@ -28,9 +28,8 @@ def threshold_sweep(
 ) -> DataFrame:
     """Count the ``alerts`` and ``series_alerted`` of every history length, threshold and window."""
     keys, windows = settings.keys, settings.windows
-    needed = scoring.with_history(months, max(histories))
-    sums = scoring.window_sums(scoring.keyed(daily, keys), keys, needed, windows)
-    compared = scoring.baselines(sums, keys, months, windows, histories)
+    periods = all_periods(months, windows)
+    compared = rolling_baselines(scoring.keyed(daily, keys), keys, periods, histories)
     candidates = scoring.with_z_scores(compared, min(thresholds)).where("is_spike")
 
     choice = ["history_months", "z_threshold", "window_days"]
@@ -58,32 +57,24 @@ def planted_spike_backtest(
     daily: DataFrame, rules: DataFrame, months: range, settings: MonitorSettings = STANDARD
 ) -> DataFrame:
     """Score each winning rule's month on the real counts, and with every rule planted in them."""
-    days = max(settings.windows)
-    count = scoring.sum_column(days)
     winners = winning_rules(rules)
-    needed = scoring.with_history(months, settings.history_months)
+    tested = winners.where(F.col("month_no").between(months[0], months[-1])).selectExpr(
+        *SERIES, "rule_order", "month_no AS tested_month"
+    )
     scenarios = (
-        scoring.window_sums(daily, SERIES, needed, [days])
-        .join(winners, [*SERIES, "month_no"], "left")
+        _longest_window_counts(daily, months, settings)
+        .join(tested, list(SERIES))
+        .join(winners.drop("rule_order"), [*SERIES, "month_no"], "left")
         .selectExpr(
-            *SERIES,
-            "month_no",
-            "first_seen",
-            f"""stack(2, false, {count}, true, coalesce(bigint(rint({count} * multiplier)), {count}))
-                AS (is_planted, {count})""",
+            "*",
+            "tested_month - month_no AS months_back",
+            "count AS plain",
+            "coalesce(bigint(rint(count * multiplier)), count) AS planted",
         )
     )
-    tested = winners.where(F.col("month_no").between(months[0], months[-1]))
-    scores = _score_chosen_months(
-        scenarios, tested.drop("multiplier"), days, settings, ["rule_order", "is_planted"]
-    )
-    return scores.groupBy("rule_order", *SERIES).agg(
-        F.expr("max(current_count) FILTER (WHERE NOT is_planted) AS plain_count"),
-        F.expr("max(z_score) FILTER (WHERE NOT is_planted) AS plain_z"),
-        F.expr("max(current_count) FILTER (WHERE is_planted) AS planted_count"),
-        F.expr("max(z_score) FILTER (WHERE is_planted) AS planted_z"),
-        F.expr("bool_or(is_planted AND is_spike) AS detected"),
-    )
+    case = ["rule_order", *SERIES]
+    scores = scoring.score_scenarios(scenarios, case, ["plain", "planted"], settings)
+    return scores.drop("plain_spike").withColumnRenamed("planted_spike", "detected")
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
@@ -105,12 +96,12 @@ def line_threshold_tuning(
 
     Ties go to the standard threshold if it is among them, and else to the highest.
     """
-    days, labels = max(settings.windows), verdicts(reviews)
-    span = labels.selectExpr("coalesce(min(month_no), 0)", "coalesce(max(month_no), 0)").first()
-    needed = scoring.with_history(span, settings.history_months)
-    sums = scoring.window_sums(daily, SERIES, needed, [days])
-    lined = labels.join(products.where("product_line IS NOT NULL"), "product")
-    scores = _score_chosen_months(sums, lined, days, settings, ["product_line", "is_incident"])
+    labels = verdicts(reviews).withColumnRenamed("month_no", "judged")
+    span = labels.selectExpr("coalesce(min(judged), 0)", "coalesce(max(judged), 0)").first()
+    cases = labels.join(products.where("product_line IS NOT NULL"), "product")
+    counts = _longest_window_counts(daily, span, settings).join(cases, list(SERIES))
+    lagged = counts.withColumn("months_back", F.expr("judged - month_no"))
+    scores = scoring.score_cases(lagged, cases.columns, settings)
 
     outcomes = (
         _under_each_threshold(scores, thresholds)
@@ -141,14 +132,10 @@ def _under_each_threshold(scores: DataFrame, thresholds: Sequence[float]) -> Dat
     return repeated.withColumn("is_spike", reaches("z_threshold"))
 
 
-def _score_chosen_months(
-    sums: DataFrame, chosen: DataFrame, days: int, settings: MonitorSettings, carry: Sequence[str]
+def _longest_window_counts(
+    daily: DataFrame, months: Sequence[int], settings: MonitorSettings
 ) -> DataFrame:
-    """Score only the series and months in ``chosen``, keeping the ``carry`` columns apart.
-
-    Months are renumbered so that each chosen one is month 0 of its own copy of the series.
-    """
-    aligned = sums.join(chosen.withColumnRenamed("month_no", "chosen_month"), list(SERIES))
-    relative = aligned.withColumn("month_no", F.expr("month_no - chosen_month"))
-    per_choice = replace(settings, keys=(*SERIES, "chosen_month", *carry))
-    return scoring.score_sums(relative, [0], [days], per_choice)
+    """Each series' ``count`` over the longest window, in ``months`` and their history."""
+    longest = [max(settings.windows)]
+    needed = scoring.with_history(months, settings.history_months)
+    return scoring.window_counts(scoring.window_sums(daily, SERIES, needed, longest), longest)

@@ -71,9 +71,10 @@ def file_receipts(records: DataFrame) -> DataFrame:
 
 
 def _fields(line: str) -> Column:
-    """The unquoted fields of a well-formed record; any other line stays in one piece."""
+    """The unquoted fields of a line. A line with quotes that isn't a record stays in one piece."""
     separated = F.regexp_replace(line, _RECORD, _ONE_FIELD_PER_LINE)
-    return F.split(F.replace(separated, F.lit('""'), F.lit('"')), "\n")
+    unquoted = F.split(F.replace(separated, F.lit('""'), F.lit('"')), "\n")
+    return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(F.split(line, ","))
 
 
 def _iso_date(text: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.months import in_months, month_no
 from spikewatch.operators import scoring
-from spikewatch.operators.replay import Schedule
+from spikewatch.operators.run_calendar import Schedule
 from spikewatch.settings import STANDARD, MonitorSettings
 
 
@@ -19,83 +19,49 @@ def late_row_flag_changes(
 ) -> DataFrame:
     """The scores whose flag differs between what a run knew and what is known now.
 
-    The history isn't rescored once per run. All rows are scored once, and what a run knew is found
-    by taking the few rows that were still under way out of those exact baselines.
+    The history isn't rescored once per run. A flag can differ only where rows were still under way
+    during the run, so just those series, runs and windows are scored, with and without the rows.
     """
     keys, schedule = list(settings.keys), Schedule(dates, settings)
-    months = scoring.with_history(schedule.months, settings.history_months)
+    run_months, windows = (sorted(set(values)) for values in zip(*schedule.periods))
+    months = scoring.with_history(run_months, settings.history_months)
     counted = scoring.keyed(daily, keys).where(in_months("issue_date", months[0], months[-1]))
-    sums = scoring.window_sums(counted, keys, months, schedule.windows).where("month_no IS NOT NULL")
-    final = scoring.score_sums(sums, schedule.months, schedule.windows, settings)
-    missing = _missing_from_scores(_under_way(counted, schedule, settings), sums, schedule, keys)
+    sums = scoring.window_sums(counted, keys, months, windows)
 
-    total = "CAST(hist_total AS DECIMAL(19, 0))"
-    known = (
-        missing.join(final, [*keys, "month_no", "window_days"])
-        .withColumnsRenamed(
-            {"current_count": "final_count", "z_score": "final_z", "is_spike": "final_spike"}
-        )
-        .withColumns(
-            {
-                "current_count": F.expr("final_count - missing_current"),
-                "hist_total": F.expr("hist_total - missing_total"),
-                "hist_spread": F.expr(
-                    f"""hist_spread - hist_months * missing_squares
-                        + missing_total * (2 * {total} - missing_total)"""
-                ),
-            }
-        )
+    case = ["run_date", *keys, "window_days"]
+    sum_of_window = " ".join(f"WHEN {days} THEN {scoring.sum_column(days)}" for days in windows)
+    counts = sums.join(_under_way(counted, schedule, settings), keys).withColumns(
+        {
+            "months_back": F.expr("run_month - month_no"),
+            "final": F.expr(f"CASE window_days {sum_of_window} END"),
+        }
     )
+    scenarios = counts.withColumn("known", F.expr("final - coalesce(missing[month_no], 0)"))
     return (
-        scoring.with_z_scores(known, settings.threshold)
-        .where("is_spike != final_spike")
-        .select(
-            "run_date",
-            *keys,
-            "window_days",
-            F.expr("current_count AS known_count"),
-            F.expr("z_score AS known_z"),
-            "final_count",
-            "final_z",
-            F.expr("IF(final_spike, 'missed', 'withdrawn') AS flag_change"),
-        )
+        scoring.score_scenarios(scenarios, case, ["known", "final"], settings)
+        .where("known_spike != final_spike")
+        .withColumn("flag_change", F.expr("IF(final_spike, 'missed', 'withdrawn')"))
+        .drop("known_spike", "final_spike")
     )
 
 
 def _under_way(daily: DataFrame, schedule: Schedule, settings: MonitorSettings) -> DataFrame:
-    """The late rows, once for each run and window that would have counted them but came too soon."""
+    """For each series, run and window that lacked rows, the ``missing`` count by month."""
     calendar = ", ".join(f"DATE '{day}'" for day in schedule.dates)
     too_soon = f"filter(array({calendar}), run -> run >= issue_date AND run < load_date)"
     runs = schedule.table(daily.sparkSession).withColumnRenamed("month_no", "run_month")
+    run = [*settings.keys, *runs.columns]
     return (
         daily.withColumn("load_date", F.expr("date(loaded_at)"))
         .where("load_date > issue_date AND issue_count != 0")
-        .groupBy(*settings.keys, "issue_date", "load_date")
+        .withColumn("month_no", month_no("issue_date"))
+        .withColumn("run_date", F.expr(f"explode({too_soon})"))
+        .join(runs, "run_date")
+        .where("day(issue_date) <= window_days")
+        .where(f"run_month - month_no <= {settings.history_months}")
+        .groupBy(*run, "month_no")
         .agg(F.expr("sum(issue_count) AS late_count"))
         .repartition(*settings.keys)
-        .withColumns({"run_date": F.expr(f"explode({too_soon})"), "month_no": month_no("issue_date")})
-        .join(runs, "run_date")
-        .where(f"day(issue_date) <= window_days AND run_month - month_no <= {settings.history_months}")
-    )
-
-
-def _missing_from_scores(
-    under_way: DataFrame, sums: DataFrame, schedule: Schedule, keys: list[str]
-) -> DataFrame:
-    """What each run's current count, baseline total and baseline sum of squares lacked."""
-    run = [*keys, "run_date", "window_days", "run_month"]
-    cases = " ".join(f"WHEN {days} THEN {scoring.sum_column(days)}" for days in schedule.windows)
-    full_count = f"CAST(CASE window_days {cases} END AS DECIMAL(19, 0))"
-    return (
-        under_way.groupBy(*run, "month_no")
-        .agg(F.expr("sum(late_count) AS late_count"))
-        .join(sums, [*keys, "month_no"])
-        .withColumn("late_history", F.expr("IF(month_no < run_month, late_count, 0)"))
         .groupBy(*run)
-        .agg(
-            F.expr("sum(late_count - late_history) AS missing_current"),
-            F.expr("sum(late_history) AS missing_total"),
-            F.expr(f"sum(late_history * (2 * {full_count} - late_history)) AS missing_squares"),
-        )
-        .withColumnRenamed("run_month", "month_no")
+        .agg(F.expr("map_from_entries(collect_list((month_no, late_count))) AS missing"))
     )

@@ -67,7 +67,7 @@ def closed_month_scores(
 ) -> DataFrame:
     """Score a finished month's ``month_total`` against earlier whole months, unrounded."""
     series = scoring.keyed(daily, settings.keys)
-    scores = scoring.score_months(series, [month_index(month)], [WHOLE_MONTH], settings)
+    scores = scoring.score_month(series, month_index(month), [WHOLE_MONTH], settings)
     return scores.select(*settings.keys, F.expr("current_count AS month_total"), *_STATISTICS)
 
 
@@ -127,7 +127,7 @@ def rollup_scores(
         )
     )
     sums = scoring.regroup(all_levels, group, windows)
-    scores = scoring.score_sums(sums, months[-1:], windows, replace(settings, keys=group))
+    scores = scoring.score_sums(sums, months[-1], windows, replace(settings, keys=group))
     return scores.select(*group, "window_days", "current_count", *_STATISTICS)
 
 
@@ -172,5 +172,4 @@ def spike_drilldown(
 
 
 def _score_as_of(daily: DataFrame, as_of: date, settings: MonitorSettings) -> DataFrame:
-    windows = settings.active_windows(as_of)
-    return scoring.score_months(daily, [month_index(as_of)], windows, settings)
+    return scoring.score_month(daily, month_index(as_of), settings.active_windows(as_of), settings)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.months import first_day, in_period, month_index, month_no
@@ -14,6 +14,8 @@ from spikewatch.settings import SERIES
 
 MAX_ISSUE_TYPES = 10_000
 
+_BLOCK_DAYS = 32
+
 
 def catalogue_series(products: DataFrame, issue_types: DataFrame) -> DataFrame:
     """Every accepted product with every accepted issue type.
@@ -30,32 +32,33 @@ def catalogue_series(products: DataFrame, issue_types: DataFrame) -> DataFrame:
 def densify_calendar(daily: DataFrame, series: DataFrame, first: date, last: date) -> DataFrame:
     """One ``issue_count`` for every listed series and day of a period, 0 where nothing was sent.
 
-    Only sparse rows are shuffled. Each listed series gets an opening row on the first day, and
-    every row then unfolds into the days up to the series' next one.
+    The one shuffle carries blocks of days, a row each, and the grid unfolds only after it. Listed
+    series add an empty block for every part of the period, so no join is needed.
     """
-    keys = series.columns
-    openings = series.selectExpr("*", f"DATE '{first}' AS issue_date", "true AS is_opening")
-    counts = keyed(daily, keys).where(in_period("issue_date", first, last))
-    sparse = (
-        counts.select("issue_date", *keys, "issue_count")
-        .unionByName(openings, allowMissingColumns=True)
-        .groupBy(*keys, F.expr("issue_date AS sent"))
-        .agg(F.expr("sum(issue_count) AS day_total"), F.expr("bool_or(is_opening) AS is_opening"))
+    keys, days = series.columns, (last - first).days + 1
+    listed = series.selectExpr(
+        "*", f"explode(sequence(0, {days - 1}, {_BLOCK_DAYS})) AS offset", "true AS is_listed"
+    )
+    counts = (
+        keyed(daily, keys)
+        .where(in_period("issue_date", first, last))
+        .select(*keys, F.expr(f"datediff(issue_date, DATE '{first}') AS offset"), "issue_count")
     )
-    in_order = Window.partitionBy(*keys).orderBy("sent")
-    stretches = sparse.withColumns(
-        {
-            "is_listed": F.first("is_opening").over(in_order),
-            "next_sent": F.coalesce(F.lead("sent").over(in_order), F.lit(last + timedelta(1))),
-        }
+    day_totals = ", ".join(
+        f"sum(issue_count) FILTER (WHERE offset % {_BLOCK_DAYS} = {day})"
+        for day in range(_BLOCK_DAYS)
     )
     return (
-        stretches.where("is_listed")
-        .selectExpr("*", "explode(sequence(0, datediff(next_sent, sent) - 1)) AS days_on")
+        counts.unionByName(listed, allowMissingColumns=True)
+        .groupBy(*keys, F.expr(f"offset - offset % {_BLOCK_DAYS} AS block"))
+        .agg(F.expr("bool_or(is_listed) AS is_listed"), F.expr(f"array({day_totals}) AS totals"))
+        .where("is_listed")
+        .selectExpr("*", "posexplode(totals) AS (day, total)")
+        .where(f"block + day < {days}")
         .select(
-            F.expr("sent + days_on AS issue_date"),
+            F.expr(f"date_add(DATE '{first}', block + day) AS issue_date"),
             *keys,
-            F.expr("IF(days_on = 0, coalesce(day_total, 0), 0) AS issue_count"),
+            F.expr("coalesce(total, 0) AS issue_count"),
         )
     )
 

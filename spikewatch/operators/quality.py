@@ -14,6 +14,7 @@ from spikewatch.functions.keys import all_known
 from spikewatch.functions.months import in_period
 from spikewatch.operators.joins import lookup_join
 from spikewatch.settings import SERIES
+from spikewatch.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -92,9 +93,18 @@ def only_accepted(rows: DataFrame, accepted: Mapping[str, DataFrame]) -> DataFra
 
 
 def grain_violations(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """The dates and series that have several rows, and how much exact repeats add to them."""
+    """The dates and series that have several rows, and how much exact repeats add to them.
+
+    Most have one row. Counting a hash of the date and series rules those out cheaply, and the
+    rest are compared by their real values.
+    """
     grain = ["issue_date", *keys]
-    deliveries = daily.groupBy(*grain, "issue_count", "loaded_at").agg(F.expr("count(*) AS copies"))
+    hashed = daily.withColumn("grain_hash", F.xxhash64(*grain))
+    repeated = hashed.groupBy("grain_hash").count().where("count > 1").drop("count")
+    suspects = lookup_join(hashed, materialize(repeated, "repeats"), ["grain_hash"], "inner")
+    deliveries = suspects.groupBy(*grain, "issue_count", "loaded_at").agg(
+        F.expr("count(*) AS copies")
+    )
     per_day = deliveries.groupBy(*grain).agg(
         F.expr("sum(copies) AS row_count"),
         F.expr("count(*) AS distinct_rows"),

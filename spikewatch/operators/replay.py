@@ -9,35 +9,16 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.functions.months import first_day, month_index
 from spikewatch.operators import scoring
+from spikewatch.operators.rolling import all_periods, rolling_scores
+from spikewatch.operators.run_calendar import Schedule
 from spikewatch.settings import STANDARD, MonitorSettings
 
 
-class Schedule:
-    """The months and windows that a set of run dates scores."""
-
-    def __init__(self, dates: Collection[date], settings: MonitorSettings) -> None:
-        if not dates:
-            raise ValueError("the run calendar holds no dates")
-        self.dates = sorted(set(dates))
-        self.runs = [(day, days) for day in self.dates for days in settings.active_windows(day)]
-        self.months = sorted({month_index(day) for day in self.dates})
-        self.windows = sorted({days for _, days in self.runs})
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """``run_date``, ``month_no`` and ``window_days``: a few rows per day, so broadcast."""
-        rows = ", ".join(f"(DATE '{day}', {month_index(day)}, {days}L)" for day, days in self.runs)
-        return F.broadcast(spark.sql(f"VALUES {rows} AS runs(run_date, month_no, window_days)"))
-
-    def attach(self, scores: DataFrame, how: str = "inner") -> DataFrame:
-        """Repeat each score for every ``run_date`` on which its month and window are active."""
-        return scores.join(self.table(scores.sparkSession), ["month_no", "window_days"], how)
-
-
 def mtd_replay(
     daily: DataFrame, dates: Collection[date], settings: MonitorSettings = STANDARD
 ) -> DataFrame:
@@ -71,8 +52,8 @@ def alert_lead_time(
 ) -> DataFrame:
     """For each month that spikes over the longest window, the first run that warned of it."""
     schedule, longest = Schedule(dates, settings), max(settings.windows)
-    windows = sorted({longest, *schedule.windows})
-    scores = scoring.score_months(scoring.keyed(daily, settings.keys), months, windows, settings)
+    periods = all_periods(months, [longest]) + [run for run in schedule.periods if run[0] in months]
+    scores = rolling_scores(scoring.keyed(daily, settings.keys), periods, settings)
     return (
         schedule.attach(scores.where("is_spike"), "left")
         .groupBy(*settings.keys, first_day("month_no").alias("spike_month"))
@@ -93,21 +74,13 @@ def alert_changes(
         name: (month_index(day), settings.widest_window(day))
         for name, day in (("previous", previous), ("current", current))
     }
-    months, windows = (sorted(set(values)) for values in zip(*runs.values()))
-    scores = scoring.score_months(scoring.keyed(daily, settings.keys), months, windows, settings)
-    side_by_side = [
-        F.expr(f"max(IF(month_no = {month} AND window_days = {days}, {column}, NULL))").alias(
-            f"{name}_{suffix}"
-        )
-        for name, (month, days) in runs.items()
-        for column, suffix in (("current_count", "count"), ("z_score", "z"), ("is_spike", "spike"))
-    ]
+    scores = rolling_scores(scoring.keyed(daily, settings.keys), runs.values(), settings)
+    picks = {name: f"month_no = {run[0]} AND window_days = {run[1]}" for name, run in runs.items()}
     change = """CASE WHEN NOT previous_spike THEN 'new'
                      WHEN NOT current_spike THEN 'cleared'
                      ELSE 'ongoing' END"""
     return (
-        scores.groupBy(*settings.keys)
-        .agg(*side_by_side)
+        scoring.side_by_side(scores, settings.keys, picks)
         .where("previous_spike OR current_spike")
         .withColumn("alert_change", F.expr(change))
         .drop("previous_spike", "current_spike")
@@ -118,8 +91,8 @@ def monthly_spikes(
     daily: DataFrame, months: Sequence[int], settings: MonitorSettings = STANDARD
 ) -> DataFrame:
     """The unrounded scores of the months that spike over the longest window."""
-    series = scoring.keyed(daily, settings.keys)
-    return scoring.score_months(series, months, [max(settings.windows)], settings).where("is_spike")
+    periods = all_periods(months, [max(settings.windows)])
+    return rolling_scores(scoring.keyed(daily, settings.keys), periods, settings).where("is_spike")
 
 
 def spike_episodes(
@@ -144,4 +117,4 @@ def spike_episodes(
 
 def _score_runs(daily: DataFrame, dates: Collection[date], settings: MonitorSettings) -> DataFrame:
     schedule = Schedule(dates, settings)
-    return schedule.attach(scoring.score_months(daily, schedule.months, schedule.windows, settings))
+    return schedule.attach(rolling_scores(daily, schedule.periods, settings))

@@ -1,13 +1,13 @@
 """The scoring core: daily rows -> monthly window sums -> baselines -> z-scores.
 
-Any number of months and windows is scored with one scan and two shuffles. The first shuffle
-follows a map-side sum, so a series that holds a third of the input leaves each task as one row per
-month. The second brings a series' few monthly rows together.
+Scoring takes one scan and two shuffles. The first shuffle follows a map-side sum, so a series that
+holds a third of the input leaves each task as one row per month. The second brings a series' few
+monthly rows together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,39 +57,43 @@ def regroup(sums: DataFrame, keys: Sequence[str], windows: Sequence[int]) -> Dat
     return sums.groupBy(*keys, "month_no").agg(F.expr("min(first_seen) AS first_seen"), *totals)
 
 
+def window_counts(sums: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Turn the sum columns of :func:`window_sums` into rows of ``window_days`` and ``count``."""
+    pairs = ", ".join(f"{days}L, {sum_column(days)}" for days in windows)
+    stacked = sums.selectExpr("*", f"stack({len(windows)}, {pairs}) AS (window_days, count)")
+    return stacked.drop(*map(sum_column, windows))
+
+
 def baselines(
-    sums: DataFrame,
-    keys: Sequence[str],
-    months: Sequence[int],
-    windows: Sequence[int],
-    histories: Sequence[int],
+    counts: DataFrame, case: Sequence[str], histories: Sequence[int], *extra: Column
 ) -> DataFrame:
-    """Set the count of every series, month and window beside its baseline.
+    """Set each case's ``current_count`` beside its baseline, once for every history length.
 
-    There is one row for each history length in ``histories``, with the columns ``keys``,
-    ``month_no``, ``first_seen``, ``window_days``, ``current_count`` and those described in
-    :mod:`spikewatch.functions.baseline`. Each monthly sum is repeated for every scored month only
-    after the shuffle, and the copies flow straight into the aggregate.
+    Args:
+        counts: At most one ``count`` per case and ``months_back``, where 0 is the scored month.
+            Missing months count as 0, and months outside the history are ignored.
+        case: The columns that identify one comparison, such as a series and a window.
+        histories: The history lengths to compare with.
+        extra: Further aggregates over each case's rows.
+
+    Returns:
+        ``case``, ``current_count`` and the columns of :mod:`spikewatch.functions.baseline`.
     """
-    lagged = (
-        sums.repartition(*keys)
-        .selectExpr("*", f"explode(array({', '.join(map(str, months))})) AS scored_month")
-        .selectExpr("*", "scored_month - month_no AS months_back")
-    )
-    cells = [_baseline_cell(days, history) for days in windows for history in histories]
-    per_month = lagged.groupBy(*keys, F.expr("scored_month AS month_no")).agg(
-        F.expr("min(first_seen) AS first_seen"), F.array(*cells).alias("cells")
-    )
-    return (
-        per_month.selectExpr("*", "inline(cells)")
-        .withColumns(
-            {
-                "hist_total": F.expr("history.total"),
-                "hist_spread": baseline.spread("history", "hist_months"),
-            }
+
+    def baseline_over(months: int) -> Column:
+        earlier = f"IF(months_back >= 1 AND months_back <= {months}, coalesce(count, 0L), 0L)"
+        return F.struct(
+            F.expr(f"{months}L AS hist_months"),
+            F.expr(f"sum({earlier}) AS hist_total"),
+            baseline.spread(earlier, months).alias("hist_spread"),
         )
-        .drop("cells", "history")
+
+    cases = counts.groupBy(*case).agg(
+        F.expr("coalesce(sum(count) FILTER (WHERE months_back = 0), 0) AS current_count"),
+        F.array(*map(baseline_over, histories)).alias("baselines"),
+        *extra,
     )
+    return cases.selectExpr("* EXCEPT (baselines)", "inline(baselines)")
 
 
 def with_z_scores(rows: DataFrame, threshold: float | str) -> DataFrame:
@@ -106,20 +110,53 @@ def with_z_scores(rows: DataFrame, threshold: float | str) -> DataFrame:
     )
 
 
+def score_cases(counts: DataFrame, case: Sequence[str], settings: MonitorSettings) -> DataFrame:
+    """Score each case of the ``counts`` that :func:`baselines` takes, unrounded."""
+    return with_z_scores(baselines(counts, case, [settings.history_months]), settings.threshold)
+
+
+def score_scenarios(
+    counts: DataFrame, case: Sequence[str], scenarios: Sequence[str], settings: MonitorSettings
+) -> DataFrame:
+    """Like :func:`score_cases`, for several count columns at once and :func:`side_by_side`."""
+    pairs = ", ".join(f"'{name}', {name}" for name in scenarios)
+    stacked = counts.select(
+        *case, "months_back", F.expr(f"stack({len(scenarios)}, {pairs}) AS (scenario, count)")
+    )
+    scores = score_cases(stacked, [*case, "scenario"], settings)
+    return side_by_side(scores, case, {name: f"scenario = '{name}'" for name in scenarios})
+
+
+def side_by_side(scores: DataFrame, case: Sequence[str], picks: Mapping[str, str]) -> DataFrame:
+    """One row per case, with ``<name>_count``, ``<name>_z`` and ``<name>_spike`` for each pick.
+
+    ``picks`` gives each name a SQL condition that selects one of the case's scores.
+    """
+    figures = {"count": "current_count", "z": "z_score", "spike": "is_spike"}
+    return scores.groupBy(*case).agg(
+        *(
+            F.expr(f"max({column}) FILTER (WHERE {condition}) AS {name}_{suffix}")
+            for name, condition in picks.items()
+            for suffix, column in figures.items()
+        )
+    )
+
+
 def score_sums(
-    sums: DataFrame, months: Sequence[int], windows: Sequence[int], settings: MonitorSettings
+    sums: DataFrame, month: int, windows: Sequence[int], settings: MonitorSettings
 ) -> DataFrame:
-    """Score each series of :func:`window_sums` in every month and window, unrounded."""
-    compared = baselines(sums, settings.keys, months, windows, [settings.history_months])
-    return with_z_scores(compared, settings.threshold)
+    """Score one month of each series and window of :func:`window_sums`, unrounded."""
+    counts = window_counts(sums.repartition(*settings.keys), windows)
+    lagged = counts.withColumn("months_back", F.expr(f"{month} - month_no"))
+    return score_cases(lagged, [*settings.keys, "window_days"], settings)
 
 
-def score_months(
-    daily: DataFrame, months: Sequence[int], windows: Sequence[int], settings: MonitorSettings
+def score_month(
+    daily: DataFrame, month: int, windows: Sequence[int], settings: MonitorSettings
 ) -> DataFrame:
-    """Score each series of the daily counts in every month and window, unrounded."""
-    needed = with_history(months, settings.history_months)
-    return score_sums(window_sums(daily, settings.keys, needed, windows), months, windows, settings)
+    """Score one month of each series and window of the daily counts, unrounded."""
+    needed = with_history([month], settings.history_months)
+    return score_sums(window_sums(daily, settings.keys, needed, windows), month, windows, settings)
 
 
 def keyed(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -146,14 +183,3 @@ def published(scores: DataFrame, leading: Sequence[str]) -> DataFrame:
         round_half_even("pct_above_mean", 1).alias("pct_above_mean"),
         "is_spike",
     )
-
-
-def _baseline_cell(days: int, history: int) -> Column:
-    count = sum_column(days)
-    earlier = f"IF(months_back >= 1 AND months_back <= {history}, coalesce({count}, 0L), 0L)"
-    return F.struct(
-        F.expr(f"{days}L AS window_days"),
-        F.expr(f"sum(IF(months_back = 0, {count}, 0L)) AS current_count"),
-        F.expr(f"{history}L AS hist_months"),
-        baseline.power_sums(earlier).alias("history"),
-    )

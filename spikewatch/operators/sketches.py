@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
+from fractions import Fraction
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.months import first_day, in_months, in_period, month_no
 from spikewatch.operators import scoring
+from spikewatch.operators.rolling import all_periods, rolling_scores
 from spikewatch.settings import SERIES, STANDARD, MonitorSettings
 
 # 2**14 HyperLogLog registers give a standard error of about 0.8%.
 HLL_REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
-
-Batches = Iterator[pa.RecordBatch]
+# At most one in this many hash buckets can be heavy.
+BUCKETS_PER_HEAVY_SERIES = 50
+# Keeps the bucket totals, which are collected, to half a million at most.
+MIN_SHARE = 0.0001
 
 
 def affected_products(daily: DataFrame, months: range, history_months: int = 18) -> DataFrame:
@@ -58,7 +60,7 @@ def z_quantiles(daily: DataFrame, months: range, settings: MonitorSettings = STA
     series = scoring.keyed(daily, settings.keys)
     quantiles = f"percentile_approx(z_score, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY})"
     return (
-        scoring.score_months(series, months, settings.windows, settings)
+        rolling_scores(series, all_periods(months, settings.windows), settings)
         .groupBy("issue_type", "window_days")
         .agg(F.expr("count(*) AS score_count"), F.expr(f"{quantiles} AS z"))
         .selectExpr("* EXCEPT (z)", "z[0] AS z_p50", "z[1] AS z_p95", "z[2] AS z_p99")
@@ -68,52 +70,27 @@ def z_quantiles(daily: DataFrame, months: range, settings: MonitorSettings = STA
 def heavy_series(
     daily: DataFrame, first: date, last: date, share: float = 0.001, keys: Sequence[str] = SERIES
 ) -> DataFrame:
-    """Find the series that carry at least ``share`` of a period's issues, without a series shuffle.
+    """Find the series that carry at least ``share`` of a period's issues, shuffling few others.
 
-    Every task reduces its rows to a fixed number of Misra-Gries counters. An estimate is never too
-    high, and too low by at most a quarter of ``share`` times ``all_issues``. So every series at or
-    above ``share`` is reported, and none below three quarters of it.
+    A first pass adds the issues into a fixed number of hash buckets, like one row of a count-min
+    sketch. A bucket never weighs less than a series in it, so the second pass totals only the
+    series of heavy buckets. That makes ``estimated_issues`` exact, and no heavy series is missed.
     """
-    if not 0 < share <= 1:
-        raise ValueError(f"share must be above 0 and at most 1: {share}")
-    weights = (
+    if not MIN_SHARE <= share <= 1:
+        raise ValueError(f"share must lie between {MIN_SHARE} and 1: {share}")
+    rows = (
         scoring.keyed(daily, keys)
         .where(in_period("issue_date", first, last))
         .where("issue_count > 0")
-        .select(*keys, F.expr("bigint(issue_count) AS weight"))
+        .withColumn("bucket", F.pmod(F.xxhash64(*keys), math.ceil(BUCKETS_PER_HEAVY_SERIES / share)))
     )
-    counters = weights.mapInArrow(_misra_gries(list(keys), math.ceil(4 / share)), weights.schema)
+    sketch = dict(rows.groupBy("bucket").sum("issue_count").collect())
+    all_issues = sum(sketch.values())
+    least = math.ceil(all_issues * Fraction(str(share)))
+    heavy = ", ".join(str(bucket) for bucket, weight in sketch.items() if weight >= least)
     return (
-        counters.groupBy(*keys)
-        .agg(F.expr("sum(weight) AS estimated_issues"))
-        .withColumn("all_issues", weights.selectExpr("sum(weight)").scalar())
-        .where(f"estimated_issues >= all_issues * {0.75 * share!r}D")
+        rows.where(f"bucket IN ({heavy or 'NULL'})")
+        .groupBy(*keys)
+        .agg(F.expr("sum(issue_count) AS estimated_issues"), F.expr(f"{all_issues}L AS all_issues"))
+        .where(f"estimated_issues >= {least}")
     )
-
-
-def _misra_gries(keys: list[str], capacity: int) -> Callable[[Batches], Batches]:
-    """A task that keeps ``capacity`` counters, each short by under 1/capacity of its total weight.
-
-    This is the mergeable form of the summary (Agarwal et al., "Mergeable Summaries", 2012): add the
-    new weights, then lower all counters by the largest one that doesn't fit.
-    """
-    buffer_rows = 50 * capacity
-
-    def shrink(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        grouped = pa.Table.from_batches(batches).group_by(keys, use_threads=False)
-        totals = grouped.aggregate([("weight", "sum")]).sort_by([("weight_sum", "descending")])
-        floor = totals["weight_sum"][capacity] if totals.num_rows > capacity else 0
-        lowered = pc.subtract(totals["weight_sum"], floor)
-        counters = totals.select(keys).append_column("weight", lowered)
-        return counters.filter(pc.greater(lowered, 0)).cast(batches[0].schema).to_batches()
-
-    def summarise(batches: Batches) -> Batches:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(part.num_rows for part in held) > buffer_rows:
-                held = shrink(held)
-        if held:
-            yield from shrink(held)
-
-    return summarise

@@ -20,8 +20,8 @@ def timelines(
     """
 
     def timeline(column: str) -> str:
-        counts = ", ".join(f"sum(IF(month_no = {month}, {column}, 0L))" for month in months)
-        return f"array({counts}) AS {column}"
+        counts = (f"coalesce(max({column}) FILTER (WHERE month_no = {no}), 0L)" for no in months)
+        return f"array({', '.join(counts)}) AS {column}"
 
     sums = window_sums(daily, keys, months, windows).repartition(*keys)
     return sums.groupBy(*keys).agg(*(F.expr(timeline(sum_column(days))) for days in windows))

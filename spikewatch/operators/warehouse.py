@@ -97,14 +97,13 @@ def history_stats(
         .agg(
             F.expr("count(total_issues) AS hist_months"),
             F.expr("sum(total_issues) AS hist_total"),
-            baseline.power_sums("total_issues").alias("sums"),
+            baseline.spread("total_issues", "count(total_issues)").alias("hist_spread"),
             F.expr("max(total_issues) AS max_monthly_issues"),
             F.expr("min(total_issues) AS min_monthly_issues"),
         )
     )
     return (
-        totals.withColumn("hist_spread", baseline.spread("sums", "hist_months"))
-        .withColumns({"mean": baseline.baseline_mean(), "std": baseline.baseline_std()})
+        totals.withColumns({"mean": baseline.baseline_mean(), "std": baseline.baseline_std()})
         .withColumns(
             {
                 "avg_monthly_issues": round_half_away("mean", 2),

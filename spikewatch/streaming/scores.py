@@ -67,7 +67,7 @@ def keep_scores(
         with cached(scoring.window_sums(batch, SERIES, months, windows)) as added:
             sums.merge(load_id(batch_id), added)
             touched = _of_series(sums.read(), added, "left_semi")
-            rescored = scoring.score_sums(touched, months[-1:], windows, settings)
+            rescored = scoring.score_sums(touched, months[-1], windows, settings)
             graded = with_severity(scoring.published(rescored, SERIES)).drop("color", "emoji")
             scores.merge(load_id(batch_id), graded)
 
@@ -99,7 +99,7 @@ def raise_first_alerts(
         _RUNNING_COUNTS,
         "days",
         F.expr("int(window_days)"),
-        lambda stored, load: _add_counts(stored.unionByName(load), "count_so_far"),
+        _add_counts,
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -108,9 +108,11 @@ def raise_first_alerts(
             return
         raised = read_stored(spark, alerts, _ALERTS).where(f"batch_id < {batch_id}")
         watched = baselines.join(raised, _COUNTER, "left_anti").join(counts.read(), _COUNTER, "left")
-        with cached(_steps(batch, settings)) as steps:
-            write_table(_first_spikes(steps, watched, settings), batch_folder(alerts, batch_id))
-            counts.merge(load_id(batch_id), _add_counts(steps, "added"))
+        with cached(batch), cached(_batch_totals(batch, settings)) as totals:
+            with cached(_within_reach(totals, watched, settings)) as candidates:
+                new_alerts = _first_spikes(batch, candidates, settings)
+                write_table(new_alerts, batch_folder(alerts, batch_id))
+            counts.merge(load_id(batch_id), totals.selectExpr(*_COUNTER, "added AS count_so_far"))
 
     in_month = filter_mtd_window(scoring.keyed(daily, SERIES), month, max(settings.windows))
     run_stream(in_month, store, output, "first_alerts", interval)
@@ -129,7 +131,7 @@ def _fixed_baselines(
     past = trailing_months(month, settings.history_months + 1)[:-1]
     rows = scoring.keyed(history, SERIES).where(in_months("issue_date", past[0], past[-1]))
     baselines = (
-        scoring.score_months(rows, [month_index(month)], settings.windows, settings)
+        scoring.score_month(rows, month_index(month), settings.windows, settings)
         .where("hist_spread > 0")
         .select(*_COUNTER, "hist_months", "hist_total", "hist_spread")
     )
@@ -138,22 +140,35 @@ def _fixed_baselines(
     return write_table(baselines, path)
 
 
-def _steps(batch: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """What each load time ``added`` to each series and window."""
+def _per_window(batch: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """Each row once for every window that it falls in, with what it ``added``."""
     windows = ", ".join(f"{days}L" for days in settings.windows)
-    return (
-        batch.selectExpr("*", f"explode(array({windows})) AS window_days")
-        .where("day(issue_date) <= window_days")
-        .groupBy(*_COUNTER, "loaded_at")
-        .agg(F.expr("coalesce(sum(issue_count), 0) AS added"))
+    repeated = batch.selectExpr(
+        "*", f"explode(array({windows})) AS window_days", "coalesce(issue_count, 0) AS added"
     )
+    return repeated.where("day(issue_date) <= window_days")
 
 
-def _first_spikes(steps: DataFrame, watched: DataFrame, settings: MonitorSettings) -> DataFrame:
-    in_batch = running_total(steps, _COUNTER, "loaded_at", "added", "in_batch")
-    compared = lookup_join(in_batch, watched, _COUNTER, "inner").withColumn(
-        "current_count", F.expr("coalesce(count_so_far, 0) + in_batch")
+def _batch_totals(batch: DataFrame, settings: MonitorSettings) -> DataFrame:
+    counters = _per_window(batch, settings).groupBy(*_COUNTER)
+    return counters.agg(F.expr("sum(added) AS added"), F.expr("sum(greatest(added, 0)) AS rise"))
+
+
+def _within_reach(totals: DataFrame, watched: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """The counts that would spike if the batch held no corrections. No other needs its steps."""
+    highest = totals.join(watched, _COUNTER).fillna({"count_so_far": 0})
+    at_most = highest.withColumn("current_count", F.expr("count_so_far + rise"))
+    return scoring.with_z_scores(at_most, settings.threshold).where("is_spike").select(watched.columns)
+
+
+def _first_spikes(batch: DataFrame, candidates: DataFrame, settings: MonitorSettings) -> DataFrame:
+    steps = (
+        lookup_join(_per_window(batch, settings), candidates, _COUNTER, "inner")
+        .groupBy(*candidates.columns, "loaded_at")
+        .agg(F.expr("sum(added) AS added"))
     )
+    in_batch = running_total(steps, _COUNTER, "loaded_at", "added", "in_batch")
+    compared = in_batch.withColumn("current_count", F.expr("count_so_far + in_batch"))
     spikes = scoring.with_z_scores(compared, settings.threshold).where("is_spike")
     return spikes.groupBy(*_COUNTER).agg(
         F.expr("min(loaded_at) AS alerted_at"),
@@ -162,5 +177,6 @@ def _first_spikes(steps: DataFrame, watched: DataFrame, settings: MonitorSetting
     )
 
 
-def _add_counts(rows: DataFrame, count: str) -> DataFrame:
-    return rows.groupBy(*_COUNTER).agg(F.sum(count).alias("count_so_far"))
+def _add_counts(stored: DataFrame, load: DataFrame) -> DataFrame:
+    counters = stored.unionByName(load).groupBy(*_COUNTER)
+    return counters.agg(F.expr("sum(count_so_far) AS count_so_far"))
