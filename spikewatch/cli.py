@@ -194,7 +194,7 @@ _ARGUMENTS = {
     "--model": {"help": "package.module:function that connects to a language model"},
     "--narratives": {"required": True, "help": "Parquet table of briefings"},
     "--plain-text": {"action": "store_true", "help": "also write one text file per product"},
-    "--reports": {"required": True, "help": "folder of saved reports, or a *.parquet table of them"},
+    "--reports": {"required": True, "help": "folder of saved reports, or a *.parquet table"},
     "--subscriptions": {"required": True, "help": "Parquet table of recipient lists"},
     "--outbox": {"required": True, "help": "folder to queue the messages in"},
     "--attempt-id": {"help": "pass the same id again to skip the stages that have finished"},

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,16 +33,16 @@ def first_day(month: str) -> Column:
     return F.expr(f"make_date({month} DIV 12, {month} % 12 + 1, 1)")
 
 
-def in_months(day: str, first: int, last: int) -> Column:
-    """Whether a date lies in months ``first`` to ``last``, as a range that Parquet can prune by."""
-    return F.expr(f"{day} >= DATE '{month_start(first)}' AND {day} < DATE '{month_start(last + 1)}'")
-
-
 def in_period(day: str, first: date, last: date) -> Column:
-    """Whether a date lies from ``first`` to ``last``, both included."""
+    """Whether a date lies from ``first`` to ``last``, as a range that Parquet can prune by."""
     return F.expr(f"{day} >= DATE '{first}' AND {day} <= DATE '{last}'")
 
 
+def in_months(day: str, months: range) -> Column:
+    """:func:`in_period` for a range of month numbers."""
+    return in_period(day, month_start(months.start), month_start(months.stop) - timedelta(1))
+
+
 def month_partition(day: str) -> Column:
     """A readable partition value such as 202507, and 0 for a null date."""
     return F.expr(f"coalesce(year({day}) * 100 + month({day}), 0)")

@@ -24,7 +24,7 @@ def backfill_scores(
 
     Every date is one partition, which is moved into place only when it is complete. So running a
     date again replaces its rows and no others, and with ``resume`` the dates that have a partition
-    already are skipped.
+    already are skipped. On storage that can't move a folder atomically, rerun without ``resume``.
     """
     spark, path = daily.sparkSession, folders.child(output, "score_history")
     present = set(folders.entry_names(spark, path))

@@ -24,7 +24,7 @@ _RESTATED_TOTALS = (
 
 
 def facts_table(spark: SparkSession, output: str) -> MergeTable:
-    """``output/merged_facts``: the monthly facts with their ``source_rows`` and ``last_loaded_at``."""
+    """``output/merged_facts``: monthly facts with ``source_rows`` and ``last_loaded_at``."""
 
     def add_up(stored: DataFrame, load: DataFrame) -> DataFrame:
         lineage = ("sum(source_rows) AS source_rows", "max(last_loaded_at) AS last_loaded_at")
@@ -49,7 +49,7 @@ def merge_facts(load: DataFrame, load_id: str, output: str) -> None:
 
 
 def restated_totals_table(spark: SparkSession, output: str) -> MergeTable:
-    """``output/restated_totals``: each day's total per series, and the file that last restated it."""
+    """``output/restated_totals``: each series' daily totals, and the files that restated them."""
     path = child(output, "restated_totals")
     partition = month_partition("issue_date")
     return MergeTable(spark, path, _RESTATED_TOTALS, "period", partition, _newest_wins)

@@ -18,17 +18,18 @@ from spikewatch.sources.folders import child
 from spikewatch.sources.tables import write_table
 
 
-def scores_folder(output: str) -> str:
-    """Where the monitor keeps its score CSV below an output folder."""
-    return child(output, "scores")
+def scores_folder(output: str, as_of: date) -> str:
+    """Where a run date's score CSV lies. Being dated, it can't be taken for another run's."""
+    return child(output, "scores", as_of.isoformat())
 
 
 def run_monitor(
     daily: DataFrame, output: str, as_of: date, settings: MonitorSettings = STANDARD
 ) -> DataFrame:
-    """Score the daily counts and replace ``output/scores`` with the result, as headed CSV."""
-    write_csv(mtd_analysis(daily, as_of, settings), scores_folder(output))
-    return read_scores_csv(daily.sparkSession, scores_folder(output), settings.keys)
+    """Replace ``output/scores/<date>`` with the scores of the daily counts, as headed CSV."""
+    folder = scores_folder(output, as_of)
+    write_csv(mtd_analysis(daily, as_of, settings), folder)
+    return read_scores_csv(daily.sparkSession, folder, settings.keys)
 
 
 def run_csv_monitor(
@@ -52,15 +53,24 @@ def run_checked_monitor(
     """Score only the rows that pass the staging checks.
 
     A row passes if its date, keys and count are filled and each key in ``accepted`` is listed
-    there. The others replace ``output/quarantine``. The scores replace ``output/checked_scores``,
-    each with the number of ``rows_quarantined`` of its series.
+    there. The others are quarantined in ``output/failing_rows``. The scores replace
+    ``output/checked_scores``, each with the number of ``rows_quarantined`` of its series.
     """
     keys = list(settings.keys)
     checks = quality.Checks(["issue_date", *keys, "issue_count"], accepted)
-    quarantine = write_table(quality.failing_rows(daily, checks), child(output, "quarantine"))
-    set_aside = quarantine.groupBy(*keys).agg(F.expr("count(*) AS rows_quarantined"))
+    is_filled = all_known(checks.not_null)
+    quarantine = write_table(quality.failing_rows(daily, checks), child(output, "failing_rows"))
+    set_aside = quarantine.groupBy(*keys).agg(
+        F.expr("count(*) AS rows_quarantined"), F.bool_or(is_filled).alias("is_unlisted")
+    )
 
-    # All rows of a series are listed or none is, so that check can wait until they are summed.
-    scores = mtd_analysis(daily.where(all_known(checks.not_null)), as_of, settings)
-    checked = quality.only_accepted(scores, accepted).join(set_aside, keys, "left")
-    return write_table(checked.fillna({"rows_quarantined": 0}), child(output, "checked_scores"))
+    # A filled row fails only if its series isn't listed, and then so do all rows of that series.
+    # Such series are therefore dropped after summing, which spares the rows a second lookup.
+    checked = (
+        mtd_analysis(daily.where(is_filled), as_of, settings)
+        .join(set_aside, keys, "left")
+        .where("is_unlisted IS NOT TRUE")
+        .drop("is_unlisted")
+        .fillna({"rows_quarantined": 0})
+    )
+    return write_table(checked, child(output, "checked_scores"))

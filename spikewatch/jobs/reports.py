@@ -60,7 +60,7 @@ def write_narratives(
 
 
 def _answers(contexts: DataFrame, model: LanguageModel, log: str) -> DataFrame:
-    """Each product's ``answer``. Answers and errors are logged, so a rerun asks only what is open."""
+    """Each product's ``answer``. All replies are logged, so a rerun asks only what is open."""
     spark, request = contexts.sparkSession, ["product", "prompt_hash"]
     prompts = contexts.withColumn("prompt_hash", F.sha2("briefing_input", 256))
 

@@ -2,7 +2,7 @@
 
 Both score, save the reports, rebuild the warehouse and fill the outbox, in that order. An error in
 one stage stops the rest. Every stage replaces its whole output, so a repeated run doubles nothing.
-Given the ``attempt_id`` of a run that was cut short, a run skips the stages which that one finished.
+Given the ``attempt_id`` of a run that was cut short, a run skips the stages that it finished.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ def weekly_run(
     """Run up to the chat outbox, and return each product's alert with its stored row counts."""
     reports = _prepare(daily, narratives, output, as_of, settings, attempt_id)
     outbox = folders.child(output, "outbox")
-    alerts = queue_chat_alerts(scores_folder(output), reports, outbox, as_of)
-    return _stored_rows(daily, output).join(alerts, "product")
+    alerts = queue_chat_alerts(scores_folder(output, as_of), reports, outbox, as_of)
+    return _stored_rows(daily, output, as_of).join(alerts, "product")
 
 
 def monthly_run(
@@ -50,8 +50,8 @@ def monthly_run(
     """Run up to the email outbox, and return each product's email with its stored row counts."""
     reports = _prepare(daily, narratives, output, as_of, settings, attempt_id)
     outbox = folders.child(output, "outbox")
-    emails = queue_emails(scores_folder(output), reports, subscriptions, outbox, as_of)
-    return _stored_rows(daily, output).join(emails.all(), "product")
+    emails = queue_emails(scores_folder(output, as_of), reports, subscriptions, outbox, as_of)
+    return _stored_rows(daily, output, as_of).join(emails.all(), "product")
 
 
 def _prepare(
@@ -63,7 +63,7 @@ def _prepare(
     attempt_id: str | None,
 ) -> DataFrame:
     """Run the stages that both runs share, and return the saved reports."""
-    spark, scores = daily.sparkSession, scores_folder(output)
+    spark, scores = daily.sparkSession, scores_folder(output, as_of)
     warehouse = folders.child(output, "warehouse")
 
     def stage(name: str, run: Callable[[], object]) -> None:
@@ -76,15 +76,16 @@ def _prepare(
             folders.touch(spark, marker)
 
     stage("scores", lambda: run_monitor(daily, output, as_of, settings))
-    stage("reports", lambda: save_reports(read_scores_csv(spark, scores), narratives, output, as_of))
+    saved_scores = read_scores_csv(spark, scores)
+    stage("reports", lambda: save_reports(saved_scores, narratives, output, as_of))
     stage("warehouse", lambda: build_warehouse(daily, scores, warehouse, as_of))
     return read_reports(spark, reports_folder(output, as_of))
 
 
-def _stored_rows(daily: DataFrame, output: str) -> DataFrame:
+def _stored_rows(daily: DataFrame, output: str, as_of: date) -> DataFrame:
     """How many rows each product has in the stored scores, monthly facts and insights."""
     built = open_warehouse(daily, folders.child(output, "warehouse"))
-    scores = read_scores_csv(daily.sparkSession, scores_folder(output))
+    scores = read_scores_csv(daily.sparkSession, scores_folder(output, as_of))
     rows = (
         scores.selectExpr("product", "'score' AS kind")
         .unionByName(built.monthly.selectExpr("product", "'monthly' AS kind"))

@@ -22,6 +22,7 @@ from spikewatch.operators.joins import lookup_join
 from spikewatch.operators.scoring import keyed
 from spikewatch.settings import SERIES
 from spikewatch.sources.scratch import materialize
+from spikewatch.sources.tables import literal_table
 
 MAX_NEWTON_TYPES = 1000
 MAX_PASSES = 500
@@ -102,12 +103,13 @@ def _newton_factors(rates: DataFrame, targets: pa.Table) -> DataFrame:
         # Shortening a long step by this much guarantees a rise in likelihood without a line search.
         factors = factors * np.exp(step * (np.log1p(reach) / reach if reach else 1))
         if reach < _NEWTON_TOLERANCE:
-            return rates.sparkSession.createDataFrame(pa.table({"issue_type": types, "factor": factors}))
+            fitted = zip(types.to_pylist(), factors)
+            return literal_table(rates.sparkSession, fitted, "issue_type STRING, factor DOUBLE")
     raise ArithmeticError(f"the base rates did not settle in {MAX_PASSES} passes")
 
 
 def _share_products(type_sets: DataFrame, types: pa.Array, factors: np.ndarray) -> np.ndarray:
-    """The sum over all products of ``rate * outer(shares, shares)``; rows add up to fitted totals."""
+    """Sum ``rate * outer(shares, shares)`` over all products. Rows add up to the fitted totals."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((len(types), len(types)))
@@ -129,7 +131,7 @@ def _share_products(type_sets: DataFrame, types: pa.Array, factors: np.ndarray)
 
 
 def _newton_step(share_products: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The change of the log factors. Only their ratios matter, so one per connected set stays put."""
+    """The change of the log factors. Only ratios matter, so one per connected set stays put."""
     links = share_products - np.diag(np.diag(share_products))
     curvature = np.diag(links.sum(axis=1)) - links
     shortfall = wanted - share_products.sum(axis=1)

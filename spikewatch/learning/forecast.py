@@ -10,9 +10,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.functions.arrays import median, timeline, total
 from spikewatch.functions.months import first_day, trailing_months
-from spikewatch.operators.scoring import keyed, sum_column
-from spikewatch.operators.timelines import median, timelines, total
+from spikewatch.operators.scoring import keyed, sum_column, window_sums
 from spikewatch.settings import SERIES, WHOLE_MONTH
 from spikewatch.sources.scratch import materialize
 
@@ -53,33 +53,34 @@ def month_end_forecast(daily: DataFrame, as_of: date, keys: Sequence[str] = SERI
 
 
 def _examples(daily: DataFrame, as_of: date, keys: Sequence[str]) -> DataFrame:
-    """The features of every series for the target month, and for training months with any signal."""
+    """The features of every series for each training month and for the target month."""
     months = trailing_months(as_of, LOOKBACK_MONTHS + TRAINING_MONTHS + 1)
-    early, whole = sum_column(as_of.day), sum_column(WHOLE_MONTH)
     usual_days_left = _MEAN_MONTH_DAYS - as_of.day
-
-    def lookback(counts: str) -> str:
-        return f"slice({counts}, position - {LOOKBACK_MONTHS - 1}, {LOOKBACK_MONTHS})"
-
+    days_left = F.dayofmonth(F.last_day(first_day(f"({months[0]} + position)"))) - as_of.day
     prior_late = _PRIOR_ISSUES * usual_days_left / as_of.day
-    late_per_early = f"""(greatest({total(lookback("late"))}, 0) + {prior_late!r}D)
-                         / (greatest({total(lookback(early))}, 0) + {_PRIOR_ISSUES})"""
-    is_active = f"{early}[position] > 0 OR {whole}[position - 1] > 0"
-    month_days = F.dayofmonth(F.last_day(first_day(f"({months[0]} + position)")))
+    late_per_early = f"""(greatest({total("past_late")}, 0) + {prior_late!r}D)
+                         / (greatest({total("past_early")}, 0) + {_PRIOR_ISSUES})"""
+    is_active = "mtd_count > 0 OR early[position - 1] + late[position - 1] > 0"
+    usual_late = f"IF({is_active}, greatest({median('past_late', LOOKBACK_MONTHS)}, 0), 0)"
+    lookback = f"position - {LOOKBACK_MONTHS - 1}, {LOOKBACK_MONTHS}"
     return (
-        timelines(daily, keys, months, [as_of.day, WHOLE_MONTH])
-        .withColumn("late", F.expr(f"zip_with({whole}, {early}, (all, some) -> all - some)"))
+        _early_and_late(daily, keys, months, as_of.day)
         .selectExpr("*", f"explode(sequence({LOOKBACK_MONTHS}, {len(months) - 1})) AS position")
-        .withColumn("span", (month_days - as_of.day) / usual_days_left)
+        .withColumns(
+            {
+                "span": days_left / usual_days_left,
+                "mtd_count": F.expr("early[position]"),
+                "past_early": F.expr(f"slice(early, {lookback})"),
+                "past_late": F.expr(f"slice(late, {lookback})"),
+            }
+        )
         .select(
             *keys,
+            "mtd_count",
+            F.expr("mtd_count + late[position] AS actual_total"),
             F.expr(f"position = {len(months) - 1} AS is_target"),
-            F.expr(f"{early}[position] AS mtd_count"),
-            F.expr(f"{whole}[position] AS actual_total"),
-            F.expr(f"span * greatest({early}[position], 0) * {late_per_early} AS pace"),
-            F.expr(
-                f"span * IF({is_active}, greatest({median(lookback('late'), LOOKBACK_MONTHS)}, 0), 0)"
-            ).alias("usual"),
+            F.expr(f"span * greatest(mtd_count, 0) * {late_per_early} AS pace"),
+            F.expr(f"span * {usual_late} AS usual"),
         )
         .selectExpr(
             "*",
@@ -89,6 +90,16 @@ def _examples(daily: DataFrame, as_of: date, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _early_and_late(daily: DataFrame, keys: Sequence[str], months: range, day: int) -> DataFrame:
+    """Each series' counts up to ``day`` and after it, as two arrays over ``months``."""
+    early, whole = sum_column(day), sum_column(WHOLE_MONTH)
+    series = window_sums(daily, keys, months, [day, WHOLE_MONTH]).repartition(*keys).groupBy(*keys)
+    return series.agg(
+        F.expr(timeline(early, "month_no", months)).alias("early"),
+        F.expr(timeline(f"{whole} - {early}", "month_no", months)).alias("late"),
+    )
+
+
 def _fit(examples: DataFrame) -> dict[str, float]:
     """Weighted least squares in one pass. Counts vary about as much as they are large."""
     names = list(_UNTRAINED)
@@ -100,6 +111,7 @@ def _fit(examples: DataFrame) -> dict[str, float]:
     regression = LinearRegression(
         solver="normal", weightCol="weight", fitIntercept=False, regParam=1e-3
     )
-    model = regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(training))
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(training)
+    model = regression.fit(vectors)
     # Rounding hides the last-digit noise of summing in another order, so a rerun predicts the same.
     return {name: round(float(weight), 6) for name, weight in zip(names, model.coefficients)}

@@ -7,10 +7,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.functions.arrays import median, timeline
 from spikewatch.functions.months import first_day
 from spikewatch.operators.calibration import verdicts
-from spikewatch.operators.scoring import keyed, sum_column, with_history
-from spikewatch.operators.timelines import median, timelines
+from spikewatch.operators.scoring import sum_column, window_sums, with_history
 from spikewatch.settings import SERIES, WHOLE_MONTH
 from spikewatch.sources.scratch import materialize
 
@@ -54,18 +54,24 @@ def incident_probabilities(daily: DataFrame, reviews: DataFrame, months: range)
 def with_features(cases: DataFrame, daily: DataFrame, months: range) -> DataFrame:
     """Add the features to rows that name a known series and a ``month_no`` within ``months``."""
     needed = with_history(months, HISTORY_MONTHS)
-    span = f"slice({sum_column(WHOLE_MONTH)}, month_no - {months[0] - 1}, {HISTORY_MONTHS + 1})"
+    totals = timeline(sum_column(WHOLE_MONTH), "months_on", range(-HISTORY_MONTHS, 1))
     return (
-        timelines(keyed(daily, SERIES), SERIES, needed, [WHOLE_MONTH])
+        window_sums(daily, SERIES, needed, [WHOLE_MONTH])
+        .withColumnRenamed("month_no", "counted")
+        .repartition(*SERIES)
         .join(cases, list(SERIES))
-        .withColumn("totals", F.expr(span))
+        .withColumn("months_on", F.expr("counted - month_no"))
+        .groupBy(*cases.columns)
+        .agg(F.expr(f"{totals} AS totals"))
         .selectExpr(
             "*",
             "transform(totals, total -> sqrt(greatest(total, 0) + 0.375D)) AS roots",
-            f"size(filter(slice(totals, 1, {HISTORY_MONTHS}), total -> total > 0)) AS active_months",
+            f"size(filter(slice(totals, 1, {HISTORY_MONTHS}), x -> x > 0)) AS active_months",
             "array_max(totals) > 0 AS has_issues",
         )
-        .selectExpr("*", f"slice(roots, 1, {HISTORY_MONTHS}) AS past", "element_at(roots, -1) AS now")
+        .selectExpr(
+            "*", f"slice(roots, 1, {HISTORY_MONTHS}) AS past", f"roots[{HISTORY_MONTHS}] AS now"
+        )
         .selectExpr(
             "*",
             f"aggregate(past, 0D, (total, x) -> total + x) / {HISTORY_MONTHS} AS mean",

@@ -28,7 +28,7 @@ def weekly_shares(
     ]
     return (
         keyed(daily, [*keys, "issue_count"])
-        .where(in_months("issue_date", months[0], months[-1]))
+        .where(in_months("issue_date", months))
         .withColumn("day_no", F.dayofmonth("issue_date"))
         .groupBy(*keys)
         .agg(*sums)

@@ -95,7 +95,7 @@ def latest_narratives(
     version: str = "narrative_id",
     by: Sequence[str] = PER_PRODUCT,
 ) -> DataFrame:
-    """Each group's ``narrative`` for one run date; of several, that with the highest ``version``."""
+    """Each group's ``narrative`` with the highest ``version`` on one run date."""
     attempts = narratives.where(f"run_date = DATE '{as_of}'").groupBy(*by)
     return attempts.agg(F.max_by("narrative", version).alias("narrative"))
 

@@ -14,6 +14,7 @@ from spikewatch.operators import scoring
 from spikewatch.operators.planning import winning_rules
 from spikewatch.operators.rolling import all_periods, rolling_baselines
 from spikewatch.settings import SERIES, STANDARD, MonitorSettings
+from spikewatch.sources.tables import literal_table
 
 CANDIDATE_HISTORIES = (6, 12, 18)
 CANDIDATE_THRESHOLDS = (1.5, 2.0, 2.5, 3.0, 5.0)
@@ -41,11 +42,11 @@ def threshold_sweep(
         .agg(F.expr("count(*) AS alerts"))
         .drop(*keys)
     )
-    grid = ", ".join(
-        f"({history}L, {float(threshold)!r}D, {days}L, 0L)"
-        for history, threshold, days in product(histories, thresholds, windows)
+    unalerted = literal_table(
+        daily.sparkSession,
+        product(histories, thresholds, windows, [0]),
+        "history_months BIGINT, z_threshold DOUBLE, window_days BIGINT, alerts BIGINT",
     )
-    unalerted = daily.sparkSession.sql(f"VALUES {grid} AS grid({', '.join(choice)}, alerts)")
     return (
         per_series.unionByName(unalerted)
         .groupBy(*choice)

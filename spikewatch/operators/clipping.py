@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from spikewatch.functions.months import trailing_months
 from spikewatch.operators import scoring
-from spikewatch.operators.timelines import by_window, timelines
 from spikewatch.settings import STANDARD, MonitorSettings
 
 
@@ -23,50 +22,43 @@ def clipped_baseline_scores(
     """
     keys, windows, history = settings.keys, settings.active_windows(as_of), settings.history_months
     months = trailing_months(as_of, history + 1)
-    kept = f"""aggregate(
+    whole = _baseline_of(f"slice(counts, 1, {history})")
+    has_outlier = _is_outlier("array_max(state.base.kept)", deviations)
+    rest = _baseline_of(f"filter(state.base.kept, x -> NOT {_is_outlier('x', deviations)})")
+    clipped = f"""aggregate(
         sequence(1, {history}),
-        struct(slice(counts, 1, {history}) AS kept, 0 AS size_before),
-        (state, pass) -> IF(
-            size(state.kept) = state.size_before,
-            state,
-            struct({_without_outliers("state.kept", deviations)} AS kept,
-                   size(state.kept) AS size_before)),
-        state -> state.kept)"""
-    compared = (
-        by_window(timelines(scoring.keyed(daily, keys), keys, months, windows), keys, windows)
-        .selectExpr("*", f"counts[{history}] AS current_count", f"{kept} AS kept")
-        .selectExpr("*", f"inline(array({_baseline_of('kept')}))")
+        struct({whole} AS base, false AS is_done),
+        (state, pass) -> CASE
+            WHEN state.is_done THEN state
+            WHEN {has_outlier} THEN struct({rest} AS base, false AS is_done)
+            ELSE struct(state.base AS base, true AS is_done) END,
+        state -> state.base)"""
+    compared = scoring.timelines(scoring.keyed(daily, keys), keys, months, windows).selectExpr(
+        "*", f"counts[{history}] AS current_count", f"inline(array({clipped}))"
     )
-    return scoring.with_z_scores(compared, settings.threshold).selectExpr(
-        *(f"`{key}`" for key in keys),
-        "window_days",
-        "current_count",
-        "hist_months AS months_kept",
-        "hist_mean",
-        "hist_std",
-        "z_score",
-        "is_spike",
+    scores = scoring.with_z_scores(compared, settings.threshold)
+    return scores.withColumnRenamed("hist_months", "months_kept").select(
+        *keys, "window_days", "current_count", "months_kept", *scoring.STATISTICS
     )
 
 
 def _baseline_of(counts: str) -> str:
-    """SQL for the exact baseline columns of an array of counts, as a struct."""
-    return f"""aggregate(
-        {counts},
+    """SQL for a struct of an array of counts, as ``kept``, and its exact baseline columns."""
+    return f"""transform(array({counts}), kept -> aggregate(
+        kept,
         struct(0L AS total, CAST(0 AS DECIMAL(38, 0)) AS squares),
         (sums, x) -> struct(sums.total + x, sums.squares + CAST(x AS DECIMAL(19, 0)) * x),
         sums -> struct(
-            bigint(size({counts})) AS hist_months,
+            kept AS kept,
+            bigint(size(kept)) AS hist_months,
             sums.total AS hist_total,
-            size({counts}) * sums.squares - CAST(sums.total AS DECIMAL(19, 0)) * sums.total
-                AS hist_spread))"""
+            size(kept) * sums.squares - CAST(sums.total AS DECIMAL(19, 0)) * sums.total
+                AS hist_spread)))[0]"""
 
 
-def _without_outliers(counts: str, deviations: int) -> str:
-    """SQL for one clipping pass. The test is z >= deviations, squared to stay in integers."""
-    excess = "(base.hist_months * x - base.hist_total)"
-    is_outlier = f"""{excess} > 0
-        AND CAST({excess} AS DECIMAL(19, 0)) * {excess} * (base.hist_months - 1)
-            >= {deviations**2} * base.hist_months * base.hist_spread"""
-    survivors = f"filter({counts}, x -> NOT ({is_outlier}))"
-    return f"transform(array({_baseline_of(counts)}), base -> {survivors})[0]"
+def _is_outlier(count: str, deviations: int) -> str:
+    """SQL for z >= deviations against ``state.base``, squared so as to stay in whole numbers."""
+    months = "state.base.hist_months"
+    excess = f"({months} * {count} - state.base.hist_total)"
+    return f"""({excess} > 0 AND CAST({excess} AS DECIMAL(19, 0)) * {excess} * ({months} - 1)
+                                >= {deviations**2} * {months} * state.base.hist_spread)"""

@@ -48,11 +48,12 @@ def co_spike_groups(
         "co-spikes",
     )
     group_of_link = (
-        candidates.groupBy("product_line", "link")
+        candidates.selectExpr("*", "explode(links) AS held")
+        .groupBy("product_line", "link")
         .agg(
-            F.expr("array_distinct(flatten(collect_set(links))) AS links"),
+            F.expr("collect_set(held) AS links"),
             F.expr("min(struct(product, issue_type)) AS leader"),
-            F.expr("count(*) AS members"),
+            F.expr("count_if(held = link) AS members"),
         )
         .groupBy("product_line")
         .agg(F.expr("collect_list(struct(links, leader, members)) AS bundles"))

@@ -52,7 +52,7 @@ def html_paragraphs(narratives: DataFrame) -> DataFrame:
 
 
 def html_spike_rows(scores: DataFrame, by: Sequence[str] = PER_PRODUCT) -> DataFrame:
-    """Each group's table rows in rank order, or one all-clear row, as ``cells`` and ``row_html``."""
+    """Each group's ranked table rows, or one all-clear row, as ``cells`` and ``row_html``."""
     spikes_first = Window.partitionBy(*by).orderBy(F.desc("is_spike"), *triage.spike_order())
     rows = (
         triage.reportable(scores, by)

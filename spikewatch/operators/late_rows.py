@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.months import in_months, month_no
 from spikewatch.operators import scoring
+from spikewatch.operators.rolling import extent
 from spikewatch.operators.run_calendar import Schedule
 from spikewatch.settings import STANDARD, MonitorSettings
 
@@ -23,9 +24,8 @@ def late_row_flag_changes(
     during the run, so just those series, runs and windows are scored, with and without the rows.
     """
     keys, schedule = list(settings.keys), Schedule(dates, settings)
-    run_months, windows = (sorted(set(values)) for values in zip(*schedule.periods))
-    months = scoring.with_history(run_months, settings.history_months)
-    counted = scoring.keyed(daily, keys).where(in_months("issue_date", months[0], months[-1]))
+    months, windows = extent(schedule.periods, settings.history_months)
+    counted = scoring.keyed(daily, keys).where(in_months("issue_date", months))
     sums = scoring.window_sums(counted, keys, months, windows)
 
     case = ["run_date", *keys, "window_days"]
@@ -48,7 +48,8 @@ def late_row_flag_changes(
 def _under_way(daily: DataFrame, schedule: Schedule, settings: MonitorSettings) -> DataFrame:
     """For each series, run and window that lacked rows, the ``missing`` count by month."""
     calendar = ", ".join(f"DATE '{day}'" for day in schedule.dates)
-    too_soon = f"filter(array({calendar}), run -> run >= issue_date AND run < load_date)"
+    too_soon = f"""filter(CAST(array({calendar}) AS ARRAY<DATE>),
+                          run -> run >= issue_date AND run < load_date)"""
     runs = schedule.table(daily.sparkSession).withColumnRenamed("month_no", "run_month")
     run = [*settings.keys, *runs.columns]
     return (

@@ -8,14 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spikewatch.functions.arrays import timeline
 from spikewatch.functions.baseline import reaches
 from spikewatch.functions.months import in_months, month_index, trailing_months
 from spikewatch.operators import scoring
 from spikewatch.operators.joins import lookup_join
-from spikewatch.operators.timelines import by_window, timelines
 from spikewatch.settings import SERIES, STANDARD, WHOLE_MONTH, MonitorSettings
-
-_STATISTICS = ("hist_mean", "hist_std", "z_score", "is_spike")
+from spikewatch.sources.scratch import materialize
 
 
 def mtd_analysis(
@@ -41,7 +40,7 @@ def mtd_analysis(
     keys = settings.keys
     if known_series is not None:
         months = trailing_months(as_of, settings.history_months + 1)
-        daily = daily.where(in_months("issue_date", months[0], months[-1])).unionByName(
+        daily = daily.where(in_months("issue_date", months)).unionByName(
             known_series.select(*keys), allowMissingColumns=True
         )
     return scoring.published(_score_as_of(scoring.mute_unkeyed(daily, keys), as_of, settings), keys)
@@ -53,9 +52,8 @@ def baseline_matrix(
     """The historical ``window_count`` behind each score, for every ``months_back`` from 1."""
     keys, windows = settings.keys, settings.active_windows(as_of)
     history = trailing_months(as_of, settings.history_months + 1)[:-1]
-    series = timelines(scoring.mute_unkeyed(daily, keys), keys, history, windows)
     return (
-        by_window(series, keys, windows)
+        scoring.timelines(scoring.mute_unkeyed(daily, keys), keys, history, windows)
         .selectExpr("*", "posexplode(counts) AS (position, window_count)")
         .withColumn("months_back", F.expr(f"{len(history)}L - position"))
         .select(*keys, "window_days", "months_back", "window_count")
@@ -68,7 +66,8 @@ def closed_month_scores(
     """Score a finished month's ``month_total`` against earlier whole months, unrounded."""
     series = scoring.keyed(daily, settings.keys)
     scores = scoring.score_month(series, month_index(month), [WHOLE_MONTH], settings)
-    return scores.select(*settings.keys, F.expr("current_count AS month_total"), *_STATISTICS)
+    month_total = F.expr("current_count AS month_total")
+    return scores.select(*settings.keys, month_total, *scoring.STATISTICS)
 
 
 def line_threshold_scores(
@@ -128,7 +127,7 @@ def rollup_scores(
     )
     sums = scoring.regroup(all_levels, group, windows)
     scores = scoring.score_sums(sums, months[-1], windows, replace(settings, keys=group))
-    return scores.select(*group, "window_days", "current_count", *_STATISTICS)
+    return scores.select(*group, "window_days", "current_count", *scoring.STATISTICS)
 
 
 def spike_drilldown(
@@ -140,26 +139,30 @@ def spike_drilldown(
     first = f"DATE '{as_of.replace(day=1)}'"
     recent = (
         scoring.keyed(daily, keys)
-        .where(in_months("issue_date", months[0], months[-1]))
+        .where(in_months("issue_date", months))
         .where(f"day(issue_date) <= {last_day}")
     )
-    spiking = _score_as_of(recent, as_of, settings).where("is_spike").select(*keys)
+    spikes = _score_as_of(recent, as_of, settings).where("is_spike")
+    spiking = materialize(spikes.select(*keys).distinct(), "spiking-series")
 
+    day_numbers = range(1, last_day + 1)
+    present, past = (timeline(sums, "day_no", day_numbers) for sums in ("present", "past"))
     days = (
-        recent.groupBy(*keys, F.expr("day(issue_date) AS day_no"))
+        lookup_join(recent, spiking, keys, "inner")
+        .groupBy(*keys, F.expr("day(issue_date) AS day_no"))
         .agg(
-            F.expr(f"sum(IF(issue_date >= {first}, issue_count, 0)) AS present"),
-            F.expr(f"sum(IF(issue_date < {first}, issue_count, 0)) AS past"),
+            F.expr(f"sum(issue_count) FILTER (WHERE issue_date >= {first}) AS present"),
+            F.expr(f"sum(issue_count) FILTER (WHERE issue_date < {first}) AS past"),
         )
-        .join(spiking, keys, "left_semi")
+        .repartition(*keys)
         .groupBy(*keys)
-        .agg(F.expr("map_from_entries(collect_list((day_no, (present, past)))) AS by_day"))
-        .selectExpr("*", f"explode(sequence(1, {last_day})) AS day_no")
+        .agg(F.expr(f"{present} AS present"), F.expr(f"{past} AS past"))
+        .selectExpr("*", "posexplode(present) AS (days_in, day_count)")
         .select(
             *keys,
-            F.expr(f"date_add({first}, day_no - 1) AS issue_date"),
-            F.expr("coalesce(by_day[day_no].present, 0) AS day_count"),
-            F.expr("coalesce(by_day[day_no].past, 0) AS past_count"),
+            F.expr(f"date_add({first}, days_in) AS issue_date"),
+            "day_count",
+            F.expr("past[days_in] AS past_count"),
         )
     )
     so_far = Window.partitionBy(*keys).orderBy("issue_date")

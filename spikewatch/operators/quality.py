@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,16 +81,8 @@ def failing_rows(rows: DataFrame, checks: Checks) -> DataFrame:
         listed = accepted.select(column).withColumn(marker, F.lit(True))
         screened = lookup_join(screened, listed, [column])
         failures[f"accepted_values:{column}"] = F.isnotnull(column) & F.isnull(marker)
-    labelled = screened.select(*rows.columns, _names_where(failures).alias("failed_checks"))
-    return labelled.where("size(failed_checks) > 0")
-
-
-def only_accepted(rows: DataFrame, accepted: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows whose checked columns all hold a listed value."""
-    kept = rows
-    for column, values in accepted.items():
-        kept = lookup_join(kept, values.select(column), [column], "inner")
-    return kept.select(*rows.columns)
+    failing = screened.where(reduce(or_, failures.values()))
+    return failing.select(*rows.columns, _names_where(failures).alias("failed_checks"))
 
 
 def grain_violations(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

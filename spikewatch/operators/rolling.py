@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spikewatch.functions.months import month_index
 from spikewatch.operators import scoring
-from spikewatch.settings import MonitorSettings
+from spikewatch.settings import WHOLE_MONTH, MonitorSettings
+from spikewatch.sources.tables import literal_table
 
 # A month number and a window length.
 Period = tuple[int, int]
@@ -25,18 +28,15 @@ def rolling_baselines(
     grows in step with the number of periods. A series' earliest row goes to all periods instead,
     which gives silent months their zeros and every row the series' ``first_seen`` date.
     """
-    months, windows = (sorted(set(values)) for values in zip(*periods))
     reach = max(histories)
-    listed = ", ".join(f"({month}, {days}L)" for month, days in sorted(set(periods)))
-    readers = daily.sparkSession.sql(
-        f"""SELECT *, explode(array_append(sequence(scored - {reach}, scored), {_EVERY_PERIOD}))
-                AS source
-            FROM VALUES {listed} AS periods(scored, window_days)"""
-    )
+    months, windows = extent(periods, reach)
+    sources = f"array_append(sequence(scored - {reach}, scored), {_EVERY_PERIOD})"
+    listed = literal_table(daily.sparkSession, set(periods), "scored INT, window_days BIGINT")
+    readers = listed.withColumn("source", F.expr(f"explode({sources})"))
 
     by_age = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("first_seen"))
     sums = (
-        scoring.window_sums(daily, keys, scoring.with_history(months, reach), windows)
+        scoring.window_sums(daily, keys, months, windows)
         .withColumn("place", F.row_number().over(by_age))
         .withColumn("source", F.expr(f"IF(place = 1, {_EVERY_PERIOD}, month_no)"))
     )
@@ -61,3 +61,9 @@ def rolling_scores(
 def all_periods(months: Sequence[int], windows: Sequence[int]) -> list[Period]:
     """Every window of every month."""
     return [(month, days) for month in months for days in windows]
+
+
+def extent(periods: Collection[Period], history_months: int) -> tuple[range, list[int]]:
+    """The months and windows to sum for ``periods``. If there are none, any month will do."""
+    months, windows = zip(*(periods or [(month_index(date(2000, 1, 1)), WHOLE_MONTH)]))
+    return scoring.with_history(months, history_months), sorted(set(windows))

@@ -10,22 +10,22 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.months import month_index
 from spikewatch.settings import STANDARD, MonitorSettings
+from spikewatch.sources.tables import literal_table
 
 
 class Schedule:
     """A set of run ``dates``, and the ``periods`` (month and window) that they score."""
 
     def __init__(self, dates: Collection[date], settings: MonitorSettings) -> None:
-        if not dates:
-            raise ValueError("the run calendar holds no dates")
         self.dates = sorted(set(dates))
         self._runs = [(day, days) for day in self.dates for days in settings.active_windows(day)]
         self.periods = {(month_index(day), days) for day, days in self._runs}
 
     def table(self, spark: SparkSession) -> DataFrame:
         """``run_date``, ``month_no`` and ``window_days``: a few rows per day, so broadcast."""
-        rows = ", ".join(f"(DATE '{day}', {month_index(day)}, {days}L)" for day, days in self._runs)
-        return F.broadcast(spark.sql(f"VALUES {rows} AS runs(run_date, month_no, window_days)"))
+        rows = [(day, month_index(day), days) for day, days in self._runs]
+        schema = "run_date DATE, month_no INT, window_days BIGINT"
+        return F.broadcast(literal_table(spark, rows, schema))
 
     def attach(self, scores: DataFrame, how: str = "inner") -> DataFrame:
         """Repeat each score for every ``run_date`` on which its month and window are active."""

@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions import baseline
+from spikewatch.functions.arrays import timeline
 from spikewatch.functions.keys import all_known
 from spikewatch.functions.months import month_no
 from spikewatch.functions.rounding import round_half_even
 from spikewatch.settings import MonitorSettings
 
+STATISTICS = ("hist_mean", "hist_std", "z_score", "is_spike")
+
 
 def sum_column(days: int) -> str:
     """The column in which :func:`window_sums` puts the sum of days 1 to ``days``."""
@@ -64,6 +67,15 @@ def window_counts(sums: DataFrame, windows: Sequence[int]) -> DataFrame:
     return stacked.drop(*map(sum_column, windows))
 
 
+def timelines(
+    daily: DataFrame, keys: Sequence[str], months: range, windows: Sequence[int]
+) -> DataFrame:
+    """One row per series and ``window_days``, with its ``counts`` in ``months``, oldest first."""
+    sums = window_sums(daily, keys, months, windows).repartition(*keys)
+    series = window_counts(sums, windows).groupBy(*keys, "window_days")
+    return series.agg(F.expr(timeline("count", "month_no", months)).alias("counts"))
+
+
 def baselines(
     counts: DataFrame, case: Sequence[str], histories: Sequence[int], *extra: Column
 ) -> DataFrame:
@@ -97,7 +109,7 @@ def baselines(
 
 
 def with_z_scores(rows: DataFrame, threshold: float | str) -> DataFrame:
-    """Add the unrounded ``hist_mean``, ``hist_std``, ``z_score`` and ``is_spike`` to baselines."""
+    """Add the unrounded :data:`STATISTICS` to rows of :func:`baselines`."""
     return (
         rows.withColumns(
             {

@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.functions.arrays import total
 from spikewatch.functions.months import first_day, in_months
-from spikewatch.operators.scoring import keyed, sum_column
-from spikewatch.operators.timelines import timelines, total
+from spikewatch.operators.scoring import keyed, timelines
 from spikewatch.settings import SERIES, WHOLE_MONTH
 
-_TOTALS = sum_column(WHOLE_MONTH)
-
 # A stretch of a series' months, and a cut that divides a stretch into two.
 _STRETCH = "STRUCT<start: INT, months: INT, total: BIGINT>"
 _CUT = f"STRUCT<depth: INT, before: {_STRETCH}, after: {_STRETCH}>"
@@ -30,8 +28,8 @@ def level_shifts(
     """
     if min_months < 1:
         raise ValueError(f"min_months must be at least 1: {min_months}")
-    in_range = keyed(daily, keys).where(in_months("issue_date", months[0], months[-1]))
-    whole = f"struct(0, struct(0, 0, 0L), struct(0, {len(months)}, {total(_TOTALS)}))"
+    in_range = keyed(daily, keys).where(in_months("issue_date", months))
+    whole = f"struct(0, struct(0, 0, 0L), struct(0, {len(months)}, {total('counts')}))"
     open_stretches = f"""filter(
         flatten(transform(filter(cuts, cut -> cut.depth = depth - 1),
                           cut -> array(cut.before, cut.after))),
@@ -62,11 +60,11 @@ def _accepted_cut(min_months: int) -> str:
     ``(n * L - k * S) ** 2 / (n * k * (n - k))``. Such fractions are compared by cross-multiplying,
     so ties are exact and go to the earliest cut.
     """
-    running = f"(best.running + {_TOTALS}[stretch.start + k - 1])"
+    running = f"(best.running + counts[stretch.start + k - 1])"
     contrast = f"CAST(stretch.months * {running} - k * stretch.total AS DECIMAL(19, 0))"
     gain, weight = f"({contrast} * {contrast})", "(k * (stretch.months - k))"
     squares = f"""aggregate(
-        slice({_TOTALS}, stretch.start + 1, stretch.months),
+        slice(counts, stretch.start + 1, stretch.months),
         CAST(0 AS DECIMAL(38, 0)),
         (squares, x) -> squares + CAST(x AS DECIMAL(19, 0)) * x)"""
     spread = f"stretch.months * {squares} - CAST(stretch.total AS DECIMAL(19, 0)) * stretch.total"
@@ -85,4 +83,6 @@ def _accepted_cut(min_months: int) -> str:
                    {gain} AS gain, {weight} AS weight),
             struct({running} AS running, best.months AS months, best.total AS total,
                    best.gain AS gain, best.weight AS weight)),
-        best -> IF(2 * best.gain > best.weight * ({spread}), array(CAST({cut} AS {_CUT})), array()))"""
+        best -> IF(2 * best.gain > best.weight * ({spread}),
+                   array(CAST({cut} AS {_CUT})),
+                   array()))"""

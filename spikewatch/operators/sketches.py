@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.months import first_day, in_months, in_period, month_no
@@ -31,7 +31,7 @@ def affected_products(daily: DataFrame, months: range, history_months: int = 18)
     One sketch is built per issue type and month; a history is the union of its months' sketches.
     """
     needed = scoring.with_history(months, history_months)
-    is_affected = in_months("issue_date", needed[0], needed[-1]) & F.expr(
+    is_affected = in_months("issue_date", needed) & F.expr(
         "issue_count > 0 AND product IS NOT NULL"
     )
     sketches = (
@@ -41,16 +41,17 @@ def affected_products(daily: DataFrame, months: range, history_months: int = 18)
         .agg(F.expr(f"hll_sketch_agg(xxhash64(product), {HLL_REGISTER_BITS}) AS sketch"))
     )
 
-    def estimate(condition: str) -> str:
-        return f"hll_sketch_estimate(hll_union_agg(IF({condition}, sketch, NULL), true))"
+    def estimate(nearest: int, furthest: int) -> Column:
+        chosen = f"IF(months_back BETWEEN {nearest} AND {furthest}, sketch, NULL)"
+        return F.expr(f"hll_sketch_estimate(hll_union_agg({chosen}, true))")
 
     return (
         sketches.selectExpr("*", f"explode(sequence({months[0]}, {months[-1]})) AS reported")
         .withColumn("months_back", F.expr("reported - month_no"))
         .groupBy("issue_type", first_day("reported").alias("report_month"))
         .agg(
-            F.expr(estimate("months_back = 0")).alias("month_products"),
-            F.expr(estimate(f"months_back BETWEEN 1 AND {history_months}")).alias("history_products"),
+            estimate(0, 0).alias("month_products"),
+            estimate(1, history_months).alias("history_products"),
         )
     )
 
@@ -78,11 +79,12 @@ def heavy_series(
     """
     if not MIN_SHARE <= share <= 1:
         raise ValueError(f"share must lie between {MIN_SHARE} and 1: {share}")
+    buckets = math.ceil(BUCKETS_PER_HEAVY_SERIES / share)
     rows = (
         scoring.keyed(daily, keys)
         .where(in_period("issue_date", first, last))
         .where("issue_count > 0")
-        .withColumn("bucket", F.pmod(F.xxhash64(*keys), math.ceil(BUCKETS_PER_HEAVY_SERIES / share)))
+        .withColumn("bucket", F.pmod(F.xxhash64(*keys), buckets))
     )
     sketch = dict(rows.groupBy("bucket").sum("issue_count").collect())
     all_issues = sum(sketch.values())

@@ -50,10 +50,14 @@ def rank_spikes(scores: DataFrame) -> DataFrame:
     return with_severity(ordered).drop("is_spike")
 
 
+def normal_order() -> list[Column]:
+    """The highest count first, ties by series and window."""
+    return [F.desc("current_count"), *map(F.asc_nulls_last, _TIE_BREAK)]
+
+
 def normal_rank(by: Sequence[str] = PER_PRODUCT) -> Column:
     """An unflagged score's place in its group, the busiest first. Spikes come after them all."""
-    order = [F.asc("is_spike"), F.desc("current_count"), *map(F.asc_nulls_last, _TIE_BREAK)]
-    return F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return F.row_number().over(Window.partitionBy(*by).orderBy("is_spike", *normal_order()))
 
 
 def top_normal(scores: DataFrame, count: int = 6, by: Sequence[str] = PER_PRODUCT) -> DataFrame:
@@ -63,6 +67,22 @@ def top_normal(scores: DataFrame, count: int = 6, by: Sequence[str] = PER_PRODUC
     return best.withColumn("normal_rank", F.expr("bigint(normal_rank)"))
 
 
+def company_highlights(scores: DataFrame, spikes: int = 20, normal: int = 5) -> DataFrame:
+    """The strongest spikes and the busiest unflagged scores of all products together.
+
+    Each row has its ``place`` in its list, and ``out_of`` says how many scores competed for it.
+    """
+
+    def best(rows: DataFrame, order: list[Column], count: int) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("is_spike").orderBy(*order)).cast("long")
+        out_of = rows.selectExpr("count(*)").scalar()
+        return rows.orderBy(*order).limit(count).withColumns({"place": place, "out_of": out_of})
+
+    flagged, unflagged = split_by_flag(scores)
+    lists = best(flagged, spike_order(), spikes).union(best(unflagged, normal_order(), normal))
+    return with_severity(lists)
+
+
 def alert_status(scores: DataFrame, by: Sequence[str] = PER_PRODUCT) -> DataFrame:
     """The spike count, banner and email subject of each group on each ``run_date``."""
     groups = reportable(scores, by).groupBy("run_date", *by)

@@ -6,6 +6,7 @@ from spikewatch.plans.scoring_sql import (
     PAST_YEAR_SCORES,
     PAST_YEAR_WINDOWS,
     THRESHOLDS,
+    WINDOWS,
     reaches,
     scores,
     window_counts,
@@ -16,7 +17,8 @@ THRESHOLD_SWEEP = " UNION ALL ".join(
     SELECT {history}::BIGINT AS history_months, z_threshold, window_days,
            count(*) FILTER ({reaches("z_threshold")}) AS alerts,
            count(DISTINCT (product, issue_type)) FILTER ({reaches("z_threshold")}) AS series_alerted
-    FROM {scores(window_counts(PAST_YEAR_WINDOWS, history=history))}, {THRESHOLDS}
+    FROM (FROM {WINDOWS}, {THRESHOLDS})
+    LEFT JOIN {scores(window_counts(PAST_YEAR_WINDOWS, history=history))} USING (window_days)
     GROUP BY z_threshold, window_days"""
     for history in (6, 12, 18)
 )
@@ -28,7 +30,8 @@ _PLANTED_COUNTS = f"""(
         ON (r.product, r.issue_type, r.month) = (c.product, c.issue_type, c.counted))"""
 
 PLANTED_SPIKE_BACKTEST = f"""
-SELECT rule_order, product, issue_type, plain.current_count AS plain_count, plain.z_score AS plain_z,
+SELECT rule_order, product, issue_type,
+       plain.current_count AS plain_count, plain.z_score AS plain_z,
        planted.current_count AS planted_count, planted.z_score AS planted_z,
        planted.is_spike AS detected
 FROM {WINNING_RULES}

@@ -21,7 +21,8 @@ FROM (
 MTD_REPLAY = published(
     f"""(
     FROM {scores(window_counts(RUN_WINDOWS, "daily_issues"))} NATURAL JOIN {RUN_WINDOWS}
-    JOIN (SELECT product AS p, issue_type AS t, min(issue_date) AS began FROM daily_issues GROUP BY ALL)
+    JOIN (SELECT product AS p, issue_type AS t, min(issue_date) AS began
+          FROM daily_issues GROUP BY ALL)
         ON p IS NOT DISTINCT FROM product AND t IS NOT DISTINCT FROM issue_type
     WHERE began <= run_date)""",
     "run_date, product, issue_type",

@@ -57,9 +57,13 @@ def ranked_spikes(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> Data
 def top_normal_scores(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each product's six busiest unflagged scores, which put its spikes in proportion."""
     busiest = triage.top_normal(monitor.mtd_analysis(read_daily(spark, sf_dir), as_of))
-    return busiest.select(
-        "product", "normal_rank", "issue_type", "window_days", "current_count", "hist_mean", "z_score"
-    )
+    figures = ("window_days", "current_count", "hist_mean", "z_score")
+    return busiest.select("product", "normal_rank", "issue_type", *figures)
+
+
+def company_highlights(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The twenty strongest spikes and five busiest normal scores, for one company-wide briefing."""
+    return triage.company_highlights(mtd_spike_monitor(spark, sf_dir, as_of)).drop("color", "emoji")
 
 
 def closed_month_scores(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -75,7 +79,7 @@ def line_threshold_spikes(spark: SparkSession, sf_dir: str, as_of: date = AS_OF)
 
 
 def rollup_scores(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Score products, lines, issue types and the company, to catch a rise spread over many series."""
+    """Score products, lines, issue types and the company, to catch a thinly spread rise."""
     products = read_table(spark, sf_dir, "products")
     return monitor.rollup_scores(read_daily(spark, sf_dir), products, as_of)
 

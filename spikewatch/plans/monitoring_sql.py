@@ -4,6 +4,7 @@ from spikewatch.plans.scoring_sql import (
     JULY,
     JULY_SCORES,
     JULY_WINDOWS,
+    WINDOWS,
     published,
     reaches,
     scores,
@@ -27,7 +28,8 @@ CHECKED_SPIKE_MONITOR = f"""
 SELECT m.*, coalesce(failing, 0) AS rows_quarantined
 FROM ({july_monitor(f"(FROM daily_issues WHERE {_PASSES})")}) m
 LEFT JOIN (
-    SELECT product, issue_type, count(*) AS failing FROM daily_issues WHERE NOT {_PASSES} GROUP BY ALL
+    SELECT product, issue_type, count(*) AS failing
+    FROM daily_issues WHERE NOT {_PASSES} GROUP BY ALL
 ) USING (product, issue_type)"""
 
 _ORDERS = """(
@@ -36,23 +38,22 @@ _ORDERS = """(
     FROM orders JOIN customer ON o_custkey = c_custkey)"""
 
 ORDER_VOLUME_SPIKES = published(
-    scores(
-        window_counts(f"(SELECT * REPLACE (DATE '2000-02-01' AS month) FROM {JULY_WINDOWS})", _ORDERS)
-    ),
+    scores(window_counts(f"(SELECT DATE '2000-02-01' AS month, * FROM {WINDOWS})", _ORDERS)),
     "product AS c_mktsegment, issue_type AS o_orderpriority",
 )
 
 MONTH_TO_DATE_TOTALS = """
 SELECT product, issue_type,
-       coalesce(sum(issue_count) FILTER (issue_date BETWEEN '2025-07-01' AND '2025-07-28'), 0)::BIGINT
-           AS mtd_count
+       coalesce(
+           sum(issue_count) FILTER (issue_date BETWEEN '2025-07-01' AND '2025-07-28'), 0
+       )::BIGINT AS mtd_count
 FROM daily_issues GROUP BY ALL"""
 
 BASELINE_MATRIX = f"""
 SELECT product, issue_type, window_days, months_back, issues::BIGINT AS window_count
 FROM {window_counts(JULY_WINDOWS, "daily_issues")} WHERE months_back > 0"""
 
-SEVERITY = "CASE WHEN z_score >= 5 THEN 'CRITICAL' WHEN z_score >= 3 THEN 'HIGH' ELSE 'ELEVATED' END"
+SEVERITY = "IF(z_score >= 5, 'CRITICAL', IF(z_score >= 3, 'HIGH', 'ELEVATED'))"
 
 
 def ranked(monitor: str) -> str:
@@ -80,6 +81,16 @@ SELECT product,
 FROM ({MTD_SPIKE_MONITOR}) WHERE NOT is_spike AND product IS NOT NULL
 QUALIFY normal_rank <= 6"""
 
+COMPANY_HIGHLIGHTS = f"""
+SELECT *,
+       row_number() OVER (
+           PARTITION BY is_spike
+           ORDER BY IF(is_spike, z_score, current_count) DESC, product, issue_type, window_days
+       ) AS place,
+       count(*) OVER (PARTITION BY is_spike) AS out_of,
+       IF(is_spike, {SEVERITY}, NULL) AS severity
+FROM ({MTD_SPIKE_MONITOR}) QUALIFY place <= IF(is_spike, 20, 5)"""
+
 CLOSED_MONTH_SCORES = f"""
 SELECT product, issue_type, current_count AS month_total, hist_mean, hist_std, z_score, is_spike
 FROM {scores(window_counts(f"(SELECT month, 31 AS window_days FROM {JULY})"))}"""

@@ -12,7 +12,7 @@ from spikewatch.sources.tables import read_daily, read_table
 
 
 def dense_daily_grid(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """A count for every day, accepted product and accepted issue type, for tools that need zeros."""
+    """A count for every day and accepted product and issue type, for tools that need the zeros."""
     series = planning.catalogue_series(
         read_table(spark, sf_dir, "products"), read_table(spark, sf_dir, "issue_types")
     )
@@ -20,7 +20,7 @@ def dense_daily_grid(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> D
 
 
 def daily_base_rates(spark: SparkSession, sf_dir: str, strict: bool = False) -> DataFrame:
-    """Each daily row with its planned rate. A series without one is marked, or fails if ``strict``."""
+    """Each daily row with its planned rate. A missing rate is marked, or fails if ``strict``."""
     daily = read_daily(spark, sf_dir).drop("loaded_at")
     return planning.attach_base_rates(daily, read_table(spark, sf_dir, "base_rates"), strict)
 

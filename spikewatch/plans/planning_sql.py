@@ -34,7 +34,8 @@ WITH months AS (
     FROM (FROM base_rates, {_PLAN_DAYS})
     LEFT JOIN daily_issues USING (issue_date, product, issue_type)
     GROUP BY ALL)
-SELECT product, issue_type, month AS plan_month, day_total, base_rate * day_total AS expected_issues,
+SELECT product, issue_type, month AS plan_month, day_total,
+       base_rate * day_total AS expected_issues,
        expected_issues * coalesce(multiplier, 1) AS scenario_issues, actual_issues,
        actual_issues / nullif(expected_issues, 0) AS actual_ratio
 FROM months LEFT JOIN {WINNING_RULES} USING (product, issue_type, month)"""

@@ -20,7 +20,7 @@ def dataset_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def series_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every series with its row count and dates. Kept as a table, it lets the monitor skip old data."""
+    """Every series with its row count and dates. Given this list, the monitor skips old data."""
     return daily.distinct_series(read_daily(spark, sf_dir))
 
 

@@ -45,11 +45,13 @@ WITH present AS (
     SELECT DISTINCT product, issue_date AS day FROM daily_issues
     WHERE product IS NOT NULL AND issue_date BETWEEN '2024-01-01' AND '2025-07-28'),
 missing AS (
-    SELECT product, unnest(generate_series(min(day), DATE '2025-07-28', INTERVAL 1 DAY))::DATE AS day
+    SELECT product,
+           unnest(generate_series(min(day), DATE '2025-07-28', INTERVAL 1 DAY))::DATE AS day
     FROM present GROUP BY product
     EXCEPT FROM present)
 SELECT product, min(day) AS gap_start, max(day) AS gap_end, count(*) AS gap_days,
        max(day) = '2025-07-28' AS still_open
 FROM (
-    SELECT *, day - (row_number() OVER (PARTITION BY product ORDER BY day))::INT AS gap FROM missing)
+    SELECT *, day - (row_number() OVER (PARTITION BY product ORDER BY day))::INT AS gap
+    FROM missing)
 GROUP BY product, gap HAVING count(*) >= 7"""

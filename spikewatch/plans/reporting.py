@@ -28,7 +28,7 @@ def spike_summaries(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> Da
 
 
 def briefing_context(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """What a writer needs for each product's briefing: date, spikes and busiest normal categories."""
+    """The input for each product's briefing: date, spikes and busiest normal categories."""
     return briefings.briefing_context(mtd_analysis(read_daily(spark, sf_dir), as_of), as_of)
 
 
@@ -79,16 +79,17 @@ def chat_alert_job(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> Dat
     output = scratch_folder(spark, "chat")
     run_monitor(read_daily(spark, sf_dir), output, as_of)
     saved_reports = read_table(spark, sf_dir, "report_files")
-    return outbox.queue_chat_alerts(scores_folder(output), saved_reports, output, as_of)
+    return outbox.queue_chat_alerts(scores_folder(output, as_of), saved_reports, output, as_of)
 
 
 def email_report_job(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Queue an addressed HTML email for each product, from the saved scores and its saved report."""
+    """Queue an HTML email for each product, from the saved scores and its saved report."""
     output = scratch_folder(spark, "email")
     run_monitor(read_daily(spark, sf_dir), output, as_of)
     saved_reports = read_table(spark, sf_dir, "report_files")
     subscriptions = read_table(spark, sf_dir, "subscriptions")
-    stored = outbox.queue_emails(scores_folder(output), saved_reports, subscriptions, output, as_of)
+    scores = scores_folder(output, as_of)
+    stored = outbox.queue_emails(scores, saved_reports, subscriptions, output, as_of)
     return stored.all().select("product", *_EMAIL)
 
 

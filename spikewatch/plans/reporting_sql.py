@@ -25,7 +25,8 @@ SELECT file_path, product, run_date,
        {_strip("coalesce(array_to_string(briefing, chr(10)), '')")} AS narrative
 FROM (
     SELECT *, regexp_split_to_array(report_text, '\r\n|\r|\n') AS lines,
-           list_position([starts_with(line, '── Raw Spike Data') FOR line IN lines], true) AS marker,
+           list_position([starts_with(line, '── Raw Spike Data') FOR line IN lines], true)
+               AS marker,
            [line FOR line IN lines[1:coalesce(marker - 1, len(lines))]
             IF NOT starts_with(line, 'Compliance MTD') AND NOT starts_with(line, '=')] AS briefing
     FROM report_files)"""

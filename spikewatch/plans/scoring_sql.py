@@ -32,7 +32,8 @@ def window_counts(periods: str, daily: str = KEYED_DAILY, history: int = 18) ->
     sums AS (
         SELECT product, issue_type, window_days, date_trunc('month', issue_date)::DATE AS counted,
                sum(issue_count) AS issues
-        FROM source JOIN (SELECT DISTINCT window_days FROM periods) ON day(issue_date) <= window_days
+        FROM source JOIN (SELECT DISTINCT window_days FROM periods)
+            ON day(issue_date) <= window_days
         GROUP BY ALL),
     grid AS (
         SELECT *, (month - to_months(months_back::INT))::DATE AS counted
@@ -43,7 +44,7 @@ def window_counts(periods: str, daily: str = KEYED_DAILY, history: int = 18) ->
 
 
 def scores(counts: str, keys: str = "product, issue_type") -> str:
-    """Unrounded scores of :func:`window_counts`, with the exact terms that :func:`reaches` needs."""
+    """Unrounded scores of :func:`window_counts`, with the exact terms for :func:`reaches`."""
     return f"""(
     SELECT *, IF(spread > 0, (current_count - hist_mean) / hist_std, 0) AS z_score,
            {reaches("2")} AS is_spike

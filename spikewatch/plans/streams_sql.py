@@ -6,12 +6,14 @@ from spikewatch.plans.scoring_sql import JULY_SCORES, KEYED_DAILY, WINDOWS, reac
 from spikewatch.plans.warehouse_sql import MONTHLY_FACTS
 
 STREAM_CSV_INGEST = f"""
-SELECT file_name, status, count(*) AS line_count, coalesce(sum(issue_count), 0)::BIGINT AS total_issues,
+SELECT file_name, status, count(*) AS line_count,
+       coalesce(sum(issue_count), 0)::BIGINT AS total_issues,
        min(issue_date) AS first_date, max(issue_date) AS last_date
 FROM {PARSED_LINES} GROUP BY ALL"""
 
 STREAM_LOAD_DELAYS = """
-SELECT loaded_at::DATE AS load_date, count(*) AS row_count, count(*) - count(issue_date) AS undated_rows,
+SELECT loaded_at::DATE AS load_date, count(*) AS row_count,
+       count(*) - count(issue_date) AS undated_rows,
        count(*) FILTER (loaded_at::DATE > issue_date) AS late_rows,
        count(*) FILTER (datediff('month', issue_date, loaded_at) > 0) AS closed_month_rows,
        max(loaded_at::DATE - issue_date) AS max_delay_days

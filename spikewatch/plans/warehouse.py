@@ -71,4 +71,4 @@ def dashboard_insights(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) ->
 def _build(spark: SparkSession, sf_dir: str, as_of: date) -> warehouse.Warehouse:
     daily, output = read_daily(spark, sf_dir), scratch_folder(spark, "warehouse")
     run_monitor(daily, output, as_of)
-    return warehouse.build_warehouse(daily, scores_folder(output), output, as_of)
+    return warehouse.build_warehouse(daily, scores_folder(output, as_of), output, as_of)

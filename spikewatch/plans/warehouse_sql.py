@@ -56,22 +56,23 @@ SELECT row_number() OVER (ORDER BY issue_year DESC NULLS LAST, issue_month DESC
                                    product NULLS LAST, issue_type NULLS LAST) AS row_no, *
 FROM ({_DASHBOARD_ROWS})"""
 
+_NULL_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{model}' AS model, '{column}' AS column_name, 'not_null' AS check_name,
+               count(*) - count({column}) AS failures
+        FROM {model}"""
+    for model, columns in (
+        ("staging", ("issue_date", "product", "issue_type", "issue_count")),
+        ("monthly", ("total_issues", "product", "issue_type")),
+        ("insights", ("product", "issue_type")),
+    )
+    for column in columns
+)
+
 WAREHOUSE_CHECKS = f"""
-WITH cells AS (
-    SELECT 'staging' AS model, unnest(['issue_date', 'product', 'issue_type', 'issue_count']) AS name,
-           unnest([issue_date IS NULL, product IS NULL, issue_type IS NULL, issue_count IS NULL])
-               AS is_null
-    FROM daily_issues
-    UNION ALL
-    SELECT 'monthly', unnest(['total_issues', 'product', 'issue_type']),
-           unnest([total_issues IS NULL, product IS NULL, issue_type IS NULL])
-    FROM ({MONTHLY_FACTS})
-    UNION ALL
-    SELECT 'insights', unnest(['product', 'issue_type']), unnest([product IS NULL, issue_type IS NULL])
-    FROM ({WAREHOUSE_BUILD}))
+WITH staging AS ({STAGED_DAILY_ISSUES}), monthly AS ({MONTHLY_FACTS}),
+     insights AS ({WAREHOUSE_BUILD})
 SELECT *, failures = 0 AS passed FROM (
-    SELECT model, name AS column_name, 'not_null' AS check_name, count(*) FILTER (is_null) AS failures
-    FROM cells GROUP BY model, name
+    {_NULL_COUNTS}
     UNION ALL
     SELECT 'staging', 'product', 'accepted_values', count(DISTINCT product)
     FROM daily_issues ANTI JOIN products USING (product)

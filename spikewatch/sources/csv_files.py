@@ -64,7 +64,7 @@ def read_scores_csv(
 
 
 def write_csv_lines(lines: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with headed files that hold each ``csv_line`` verbatim, faults included."""
+    """Replace ``folder`` with headed files that hold each ``csv_line`` verbatim."""
     header = F.lit(schemas.DAILY_CSV_HEADER)
     opening = F.when(position_in_partition("row_id") == 0, header)
     numbered = lines.withColumn("row_id", F.monotonically_increasing_id())
@@ -72,5 +72,5 @@ def write_csv_lines(lines: DataFrame, folder: str) -> None:
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read untrusted CSV files as one ``csv_line`` per row, so an open quote spoils one line only."""
+    """Read raw CSV files as one ``csv_line`` per row, so an open quote spoils one line only."""
     return spark.read.schema("csv_line STRING").option("recursiveFileLookup", True).text(folder)

@@ -9,20 +9,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from spikewatch.sources import folders
+from spikewatch.sources.scratch import cached
 from spikewatch.sources.tables import no_rows, replace_partitions, write_table
 
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
+# Bookkeeping folders inside the table, which Parquet readers skip. The last three hold one empty
+# marker per load. That of the staged load lies among its rows, so the next staging clears both.
+_STAGING = "_merge/rows"
+_STAGED = f"{_STAGING}/_staged"
+_OPENED = "_merge/opened"
+_APPLIED = "_merge/applied"
+
 
 @dataclass(frozen=True, eq=False)
 class MergeTable:
     """A table that takes named loads, rewriting only the partitions that a load touches.
 
-    Replacing several partitions isn't atomic. So a merge first writes the new partitions to a
-    staging folder and marks the load as staged, then copies them into place and marks it as
-    applied. A stop before the first mark leaves the table untouched; after it, the next call
-    repeats the copy. There must be one writer at a time. The bookkeeping lies in ``_merge``, which
-    Parquet readers skip.
+    The first load is simply written. After that, replacing several partitions isn't atomic. So a
+    merge first writes the new partitions to a staging folder and marks the load as staged, then
+    copies them into place and marks it as applied. A stop before the first mark leaves the table
+    untouched; after it, the next call repeats the copy. There must be one writer at a time.
 
     Attributes:
         schema: The table's columns as DDL, without the partition column.
@@ -39,60 +46,74 @@ class MergeTable:
     combine: Callable[[DataFrame, DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
-        """The stored rows."""
-        if not self._marked("applied"):
-            return no_rows(self.spark, self.schema)
-        return self._scan(self.path).drop(self.partition_name)
+        """The stored rows. A load that is staged but not yet in place is seen in full."""
+        partitions = self._partitions(self.path) if self._marked(_OPENED) else {}
+        if self._pending():
+            partitions |= self._partitions(self._inside(_STAGING))
+        return self._rows_in(list(partitions.values()))
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether :meth:`read` includes the load of this name."""
+        return any(self._is_marked(state, load_id) for state in (_OPENED, _STAGED, _APPLIED))
 
     def merge(self, load_id: str, changes: DataFrame) -> None:
-        """Merge ``changes``, one row per key, unless a load of this name was applied before."""
+        """Merge ``changes``, one row per key, unless the table has a load of this name already."""
         if not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"a load id consists of letters, digits, '-' and '_': {load_id!r}")
-        applied = self.recover()
-        if load_id in applied:
+        if unfinished := self._pending():
+            self._publish(unfinished)
+        if self.has_load(load_id):
             return
-        if not applied:
+        if not self._marked(_OPENED):
             self._write(changes, self.path)
-            self._mark("applied", load_id)
+            self._mark(_OPENED, load_id)
             return
-        self._write(self.combine(self._touched_by(changes), changes), self._staging)
-        self._mark("staged", load_id)
+        with cached(changes):
+            self._write(self.combine(self._touched_by(changes), changes), self._inside(_STAGING))
+        self._mark(_STAGED, load_id)
         self._publish(load_id)
 
-    def recover(self) -> set[str]:
-        """Finish a merge that was cut short, and return the ids of all applied loads."""
-        staged, applied = self._marked("staged"), self._marked("applied")
-        for load_id in staged - applied:
-            self._publish(load_id)
-        return staged | applied
-
-    @property
-    def _staging(self) -> str:
-        return folders.child(self.path, "_merge", "rows")
-
     def _touched_by(self, changes: DataFrame) -> DataFrame:
-        values = changes.select(self.partition).distinct().collect()
-        touched = {f"{self.partition_name}={value}" for (value,) in values}
-        stored = sorted(touched.intersection(folders.entry_names(self.spark, self.path)))
-        if not stored:
-            return no_rows(self.spark, self.schema)
-        paths = [folders.child(self.path, name) for name in stored]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        stored = self._partitions(self.path)
+        touched = changes.select(self.partition).distinct().collect()
+        return self._rows_in([stored[value] for (value,) in touched if value in stored])
 
     def _write(self, rows: DataFrame, path: str) -> None:
         partitioned = rows.withColumn(self.partition_name, self.partition)
         write_table(partitioned.hint("rebalance", self.partition_name), path, [self.partition_name])
 
     def _publish(self, load_id: str) -> None:
-        replace_partitions(self._scan(self._staging), self.path, self.partition_name)
-        self._mark("applied", load_id)
+        reader = self.spark.read.schema(f"{self.schema}, {self.partition_name} INT")
+        replace_partitions(reader.parquet(self._inside(_STAGING)), self.path, self.partition_name)
+        self._mark(_APPLIED, load_id)
+
+    def _partitions(self, folder: str) -> dict[int, str]:
+        prefix = f"{self.partition_name}="
+        return {
+            int(name.removeprefix(prefix)): folders.child(folder, name)
+            for name in folders.entry_names(self.spark, folder)
+            if name.startswith(prefix)
+        }
+
+    def _rows_in(self, partitions: list[str]) -> DataFrame:
+        if not partitions:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*partitions)
+
+    def _pending(self) -> str | None:
+        staged = self._marked(_STAGED)
+        return staged if staged and not self._is_marked(_APPLIED, staged) else None
+
+    def _marked(self, state: str) -> str | None:
+        """The load in a state that only one can be in."""
+        names = folders.entry_names(self.spark, self._inside(state))
+        return next(filter(_LOAD_ID.fullmatch, names), None)
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, {self.partition_name} INT").parquet(path)
+    def _is_marked(self, state: str, load_id: str) -> bool:
+        return folders.exists(self.spark, self._inside(state, load_id))
 
     def _mark(self, state: str, load_id: str) -> None:
-        folders.touch(self.spark, folders.child(self.path, "_merge", state, load_id))
+        folders.touch(self.spark, self._inside(state, load_id))
 
-    def _marked(self, state: str) -> set[str]:
-        names = folders.entry_names(self.spark, folders.child(self.path, "_merge", state))
-        return set(filter(_LOAD_ID.fullmatch, names))
+    def _inside(self, *names: str) -> str:
+        return folders.child(self.path, *names)

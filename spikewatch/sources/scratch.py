@@ -27,12 +27,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the few writes of a block. Their lineage stays, so lost parts are redone."""
-    rows.persist()
+    """Keep ``rows`` for the length of a block. Their lineage stays, so lost parts are redone."""
+    was_cached = rows.is_cached
     try:
-        yield rows
+        yield rows if was_cached else rows.persist()
     finally:
-        rows.unpersist()
+        if not was_cached:
+            rows.unpersist()
 
 
 def _shared_folder(spark: SparkSession) -> str:

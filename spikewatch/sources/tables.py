@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spikewatch.sources.folders import child, exists
 from spikewatch.sources.schemas import TABLES
@@ -40,7 +42,9 @@ def read_accepted_values(spark: SparkSession, folder: str) -> dict[str, DataFram
 
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table that a job maintains. Before the job's first write it has no rows."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)
+    if not exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -62,6 +66,13 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A few parameter rows, held in the plan itself so that no Python worker has to serve them."""
+    struct, listed = StructType.fromDDL(schema), list(rows)
+    columns = {name: [row[index] for row in listed] for index, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty frame. The limit lets Catalyst see that it is empty and prune it away."""
-    return spark.createDataFrame([], schema).limit(0)
+    """An empty frame, which Catalyst prunes away from joins and unions."""
+    return literal_table(spark, [], schema)

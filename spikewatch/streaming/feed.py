@@ -13,7 +13,7 @@ from spikewatch.streaming.runner import batch_folder, run_stream
 
 
 def ingest_lines(lines: DataFrame, output: str, interval: str | None = None) -> DataFrame:
-    """Append raw CSV lines to ``output/daily`` or ``output/quarantine``; return a receipt per file."""
+    """Append CSV lines to ``output/daily`` or ``output/quarantine``; return a receipt per file."""
     records = parse_records(lines)
     tables = child(output, "daily"), child(output, "quarantine")
 

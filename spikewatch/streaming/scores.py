@@ -38,17 +38,18 @@ def keep_scores(
     settings: MonitorSettings = STANDARD,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep ``output/live_scores``: the monitor's scores with their ``severity``.
+    """Keep ``output/<date>/live_scores``: the monitor's scores with their ``severity``.
 
     A batch is added to the stored monthly window sums, and only its own series are scored again. A
     late row for an earlier month thus moves the baseline, and can take a flag back.
     """
     spark, windows = daily.sparkSession, settings.active_windows(as_of)
     months = trailing_months(as_of, settings.history_months + 1)
+    folder = folders.child(output, as_of.isoformat())
     sum_types = ", ".join(f"{scoring.sum_column(days)} BIGINT" for days in windows)
     sums = MergeTable(
         spark,
-        folders.child(output, "window_sums"),
+        folders.child(folder, "window_sums"),
         f"product STRING, issue_type STRING, month_no INT, first_seen DATE, {sum_types}",
         "months_back",
         F.expr(f"coalesce({months[-1]} - month_no, -1)"),
@@ -56,7 +57,7 @@ def keep_scores(
     )
     scores = MergeTable(
         spark,
-        folders.child(output, "live_scores"),
+        folders.child(folder, "live_scores"),
         f"{schemas.SCORES}, severity STRING",
         "bucket",
         F.pmod(F.hash(*SERIES), SERIES_BUCKETS),
@@ -72,7 +73,7 @@ def keep_scores(
             scores.merge(load_id(batch_id), graded)
 
     counts = scoring.mute_unkeyed(daily, SERIES).select(*schemas.DAILY_COLUMNS)
-    run_stream(counts, store, output, "live_scores", interval)
+    run_stream(counts, store, folder, "live_scores", interval)
     return scores.read()
 
 
@@ -84,38 +85,41 @@ def raise_first_alerts(
     settings: MonitorSettings = STANDARD,
     interval: str | None = None,
 ) -> DataFrame:
-    """Append to ``output/alerts`` when a window's running count for ``month`` first is a spike.
+    """Append to ``output/<month>/alerts`` when a window's running count first is a spike.
 
     The baselines are taken from the batch table ``history`` on the first start, and then stay
     fixed. Batches must come in ``loaded_at`` order. Within a batch the rows of each ``loaded_at``
     are one step, so an alert names the exact step however large the batch is. A series and window
     is alerted once; later corrections don't withdraw it.
     """
-    spark, alerts = daily.sparkSession, folders.child(output, "alerts")
-    baselines = _fixed_baselines(history, folders.child(output, "baselines"), month, settings)
+    spark, folder = daily.sparkSession, folders.child(output, f"{month:%Y-%m}")
+    alerts = folders.child(folder, "alerts")
+    baselines = _fixed_baselines(history, folders.child(folder, "baselines"), month, settings)
     counts = MergeTable(
         spark,
-        folders.child(output, "running_counts"),
+        folders.child(folder, "running_counts"),
         _RUNNING_COUNTS,
         "days",
         F.expr("int(window_days)"),
         _add_counts,
     )
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        # Alerts are written before the counts move on, so a retry finds the same alerts again.
-        if load_id(batch_id) in counts.recover():
-            return
+    def append_alerts(batch: DataFrame, totals: DataFrame, batch_id: int) -> None:
         raised = read_stored(spark, alerts, _ALERTS).where(f"batch_id < {batch_id}")
-        watched = baselines.join(raised, _COUNTER, "left_anti").join(counts.read(), _COUNTER, "left")
+        unalerted = baselines.join(raised, _COUNTER, "left_anti")
+        watched = unalerted.join(counts.read(), _COUNTER, "left")
+        with cached(_within_reach(totals, watched, settings)) as candidates:
+            write_table(_first_spikes(batch, candidates, settings), batch_folder(alerts, batch_id))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch), cached(_batch_totals(batch, settings)) as totals:
-            with cached(_within_reach(totals, watched, settings)) as candidates:
-                new_alerts = _first_spikes(batch, candidates, settings)
-                write_table(new_alerts, batch_folder(alerts, batch_id))
+            # Alerts are written before the counts move on, so a retry finds the same ones again.
+            if not counts.has_load(load_id(batch_id)):
+                append_alerts(batch, totals, batch_id)
             counts.merge(load_id(batch_id), totals.selectExpr(*_COUNTER, "added AS count_so_far"))
 
     in_month = filter_mtd_window(scoring.keyed(daily, SERIES), month, max(settings.windows))
-    run_stream(in_month, store, output, "first_alerts", interval)
+    run_stream(in_month, store, folder, "first_alerts", interval)
     return read_stored(spark, alerts, _ALERTS).drop("batch_id")
 
 
@@ -129,7 +133,7 @@ def _fixed_baselines(
 ) -> DataFrame:
     """The stored baselines. Those that never vary can't spike, and are left out."""
     past = trailing_months(month, settings.history_months + 1)[:-1]
-    rows = scoring.keyed(history, SERIES).where(in_months("issue_date", past[0], past[-1]))
+    rows = scoring.keyed(history, SERIES).where(in_months("issue_date", past))
     baselines = (
         scoring.score_month(rows, month_index(month), settings.windows, settings)
         .where("hist_spread > 0")
@@ -158,7 +162,8 @@ def _within_reach(totals: DataFrame, watched: DataFrame, settings: MonitorSettin
     """The counts that would spike if the batch held no corrections. No other needs its steps."""
     highest = totals.join(watched, _COUNTER).fillna({"count_so_far": 0})
     at_most = highest.withColumn("current_count", F.expr("count_so_far + rise"))
-    return scoring.with_z_scores(at_most, settings.threshold).where("is_spike").select(watched.columns)
+    scores = scoring.with_z_scores(at_most, settings.threshold)
+    return scores.where("is_spike").select(watched.columns)
 
 
 def _first_spikes(batch: DataFrame, candidates: DataFrame, settings: MonitorSettings) -> DataFrame:

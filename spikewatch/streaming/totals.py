@@ -17,6 +17,7 @@ from spikewatch.streaming.runner import batch_folder, load_id, run_stream
 
 _DAY = ("issue_date", *SERIES)
 _DELIVERY = (*DAILY_COLUMNS, "loaded_at")
+_DELIVERIES = f"{TABLES['daily_issues']}, batch_id BIGINT, first_load DATE, last_load DATE"
 _DAILY_TOTALS = (
     "issue_date DATE, product STRING, issue_type STRING, deliveries BIGINT, total_issues BIGINT,"
     " last_loaded_at TIMESTAMP_NTZ"
@@ -70,11 +71,11 @@ def keep_distinct_totals(daily: DataFrame, output: str, interval: str | None = N
     """Keep ``output/daily_totals``, counting a row that was delivered several times once.
 
     Every distinct row is kept in ``output/deliveries``. A repeat has the same ``loaded_at`` as its
-    original, so a batch reads only the part of that table within its own range of load times.
+    original, so a batch is compared only with the earlier batches whose load dates overlap its own.
     """
-    spark, ledger = daily.sparkSession, child(output, "deliveries")
+    ledger = child(output, "deliveries")
     table = MergeTable(
-        spark,
+        daily.sparkSession,
         child(output, "daily_totals"),
         _DAILY_TOTALS,
         "period",
@@ -82,17 +83,8 @@ def keep_distinct_totals(daily: DataFrame, output: str, interval: str | None = N
         lambda stored, load: _add_days(stored.unionByName(load)),
     )
 
-    def unseen(batch: DataFrame, batch_id: int) -> DataFrame:
-        earlier = read_stored(spark, ledger, f"{TABLES['daily_issues']}, batch_id BIGINT")
-        span = batch.selectExpr("string(min(loaded_at))", "string(max(loaded_at))").first()
-        in_span = F.col("loaded_at").between(*(F.lit(time).cast("timestamp_ntz") for time in span))
-        seen = earlier.where(f"batch_id < {batch_id}").where(in_span).alias("seen")
-        arrived = batch.distinct().alias("arrived")
-        return arrived.join(seen, same_keys("arrived", "seen", _DELIVERY), "left_anti")
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        new_rows = unseen(batch, batch_id) if batch_id else batch.distinct()
-        deliveries = write_table(new_rows, batch_folder(ledger, batch_id)).selectExpr(
+        deliveries = _record_new_deliveries(batch, batch_id, ledger).selectExpr(
             *_DAY, "1L AS deliveries", "issue_count AS total_issues", "loaded_at AS last_loaded_at"
         )
         table.merge(load_id(batch_id), _add_days(deliveries))
@@ -102,6 +94,20 @@ def keep_distinct_totals(daily: DataFrame, output: str, interval: str | None = N
     return table.read()
 
 
+def _record_new_deliveries(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
+    """Store and return a batch's unseen rows. Its range of load dates becomes part of the path."""
+    first, last = batch.selectExpr("date(min(loaded_at))", "date(max(loaded_at))").first()
+    if first is None:
+        return batch
+    seen = read_stored(batch.sparkSession, ledger, _DELIVERIES).where(
+        f"batch_id < {batch_id} AND first_load <= DATE '{last}' AND last_load >= DATE '{first}'"
+    )
+    is_repeat = same_keys("arrived", "seen", _DELIVERY)
+    unseen = batch.distinct().alias("arrived").join(seen.alias("seen"), is_repeat, "left_anti")
+    folder = child(batch_folder(ledger, batch_id), f"first_load={first}", f"last_load={last}")
+    return write_table(unseen, folder)
+
+
 def _add_days(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*_DAY).agg(
         F.expr("sum(deliveries) AS deliveries"),

@@ -177,7 +177,8 @@ def _daily_rows(chance: random.Random, series: list[tuple[str, str]]) -> list[tu
             level = (6 if back in spiking else 1) * (4 if back > step_at else 1)
             for _ in range(chance.randint(0, 6)):
                 day = month_start(_JULY - back) + timedelta(chance.randrange(31))
-                counts.append((day, *key, chance.choice([None, -1, 0, *[level * 2, level * 3] * 4])))
+                count = chance.choice([None, -1, 0, *[level * 2, level * 3] * 4])
+                counts.append((day, *key, count))
     counts += [(month_start(_JULY - back), "Flat", "Login", 5) for back in range(1, 31)]
     counts += [
         (month_start(_JULY - back), "Giant", "Login", 2_000_000_000 + (back % 3 if back else 9))

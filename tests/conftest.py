@@ -12,15 +12,18 @@ from pyspark.sql import SparkSession
 from spikewatch.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
+# The tests run many tiny jobs, for which the optimising compiler never pays off.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, to show that no result depends on the zone."""
     session = build_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JIT,
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.shuffle.partitions": "3",

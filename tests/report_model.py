@@ -55,8 +55,8 @@ def briefings(folder: str, run_date: date) -> dict[str, str]:
 
 
 def report_head(briefing: str, run_date: date) -> str:
-    items = [f"Compliance MTD Report — {run_date}", "=" * 60, "", briefing, "", "── Raw Spike Data ──"]
-    return "".join(item + "\n" for item in items)
+    title, marker = f"Compliance MTD Report — {run_date}", "── Raw Spike Data ──"
+    return "".join(item + "\n" for item in (title, "=" * 60, "", briefing, "", marker))
 
 
 def narrative_in(report: str) -> str:
@@ -71,7 +71,7 @@ def paragraphs(narrative: str | None) -> list[str]:
 
 
 def table_cells(spikes: list[dict]) -> list[list[str]]:
-    cells = ("{product}", "{issue_type}", "{current_count}", "{hist_mean}", "{severity} z={z_score}")
+    cells = "{product}|{issue_type}|{current_count}|{hist_mean}|{severity} z={z_score}".split("|")
     return [[cell.format(**spike) for cell in cells] for spike in spikes] or [[ALL_CLEAR]]
 
 
@@ -99,8 +99,8 @@ def assert_chat_alert(row: dict, spikes: list[dict], narrative: str) -> None:
     assert "July 28, 2025" in blocks[0]["text"]["text"]
     assert "Day 28" in blocks[1]["elements"][0]["text"]
     shown = "emoji product issue_type current_count window_days hist_mean z_score pct_above_mean"
-    opening = f"*{len(spikes)} spike(s) detected this month:*" if spikes else "✅ No spikes detected."
-    assert blocks[3]["text"]["text"].startswith(opening)
+    opening = f"*{len(spikes)} spike(s) detected this month:*"
+    assert blocks[3]["text"]["text"].startswith(opening if spikes else "✅ No spikes detected.")
     assert_in_order(blocks[3]["text"]["text"], (s[name] for s in spikes for name in shown.split()))
     assert blocks[5]["text"]["text"] == f"*Analyst Briefing:*\n{narrative}"
     assert_in_order(blocks[7]["elements"][0]["text"], "🔴5🟠3🟡2")

@@ -25,15 +25,16 @@ def run(spark, awkward_tables, output):
 
 def test_export_then_monitor_with_other_settings(spark, run, awkward_tables, output):
     assert run("export --input {tables} --output {out}") == 0
-    assert run("monitor --input {tables} --output {out} --as-of {day} --history-months 6 --threshold 3") == 0
+    options = " --history-months 6 --threshold 3"
+    assert run("monitor --input {tables} --output {out} --as-of {day}" + options) == 0
     settings = MonitorSettings(history_months=6, threshold=3)
     expected = mtd_analysis(read_daily(spark, awkward_tables), AS_OF, settings)
-    assert_same_rows(read_scores_csv(spark, f"{output}/scores"), expected)
+    assert_same_rows(read_scores_csv(spark, f"{output}/scores/{AS_OF}"), expected)
     assert list(Path(output, "daily_csv").glob("*.csv"))
 
 
 def test_from_scores_to_both_outboxes(spark, run, output):
-    saved = "--scores {out}/scores --as-of {day}"
+    saved = "--scores {out}/scores/{day} --as-of {day}"
     queue = f"{saved} --reports {{out}}/reports/{{day}} --outbox {{out}}/outbox"
     for line in [
         "monitor --input {tables} --output {out} --as-of {day}",
@@ -71,11 +72,11 @@ def test_from_scores_to_both_outboxes(spark, run, output):
 def test_check_signals_failures_in_its_exit_status(run, tmp_path, capsys, row, failures):
     daily = tmp_path / "daily.csv"
     daily.write_text(f"{DAILY_CSV_HEADER}\n{row}\n")
-    source = f"--input {{tables}} --daily-csv {daily}"
-    run(f"monitor {source} --output {{out}} --as-of {{day}}")
-    run(f"warehouse {source} --scores {{out}}/scores --warehouse {{out}} --as-of {{day}}")
+    source = f" --input {{tables}} --daily-csv {daily}"
+    run("monitor --output {out} --as-of {day}" + source)
+    run("warehouse --scores {out}/scores/{day} --warehouse {out} --as-of {day}" + source)
     capsys.readouterr()
-    assert run(f"check {source} --warehouse {{out}}") == (1 if failures else 0)
+    assert run("check --warehouse {out}" + source) == (1 if failures else 0)
     assert capsys.readouterr().err.splitlines() == failures
 
 

@@ -99,7 +99,8 @@ def test_counts_round_half_to_even_at_any_length(spark):
     lines = spark.createDataFrame([(f",,,{text}",) for text in expected], "csv_line STRING")
     parsed = {row["csv_line"][3:]: row for row in records(parse_records(lines))}
     assert {text: row["issue_count"] for text, row in parsed.items()} == expected
-    assert all((row["status"] == "ok") == (expected[text] is not None) for text, row in parsed.items())
+    for text, count in expected.items():
+        assert parsed[text]["status"] == ("bad_count" if count is None else "ok")
 
 
 def test_ingest_isolates_bad_lines_and_a_rerun_doubles_nothing(spark, tmp_path, output):
@@ -115,12 +116,13 @@ def test_ingest_isolates_bad_lines_and_a_rerun_doubles_nothing(spark, tmp_path,
 
 
 def test_plain_text_reports_are_found_by_product_and_read_whole(spark, output):
-    products = ["a/b", "", "../é" * 100]
-    texts = {name: f"Compliance MTD\n===\nAbout {name}.\n── Raw Spike Data ──\n1" for name in products}
+    report = "Compliance MTD\n===\nAbout {}.\n── Raw Spike Data ──\n1"
+    texts = {name: report.format(name) for name in ("a/b", "", "../é" * 100)}
     reports = spark.createDataFrame(texts.items(), "product STRING, report_text STRING")
     report_files.export_report_texts(reports, output)
     for name, text in texts.items():
         (path,) = Path(report_files.report_folder(output, name)).glob("*.txt")
         assert path.read_text(encoding="utf-8") == text + "\n"
-    extracted = by_key(extract_narratives(report_files.read_report_texts(spark, output)), "file_path")
-    assert {row["narrative"] for row in extracted.values()} == {f"About {name}." for name in products}
+    extracted = extract_narratives(report_files.read_report_texts(spark, output))
+    assert by_key(extracted, "narrative").keys() == {f"About {name}." for name in texts}
+    assert len(by_key(extracted, "file_path")) == len(texts)

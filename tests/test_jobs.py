@@ -66,7 +66,8 @@ def test_products_without_recipients_are_errors_that_stop_nothing(spark, daily,
     # The address is made up for the test.
     lists = spark.createDataFrame([("a", "a@example.com"), ("b", " , ")], TABLES["subscriptions"])
     reports = no_rows(spark, TABLES["report_files"])
-    emails = outbox.queue_emails(monitor.scores_folder(output), reports, lists, output, AS_OF)
+    scores = monitor.scores_folder(output, AS_OF)
+    emails = outbox.queue_emails(scores, reports, lists, output, AS_OF)
     assert dict(emails.queued.select("product", "to_header").collect()) == {"a": "a@example.com"}
     assert dict(emails.errors.select("product", "error").collect()) == {"b": "no_recipients"}
     assert "1 product(s) have no recipients" in caplog.text
@@ -75,7 +76,7 @@ def test_products_without_recipients_are_errors_that_stop_nothing(spark, daily,
 def test_missing_scores_never_pass_for_an_all_clear(spark, output):
     reports = no_rows(spark, TABLES["report_files"])
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        outbox.queue_chat_alerts(monitor.scores_folder(output), reports, output, AS_OF)
+        outbox.queue_chat_alerts(monitor.scores_folder(output, AS_OF), reports, output, AS_OF)
 
 
 def test_the_quarantine_names_every_failed_check_of_every_row(spark, awkward_tables, output):
@@ -92,7 +93,7 @@ def test_the_quarantine_names_every_failed_check_of_every_row(spark, awkward_tab
     accepted = read_accepted_values(spark, awkward_tables)
     for _ in range(2):
         monitor.run_checked_monitor(read_daily(spark, awkward_tables), accepted, output, AS_OF)
-    assert_same_rows(spark.read.parquet(f"{output}/quarantine"), expected)
+    assert_same_rows(spark.read.parquet(f"{output}/failing_rows"), expected)
 
 
 def test_strict_rates_name_the_unknown_series(spark, daily):

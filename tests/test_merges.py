@@ -44,7 +44,7 @@ def test_loads_apply_once_and_leave_other_partitions_alone(spark, table):
     assert spark.read.parquet(table.path).count() == 4
 
 
-@pytest.mark.parametrize("moment", ["applied/first", "staged/second", "applied/second"])
+@pytest.mark.parametrize("moment", ["opened/first", "staged/second", "applied/second"])
 def test_a_stopped_merge_loses_and_doubles_nothing(table, moment):
     def merge_both():
         _merge(table, "first", {1: 1, 2: 1, 11: 1})
@@ -56,11 +56,12 @@ def test_a_stopped_merge_loses_and_doubles_nothing(table, moment):
     assert _stored(table) == {1: 1, 2: 6, 11: 1, 21: 5}
 
 
-def test_the_next_load_first_repairs_a_half_replaced_table(table):
+def test_a_half_replaced_table_reads_whole_and_the_next_load_repairs_it(table):
     _merge(table, "first", {1: 1, 2: 1})
     with stop_before_marker("applied/second"):
         _merge(table, "second", {2: 5})
     shutil.rmtree(Path(table.path, "tens=0"))
+    assert _stored(table) == {1: 1, 2: 6}
     _merge(table, "third", {1: 100})
     assert _stored(table) == {1: 101, 2: 6}
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from spikewatch.plans.catalog import named_queries
-from tests.support import assert_same_rows, sql_records
+from tests.support import assert_same_rows, records, sql_records
 
 
 def _sql_beside(query) -> str | None:
@@ -19,9 +21,26 @@ def _sql_beside(query) -> str | None:
 STATED = {name: sql for name, query in named_queries().items() if (sql := _sql_beside(query))}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows of each selected query. They run side by side, as most of their time is planning."""
+
+    def run(name: str, tables: str) -> list[dict]:
+        return records(named_queries()[name](spark.newSession(), tables))
+
+    cases = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["tables"]))
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, tables, name):
-    assert_same_rows(named_queries()[name](spark, tables), sql_records(tables, STATED[name]))
+def test_query_matches_its_sql(results, tables, name):
+    assert_same_rows(results[name, tables].result(), sql_records(tables, STATED[name]))
 
 
 @pytest.mark.parametrize("name", STATED)

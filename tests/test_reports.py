@@ -57,7 +57,7 @@ def test_briefing_context(spark, tables):
 def test_briefing_report_files(spark, tables):
     spikes, briefings = model.spikes_by_product(tables), model.briefings(tables, AS_OF)
     reports = by_key(reporting.briefing_report_files(spark, tables), "product")
-    shown = ["window_days", "current_count", "hist_mean", "hist_std", "z_score", "pct_above_mean"]
+    shown = "issue_type window_days current_count hist_mean hist_std z_score pct_above_mean"
     assert reports.keys() == spikes.keys()
     for product, report in reports.items():
         briefing = briefings.get(product, model.NO_NARRATIVE)
@@ -66,7 +66,7 @@ def test_briefing_report_files(spark, tables):
         heading, *lines = report["spike_table"].split("\n")
         assert (heading == "No spikes detected.") == (not spikes[product])
         for line, spike in zip(lines, spikes[product], strict=True):
-            model.assert_in_order(line, [*product.split(), spike["issue_type"], *map(spike.get, shown)])
+            model.assert_in_order(line, [*product.split(), *map(spike.get, shown.split())])
 
 
 def test_html_paragraphs(spark, tables):

@@ -1,4 +1,4 @@
-"""The properties that let the library scale: plan shapes, skew handling and shared scratch space."""
+"""What lets the library scale: plan shapes, skew handling and shared scratch space."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ def test_known_series_turn_the_monitors_scan_into_a_date_range(spark, small_tabl
         ("alert_status", 1, 3),
         ("briefing_context", 1, 3),
         ("clipped_baseline_scores", 1, 2),
-        ("dense_daily_grid", 2, 2),
+        ("dense_daily_grid", 2, 1),
         ("level_shifts", 1, 2),
         ("spike_episodes", 1, 2),
         ("spike_history", 1, 2),

@@ -41,7 +41,7 @@ def daily(spark, tmp_path, awkward_tables) -> Landing:
 
 def _forget_last_commit(output: str) -> None:
     """Make it look as if the job stopped after storing a batch but before Spark recorded that."""
-    (commits,) = Path(output).glob("_checkpoints/*/commits")
+    (commits,) = Path(output).rglob("_checkpoints/*/commits")
     last = max(path.name for path in commits.iterdir() if path.name.isdigit())
     for path in commits.glob(f"*{last}*"):
         path.unlink()
@@ -54,7 +54,7 @@ def _run_roughly(
     stop_at: str | None = None,
     pieces: list[list[dict]] | None = None,
 ) -> DataFrame:
-    """Deliver three pieces. The second is cut short at ``stop_at``, redone, and then redone again."""
+    """Deliver three pieces. The second is cut short at ``stop_at``, and then done twice more."""
     first, second, third = pieces or [landing.rows[start::3] for start in range(3)]
     landing.deliver(first)
     job(landing.stream())
@@ -88,8 +88,10 @@ def test_monthly_facts(daily, awkward_tables, output):
 
 
 def test_weekly_rates(spark, daily, awkward_tables, output):
+    rates = read_table(spark, awkward_tables, "base_rates")
+
     def job(rows):
-        return totals.keep_weekly_rates(rows, read_table(spark, awkward_tables, "base_rates"), output)
+        return totals.keep_weekly_rates(rows, rates, output)
 
     stored = _run_roughly(daily, job, output, "staged/batch-1")
     assert_same_rows(stored, sql_records(awkward_tables, streams_sql.STREAM_WEEKLY_RATE_CHECK))
@@ -114,7 +116,7 @@ def test_live_scores_when_batches_touch_only_some_series(daily, awkward_tables,
         [row for row in later if row["issue_type"] != "Login"],
         [row for row in later if row["issue_type"] == "Login"],
     ]
-    stored = _run_roughly(daily, job, output, "live_scores/_merge/staged/batch-1", pieces)
+    stored = _run_roughly(daily, job, output, "live_scores/_merge/rows/_staged/batch-1", pieces)
     assert_same_rows(stored, sql_records(awkward_tables, streams_sql.STREAM_SPIKE_SCORES))
 
 

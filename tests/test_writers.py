@@ -1,4 +1,4 @@
-"""Briefings from a template and from a model. The models here are stand-ins made up for the tests."""
+"""Briefings from a template and from a model. The models here are made up for the tests."""
 
 from __future__ import annotations
 
