@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Sequence
@@ -74,9 +75,8 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 def _narrate(spark: SparkSession, args: Namespace) -> None:
     """Write each product's briefing, with a language model or from a template."""
-    model = LanguageModel(resolve_name(args.model)) if args.model else None
     saved_scores = csv_files.read_scores_csv(spark, args.scores)
-    reports.write_narratives(saved_scores, args.output, args.as_of, model, _settings(args))
+    reports.write_narratives(saved_scores, args.output, args.as_of, _model(args), _settings(args))
 
 
 def _reports(spark: SparkSession, args: Namespace) -> None:
@@ -109,18 +109,13 @@ def _email(spark: SparkSession, args: Namespace) -> None:
 
 def _weekly(spark: SparkSession, args: Namespace) -> None:
     """Score, save reports, rebuild the warehouse and queue chat alerts."""
-    inputs = _daily(spark, args), tables.read_table(spark, args.input, "narratives")
-    scheduled.weekly_run(*inputs, args.output, args.as_of, _settings(args), args.attempt_id)
+    scheduled.weekly_run(_run(spark, args))
 
 
 def _monthly(spark: SparkSession, args: Namespace) -> None:
     """Score, save reports, rebuild the warehouse and queue emails."""
-    inputs = (
-        _daily(spark, args),
-        tables.read_table(spark, args.input, "narratives"),
-        tables.read_table(spark, args.input, "subscriptions"),
-    )
-    scheduled.monthly_run(*inputs, args.output, args.as_of, _settings(args), args.attempt_id)
+    subscriptions = tables.read_table(spark, args.input, "subscriptions")
+    scheduled.monthly_run(_run(spark, args), subscriptions)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -183,15 +178,16 @@ _STREAMS = (
     "first-alerts",
 )
 _ARGUMENTS = {
-    "--input": {"required": True, "help": "folder of input tables or files"},
+    "--input": {"help": "folder of input tables or files"},
     "--daily-csv": {"help": "take the daily counts from this headed CSV instead of --input"},
     "--output": {"required": True, "help": "folder below which the job writes"},
     "--as-of": {"type": date.fromisoformat, "help": "run date as YYYY-MM-DD (default: today)"},
-    "--history-months": {"type": int, "default": STANDARD.history_months},
-    "--threshold": {"type": float, "default": STANDARD.threshold},
+    "--history-months": {"type": int, "default": STANDARD.history_months, "help": "baseline size"},
+    "--threshold": {"type": float, "default": STANDARD.threshold, "help": "lowest z of a spike"},
     "--scores": {"required": True, "help": "folder of the monitor's score CSV"},
     "--warehouse": {"required": True, "help": "folder of the warehouse tables"},
     "--model": {"help": "package.module:function that connects to a language model"},
+    "--write-briefings": {"action": "store_true", "help": "don't read the narratives table"},
     "--narratives": {"required": True, "help": "Parquet table of briefings"},
     "--plain-text": {"action": "store_true", "help": "also write one text file per product"},
     "--reports": {"required": True, "help": "folder of saved reports, or a *.parquet table"},
@@ -209,6 +205,7 @@ _ARGUMENTS = {
 _DAILY = ("--input", "--daily-csv")
 _SETTINGS = ("--history-months", "--threshold")
 _RUN = ("--output", "--as-of", *_SETTINGS)
+_SCHEDULED = (*_DAILY, *_RUN, "--write-briefings", "--model", "--attempt-id")
 _COMMANDS = {
     "monitor": (_monitor, (*_DAILY, *_RUN)),
     "checked-monitor": (_checked_monitor, (*_DAILY, *_RUN)),
@@ -222,8 +219,8 @@ _COMMANDS = {
     "extract": (_extract, ("--input", "--output")),
     "chat": (_chat, ("--scores", "--reports", "--outbox", "--as-of")),
     "email": (_email, ("--scores", "--reports", "--subscriptions", "--outbox", "--as-of")),
-    "weekly": (_weekly, (*_DAILY, *_RUN, "--attempt-id")),
-    "monthly": (_monthly, (*_DAILY, *_RUN, "--attempt-id")),
+    "weekly": (_weekly, _SCHEDULED),
+    "monthly": (_monthly, _SCHEDULED),
     "backfill": (_backfill, (*_DAILY, "--output", "--dates", "--resume", *_SETTINGS)),
     "merge-facts": (_merge_facts, ("--load", "--load-id", "--output")),
     "restate": (_restate, (*_DAILY, "--output")),
@@ -246,7 +243,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one sub-command and return the exit status."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if "input" in args and not (args.input or getattr(args, "daily_csv", None)):
+        parser.error("--input is required")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("spikewatch").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
     except warehouse.FailedChecks as failed:
@@ -265,6 +267,23 @@ def _settings(args: Namespace) -> MonitorSettings:
     return MonitorSettings(history_months=args.history_months, threshold=args.threshold)
 
 
+def _model(args: Namespace) -> LanguageModel | None:
+    return LanguageModel(resolve_name(args.model)) if args.model else None
+
+
+def _run(spark: SparkSession, args: Namespace) -> scheduled.Run:
+    writes_briefings = args.write_briefings or args.model
+    return scheduled.Run(
+        daily=_daily(spark, args),
+        output=args.output,
+        as_of=args.as_of,
+        narratives=None if writes_briefings else tables.read_table(spark, args.input, "narratives"),
+        model=_model(args),
+        settings=_settings(args),
+        attempt_id=args.attempt_id,
+    )
+
+
 def _saved_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.reports.rstrip("/").endswith(".parquet"):
         return tables.read_as(spark, args.reports, "report_files")

@@ -16,7 +16,7 @@ from spikewatch.operators.chat import alert_payloads
 from spikewatch.operators.emails import address_reports, html_reports
 from spikewatch.sources.csv_files import read_scores_csv
 from spikewatch.sources.folders import child
-from spikewatch.sources.scratch import cached
+from spikewatch.sources.scratch import materialize
 from spikewatch.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -57,14 +57,13 @@ def queue_emails(
     """
     saved_scores = read_scores_csv(reports.sparkSession, scores)
     pages = html_reports(saved_scores, _narratives_in(reports, as_of), as_of)
+    emails = materialize(address_reports(pages, subscriptions), "emails")
+    addressed = emails.where("has_recipients").drop("has_recipients")
+    unaddressed = emails.where("NOT has_recipients").drop("has_recipients")
+
     error_folder = child(outbox, "email_errors", as_of.isoformat())
-    with cached(address_reports(pages, subscriptions)) as emails:
-        addressed = emails.where("has_recipients").drop("has_recipients")
-        unaddressed = emails.where("NOT has_recipients").selectExpr(
-            *addressed.columns, "'no_recipients' AS error"
-        )
-        queued = write_table(addressed, child(outbox, "email", as_of.isoformat()))
-        errors = write_table(unaddressed, error_folder)
+    queued = write_table(addressed, child(outbox, "email", as_of.isoformat()))
+    errors = write_table(unaddressed.selectExpr("*", "'no_recipients' AS error"), error_folder)
     if held_back := errors.count():
         logger.error("%d product(s) have no recipients; see %s", held_back, error_folder)
     return Emails(queued, errors)

@@ -2,12 +2,13 @@
 
 Both score, save the reports, rebuild the warehouse and fill the outbox, in that order. An error in
 one stage stops the rest. Every stage replaces its whole output, so a repeated run doubles nothing.
-Given the ``attempt_id`` of a run that was cut short, a run skips the stages that it finished.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,79 +16,109 @@ from pyspark.sql import functions as F
 
 from spikewatch.jobs.monitor import run_monitor, scores_folder
 from spikewatch.jobs.outbox import queue_chat_alerts, queue_emails
-from spikewatch.jobs.reports import reports_folder, save_reports
+from spikewatch.jobs.reports import reports_folder, save_reports, write_narratives
 from spikewatch.jobs.warehouse import build_warehouse, open_warehouse
+from spikewatch.operators.writers import LanguageModel
 from spikewatch.settings import STANDARD, MonitorSettings
 from spikewatch.sources import folders
 from spikewatch.sources.csv_files import read_scores_csv
 from spikewatch.sources.report_files import read_reports
 
+logger = logging.getLogger(__name__)
 
-def weekly_run(
-    daily: DataFrame,
-    narratives: DataFrame,
-    output: str,
-    as_of: date,
-    settings: MonitorSettings = STANDARD,
-    attempt_id: str | None = None,
-) -> DataFrame:
+
+@dataclass(frozen=True, eq=False)
+class Run:
+    """What all stages of one run share.
+
+    Attributes:
+        daily: The daily counts.
+        output: The folder below which the run writes. Only one run may use it at a time.
+        as_of: The run date.
+        narratives: Briefings that were written beforehand. Without them the run writes its own.
+        model: The language model for that; without one, a template is used.
+        settings: The monitor's settings.
+        attempt_id: Given the id of a run that was cut short, the stages it finished are skipped.
+    """
+
+    daily: DataFrame
+    output: str
+    as_of: date
+    narratives: DataFrame | None = None
+    model: LanguageModel | None = None
+    settings: MonitorSettings = STANDARD
+    attempt_id: str | None = None
+
+    @property
+    def scores(self) -> str:
+        """The folder of the run's score CSV."""
+        return scores_folder(self.output, self.as_of)
+
+    @property
+    def warehouse(self) -> str:
+        """The folder of the warehouse tables."""
+        return folders.child(self.output, "warehouse")
+
+    @property
+    def outbox(self) -> str:
+        """The folder in which messages are queued."""
+        return folders.child(self.output, "outbox")
+
+
+def weekly_run(run: Run) -> DataFrame:
     """Run up to the chat outbox, and return each product's alert with its stored row counts."""
-    reports = _prepare(daily, narratives, output, as_of, settings, attempt_id)
-    outbox = folders.child(output, "outbox")
-    alerts = queue_chat_alerts(scores_folder(output, as_of), reports, outbox, as_of)
-    return _stored_rows(daily, output, as_of).join(alerts, "product")
-
-
-def monthly_run(
-    daily: DataFrame,
-    narratives: DataFrame,
-    subscriptions: DataFrame,
-    output: str,
-    as_of: date,
-    settings: MonitorSettings = STANDARD,
-    attempt_id: str | None = None,
-) -> DataFrame:
+    reports = _prepare(run)
+    alerts = queue_chat_alerts(run.scores, reports, run.outbox, run.as_of)
+    return _stored_rows(run).join(alerts, "product")
+
+
+def monthly_run(run: Run, subscriptions: DataFrame) -> DataFrame:
     """Run up to the email outbox, and return each product's email with its stored row counts."""
-    reports = _prepare(daily, narratives, output, as_of, settings, attempt_id)
-    outbox = folders.child(output, "outbox")
-    emails = queue_emails(scores_folder(output, as_of), reports, subscriptions, outbox, as_of)
-    return _stored_rows(daily, output, as_of).join(emails.all(), "product")
-
-
-def _prepare(
-    daily: DataFrame,
-    narratives: DataFrame,
-    output: str,
-    as_of: date,
-    settings: MonitorSettings,
-    attempt_id: str | None,
-) -> DataFrame:
+    reports = _prepare(run)
+    emails = queue_emails(run.scores, reports, subscriptions, run.outbox, run.as_of)
+    return _stored_rows(run).join(emails.all(), "product")
+
+
+def _prepare(run: Run) -> DataFrame:
     """Run the stages that both runs share, and return the saved reports."""
-    spark, scores = daily.sparkSession, scores_folder(output, as_of)
-    warehouse = folders.child(output, "warehouse")
-
-    def stage(name: str, run: Callable[[], object]) -> None:
-        if attempt_id is None:
-            run()
-            return
-        marker = folders.child(output, "_finished", as_of.isoformat(), attempt_id, name)
-        if not folders.exists(spark, marker):
-            run()
-            folders.touch(spark, marker)
-
-    stage("scores", lambda: run_monitor(daily, output, as_of, settings))
-    saved_scores = read_scores_csv(spark, scores)
-    stage("reports", lambda: save_reports(saved_scores, narratives, output, as_of))
-    stage("warehouse", lambda: build_warehouse(daily, scores, warehouse, as_of))
-    return read_reports(spark, reports_folder(output, as_of))
-
-
-def _stored_rows(daily: DataFrame, output: str, as_of: date) -> DataFrame:
+    for name, stage in (("scores", _score), ("reports", _report), ("warehouse", _rebuild)):
+        _unless_finished(run, name, stage)
+    return read_reports(run.daily.sparkSession, reports_folder(run.output, run.as_of))
+
+
+def _unless_finished(run: Run, name: str, stage: Callable[[Run], None]) -> None:
+    spark = run.daily.sparkSession
+    marker = folders.child(run.output, "_finished", f"{run.as_of}-{run.attempt_id}", name)
+    if run.attempt_id and folders.exists(spark, marker):
+        logger.info("%s: %s finished earlier", run.as_of, name)
+        return
+    stage(run)
+    logger.info("%s: %s saved", run.as_of, name)
+    if run.attempt_id:
+        folders.touch(spark, marker)
+
+
+def _score(run: Run) -> None:
+    run_monitor(run.daily, run.output, run.as_of, run.settings)
+
+
+def _report(run: Run) -> None:
+    scores, narratives = read_scores_csv(run.daily.sparkSession, run.scores), run.narratives
+    if narratives is None:
+        narratives = write_narratives(scores, run.output, run.as_of, run.model, run.settings)
+    save_reports(scores, narratives, run.output, run.as_of)
+
+
+def _rebuild(run: Run) -> None:
+    build_warehouse(run.daily, run.scores, run.warehouse, run.as_of)
+
+
+def _stored_rows(run: Run) -> DataFrame:
     """How many rows each product has in the stored scores, monthly facts and insights."""
-    built = open_warehouse(daily, folders.child(output, "warehouse"))
-    scores = read_scores_csv(daily.sparkSession, scores_folder(output, as_of))
+    built = open_warehouse(run.daily, run.warehouse)
     rows = (
-        scores.selectExpr("product", "'score' AS kind")
+        read_scores_csv(run.daily.sparkSession, run.scores)
+        .selectExpr("product", "'score' AS kind")
         .unionByName(built.monthly.selectExpr("product", "'monthly' AS kind"))
         .unionByName(built.insights.selectExpr("product", "'insight' AS kind"))
     )

@@ -89,8 +89,8 @@ def _count(text: str) -> Column:
     The digits are compared as text, which is exact however many of them there are.
     """
     pattern = r"\A-?[0-9]++(\.[0-9]++)?\z"
-    whole = f"try_cast(ltrim('-', substring_index({text}, '.', 1)) AS BIGINT)"
-    fraction = f"rtrim('0', substring_index({text}, '.', -1))"
+    whole = f"try_cast(trim(LEADING '-' FROM substring_index({text}, '.', 1)) AS BIGINT)"
+    fraction = f"trim(TRAILING '0' FROM substring_index({text}, '.', -1))"
     rounds_up = f"{fraction} > '5' OR ({fraction} = '5' AND {whole} % 2 = 1)"
     rounded = f"IF(startswith({text}, '-'), -1, 1) * try_add({whole}, IF({rounds_up}, 1, 0))"
     return F.expr(

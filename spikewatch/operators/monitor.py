@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.arrays import timeline
 from spikewatch.functions.baseline import reaches
+from spikewatch.functions.keys import all_known
 from spikewatch.functions.months import in_months, month_index, trailing_months
 from spikewatch.operators import scoring
 from spikewatch.operators.joins import lookup_join
+from spikewatch.operators.warehouse import BUCKETS
 from spikewatch.settings import SERIES, STANDARD, WHOLE_MONTH, MonitorSettings
 from spikewatch.sources.scratch import materialize
 
@@ -30,9 +32,8 @@ def mtd_analysis(
             sparse or repeated; they add up.
         as_of: The day of the run. It counts as complete, and later rows are ignored.
         settings: Keys, windows, history length and threshold.
-        known_series: A list of the series to report. Series that fell silent long ago get scores
-            too, so without this list all dates are scanned to find them. With it, only the scored
-            month and its history are read.
+        known_series: The series to report even if they have no recent rows. Without this list,
+            all dates are scanned to find them; with it, only the scored month and its history.
 
     Returns:
         One row per series and active window, in the layout of ``schemas.SCORE_COLUMNS``.
@@ -46,6 +47,28 @@ def mtd_analysis(
     return scoring.published(_score_as_of(scoring.mute_unkeyed(daily, keys), as_of, settings), keys)
 
 
+def mtd_analysis_of_facts(
+    monthly: DataFrame, as_of: date, settings: MonitorSettings = STANDARD
+) -> DataFrame:
+    """What :func:`mtd_analysis` gives, from the monthly facts instead of the daily rows.
+
+    Where the facts are kept current by merges, a run thus needn't read the daily rows at all. The
+    facts hold only the standard windows, so this can't score days 1 to 6.
+    """
+    keys, windows = settings.keys, settings.active_windows(as_of)
+    if missing := [days for days in windows if days not in BUCKETS]:
+        raise ValueError(f"the monthly facts hold no sums over {missing} days")
+    sums = monthly.select(
+        *keys,
+        F.expr("issue_year * 12 + issue_month - 1 AS month_no"),
+        *(
+            F.when(all_known(keys), F.col(BUCKETS[days])).alias(scoring.sum_column(days))
+            for days in windows
+        ),
+    )
+    return scoring.published(scoring.score_sums(sums, month_index(as_of), windows, settings), keys)
+
+
 def baseline_matrix(
     daily: DataFrame, as_of: date, settings: MonitorSettings = STANDARD
 ) -> DataFrame:

@@ -26,7 +26,8 @@ def rolling_baselines(
 
     Each non-zero monthly count is handed only to the periods that look back on it, so the work
     grows in step with the number of periods. A series' earliest row goes to all periods instead,
-    which gives silent months their zeros and every row the series' ``first_seen`` date.
+    which gives silent months their zeros and every row the series' ``first_seen`` date. The table
+    that says which periods read which month is bounded by the calendar, so it is broadcast.
     """
     reach = max(histories)
     months, windows = extent(periods, reach)

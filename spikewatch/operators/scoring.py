@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from spikewatch.functions import baseline
 from spikewatch.functions.arrays import timeline
@@ -41,6 +42,8 @@ def window_sums(
     dropped, so that a series which has fallen silent is still scored. ``first_seen`` is the
     earliest date behind a row.
     """
+    if not isinstance(daily.schema["issue_count"].dataType, IntegralType):
+        raise TypeError("issue_count must hold whole numbers; warehouse.stage_daily rounds others")
     dated = daily.withColumns(
         {"row_month": month_no("issue_date"), "row_day": F.dayofmonth("issue_date")}
     )

@@ -96,13 +96,13 @@ def email_report_job(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> D
 def weekly_alert_run(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The whole Monday run: scores, reports, warehouse and chat alerts."""
     daily, narratives = read_daily(spark, sf_dir), read_table(spark, sf_dir, "narratives")
-    return scheduled.weekly_run(daily, narratives, scratch_folder(spark, "weekly"), as_of)
+    run = scheduled.Run(daily, scratch_folder(spark, "weekly"), as_of, narratives)
+    return scheduled.weekly_run(run)
 
 
 def monthly_report_run(spark: SparkSession, sf_dir: str, as_of: date = MONTHLY_AS_OF) -> DataFrame:
     """The whole first-of-month run: scores, reports, warehouse and emails."""
     daily, narratives = read_daily(spark, sf_dir), read_table(spark, sf_dir, "narratives")
-    subscriptions = read_table(spark, sf_dir, "subscriptions")
-    output = scratch_folder(spark, "monthly")
-    stored = scheduled.monthly_run(daily, narratives, subscriptions, output, as_of)
+    run = scheduled.Run(daily, scratch_folder(spark, "monthly"), as_of, narratives)
+    stored = scheduled.monthly_run(run, read_table(spark, sf_dir, "subscriptions"))
     return stored.select("product", "score_rows", "insight_rows", *_EMAIL)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spikewatch.jobs import incremental, warehouse
 from spikewatch.jobs.monitor import run_monitor, scores_folder
 from spikewatch.operators import warehouse as layers
-from spikewatch.operators.monitor import mtd_analysis
+from spikewatch.operators.monitor import mtd_analysis, mtd_analysis_of_facts
 from spikewatch.plans.defaults import AS_OF
 from spikewatch.settings import STANDARD, MonitorSettings
 from spikewatch.sources.scratch import scratch_folder
@@ -61,9 +61,12 @@ def dashboard_insights(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) ->
 
     Only the widest window's score is shown, and the history is the monitor's 18 months.
     """
-    widest_only = MonitorSettings(windows=(STANDARD.widest_window(as_of),))
-    scores = mtd_analysis(read_daily(spark, sf_dir), as_of, widest_only)
-    monthly = monthly_facts(spark, sf_dir)
+    monthly, widest = monthly_facts(spark, sf_dir), STANDARD.widest_window(as_of)
+    settings = MonitorSettings(windows=(widest,))
+    if widest in layers.BUCKETS:
+        scores = mtd_analysis_of_facts(monthly, as_of, settings)
+    else:
+        scores = mtd_analysis(read_daily(spark, sf_dir), as_of, settings)
     rows = layers.insights(monthly, scores, as_of, history_months=STANDARD.history_months)
     return layers.order_insights(rows)
 

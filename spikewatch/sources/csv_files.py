@@ -53,13 +53,15 @@ def read_scores_csv(
 ) -> DataFrame:
     """Read saved scores, with the keys as text.
 
-    A missing folder is an error, since it would otherwise pass for an all-clear. With
-    ``missing_ok`` it reads as no rows.
+    A missing or partly written folder is an error, since it would otherwise pass for an all-clear.
+    With ``missing_ok``, a missing one reads as no rows.
     """
     types = {**dict.fromkeys(keys, "STRING"), **schemas.SCORE_TYPES}
     schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
     if missing_ok and not folders.exists(spark, folder):
         return no_rows(spark, schema)
+    if folders.is_being_written(spark, folder):
+        raise OSError(f"the scores in {folder} are only partly written")
     return spark.read.schema(schema).options(**_DIALECT, **_STRICT, **_KEEP_EMPTY_TEXT).csv(folder)
 
 

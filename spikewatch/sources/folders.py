@@ -30,6 +30,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, "_SUCCESS"))
 
 
+def is_being_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` is under way, or was cut short."""
+    return exists(spark, child(folder, "_temporary"))
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it doesn't exist."""
     file_system, location = _resolve(spark, folder)

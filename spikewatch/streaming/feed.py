@@ -47,7 +47,7 @@ def watch_load_delays(daily: DataFrame, output: str, interval: str | None = None
     table = child(output, "load_delays")
 
     def store(counters: DataFrame, _: int) -> None:
-        write_table(counters.hint("rebalance"), table)
+        write_table(counters.repartition(F.year("load_date")), table)
 
     run_stream(delays, store, output, "load_delays", interval, output_mode="complete")
     return read_stored(daily.sparkSession, table, delays.schema.toDDL())

@@ -11,7 +11,7 @@ from spikewatch.cli import main
 from spikewatch.sources.csv_files import read_scores_csv
 from spikewatch.sources.schemas import DAILY_CSV_HEADER
 from spikewatch.sources.tables import read_daily
-from tests.support import AS_OF, assert_same_rows
+from tests.support import AS_OF, STEADY, assert_same_rows, monthly_rows
 
 
 @pytest.fixture
@@ -55,6 +55,17 @@ def test_from_scores_to_both_outboxes(spark, run, output):
     assert_same_rows(narratives(f"outbox/email/{AS_OF}", f"outbox/email_errors/{AS_OF}"), extracted)
 
 
+def test_a_weekly_run_needs_nothing_but_a_csv_file(spark, run, tmp_path, output):
+    daily = tmp_path / "daily.csv"
+    rows = (",".join(map(str, row)) for row in monthly_rows("Atlas", [30, *STEADY]))
+    daily.write_text("\n".join([DAILY_CSV_HEADER, *rows]))
+    options = " --write-briefings --output {out} --as-of {day}"
+    assert run(f"weekly --daily-csv {daily}" + options) == 0
+    (alert,) = spark.read.parquet(f"{output}/outbox/chat/{AS_OF}").collect()
+    assert alert.spike_count == 4
+    assert alert.narrative.startswith("Atlas logged 30 issues in the first 28 days of July 2025")
+
+
 @pytest.mark.parametrize(
     ("row", "failures"),
     [

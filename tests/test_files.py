@@ -79,6 +79,12 @@ def test_missing_scores_are_an_error_unless_allowed(spark, output):
     assert nothing.columns == ["product", "issue_type", *schemas.SCORE_COLUMNS]
 
 
+def test_partly_written_scores_are_always_an_error(spark, output):
+    Path(output, "_temporary").mkdir(parents=True)
+    with pytest.raises(OSError, match="partly written"):
+        csv_files.read_scores_csv(spark, output, missing_ok=True)
+
+
 def test_counts_round_half_to_even_at_any_length(spark):
     expected = {
         "0.5": 0,

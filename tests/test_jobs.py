@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from spikewatch.jobs import backfill, monitor, outbox, scheduled
+from spikewatch.jobs import backfill, monitor, outbox
+from spikewatch.jobs.scheduled import Run, weekly_run
 from spikewatch.operators.planning import attach_base_rates
 from spikewatch.operators.replay import mtd_replay
 from spikewatch.sources.schemas import TABLES
@@ -43,21 +44,22 @@ def _files(*folder: str) -> set[Path]:
 def test_a_failed_stage_stops_the_later_ones(daily, narratives, output):
     broken = narratives.withColumn("narrative", F.raise_error(F.lit("no briefing")).cast("string"))
     with pytest.raises(SparkRuntimeException, match="no briefing"):
-        scheduled.weekly_run(daily, broken, output, AS_OF)
+        weekly_run(Run(daily, output, AS_OF, broken))
     assert _files(output) == _files(output, "scores") != set()
 
 
 def test_a_restarted_run_skips_finished_stages_and_equals_a_fresh_one(daily, narratives, output):
+    attempt = Run(daily, output, AS_OF, narratives, attempt_id="monday")
     with stop_before_marker("warehouse"):
-        scheduled.weekly_run(daily, narratives, output, AS_OF, attempt_id="monday")
+        weekly_run(attempt)
     finished = _files(output, "scores") | _files(output, "reports")
     assert not _files(output, "outbox")
 
-    resumed = records(scheduled.weekly_run(daily, narratives, output, AS_OF, attempt_id="monday"))
+    resumed = records(weekly_run(attempt))
     assert finished <= _files(output)
     assert {row["product"]: row["spike_count"] for row in resumed} == {"a": 4, "b": 0}
 
-    assert_same_rows(scheduled.weekly_run(daily, narratives, output, AS_OF), resumed)
+    assert_same_rows(weekly_run(Run(daily, output, AS_OF, narratives)), resumed)
     assert not finished & _files(output)
 
 

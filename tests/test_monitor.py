@@ -9,7 +9,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from spikewatch import MonitorSettings, mtd_analysis
+from spikewatch import MonitorSettings, mtd_analysis, mtd_analysis_of_facts
 from spikewatch.functions.months import month_index
 from spikewatch.functions.rounding import round_half_away, round_half_even
 from spikewatch.operators import daily as selections
@@ -156,6 +156,11 @@ def test_one_month_of_history_never_spikes(spark):
     assert (row["hist_mean"], row["hist_std"], row["z_score"], row["is_spike"]) == (3, 0, 0, False)
 
 
+def test_fractional_counts_are_refused(march):
+    with pytest.raises(TypeError, match="whole numbers"):
+        mtd_analysis(march.withColumn("issue_count", F.lit(0.5)), MID_MARCH)
+
+
 def test_the_two_rounding_rules(spark):
     values = spark.createDataFrame([(0.125,), (0.135,), (-0.125,), (-0.001,), (1.005,)], "x DOUBLE")
     rounded = values.select(round_half_even("x", 2), round_half_away("x", 2)).collect()
@@ -179,6 +184,14 @@ def test_a_list_of_known_series_gives_the_same_scores(spark, awkward_tables):
     assert_same_rows(pruned, mtd_analysis(daily, AS_OF))
 
 
+def test_the_monthly_facts_give_the_same_scores_from_day_seven_on(spark, awkward_tables):
+    daily = read_daily(spark, awkward_tables)
+    monthly = warehouse.monthly_facts(warehouse.stage_daily(daily))
+    assert_same_rows(mtd_analysis_of_facts(monthly, AS_OF), mtd_analysis(daily, AS_OF))
+    with pytest.raises(ValueError, match=r"no sums over \[6\] days"):
+        mtd_analysis_of_facts(monthly, AS_OF.replace(day=6))
+
+
 def test_a_replayed_run_equals_the_monitor_on_the_rows_up_to_it(spark, awkward_tables):
     daily, days = read_daily(spark, awkward_tables), [date(2024, 12, 31), date(2025, 1, 4)]
     replayed = records(mtd_replay(daily, days))
