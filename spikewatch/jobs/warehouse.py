@@ -17,6 +17,8 @@ from spikewatch.sources.folders import child
 from spikewatch.sources.tables import publish_view, write_table
 
 STAGING_VIEW = "staged_daily_issues"
+# Years let readers skip old data, and are few enough to write without another shuffle.
+BY_YEAR = ("issue_year",)
 
 
 class Warehouse(NamedTuple):
@@ -38,7 +40,7 @@ def publish_staging(daily: DataFrame) -> DataFrame:
 
 def rebuild_monthly_facts(staging: DataFrame, warehouse: str) -> DataFrame:
     """Replace ``warehouse/monthly_facts``."""
-    return write_table(layers.monthly_facts(staging), child(warehouse, "monthly_facts"))
+    return write_table(layers.monthly_facts(staging), child(warehouse, "monthly_facts"), BY_YEAR)
 
 
 def build_warehouse(daily: DataFrame, scores: str, warehouse: str, as_of: date) -> Warehouse:
@@ -47,7 +49,7 @@ def build_warehouse(daily: DataFrame, scores: str, warehouse: str, as_of: date)
     staging = publish_staging(daily)
     monthly = rebuild_monthly_facts(staging, warehouse)
     insights = layers.insights(monthly, saved_scores, as_of)
-    return Warehouse(staging, monthly, write_table(insights, child(warehouse, "insights")))
+    return Warehouse(staging, monthly, write_table(insights, child(warehouse, "insights"), BY_YEAR))
 
 
 def open_warehouse(daily: DataFrame, warehouse: str) -> Warehouse:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from spikewatch.sources import folders
 from spikewatch.sources.scratch import cached
-from spikewatch.sources.tables import no_rows, replace_partitions, write_table
+from spikewatch.sources.tables import no_rows, replace_partitions, replace_table
 
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
@@ -79,8 +79,9 @@ class MergeTable:
         return self._rows_in([stored[value] for (value,) in touched if value in stored])
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        partitioned = rows.withColumn(self.partition_name, self.partition)
-        write_table(partitioned.hint("rebalance", self.partition_name), path, [self.partition_name])
+        """Rebalancing gives few files of even size, and splits a large partition among tasks."""
+        name = self.partition_name
+        replace_table(rows.withColumn(name, self.partition).hint("rebalance", name), path, [name])
 
     def _publish(self, load_id: str) -> None:
         reader = self.spark.read.schema(f"{self.schema}, {self.partition_name} INT")

@@ -47,10 +47,15 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the whole table at ``path`` with ``rows`` and return its stored rows."""
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the whole table at ``path`` with ``rows``."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`replace_table`, and return a frame that reads the stored rows."""
+    replace_table(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Each job takes a streaming DataFrame and an output folder, keeps its checkpoint beside its tables,
-and returns the stored result. It works through what has arrived and stops; given an ``interval``
-such as ``"5 minutes"``, it keeps running. Calling it again resumes where it stopped.
+Each job takes a streaming DataFrame and an output folder, keeps its tables and its checkpoint in a
+folder of its own below ``output/streams``, and returns the stored result. It works through what has
+arrived and stops; given an ``interval`` such as ``"5 minutes"``, it keeps running. Calling it again
+with the same settings resumes where it stopped.
 
 No row is ever too late to count, so no watermark could bound a state store. State that grows with
 the catalogue therefore lives in the partitioned tables themselves, and each micro-batch is merged

@@ -9,27 +9,27 @@ from spikewatch.operators.csv_records import file_receipts, parse_records, split
 from spikewatch.sources.folders import child
 from spikewatch.sources.scratch import cached
 from spikewatch.sources.tables import read_stored, write_table
-from spikewatch.streaming.runner import batch_folder, run_stream
+from spikewatch.streaming.runner import batch_folder, run_stream, stream_folder
 
 
 def ingest_lines(lines: DataFrame, output: str, interval: str | None = None) -> DataFrame:
-    """Append CSV lines to ``output/daily`` or ``output/quarantine``; return a receipt per file."""
-    records = parse_records(lines)
-    tables = child(output, "daily"), child(output, "quarantine")
+    """Append CSV lines to ``ingest/daily`` or ``ingest/quarantine``; return a receipt per file."""
+    records, folder = parse_records(lines), stream_folder(output, "ingest")
+    tables = child(folder, "daily"), child(folder, "quarantine")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             for part, table in zip(split_records(batch), tables):
                 write_table(part, batch_folder(table, batch_id))
 
-    run_stream(records, store, output, "ingest", interval)
+    run_stream(records, store, folder, interval)
     schema = f"{records.schema.toNullable().toDDL()}, batch_id BIGINT"
     daily, quarantine = (read_stored(lines.sparkSession, table, schema) for table in tables)
     return file_receipts(daily.unionByName(quarantine))
 
 
 def watch_load_delays(daily: DataFrame, output: str, interval: str | None = None) -> DataFrame:
-    """Keep ``output/load_delays``: how late each load date's rows were.
+    """Keep ``load_delays/delays``: how late each load date's rows were.
 
     There is one row per calendar day, so the counters live in Spark's state store.
     """
@@ -44,10 +44,11 @@ def watch_load_delays(daily: DataFrame, output: str, interval: str | None = None
             F.expr("bigint(max(datediff(load_date, issue_date))) AS max_delay_days"),
         )
     )
-    table = child(output, "load_delays")
+    folder = stream_folder(output, "load_delays")
+    table = child(folder, "delays")
 
     def store(counters: DataFrame, _: int) -> None:
         write_table(counters.repartition(F.year("load_date")), table)
 
-    run_stream(delays, store, output, "load_delays", interval, output_mode="complete")
+    run_stream(delays, store, folder, interval, output_mode="complete")
     return read_stored(daily.sparkSession, table, delays.schema.toDDL())

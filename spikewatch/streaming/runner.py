@@ -29,18 +29,22 @@ def read_stream(
     return reader.parquet(path)
 
 
+def stream_folder(output: str, *name: str) -> str:
+    """The folder that one streaming job has to itself."""
+    return folders.child(output, "streams", *name)
+
+
 def run_stream(
     stream: DataFrame,
     store: Callable[[DataFrame, int], None],
-    output: str,
-    name: str,
+    folder: str,
     interval: str | None = None,
     output_mode: str = "append",
 ) -> None:
     """Pass each micro-batch to ``store``, which must tolerate getting the last one again."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = folders.child(output, "_checkpoints", name)
+    checkpoint = folders.child(folder, "_checkpoint")
     writer.trigger(**trigger).option("checkpointLocation", checkpoint).start().awaitTermination()
 
 

@@ -19,7 +19,7 @@ from spikewatch.sources import folders, schemas
 from spikewatch.sources.merge_table import MergeTable
 from spikewatch.sources.scratch import cached
 from spikewatch.sources.tables import read_stored, write_table
-from spikewatch.streaming.runner import batch_folder, load_id, run_stream
+from spikewatch.streaming.runner import batch_folder, load_id, run_stream, stream_folder
 
 SERIES_BUCKETS = 16
 
@@ -38,14 +38,14 @@ def keep_scores(
     settings: MonitorSettings = STANDARD,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep ``output/<date>/live_scores``: the monitor's scores with their ``severity``.
+    """Keep ``scores/<date>/live_scores``: the monitor's scores with their ``severity``.
 
     A batch is added to the stored monthly window sums, and only its own series are scored again. A
     late row for an earlier month thus moves the baseline, and can take a flag back.
     """
     spark, windows = daily.sparkSession, settings.active_windows(as_of)
     months = trailing_months(as_of, settings.history_months + 1)
-    folder = folders.child(output, as_of.isoformat())
+    folder = stream_folder(output, "scores", as_of.isoformat())
     sum_types = ", ".join(f"{scoring.sum_column(days)} BIGINT" for days in windows)
     sums = MergeTable(
         spark,
@@ -73,7 +73,7 @@ def keep_scores(
             scores.merge(load_id(batch_id), graded)
 
     counts = scoring.mute_unkeyed(daily, SERIES).select(*schemas.DAILY_COLUMNS)
-    run_stream(counts, store, folder, "live_scores", interval)
+    run_stream(counts, store, folder, interval)
     return scores.read()
 
 
@@ -85,14 +85,14 @@ def raise_first_alerts(
     settings: MonitorSettings = STANDARD,
     interval: str | None = None,
 ) -> DataFrame:
-    """Append to ``output/<month>/alerts`` when a window's running count first is a spike.
+    """Append to ``first_alerts/<month>/alerts`` when a running count first becomes a spike.
 
     The baselines are taken from the batch table ``history`` on the first start, and then stay
     fixed. Batches must come in ``loaded_at`` order. Within a batch the rows of each ``loaded_at``
     are one step, so an alert names the exact step however large the batch is. A series and window
     is alerted once; later corrections don't withdraw it.
     """
-    spark, folder = daily.sparkSession, folders.child(output, f"{month:%Y-%m}")
+    spark, folder = daily.sparkSession, stream_folder(output, "first_alerts", f"{month:%Y-%m}")
     alerts = folders.child(folder, "alerts")
     baselines = _fixed_baselines(history, folders.child(folder, "baselines"), month, settings)
     counts = MergeTable(
@@ -119,7 +119,7 @@ def raise_first_alerts(
             counts.merge(load_id(batch_id), totals.selectExpr(*_COUNTER, "added AS count_so_far"))
 
     in_month = filter_mtd_window(scoring.keyed(daily, SERIES), month, max(settings.windows))
-    run_stream(in_month, store, folder, "first_alerts", interval)
+    run_stream(in_month, store, folder, interval)
     return read_stored(spark, alerts, _ALERTS).drop("batch_id")
 
 

@@ -13,7 +13,7 @@ from spikewatch.sources.folders import child
 from spikewatch.sources.merge_table import MergeTable
 from spikewatch.sources.schemas import DAILY_COLUMNS, TABLES
 from spikewatch.sources.tables import read_stored, write_table
-from spikewatch.streaming.runner import batch_folder, load_id, run_stream
+from spikewatch.streaming.runner import batch_folder, load_id, run_stream, stream_folder
 
 _DAY = ("issue_date", *SERIES)
 _DELIVERY = (*DAILY_COLUMNS, "loaded_at")
@@ -29,25 +29,27 @@ _WEEKLY_RATES = (
 
 
 def keep_monthly_facts(daily: DataFrame, output: str, interval: str | None = None) -> DataFrame:
-    """Keep ``output/merged_facts``, rewriting only the months that each batch touches."""
+    """Keep ``monthly/merged_facts``, rewriting only the months that each batch touches."""
+    folder = stream_folder(output, "monthly")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merge_facts(batch, load_id(batch_id), output)
+        merge_facts(batch, load_id(batch_id), folder)
 
-    run_stream(daily, store, output, "monthly_facts", interval)
-    return facts_table(daily.sparkSession, output).read()
+    run_stream(daily, store, folder, interval)
+    return facts_table(daily.sparkSession, folder).read()
 
 
 def keep_weekly_rates(
     daily: DataFrame, rates: DataFrame, output: str, interval: str | None = None
 ) -> DataFrame:
-    """Keep ``output/weekly_rates``: each planned series' actual and expected issues per week.
+    """Keep ``weekly/rates``: each planned series' actual and expected issues per week.
 
     A batch is summed per week before it meets the rates, so a hot series doesn't skew the join.
     """
+    folder = stream_folder(output, "weekly")
     table = MergeTable(
         daily.sparkSession,
-        child(output, "weekly_rates"),
+        child(folder, "rates"),
         _WEEKLY_RATES,
         "period",
         month_partition("week_start"),
@@ -63,20 +65,21 @@ def keep_weekly_rates(
         table.merge(load_id(batch_id), _with_ratio(weeks))
 
     dated = daily.where(all_known(_DAY)).select(*DAILY_COLUMNS)
-    run_stream(dated, store, output, "weekly_rates", interval)
+    run_stream(dated, store, folder, interval)
     return table.read()
 
 
 def keep_distinct_totals(daily: DataFrame, output: str, interval: str | None = None) -> DataFrame:
-    """Keep ``output/daily_totals``, counting a row that was delivered several times once.
+    """Keep ``daily/totals``, counting a row that was delivered several times once.
 
-    Every distinct row is kept in ``output/deliveries``. A repeat has the same ``loaded_at`` as its
+    Every distinct row is kept in ``daily/deliveries``. A repeat has the same ``loaded_at`` as its
     original, so a batch is compared only with the earlier batches whose load dates overlap its own.
     """
-    ledger = child(output, "deliveries")
+    folder = stream_folder(output, "daily")
+    ledger = child(folder, "deliveries")
     table = MergeTable(
         daily.sparkSession,
-        child(output, "daily_totals"),
+        child(folder, "totals"),
         _DAILY_TOTALS,
         "period",
         month_partition("issue_date"),
@@ -90,7 +93,7 @@ def keep_distinct_totals(daily: DataFrame, output: str, interval: str | None = N
         table.merge(load_id(batch_id), _add_days(deliveries))
 
     dated = daily.where(all_known(_DAY)).select(*_DELIVERY)
-    run_stream(dated, store, output, "daily_totals", interval)
+    run_stream(dated, store, folder, interval)
     return table.read()
 
 

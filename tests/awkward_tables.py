@@ -33,6 +33,7 @@ PRODUCTS = [
 ]
 ISSUE_TYPES = ["Login", "login", "Refund, <late>", ""]
 
+# Made up for the tests, and mostly corrupted on purpose.
 CSV_LINES = [
     "date,product,issue_type,issue_count",
     "",
@@ -73,6 +74,7 @@ CSV_LINES = [
     '2025-07-09,"' + 'long ""' * 3000 + '",Login,1',
 ]
 
+# Briefings and reports made up for the tests.
 NARRATIVES = [
     "Plain text.\n\nSecond paragraph.",
     "\u00a0 Wide\u3000\r\n\t<b>&amp;</b> \"quoted\" \\ back\rslash 🚀\n",
@@ -96,6 +98,7 @@ REPORT_TEXTS = [
     "",
 ]
 
+# Address lists made up for the tests.
 RECIPIENTS = [
     "a@example.com",
     " a@example.com ,\tB@example.com\u00a0,a@example.com",

@@ -41,7 +41,7 @@ def daily(spark, tmp_path, awkward_tables) -> Landing:
 
 def _forget_last_commit(output: str) -> None:
     """Make it look as if the job stopped after storing a batch but before Spark recorded that."""
-    (commits,) = Path(output).rglob("_checkpoints/*/commits")
+    (commits,) = Path(output).rglob("_checkpoint/commits")
     last = max(path.name for path in commits.iterdir() if path.name.isdigit())
     for path in commits.glob(f"*{last}*"):
         path.unlink()
