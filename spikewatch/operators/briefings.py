@@ -27,9 +27,13 @@ NORMAL_LINE = (
 NO_SPIKES_SUMMARY = "No statistically significant spikes detected this month."
 NO_SPIKES_TABLE = "No spikes detected."
 NO_NARRATIVE = "No narrative found"
+TITLE = "Compliance MTD Report — {run_date}"
+RULE = "=" * 60
+MARKER = "── Raw Spike Data ──"
+
+# How the title and the marker are recognised in a saved report.
 TITLE_PREFIX = "Compliance MTD"
 MARKER_PREFIX = "── Raw Spike Data"
-RULE = "=" * 60
 
 BRIEFING_INPUT = """\
 Today is {as_of}. We are {day} days into the month.
@@ -114,10 +118,11 @@ def report_documents(
     cells = {**on_one_line, **figures_as_text()}
     row = F.concat_ws(" | ", *(cells.get(column, column) for column in _TABLE_COLUMNS))
     table = F.concat_ws("\n", F.lit(" | ".join(_TABLE_COLUMNS)), "spike_lines")
-    head = f"{TITLE_PREFIX} Report — {as_of}\n{RULE}\n\n{{narrative}}\n\n{MARKER_PREFIX} ──\n"
-    return with_narratives(spike_digest(scores, row, by), narratives, by).select(
+    head = "\n".join([TITLE, RULE, "", "{narrative}", "", MARKER, ""])
+    digest = spike_digest(scores, row, by).withColumn("run_date", F.expr(f"DATE '{as_of}'"))
+    return with_narratives(digest, narratives, by).select(
         *by,
-        F.expr(f"DATE '{as_of}' AS run_date"),
+        "run_date",
         "spike_count",
         fill(head).alias("report_head"),
         F.when(F.expr("spike_count > 0"), table).otherwise(NO_SPIKES_TABLE).alias("spike_table"),

@@ -13,6 +13,7 @@ from spikewatch.functions.text import fill
 from spikewatch.operators.briefings import with_narratives
 from spikewatch.operators.triage import PER_PRODUCT, figures_as_text, spike_digest, with_severity
 
+# The texts of an alert, in the order in which they appear.
 _TITLE = "Month-to-date spike alert for {day}"
 _SPIKE_LIST = "*{spike_count} spike(s) detected this month:*\n{lines}"
 _SPIKE = (

@@ -107,7 +107,9 @@ def report_recipients(
     reports: DataFrame, subscriptions: DataFrame, by: Sequence[str] = PER_PRODUCT
 ) -> DataFrame:
     """One row per report and listed ``address``, or one ``no_recipients`` row without a list."""
-    status = "CASE WHEN address IS NULL THEN 'no_recipients' WHEN address = '' THEN 'blank'"
+    status = """CASE WHEN address IS NULL THEN 'no_recipients'
+                     WHEN address = '' THEN 'blank'
+                     ELSE 'ok' END"""
     return (
         _with_addresses(reports, subscriptions, by)
         .selectExpr("*", "posexplode_outer(addresses) AS (position, address)")
@@ -115,7 +117,7 @@ def report_recipients(
             *reports.columns,
             F.expr("coalesce(position + 1L, 0L) AS list_position"),
             "address",
-            F.expr(f"{status} ELSE 'ok' END AS status"),
+            F.expr(status).alias("status"),
         )
     )
 

@@ -1,6 +1,7 @@
 """Ranking, grading and counting published scores.
 
-``by`` names the columns that split scores into separately reported groups.
+``by`` names the columns that split scores into separately reported groups. Scores are already
+summed, so even the busiest product has just one row per issue type and window to rank or list.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from spikewatch.operators.ordering import number_rows
 from spikewatch.settings import SERIES
 
 PER_PRODUCT = ("product",)
+# The subject line of the email report.
 SUBJECT = "Compliance Monthly Report — {month} | {spike_count} spike(s) detected"
 
 _TIE_BREAK = (*SERIES, "window_days")

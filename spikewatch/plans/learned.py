@@ -35,6 +35,6 @@ def incident_classifier(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -
 
 
 def month_shape_clusters(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Cluster series by when in the month their issues come, to judge their early windows."""
+    """Cluster series by when in the month their issues come, to weigh their early windows."""
     months = trailing_months(as_of, STANDARD.history_months + 1)[:-1]
     return shapes.cluster_shapes(shapes.weekly_shares(read_daily(spark, sf_dir), months))

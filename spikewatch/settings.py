@@ -6,6 +6,7 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
+# The columns that identify a series, and the month-to-date window lengths in days.
 SERIES = ("product", "issue_type")
 STANDARD_WINDOWS = (7, 14, 21, 28)
 WHOLE_MONTH = 31

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spikewatch.session import build_session
-from tests.awkward_tables import write_awkward_tables
+from spikewatch.sources.schemas import TABLES
+from tests.awkward_tables import write_awkward_tables, write_rows
 
 # The tests run many tiny jobs, for which the optimising compiler never pays off.
 QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -74,6 +75,14 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        write_rows(folder / f"{table}.parquet", table, [])
+    return str(folder)
+
+
 @pytest.fixture(params=["small_tables", "awkward_tables"])
 def tables(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)

@@ -22,11 +22,18 @@ STATED = {name: sql for name, query in named_queries().items() if (sql := _sql_b
 
 
 @pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The rows of each selected query. They run side by side, as most of their time is planning."""
+def results(request, spark, awkward_tables) -> Iterator[dict[tuple[str, str], Future]]:
+    """The rows of each selected query. They run side by side, as most of their time is planning.
+
+    On the awkward tables nothing counts as small enough to broadcast, so joins take the routes
+    that they take on large tables.
+    """
 
     def run(name: str, tables: str) -> list[dict]:
-        return records(named_queries()[name](spark.newSession(), tables))
+        session = spark.newSession()
+        if tables == awkward_tables:
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        return records(named_queries()[name](session, tables))
 
     cases = [
         (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["tables"]))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -28,7 +30,9 @@ class Landing:
 
     def deliver(self, rows: list[dict]) -> None:
         path = self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
-        write_rows(path, self.table, (tuple(row.values()) for row in rows))
+        unfinished = self.folder.with_name("unfinished.parquet")
+        write_rows(unfinished, self.table, (tuple(row.values()) for row in rows))
+        unfinished.rename(path)
 
     def stream(self) -> DataFrame:
         return read_stream(self.spark, str(self.folder), self.table, files_per_batch=1)
@@ -133,6 +137,21 @@ def test_first_alerts(spark, daily, awkward_tables, output):
     assert_same_rows(stored, sql_records(awkward_tables, streams_sql.STREAM_FIRST_ALERTS))
 
 
+def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, daily, output):
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(feed.watch_load_delays, daily.stream(), output, "100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for piece in (daily.rows[:100], daily.rows[100:]):
+                daily.deliver(piece)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert sum(row.row_count for row in running.result().collect()) == len(daily.rows)
+
+
 def test_a_stream_that_has_had_no_files_has_no_rows(daily, output):
     assert totals.keep_monthly_facts(daily.stream(), output).isEmpty()
     assert feed.watch_load_delays(daily.stream(), output).isEmpty()
