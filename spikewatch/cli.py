@@ -63,7 +63,8 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _warehouse(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the monthly facts and the insights."""
-    warehouse.build_warehouse(_daily(spark, args), args.scores, args.warehouse, args.as_of)
+    daily = _daily(spark, args)
+    warehouse.build_warehouse(daily, args.scores, args.warehouse, args.as_of, args.by_year)
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
@@ -186,6 +187,12 @@ _ARGUMENTS = {
     "--threshold": {"type": float, "default": STANDARD.threshold, "help": "lowest z of a spike"},
     "--scores": {"required": True, "help": "folder of the monitor's score CSV"},
     "--warehouse": {"required": True, "help": "folder of the warehouse tables"},
+    "--by-year": {
+        "action": "store_const",
+        "const": ("issue_year",),
+        "default": (),
+        "help": "partition the warehouse tables by year",
+    },
     "--model": {"help": "package.module:function that connects to a language model"},
     "--write-briefings": {"action": "store_true", "help": "don't read the narratives table"},
     "--narratives": {"required": True, "help": "Parquet table of briefings"},
@@ -205,14 +212,14 @@ _ARGUMENTS = {
 _DAILY = ("--input", "--daily-csv")
 _SETTINGS = ("--history-months", "--threshold")
 _RUN = ("--output", "--as-of", *_SETTINGS)
-_SCHEDULED = (*_DAILY, *_RUN, "--write-briefings", "--model", "--attempt-id")
+_SCHEDULED = (*_DAILY, *_RUN, "--write-briefings", "--model", "--by-year", "--attempt-id")
 _COMMANDS = {
     "monitor": (_monitor, (*_DAILY, *_RUN)),
     "checked-monitor": (_checked_monitor, (*_DAILY, *_RUN)),
     "csv-monitor": (_csv_monitor, ("--input", *_RUN)),
     "ingest": (_ingest, ("--input", "--output")),
     "export": (_export, ("--input", "--output")),
-    "warehouse": (_warehouse, (*_DAILY, "--scores", "--warehouse", "--as-of")),
+    "warehouse": (_warehouse, (*_DAILY, "--scores", "--warehouse", "--as-of", "--by-year")),
     "check": (_check, (*_DAILY, "--warehouse")),
     "narrate": (_narrate, ("--scores", "--model", *_RUN)),
     "reports": (_reports, ("--scores", "--narratives", "--output", "--as-of", "--plain-text")),
@@ -280,6 +287,7 @@ def _run(spark: SparkSession, args: Namespace) -> scheduled.Run:
         narratives=None if writes_briefings else tables.read_table(spark, args.input, "narratives"),
         model=_model(args),
         settings=_settings(args),
+        partition_by=args.by_year,
         attempt_id=args.attempt_id,
     )
 

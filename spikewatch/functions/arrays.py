@@ -19,6 +19,14 @@ def total(counts: str) -> str:
     return f"aggregate({counts}, 0L, (total, count) -> total + count)"
 
 
+def spread(counts: str) -> str:
+    """The exact spread of an array of counts; see :mod:`spikewatch.functions.baseline`."""
+    squares = f"""aggregate({counts}, CAST(0 AS DECIMAL(38, 0)),
+                            (squares, count) -> squares + CAST(count AS DECIMAL(19, 0)) * count)"""
+    squared_total = f"CAST({total(counts)} AS DECIMAL(19, 0)) * {total(counts)}"
+    return f"(size({counts}) * {squares} - {squared_total})"
+
+
 def median(values: str, length: int) -> str:
     """The median of an array of known length."""
     ordered = f"sort_array({values})"

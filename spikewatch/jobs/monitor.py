@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spikewatch.functions.keys import all_known
 from spikewatch.jobs.ingest import ingest_csv
 from spikewatch.operators import quality
-from spikewatch.operators.monitor import mtd_analysis
+from spikewatch.operators.monitor import mtd_analysis, mtd_analysis_of_facts
 from spikewatch.settings import STANDARD, MonitorSettings
 from spikewatch.sources.csv_files import read_scores_csv, write_csv
 from spikewatch.sources.folders import child
@@ -32,6 +32,17 @@ def run_monitor(
     return read_scores_csv(daily.sparkSession, folder, settings.keys)
 
 
+def run_monitor_on_facts(
+    monthly: DataFrame,
+    daily: DataFrame,
+    output: str,
+    as_of: date,
+    settings: MonitorSettings = STANDARD,
+) -> None:
+    """Save the same scores from the daily counts' monthly facts, sparing a scan from day 7 on."""
+    write_csv(mtd_analysis_of_facts(monthly, as_of, settings, daily), scores_folder(output, as_of))
+
+
 def run_csv_monitor(
     spark: SparkSession,
     csv_folder: str,

@@ -1,23 +1,24 @@
 """The two recurring runs: Monday's chat alerts and the first of the month's emails.
 
-Both score, save the reports, rebuild the warehouse and fill the outbox, in that order. An error in
-one stage stops the rest. Every stage replaces its whole output, so a repeated run doubles nothing.
+Both rebuild the monthly facts, score them, save the reports, rebuild the insights and fill the
+outbox. The facts come first so that, from day 7 on, the daily rows are scanned only once. An error
+in one stage stops the rest. Every stage replaces its whole output, so a rerun doubles nothing.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.jobs.monitor import run_monitor, scores_folder
+from spikewatch.jobs import warehouse
+from spikewatch.jobs.monitor import run_monitor_on_facts, scores_folder
 from spikewatch.jobs.outbox import queue_chat_alerts, queue_emails
 from spikewatch.jobs.reports import reports_folder, save_reports, write_narratives
-from spikewatch.jobs.warehouse import build_warehouse, open_warehouse
 from spikewatch.operators.writers import LanguageModel
 from spikewatch.settings import STANDARD, MonitorSettings
 from spikewatch.sources import folders
@@ -38,6 +39,7 @@ class Run:
         narratives: Briefings that were written beforehand. Without them the run writes its own.
         model: The language model for that; without one, a template is used.
         settings: The monitor's settings.
+        partition_by: The columns by which the warehouse tables are partitioned.
         attempt_id: Given the id of a run that was cut short, the stages it finished are skipped.
     """
 
@@ -47,6 +49,7 @@ class Run:
     narratives: DataFrame | None = None
     model: LanguageModel | None = None
     settings: MonitorSettings = STANDARD
+    partition_by: Sequence[str] = ()
     attempt_id: str | None = None
 
     @property
@@ -81,7 +84,8 @@ def monthly_run(run: Run, subscriptions: DataFrame) -> DataFrame:
 
 def _prepare(run: Run) -> DataFrame:
     """Run the stages that both runs share, and return the saved reports."""
-    for name, stage in (("scores", _score), ("reports", _report), ("warehouse", _rebuild)):
+    stages = {"facts": _facts, "scores": _score, "reports": _report, "insights": _insights}
+    for name, stage in stages.items():
         _unless_finished(run, name, stage)
     return read_reports(run.daily.sparkSession, reports_folder(run.output, run.as_of))
 
@@ -98,8 +102,14 @@ def _unless_finished(run: Run, name: str, stage: Callable[[Run], None]) -> None:
         folders.touch(spark, marker)
 
 
+def _facts(run: Run) -> None:
+    staging = warehouse.publish_staging(run.daily)
+    warehouse.rebuild_monthly_facts(staging, run.warehouse, run.partition_by)
+
+
 def _score(run: Run) -> None:
-    run_monitor(run.daily, run.output, run.as_of, run.settings)
+    monthly = warehouse.stored_monthly_facts(run.daily.sparkSession, run.warehouse)
+    run_monitor_on_facts(monthly, run.daily, run.output, run.as_of, run.settings)
 
 
 def _report(run: Run) -> None:
@@ -109,13 +119,14 @@ def _report(run: Run) -> None:
     save_reports(scores, narratives, run.output, run.as_of)
 
 
-def _rebuild(run: Run) -> None:
-    build_warehouse(run.daily, run.scores, run.warehouse, run.as_of)
+def _insights(run: Run) -> None:
+    monthly = warehouse.stored_monthly_facts(run.daily.sparkSession, run.warehouse)
+    warehouse.rebuild_insights(monthly, run.scores, run.warehouse, run.as_of, run.partition_by)
 
 
 def _stored_rows(run: Run) -> DataFrame:
     """How many rows each product has in the stored scores, monthly facts and insights."""
-    built = open_warehouse(run.daily, run.warehouse)
+    built = warehouse.open_warehouse(run.daily, run.warehouse)
     rows = (
         read_scores_csv(run.daily.sparkSession, run.scores)
         .selectExpr("product", "'score' AS kind")

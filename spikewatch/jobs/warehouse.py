@@ -1,12 +1,16 @@
-"""Rebuilding and checking the warehouse."""
+"""Rebuilding and checking the warehouse.
+
+The library's own jobs read the stored tables whole. Where other readers want recent data only, pass
+``partition_by=["issue_year"]``: years are few enough to be written without another shuffle.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.operators import warehouse as layers
 from spikewatch.operators.quality import Checks, quality_report
@@ -17,8 +21,6 @@ from spikewatch.sources.folders import child
 from spikewatch.sources.tables import publish_view, write_table
 
 STAGING_VIEW = "staged_daily_issues"
-# Years let readers skip old data, and are few enough to write without another shuffle.
-BY_YEAR = ("issue_year",)
 
 
 class Warehouse(NamedTuple):
@@ -38,28 +40,42 @@ def publish_staging(daily: DataFrame) -> DataFrame:
     return publish_view(layers.stage_daily(daily), STAGING_VIEW)
 
 
-def rebuild_monthly_facts(staging: DataFrame, warehouse: str) -> DataFrame:
+def rebuild_monthly_facts(
+    staging: DataFrame, warehouse: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace ``warehouse/monthly_facts``."""
-    return write_table(layers.monthly_facts(staging), child(warehouse, "monthly_facts"), BY_YEAR)
+    facts = layers.monthly_facts(staging)
+    return write_table(facts, child(warehouse, "monthly_facts"), partition_by)
+
+
+def rebuild_insights(
+    monthly: DataFrame, scores: str, warehouse: str, as_of: date, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Replace ``warehouse/insights``, using the score CSV in the folder ``scores``."""
+    insights = layers.insights(monthly, read_scores_csv(monthly.sparkSession, scores), as_of)
+    return write_table(insights, child(warehouse, "insights"), partition_by)
 
 
-def build_warehouse(daily: DataFrame, scores: str, warehouse: str, as_of: date) -> Warehouse:
+def build_warehouse(
+    daily: DataFrame, scores: str, warehouse: str, as_of: date, partition_by: Sequence[str] = ()
+) -> Warehouse:
     """Rebuild all layers from the daily counts and the score CSV in the folder ``scores``."""
-    saved_scores = read_scores_csv(daily.sparkSession, scores)
     staging = publish_staging(daily)
-    monthly = rebuild_monthly_facts(staging, warehouse)
-    insights = layers.insights(monthly, saved_scores, as_of)
-    return Warehouse(staging, monthly, write_table(insights, child(warehouse, "insights"), BY_YEAR))
+    monthly = rebuild_monthly_facts(staging, warehouse, partition_by)
+    insights = rebuild_insights(monthly, scores, warehouse, as_of, partition_by)
+    return Warehouse(staging, monthly, insights)
+
+
+def stored_monthly_facts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The monthly facts as their last rebuild left them."""
+    return spark.read.schema(schemas.MONTHLY_FACTS).parquet(child(warehouse, "monthly_facts"))
 
 
 def open_warehouse(daily: DataFrame, warehouse: str) -> Warehouse:
     """The layers as an earlier build left them."""
     spark = daily.sparkSession
-    return Warehouse(
-        publish_staging(daily),
-        spark.read.schema(schemas.MONTHLY_FACTS).parquet(child(warehouse, "monthly_facts")),
-        spark.read.schema(schemas.INSIGHTS).parquet(child(warehouse, "insights")),
-    )
+    insights = spark.read.schema(schemas.INSIGHTS).parquet(child(warehouse, "insights"))
+    return Warehouse(publish_staging(daily), stored_monthly_facts(spark, warehouse), insights)
 
 
 def check_warehouse(built: Warehouse, accepted: Mapping[str, DataFrame]) -> DataFrame:

@@ -16,8 +16,17 @@ from spikewatch.sources.scratch import materialize
 
 HISTORY_MONTHS = 18
 
-# Features of a month's total (now) and the totals before it (past). Both are on a square-root
-# scale, on which chance moves a count by about the same amount whatever its size.
+# The terms that features are made of, from a month's total and the totals before it. They are on a
+# square-root scale, on which chance moves a count by about the same amount whatever its size.
+_TERMS = {
+    "roots": "transform(totals, total -> sqrt(greatest(total, 0) + 0.375D))",
+    "now": "element_at(roots, -1)",
+    "past": f"slice(roots, 1, {HISTORY_MONTHS})",
+    "typical": median("past", HISTORY_MONTHS),
+    "mean": "reduce(past, 0D, (sum, x) -> sum + x) / size(past)",
+    "deviation": "sqrt(reduce(past, 0D, (sum, x) -> sum + pow(x - mean, 2)) / (size(past) - 1))",
+    "active_months": "size(filter(slice(totals, 1, size(past)), total -> total > 0))",
+}
 _FEATURES = {
     "surprise": "asinh((now - mean) / (deviation + 0.25))",
     "above_median": "asinh(now - typical)",
@@ -55,7 +64,7 @@ def with_features(cases: DataFrame, daily: DataFrame, months: range) -> DataFram
     """Add the features to rows that name a known series and a ``month_no`` within ``months``."""
     needed = with_history(months, HISTORY_MONTHS)
     totals = timeline(sum_column(WHOLE_MONTH), "months_on", range(-HISTORY_MONTHS, 1))
-    return (
+    rows = (
         window_sums(daily, SERIES, needed, [WHOLE_MONTH])
         .withColumnRenamed("month_no", "counted")
         .repartition(*SERIES)
@@ -63,29 +72,11 @@ def with_features(cases: DataFrame, daily: DataFrame, months: range) -> DataFram
         .withColumn("months_on", F.expr("counted - month_no"))
         .groupBy(*cases.columns)
         .agg(F.expr(f"{totals} AS totals"))
-        .selectExpr(
-            "*",
-            "transform(totals, total -> sqrt(greatest(total, 0) + 0.375D)) AS roots",
-            f"size(filter(slice(totals, 1, {HISTORY_MONTHS}), x -> x > 0)) AS active_months",
-            "array_max(totals) > 0 AS has_issues",
-        )
-        .selectExpr(
-            "*", f"slice(roots, 1, {HISTORY_MONTHS}) AS past", f"roots[{HISTORY_MONTHS}] AS now"
-        )
-        .selectExpr(
-            "*",
-            f"aggregate(past, 0D, (total, x) -> total + x) / {HISTORY_MONTHS} AS mean",
-            f"{median('past', HISTORY_MONTHS)} AS typical",
-        )
-        .selectExpr(
-            "*",
-            f"""sqrt(aggregate(past, 0D, (total, x) -> total + (x - mean) * (x - mean))
-                     / {HISTORY_MONTHS - 1}) AS deviation""",
-        )
-        .selectExpr(
-            *cases.columns, "has_issues", *(f"{sql} AS {name}" for name, sql in _FEATURES.items())
-        )
     )
+    for name, sql in _TERMS.items():
+        rows = rows.withColumn(name, F.expr(sql))
+    features = (F.expr(sql).alias(name) for name, sql in _FEATURES.items())
+    return rows.select(*cases.columns, F.expr("array_max(totals) > 0 AS has_issues"), *features)
 
 
 def fit(examples: DataFrame) -> Column:

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from spikewatch.functions.arrays import spread, total
 from spikewatch.functions.months import trailing_months
 from spikewatch.operators import scoring
 from spikewatch.settings import STANDARD, MonitorSettings
@@ -44,16 +45,9 @@ def clipped_baseline_scores(
 
 def _baseline_of(counts: str) -> str:
     """SQL for a struct of an array of counts, as ``kept``, and its exact baseline columns."""
-    return f"""transform(array({counts}), kept -> aggregate(
-        kept,
-        struct(0L AS total, CAST(0 AS DECIMAL(38, 0)) AS squares),
-        (sums, x) -> struct(sums.total + x, sums.squares + CAST(x AS DECIMAL(19, 0)) * x),
-        sums -> struct(
-            kept AS kept,
-            bigint(size(kept)) AS hist_months,
-            sums.total AS hist_total,
-            size(kept) * sums.squares - CAST(sums.total AS DECIMAL(19, 0)) * sums.total
-                AS hist_spread)))[0]"""
+    described = f"""struct(kept AS kept, bigint(size(kept)) AS hist_months,
+                           {total("kept")} AS hist_total, {spread("kept")} AS hist_spread)"""
+    return f"transform(array({counts}), kept -> {described})[0]"
 
 
 def _is_outlier(count: str, deviations: int) -> str:

@@ -48,16 +48,21 @@ def mtd_analysis(
 
 
 def mtd_analysis_of_facts(
-    monthly: DataFrame, as_of: date, settings: MonitorSettings = STANDARD
+    monthly: DataFrame,
+    as_of: date,
+    settings: MonitorSettings = STANDARD,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """What :func:`mtd_analysis` gives, from the monthly facts instead of the daily rows.
 
     Where the facts are kept current by merges, a run thus needn't read the daily rows at all. The
-    facts hold only the standard windows, so this can't score days 1 to 6.
+    facts hold only the standard windows, so others, such as those of days 1 to 6, need ``daily``.
     """
     keys, windows = settings.keys, settings.active_windows(as_of)
     if missing := [days for days in windows if days not in BUCKETS]:
-        raise ValueError(f"the monthly facts hold no sums over {missing} days")
+        if daily is None:
+            raise ValueError(f"the monthly facts hold no sums over {missing} days")
+        return mtd_analysis(daily, as_of, settings)
     sums = monthly.select(
         *keys,
         F.expr("issue_year * 12 + issue_month - 1 AS month_no"),

@@ -1,4 +1,11 @@
-"""Finding lasting changes of level by binary segmentation of monthly totals."""
+"""Finding lasting changes of level by binary segmentation of monthly totals.
+
+A series' totals are one short array, ``counts``, so the whole search runs inside its row. The
+private helpers each give the SQL for one step of it, in terms of two structs:
+
+* a stretch: the ``start`` position of some months, the number of ``months`` and their ``total``;
+* a cut: its ``depth``, and the stretches ``before`` and ``after`` it.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions.arrays import total
+from spikewatch.functions.arrays import spread, total
 from spikewatch.functions.months import first_day, in_months
 from spikewatch.operators.scoring import keyed, timelines
 from spikewatch.settings import SERIES, WHOLE_MONTH
 
-# A stretch of a series' months, and a cut that divides a stretch into two.
-_STRETCH = "STRUCT<start: INT, months: INT, total: BIGINT>"
-_CUT = f"STRUCT<depth: INT, before: {_STRETCH}, after: {_STRETCH}>"
-
 
 def level_shifts(
     daily: DataFrame, months: range, keys: Sequence[str] = SERIES, min_months: int = 4
@@ -24,24 +27,14 @@ def level_shifts(
 
     A stretch is cut where that lowers its squared error most, leaving ``min_months`` on each side.
     The cut stands if it removes more than half of the error, and both sides are then searched in
-    turn. A series' totals are one short array, so the whole search runs inside its row.
+    turn. All comparisons are exact, and of equally good cuts the earliest is taken.
     """
     if min_months < 1:
         raise ValueError(f"min_months must be at least 1: {min_months}")
     in_range = keyed(daily, keys).where(in_months("issue_date", months))
-    whole = f"struct(0, struct(0, 0, 0L), struct(0, {len(months)}, {total('counts')}))"
-    open_stretches = f"""filter(
-        flatten(transform(filter(cuts, cut -> cut.depth = depth - 1),
-                          cut -> array(cut.before, cut.after))),
-        stretch -> stretch.months >= {2 * min_months})"""
-    cuts = f"""aggregate(
-        sequence(1, {max(len(months) // min_months - 1, 1)}),
-        array(CAST({whole} AS {_CUT})),
-        (cuts, depth) -> concat(
-            cuts, flatten(transform({open_stretches}, stretch -> {_accepted_cut(min_months)}))))"""
     return (
         timelines(in_range, keys, months, [WHOLE_MONTH])
-        .select(*keys, F.expr(f"inline({cuts})"))
+        .select(*keys, F.expr(f"inline({_all_cuts(len(months), min_months)})"))
         .where("depth > 0")
         .select(
             *keys,
@@ -53,36 +46,54 @@ def level_shifts(
     )
 
 
-def _accepted_cut(min_months: int) -> str:
-    """SQL for an array that holds the best cut of ``stretch`` if it stands, and else nothing.
+def _all_cuts(length: int, min_months: int) -> str:
+    """Start from a cut of depth 0 ahead of all months, and keep cutting the newest cuts' sides."""
+    opening = _cut(depth=0, start=0, before=0, after=length)
+    newest = "filter(cuts, cut -> cut.depth = depth - 1)"
+    sides = f"flatten(transform({newest}, cut -> array(cut.before, cut.after)))"
+    long_enough = f"filter({sides}, stretch -> stretch.months >= {2 * min_months})"
+    best = f"transform({long_enough}, stretch -> {_best_cut('stretch', min_months)})"
+    standing = f"filter({best}, cut -> {_stands('cut')})"
+    depths = f"sequence(1, {max(length // min_months - 1, 1)})"
+    return f"reduce({depths}, array({opening}), (cuts, depth) -> concat(cuts, {standing}))"
 
-    Cutting n months with total S after k months with total L lowers the squared error by
-    ``(n * L - k * S) ** 2 / (n * k * (n - k))``. Such fractions are compared by cross-multiplying,
-    so ties are exact and go to the earliest cut.
-    """
-    running = f"(best.running + counts[stretch.start + k - 1])"
-    contrast = f"CAST(stretch.months * {running} - k * stretch.total AS DECIMAL(19, 0))"
-    gain, weight = f"({contrast} * {contrast})", "(k * (stretch.months - k))"
-    squares = f"""aggregate(
-        slice(counts, stretch.start + 1, stretch.months),
-        CAST(0 AS DECIMAL(38, 0)),
-        (squares, x) -> squares + CAST(x AS DECIMAL(19, 0)) * x)"""
-    spread = f"stretch.months * {squares} - CAST(stretch.total AS DECIMAL(19, 0)) * stretch.total"
-    cut = """struct(
-        depth,
-        struct(stretch.start, best.months, best.total),
-        struct(stretch.start + best.months, stretch.months - best.months,
-               stretch.total - best.total))"""
-    return f"""aggregate(
-        sequence(1, stretch.months - {min_months}),
-        struct(0L AS running, 0 AS months, 0L AS total,
-               CAST(0 AS DECIMAL(38, 0)) AS gain, 1 AS weight),
-        (best, k) -> IF(
-            k >= {min_months} AND {gain} * best.weight > best.gain * {weight},
-            struct({running} AS running, k AS months, {running} AS total,
-                   {gain} AS gain, {weight} AS weight),
-            struct({running} AS running, best.months AS months, best.total AS total,
-                   best.gain AS gain, best.weight AS weight)),
-        best -> IF(2 * best.gain > best.weight * ({spread}),
-                   array(CAST({cut} AS {_CUT})),
-                   array()))"""
+
+def _best_cut(stretch: str, min_months: int) -> str:
+    def cut_after(months: int | str) -> str:
+        return _cut("depth", f"{stretch}.start", months, f"{stretch}.months - {months}")
+
+    places = f"sequence({min_months}, {stretch}.months - {min_months})"
+    is_better = f"{_gain('other')} * {_weight('best')} > {_gain('best')} * {_weight('other')}"
+    return f"""reduce(transform({places}, place -> {cut_after("place")}),
+                      {cut_after(min_months)},
+                      (best, other) -> IF({is_better}, other, best))"""
+
+
+def _stands(cut: str) -> str:
+    """A stretch's squared error is its spread over its length; the length cancels out."""
+    both_sides = _counts(f"{cut}.before.start", f"{cut}.before.months + {cut}.after.months")
+    return f"2 * {_gain(cut)} > {_weight(cut)} * {spread(both_sides)}"
+
+
+def _gain(cut: str) -> str:
+    """A cut lowers the squared error by ``gain / (weight * length of the stretch)``."""
+    before, after = f"{cut}.before", f"{cut}.after"
+    contrast = f"({before}.total * {after}.months - {after}.total * {before}.months)"
+    return f"(CAST({contrast} AS DECIMAL(19, 0)) * {contrast})"
+
+
+def _weight(cut: str) -> str:
+    return f"({cut}.before.months * {cut}.after.months)"
+
+
+def _cut(depth: int | str, start: int | str, before: int | str, after: int | str) -> str:
+    earlier, later = _stretch(start, before), _stretch(f"{start} + {before}", after)
+    return f"struct({depth} AS depth, {earlier} AS before, {later} AS after)"
+
+
+def _stretch(start: int | str, months: int | str) -> str:
+    return f"struct({start} AS start, {months} AS months, {total(_counts(start, months))} AS total)"
+
+
+def _counts(start: int | str, months: int | str) -> str:
+    return f"slice(counts, {start} + 1, {months})"

@@ -8,9 +8,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.jobs import incremental, warehouse
-from spikewatch.jobs.monitor import run_monitor, scores_folder
+from spikewatch.jobs.monitor import run_monitor_on_facts, scores_folder
 from spikewatch.operators import warehouse as layers
-from spikewatch.operators.monitor import mtd_analysis, mtd_analysis_of_facts
+from spikewatch.operators.monitor import mtd_analysis_of_facts
 from spikewatch.plans.defaults import AS_OF
 from spikewatch.settings import STANDARD, MonitorSettings
 from spikewatch.sources.scratch import scratch_folder
@@ -61,17 +61,18 @@ def dashboard_insights(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) ->
 
     Only the widest window's score is shown, and the history is the monitor's 18 months.
     """
-    monthly, widest = monthly_facts(spark, sf_dir), STANDARD.widest_window(as_of)
-    settings = MonitorSettings(windows=(widest,))
-    if widest in layers.BUCKETS:
-        scores = mtd_analysis_of_facts(monthly, as_of, settings)
-    else:
-        scores = mtd_analysis(read_daily(spark, sf_dir), as_of, settings)
+    monthly = monthly_facts(spark, sf_dir)
+    widest_only = MonitorSettings(windows=(STANDARD.widest_window(as_of),))
+    scores = mtd_analysis_of_facts(monthly, as_of, widest_only, read_daily(spark, sf_dir))
     rows = layers.insights(monthly, scores, as_of, history_months=STANDARD.history_months)
     return layers.order_insights(rows)
 
 
 def _build(spark: SparkSession, sf_dir: str, as_of: date) -> warehouse.Warehouse:
+    """Build the layers. No scores are saved yet, so the monitor runs on the facts in between."""
     daily, output = read_daily(spark, sf_dir), scratch_folder(spark, "warehouse")
-    run_monitor(daily, output, as_of)
-    return warehouse.build_warehouse(daily, scores_folder(output, as_of), output, as_of)
+    staging = warehouse.publish_staging(daily)
+    monthly = warehouse.rebuild_monthly_facts(staging, output)
+    run_monitor_on_facts(monthly, daily, output, as_of)
+    insights = warehouse.rebuild_insights(monthly, scores_folder(output, as_of), output, as_of)
+    return warehouse.Warehouse(staging, monthly, insights)

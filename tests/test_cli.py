@@ -80,12 +80,13 @@ def test_a_weekly_run_needs_nothing_but_a_csv_file(spark, run, tmp_path, output)
         ),
     ],
 )
-def test_check_signals_failures_in_its_exit_status(run, tmp_path, capsys, row, failures):
+def test_check_signals_failures_in_its_exit_status(run, tmp_path, output, capsys, row, failures):
     daily = tmp_path / "daily.csv"
     daily.write_text(f"{DAILY_CSV_HEADER}\n{row}\n")
     source = f" --input {{tables}} --daily-csv {daily}"
     run("monitor --output {out} --as-of {day}" + source)
-    run("warehouse --scores {out}/scores/{day} --warehouse {out} --as-of {day}" + source)
+    run("warehouse --scores {out}/scores/{day} --warehouse {out} --as-of {day} --by-year" + source)
+    assert Path(output, "insights", "issue_year=2025").is_dir()
     capsys.readouterr()
     assert run("check --warehouse {out}" + source) == (1 if failures else 0)
     assert capsys.readouterr().err.splitlines() == failures

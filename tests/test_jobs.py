@@ -45,14 +45,17 @@ def test_a_failed_stage_stops_the_later_ones(daily, narratives, output):
     broken = narratives.withColumn("narrative", F.raise_error(F.lit("no briefing")).cast("string"))
     with pytest.raises(SparkRuntimeException, match="no briefing"):
         weekly_run(Run(daily, output, AS_OF, broken))
-    assert _files(output) == _files(output, "scores") != set()
+    facts, scores = _files(output, "warehouse", "monthly_facts"), _files(output, "scores")
+    assert facts and scores
+    assert _files(output) == facts | scores
 
 
 def test_a_restarted_run_skips_finished_stages_and_equals_a_fresh_one(daily, narratives, output):
     attempt = Run(daily, output, AS_OF, narratives, attempt_id="monday")
-    with stop_before_marker("warehouse"):
+    with stop_before_marker("insights"):
         weekly_run(attempt)
-    finished = _files(output, "scores") | _files(output, "reports")
+    finished = _files(output) - _files(output, "warehouse", "insights")
+    assert finished > _files(output, "reports") != set()
     assert not _files(output, "outbox")
 
     resumed = records(weekly_run(attempt))

@@ -188,8 +188,10 @@ def test_the_monthly_facts_give_the_same_scores_from_day_seven_on(spark, awkward
     daily = read_daily(spark, awkward_tables)
     monthly = warehouse.monthly_facts(warehouse.stage_daily(daily))
     assert_same_rows(mtd_analysis_of_facts(monthly, AS_OF), mtd_analysis(daily, AS_OF))
+    sixth = AS_OF.replace(day=6)
     with pytest.raises(ValueError, match=r"no sums over \[6\] days"):
-        mtd_analysis_of_facts(monthly, AS_OF.replace(day=6))
+        mtd_analysis_of_facts(monthly, sixth)
+    assert_same_rows(mtd_analysis_of_facts(monthly, sixth, daily=daily), mtd_analysis(daily, sixth))
 
 
 def test_a_replayed_run_equals_the_monitor_on_the_rows_up_to_it(spark, awkward_tables):
