@@ -31,7 +31,7 @@ from spikewatch.session import build_session
 from spikewatch.settings import STANDARD, MonitorSettings
 from spikewatch.sources import csv_files, report_files, tables
 from spikewatch.sources.folders import child
-from spikewatch.streaming import feed, scores, totals
+from spikewatch.streaming import alerts, feed, scores, totals
 from spikewatch.streaming.runner import read_stream
 
 
@@ -93,7 +93,7 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Recover the briefing from every text report in a folder."""
     narratives = extract_narratives(report_files.read_report_texts(spark, args.input))
-    tables.write_table(narratives, child(args.output, "extracted_narratives"))
+    tables.replace_table(narratives, child(args.output, "extracted_narratives"))
 
 
 def _chat(spark: SparkSession, args: Namespace) -> None:
@@ -159,14 +159,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
             scores.keep_scores(rows, output, args.as_of, _settings(args), interval)
         case "first-alerts":
             history = tables.read_daily(spark, args.input)
-            scores.raise_first_alerts(rows, history, output, args.as_of, _settings(args), interval)
+            alerts.raise_first_alerts(rows, history, output, args.as_of, _settings(args), interval)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, and save its result as a Parquet table of that name."""
     query = named_queries()[args.query]
     dated = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    tables.write_table(query(spark, args.input, **dated), child(args.output, args.query))
+    tables.replace_table(query(spark, args.input, **dated), child(args.output, args.query))
 
 
 _STREAMS = (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spikewatch.operators.replay import mtd_replay
 from spikewatch.settings import STANDARD, MonitorSettings
 from spikewatch.sources import folders, schemas
-from spikewatch.sources.tables import no_rows, read_stored, replace_partitions, write_table
+from spikewatch.sources.tables import no_rows, read_stored, replace_partitions, replace_table
 
 
 def backfill_scores(
@@ -52,7 +52,7 @@ def _clear_unscored(daily: DataFrame, rerun: Collection[date], path: str) -> Non
     for day in rerun:
         if day < earliest:
             nothing = no_rows(daily.sparkSession, schemas.SCORES)
-            write_table(nothing, folders.child(path, _partition(day)))
+            replace_table(nothing, folders.child(path, _partition(day)))
 
 
 def _partition(day: date) -> str:

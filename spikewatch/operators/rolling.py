@@ -16,7 +16,8 @@ from spikewatch.sources.tables import literal_table
 # A month number and a window length.
 Period = tuple[int, int]
 
-_EVERY_PERIOD = -1
+# Stands in for a month number, and lies far from any real one.
+_EVERY_PERIOD = -1_000_000
 
 
 def rolling_baselines(
@@ -31,9 +32,12 @@ def rolling_baselines(
     """
     reach = max(histories)
     months, windows = extent(periods, reach)
-    sources = f"array_append(sequence(scored - {reach}, scored), {_EVERY_PERIOD})"
-    listed = literal_table(daily.sparkSession, set(periods), "scored INT, window_days BIGINT")
-    readers = listed.withColumn("source", F.expr(f"explode({sources})"))
+    links = (
+        (scored, days, source)
+        for scored, days in set(periods)
+        for source in (*range(scored - reach, scored + 1), _EVERY_PERIOD)
+    )
+    readers = literal_table(daily.sparkSession, links, "scored INT, window_days BIGINT, source INT")
 
     by_age = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("first_seen"))
     sums = (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spikewatch.plans.defaults import AS_OF
 from spikewatch.sources.scratch import scratch_folder
 from spikewatch.sources.tables import read_daily, read_table, table_path
-from spikewatch.streaming import feed, scores, totals
+from spikewatch.streaming import alerts, feed, scores, totals
 from spikewatch.streaming.runner import read_stream
 
 
@@ -54,7 +54,7 @@ def stream_first_alerts(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -
     path = table_path(sf_dir, "daily_issues")
     daily = read_stream(spark, path, "daily_issues", files_per_batch=None)
     output = scratch_folder(spark, "stream-alerts")
-    return scores.raise_first_alerts(daily, read_daily(spark, sf_dir), output, as_of)
+    return alerts.raise_first_alerts(daily, read_daily(spark, sf_dir), output, as_of)
 
 
 def _daily(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streams that score the month as its rows arrive."""
+"""Keeping the month's scores current as rows arrive."""
 
 from __future__ import annotations
 
@@ -8,28 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.keys import same_keys
-from spikewatch.functions.months import in_months, month_index, trailing_months
+from spikewatch.functions.months import trailing_months
 from spikewatch.operators import scoring
-from spikewatch.operators.daily import filter_mtd_window
-from spikewatch.operators.joins import lookup_join
-from spikewatch.operators.ordering import running_total
 from spikewatch.operators.triage import with_severity
 from spikewatch.settings import SERIES, STANDARD, MonitorSettings
 from spikewatch.sources import folders, schemas
 from spikewatch.sources.merge_table import MergeTable
 from spikewatch.sources.scratch import cached
-from spikewatch.sources.tables import read_stored, write_table
-from spikewatch.streaming.runner import batch_folder, load_id, run_stream, stream_folder
+from spikewatch.streaming.runner import load_id, run_stream, stream_folder
 
 SERIES_BUCKETS = 16
 
-_COUNTER = [*SERIES, "window_days"]
-_RUNNING_COUNTS = "product STRING, issue_type STRING, window_days BIGINT, count_so_far BIGINT"
-_ALERTS = (
-    "product STRING, issue_type STRING, window_days BIGINT, alerted_at TIMESTAMP_NTZ,"
-    " running_count BIGINT, z_score DOUBLE, batch_id BIGINT"
-)
-
 
 def keep_scores(
     daily: DataFrame,
@@ -67,7 +56,7 @@ def keep_scores(
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(scoring.window_sums(batch, SERIES, months, windows)) as added:
             sums.merge(load_id(batch_id), added)
-            touched = _of_series(sums.read(), added, "left_semi")
+            touched = added if batch_id == 0 else _of_series(sums.read(), added, "left_semi")
             rescored = scoring.score_sums(touched, months[-1], windows, settings)
             graded = with_severity(scoring.published(rescored, SERIES)).drop("color", "emoji")
             scores.merge(load_id(batch_id), graded)
@@ -77,111 +66,6 @@ def keep_scores(
     return scores.read()
 
 
-def raise_first_alerts(
-    daily: DataFrame,
-    history: DataFrame,
-    output: str,
-    month: date,
-    settings: MonitorSettings = STANDARD,
-    interval: str | None = None,
-) -> DataFrame:
-    """Append to ``first_alerts/<month>/alerts`` when a running count first becomes a spike.
-
-    The baselines are taken from the batch table ``history`` on the first start, and then stay
-    fixed. Batches must come in ``loaded_at`` order. Within a batch the rows of each ``loaded_at``
-    are one step, so an alert names the exact step however large the batch is. A series and window
-    is alerted once; later corrections don't withdraw it.
-    """
-    spark, folder = daily.sparkSession, stream_folder(output, "first_alerts", f"{month:%Y-%m}")
-    alerts = folders.child(folder, "alerts")
-    baselines = _fixed_baselines(history, folders.child(folder, "baselines"), month, settings)
-    counts = MergeTable(
-        spark,
-        folders.child(folder, "running_counts"),
-        _RUNNING_COUNTS,
-        "days",
-        F.expr("int(window_days)"),
-        _add_counts,
-    )
-
-    def append_alerts(batch: DataFrame, totals: DataFrame, batch_id: int) -> None:
-        raised = read_stored(spark, alerts, _ALERTS).where(f"batch_id < {batch_id}")
-        unalerted = baselines.join(raised, _COUNTER, "left_anti")
-        watched = unalerted.join(counts.read(), _COUNTER, "left")
-        with cached(_within_reach(totals, watched, settings)) as candidates:
-            write_table(_first_spikes(batch, candidates, settings), batch_folder(alerts, batch_id))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(_batch_totals(batch, settings)) as totals:
-            # Alerts are written before the counts move on, so a retry finds the same ones again.
-            if not counts.has_load(load_id(batch_id)):
-                append_alerts(batch, totals, batch_id)
-            counts.merge(load_id(batch_id), totals.selectExpr(*_COUNTER, "added AS count_so_far"))
-
-    in_month = filter_mtd_window(scoring.keyed(daily, SERIES), month, max(settings.windows))
-    run_stream(in_month, store, folder, interval)
-    return read_stored(spark, alerts, _ALERTS).drop("batch_id")
-
-
 def _of_series(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     series = others.select(*SERIES).distinct().alias("series")
     return rows.alias("rows").join(series, same_keys("rows", "series", SERIES), how)
-
-
-def _fixed_baselines(
-    history: DataFrame, path: str, month: date, settings: MonitorSettings
-) -> DataFrame:
-    """The stored baselines. Those that never vary can't spike, and are left out."""
-    past = trailing_months(month, settings.history_months + 1)[:-1]
-    rows = scoring.keyed(history, SERIES).where(in_months("issue_date", past))
-    baselines = (
-        scoring.score_month(rows, month_index(month), settings.windows, settings)
-        .where("hist_spread > 0")
-        .select(*_COUNTER, "hist_months", "hist_total", "hist_spread")
-    )
-    if folders.is_complete(history.sparkSession, path):
-        return history.sparkSession.read.schema(baselines.schema).parquet(path)
-    return write_table(baselines, path)
-
-
-def _per_window(batch: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """Each row once for every window that it falls in, with what it ``added``."""
-    windows = ", ".join(f"{days}L" for days in settings.windows)
-    repeated = batch.selectExpr(
-        "*", f"explode(array({windows})) AS window_days", "coalesce(issue_count, 0) AS added"
-    )
-    return repeated.where("day(issue_date) <= window_days")
-
-
-def _batch_totals(batch: DataFrame, settings: MonitorSettings) -> DataFrame:
-    counters = _per_window(batch, settings).groupBy(*_COUNTER)
-    return counters.agg(F.expr("sum(added) AS added"), F.expr("sum(greatest(added, 0)) AS rise"))
-
-
-def _within_reach(totals: DataFrame, watched: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """The counts that would spike if the batch held no corrections. No other needs its steps."""
-    highest = totals.join(watched, _COUNTER).fillna({"count_so_far": 0})
-    at_most = highest.withColumn("current_count", F.expr("count_so_far + rise"))
-    scores = scoring.with_z_scores(at_most, settings.threshold)
-    return scores.where("is_spike").select(watched.columns)
-
-
-def _first_spikes(batch: DataFrame, candidates: DataFrame, settings: MonitorSettings) -> DataFrame:
-    steps = (
-        lookup_join(_per_window(batch, settings), candidates, _COUNTER, "inner")
-        .groupBy(*candidates.columns, "loaded_at")
-        .agg(F.expr("sum(added) AS added"))
-    )
-    in_batch = running_total(steps, _COUNTER, "loaded_at", "added", "in_batch")
-    compared = in_batch.withColumn("current_count", F.expr("count_so_far + in_batch"))
-    spikes = scoring.with_z_scores(compared, settings.threshold).where("is_spike")
-    return spikes.groupBy(*_COUNTER).agg(
-        F.expr("min(loaded_at) AS alerted_at"),
-        F.expr("min_by(current_count, loaded_at) AS running_count"),
-        F.expr("min_by(z_score, loaded_at) AS z_score"),
-    )
-
-
-def _add_counts(stored: DataFrame, load: DataFrame) -> DataFrame:
-    counters = stored.unionByName(load).groupBy(*_COUNTER)
-    return counters.agg(F.expr("sum(count_so_far) AS count_so_far"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from spikewatch.plans import streams_sql
 from spikewatch.sources.tables import read_daily, read_table
-from spikewatch.streaming import feed, scores, totals
+from spikewatch.streaming import alerts, feed, scores, totals
 from spikewatch.streaming.runner import read_stream
 from tests.awkward_tables import write_rows
 from tests.crashes import stop_before_marker
@@ -126,7 +126,7 @@ def test_live_scores_when_batches_touch_only_some_series(daily, awkward_tables,
 
 def test_first_alerts(spark, daily, awkward_tables, output):
     def job(rows):
-        return scores.raise_first_alerts(rows, read_daily(spark, awkward_tables), output, AS_OF)
+        return alerts.raise_first_alerts(rows, read_daily(spark, awkward_tables), output, AS_OF)
 
     edges = [datetime.min, datetime(2025, 7, 6), datetime(2025, 7, 18), datetime.max]
     pieces = [
