@@ -1,8 +1,10 @@
-"""Spark session defaults for the command line."""
+"""Spark session defaults, and what operators need to know of a session."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +29,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where this process found it.
+
+    That is enough on one machine or a shared disk. Elsewhere, install or ship the package.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

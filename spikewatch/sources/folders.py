@@ -49,6 +49,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def delete(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made, with all that it holds."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spikewatch.sources.folders import child
+from spikewatch.sources.folders import child, delete
 from spikewatch.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside the cluster's shared checkpoint folder."""
@@ -21,10 +25,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, and return a frame that reads it."""
+    """Compute ``rows`` once into a scratch table, and return a frame that reads it.
+
+    The table stays, so this is for rows that a returned frame reads. For all others, use
+    :func:`scratch_tables`.
+    """
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Yield a function like :func:`materialize` whose tables are deleted when the block ends."""
+    folder, numbers = scratch_folder(spark, purpose), count()
+    try:
+        yield lambda rows: write_table(rows, child(folder, str(next(numbers))))
+    finally:
+        delete(spark, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Their lineage stays, so lost parts are redone."""
@@ -37,11 +55,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The configured folder. Only a session that runs in one process may do without."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spikewatch-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir(), context.applicationId).as_uri()
