@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def all_known(columns: Sequence[str]) -> Column:
     """Whether none of ``columns`` is null. Unlike ``dropna``, this reaches the Parquet scan."""
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

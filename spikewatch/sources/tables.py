@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spikewatch.functions.keys import quoted
 from spikewatch.sources.folders import child, exists
 from spikewatch.sources.schemas import TABLES
 
@@ -56,7 +57,8 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`replace_table`, and return a frame that reads the stored rows."""
     replace_table(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted, rows.columns))
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
