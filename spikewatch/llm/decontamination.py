@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.llm import ragged
 from spikewatch.llm.frames import Columns, carry, restore, text_bytes, whole_text, with_text_results
-from spikewatch.llm.words import Words
+from spikewatch.llm.words import NOT_ALPHANUMERIC, Words
 from spikewatch.sources.scratch import materialize, scratch_tables
 
 WINDOW_WORDS = 13
@@ -29,7 +29,6 @@ HIT_PERCENT = 5
 # An automaton takes about 500 bytes of a Python worker's memory per byte of benchmark text.
 AUTOMATON_BYTES = 2**19
 
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _SPANS = f"ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in _SPAN_FIELDS)}>>"
 _FINDINGS = f"n_words BIGINT, n_hit BIGINT, items ARRAY<STRING>, hit_spans {_SPANS}"
@@ -99,7 +98,7 @@ def _normalised(texts: pa.Array) -> tuple[Words, str, np.ndarray]:
 
     The string has one character per UTF-8 byte, so that its offsets can be computed in bulk.
     """
-    words = Words.of(texts, _SEPARATORS, lower=True)
+    words = Words.of(texts, NOT_ALPHANUMERIC, lower=True)
     spaced, spaces = words.spaced()
     return words, " " + spaced.decode("latin-1"), spaces
 

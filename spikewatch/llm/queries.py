@@ -20,10 +20,12 @@ from spikewatch.llm.neighbours import nearest_neighbours
 from spikewatch.llm.sharding import document_size, write_shards
 from spikewatch.llm.substrings import remove_repeated_passages
 from spikewatch.llm.token_files import read_token_files, write_token_files
+from spikewatch.llm.toxicity import THRESHOLD, Model, score_toxicity, train_toxicity
 from spikewatch.sources.scratch import scratch_folder
 from spikewatch.sources.tables import table_path
 
 SHARDS = 24
+FOLDS = 5
 NEIGHBOURS = 20
 QUERY_STRIDE = 20
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -54,6 +56,22 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_classes(_texts(spark, sf_dir), count_links=True)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    return score_toxicity(_texts(spark, sf_dir), toxicity_model(spark, sf_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> Model:
+    """Train on the labels of four documents in five, leaving the others to judge the model by."""
+    labels = read_corpus_table(spark, sf_dir, "labels").where(~_is_held_out())
+    return train_toxicity(_texts(spark, sf_dir), labels)
+
+
 def token_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents' token ids, and describe each document from the files."""
     return stored_tokens(_texts(spark, sf_dir), scratch_folder(spark, "tokens"))
@@ -122,6 +140,10 @@ def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+
+
 def _listed(spans: str) -> Column:
     written = F.expr(f"transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end))")
     return F.array_join(written, ",")

@@ -13,6 +13,7 @@ import xxhash
 from spikewatch.llm.ragged import bounds_of, owners, ranges, slices_within
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 CHUNK_BYTES = 2**22
 
 _ROW_BYTES = 64
