@@ -31,7 +31,7 @@ _RESULT = "n_lines BIGINT, n_removed BIGINT, kept_text STRING"
 def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """Add ``n_lines``, ``n_removed`` and ``kept_text``, the text without its repeated runs.
 
-    Lines end at line feeds, and are compared by a 64-bit hash without their outer white space.
+    Lines end at line feeds, and are compared by a 64-bit hash without outer ASCII white space.
     A run of ``min_run`` lines goes if its first occurrence, by ``doc_id`` and then by line, lies
     wholly before it. Blank lines don't count in a run, and go only with a run that surrounds them.
 
@@ -54,10 +54,10 @@ def _winnow(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[frames.Co
     """Each fingerprint, with the hashes and numbers of the lines of all windows that chose it."""
     for chunk in frames.in_text_chunks(batches):
         filled = [
-            (row, number, xxhash.xxh3_64_intdigest(content.encode()))
+            (row, number, xxhash.xxh3_64_intdigest(content))
             for row, text in enumerate(chunk["text"].to_pylist())
             for number, line in enumerate(_lines(text))
-            if (content := line.strip())
+            if (content := line.encode().strip())
         ]
         rows, numbers, hashes = np.array(filled, np.uint64).view(np.int64).reshape(-1, 3).T
         if len(filled) < width:
