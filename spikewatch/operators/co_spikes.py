@@ -67,6 +67,8 @@ def co_spike_groups(
             "members AS group_size",
         )
     )
-    return lookup_join(candidates, group_of_link, ["product_line", "link"], "inner").select(
+    bundle = ["product_line", "link"]
+    sizes = candidates.groupBy(*bundle).agg(F.expr("count(*) AS row_count"))
+    return lookup_join(candidates.drop("links"), group_of_link, bundle, "inner", sizes).select(
         *SERIES, "product_line", "group_product", "group_issue_type", "group_size"
     )

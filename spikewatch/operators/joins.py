@@ -8,25 +8,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions.keys import same_keys
-from spikewatch.sources.scratch import materialize
+from spikewatch.functions.keys import quoted, same_keys
+from spikewatch.session import shuffle_partitions
 
 HOT_KEYS = 10_000
-HOT_KEY_SAMPLE = 0.01
 
 _BYTE_SIZE = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
+# A lookup whose plan is estimated at this many times the broadcast limit isn't worth measuring.
+_HOPELESS = 16
+_FEWEST_SALTS = 8
+_SALTS_PER_TASK = 32
+_ROWS_PER_SALT = 32
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Left or inner join in which no hot key of ``facts`` ends up in a single task.
+    """Left or inner join that reads ``facts`` once, and leaves no hot key to a single task.
 
-    ``lookup`` has at most one row per key. It is measured, and broadcast if it fits the session's
-    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise the rows of the :data:`HOT_KEYS` most
-    frequent keys stay where they are and meet their lookup rows by broadcast, and only the evenly
-    spread rest is shuffled. A sample picks the hot keys; it affects the route of a row, never the
-    result.
+    ``lookup`` has at most one row per key. It is broadcast if its measured size fits the session's
+    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise the facts of a key are dealt over several
+    salts, and its lookup row is copied for each:
+
+    * Given ``key_counts``, a stored table of the keys with a ``row_count`` such as the series
+      inventory, only the :data:`HOT_KEYS` most frequent keys are salted, each by its size.
+    * Without, all keys get as many salts as keep the copies to a quarter of the facts' estimated
+      size, and at least eight. Adaptive execution splits any salt that is still too large.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner': {how!r}")
@@ -34,12 +45,19 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    hot_keys = F.broadcast(_hot_keys(facts, keys)).alias("hot")
-    is_hot = same_keys("facts", "hot", keys)
-    hot_facts = facts.alias("facts").join(hot_keys, is_hot, "left_semi")
-    other_facts = facts.alias("facts").join(hot_keys, is_hot, "left_anti")
-    hot_lookup = F.broadcast(lookup.join(hot_keys, keys, "left_semi"))
-    return hot_facts.join(hot_lookup, keys, how).unionByName(other_facts.join(lookup, keys, how))
+    tasks = shuffle_partitions(facts.sparkSession)
+    if key_counts is None:
+        affordable = _estimated_bytes(facts) // (4 * _estimated_bytes(lookup) + 1)
+        salts = F.lit(max(min(affordable, tasks), _FEWEST_SALTS))
+        dealt, copied = (side.withColumn("salts", salts) for side in (facts, lookup))
+    else:
+        hot = _hot_keys(key_counts, keys, _SALTS_PER_TASK * tasks)
+        dealt, copied = (_with_salts(side, hot, keys) for side in (facts, lookup))
+    # The input partition tells equal rows apart, and is the same again when a task is retried.
+    draw = F.xxhash64(F.spark_partition_id(), *map(quoted, facts.columns))
+    dealt = dealt.withColumn("salt", F.pmod(draw, "salts")).drop("salts")
+    copied = copied.withColumn("salt", F.expr("explode(sequence(0L, salts - 1))")).drop("salts")
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -47,14 +65,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = _BYTE_SIZE.fullmatch(setting.strip().lower()).groups()
     limit = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-    if limit < 0:
+    if _estimated_bytes(table) > _HOPELESS * limit:
         return False
     size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     return size <= limit
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The most frequent keys, stored so that both routes and every retry see the same ones."""
-    frequencies = facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    busiest = frequencies.orderBy(F.desc("count")).limit(HOT_KEYS)
-    return materialize(busiest.select(*keys), "hot-keys")
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _hot_keys(key_counts: DataFrame, keys: list[str], most_salts: int) -> DataFrame:
+    frequent = key_counts.where(f"row_count > {_ROWS_PER_SALT}")
+    salts = f"least(ceil(row_count / {_ROWS_PER_SALT}), {most_salts}) AS salts"
+    return frequent.orderBy(F.desc("row_count"), *keys).limit(HOT_KEYS).selectExpr(*keys, salts)
+
+
+def _with_salts(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    is_hot = same_keys("rows", "hot", keys)
+    joined = rows.alias("rows").join(F.broadcast(hot).alias("hot"), is_hot, "left")
+    return joined.selectExpr("rows.*", "coalesce(hot.salts, 1) AS salts")

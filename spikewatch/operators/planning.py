@@ -10,23 +10,25 @@ from pyspark.sql import functions as F
 from spikewatch.functions.months import first_day, in_period, month_index, month_no
 from spikewatch.operators.joins import lookup_join
 from spikewatch.operators.scoring import keyed
+from spikewatch.session import shuffle_partitions
 from spikewatch.settings import SERIES
 
-MAX_ISSUE_TYPES = 10_000
-
 _BLOCK_DAYS = 32
+_LANES_PER_TASK = 16
 
 
 def catalogue_series(products: DataFrame, issue_types: DataFrame) -> DataFrame:
     """Every accepted product with every accepted issue type.
 
-    The issue types are a short taxonomy, so they are expanded beside each product where it lies.
+    A list of products is small enough to be one input split, so it's dealt into lanes before it
+    multiplies. Each lane gets its own copy of the issue types; nothing is collected or broadcast.
     """
-    listed = issue_types.select("issue_type").limit(MAX_ISSUE_TYPES + 1).collect()
-    if len(listed) > MAX_ISSUE_TYPES:
-        raise ValueError(f"over {MAX_ISSUE_TYPES} issue types: list the wanted series instead")
-    names = F.lit([row.issue_type for row in listed]).cast("array<string>")
-    return products.select("product", F.explode(names).alias("issue_type"))
+    tasks = shuffle_partitions(products.sparkSession)
+    lanes = tasks * _LANES_PER_TASK
+    dealt = products.selectExpr("product", f"pmod(hash(product), {lanes}) AS lane")
+    copied = issue_types.selectExpr("issue_type", f"explode(sequence(0, {lanes - 1})) AS lane")
+    dealt, copied = (side.repartition(tasks, "lane") for side in (dealt, copied))
+    return dealt.join(copied.hint("merge"), "lane").drop("lane")
 
 
 def densify_calendar(daily: DataFrame, series: DataFrame, first: date, last: date) -> DataFrame:

@@ -31,6 +31,11 @@ class Checks:
     not_null: Sequence[str] = ()
     accepted_values: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    def listed(self) -> list[tuple[str, str]]:
+        """Each check as its column and its name."""
+        kinds = {"not_null": self.not_null, "accepted_values": self.accepted_values}
+        return [(column, check) for check, columns in kinds.items() for column in columns]
+
 
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every checked column that is null in it, named in ``column_name``."""
@@ -43,32 +48,16 @@ def check_accepted_values(rows: DataFrame, accepted: Mapping[str, DataFrame]) ->
 
     Values are counted before they meet their list, so no list is ever joined to the rows.
     """
-
-    def unlisted(column: str) -> DataFrame:
-        counts = rows.where(F.isnotnull(column)).groupBy(column).count()
-        return counts.join(accepted[column], column, "left_anti").select(
-            F.lit(column).alias("column_name"),
-            F.expr(f"string(`{column}`) AS bad_value"),
-            F.expr("count AS n_records"),
-        )
-
-    return reduce(DataFrame.unionByName, map(unlisted, accepted))
+    return _findings(rows, Checks(accepted_values=accepted)).drop("check_name")
 
 
 def quality_report(models: Mapping[str, tuple[DataFrame, Checks]]) -> DataFrame:
     """One row per model and check, with its ``failures`` and whether it ``passed``.
 
-    A not-null check counts rows, and an accepted-values check distinct values.
+    A not-null check counts rows, and an accepted-values check distinct values. Each model is
+    scanned once, for all its checks together.
     """
-    parts = []
-    for model, (rows, checks) in models.items():
-        if checks.not_null:
-            nulls = {column: F.isnull(column) for column in checks.not_null}
-            parts.append(_tally(rows, model, "not_null", nulls))
-        if checks.accepted_values:
-            unlisted = check_accepted_values(rows, checks.accepted_values)
-            owners = {column: F.col("column_name") == column for column in checks.accepted_values}
-            parts.append(_tally(unlisted, model, "accepted_values", owners))
+    parts = [_tally(model, *checked) for model, checked in models.items() if checked[1].listed()]
     return reduce(DataFrame.unionByName, parts).withColumn("passed", F.expr("failures = 0"))
 
 
@@ -93,8 +82,9 @@ def grain_violations(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
     """
     grain = ["issue_date", *keys]
     hashed = daily.withColumn("grain_hash", F.xxhash64(*grain))
-    repeated = hashed.groupBy("grain_hash").count().where("count > 1").drop("count")
-    suspects = lookup_join(hashed, materialize(repeated, "repeats"), ["grain_hash"], "inner")
+    counts = hashed.groupBy("grain_hash").agg(F.expr("count(*) AS row_count"))
+    repeated = materialize(counts.where("row_count > 1"), "repeats")
+    suspects = lookup_join(hashed, repeated.drop("row_count"), ["grain_hash"], "inner", repeated)
     deliveries = suspects.groupBy(*grain, "issue_count", "loaded_at").agg(
         F.expr("count(*) AS copies")
     )
@@ -146,13 +136,42 @@ def _names_where(conditions: Mapping[str, Column]) -> Column:
     )
 
 
-def _tally(rows: DataFrame, model: str, check: str, failures: Mapping[str, Column]) -> DataFrame:
-    """Count the rows that meet each column's failure condition, in one pass."""
-    results = [
-        F.struct(F.lit(column).alias("column_name"), F.count_if(condition).alias("failures"))
-        for column, condition in failures.items()
+def _findings(rows: DataFrame, checks: Checks) -> DataFrame:
+    """The ``n_records`` of each failing value of each check. That of a not-null check is null."""
+    suspects = [
+        f"IF(`{column}` IS NULL, '{column}', NULL), string(NULL), '{check}'"
+        if check == "not_null"
+        else f"IF(`{column}` IS NULL, NULL, '{column}'), string(`{column}`), '{check}'"
+        for column, check in checks.listed()
+    ]
+    fields = ("column_name", "bad_value", "check_name")
+    # Of a column that is only checked for nulls, nothing more is kept than whether it is filled.
+    kept = {column: F.when(F.isnotnull(column), True) for column in checks.not_null}
+    kept |= {column: F.col(column) for column in checks.accepted_values}
+    counted = (
+        rows.groupBy(*(value.alias(column) for column, value in kept.items()))
+        .count()
+        .select("count", F.expr(f"stack({len(suspects)}, {', '.join(suspects)})").alias(*fields))
+        .where("column_name IS NOT NULL")
+        .groupBy(*fields)
+        .agg(F.expr("sum(count) AS n_records"))
+    )
+    lists = [
+        accepted.selectExpr(f"'{column}' AS column_name", f"string(`{column}`) AS bad_value")
+        for column, accepted in checks.accepted_values.items()
     ]
-    counted = rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
-    return counted.select(
-        F.lit(model).alias("model"), "column_name", F.lit(check).alias("check_name"), "failures"
+    if not lists:
+        return counted
+    return counted.join(reduce(DataFrame.union, lists), ["column_name", "bad_value"], "left_anti")
+
+
+def _tally(model: str, rows: DataFrame, checks: Checks) -> DataFrame:
+    results = (
+        f"""struct('{model}' AS model, '{column}' AS column_name, '{check}' AS check_name,
+                   coalesce(sum(IF(bad_value IS NULL, n_records, 1))
+                            FILTER (WHERE column_name = '{column}' AND check_name = '{check}'), 0)
+                       AS failures)"""
+        for column, check in checks.listed()
     )
+    counted = _findings(rows, checks).agg(F.array(*map(F.expr, results)).alias("results"))
+    return counted.select(F.inline("results"))
