@@ -2,44 +2,50 @@
 
 This is the Poisson maximum-likelihood fit over the series that have issues. Given the issue-type
 factors, the best factor of each product has a closed form: its total rate is shared out among its
-issue types in proportion to their factors. So only the issue-type factors are iterated on, however
-many products there are.
+issue types in proportion to their factors. So only the logarithms of the issue-type factors are
+iterated on, by Newton's method, and products with the same set of types act as one.
+
+No type-by-type matrix is formed. Each Newton step is solved by conjugate gradients, with one pass
+over the type sets per iteration. A few iterations do, even where types are barely connected,
+because they are preconditioned by each type's strongest links. All that is collected or broadcast
+is thus a few numbers per parameter of the model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.functions.months import in_period
 from spikewatch.operators.joins import lookup_join
 from spikewatch.operators.scoring import keyed
+from spikewatch.session import share_package
 from spikewatch.settings import SERIES
-from spikewatch.sources.scratch import materialize
-from spikewatch.sources.tables import literal_table
+from spikewatch.sources.scratch import materialize, scratch_tables
 
-MAX_NEWTON_TYPES = 1000
-MAX_PASSES = 500
+# The fit ends with a step that changes no fitted rate by more than this share.
+TOLERANCE = 1e-4
 
-_NEWTON_TOLERANCE = 1e-3
-_SCALING_TOLERANCE = 1e-6
+_LINKS_PER_TYPE = 16
+# A step changes a ratio of rates by a factor of about e or more, and doubles span fewer of those.
+_NEWTON_STEPS = 1500
+# Only ratios of factors matter. This much of a type's total keeps their common level from drifting.
+_RIDGE = 1e-14
 
+LinearMap = Callable[[np.ndarray], np.ndarray]
 
-def fit_base_rates(
-    daily: DataFrame, first: date, last: date, max_newton_types: int = MAX_NEWTON_TYPES
-) -> DataFrame:
-    """The ``observed_rate`` and ``fitted_rate`` of each series with issues in a period.
 
-    Up to ``max_newton_types`` issue types are fitted by Newton's method, which needs a handful of
-    passes and a square matrix of that size. Beyond it, the factors stay in a table and are fitted
-    by iterative proportional scaling.
-    """
+def fit_base_rates(daily: DataFrame, first: date, last: date) -> DataFrame:
+    """The ``observed_rate`` and ``fitted_rate`` of each series with issues in a period."""
     days = (last - first).days + 1
     rates = materialize(
         keyed(daily, SERIES)
@@ -49,103 +55,146 @@ def fit_base_rates(
         .where("observed_rate > 0"),
         "observed-rates",
     )
-    targets = rates.groupBy("issue_type").agg(F.expr("sum(observed_rate) AS target"))
-    listed = targets.limit(max_newton_types + 1).toArrow()
-    if listed.num_rows <= max_newton_types:
-        factors = _newton_factors(rates, listed.sort_by("issue_type"))
-    else:
-        factors = _scaled_factors(rates, targets)
-    return _share_out(rates, factors).select(*SERIES, "observed_rate", "fitted_rate")
-
-
-def _share_out(rates: DataFrame, factors: DataFrame) -> DataFrame:
-    """Add the ``fitted_rate`` that matches every product's total under these type factors."""
-    weighted = lookup_join(rates, factors, ["issue_type"], "inner")
-    effects = weighted.groupBy("product").agg(F.expr("sum(observed_rate) / sum(factor) AS effect"))
-    return weighted.join(effects, "product").withColumn("fitted_rate", F.expr("effect * factor"))
-
-
-def _scaled_factors(rates: DataFrame, targets: DataFrame) -> DataFrame:
-    factors = targets.withColumnRenamed("target", "factor")
-    for _ in range(MAX_PASSES):
-        corrections = materialize(
-            _share_out(rates, factors)
-            .groupBy("issue_type")
-            .agg(
-                F.expr("max(factor) AS factor"),
-                F.expr("sum(observed_rate) / sum(fitted_rate) AS correction"),
-            ),
-            "type-factors",
-        )
-        factors = corrections.selectExpr("issue_type", "factor * correction AS factor")
-        if corrections.where(f"abs(correction - 1) > {_SCALING_TOLERANCE}").isEmpty():
-            return factors
-    raise ArithmeticError(f"the base rates did not settle in {MAX_PASSES} passes")
-
-
-def _newton_factors(rates: DataFrame, targets: pa.Table) -> DataFrame:
-    """Products with the same set of issue types act as one, so each pass reads only those sets."""
-    types, wanted = targets["issue_type"].combine_chunks(), targets["target"].to_numpy()
-    type_sets = materialize(
+    type_sets = (
         rates.groupBy("product")
         .agg(
             F.expr("sort_array(collect_list(issue_type)) AS types"),
             F.expr("sum(observed_rate) AS rate"),
         )
         .groupBy("types")
-        .agg(F.expr("sum(rate) AS rate")),
-        "type-sets",
+        .agg(F.expr("sum(rate) AS rate"))
+    )
+    totals = (F.expr("sum(observed_rate) AS target"), F.expr("count(*) AS row_count"))
+    types = rates.groupBy("issue_type").agg(*totals).toArrow()
+    with scratch_tables(daily.sparkSession, "type-sets") as store:
+        logs = _Fit(store(type_sets), types).solve()
+
+    fitted = daily.sparkSession.createDataFrame(types.append_column("log_factor", [logs]))
+    factors, product = fitted.select("issue_type", "log_factor"), Window.partitionBy("product")
+    effect = F.sum("observed_rate").over(product) / F.sum("factor").over(product)
+    return (
+        lookup_join(rates, factors, ["issue_type"], "inner", key_counts=fitted)
+        .withColumn("factor", F.exp(F.col("log_factor") - F.max("log_factor").over(product)))
+        .select(*SERIES, "observed_rate", (effect * F.col("factor")).alias("fitted_rate"))
     )
-    factors = wanted
-    for _ in range(MAX_PASSES):
-        step = _newton_step(_share_products(type_sets, types, factors), wanted)
-        reach = step.max(initial=0) - step.min(initial=0)
-        # Shortening a long step by this much guarantees a rise in likelihood without a line search.
-        factors = factors * np.exp(step * (np.log1p(reach) / reach if reach else 1))
-        if reach < _NEWTON_TOLERANCE:
-            fitted = zip(types.to_pylist(), factors)
-            return literal_table(rates.sparkSession, fitted, "issue_type STRING, factor DOUBLE")
-    raise ArithmeticError(f"the base rates did not settle in {MAX_PASSES} passes")
-
-
-def _share_products(type_sets: DataFrame, types: pa.Array, factors: np.ndarray) -> np.ndarray:
-    """Sum ``rate * outer(shares, shares)`` over all products. Rows add up to the fitted totals."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((len(types), len(types)))
-        for batch in batches:
-            rows = batch["types"].value_parent_indices().to_numpy()
-            columns = pc.index_in(batch["types"].flatten(), types).to_numpy()
-            shares = np.zeros((batch.num_rows, len(types)))
-            shares[rows, columns] = factors[columns]
-            shares /= shares.sum(axis=1, keepdims=True)
-            products += (shares.T * batch["rate"].to_numpy()) @ shares
-        cells = np.flatnonzero(products)
-        yield pa.record_batch({"cell": cells, "value": products.flat[cells]})
-
-    partials = type_sets.mapInArrow(partial_sums, "cell BIGINT, value DOUBLE")
-    sums = partials.groupBy("cell").agg(F.expr("sum(value) AS value")).toArrow()
-    matrix = np.zeros((len(types), len(types)))
-    matrix.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return matrix
-
-
-def _newton_step(share_products: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The change of the log factors. Only ratios matter, so one per connected set stays put."""
-    links = share_products - np.diag(np.diag(share_products))
-    curvature = np.diag(links.sum(axis=1)) - links
-    shortfall = wanted - share_products.sum(axis=1)
-    free = _least_connected_index(links > 0) != np.arange(len(wanted))
-    step = np.zeros(len(wanted))
-    step[free] = np.linalg.solve(curvature[np.ix_(free, free)], shortfall[free])
-    return step
-
-
-def _least_connected_index(adjacent: np.ndarray) -> np.ndarray:
-    size = len(adjacent)
-    labels = np.arange(size)
-    while True:
-        lowered = np.minimum(labels, np.where(adjacent, labels, size).min(axis=1, initial=size))
-        if np.array_equal(lowered, labels):
-            return labels
-        labels = lowered
+
+
+class _Sets(NamedTuple):
+    """A batch of type sets. All arrays but ``starts`` have one entry per type of each set."""
+
+    starts: np.ndarray
+    owner: np.ndarray
+    type: np.ndarray
+    share: np.ndarray
+    fitted: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, names: pa.Array, logs: np.ndarray) -> _Sets:
+        owner = batch["types"].value_parent_indices().to_numpy()
+        types = pc.index_in(batch["types"].flatten(), names).to_numpy()
+        starts = np.searchsorted(owner, np.arange(batch.num_rows))
+        factors = np.exp(logs[types] - np.maximum.reduceat(logs[types], starts)[owner])
+        shares = factors / np.add.reduceat(factors, starts)[owner]
+        return cls(starts, owner, types, shares, batch["rate"].to_numpy()[owner] * shares)
+
+    def links(self) -> dict[str, np.ndarray]:
+        """Each type's fitted rate, and the curvature that ties it to its set's largest type."""
+        hub = self._hubs()
+        strength = self.fitted * (1 - self.share) * (hub != self.type)
+        return {"type": self.type, "hub": hub, "fitted": self.fitted, "strength": strength}
+
+    def response(self, step: np.ndarray) -> dict[str, np.ndarray]:
+        """How fast each fitted rate changes along ``step``."""
+        relative = step[self.type] - step[self._hubs()]
+        mean = np.add.reduceat(self.share * relative, self.starts)
+        return {"type": self.type, "change": self.fitted * (relative - mean[self.owner])}
+
+    def reach(self, step: np.ndarray) -> dict[str, np.ndarray]:
+        """A bound on how much ``step`` changes the logarithm of any fitted rate."""
+        high, low = (end.reduceat(step[self.type], self.starts) for end in (np.maximum, np.minimum))
+        return {"reach": (high - low).max(keepdims=True)}
+
+    def _hubs(self) -> np.ndarray:
+        return self.type[np.lexsort((-self.share, self.owner))[self.starts]][self.owner]
+
+
+class _Fit:
+    """Newton's method on the log factors of ``types``, which lists each one's ``target`` total."""
+
+    def __init__(self, type_sets: DataFrame, types: pa.Table) -> None:
+        share_package(type_sets.sparkSession)
+        self._type_sets, self._names = type_sets, types["issue_type"].combine_chunks()
+        self._targets = types["target"].to_numpy()
+        self._logs = np.log(self._targets / types["row_count"].to_numpy())
+
+    def solve(self) -> np.ndarray:
+        for _ in range(_NEWTON_STEPS):
+            shortfall, precondition = self._linearise()
+            step = _conjugate_gradients(self._curvature, shortfall, precondition, 1e-2)
+            reaches = self._sweep(partial(_Sets.reach, step=step), "reach DOUBLE").toArrow()
+            reach = pc.max(reaches["reach"]).as_py() or 0
+            # A long step that is shortened by this much is sure to raise the likelihood.
+            self._logs = self._logs + step * (math.log1p(reach) / reach if reach else 1)
+            if reach < TOLERANCE:
+                return self._logs
+        raise ArithmeticError(f"the base rates did not settle in {_NEWTON_STEPS} steps")
+
+    def _linearise(self) -> tuple[np.ndarray, LinearMap]:
+        """What each type lacks of its target, and a solver for the sparse sketch of the curvature.
+
+        A type's weaker links are lumped together, as one link to a hub that never moves.
+        """
+        strongest = Window.partitionBy("type").orderBy(F.desc("strength"), "hub")
+        sums = [F.sum(name).alias(name) for name in ("fitted", "strength")]
+        is_kept = F.row_number().over(strongest) <= _LINKS_PER_TYPE
+        links = (
+            self._sweep(_Sets.links, "type INT, hub INT, fitted DOUBLE, strength DOUBLE")
+            .groupBy("type", "hub")
+            .agg(*sums)
+            .withColumn("hub", F.when(is_kept, F.col("hub")).otherwise(len(self._logs)))
+            .groupBy("type", "hub")
+            .agg(*sums)
+        )
+        types, hubs, fitted, strengths = (column.to_numpy() for column in links.toArrow().columns)
+        ridge = _RIDGE * self._targets
+        diagonal = self._per_type(types, strengths) + self._per_type(hubs, strengths) + ridge
+
+        def sketch(step: np.ndarray) -> np.ndarray:
+            flows = strengths * (step[types] - np.append(step, 0)[hubs])
+            return self._per_type(types, flows) - self._per_type(hubs, flows) + ridge * step
+
+        def precondition(residual: np.ndarray) -> np.ndarray:
+            return _conjugate_gradients(sketch, residual, lambda rest: rest / diagonal, 1e-7)
+
+        return self._targets - self._per_type(types, fitted), precondition
+
+    def _curvature(self, step: np.ndarray) -> np.ndarray:
+        responses = self._sweep(partial(_Sets.response, step=step), "type INT, change DOUBLE")
+        sums = responses.groupBy("type").sum("change").toArrow().columns
+        return self._per_type(*(c.to_numpy() for c in sums)) + _RIDGE * self._targets * step
+
+    def _per_type(self, types: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.bincount(types, values, len(self._logs) + 1)[:-1]
+
+    def _sweep(self, compute: Callable[[_Sets], dict], schema: str) -> DataFrame:
+        names, logs = self._names, self._logs
+        return self._type_sets.mapInArrow(
+            lambda batches: (pa.record_batch(compute(_Sets.of(b, names, logs))) for b in batches),
+            schema,
+        )
+
+
+def _conjugate_gradients(
+    apply: LinearMap, wanted: np.ndarray, precondition: LinearMap, tolerance: float
+) -> np.ndarray:
+    """Solve ``apply(x) = wanted`` until the preconditioned residual has shrunk by ``tolerance``."""
+    solution, residual, direction = np.zeros(len(wanted)), wanted, precondition(wanted)
+    first = energy = residual @ direction
+    while energy > tolerance**2 * first:
+        response = apply(direction)
+        length = energy / (direction @ response)
+        solution, residual = solution + length * direction, residual - length * response
+        advice = precondition(residual)
+        energy, previous = residual @ advice, energy
+        direction = advice + energy / previous * direction
+    return solution

@@ -7,17 +7,18 @@ from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions.arrays import median, timeline, total
-from spikewatch.functions.months import first_day, trailing_months
+from spikewatch.functions.arrays import median, total
+from spikewatch.functions.months import first_day, month_index
 from spikewatch.operators.scoring import keyed, sum_column, window_sums
+from spikewatch.session import shuffle_partitions
 from spikewatch.settings import SERIES, WHOLE_MONTH
 from spikewatch.sources.scratch import materialize
 
 LOOKBACK_MONTHS = 12
-TRAINING_MONTHS = 6
+HALF_LIFE_MONTHS = 6
 
 _MEAN_MONTH_DAYS = 30.44
 # A series' own split between early and late days takes over once it has this many early issues.
@@ -26,11 +27,13 @@ _PRIOR_ISSUES = 5
 _UNTRAINED = {"pace": 1.0, "usual": 0.0, "surplus": 0.0, "shortfall": 0.0}
 
 
-def month_end_forecast(daily: DataFrame, as_of: date, keys: Sequence[str] = SERIES) -> DataFrame:
+def month_end_forecast(
+    daily: DataFrame, as_of: date, keys: Sequence[str] = SERIES, half_life: float = HALF_LIFE_MONTHS
+) -> DataFrame:
     """Each series' ``mtd_count`` on ``as_of``, its ``predicted_total`` and the ``actual_total``.
 
-    The rest of the month is a weighted sum of four estimates, with weights learnt from all series'
-    previous months:
+    The rest of the month is a weighted sum of four estimates, with weights learnt from all earlier
+    months of all series. A month counts half as much for every ``half_life`` months of its age.
 
     * ``pace``: the count so far, scaled by how the series usually splits its month;
     * ``usual``: its median for the rest of a month, unless it has fallen silent;
@@ -42,9 +45,9 @@ def month_end_forecast(daily: DataFrame, as_of: date, keys: Sequence[str] = SERI
     if as_of.day > 28:
         raise ValueError(f"a forecast needs an as-of day that every month has: {as_of}")
     examples = materialize(_examples(keyed(daily, keys), as_of, keys), "forecast-examples")
-    weights = _fit(examples.where("NOT is_target"))
+    weights = _fit(examples.where("age > 0"), half_life)
     rest = " + ".join(f"{weight!r}D * {name}" for name, weight in weights.items())
-    return examples.where("is_target").select(
+    return examples.where("age = 0").select(
         *keys,
         "mtd_count",
         "actual_total",
@@ -53,32 +56,41 @@ def month_end_forecast(daily: DataFrame, as_of: date, keys: Sequence[str] = SERI
 
 
 def _examples(daily: DataFrame, as_of: date, keys: Sequence[str]) -> DataFrame:
-    """The features of every series for each training month and for the target month."""
-    months = trailing_months(as_of, LOOKBACK_MONTHS + TRAINING_MONTHS + 1)
+    """The features of every series for the target month, of ``age`` 0, and all earlier months.
+
+    A month without rows that follows another has only zero features, and so teaches nothing.
+    """
+    target = month_index(as_of)
     usual_days_left = _MEAN_MONTH_DAYS - as_of.day
-    days_left = F.dayofmonth(F.last_day(first_day(f"({months[0]} + position)"))) - as_of.day
+    days_left = F.dayofmonth(F.last_day(first_day("month_no"))) - as_of.day
     prior_late = _PRIOR_ISSUES * usual_days_left / as_of.day
     late_per_early = f"""(greatest({total("past_late")}, 0) + {prior_late!r}D)
                          / (greatest({total("past_early")}, 0) + {_PRIOR_ISSUES})"""
-    is_active = "mtd_count > 0 OR early[position - 1] + late[position - 1] > 0"
+    is_active = "mtd_count > 0 OR past_early[0] + past_late[0] > 0"
     usual_late = f"IF({is_active}, greatest({median('past_late', LOOKBACK_MONTHS)}, 0), 0)"
-    lookback = f"position - {LOOKBACK_MONTHS - 1}, {LOOKBACK_MONTHS}"
+    following = f"transform(map_keys(early), month -> least(month + 1, {target}))"
+    months = f"array_union(array_append(map_keys(early), {target}), {following})"
+
+    def past(counts: str) -> Column:
+        earlier = (f"{counts}[month_no - {back + 1}]" for back in range(LOOKBACK_MONTHS))
+        return F.array(*(F.expr(f"coalesce({count}, 0)") for count in earlier))
+
     return (
-        _early_and_late(daily, keys, months, as_of.day)
-        .selectExpr("*", f"explode(sequence({LOOKBACK_MONTHS}, {len(months) - 1})) AS position")
+        _early_and_late(daily, keys, range(target + 1), as_of.day)
+        .selectExpr("*", f"explode({months}) AS month_no")
         .withColumns(
             {
                 "span": days_left / usual_days_left,
-                "mtd_count": F.expr("early[position]"),
-                "past_early": F.expr(f"slice(early, {lookback})"),
-                "past_late": F.expr(f"slice(late, {lookback})"),
+                "mtd_count": F.expr("coalesce(early[month_no], 0)"),
+                "past_early": past("early"),
+                "past_late": past("late"),
             }
         )
         .select(
             *keys,
             "mtd_count",
-            F.expr("mtd_count + late[position] AS actual_total"),
-            F.expr(f"position = {len(months) - 1} AS is_target"),
+            F.expr("mtd_count + coalesce(late[month_no], 0) AS actual_total"),
+            F.expr(f"{target} - month_no AS age"),
             F.expr(f"span * greatest(mtd_count, 0) * {late_per_early} AS pace"),
             F.expr(f"span * {usual_late} AS usual"),
         )
@@ -91,20 +103,25 @@ def _examples(daily: DataFrame, as_of: date, keys: Sequence[str]) -> DataFrame:
 
 
 def _early_and_late(daily: DataFrame, keys: Sequence[str], months: range, day: int) -> DataFrame:
-    """Each series' counts up to ``day`` and after it, as two arrays over ``months``."""
+    """Each series' counts up to ``day`` and after it, as two maps over its months with rows."""
     early, whole = sum_column(day), sum_column(WHOLE_MONTH)
-    series = window_sums(daily, keys, months, [day, WHOLE_MONTH]).repartition(*keys).groupBy(*keys)
-    return series.agg(
-        F.expr(timeline(early, "month_no", months)).alias("early"),
-        F.expr(timeline(f"{whole} - {early}", "month_no", months)).alias("late"),
-    )
+    sums = window_sums(daily, keys, months, [day, WHOLE_MONTH])
+    series = sums.repartition(shuffle_partitions(daily.sparkSession), *keys).groupBy(*keys)
+
+    def by_month(count: str) -> Column:
+        entries = f"collect_list(struct(month_no, {count})) FILTER (WHERE month_no IS NOT NULL)"
+        return F.map_from_entries(F.expr(entries))
+
+    return series.agg(by_month(early).alias("early"), by_month(f"{whole} - {early}").alias("late"))
 
 
-def _fit(examples: DataFrame) -> dict[str, float]:
+def _fit(examples: DataFrame, half_life: float) -> dict[str, float]:
     """Weighted least squares in one pass. Counts vary about as much as they are large."""
     names = list(_UNTRAINED)
     training = examples.where("pace > 0 OR usual > 0").selectExpr(
-        *names, "double(actual_total - mtd_count) AS label", "1 / (2 + pace + usual) AS weight"
+        *names,
+        "double(actual_total - mtd_count) AS label",
+        f"pow(0.5, age / {half_life!r}) / (2 + pace + usual) AS weight",
     )
     if not training.selectExpr("min(label) < max(label)").first()[0]:
         return _UNTRAINED

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -44,9 +45,9 @@ def _column(frame, name: str) -> dict:
     return {key: row[name] for key, row in by_key(frame, "product", "issue_type").items()}
 
 
-def _fit(spark, observed: dict[tuple[str, str], int], **options) -> dict:
+def _fit(spark, observed: dict[tuple[str, str], int]) -> dict:
     daily = daily_frame(spark, [(AS_OF, *key, count) for key, count in observed.items()])
-    return _column(base_rates.fit_base_rates(daily, AS_OF, AS_OF, **options), "fitted_rate")
+    return _column(base_rates.fit_base_rates(daily, AS_OF, AS_OF), "fitted_rate")
 
 
 def test_base_rate_fit(spark, tables):
@@ -66,10 +67,24 @@ def test_base_rates_of_a_barely_connected_chain_and_an_island(spark):
     assert _fit(spark, observed) == pytest.approx(observed, rel=1e-5)
 
 
-def test_base_rates_with_more_issue_types_than_newton_takes(spark):
+def test_base_rates_of_over_a_thousand_weakly_connected_types(spark):
+    # Single series chain full tables together. Each fits its own margins, as if it stood alone.
+    observed, expected = {}, {}
+    for n in range(400):
+        table = 1000 * np.random.default_rng(n).integers(1, 100, (3, 3))
+        fitted = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
+        for (product, kind), count in np.ndenumerate(table):
+            key = (f"p{n}.{product}", f"t{n}.{kind}")
+            observed[key], expected[key] = int(count), fitted[product, kind]
+        observed[f"p{n}.0", f"t{n + 1}.1"] = expected[f"p{n}.0", f"t{n + 1}.1"] = 1 + n % 5
+    assert _fit(spark, observed) == pytest.approx(expected, rel=1e-5)
+
+
+def test_base_rates_of_types_with_many_links(spark):
     observed = {(f"p{p}", f"t{t}"): 5 + p * t % 7 for p in range(6) for t in range(5) if p != t}
-    fitted = _fit(spark, observed, max_newton_types=4)
-    assert fitted == pytest.approx(_proportional_fit(observed), rel=1e-5)
+    for n, kinds in enumerate(combinations(range(30), 2)):
+        observed |= {(f"pair{n}", f"t{kind}"): 1 + n * kind % 23 for kind in kinds}
+    assert _fit(spark, observed) == pytest.approx(_proportional_fit(observed), rel=1e-5)
 
 
 def test_the_forecast_beats_the_plain_projection(spark, medium_tables):
@@ -91,6 +106,16 @@ def test_the_forecast_covers_every_series_and_sees_nothing_after_its_day(spark,
     assert blind.items() < _column(rows, "predicted_total").items()
 
 
+def test_the_forecast_learns_from_months_long_past(spark):
+    def predicted(late_count: int) -> float:
+        early = monthly_rows("retired", range(10, 22), newest=JULY - 40)
+        late = [(day.replace(day=20), *key, late_count + n) for day, *key, n in early]
+        daily = daily_frame(spark, [*early, *late, *monthly_rows("new", [28])])
+        return _column(forecast.month_end_forecast(daily, MID_JULY), "predicted_total")["new", "x"]
+
+    assert predicted(late_count=200) != pytest.approx(predicted(late_count=0), rel=0.01)
+
+
 def test_a_forecast_without_history_keeps_up_the_pace(spark):
     daily = daily_frame(spark, monthly_rows("new", [28]))
     assert forecast.month_end_forecast(daily, MID_JULY).first().predicted_total == pytest.approx(62)
