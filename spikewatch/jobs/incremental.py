@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from spikewatch.functions.keys import all_known
 from spikewatch.functions.months import month_partition
 from spikewatch.jobs.ingest import ingest_lines
+from spikewatch.operators.joins import lookup_join
 from spikewatch.operators.warehouse import combine_facts, monthly_facts, stage_daily
 from spikewatch.settings import SERIES
 from spikewatch.sources import schemas
 from spikewatch.sources.folders import child
+from spikewatch.sources.logged_table import LoggedTable
 from spikewatch.sources.merge_table import MergeTable
+from spikewatch.sources.scratch import cached
+from spikewatch.sources.tables import read_stored, write_table
 
 _DAY = ["issue_date", *SERIES]
+_FILE = ["file_name", "received_at"]
+_APPLIED_FILES = "file_name STRING, received_at TIMESTAMP_NTZ, row_count BIGINT, load BIGINT"
 _RESTATED_TOTALS = (
     "issue_date DATE, product STRING, issue_type STRING, issue_count BIGINT, previous_count BIGINT,"
     " file_name STRING, outcome STRING, received_at TIMESTAMP_NTZ"
@@ -48,11 +54,11 @@ def merge_facts(load: DataFrame, load_id: str, output: str) -> None:
     facts_table(load.sparkSession, output).merge(load_id, facts)
 
 
-def restated_totals_table(spark: SparkSession, output: str) -> MergeTable:
+def restated_totals_table(spark: SparkSession, output: str) -> LoggedTable:
     """``output/restated_totals``: each series' daily totals, and the files that restated them."""
     path = child(output, "restated_totals")
     partition = month_partition("issue_date")
-    return MergeTable(spark, path, _RESTATED_TOTALS, "period", partition, _newest_wins)
+    return LoggedTable(MergeTable(spark, path, _RESTATED_TOTALS, "period", partition, _newest_wins))
 
 
 def start_restated_totals(daily: DataFrame, output: str) -> None:
@@ -71,24 +77,41 @@ def start_restated_totals(daily: DataFrame, output: str) -> None:
 def upsert_restatements(lines: DataFrame, output: str) -> None:
     """Replace stored totals by those of newer CSV files, in whatever order the files are passed.
 
-    ``lines`` holds whole files, as ``file_name``, ``received_at`` and ``csv_line``. The lines are
-    kept below ``output/restatements``, the unreadable ones in a quarantine. Each total remembers
-    its file, so passing an old file again changes nothing.
+    ``lines`` holds whole files, as ``file_name``, ``received_at`` and ``csv_line``; the first two
+    identify a file. Files that have been applied are skipped, so passing them again changes
+    nothing. The others make up the next numbered load, whose lines are kept below
+    ``output/restatements``, the unreadable ones in a quarantine. A load that was cut short is
+    replaced by the next call.
     """
-    load_id = f"restatement-{uuid.uuid4().hex}"
-    records = ingest_lines(lines, child(output, "restatements", load_id)).daily
-    newest = (
+    spark, ledger = lines.sparkSession, child(output, "restated_files")
+    table = restated_totals_table(spark, output)
+    load = next(number for number in count() if not table.has_load(f"restatement-{number}"))
+    applied = read_stored(spark, ledger, _APPLIED_FILES).where(f"load < {load}")
+    offered = lines.groupBy(*_FILE).agg(F.expr("count(*) AS row_count"))
+    with cached(offered.join(applied, _FILE, "left_anti")) as unapplied:
+        if unapplied.isEmpty():
+            return
+        files = write_table(unapplied, child(ledger, f"load={load}"))
+    fresh = lookup_join(lines, files.select(*_FILE), _FILE, "inner", key_counts=files)
+    records = ingest_lines(fresh, child(output, "restatements", f"load={load}")).daily
+    totals = (
         records.where(all_known(schemas.DAILY_COLUMNS))
-        .groupBy(*_DAY, "received_at", "file_name")
+        .groupBy(*_DAY, *_FILE)
         .agg(F.expr("sum(issue_count) AS issue_count"))
-        .groupBy(*_DAY)
+    )
+    table.merge(f"restatement-{load}", _newest_totals(totals))
+
+
+def _newest_totals(restated: DataFrame) -> DataFrame:
+    """Each day's total from the newest file, as a row that no stored total has met yet."""
+    return (
+        restated.groupBy(*_DAY)
         .agg(F.expr("max(struct(received_at, file_name, issue_count)) AS newest"))
         .selectExpr(*_DAY, "newest.*", "bigint(NULL) AS previous_count", "'inserted' AS outcome")
     )
-    restated_totals_table(lines.sparkSession, output).merge(load_id, newest)
 
 
-def _newest_wins(stored: DataFrame, load: DataFrame) -> DataFrame:
+def _newest_wins(stored: DataFrame, loads: DataFrame) -> DataFrame:
     """A total without a file has a null ``received_at``, which is older than any file."""
     newest = """greatest(struct(stored.received_at, stored.file_name, stored.issue_count),
                          struct(load.received_at, load.file_name, load.issue_count))"""
@@ -97,11 +120,7 @@ def _newest_wins(stored: DataFrame, load: DataFrame) -> DataFrame:
                       ELSE 'kept' END"""
     return (
         stored.alias("stored")
-        .join(load.alias("load"), _DAY, "full")
-        .selectExpr(
-            *_DAY,
-            f"{newest} AS newest",
-            "coalesce(stored.previous_count, load.previous_count) AS previous_count",
-        )
+        .join(_newest_totals(loads).alias("load"), _DAY, "full")
+        .selectExpr(*_DAY, f"{newest} AS newest", "stored.previous_count")
         .selectExpr(*_DAY, "newest.*", "previous_count", f"{outcome} AS outcome")
     )

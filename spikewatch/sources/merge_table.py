@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,12 @@ _OPENED = "_merge/opened"
 _APPLIED = "_merge/applied"
 
 
+def check_load_id(load_id: str) -> None:
+    """Refuse a load id that can't serve as a file name."""
+    if not _LOAD_ID.fullmatch(load_id):
+        raise ValueError(f"a load id consists of letters, digits, '-' and '_': {load_id!r}")
+
+
 @dataclass(frozen=True, eq=False)
 class MergeTable:
     """A table that takes named loads, rewriting only the partitions that a load touches.
@@ -36,6 +42,7 @@ class MergeTable:
         partition_name: The name of the partition column.
         partition: A non-null integer derived from a row's key, with a bounded number of values.
         combine: Turns the stored rows of the touched partitions and a load into their new rows.
+        sort_by: Columns by which each file is sorted, so that filters on them skip pages.
     """
 
     spark: SparkSession
@@ -44,27 +51,31 @@ class MergeTable:
     partition_name: str
     partition: Column
     combine: Callable[[DataFrame, DataFrame], DataFrame]
+    sort_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The stored rows. A load that is staged but not yet in place is seen in full."""
-        partitions = self._partitions(self.path) if self._marked(_OPENED) else {}
+        partitions = self._partitions(self.path) if self.is_open() else {}
         if self._pending():
             partitions |= self._partitions(self._inside(_STAGING))
         return self._rows_in(list(partitions.values()))
 
+    def is_open(self) -> bool:
+        """Whether the table has had its first load."""
+        return self._marked(_OPENED) is not None
+
     def has_load(self, load_id: str) -> bool:
         """Whether :meth:`read` includes the load of this name."""
         return any(self._is_marked(state, load_id) for state in (_OPENED, _STAGED, _APPLIED))
 
     def merge(self, load_id: str, changes: DataFrame) -> None:
         """Merge ``changes``, one row per key, unless the table has a load of this name already."""
-        if not _LOAD_ID.fullmatch(load_id):
-            raise ValueError(f"a load id consists of letters, digits, '-' and '_': {load_id!r}")
+        check_load_id(load_id)
         if unfinished := self._pending():
             self._publish(unfinished)
         if self.has_load(load_id):
             return
-        if not self._marked(_OPENED):
+        if not self.is_open():
             self._write(changes, self.path)
             self._mark(_OPENED, load_id)
             return
@@ -81,11 +92,13 @@ class MergeTable:
     def _write(self, rows: DataFrame, path: str) -> None:
         """Rebalancing gives few files of even size, and splits a large partition among tasks."""
         name = self.partition_name
-        replace_table(rows.withColumn(name, self.partition).hint("rebalance", name), path, [name])
+        balanced = rows.withColumn(name, self.partition).hint("rebalance", name)
+        replace_table(balanced.sortWithinPartitions(name, *self.sort_by), path, [name])
 
     def _publish(self, load_id: str) -> None:
         reader = self.spark.read.schema(f"{self.schema}, {self.partition_name} INT")
-        replace_partitions(reader.parquet(self._inside(_STAGING)), self.path, self.partition_name)
+        staged, name = reader.parquet(self._inside(_STAGING)), self.partition_name
+        replace_partitions(staged.sortWithinPartitions(name, *self.sort_by), self.path, name)
         self._mark(_APPLIED, load_id)
 
     def _partitions(self, folder: str) -> dict[int, str]:

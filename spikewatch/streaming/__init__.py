@@ -6,6 +6,6 @@ arrived and stops; given an ``interval`` such as ``"5 minutes"``, it keeps runni
 with the same settings resumes where it stopped.
 
 No row is ever too late to count, so no watermark could bound a state store. State that grows with
-the catalogue therefore lives in the partitioned tables themselves, and each micro-batch is merged
-into them exactly once under its batch number.
+the catalogue therefore lives in the tables themselves, and each micro-batch is merged into them, or
+added to their logs, exactly once under its batch number.
 """

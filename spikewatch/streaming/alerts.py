@@ -14,17 +14,18 @@ from spikewatch.operators.joins import lookup_join
 from spikewatch.operators.ordering import running_total
 from spikewatch.settings import SERIES, STANDARD, MonitorSettings
 from spikewatch.sources import folders
-from spikewatch.sources.merge_table import MergeTable
 from spikewatch.sources.scratch import cached
 from spikewatch.sources.tables import read_stored, replace_table, write_table
 from spikewatch.streaming.runner import batch_folder, load_id, run_stream, stream_folder
+from spikewatch.streaming.state import latest, of_series, series_table
 
 _COUNTER = [*SERIES, "window_days"]
-_RUNNING_COUNTS = "product STRING, issue_type STRING, window_days BIGINT, count_so_far BIGINT"
-_ALERTS = (
-    "product STRING, issue_type STRING, window_days BIGINT, alerted_at TIMESTAMP_NTZ,"
-    " running_count BIGINT, z_score DOUBLE, batch_id BIGINT"
-)
+_BASELINE = ["hist_months", "hist_total", "hist_spread"]
+_FINDING = ["alerted_at", "running_count", "z_score"]
+_KEY = "product STRING, issue_type STRING, window_days BIGINT"
+_RUNNING_COUNTS = f"{_KEY}, count_so_far BIGINT, counted_until TIMESTAMP_NTZ"
+_STEPS = f"{_KEY}, loaded_at TIMESTAMP_NTZ, added BIGINT, batch_id BIGINT"
+_ALERTS = f"{_KEY}, alerted_at TIMESTAMP_NTZ, running_count BIGINT, z_score DOUBLE, batch_id BIGINT"
 
 
 def raise_first_alerts(
@@ -38,40 +39,45 @@ def raise_first_alerts(
     """Append to ``first_alerts/<month>/alerts`` when a running count first becomes a spike.
 
     The baselines are taken from the batch table ``history`` on the first start, and then stay
-    fixed. Batches must come in ``loaded_at`` order. Within a batch the rows of each ``loaded_at``
-    are one step, so an alert names the exact step however large the batch is. A series and window
-    is alerted once; later corrections don't withdraw it.
+    fixed. The rows of each ``loaded_at`` are one step, and the alerts are those of taking all steps
+    in that order, however the rows are batched. A series and window is alerted once; negative
+    counts that are loaded later don't withdraw it.
+
+    Rows may also arrive out of load order. A count that gets a step at or before its latest one is
+    replayed from its stored steps. Only if that changes its alert is a correction appended, with a
+    null ``alerted_at`` if there should have been none. The result holds the alerts as corrected.
     """
     spark, folder = daily.sparkSession, stream_folder(output, "first_alerts", f"{month:%Y-%m}")
-    alerts = folders.child(folder, "alerts")
+    alerts, ledger = folders.child(folder, "alerts"), folders.child(folder, "steps")
     baselines = _fixed_baselines(history, folders.child(folder, "baselines"), month, settings)
-    counts = MergeTable(
-        spark,
-        folders.child(folder, "running_counts"),
-        _RUNNING_COUNTS,
-        "days",
-        F.expr("int(window_days)"),
-        _add_counts,
-    )
+    counts = series_table(spark, folders.child(folder, "running_counts"), _RUNNING_COUNTS, _add_up)
 
     def append_alerts(steps: DataFrame, totals: DataFrame, batch_id: int) -> None:
-        raised = read_stored(spark, alerts, _ALERTS).where(f"batch_id < {batch_id}")
-        unalerted = baselines.join(raised, _COUNTER, "left_anti")
-        watched = unalerted.join(counts.read(), _COUNTER, "left").fillna({"count_so_far": 0})
-        with cached(_within_reach(totals, watched, settings)) as candidates:
-            new_alerts = _first_spikes(steps, candidates, settings)
-            replace_table(new_alerts, batch_folder(alerts, batch_id))
+        earlier, touched = f"batch_id < {batch_id}", of_series(totals)
+        raised = _standing(touched(read_stored(spark, alerts, _ALERTS).where(earlier)))
+        known = totals.join(baselines, _COUNTER).join(counts.read(touched), _COUNTER, "left")
+        with cached(known.join(raised, _COUNTER, "left")) as counters:
+            is_late = F.expr("(first_step <= counted_until) IS TRUE")
+            watched = counters.where(~is_late & F.isnull("alerted_at")).fillna({"count_so_far": 0})
+            news = _first_spikes(steps, _within_reach(watched, settings), settings)
+            if not (late := counters.where(is_late)).isEmpty():
+                past = touched(read_stored(spark, ledger, _STEPS).where(earlier)).drop("batch_id")
+                news = news.unionByName(_corrections(past.unionByName(steps), late, settings))
+            replace_table(news, batch_folder(alerts, batch_id))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(_steps(batch, settings)) as steps, cached(_totals(steps)) as totals:
-            # Alerts are written before the counts move on, so a retry finds the same ones again.
-            if not counts.has_load(load_id(batch_id)):
-                append_alerts(steps, totals, batch_id)
-            counts.merge(load_id(batch_id), totals.selectExpr(*_COUNTER, "added AS count_so_far"))
+        # The counts move on last, so a retry either finds the same alerts again or has none to add.
+        if counts.has_load(load_id(batch_id)):
+            return
+        steps = write_table(_steps(batch, settings), batch_folder(ledger, batch_id))
+        with cached(_totals(steps)) as totals:
+            append_alerts(steps, totals, batch_id)
+            moved = ("added AS count_so_far", "last_step AS counted_until")
+            counts.merge(load_id(batch_id), totals.selectExpr(*_COUNTER, *moved))
 
     in_month = filter_mtd_window(scoring.keyed(daily, SERIES), month, max(settings.windows))
     run_stream(in_month, store, folder, interval)
-    return read_stored(spark, alerts, _ALERTS).drop("batch_id")
+    return _standing(read_stored(spark, alerts, _ALERTS))
 
 
 def _fixed_baselines(
@@ -83,7 +89,7 @@ def _fixed_baselines(
     baselines = (
         scoring.score_month(rows, month_index(month), settings.windows, settings)
         .where("hist_spread > 0")
-        .select(*_COUNTER, "hist_months", "hist_total", "hist_spread")
+        .select(*_COUNTER, *_BASELINE)
     )
     if folders.is_complete(history.sparkSession, path):
         return history.sparkSession.read.schema(baselines.schema).parquet(path)
@@ -103,22 +109,26 @@ def _steps(batch: DataFrame, settings: MonitorSettings) -> DataFrame:
 
 
 def _totals(steps: DataFrame) -> DataFrame:
-    counters = steps.groupBy(*_COUNTER)
-    return counters.agg(F.expr("sum(added) AS added"), F.expr("sum(greatest(added, 0)) AS rise"))
+    return steps.groupBy(*_COUNTER).agg(
+        F.expr("sum(added) AS added"),
+        F.expr("sum(greatest(added, 0)) AS rise"),
+        F.expr("min(loaded_at) AS first_step"),
+        F.expr("max(loaded_at) AS last_step"),
+    )
 
 
-def _within_reach(totals: DataFrame, watched: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """The counts that would spike if the batch held no corrections. No other needs its steps."""
-    highest = F.expr("count_so_far + rise")
-    at_most = totals.join(watched, _COUNTER).withColumn("current_count", highest)
-    scores = scoring.with_z_scores(at_most, settings.threshold)
-    return scores.where("is_spike").select(watched.columns)
+def _within_reach(watched: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """The counts that would spike if the batch held no negative rows. No other needs its steps."""
+    at_most = watched.withColumn("current_count", F.expr("count_so_far + rise"))
+    return scoring.with_z_scores(at_most, settings.threshold).where("is_spike")
 
 
-def _first_spikes(steps: DataFrame, candidates: DataFrame, settings: MonitorSettings) -> DataFrame:
-    followed = lookup_join(steps, candidates, _COUNTER, "inner")
-    in_batch = running_total(followed, _COUNTER, "loaded_at", "added", "in_batch")
-    compared = in_batch.withColumn("current_count", F.expr("count_so_far + in_batch"))
+def _first_spikes(steps: DataFrame, counters: DataFrame, settings: MonitorSettings) -> DataFrame:
+    starts = counters.select(*_COUNTER, *_BASELINE, "count_so_far")
+    step_counts = steps.groupBy(*_COUNTER).agg(F.expr("count(*) AS row_count"))
+    followed = lookup_join(steps, starts, _COUNTER, "inner", step_counts)
+    running = running_total(followed, _COUNTER, "loaded_at", "added", "since")
+    compared = running.withColumn("current_count", F.expr("count_so_far + since"))
     spikes = scoring.with_z_scores(compared, settings.threshold).where("is_spike")
     return spikes.groupBy(*_COUNTER).agg(
         F.expr("min(loaded_at) AS alerted_at"),
@@ -127,6 +137,19 @@ def _first_spikes(steps: DataFrame, candidates: DataFrame, settings: MonitorSett
     )
 
 
-def _add_counts(stored: DataFrame, load: DataFrame) -> DataFrame:
-    counters = stored.unionByName(load).groupBy(*_COUNTER)
-    return counters.agg(F.expr("sum(count_so_far) AS count_so_far"))
+def _corrections(all_steps: DataFrame, late: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """Replay the ``late`` counts from the start of the month, and keep the findings that differ."""
+    replayed = _first_spikes(all_steps, late.withColumn("count_so_far", F.lit(0)), settings)
+    before = late.select(*_COUNTER, F.struct(*_FINDING).alias("before"))
+    compared = before.join(replayed, _COUNTER, "left")
+    return compared.where(F.col("before") != F.struct(*_FINDING)).drop("before")
+
+
+def _standing(alerts: DataFrame) -> DataFrame:
+    return latest(alerts, _COUNTER).where("alerted_at IS NOT NULL").drop("batch_id")
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_COUNTER).agg(
+        F.expr("sum(count_so_far) AS count_so_far"), F.expr("max(counted_until) AS counted_until")
+    )

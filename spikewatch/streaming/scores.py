@@ -7,17 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions.keys import same_keys
 from spikewatch.functions.months import trailing_months
 from spikewatch.operators import scoring
 from spikewatch.operators.triage import with_severity
 from spikewatch.settings import SERIES, STANDARD, MonitorSettings
 from spikewatch.sources import folders, schemas
-from spikewatch.sources.merge_table import MergeTable
 from spikewatch.sources.scratch import cached
 from spikewatch.streaming.runner import load_id, run_stream, stream_folder
-
-SERIES_BUCKETS = 16
+from spikewatch.streaming.state import latest, of_series, series_table
 
 
 def keep_scores(
@@ -29,43 +26,35 @@ def keep_scores(
 ) -> DataFrame:
     """Keep ``scores/<date>/live_scores``: the monitor's scores with their ``severity``.
 
-    A batch is added to the stored monthly window sums, and only its own series are scored again. A
-    late row for an earlier month thus moves the baseline, and can take a flag back.
+    A batch is added to the stored monthly window sums, and only its own series are scored and
+    written again. A late row for an earlier month thus moves the baseline, and can take a flag
+    back.
     """
     spark, windows = daily.sparkSession, settings.active_windows(as_of)
     months = trailing_months(as_of, settings.history_months + 1)
     folder = stream_folder(output, "scores", as_of.isoformat())
     sum_types = ", ".join(f"{scoring.sum_column(days)} BIGINT" for days in windows)
-    sums = MergeTable(
+    sums = series_table(
         spark,
         folders.child(folder, "window_sums"),
         f"product STRING, issue_type STRING, month_no INT, first_seen DATE, {sum_types}",
-        "months_back",
-        F.expr(f"coalesce({months[-1]} - month_no, -1)"),
-        lambda stored, load: scoring.regroup(stored.unionByName(load), SERIES, windows),
+        lambda rows: scoring.regroup(rows, SERIES, windows),
     )
-    scores = MergeTable(
+    scores = series_table(
         spark,
         folders.child(folder, "live_scores"),
-        f"{schemas.SCORES}, severity STRING",
-        "bucket",
-        F.pmod(F.hash(*SERIES), SERIES_BUCKETS),
-        lambda stored, load: _of_series(stored, load, "left_anti").unionByName(load),
+        f"{schemas.SCORES}, severity STRING, batch_id BIGINT",
+        lambda rows: latest(rows, [*SERIES, "window_days"]),
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(scoring.window_sums(batch, SERIES, months, windows)) as added:
             sums.merge(load_id(batch_id), added)
-            touched = added if batch_id == 0 else _of_series(sums.read(), added, "left_semi")
+            touched = added if batch_id == 0 else sums.read(of_series(added))
             rescored = scoring.score_sums(touched, months[-1], windows, settings)
             graded = with_severity(scoring.published(rescored, SERIES)).drop("color", "emoji")
-            scores.merge(load_id(batch_id), graded)
+            scores.merge(load_id(batch_id), graded.withColumn("batch_id", F.expr(f"{batch_id}L")))
 
     counts = scoring.mute_unkeyed(daily, SERIES).select(*schemas.DAILY_COLUMNS)
     run_stream(counts, store, folder, interval)
-    return scores.read()
-
-
-def _of_series(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    series = others.select(*SERIES).distinct().alias("series")
-    return rows.alias("rows").join(series, same_keys("rows", "series", SERIES), how)
+    return scores.read().drop("batch_id")

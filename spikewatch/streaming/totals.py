@@ -10,6 +10,7 @@ from spikewatch.functions.months import month_partition
 from spikewatch.jobs.incremental import facts_table, merge_facts
 from spikewatch.settings import SERIES
 from spikewatch.sources.folders import child
+from spikewatch.sources.logged_table import LoggedTable
 from spikewatch.sources.merge_table import MergeTable
 from spikewatch.sources.schemas import DAILY_COLUMNS, TABLES
 from spikewatch.sources.tables import read_stored, write_table
@@ -74,10 +75,11 @@ def keep_distinct_totals(daily: DataFrame, output: str, interval: str | None = N
 
     Every distinct row is kept in ``daily/deliveries``. A repeat has the same ``loaded_at`` as its
     original, so a batch is compared only with the earlier batches whose load dates overlap its own.
+    It writes only the totals of its own new rows, to the table's log.
     """
     folder = stream_folder(output, "daily")
     ledger = child(folder, "deliveries")
-    table = MergeTable(
+    months = MergeTable(
         daily.sparkSession,
         child(folder, "totals"),
         _DAILY_TOTALS,
@@ -85,6 +87,7 @@ def keep_distinct_totals(daily: DataFrame, output: str, interval: str | None = N
         month_partition("issue_date"),
         lambda stored, load: _add_days(stored.unionByName(load)),
     )
+    table = LoggedTable(months)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         deliveries = _record_new_deliveries(batch, batch_id, ledger).selectExpr(

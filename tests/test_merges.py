@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spikewatch.jobs import incremental
+from spikewatch.sources import logged_table
 from spikewatch.sources.merge_table import MergeTable
+from spikewatch.sources.tables import read_daily, read_table
 from tests.crashes import stop_before_marker
-from tests.support import by_key, daily_frame
+from tests.support import assert_same_rows, by_key, daily_frame, records
 
 SCHEMA = "id INT, amount BIGINT"
 
@@ -66,6 +68,45 @@ def test_a_half_replaced_table_reads_whole_and_the_next_load_repairs_it(table):
     assert _stored(table) == {1: 101, 2: 6}
 
 
+@pytest.mark.parametrize("moment", ["logged/load-2", "staged/compaction-0", "applied/compaction-0"])
+def test_a_log_is_compacted_exactly_once_wherever_it_is_stopped(spark, table, monkeypatch, moment):
+    monkeypatch.setattr(logged_table, "LOADS_PER_COMPACTION", 2)
+    logged = logged_table.LoggedTable(table)
+
+    def merge_all():
+        for number in range(6):
+            changes = spark.createDataFrame([(1, 10**number), (20 + number, 1)], SCHEMA)
+            logged.merge(f"load-{number}", changes)
+
+    with stop_before_marker(moment):
+        merge_all()
+    assert _stored(logged)[1] == (11 if moment == "logged/load-2" else 111)
+    merge_all()
+    assert _stored(logged) == {1: 111_111, **dict.fromkeys(range(20, 26), 1)}
+    assert spark.read.parquet(table.path).where("id = 1").first().amount == 11_111
+
+
+def test_files_that_are_applied_again_or_after_a_stop_change_nothing(spark, awkward_tables, output):
+    lines = read_table(spark, awkward_tables, "issue_csv_lines")
+
+    def stored(folder: str) -> list[list[dict]]:
+        parts = (f"{folder}/restatements/*/{name}" for name in ("daily", "quarantine"))
+        totals = incremental.restated_totals_table(spark, folder).read()
+        return [records(rows) for rows in (totals, *map(spark.read.parquet, parts))]
+
+    once, roughly = f"{output}/once", f"{output}/roughly"
+    for folder in (once, roughly):
+        incremental.start_restated_totals(read_daily(spark, awkward_tables), folder)
+    incremental.upsert_restatements(lines, once)
+    incremental.upsert_restatements(lines.where("file_name = 'b.csv'"), roughly)
+    with stop_before_marker("logged/restatement-1"):
+        incremental.upsert_restatements(lines.where("file_name = 'a.csv'"), roughly)
+    for _ in range(2):
+        incremental.upsert_restatements(lines, roughly)
+    for actual, expected in zip(stored(roughly), stored(once)):
+        assert_same_rows(actual, expected)
+
+
 def test_a_load_id_must_be_a_plain_name(table):
     with pytest.raises(ValueError, match="load id"):
         _merge(table, "../elsewhere", {1: 1})

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,15 @@ from spikewatch.streaming import alerts, feed, scores, totals
 from spikewatch.streaming.runner import read_stream
 from tests.awkward_tables import write_rows
 from tests.crashes import stop_before_marker
-from tests.support import AS_OF, assert_same_rows, sql_records, table_rows
+from tests.support import (
+    AS_OF,
+    STEADY,
+    assert_same_rows,
+    daily_frame,
+    monthly_rows,
+    sql_records,
+    table_rows,
+)
 
 
 class Landing:
@@ -106,7 +115,7 @@ def test_distinct_totals_when_everything_is_delivered_again(daily, awkward_table
         return totals.keep_distinct_totals(rows, output)
 
     pieces = [daily.rows[::2], daily.rows[::3], daily.rows]
-    stored = _run_roughly(daily, job, output, "staged/batch-1", pieces)
+    stored = _run_roughly(daily, job, output, "logged/batch-1", pieces)
     assert_same_rows(stored, sql_records(awkward_tables, streams_sql.STREAM_DISTINCT_DAILY_TOTALS))
 
 
@@ -120,7 +129,7 @@ def test_live_scores_when_batches_touch_only_some_series(daily, awkward_tables,
         [row for row in later if row["issue_type"] != "Login"],
         [row for row in later if row["issue_type"] == "Login"],
     ]
-    stored = _run_roughly(daily, job, output, "live_scores/_merge/rows/_staged/batch-1", pieces)
+    stored = _run_roughly(daily, job, output, "live_scores/_log/logged/batch-1", pieces)
     assert_same_rows(stored, sql_records(awkward_tables, streams_sql.STREAM_SPIKE_SCORES))
 
 
@@ -133,10 +142,59 @@ def test_first_alerts(spark, daily, awkward_tables, output):
         [row for row in daily.rows if start <= row["loaded_at"] < end]
         for start, end in zip(edges, edges[1:])
     ]
-    stored = _run_roughly(daily, job, output, "staged/batch-1", pieces)
+    stored = _run_roughly(daily, job, output, "logged/batch-1", pieces)
     assert_same_rows(stored, sql_records(awkward_tables, streams_sql.STREAM_FIRST_ALERTS))
 
 
+@pytest.mark.parametrize("order", ["interleaved", "negatives last"])
+def test_first_alerts_from_files_out_of_load_order(spark, daily, awkward_tables, output, order):
+    def job(rows):
+        return alerts.raise_first_alerts(rows, read_daily(spark, awkward_tables), output, AS_OF)
+
+    newest_first = sorted(daily.rows, key=lambda row: row["loaded_at"], reverse=True)
+    negative = [row for row in newest_first if row["issue_count"] == -1]
+    others = [row for row in newest_first if row["issue_count"] != -1]
+    recent = sum(row["loaded_at"] > datetime(2025, 7, 12) for row in others)
+    pieces = None if order == "interleaved" else [others[:recent], others[recent:], negative]
+    stored = _run_roughly(daily, job, output, pieces=pieces)
+    assert_same_rows(stored, sql_records(awkward_tables, streams_sql.STREAM_FIRST_ALERTS))
+
+
+def test_a_late_step_corrects_an_alert_only_if_it_changes_it(spark, daily, output):
+    history = daily_frame(spark, [row for n in "ab" for row in monthly_rows(n, [None, *STEADY])])
+    for hour, counts in [(12, {"a": 15, "b": 15}), (9, {"a": 0, "b": -2})]:
+        rows = ((AS_OF, name, "x", n, datetime(2025, 7, 28, hour)) for name, n in counts.items())
+        daily.deliver([dict(zip(daily.rows[0], row)) for row in rows])
+    standing = alerts.raise_first_alerts(daily.stream(), history, output, AS_OF)
+    assert [(row.product, row.running_count) for row in standing.collect()] == [("a", 15)]
+    appended = spark.read.parquet(f"{output}/streams/first_alerts/2025-07/alerts")
+    entries = appended.select("batch_id", "product", "running_count").collect()
+    assert sorted(map(tuple, entries)) == [(0, "a", 15), (0, "b", 15), (1, "b", None)]
+
+
+@pytest.mark.parametrize(("name", "rows_per_key"), [("scores", 5), ("alerts", 12), ("totals", 2)])
+def test_a_small_batch_writes_only_its_own_keys(
+    spark, tmp_path, medium_tables, output, name, rows_per_key
+):
+    history = read_daily(spark, medium_tables)
+    job = {
+        "scores": lambda rows: scores.keep_scores(rows, output, AS_OF),
+        "alerts": lambda rows: alerts.raise_first_alerts(rows, history, output, AS_OF),
+        "totals": lambda rows: totals.keep_distinct_totals(rows, output),
+    }[name]
+    landing = Landing(spark, tmp_path / "landing", medium_tables, "daily_issues")
+    landing.deliver(landing.rows)
+    job(landing.stream())
+    before = set(Path(output).rglob("part-*"))
+
+    again = [row for row in landing.rows if row["issue_date"] == AS_OF.replace(day=5)][:100]
+    landing.deliver([row | {"loaded_at": datetime(2026, 1, 1)} for row in again])
+    job(landing.stream())
+    after = set(Path(output).rglob("part-*"))
+    written = sum(pq.read_metadata(path).num_rows for path in after - before)
+    assert before < after and 0 < written <= rows_per_key * len(again)
+
+
 def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, daily, output):
     with ThreadPoolExecutor(max_workers=1) as pool:
         running = pool.submit(feed.watch_load_delays, daily.stream(), output, "100 milliseconds")
