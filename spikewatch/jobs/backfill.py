@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spikewatch.operators.replay import mtd_replay
+from spikewatch.functions.months import month_index
+from spikewatch.operators.replay import period_scores, replay_dates
 from spikewatch.settings import STANDARD, MonitorSettings
 from spikewatch.sources import folders, schemas
+from spikewatch.sources.scratch import scratch_tables
 from spikewatch.sources.tables import no_rows, read_stored, replace_partitions, replace_table
 
+DATES_PER_COMMIT = 26
+
 
 def backfill_scores(
     daily: DataFrame,
@@ -19,20 +25,28 @@ def backfill_scores(
     output: str,
     settings: MonitorSettings = STANDARD,
     resume: bool = False,
+    dates_per_commit: int = DATES_PER_COMMIT,
 ) -> DataFrame:
     """Store the scores of each date in ``output/score_history``, and return that whole table.
 
     Every date is one partition, which is moved into place only when it is complete. So running a
     date again replaces its rows and no others, and with ``resume`` the dates that have a partition
     already are skipped. On storage that can't move a folder atomically, rerun without ``resume``.
+
+    The daily rows are scanned once. The dates are then committed a few at a time, so a backfill
+    that is stopped keeps what it has finished.
     """
     spark, path = daily.sparkSession, folders.child(output, "score_history")
     present = set(folders.entry_names(spark, path))
     stored = {day for day in dates if _partition(day) in present}
     wanted = set(dates) - stored if resume else set(dates)
     if wanted:
-        scores = mtd_replay(daily, wanted, settings)
-        replace_partitions(scores.hint("rebalance", "run_date"), path, "run_date")
+        with scratch_tables(spark, "period-scores") as store:
+            periods = store(period_scores(daily, wanted, settings).sortWithinPartitions("month_no"))
+            for days in batched(sorted(wanted), dates_per_commit):
+                needed = F.col("month_no").between(month_index(days[0]), month_index(days[-1]))
+                scores = replay_dates(periods.where(needed), days, settings)
+                replace_partitions(scores.hint("rebalance", "run_date"), path, "run_date")
         _clear_unscored(daily, wanted & stored, path)
     return score_history(spark, output)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +12,22 @@ from spikewatch.functions.keys import all_known
 from spikewatch.jobs.ingest import ingest_csv
 from spikewatch.operators import quality
 from spikewatch.operators.monitor import mtd_analysis, mtd_analysis_of_facts
+from spikewatch.operators.replay import monitor_runs
 from spikewatch.settings import STANDARD, MonitorSettings
 from spikewatch.sources.csv_files import read_scores_csv, write_csv
 from spikewatch.sources.folders import child
+from spikewatch.sources.scratch import cached
 from spikewatch.sources.tables import write_table
 
 
+def scores_root(output: str) -> str:
+    """The folder that holds the scores of all runs."""
+    return child(output, "scores")
+
+
 def scores_folder(output: str, as_of: date) -> str:
     """Where a run date's score CSV lies. Being dated, it can't be taken for another run's."""
-    return child(output, "scores", as_of.isoformat())
+    return child(scores_root(output), as_of.isoformat())
 
 
 def run_monitor(
@@ -32,6 +39,16 @@ def run_monitor(
     return read_scores_csv(daily.sparkSession, folder, settings.keys)
 
 
+def run_monitors(
+    daily: DataFrame, output: str, dates: Collection[date], settings: MonitorSettings = STANDARD
+) -> None:
+    """Do what :func:`run_monitor` does for each of several dates, with one scan for all."""
+    with cached(monitor_runs(daily, dates, settings)) as scores:
+        for day in dates:
+            of_day = scores.where(F.col("run_date") == day).drop("run_date")
+            write_csv(of_day, scores_folder(output, day))
+
+
 def run_monitor_on_facts(
     monthly: DataFrame,
     daily: DataFrame,
@@ -39,7 +56,7 @@ def run_monitor_on_facts(
     as_of: date,
     settings: MonitorSettings = STANDARD,
 ) -> None:
-    """Save the same scores from the daily counts' monthly facts, sparing a scan from day 7 on."""
+    """Save the same scores from the monthly facts, and from ``daily`` if they lack a window."""
     write_csv(mtd_analysis_of_facts(monthly, as_of, settings, daily), scores_folder(output, as_of))
 
 

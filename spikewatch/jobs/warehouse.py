@@ -18,7 +18,7 @@ from spikewatch.settings import SERIES
 from spikewatch.sources import schemas
 from spikewatch.sources.csv_files import read_scores_csv
 from spikewatch.sources.folders import child
-from spikewatch.sources.tables import publish_view, write_table
+from spikewatch.sources.tables import publish_view, replace_table, write_table
 
 STAGING_VIEW = "staged_daily_issues"
 
@@ -41,11 +41,15 @@ def publish_staging(daily: DataFrame) -> DataFrame:
 
 
 def rebuild_monthly_facts(
-    staging: DataFrame, warehouse: str, partition_by: Sequence[str] = ()
+    staging: DataFrame,
+    warehouse: str,
+    partition_by: Sequence[str] = (),
+    windows: Sequence[int] = (),
 ) -> DataFrame:
-    """Replace ``warehouse/monthly_facts``."""
-    facts = layers.monthly_facts(staging)
-    return write_table(facts, child(warehouse, "monthly_facts"), partition_by)
+    """Replace ``warehouse/monthly_facts``. It also stores buckets for any further ``windows``."""
+    facts = layers.monthly_facts(staging, windows=windows)
+    replace_table(facts, child(warehouse, "monthly_facts"), partition_by)
+    return stored_monthly_facts(staging.sparkSession, warehouse)
 
 
 def rebuild_insights(
@@ -66,9 +70,17 @@ def build_warehouse(
     return Warehouse(staging, monthly, insights)
 
 
-def stored_monthly_facts(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The monthly facts as their last rebuild left them."""
-    return spark.read.schema(schemas.MONTHLY_FACTS).parquet(child(warehouse, "monthly_facts"))
+def stored_monthly_facts(
+    spark: SparkSession, warehouse: str, windows: Sequence[int] = ()
+) -> DataFrame:
+    """The monthly facts as their last rebuild left them, with those ``windows`` that it stored."""
+    path = child(warehouse, "monthly_facts")
+    facts = spark.read.schema(schemas.MONTHLY_FACTS).parquet(path)
+    further = set(map(layers.bucket_column, windows)) - set(facts.columns)
+    if not further or facts.isEmpty():
+        return facts
+    stored = [f"{name} BIGINT" for name in spark.read.parquet(path).columns if name in further]
+    return spark.read.schema(", ".join([schemas.MONTHLY_FACTS, *stored])).parquet(path)
 
 
 def open_warehouse(daily: DataFrame, warehouse: str) -> Warehouse:

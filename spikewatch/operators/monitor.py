@@ -14,9 +14,8 @@ from spikewatch.functions.keys import all_known
 from spikewatch.functions.months import in_months, month_index, trailing_months
 from spikewatch.operators import scoring
 from spikewatch.operators.joins import lookup_join
-from spikewatch.operators.warehouse import BUCKETS
+from spikewatch.operators.warehouse import bucket_column
 from spikewatch.settings import SERIES, STANDARD, WHOLE_MONTH, MonitorSettings
-from spikewatch.sources.scratch import materialize
 
 
 def mtd_analysis(
@@ -55,11 +54,11 @@ def mtd_analysis_of_facts(
 ) -> DataFrame:
     """What :func:`mtd_analysis` gives, from the monthly facts instead of the daily rows.
 
-    Where the facts are kept current by merges, a run thus needn't read the daily rows at all. The
-    facts hold only the standard windows, so others, such as those of days 1 to 6, need ``daily``.
+    Where the facts are kept current by merges, a run thus needn't read the daily rows at all.
+    ``daily`` is needed only for windows that the facts have no bucket for, such as that of day 1.
     """
     keys, windows = settings.keys, settings.active_windows(as_of)
-    if missing := [days for days in windows if days not in BUCKETS]:
+    if missing := [days for days in windows if bucket_column(days) not in monthly.columns]:
         if daily is None:
             raise ValueError(f"the monthly facts hold no sums over {missing} days")
         return mtd_analysis(daily, as_of, settings)
@@ -67,7 +66,7 @@ def mtd_analysis_of_facts(
         *keys,
         F.expr("issue_year * 12 + issue_month - 1 AS month_no"),
         *(
-            F.when(all_known(keys), F.col(BUCKETS[days])).alias(scoring.sum_column(days))
+            F.when(all_known(keys), F.col(bucket_column(days))).alias(scoring.sum_column(days))
             for days in windows
         ),
     )
@@ -161,7 +160,10 @@ def rollup_scores(
 def spike_drilldown(
     daily: DataFrame, as_of: date, settings: MonitorSettings = STANDARD
 ) -> DataFrame:
-    """For each spiking series and day so far: its count, running count and usual running count."""
+    """For each spiking series and day so far: its count, running count and usual running count.
+
+    Days are summed before they meet the spiking series, so a hot series doesn't skew the join.
+    """
     keys, last_day = list(settings.keys), settings.widest_window(as_of)
     months = trailing_months(as_of, settings.history_months + 1)
     first = f"DATE '{as_of.replace(day=1)}'"
@@ -171,18 +173,17 @@ def spike_drilldown(
         .where(f"day(issue_date) <= {last_day}")
     )
     spikes = _score_as_of(recent, as_of, settings).where("is_spike")
-    spiking = materialize(spikes.select(*keys).distinct(), "spiking-series")
 
     day_numbers = range(1, last_day + 1)
     present, past = (timeline(sums, "day_no", day_numbers) for sums in ("present", "past"))
     days = (
-        lookup_join(recent, spiking, keys, "inner")
-        .groupBy(*keys, F.expr("day(issue_date) AS day_no"))
+        recent.groupBy(*keys, F.expr("day(issue_date) AS day_no"))
         .agg(
             F.expr(f"sum(issue_count) FILTER (WHERE issue_date >= {first}) AS present"),
             F.expr(f"sum(issue_count) FILTER (WHERE issue_date < {first}) AS past"),
         )
         .repartition(*keys)
+        .join(spikes.select(*keys).distinct(), keys)
         .groupBy(*keys)
         .agg(F.expr(f"{present} AS present"), F.expr(f"{past} AS past"))
         .selectExpr("*", "posexplode(present) AS (days_in, day_count)")

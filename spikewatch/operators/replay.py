@@ -17,14 +17,39 @@ from spikewatch.operators import scoring
 from spikewatch.operators.rolling import all_periods, rolling_scores
 from spikewatch.operators.run_calendar import Schedule
 from spikewatch.settings import STANDARD, MonitorSettings
+from spikewatch.sources.schemas import SCORE_COLUMNS
 
 
 def mtd_replay(
     daily: DataFrame, dates: Collection[date], settings: MonitorSettings = STANDARD
 ) -> DataFrame:
     """What the monitor publishes on each date, from the rows dated up to it, by ``run_date``."""
-    scores = _score_runs(scoring.mute_unkeyed(daily, settings.keys), dates, settings)
-    return scoring.published(scores.where("first_seen <= run_date"), ["run_date", *settings.keys])
+    return replay_dates(period_scores(daily, dates, settings), dates, settings)
+
+
+def monitor_runs(
+    daily: DataFrame, dates: Collection[date], settings: MonitorSettings = STANDARD
+) -> DataFrame:
+    """What the monitor gives for each as-of date now, series that began later included."""
+    scores = Schedule(dates, settings).attach(period_scores(daily, dates, settings))
+    return scores.select("run_date", *settings.keys, *SCORE_COLUMNS)
+
+
+def period_scores(
+    daily: DataFrame, dates: Collection[date], settings: MonitorSettings = STANDARD
+) -> DataFrame:
+    """The published scores of each month and window that any of the ``dates`` looks at."""
+    counts, periods = scoring.mute_unkeyed(daily, settings.keys), Schedule(dates, settings).periods
+    leading = ["month_no", "first_seen", *settings.keys]
+    return scoring.published(rolling_scores(counts, periods, settings), leading)
+
+
+def replay_dates(
+    periods: DataFrame, dates: Collection[date], settings: MonitorSettings = STANDARD
+) -> DataFrame:
+    """Hand :func:`period_scores` to some of their dates, for the series that had begun by then."""
+    scores = Schedule(dates, settings).attach(periods).where("first_seen <= run_date")
+    return scores.select("run_date", *settings.keys, *SCORE_COLUMNS)
 
 
 def spike_history(

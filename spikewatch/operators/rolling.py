@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.months import month_index
 from spikewatch.operators import scoring
+from spikewatch.session import shuffle_partitions
 from spikewatch.settings import WHOLE_MONTH, MonitorSettings
 from spikewatch.sources.tables import literal_table
 
@@ -42,6 +43,8 @@ def rolling_baselines(
     by_age = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("first_seen"))
     sums = (
         scoring.window_sums(daily, keys, months, windows)
+        # Given a number, adaptive execution doesn't merge partitions that are about to fan out.
+        .repartition(shuffle_partitions(daily.sparkSession), *keys)
         .withColumn("place", F.row_number().over(by_age))
         .withColumn("source", F.expr(f"IF(place = 1, {_EVERY_PERIOD}, month_no)"))
     )

@@ -15,9 +15,14 @@ from spikewatch.functions.rounding import round_half_away
 from spikewatch.operators.ordering import number_rows
 from spikewatch.settings import SERIES, STANDARD_WINDOWS
 
+
+def bucket_column(days: int) -> str:
+    """The column of the monthly facts that sums days 1 to ``days``."""
+    return f"issues_day_01_{days:02d}"
+
+
 MONTH = ("issue_year", "issue_month")
-BUCKETS = {days: f"issues_day_01_{days:02d}" for days in STANDARD_WINDOWS}
-TOTALS = ("total_issues", *BUCKETS.values())
+TOTALS = ("total_issues", *map(bucket_column, STANDARD_WINDOWS))
 HISTORY = (
     "avg_monthly_issues",
     "stddev_monthly_issues",
@@ -44,15 +49,18 @@ def stage_daily(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 
 def monthly_facts(
-    staged: DataFrame, keys: Sequence[str] = SERIES, extra: Sequence[Column] = ()
+    staged: DataFrame,
+    keys: Sequence[str] = SERIES,
+    extra: Sequence[Column] = (),
+    windows: Sequence[int] = (),
 ) -> DataFrame:
     """Total each observed month of each series, with cumulative buckets and the dates seen.
 
-    ``extra`` holds further aggregates to compute in the same pass.
+    The same pass computes the ``extra`` aggregates, and buckets for any further ``windows``.
     """
     buckets = [
-        F.expr(f"sum(IF(issue_day <= {days}, issue_count, 0)) AS {name}")
-        for days, name in BUCKETS.items()
+        F.expr(f"sum(IF(issue_day <= {days}, issue_count, 0)) AS {bucket_column(days)}")
+        for days in dict.fromkeys([*STANDARD_WINDOWS, *windows])
     ]
     facts = staged.groupBy(*MONTH, *keys).agg(
         F.expr("sum(issue_count) AS total_issues"),

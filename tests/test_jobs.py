@@ -15,7 +15,7 @@ from spikewatch.operators.planning import attach_base_rates
 from spikewatch.operators.replay import mtd_replay
 from spikewatch.sources.schemas import TABLES
 from spikewatch.sources.tables import no_rows, read_accepted_values, read_daily
-from tests.crashes import stop_before_marker
+from tests.crashes import STOPPED, stop_before_marker
 from tests.support import (
     AS_OF,
     STEADY,
@@ -117,6 +117,24 @@ def test_backfill_replaces_only_its_dates_and_resumes(daily, output):
     assert_same_rows(stored, mtd_replay(daily, [june, august]).union(mtd_replay(only_a, [july])))
 
 
+def test_a_backfill_that_is_stopped_half_way_resumes(spark, daily, output):
+    dates, replay_dates = [date(2025, month, 9) for month in range(3, 8)], backfill.replay_dates
+
+    def fail_in_june(periods, days, settings):
+        in_time = f"assert_true(month(run_date) != 6, '{STOPPED}') IS NULL"
+        return replay_dates(periods, days, settings).where(in_time)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOPPED):
+        patch.setattr(backfill, "replay_dates", fail_in_june)
+        backfill.backfill_scores(daily, dates, output, dates_per_commit=2)
+    kept, finished = records(backfill.score_history(spark, output)), _files(output)
+    assert {row["run_date"] for row in kept} == set(dates[:2])
+
+    stored = backfill.backfill_scores(daily, dates, output, resume=True)
+    assert finished < _files(output)
+    assert_same_rows(stored, mtd_replay(daily, dates))
+
+
 def test_backfill_empties_a_date_that_no_longer_has_scores(daily, output):
     june = date(2025, 6, 30)
     backfill.backfill_scores(daily, [june, AS_OF], output)
