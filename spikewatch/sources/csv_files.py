@@ -53,8 +53,8 @@ def read_scores_csv(
 ) -> DataFrame:
     """Read saved scores, with the keys as text.
 
-    A missing or partly written folder is an error, since it would otherwise pass for an all-clear.
-    With ``missing_ok``, a missing one reads as no rows.
+    A missing, empty or partly written folder is an error, since it would otherwise pass for an
+    all-clear. With ``missing_ok``, a missing or empty one reads as no rows.
     """
     types = {**dict.fromkeys(keys, "STRING"), **schemas.SCORE_TYPES}
     schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
@@ -62,7 +62,11 @@ def read_scores_csv(
         return no_rows(spark, schema)
     if folders.is_being_written(spark, folder):
         raise OSError(f"the scores in {folder} are only partly written")
-    return spark.read.schema(schema).options(**_DIALECT, **_STRICT, **_KEEP_EMPTY_TEXT).csv(folder)
+    reader = spark.read.schema(schema).options(**_DIALECT, **_STRICT, **_KEEP_EMPTY_TEXT)
+    scores = reader.csv(folder)
+    if not (missing_ok or folders.is_complete(spark, folder) or folders.has_data(spark, folder)):
+        raise FileNotFoundError(f"there are no scores in {folder}")
+    return scores
 
 
 def write_csv_lines(lines: DataFrame, folder: str) -> None:

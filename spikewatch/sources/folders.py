@@ -35,6 +35,13 @@ def is_being_written(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, "_temporary"))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is, or directly holds, a file that is neither empty nor hidden."""
+    file_system, location = _resolve(spark, path)
+    files = (entry for entry in file_system.listStatus(location) if entry.isFile())
+    return any(file.getLen() and file.getPath().getName()[0] not in "._" for file in files)
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it doesn't exist."""
     file_system, location = _resolve(spark, folder)

@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.sql import DataFrame, SparkSession
+import io
+import json
+import re
+from collections.abc import Iterator
+from datetime import date
+from functools import partial
+from urllib.parse import unquote_plus
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.sources.folders import child
+from spikewatch.sources.schemas import TABLES
+from spikewatch.sources.text_files import read_files, write_texts
 
 SAVED_REPORTS = (
     "product STRING, run_date DATE, spike_count BIGINT, report_head STRING, spike_table STRING"
 )
 
+_PACKED = re.compile(r"part-.*\.json")
+_RECORDED = {"run_date": "run_date", "product": "product", "file": "file_path"}
+_NAME_LENGTH = 200
+
 
 def write_reports(reports: DataFrame, folder: str) -> None:
     """Replace ``folder`` with UTF-8 JSON Lines files that hold one product's report per line.
@@ -31,21 +44,50 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_report_texts(reports: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with one plain text file per product, for people to open.
+    """Write each ``report_text``, exactly, as a plain file of its own below ``folder``.
 
-    Each file holds ``report_text`` and a final line feed, and lies in :func:`report_folder`.
+    Its path records ``run_date``, ``product`` and ``file_path``, percent-encoded, as in
+    ``3f/run_date=2025-07-28/product=Atlas/file=weekly%2Fatlas.txt/atlas.txt``. The first folder
+    spreads the products. A value that is too long for one name continues in the next.
     """
-    keyed = reports.select(F.sha2("product", 256).alias("report"), "report_text")
-    writer = keyed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("report").text(folder)
+    name = F.right(F.url_encode(F.substring_index("file_path", "/", -1)), F.lit(_NAME_LENGTH))
+    path = F.concat(
+        F.left(F.md5("product"), F.lit(2)),
+        *(_folder_names(key, column) for key, column in _RECORDED.items()),
+        F.lit("/"),
+        F.regexp_replace(name, r"\.txt$", ""),
+        F.lit(".txt"),
+    )
+    write_texts(reports.select(path.alias("path"), F.expr("report_text AS text")), folder)
+
+
+def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report below ``folder``, in the layout of the table ``report_files``.
+
+    This reads what :func:`write_reports` and :func:`export_report_texts` save. Any other file is
+    one UTF-8 report, even if it's empty or hidden; ``product`` and ``run_date`` are null unless its
+    path records them, and ``file_path`` is its own.
+    """
+    return read_files(spark, folder, partial(_reports_in, folder), TABLES["report_files"])
+
+
+def _folder_names(key: str, column: str) -> Column:
+    encoded = F.url_encode(F.col(column).cast("string"))
+    return F.regexp_replace(encoded, f"^$|.{{1,{_NAME_LENGTH}}}", f"/{key}=$0")
 
 
-def report_folder(folder: str, product: str) -> str:
-    """Where a product's exported text lies. Names are hashed, as not all are valid in a path."""
-    return child(folder, f"report={hashlib.sha256(product.encode()).hexdigest()}")
+def _reports_in(folder: str, path: str, file: pa.NativeFile) -> Iterator[tuple]:
+    *parents, name = path.split("/")
+    if _PACKED.fullmatch(name):
+        for saved in map(json.loads, io.BufferedReader(file)):
+            text = saved["report_head"] + saved["spike_table"]
+            yield child(folder, path), saved["product"], date.fromisoformat(saved["run_date"]), text
+        return
 
+    def recorded(key: str) -> str | None:
+        pieces = [part.partition("=")[2] for part in parents if part.startswith(f"{key}=")]
+        return unquote_plus("".join(pieces)) if pieces else None
 
-def read_report_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every UTF-8 file below ``folder`` whole, as ``file_path`` and ``report_text``."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS file_path", "value AS report_text")
+    day, product, source = map(recorded, _RECORDED)
+    text, run_date = file.read().decode(errors="replace"), day and date.fromisoformat(day)
+    yield child(folder, path) if source is None else source, product, run_date, text

@@ -16,19 +16,22 @@ from spikewatch.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_SETTING = "spark.spikewatch.scratchScope"
+
 Store = Callable[[DataFrame], DataFrame]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside the cluster's shared checkpoint folder."""
-    return child(_shared_folder(spark), "spikewatch", f"{purpose}-{uuid.uuid4().hex}")
+    scope = spark.conf.get(_SCOPE_SETTING, None) or child(_shared_folder(spark), "spikewatch")
+    return child(scope, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and return a frame that reads it.
 
-    The table stays, so this is for rows that a returned frame reads. For all others, use
-    :func:`scratch_tables`.
+    The table stays until a :func:`scratch_scope` around it ends, so this is for rows that a
+    returned frame reads. For all others, use :func:`scratch_tables`.
     """
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
 
@@ -43,6 +46,18 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         delete(spark, folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete all scratch tables that the session makes within a block, when that block ends."""
+    outer, folder = spark.conf.get(_SCOPE_SETTING, ""), scratch_folder(spark, "job")
+    spark.conf.set(_SCOPE_SETTING, folder)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SCOPE_SETTING, outer)
+        delete(spark, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block. Their lineage stays, so lost parts are redone."""

@@ -9,13 +9,13 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from spikewatch.jobs.ingest import ingest_csv
 from spikewatch.operators.briefings import extract_narratives
 from spikewatch.operators.csv_records import parse_records
 from spikewatch.sources import csv_files, report_files, schemas
-from tests.support import assert_same_rows, by_key, daily_frame, records
+from tests.support import assert_same_rows, daily_frame, records
 
 HEADER = schemas.DAILY_CSV_HEADER
 
@@ -79,6 +79,16 @@ def test_missing_scores_are_an_error_unless_allowed(spark, output):
     assert nothing.columns == ["product", "issue_type", *schemas.SCORE_COLUMNS]
 
 
+def test_an_empty_score_folder_is_an_error_unless_it_was_committed(spark, output):
+    Path(output).mkdir()
+    Path(output, "scores.csv").touch()
+    with pytest.raises(FileNotFoundError, match="no scores"):
+        csv_files.read_scores_csv(spark, output)
+    assert csv_files.read_scores_csv(spark, output, missing_ok=True).isEmpty()
+    Path(output, "_SUCCESS").touch()
+    assert csv_files.read_scores_csv(spark, output).isEmpty()
+
+
 def test_partly_written_scores_are_always_an_error(spark, output):
     Path(output, "_temporary").mkdir(parents=True)
     with pytest.raises(OSError, match="partly written"):
@@ -121,14 +131,31 @@ def test_ingest_isolates_bad_lines_and_a_rerun_doubles_nothing(spark, tmp_path,
     assert dict(stored.quarantine.collect()) == {lines[1]: "bad_fields", lines[5]: "bad_date"}
 
 
-def test_plain_text_reports_are_found_by_product_and_read_whole(spark, output):
-    report = "Compliance MTD\n===\nAbout {}.\n── Raw Spike Data ──\n1"
-    texts = {name: report.format(name) for name in ("a/b", "", "../é" * 100)}
-    reports = spark.createDataFrame(texts.items(), "product STRING, report_text STRING")
-    report_files.export_report_texts(reports, output)
-    for name, text in texts.items():
-        (path,) = Path(report_files.report_folder(output, name)).glob("*.txt")
-        assert path.read_text(encoding="utf-8") == text + "\n"
-    extracted = extract_narratives(report_files.read_report_texts(spark, output))
-    assert by_key(extracted, "narrative").keys() == {f"About {name}." for name in texts}
-    assert len(by_key(extracted, "file_path")) == len(texts)
+def test_plain_text_reports_hold_exactly_their_text_and_come_back_with_their_keys(spark, output):
+    names = ["", "a/b", "..", "../é" * 100, "_SUCCESS", ".x.crc", "part-0.json", "+ %41$1", "a.gz"]
+    rows = [
+        (name, name, date(2025, 7, 1 + number % 2), f"{name}\r\n" * (number % 3))
+        for number, name in enumerate([*names, *_difficult_texts()[:17]])
+    ]
+    reports = spark.createDataFrame(rows, schemas.TABLES["report_files"])
+    for _ in range(2):
+        report_files.export_report_texts(reports, output)
+    files = [path for path in Path(output).rglob("*.txt") if path.is_file()]
+    assert sorted(path.read_bytes().decode() for path in files) == sorted(row[3] for row in rows)
+    assert_same_rows(report_files.read_report_folder(spark, Path(output).as_uri()), reports)
+
+
+def test_every_file_of_a_folder_is_a_report_even_if_empty_or_hidden(spark, tmp_path):
+    texts = {"a.txt": "=\nA.", "empty.txt": "", "_b.txt": "B.", "_old/x/y/z/.c": "C."}
+    for name, text in {**texts, "_SUCCESS": "", "._SUCCESS.crc": "sum"}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    extracted = extract_narratives(report_files.read_report_folder(spark, str(tmp_path)))
+    assert dict(extracted.select("file_path", "narrative").collect()) == {
+        str(tmp_path / name): text.removeprefix("=\n") for name, text in texts.items()
+    }
+
+
+def test_a_missing_report_folder_is_an_error(spark, output):
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        report_files.read_report_folder(spark, output).collect()
