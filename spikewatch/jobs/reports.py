@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,15 @@ from spikewatch.sources.folders import child
 from spikewatch.sources.report_files import read_reports, write_reports
 from spikewatch.sources.tables import no_rows, read_stored, write_table
 
+logger = logging.getLogger(__name__)
+
 _ANSWERS = "product STRING, prompt_hash STRING, narrative STRING, error STRING"
 
 
+class UnansweredPrompts(Exception):
+    """The language model failed on at least one prompt."""
+
+
 def reports_folder(output: str, as_of: date) -> str:
     """Where one run date's reports lie below an output folder."""
     return child(output, "reports", as_of.isoformat())
@@ -36,31 +43,39 @@ def write_narratives(
     as_of: date,
     model: LanguageModel | None = None,
     settings: MonitorSettings = STANDARD,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace ``output/narratives/<date>`` with one briefing per product.
 
-    ``written_by`` is ``model``, or ``template`` where there is no model or it gave no answer, so
-    that an outage never leaves a report without its briefing. The table can be passed to
-    :func:`save_reports`.
+    ``written_by`` is the model's name, or ``template`` where there is no model or it gave no
+    answer, so that an outage never leaves a report without its briefing. The number of unanswered
+    prompts is logged as an error; with ``strict``, :class:`UnansweredPrompts` is raised instead and
+    the table stays as it was. The table can be passed to :func:`save_reports`.
     """
     if model:
         contexts = briefings.briefing_context(scores, as_of, settings)
-        answers = _answers(contexts, model, child(output, "model_answers", as_of.isoformat()))
+        log = child(output, "model_answers", model.name, as_of.isoformat())
+        answers = _answers(contexts, model, log)
+        if failed := answers.where("answer IS NULL").count():
+            outage = f"the model left {failed} prompt(s) unanswered; see {log}"
+            if strict:
+                raise UnansweredPrompts(outage)
+            logger.error(outage)
     else:
-        answers = no_rows(scores.sparkSession, "product STRING, answer STRING")
+        answers = no_rows(scores.sparkSession, "product STRING, answer STRING, writer STRING")
     written = template_narratives(scores, as_of, settings).join(answers, "product", "left")
     narratives = written.selectExpr(
         f"xxhash64(product, DATE '{as_of}') AS narrative_id",
         "product",
         f"DATE '{as_of}' AS run_date",
         "coalesce(answer, narrative) AS narrative",
-        "IF(answer IS NULL, 'template', 'model') AS written_by",
+        "IF(answer IS NULL, 'template', writer) AS written_by",
     )
     return write_table(narratives, child(output, "narratives", as_of.isoformat()))
 
 
 def _answers(contexts: DataFrame, model: LanguageModel, log: str) -> DataFrame:
-    """Each product's ``answer``. All replies are logged, so a rerun asks only what is open."""
+    """Each product's ``answer``, or null. Replies are logged, so a rerun asks only what is open."""
     spark, request = contexts.sparkSession, ["product", "prompt_hash"]
     prompts = contexts.withColumn("prompt_hash", F.sha2("briefing_input", 256))
 
@@ -69,5 +84,6 @@ def _answers(contexts: DataFrame, model: LanguageModel, log: str) -> DataFrame:
 
     unanswered = prompts.join(answered(), request, "left_anti")
     model_narratives(unanswered, model, request).write.mode("append").parquet(log)
-    current = answered().join(prompts, request, "left_semi")
-    return current.groupBy("product").agg(F.expr("max(narrative) AS answer"))
+    current = prompts.join(answered(), request, "left")
+    answers = current.groupBy("product").agg(F.expr("max(narrative) AS answer"))
+    return answers.withColumn("writer", F.lit(model.name))

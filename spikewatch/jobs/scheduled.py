@@ -1,7 +1,7 @@
 """The two recurring runs: Monday's chat alerts and the first of the month's emails.
 
 Both rebuild the monthly facts, score them, save the reports, rebuild the insights and fill the
-outbox. The facts come first so that, from day 7 on, the daily rows are scanned only once. An error
+outbox. The facts come first, with the run's windows, so the daily rows are scanned once. An error
 in one stage stops the rest. Every stage replaces its whole output, so a rerun doubles nothing.
 """
 
@@ -41,6 +41,7 @@ class Run:
         settings: The monitor's settings.
         partition_by: The columns by which the warehouse tables are partitioned.
         attempt_id: Given the id of a run that was cut short, the stages it finished are skipped.
+        strict: Whether the run stops if the model leaves a prompt unanswered.
     """
 
     daily: DataFrame
@@ -51,6 +52,12 @@ class Run:
     settings: MonitorSettings = STANDARD
     partition_by: Sequence[str] = ()
     attempt_id: str | None = None
+    strict: bool = False
+
+    @property
+    def windows(self) -> Sequence[int]:
+        """The windows that the run scores."""
+        return self.settings.active_windows(self.as_of)
 
     @property
     def scores(self) -> str:
@@ -104,18 +111,20 @@ def _unless_finished(run: Run, name: str, stage: Callable[[Run], None]) -> None:
 
 def _facts(run: Run) -> None:
     staging = warehouse.publish_staging(run.daily)
-    warehouse.rebuild_monthly_facts(staging, run.warehouse, run.partition_by)
+    warehouse.rebuild_monthly_facts(staging, run.warehouse, run.partition_by, run.windows)
 
 
 def _score(run: Run) -> None:
-    monthly = warehouse.stored_monthly_facts(run.daily.sparkSession, run.warehouse)
+    monthly = warehouse.stored_monthly_facts(run.daily.sparkSession, run.warehouse, run.windows)
     run_monitor_on_facts(monthly, run.daily, run.output, run.as_of, run.settings)
 
 
 def _report(run: Run) -> None:
     scores, narratives = read_scores_csv(run.daily.sparkSession, run.scores), run.narratives
     if narratives is None:
-        narratives = write_narratives(scores, run.output, run.as_of, run.model, run.settings)
+        narratives = write_narratives(
+            scores, run.output, run.as_of, run.model, run.settings, run.strict
+        )
     save_reports(scores, narratives, run.output, run.as_of)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.text import fill
 from spikewatch.operators.triage import PER_PRODUCT, figures_as_text, spike_digest
+from spikewatch.session import share_package
 from spikewatch.settings import STANDARD, MonitorSettings
 
 _SPIKE_PHRASE = (
@@ -34,6 +36,9 @@ _WITHOUT_SPIKES = (
     " next scheduled run."
 )
 _NORMAL = "The busiest category within its normal range is {name}, with {issues} issues."
+_PROMPT_PARTS = re.compile(
+    r"Today is (\S+)\. .*?SPIKES DETECTED:\n(.*)\n\nFOR CONTEXT[^\n]*\n(.*)\n\n", re.DOTALL
+)
 
 
 @dataclass(frozen=True)
@@ -42,19 +47,41 @@ class LanguageModel:
 
     Attributes:
         connect: Called once in each task; returns a thread-safe function from prompt to text.
-        tasks: How many tasks call the model.
+        name: What ``written_by`` says of its briefings.
+        tasks: How many tasks call the model; by default one per core of the cluster.
         requests_per_task: How many requests each task keeps in flight.
         attempts: Tries per prompt.
         first_wait_seconds: The pause before the second try. It doubles after that.
     """
 
     connect: Callable[[], Callable[[str], str]]
-    tasks: int = 8
+    name: str = "model"
+    tasks: int | None = None
     requests_per_task: int = 4
     attempts: int = 3
     first_wait_seconds: float = 1.0
 
 
+def restate(prompt: str) -> str:
+    """Put the lists of a ``briefing_input`` into five or six sentences. No model is involved."""
+    today, *lists = _PROMPT_PARTS.match(prompt).groups()
+    spikes, normal = (f"\n{lines}".split("\n- ")[1:] for lines in lists)
+    spikes = [line.replace(" days vs. ", " days against the ") for line in spikes]
+    sentences = [
+        f"As of {today}, the monitor has found {len(spikes)} spike(s) this month",
+        "Each category was compared with the same days of earlier months",
+        f"The strongest is {spikes[0]}" if spikes else "Nothing stands out from its baseline",
+        *([f"Also flagged: {'; '.join(spikes[1:])}"] if spikes[1:] else []),
+        f"The busiest unflagged category is {normal[0]}" if normal else "No category is unflagged",
+        "Please name an owner for the strongest spike" if spikes else "No action is needed",
+    ]
+    return " ".join(f"{sentence}." for sentence in sentences)
+
+
+# Stands in for a language model in dry runs and where none can be reached.
+STAND_IN = LanguageModel(lambda: restate, name="stand_in", requests_per_task=1, attempts=1)
+
+
 def model_narratives(
     contexts: DataFrame, model: LanguageModel, by: Sequence[str] = PER_PRODUCT
 ) -> DataFrame:
@@ -87,7 +114,9 @@ def model_narratives(
                 yield batch[keys].join(pd.DataFrame(answers, columns=["narrative", "error"]))
 
     schema = contexts.select(*keys).schema.add("narrative", "string").add("error", "string")
-    prompts = contexts.select(*keys, "briefing_input").repartition(model.tasks, *keys)
+    share_package(contexts.sparkSession)
+    tasks = model.tasks or contexts.sparkSession.sparkContext.defaultParallelism
+    prompts = contexts.select(*keys, "briefing_input").repartition(tasks, *keys)
     return prompts.mapInPandas(write, schema)
 
 

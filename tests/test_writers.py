@@ -6,10 +6,13 @@ import re
 import uuid
 from pathlib import Path
 
+import pytest
+
 from spikewatch import mtd_analysis
-from spikewatch.jobs.reports import save_reports, write_narratives
-from spikewatch.operators.writers import LanguageModel
+from spikewatch.jobs.reports import UnansweredPrompts, save_reports, write_narratives
+from spikewatch.operators.writers import LanguageModel, model_narratives
 from spikewatch.plans import reporting
+from spikewatch.sources.tables import read_daily
 from tests.report_model import assert_in_order, spikes_by_product
 from tests.support import AS_OF, STEADY, by_key, daily_frame, monthly_rows
 
@@ -30,13 +33,17 @@ def _echo_model(calls: Path | None = None, refuses: str | None = None):
 connect_echo = _echo_model()
 
 
-def test_the_template_covers_every_spike_in_five_to_seven_sentences(spark, tables):
-    spikes = spikes_by_product(tables)
-    written = by_key(reporting.narrative_writer(spark, tables), "product")
+@pytest.mark.parametrize("writer", ["stand_in", "template"])
+def test_every_spike_is_covered_in_five_to_seven_sentences(spark, tables, output, writer):
+    if writer == "template":
+        briefings = write_narratives(mtd_analysis(read_daily(spark, tables), AS_OF), output, AS_OF)
+    else:
+        briefings = reporting.narrative_writer(spark, tables)
+    spikes, written = spikes_by_product(tables), by_key(briefings, "product")
     shown = ["issue_type", "current_count", "window_days", "hist_mean", "z_score"]
     assert written.keys() == spikes.keys()
     for product, row in written.items():
-        assert row["written_by"] == "template"
+        assert row["written_by"] == writer
         assert 5 <= len(re.findall(r"\.(?: |$)", row["narrative"])) <= 7
         figures = [spike[name] for spike in spikes[product] for name in shown]
         assert_in_order(row["narrative"], [product, *figures])
@@ -51,7 +58,7 @@ def test_a_configured_model_gets_each_products_context(spark, awkward_tables, co
     }
 
 
-def test_failed_requests_fall_back_and_only_they_are_asked_again(spark, tmp_path, output):
+def test_failed_requests_fall_back_and_only_they_are_asked_again(spark, tmp_path, output, caplog):
     calls = tmp_path / "calls"
     calls.mkdir()
     rows = [*monthly_rows("Atlas", [30, *STEADY]), *monthly_rows("Borealis", [9, *STEADY])]
@@ -64,9 +71,26 @@ def test_failed_requests_fall_back_and_only_they_are_asked_again(spark, tmp_path
     first = write(refuses="Borealis").select("product", "written_by")
     assert dict(first.collect()) == {"Atlas": "model", "Borealis": "template"}
     assert len(list(calls.iterdir())) == 1 + 3
+    assert "left 1 prompt(s) unanswered" in caplog.text
 
     second = write(refuses=None)
     assert {row.written_by for row in second.collect()} == {"model"}
     assert len(list(calls.iterdir())) == 1 + 3 + 1
     reports = save_reports(scores, second, output, AS_OF).collect()
     assert ["SPIKES DETECTED:" in report.report_head for report in reports] == [True, True]
+
+
+def test_a_strict_run_fails_on_an_outage_and_writes_no_briefings(spark, output):
+    scores = mtd_analysis(daily_frame(spark, monthly_rows("Atlas", [30, *STEADY])), AS_OF)
+    model = LanguageModel(_echo_model(refuses="Atlas"), attempts=1)
+    with pytest.raises(UnansweredPrompts, match="1 prompt"):
+        write_narratives(scores, output, AS_OF, model, strict=True)
+    assert not Path(output, "narratives").exists()
+
+
+@pytest.mark.parametrize("tasks", [None, 2])
+def test_the_model_is_called_from_every_core_unless_told_otherwise(spark, tasks):
+    contexts = spark.range(200).selectExpr("string(id) AS product", "'Hello' AS briefing_input")
+    answers = model_narratives(contexts, LanguageModel(connect_echo, tasks=tasks))
+    used = answers.selectExpr("spark_partition_id()").distinct().count()
+    assert used == (tasks or spark.sparkContext.defaultParallelism)
