@@ -12,9 +12,11 @@ from datetime import date
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spikewatch.jobs import (
     backfill,
+    dispatch,
     incremental,
     ingest,
     monitor,
@@ -24,6 +26,7 @@ from spikewatch.jobs import (
     warehouse,
 )
 from spikewatch.operators.briefings import extract_narratives
+from spikewatch.operators.daily import filter_series
 from spikewatch.operators.run_calendar import run_dates
 from spikewatch.operators.writers import LanguageModel
 from spikewatch.plans.catalog import named_queries
@@ -31,6 +34,7 @@ from spikewatch.session import build_session
 from spikewatch.settings import STANDARD, MonitorSettings
 from spikewatch.sources import csv_files, report_files, tables
 from spikewatch.sources.folders import child
+from spikewatch.sources.scratch import scratch_scope
 from spikewatch.streaming import alerts, feed, scores, totals
 from spikewatch.streaming.runner import read_stream
 
@@ -77,7 +81,8 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 def _narrate(spark: SparkSession, args: Namespace) -> None:
     """Write each product's briefing, with a language model or from a template."""
     saved_scores = csv_files.read_scores_csv(spark, args.scores)
-    reports.write_narratives(saved_scores, args.output, args.as_of, _model(args), _settings(args))
+    model, settings = _model(args), _settings(args)
+    reports.write_narratives(saved_scores, args.output, args.as_of, model, settings, args.strict)
 
 
 def _reports(spark: SparkSession, args: Namespace) -> None:
@@ -86,13 +91,13 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
     narratives = tables.read_as(spark, args.narratives, "narratives")
     saved = reports.save_reports(saved_scores, narratives, args.output, args.as_of)
     if args.plain_text:
-        folder = child(args.output, "report_texts", args.as_of.isoformat())
-        report_files.export_report_texts(saved, folder)
+        named = saved.withColumn("file_path", F.expr("concat(run_date, '/', product, '.txt')"))
+        report_files.export_report_texts(named, child(args.output, "report_texts"))
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
-    """Recover the briefing from every text report in a folder."""
-    narratives = extract_narratives(report_files.read_report_texts(spark, args.input))
+    """Recover the briefing from every saved report in a folder."""
+    narratives = extract_narratives(report_files.read_report_folder(spark, args.input))
     tables.replace_table(narratives, child(args.output, "extracted_narratives"))
 
 
@@ -108,6 +113,18 @@ def _email(spark: SparkSession, args: Namespace) -> None:
     outbox.queue_emails(args.scores, saved, subscriptions, args.outbox, args.as_of)
 
 
+def _dispatch(spark: SparkSession, args: Namespace) -> None:
+    """Queue the chat alerts and emails of every run that has reports in a folder."""
+    subscriptions = tables.read_as(spark, args.subscriptions, "subscriptions")
+    dispatch.dispatch_reports(args.input, args.all_scores, subscriptions, args.outbox)
+
+
+def _series(spark: SparkSession, args: Namespace) -> None:
+    """Save all daily rows of one product and issue type."""
+    rows = filter_series(_daily(spark, args), product=args.product, issue_type=args.issue_type)
+    tables.replace_table(rows, child(args.output, "series_rows"))
+
+
 def _weekly(spark: SparkSession, args: Namespace) -> None:
     """Score, save reports, rebuild the warehouse and queue chat alerts."""
     scheduled.weekly_run(_run(spark, args))
@@ -186,6 +203,9 @@ _ARGUMENTS = {
     "--history-months": {"type": int, "default": STANDARD.history_months, "help": "baseline size"},
     "--threshold": {"type": float, "default": STANDARD.threshold, "help": "lowest z of a spike"},
     "--scores": {"required": True, "help": "folder of the monitor's score CSV"},
+    "--all-scores": {"required": True, "help": "folder with each run's score CSV under its date"},
+    "--product": {"required": True},
+    "--issue-type": {"required": True},
     "--warehouse": {"required": True, "help": "folder of the warehouse tables"},
     "--by-year": {
         "action": "store_const",
@@ -194,6 +214,8 @@ _ARGUMENTS = {
         "help": "partition the warehouse tables by year",
     },
     "--model": {"help": "package.module:function that connects to a language model"},
+    "--model-tasks": {"type": int, "help": "tasks that call the model (default: one per core)"},
+    "--strict": {"action": "store_true", "help": "fail if the model leaves a prompt unanswered"},
     "--write-briefings": {"action": "store_true", "help": "don't read the narratives table"},
     "--narratives": {"required": True, "help": "Parquet table of briefings"},
     "--plain-text": {"action": "store_true", "help": "also write one text file per product"},
@@ -212,7 +234,8 @@ _ARGUMENTS = {
 _DAILY = ("--input", "--daily-csv")
 _SETTINGS = ("--history-months", "--threshold")
 _RUN = ("--output", "--as-of", *_SETTINGS)
-_SCHEDULED = (*_DAILY, *_RUN, "--write-briefings", "--model", "--by-year", "--attempt-id")
+_MODEL = ("--model", "--model-tasks", "--strict")
+_SCHEDULED = (*_DAILY, *_RUN, "--write-briefings", *_MODEL, "--by-year", "--attempt-id")
 _COMMANDS = {
     "monitor": (_monitor, (*_DAILY, *_RUN)),
     "checked-monitor": (_checked_monitor, (*_DAILY, *_RUN)),
@@ -221,11 +244,13 @@ _COMMANDS = {
     "export": (_export, ("--input", "--output")),
     "warehouse": (_warehouse, (*_DAILY, "--scores", "--warehouse", "--as-of", "--by-year")),
     "check": (_check, (*_DAILY, "--warehouse")),
-    "narrate": (_narrate, ("--scores", "--model", *_RUN)),
+    "narrate": (_narrate, ("--scores", *_MODEL, *_RUN)),
     "reports": (_reports, ("--scores", "--narratives", "--output", "--as-of", "--plain-text")),
     "extract": (_extract, ("--input", "--output")),
     "chat": (_chat, ("--scores", "--reports", "--outbox", "--as-of")),
     "email": (_email, ("--scores", "--reports", "--subscriptions", "--outbox", "--as-of")),
+    "dispatch": (_dispatch, ("--input", "--all-scores", "--subscriptions", "--outbox")),
+    "series": (_series, (*_DAILY, "--product", "--issue-type", "--output")),
     "weekly": (_weekly, _SCHEDULED),
     "monthly": (_monthly, _SCHEDULED),
     "backfill": (_backfill, (*_DAILY, "--output", "--dates", "--resume", *_SETTINGS)),
@@ -256,9 +281,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("--input is required")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("spikewatch").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
-    except warehouse.FailedChecks as failed:
+        with scratch_scope(spark):
+            args.run(spark, args)
+    except (warehouse.FailedChecks, reports.UnansweredPrompts) as failed:
         print(failed, file=sys.stderr)
         return 1
     return 0
@@ -275,7 +302,7 @@ def _settings(args: Namespace) -> MonitorSettings:
 
 
 def _model(args: Namespace) -> LanguageModel | None:
-    return LanguageModel(resolve_name(args.model)) if args.model else None
+    return LanguageModel(resolve_name(args.model), tasks=args.model_tasks) if args.model else None
 
 
 def _run(spark: SparkSession, args: Namespace) -> scheduled.Run:
@@ -289,10 +316,11 @@ def _run(spark: SparkSession, args: Namespace) -> scheduled.Run:
         settings=_settings(args),
         partition_by=args.by_year,
         attempt_id=args.attempt_id,
+        strict=args.strict,
     )
 
 
 def _saved_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.reports.rstrip("/").endswith(".parquet"):
         return tables.read_as(spark, args.reports, "report_files")
-    return report_files.read_reports(spark, args.reports)
+    return report_files.read_report_folder(spark, args.reports)

@@ -16,7 +16,7 @@ from spikewatch.operators.chat import alert_payloads
 from spikewatch.operators.emails import address_reports, html_reports
 from spikewatch.sources.csv_files import read_scores_csv
 from spikewatch.sources.folders import child
-from spikewatch.sources.scratch import materialize
+from spikewatch.sources.scratch import cached
 from spikewatch.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -33,7 +33,9 @@ class Emails(NamedTuple):
         return self.queued.unionByName(self.errors.drop("error"))
 
 
-def queue_chat_alerts(scores: str, reports: DataFrame, outbox: str, as_of: date) -> DataFrame:
+def queue_chat_alerts(
+    scores: str, reports: DataFrame, outbox: str, as_of: date, unscored: bool = False
+) -> DataFrame:
     """Replace ``outbox/chat/<date>`` with one payload per product.
 
     Args:
@@ -41,33 +43,46 @@ def queue_chat_alerts(scores: str, reports: DataFrame, outbox: str, as_of: date)
         reports: Saved reports, as ``file_path``, ``product``, ``run_date`` and ``report_text``.
         outbox: The folder to queue in.
         as_of: The run date.
+        unscored: Whether products that have a report but no scores get a message too.
     """
-    saved_scores = read_scores_csv(reports.sparkSession, scores)
+    saved_scores = _saved_scores(scores, reports, as_of, unscored)
     payloads = alert_payloads(saved_scores, _narratives_in(reports, as_of), as_of)
     return write_table(payloads, child(outbox, "chat", as_of.isoformat()))
 
 
 def queue_emails(
-    scores: str, reports: DataFrame, subscriptions: DataFrame, outbox: str, as_of: date
+    scores: str,
+    reports: DataFrame,
+    subscriptions: DataFrame,
+    outbox: str,
+    as_of: date,
+    unscored: bool = False,
 ) -> Emails:
     """Replace ``outbox/email/<date>`` with one addressed email per product.
 
     Products without recipients don't stop the others: their emails go to
     ``outbox/email_errors/<date>``. The arguments are those of :func:`queue_chat_alerts`.
     """
-    saved_scores = read_scores_csv(reports.sparkSession, scores)
+    saved_scores = _saved_scores(scores, reports, as_of, unscored)
     pages = html_reports(saved_scores, _narratives_in(reports, as_of), as_of)
-    emails = materialize(address_reports(pages, subscriptions), "emails")
-    addressed = emails.where("has_recipients").drop("has_recipients")
-    unaddressed = emails.where("NOT has_recipients").drop("has_recipients")
-
     error_folder = child(outbox, "email_errors", as_of.isoformat())
-    queued = write_table(addressed, child(outbox, "email", as_of.isoformat()))
-    errors = write_table(unaddressed.selectExpr("*", "'no_recipients' AS error"), error_folder)
+    with cached(address_reports(pages, subscriptions)) as emails:
+        addressed = emails.where("has_recipients").drop("has_recipients")
+        unaddressed = emails.where("NOT has_recipients").drop("has_recipients")
+        queued = write_table(addressed, child(outbox, "email", as_of.isoformat()))
+        errors = write_table(unaddressed.selectExpr("*", "'no_recipients' AS error"), error_folder)
     if held_back := errors.count():
         logger.error("%d product(s) have no recipients; see %s", held_back, error_folder)
     return Emails(queued, errors)
 
 
+def _saved_scores(folder: str, reports: DataFrame, as_of: date, unscored: bool) -> DataFrame:
+    scores = read_scores_csv(reports.sparkSession, folder)
+    if not unscored:
+        return scores
+    quiet = reports.where(f"run_date = DATE '{as_of}'").selectExpr("product", "false AS is_spike")
+    return scores.unionByName(quiet, allowMissingColumns=True)
+
+
 def _narratives_in(reports: DataFrame, as_of: date) -> DataFrame:
     return latest_narratives(extract_narratives(reports), as_of, version="file_path")

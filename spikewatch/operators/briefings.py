@@ -9,11 +9,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions.text import fill, strip
+from spikewatch.functions.text import WHITE_SPACE, fill, strip
+from spikewatch.operators.joins import lookup_join
 from spikewatch.operators.triage import PER_PRODUCT, figures_as_text, normal_rank, spike_digest
 from spikewatch.settings import SERIES, STANDARD, MonitorSettings
+from spikewatch.sources.scratch import materialize
 
 NORMAL_LINES = 5
+# The fewest and the most sentences that a briefing is asked for.
+SENTENCES = (5, 7)
 
 # Fixed wording that readers of the summaries and saved reports rely on.
 SPIKE_LINE = (
@@ -140,6 +144,33 @@ def extract_narratives(reports: DataFrame) -> DataFrame:
     return reports.withColumn("narrative", strip(briefing)).drop("report_text")
 
 
+def audit_briefings(narratives: DataFrame, scores: DataFrame) -> DataFrame:
+    """Check each briefing against its request, by the ``scores`` of its product and ``run_date``.
+
+    A sentence ends at a full stop, question mark or exclamation mark before white space or the end.
+    A spiking issue type is missed unless the text holds both it and the product, exactly. A null
+    briefing is empty.
+    """
+    run = ["run_date", "product"]
+    spikes = scores.where("is_spike").groupBy(*run).agg(F.expr("collect_set(issue_type) AS types"))
+    sentence_ends = F.regexp_count("narrative", F.lit(f"[.!?](?![^{WHITE_SPACE}])"))
+    is_missed = "NOT (contains(narrative, product) AND contains(narrative, name))"
+    is_brief = F.col("sentence_count").between(*SENTENCES)
+    return (
+        lookup_join(narratives.fillna({"narrative": ""}), materialize(spikes, "spiking-types"), run)
+        .withColumn("spiking_types", F.expr("sort_array(coalesce(types, array()))"))
+        .select(
+            "narrative_id",
+            "product",
+            "run_date",
+            sentence_ends.cast("long").alias("sentence_count"),
+            "spiking_types",
+            F.expr(f"filter(spiking_types, name -> {is_missed}) AS missed_types"),
+        )
+        .withColumn("passed", is_brief & (F.size("missed_types") == 0))
+    )
+
+
 def _spike_line(settings: MonitorSettings) -> Column:
     return fill(SPIKE_LINE, history_months=F.lit(settings.history_months), **figures_as_text())
 

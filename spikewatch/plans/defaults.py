@@ -1,4 +1,4 @@
-"""The dates and periods that the named queries use unless they are given others."""
+"""The dates, periods and series that the named queries use unless they are given others."""
 
 from datetime import date
 
@@ -7,6 +7,10 @@ MONTHLY_AS_OF = date(2025, 8, 1)
 MID_MONTH = date(2025, 7, 14)
 ORDERS_AS_OF = date(2000, 2, 28)
 
+# The series whose rows are shown.
+PRODUCT = "Zelquorin Core"
+ISSUE_TYPE = "Refund Dispute"
+
 # Queries that look back over past months cover this many, ending with the as-of month.
 REVIEW_MONTHS = 12
 # Planning queries cover this many days, ending with the as-of date.

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.jobs.monitor import run_checked_monitor, run_monitor
-from spikewatch.operators import monitor, triage
-from spikewatch.operators.daily import as_daily_counts, month_to_date_counts
+from spikewatch.operators import attribution, monitor, triage
+from spikewatch.operators.daily import as_daily_counts, filter_series, month_to_date_counts
 from spikewatch.operators.joins import lookup_join
-from spikewatch.plans.defaults import AS_OF, ORDERS_AS_OF
+from spikewatch.plans.defaults import AS_OF, ISSUE_TYPE, ORDERS_AS_OF, PRODUCT
 from spikewatch.settings import MonitorSettings
 from spikewatch.sources.scratch import scratch_folder
 from spikewatch.sources.tables import read_accepted_values, read_daily, read_table
@@ -84,6 +84,22 @@ def rollup_scores(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> Data
     return monitor.rollup_scores(read_daily(spark, sf_dir), products, as_of)
 
 
+def spike_attribution(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How much each product adds to each spike of an issue type, a product line or the company."""
+    products = read_table(spark, sf_dir, "products")
+    return attribution.spike_attribution(read_daily(spark, sf_dir), products, as_of)
+
+
+def series_rows(
+    spark: SparkSession,
+    sf_dir: str,
+    product: str | None = PRODUCT,
+    issue_type: str | None = ISSUE_TYPE,
+) -> DataFrame:
+    """All daily rows of one series, as loaded, to inspect the records behind its score."""
+    return filter_series(read_daily(spark, sf_dir), product=product, issue_type=issue_type)
+
+
 def spike_drilldown(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How each spiking series built up day by day, beside its usual pace."""
     return monitor.spike_drilldown(read_daily(spark, sf_dir), as_of)

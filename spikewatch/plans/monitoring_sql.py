@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of :mod:`spikewatch.plans.monitoring`."""
 
+from spikewatch.plans.defaults import ISSUE_TYPE, PRODUCT
 from spikewatch.plans.scoring_sql import (
     JULY,
     JULY_SCORES,
@@ -114,6 +115,26 @@ ROLLUP_SCORES = f"""
 SELECT rollup_level, group_name, window_days, current_count, hist_mean, hist_std, z_score, is_spike
 FROM {scores(_GROUP_COUNTS, "rollup_level, group_name")}"""
 
+SPIKE_ATTRIBUTION = f"""
+SELECT rollup_level, group_name, window_days, product, present::BIGINT AS current_count,
+       past / 18 AS hist_mean, (18 * present - past) / 18 AS excess,
+       (18 * present - past) / sum(18 * present - past) OVER spike AS excess_share,
+       row_number() OVER (spike ORDER BY 18 * present - past DESC, product) AS driver_rank
+FROM (
+    SELECT rollup_level, group_name, window_days, product,
+           sum(issues) FILTER (months_back = 0) AS present,
+           sum(issues) FILTER (months_back > 0) AS past
+    FROM {window_counts(JULY_WINDOWS)} LEFT JOIN products USING (product)
+    JOIN ({ROLLUP_SCORES}) USING (window_days)
+    WHERE is_spike AND (
+        rollup_level = 'all'
+        OR rollup_level = 'issue_type' AND group_name = issue_type
+        OR rollup_level = 'product_line' AND group_name IS NOT DISTINCT FROM product_line)
+    GROUP BY ALL)
+WINDOW spike AS (PARTITION BY rollup_level, group_name, window_days)"""
+
+SERIES_ROWS = f"FROM daily_issues WHERE product = '{PRODUCT}' AND issue_type = '{ISSUE_TYPE}'"
+
 SPIKE_DRILLDOWN = f"""
 SELECT product, issue_type, month + (window_days - 1)::INT AS issue_date,
        current_count - lag(current_count, 1, 0) OVER (

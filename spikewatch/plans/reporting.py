@@ -7,12 +7,15 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spikewatch.jobs import outbox, reports, scheduled
-from spikewatch.jobs.monitor import run_monitor, scores_folder
+from spikewatch.jobs import dispatch, outbox, reports, scheduled
+from spikewatch.jobs.monitor import run_monitor, run_monitors, scores_folder, scores_root
 from spikewatch.operators import briefings, emails
 from spikewatch.operators.monitor import mtd_analysis
-from spikewatch.operators.writers import LanguageModel
+from spikewatch.operators.replay import monitor_runs
+from spikewatch.operators.run_calendar import run_dates
+from spikewatch.operators.writers import STAND_IN, LanguageModel
 from spikewatch.plans.defaults import AS_OF, MONTHLY_AS_OF
+from spikewatch.sources.report_files import export_report_texts
 from spikewatch.sources.scratch import scratch_folder
 from spikewatch.sources.tables import read_daily, read_table
 
@@ -35,15 +38,22 @@ def briefing_context(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> D
 def narrative_writer(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Have the language model named by :data:`MODEL_SETTING` write each product's briefing.
 
-    Without that setting a template writes them, and ``written_by`` says so.
+    Without that setting the prompts go to a rule-based stand-in, and ``written_by`` says so.
     """
     output, connect = scratch_folder(spark, "narratives"), spark.conf.get(MODEL_SETTING, None)
-    model = LanguageModel(resolve_name(connect)) if connect else None
+    model = LanguageModel(resolve_name(connect)) if connect else STAND_IN
     scores = run_monitor(read_daily(spark, sf_dir), output, as_of)
     written = reports.write_narratives(scores, output, as_of, model)
     return written.select("product", "run_date", "narrative", "written_by")
 
 
+def briefing_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each written briefing has five to seven sentences and names each spike of its run."""
+    narratives = read_table(spark, sf_dir, "narratives")
+    scores = monitor_runs(read_daily(spark, sf_dir), run_dates(narratives))
+    return briefings.audit_briefings(narratives, scores)
+
+
 def briefing_report_files(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Save each product's dated text report, with its briefing and its table of spikes."""
     scores = mtd_analysis(read_daily(spark, sf_dir), as_of)
@@ -93,6 +103,16 @@ def email_report_job(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> D
     return stored.all().select("product", *_EMAIL)
 
 
+def report_folder_dispatch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Unpack the archived reports into plain files, and queue every run's messages from those."""
+    archive = read_table(spark, sf_dir, "report_files")
+    folder, output = scratch_folder(spark, "report-texts"), scratch_folder(spark, "dispatch")
+    export_report_texts(archive, folder)
+    run_monitors(read_daily(spark, sf_dir), output, run_dates(archive))
+    subscriptions = read_table(spark, sf_dir, "subscriptions")
+    return dispatch.dispatch_reports(folder, scores_root(output), subscriptions, output)
+
+
 def weekly_alert_run(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The whole Monday run: scores, reports, warehouse and chat alerts."""
     daily, narratives = read_daily(spark, sf_dir), read_table(spark, sf_dir, "narratives")

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of :mod:`spikewatch.plans.reporting` whose wording is fixed."""
 
 from spikewatch.plans.monitoring_sql import RANKED_SPIKES
-from spikewatch.plans.scoring_sql import PRODUCTS_SEEN
+from spikewatch.plans.scoring_sql import PRODUCTS_SEEN, run_scores
 
 
 def _strip(text: str) -> str:
@@ -20,6 +20,19 @@ SELECT product,
            'No statistically significant spikes detected this month.') AS spike_summary
 FROM {PRODUCTS_SEEN} LEFT JOIN ({RANKED_SPIKES}) USING (product) GROUP BY product"""
 
+BRIEFING_AUDIT = rf"""
+SELECT narrative_id, product, run_date,
+       len(regexp_extract_all(text || ' ', '[.!?][\t-\r\x{{85}}\p{{Z}}]')) AS sentence_count,
+       coalesce(types, []) AS spiking_types,
+       [name FOR name IN coalesce(types, [])
+        IF NOT (contains(text, name) AND contains(text, product))] AS missed_types,
+       sentence_count BETWEEN 5 AND 7 AND len(missed_types) = 0 AS passed
+FROM (SELECT *, coalesce(narrative, '') AS text FROM narratives)
+LEFT JOIN (
+    SELECT run_date, product, list(DISTINCT issue_type ORDER BY issue_type) AS types
+    FROM {run_scores("narratives")} WHERE is_spike GROUP BY ALL
+) USING (run_date, product)"""
+
 EXTRACTED_NARRATIVES = rf"""
 SELECT file_path, product, run_date,
        {_strip("coalesce(array_to_string(briefing, chr(10)), '')")} AS narrative

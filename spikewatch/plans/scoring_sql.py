@@ -16,9 +16,13 @@ PAST_YEAR = "(SELECT (DATE '2024-08-01' + to_months(n::INT))::DATE AS month FROM
 JULY_WINDOWS = f"(FROM {JULY}, {WINDOWS})"
 PAST_YEAR_WINDOWS = f"(FROM {PAST_YEAR}, {WINDOWS})"
 PAST_YEAR_28_DAYS = f"(SELECT month, 28 AS window_days FROM {PAST_YEAR})"
-RUN_WINDOWS = """(
+
+
+def run_windows(runs: str) -> str:
+    """The month and active windows of each ``run_date`` in a table."""
+    return f"""(
     SELECT DISTINCT run_date, date_trunc('month', run_date)::DATE AS month, window_days
-    FROM monitor_runs, range(1, 29) r(window_days)
+    FROM {runs}, range(1, 29) r(window_days)
     WHERE IF(day(run_date) < 7,
              window_days = day(run_date),
              window_days % 7 = 0 AND window_days <= day(run_date)))"""
@@ -80,6 +84,12 @@ def published(unrounded: str, leading: str = "product, issue_type") -> str:
     FROM {unrounded} s"""
 
 
+def run_scores(runs: str) -> str:
+    """The unrounded scores of each ``run_date`` in a table."""
+    return f"(FROM {scores(window_counts(run_windows(runs)))} NATURAL JOIN {run_windows(runs)})"
+
+
 JULY_SCORES = scores(window_counts(JULY_WINDOWS))
 PAST_YEAR_SCORES = scores(window_counts(PAST_YEAR_28_DAYS))
-RUN_SCORES = f"(FROM {scores(window_counts(RUN_WINDOWS))} NATURAL JOIN {RUN_WINDOWS})"
+RUN_WINDOWS = run_windows("monitor_runs")
+RUN_SCORES = run_scores("monitor_runs")

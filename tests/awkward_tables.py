@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from spikewatch.functions.months import month_index, month_start
+from spikewatch.plans.defaults import ISSUE_TYPE, PRODUCT
 from spikewatch.sources.schemas import TABLES
 
 PRODUCTS = [
@@ -155,11 +156,16 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
             for n in range(500)
         ],
         "narratives": [
+            *(
+                (n + 40, name, _AS_OF, f"{name}! Login?\xa0login.\r\nRefund, <late> is 2.5. Ends.")
+                for n, name in enumerate(PRODUCTS[-3:])
+            ),
             (0, PRODUCTS[7], _AS_OF, "An attempt that a later, null one replaces."),
             *((n + 1, PRODUCTS[n], _AS_OF, text) for n, text in enumerate(NARRATIVES)),
             *((n + 20, PRODUCTS[n], date(2025, 8, 1), t) for n, t in enumerate(NARRATIVES[::-1])),
         ],
         "report_files": [
+            ("runs/_hidden.txt", "Only reported", date(2025, 7, 21), ""),
             ("old.txt", PRODUCTS[-1], date(2025, 7, 21), "Last week."),
             *((f"{n}.txt", PRODUCTS[n], _AS_OF, text) for n, text in enumerate(REPORT_TEXTS)),
         ],
@@ -198,6 +204,9 @@ def _daily_rows(chance: random.Random, series: list[tuple[str, str]]) -> list[tu
         (date(2035, 7, 4), "Future", "Login", 3),
         (None, "Undated", "Login", 3),
         (None, "Atlas", "Login", 3),
+        *[(date(2025, 7, 3), PRODUCT, ISSUE_TYPE, 2)] * 2,
+        (None, PRODUCT, ISSUE_TYPE, None),
+        (date(2025, 7, 3), PRODUCT.lower(), ISSUE_TYPE, 2),
     ]
     rows = [(*row, _load_time(chance, row[0])) for row in counts]
     rows += chance.sample(rows, 200)

@@ -10,7 +10,7 @@ from html.parser import HTMLParser
 
 from spikewatch.plans.monitoring_sql import RANKED_SPIKES
 from spikewatch.plans.scoring_sql import PRODUCTS_SEEN
-from tests.support import sql_records, table_rows
+from tests.support import AS_OF, sql_records, table_rows
 
 NO_NARRATIVE = "No narrative found"
 ALL_CLEAR = "✅ No spikes detected — all categories within normal range"
@@ -91,13 +91,13 @@ def assert_in_order(text: str, parts: Iterable[object]) -> None:
         position = found + len(part)
 
 
-def assert_chat_alert(row: dict, spikes: list[dict], narrative: str) -> None:
+def assert_chat_alert(row: dict, spikes: list[dict], narrative: str, day: date = AS_OF) -> None:
     assert (row["spike_count"], row["narrative"]) == (len(spikes), narrative)
     blocks = json.loads(row["payload"])["blocks"]
     kinds = "header context divider section divider section divider context"
     assert [block["type"] for block in blocks] == kinds.split()
-    assert "July 28, 2025" in blocks[0]["text"]["text"]
-    assert "Day 28" in blocks[1]["elements"][0]["text"]
+    assert f"{day:%B %d, %Y}" in blocks[0]["text"]["text"]
+    assert f"Day {day.day}" in blocks[1]["elements"][0]["text"]
     shown = "emoji product issue_type current_count window_days hist_mean z_score pct_above_mean"
     opening = f"*{len(spikes)} spike(s) detected this month:*"
     assert blocks[3]["text"]["text"].startswith(opening if spikes else "✅ No spikes detected.")

@@ -10,8 +10,9 @@ from spikewatch import MonitorSettings, mtd_analysis
 from spikewatch.cli import main
 from spikewatch.sources.csv_files import read_scores_csv
 from spikewatch.sources.schemas import DAILY_CSV_HEADER
+from spikewatch.sources.scratch import CHECKPOINT_SETTING
 from spikewatch.sources.tables import read_daily
-from tests.support import AS_OF, STEADY, assert_same_rows, monthly_rows
+from tests.support import AS_OF, STEADY, assert_same_rows, by_key, monthly_rows
 
 
 @pytest.fixture
@@ -33,14 +34,15 @@ def test_export_then_monitor_with_other_settings(spark, run, awkward_tables, out
     assert list(Path(output, "daily_csv").glob("*.csv"))
 
 
-def test_from_scores_to_both_outboxes(spark, run, output):
+@pytest.mark.parametrize("layout", ["reports/{day}", "report_texts"])
+def test_from_scores_to_both_outboxes(spark, run, output, layout):
     saved = "--scores {out}/scores/{day} --as-of {day}"
-    queue = f"{saved} --reports {{out}}/reports/{{day}} --outbox {{out}}/outbox"
+    queue = f"{saved} --reports {{out}}/{layout} --outbox {{out}}/outbox"
     for line in [
         "monitor --input {tables} --output {out} --as-of {day}",
         f"narrate {saved} --output {{out}}",
         f"reports {saved} --narratives {{out}}/narratives/{{day}} --output {{out}} --plain-text",
-        "extract --input {out}/report_texts --output {out}",
+        f"extract --input {{out}}/{layout} --output {{out}}",
         f"chat {queue}",
         f"email {queue} --subscriptions {{tables}}/subscriptions.parquet",
     ]:
@@ -55,6 +57,20 @@ def test_from_scores_to_both_outboxes(spark, run, output):
     assert_same_rows(narratives(f"outbox/email/{AS_OF}", f"outbox/email_errors/{AS_OF}"), extracted)
 
 
+def test_dispatch_twice_doubles_nothing_and_reports_stray_files(spark, run, output, caplog):
+    report = Path(output, "inbox", f"run_date={AS_OF}", "product=Atlas", "_latest.txt")
+    report.parent.mkdir(parents=True)
+    report.write_text("All about Atlas.")
+    Path(output, "inbox", "stray.txt").touch()
+    run("monitor --input {tables} --output {out} --as-of {day}")
+    sources = "--input {out}/inbox --all-scores {out}/scores --outbox {out}"
+    for _ in range(2):
+        assert run(f"dispatch {sources} --subscriptions {{tables}}/subscriptions.parquet") == 0
+    alerts = by_key(spark.read.parquet(f"{output}/chat/{AS_OF}"), "product")
+    assert alerts["Atlas"]["narrative"] == "All about Atlas."
+    assert "1 file(s)" in caplog.text and "have no recipients" in caplog.text
+
+
 def test_a_weekly_run_needs_nothing_but_a_csv_file(spark, run, tmp_path, output):
     daily = tmp_path / "daily.csv"
     rows = (",".join(map(str, row)) for row in monthly_rows("Atlas", [30, *STEADY]))
@@ -97,10 +113,15 @@ def test_check_signals_failures_in_its_exit_status(run, tmp_path, output, capsys
     [
         ("query feed_gaps --input {tables} --as-of {day}", "feed_gaps"),
         ("query dataset_profile --input {tables}", "dataset_profile"),
+        ("query ranked_spikes --input {tables} --as-of {day}", "ranked_spikes"),
+        ("series --input {tables} --product Atlas --issue-type Login", "series_rows"),
         ("backfill --input {tables} --dates {day} --resume", "score_history"),
         ("merge-facts --load {tables}/daily_issues.parquet --load-id week-1", "merged_facts"),
     ],
 )
-def test_commands_leave_plain_parquet_tables(spark, run, output, line, table):
+def test_commands_leave_plain_parquet_tables_and_no_scratch(spark, run, output, line, table):
+    scratch = Path(spark.conf.get(CHECKPOINT_SETTING), "spikewatch")
+    before = set(scratch.glob("*"))
     assert run(line + " --output {out}") == 0
     assert spark.read.parquet(f"{output}/{table}").count() > 0
+    assert set(scratch.glob("*")) == before

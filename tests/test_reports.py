@@ -113,6 +113,24 @@ def test_email_report_job(spark, tables):
         assert email["to_header"] == headers.get(product)
 
 
+def test_report_folder_dispatch(spark, awkward_tables):
+    files = by_key(table_rows(awkward_tables, "report_files"), "run_date", "product")
+    headers = model.to_headers(awkward_tables)
+    queued = by_key(reporting.report_folder_dispatch(spark, awkward_tables), "run_date", "product")
+    for day in {day for day, _ in files}:
+        scores = f"(FROM {scoring_sql.run_scores('report_files')} WHERE run_date = '{day}')"
+        ranked = monitoring_sql.ranked(scoring_sql.published(scores))
+        reported = {product: [] for run_date, product in files if run_date == day}
+        for product, spikes in (reported | model.spikes_by_product(awkward_tables, ranked)).items():
+            row, file = queued.pop((day, product)), files.get((day, product))
+            narrative = model.narrative_in(file["report_text"]) if file else model.NO_NARRATIVE
+            assert row["file_path"] == (file and file["file_path"])
+            assert row["to_header"] == headers.get(product)
+            model.assert_chat_alert(row, spikes, narrative, day)
+            model.assert_email(row, spikes, narrative, day)
+    assert not queued
+
+
 def test_weekly_alert_run(spark, awkward_tables):
     spikes = model.spikes_by_product(awkward_tables)
     narratives = _recovered_narratives(awkward_tables, AS_OF)

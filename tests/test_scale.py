@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch import mtd_analysis
 from spikewatch.operators import joins
 from spikewatch.operators.ordering import number_rows, running_total
+from spikewatch.operators.planning import catalogue_series
 from spikewatch.plans.catalog import named_queries
-from spikewatch.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from spikewatch.sources import tables
+from spikewatch.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    scratch_tables,
+)
 from spikewatch.sources.tables import read_daily, read_table
-from tests.support import AS_OF, assert_same_rows, final_plan
+from tests.support import AS_OF, assert_same_rows, final_plan, table_rows
 
 
 @pytest.fixture
@@ -30,6 +39,11 @@ def _shuffles(plan: str) -> int:
     return len(re.findall(r"[+:]- Exchange ", plan))
 
 
+def _largest_task_share(rows: DataFrame) -> float:
+    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect()).values()
+    return max(sizes) / sum(sizes)
+
+
 def test_the_monitor_scans_once_and_sums_before_it_shuffles(spark, small_tables, capsys):
     plan = final_plan(mtd_analysis(read_daily(spark, small_tables), AS_OF), capsys)
     assert (plan.count("FileScan"), _shuffles(plan)) == (1, 2)
@@ -51,7 +65,7 @@ def test_known_series_turn_the_monitors_scan_into_a_date_range(spark, small_tabl
         ("alert_status", 1, 3),
         ("briefing_context", 1, 3),
         ("clipped_baseline_scores", 1, 2),
-        ("dense_daily_grid", 2, 1),
+        ("dense_daily_grid", 3, 3),
         ("level_shifts", 1, 2),
         ("spike_episodes", 1, 2),
         ("spike_history", 1, 2),
@@ -71,12 +85,74 @@ def test_a_lookup_too_large_to_broadcast_spreads_hot_keys(spark, as_if_large, mo
         "CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id % 1000 END AS key", "id"
     )
     lookup = spark.range(0, 1000, 2).selectExpr("id AS key", "string(id) AS label")
+    counts = facts.groupBy("key").agg(F.count("*").alias("row_count"))
+    joined = joins.lookup_join(facts, lookup, ["key"], how, counts)
+    assert _largest_task_share(joined) < 1 / 6
+    assert_same_rows(joined, facts.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_hot_keys_spread_even_without_counts_or_skew_handling(spark, as_if_large, configure, how):
+    configure("spark.sql.adaptive.skewJoin.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "64")
+    facts = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 8, nullif(id % 1000, 1)) AS key", "id"
+    )
+    lookup = spark.range(900).selectExpr("id AS key", "string(id) AS label")
     joined = joins.lookup_join(facts, lookup, ["key"], how)
-    sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
-    assert max(sizes) < sum(sizes) / 6
+    assert _largest_task_share(joined) < 1 / 6
     assert_same_rows(joined, facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("daily_base_rates", "daily_issues", 1),
+        ("rule_adjusted_counts", "daily_issues", 1),
+        ("order_volume_spikes", "orders", 1),
+        ("grain_violations", "daily_issues", 2),
+        ("spike_drilldown", "daily_issues", 2),
+        ("checked_spike_monitor", "daily_issues", 2),
+        ("spike_attribution", "daily_issues", 1),
+        ("monthly_report_run", "daily_issues", 1),
+        ("warehouse_checks", "daily_issues", 1 + 1),
+    ],
+)
+def test_scans_of_the_largest_table_over_a_whole_job(
+    spark, small_tables, as_if_large, monkeypatch, name, table, scans
+):
+    rows_read, read_as = spark.sparkContext.accumulator(0), tables.read_as
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def read_and_count(session, path, wanted):
+        rows = read_as(session, path, wanted)
+        return rows.mapInArrow(count, rows.schema) if wanted == table else rows
+
+    monkeypatch.setattr(tables, "read_as", read_and_count)
+    named_queries()[name](spark, small_tables).write.format("noop").mode("append").save()
+    assert rows_read.value == scans * len(table_rows(small_tables, table))
+
+
+def test_the_grid_of_one_small_product_file_unfolds_in_all_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", "8")
+    products = spark.range(0, 400, numPartitions=1).selectExpr("string(id) AS product")
+    issue_types = spark.range(0, 12_000, numPartitions=1).selectExpr("string(id) AS issue_type")
+    series = catalogue_series(products, issue_types)
+    assert series.count() == 400 * 12_000
+    assert _largest_task_share(series) < 1 / 4
+
+
+def test_one_series_is_picked_by_the_scan(spark, small_tables, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    query = named_queries()["series_rows"]
+    assert "EqualTo(product,a%)" in final_plan(query(spark, small_tables, "a%", "b"), capsys)
+    assert query(spark, small_tables, None).isEmpty()
+
+
 def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "64k")
     assert joins.fits_broadcast(spark.range(10).withColumn("text", F.repeat(F.lit("a"), 6000)))
@@ -109,6 +185,19 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in files)
 
 
+def test_scratch_tables_go_when_their_block_ends_and_no_others_do(spark):
+    def is_stored(rows: DataFrame) -> bool:
+        return Path.from_uri(rows.inputFiles()[0]).exists()
+
+    before = materialize(spark.range(3), "before")
+    with scratch_scope(spark):
+        with scratch_tables(spark, "step") as store:
+            passing = store(spark.range(3))
+            result = materialize(passing, "result")
+        assert is_stored(result) and not is_stored(passing)
+    assert is_stored(before) and not is_stored(result)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
