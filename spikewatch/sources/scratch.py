@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,11 +68,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The configured folder. Only a session that runs in one process may do without."""
+    """The configured folder. A session in one process may do without, and uses its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not folder and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return Path(tempfile.gettempdir(), context.applicationId).as_uri()
+    return folder or child(spark.conf.get("spark.sql.warehouse.dir"), "scratch")
