@@ -43,8 +43,9 @@ def train_toxicity(
     halves = (verdicts.where(c).orderBy(draw).limit(sample_docs // 2) for c in ("toxic", "!toxic"))
     so_far = Window.partitionBy("toxic").orderBy(draw, "text")
     sample = (
-        docs.join(F.broadcast(reduce(DataFrame.union, halves).alias("label")), "doc_id")
-        .select("doc_id", "label.toxic", frames.whole_text().alias("text"))
+        docs.select("doc_id", "text")
+        .join(F.broadcast(reduce(DataFrame.union, halves)), "doc_id")
+        .select("doc_id", "toxic", frames.whole_text().alias("text"))
         .where(F.octet_length("text") <= sample_bytes // 2)
         .withColumn("bytes", F.sum(F.octet_length("text") + 1).over(so_far))
         .where(F.col("bytes") <= sample_bytes // 2)
