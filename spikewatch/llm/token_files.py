@@ -57,15 +57,16 @@ def write_token_files(
     rows without an id last. Other columns are ignored.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    # A Python worker keeps a broadcast value between tasks, and with it the words it has learnt.
+    encoder = spark.sparkContext.broadcast((WordEncoder if by_word else TextEncoder)(definition))
     by_id = F.asc_nulls_last("doc_id")
     ordered = (
         docs.select(F.col("doc_id").cast("long"), frames.whole_text().alias("text"))
         .repartitionByRange(by_id)
         .sortWithinPartitions(by_id, "text")
     )
-    encoder = WordEncoder if by_word else TextEncoder
-    encode = partial(_segments, encoder, definition, end_id, percentile)
+    encode = partial(_segments, encoder, end_id, percentile)
     writer = frames.map_batches(ordered, encode, _SEGMENTS).write.options(**_FILE_OPTIONS)
     writer.parquet(child(path, "segments"))
 
@@ -109,15 +110,11 @@ def _stored_segments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _segments(
-    make_encoder: type[TextEncoder],
-    definition: Broadcast,
-    end_id: int,
-    percentile: float,
-    batches: Iterator[pa.RecordBatch],
+    encoder: Broadcast, end_id: int, percentile: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[frames.Columns]:
-    encoder, part, written = make_encoder(definition.value), TaskContext.get().partitionId(), 0
+    part, written = TaskContext.get().partitionId(), 0
     for chunk in frames.in_text_chunks(batches):
-        ids, lengths = encoder.encode(chunk["text"])
+        ids, lengths = encoder.value.encode(chunk["text"])
         ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
         bounds, segments = ragged.bounds_of(lengths), []
         for rows in ragged.slices_within(lengths, SEGMENT_IDS):

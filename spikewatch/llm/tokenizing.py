@@ -4,70 +4,107 @@ from __future__ import annotations
 
 import os
 import string
+from functools import cached_property
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from spikewatch.llm.ragged import bounds_of, ranges
 from spikewatch.llm.words import Words, byte_mask
 
-REMEMBERED_WORDS = 1_000_000
+# A remembered word takes about 40 bytes.
+REMEMBERED_WORDS = 1_500_000
 
-_TEXTS_PER_CALL = 512
+_TEXTS_PER_CALL = 256
+
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 class TextEncoder:
     """Encodes each text as a whole, without adding special tokens. Right for any tokenizer."""
 
     def __init__(self, definition: str) -> None:
-        # Spark runs a task on every core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all ``texts``, end to end, and how many each text has."""
-        ids, lengths = [np.empty(0, np.uint32)], []
-        for some in batched(texts.to_pylist(), _TEXTS_PER_CALL):
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encoded]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-            lengths += map(len, lists)
-        return np.concatenate(ids), np.array(lengths, np.int64)
+        return _joined(*map(self._encode_each, batched(texts.to_pylist(), _TEXTS_PER_CALL)))
+
+    def _encode_each(self, texts: tuple[str, ...]) -> Encoded:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(lists), np.uint32), np.array(list(map(len, lists)))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
 
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once and remembers its ids, which is several times faster.
 
-    It gives the same ids as :class:`TextEncoder` for a tokenizer that drops white space and that
-    never joins a letter with a following comma or full stop.
+    It gives the same ids as :class:`TextEncoder` for a BPE tokenizer that marks word ends, drops
+    white space, and never joins a letter with a following comma or full stop.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
-        words, known = Words.of(texts, also_cut=_marks_after_letters), len(self._words)
-        coded = pa.concat_arrays([self._words, words.strings()]).dictionary_encode()
-        new_ids, new_lengths = super().encode(coded.dictionary[known:].cast(pa.large_string()))
-        self._words = coded.dictionary
-        self._ids = np.concatenate([self._ids, new_ids])
-        self._lengths = np.concatenate([self._lengths, new_lengths])
-
-        entries = coded.indices.to_numpy()[known:]
-        lengths = self._lengths[entries]
-        ids = self._ids[ranges(bounds_of(self._lengths)[entries], lengths)]
-        return ids, np.diff(bounds_of(lengths)[words.bounds])
+        words = Words.of(texts, also_cut=_marks_after_letters)
+        coded = words.strings().dictionary_encode()
+        entries = self._entries(coded.dictionary.cast(pa.large_string()))
+        kinds = coded.indices.to_numpy()
+        starts, lengths = bounds_of(self._lengths)[entries][kinds], self._lengths[entries][kinds]
+        return self._ids[ranges(starts, lengths)], np.diff(bounds_of(lengths)[words.bounds])
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word is remembered, after learning those that are new."""
+        entries = np.full(len(distinct), -1)
+        places = pc.index_in(self._words, distinct)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        is_letters = pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((is_letters, self._encode_line), (~is_letters, self._encode_each)):
+            new = np.flatnonzero(chosen & (entries < 0))
+            entries[new] = len(self._words) + np.arange(len(new))
+            learnt = map(encode, batched(distinct.take(new).to_pylist(), _TEXTS_PER_CALL))
+            self._ids, self._lengths = _joined((self._ids, self._lengths), *learnt)
+            self._words = pa.concat_arrays([self._words, distinct.take(new)])
+        return entries
+
+    def _encode_line(self, words: tuple[str, ...]) -> Encoded:
+        """Encode words of letters as one text, at half the cost, and cut it at the word ends."""
+        ids, _ = self._encode_each((" ".join(words),))
+        lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        return (ids, lengths) if len(lengths) == len(words) else self._encode_each(words)
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        if not (suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None)):
+            raise ValueError("only a tokenizer that marks word ends can encode word by word")
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends_word
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self._words, (self._ids, self._lengths) = pa.array([], pa.large_string()), _joined()
+
+
+def _joined(*parts: Encoded) -> Encoded:
+    ids, lengths = zip((np.empty(0, np.uint32), np.empty(0, np.int64)), *parts)
+    return np.concatenate(ids), np.concatenate(lengths)
 
 
 def _marks_after_letters(data: bytes) -> np.ndarray:
