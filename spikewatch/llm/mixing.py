@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -28,7 +28,7 @@ BLOCK_DOCS = 4
 MAX_PERIOD = 100_000
 NAMED_SOURCES = 1000
 
-_RANKED_TOGETHER = 20_000
+_BUCKETS_PER_TASK = 8
 
 
 def tempered_weights(docs: DataFrame, named: int = NAMED_SOURCES) -> dict[str | None, int]:
@@ -60,8 +60,9 @@ def mix_sources(
 
     With ``until="all"``, the stream runs until every document has come up, and sources that run out
     start again with a higher ``epoch``. With ``"first"``, it ends when a source has nothing left
-    for its next block, so no document repeats; a source's last block may then be short, which
-    leaves gaps in ``position``. ``block`` is the slot, from 0 without gaps.
+    for its next block, so no document repeats. ``block``, the slot, and ``position`` count from 0.
+    They have gaps only with ``"first"``: after a source's last, short block, and where one whose
+    weight was rounded up has run out early.
 
     The order within a source depends on ``doc_id`` and ``seed`` only. Texts aren't looked at, and
     repeated rows, or rows without an id, are documents like any other.
@@ -79,12 +80,12 @@ def whole_weights(weights: Sequence[float]) -> list[int]:
     """Slots per period for positive ``weights``.
 
     Whole numbers keep their exact ratios if those fit into :data:`MAX_PERIOD`. Other weights are
-    rounded to about one part in that, but never to zero.
+    rounded up to whole parts of that.
     """
     slots = [int(weight) for weight in weights]
     if slots != list(weights) or sum(slots) > MAX_PERIOD * math.gcd(*slots):
         total = sum(weights)
-        slots = [max(1, round(weight / total * MAX_PERIOD)) for weight in weights]
+        slots = [max(1, math.ceil(round(weight / total * MAX_PERIOD, 6))) for weight in weights]
     divisor = math.gcd(*slots)
     return [count // divisor for count in slots]
 
@@ -109,6 +110,7 @@ class _Lane:
 
     number: int
     size: int
+    share: float
     slots: list[int]
     period: int
 
@@ -138,43 +140,57 @@ def _scheduled(
     )
     counted = sorted(rows.groupBy("lane").count().collect())
     sizes = {lane: size for lane, size in counted if weights.get(names[lane])}
-    shares = whole_weights([weights[names[lane]] for lane in sizes])
-    lanes = [_Lane(*s, slots, sum(shares)) for s, slots in zip(sizes.items(), pfair_slots(shares))]
-
-    blocks = [math.ceil(lane.size / block_docs) for lane in lanes]
-    if until == "all":
-        end = max((lane.slot_of(count - 1) + 1 for lane, count in zip(lanes, blocks)), default=0)
-        takes = [lane.blocks_before(end) * block_docs for lane in lanes]
-    else:
-        end = min((lane.slot_of(count) for lane, count in zip(lanes, blocks)), default=0)
-        takes = [min(lane.blocks_before(end) * block_docs, lane.size) for lane in lanes]
-
-    together = min(_RANKED_TOGETHER, math.ceil(sum(sizes.values()) / 8 / shuffle_partitions(spark)))
-    plans = [
-        (lane.number, lane.size, take, len(lane.slots), math.ceil(lane.size / together))
-        for lane, take in zip(lanes, takes)
+    wanted = [weights[names[lane]] for lane in sizes]
+    shares = whole_weights(wanted)
+    period, total = sum(shares), sum(wanted)
+    lanes = [
+        _Lane(*sized, weight / total, slots, period)
+        for sized, weight, slots in zip(sizes.items(), wanted, pfair_slots(shares))
     ]
-    plan = literal_table(spark, plans, "lane INT, size LONG, take LONG, share INT, buckets LONG")
-    turns = ((lane.number, *turn) for lane in lanes for turn in enumerate(lane.slots))
-    timetable = literal_table(spark, turns, "lane INT, turn LONG, slot LONG")
+
+    takes = _takes(lanes, until, block_docs)
+    plans = [(lane.number, lane.size, take, lane.slots) for lane, take in zip(lanes, takes)]
+    plan = literal_table(spark, plans, "lane INT, size BIGINT, take BIGINT, slots ARRAY<INT>")
     return (
-        _ranked(rows.join(F.broadcast(plan), "lane"))
+        _ranked(rows, sizes)
+        .join(F.broadcast(plan), "lane")
         .where("rank < take")
         .selectExpr("*", "explode(sequence(0, (take - 1 - rank) DIV size)) AS epoch")
-        .selectExpr("*", "epoch * size + rank AS index")
-        .selectExpr("*", f"index DIV {block_docs} % share AS turn")
-        .join(F.broadcast(timetable), ["lane", "turn"])
-        .selectExpr("*", f"index DIV {block_docs} DIV share * {sum(shares)} + slot AS block")
+        .selectExpr("*", "epoch * size + rank AS index", f"index DIV {block_docs} AS turn")
+        .selectExpr("*", f"turn DIV size(slots) * {period} + slots[turn % size(slots)] AS block")
         .selectExpr("*", f"block * {block_docs} + index % {block_docs} AS position")
     )
 
 
-def _ranked(rows: DataFrame) -> DataFrame:
-    """Add ``rank``, from 0 within the lane. A lane is ranked in ``buckets`` pieces, not at once."""
-    bucketed = rows.withColumn("bucket", F.pmod("draw", "buckets"))
-    running = F.sum("count").over(Window.partitionBy("lane").orderBy("bucket"))
-    counts = bucketed.groupBy("lane", "bucket").count()
-    offsets = counts.withColumn("before", running - F.col("count"))
+def _takes(lanes: list[_Lane], until: str, block_docs: int) -> list[int]:
+    """How many documents the stream takes from each lane."""
+    blocks = [math.ceil(lane.size / block_docs) for lane in lanes]
+    if until == "all":
+        end = max((lane.slot_of(count - 1) + 1 for lane, count in zip(lanes, blocks)), default=0)
+        return [lane.blocks_before(end) * block_docs for lane in lanes]
+    # A lane whose share was rounded up runs dry before its time. That must not end the stream.
+    dry = (max(lane.slot_of(count), int(count / lane.share)) for lane, count in zip(lanes, blocks))
+    end = min(dry, default=0)
+    return [min(lane.blocks_before(end) * block_docs, lane.size) for lane in lanes]
+
+
+def _ranked(rows: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Add ``rank``, from 0 within the lane.
+
+    Lanes are ranked in buckets of equal size, a few per task, and only their sizes are collected.
+    """
+    spark = rows.sparkSession
+    bucket_size = sum(sizes.values()) / (_BUCKETS_PER_TASK * shuffle_partitions(spark))
+    cuts = ((lane, math.ceil(size / bucket_size)) for lane, size in sizes.items())
+    bucketed = rows.join(F.broadcast(literal_table(spark, cuts, "lane INT, buckets INT")), "lane")
+    # Buckets are ranges of the draw, so the order doesn't depend on how many there are.
+    bucketed = bucketed.withColumn("bucket", F.expr("((draw >> 32) + 2147483648) * buckets >> 32"))
+
+    offsets, seen = [], Counter()
+    for lane, bucket, count in sorted(bucketed.groupBy("lane", "bucket").count().collect()):
+        offsets.append((lane, bucket, seen[lane]))
+        seen[lane] += count
+    starts = literal_table(spark, offsets, "lane INT, bucket BIGINT, before BIGINT")
     in_bucket = Window.partitionBy("lane", "bucket").orderBy("draw", "row.doc_id")
-    joined = bucketed.join(offsets, ["lane", "bucket"])
+    joined = bucketed.join(F.broadcast(starts), ["lane", "bucket"])
     return joined.withColumn("rank", F.col("before") + F.row_number().over(in_bucket) - 1)

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from spikewatch.llm import mixing
 from spikewatch.llm.mixing import (
     mix_sources,
     pfair_slots,
@@ -63,7 +64,7 @@ def test_a_full_mix_repeats_small_sources_until_all_documents_have_come_up(docs)
     assert lanes.count("web") == 900 and lanes[-1] == "web"
 
 
-def test_a_mix_without_repeats_ends_with_the_first_source_whatever_the_partitions(docs):
+def test_a_mix_without_repeats_ends_with_the_first_source_whatever_the_partitions(docs, configure):
     weights = {"web": 0.75, "books": 0.25}
     taken = records(take_mix(docs, weights))
     assert list(taken[0]) == docs.columns
@@ -71,10 +72,17 @@ def test_a_mix_without_repeats_ends_with_the_first_source_whatever_the_partition
     counts = Counter(row["source"] for row in taken)
     assert counts.keys() == weights.keys() and counts["books"] == 130
     assert 3 * 130 <= counts["web"] <= 3 * 136
+    configure("spark.sql.shuffle.partitions", "5")
     assert records(take_mix(docs.repartition(7), weights)) == taken
     assert records(take_mix(docs, weights, seed=1)) != taken
 
 
+def test_a_tiny_source_does_not_cut_a_long_mix_short(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 20)
+    taken = Counter(row["source"] for row in records(take_mix(docs, {"web": 900, "stray": 6})))
+    assert taken["web"] > 850 and taken["stray"] == 6
+
+
 def test_tempered_weights_damp_large_sources_and_pool_the_unnamed(docs):
     assert tempered_weights(docs, named=2) == {"web": 576, "books": 130, None: 76}
 

@@ -39,7 +39,7 @@ def test_shards_and_the_mix_hold_every_document(spark, small_tables):
 
 
 def test_each_stage_removes_its_own_cases_and_copes_with_odd_rows(spark, medium_tables):
-    clean = [" ".join(prose(seed, 60)) for seed in range(80)]
+    clean = [" ".join(prose(seed, 60)) for seed in range(200)]
     planted = {
         # These insults are strung together for the test.
         "toxicity": [(901, f"{clean[0][:200]} you stupid idiot, pathetic worthless scum")],
@@ -47,7 +47,7 @@ def test_each_stage_removes_its_own_cases_and_copes_with_odd_rows(spark, medium_
         "decontamination": [(904, table_rows(medium_tables, "benchmark")[0]["text"])],
     }
     rows = [*numbered([*ODD_TEXTS[:4], *clean]), (None, "no id"), *sum(planted.values(), [])]
-    source = F.expr("CASE WHEN doc_id > 20 THEN 'large' WHEN doc_id > 0 THEN 'small' END")
+    source = F.expr("CASE WHEN doc_id > 150 THEN 'large' WHEN doc_id > 70 THEN 'small' END")
     docs = frame(spark, rows).withColumn("source", source)
     *filters, (_, encode) = corpus_pipeline.STAGES
     with scratch_tables(spark, "stages") as store:
