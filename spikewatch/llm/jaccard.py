@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from spikewatch.llm import frames, ragged
 from spikewatch.llm.components import component_roots, local_roots
 from spikewatch.llm.shingles import ordered_sets
+from spikewatch.operators.joins import lookup_join
 from spikewatch.sources.scratch import materialize, scratch_tables
 
 SHINGLE_WORDS = 5
@@ -69,6 +70,7 @@ def near_duplicate_classes(
         kinds = rows.groupBy("digest").agg(
             F.min("doc_id").alias("node"),
             F.count("doc_id").alias("copies"),
+            F.count("*").alias("row_count"),
             F.max("size").alias("size"),
         )
         size = kinds.agg(F.sum("size")).first()[0] or 0
@@ -87,11 +89,12 @@ def near_duplicate_classes(
         links = findings.select("node", "root").union(to_leaders).where("root < node")
 
         link_counts = findings.groupBy("digest").agg(F.sum("links").alias("links"))
-        classes = (
-            sets.join(link_counts, "digest", "left")
+        by_text = store(
+            sets.select("digest", "node", "n_shingles", "copies", "row_count")
+            .join(link_counts, "digest", "left")
             .join(component_roots(links, store), "node", "left")
-            .join(rows, "digest")
         )
+        classes = lookup_join(rows.drop("size"), by_text, ["digest"], "inner", key_counts=by_text)
         takes_part = "n_shingles > 0 AND doc_id IS NOT NULL"
         columns = [f"if({takes_part}, coalesce(root, node), doc_id) AS component_id"]
         if count_links:
@@ -108,9 +111,10 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     firsts = classes.where("doc_id = component_id").select(F.col("doc_id").alias("doc"))
     carried = frames.carry(docs, doc=F.col("doc_id").cast("long"))
     kept = (
-        carried.join(firsts, "doc", "left_semi")
+        carried.where("doc IS NOT NULL")
         .withColumn("place", F.expr("row_number() OVER (PARTITION BY doc ORDER BY row.text)"))
         .where("place = 1")
+        .join(firsts, "doc", "left_semi")
     )
     return frames.restore(kept).union(docs.where("doc_id IS NULL"))
 
