@@ -54,8 +54,9 @@ def near_duplicate_classes(
     the smallest id that links lead to.
 
     ``count_links`` adds ``n_links``, the number of other rows that a row links with. That takes a
-    look at every candidate pair. Without it, texts that link with the leader of a large group
-    aren't compared with each other, so a huge group of near copies costs linear time.
+    look at every candidate pair, which is quadratic in the size of a group of near copies. Without
+    it, texts that link with the leader of a large group aren't compared with each other, but only
+    with the borderline texts that don't.
 
     Null and blank texts have empty sets and link with nothing. Repeated rows are copies, and rows
     that share an id are one node. Rows without an id link with nothing and get a null component.
@@ -77,7 +78,7 @@ def near_duplicate_classes(
         sets = store(ordered_sets(texts.drop("doc_id"), size, width, percent).join(kinds, "digest"))
         hopeful = sets.where("base IS NOT NULL AND node IS NOT NULL")
 
-        members = store(_groups(hopeful, tile_texts))
+        members = store(_groups(hopeful, percent, tile_texts))
         if count_links or members.where("open_room > 1").isEmpty():
             members = members.selectExpr("*", "false AS settled", "0 AS settled_room")
         else:
@@ -123,13 +124,25 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))
 
 
-def _groups(hopeful: DataFrame, tile_texts: int) -> DataFrame:
-    """One row per text and ``leader``, with the room that it and its group take up in tiles."""
+def _suffices(overlap: str, sizes: str, percent: int) -> str:
+    """Whether two sets link, given their intersection and the sum of their sizes."""
+    return f"{100 + percent} * ({overlap}) >= {percent} * ({sizes})"
+
+
+def _groups(hopeful: DataFrame, percent: int, tile_texts: int) -> DataFrame:
+    """One row per text and ``leader``, with the room that it and its group take up in tiles.
+
+    Two texts need to meet only at the first shingle they share, and can't share more than what
+    follows it. So a text skips a shingle if that is too little even for the shingle's smallest
+    text. This keeps texts that have nothing but boilerplate in common out of the tiles.
+    """
     probes = hopeful.selectExpr(
         "node",
         "typical",
+        "n_shingles",
+        "bigint(size(shared)) AS n_shared",
         f"greatest(size(shared) / {_PLACE_SHINGLES}, 1) / {tile_texts} AS room",
-        "explode(slice(shared, 1, base)) AS shingle",
+        "posexplode(slice(shared, 1, base)) AS (position, shingle)",
     )
     led = frames.with_group_totals(
         probes,
@@ -137,9 +150,11 @@ def _groups(hopeful: DataFrame, tile_texts: int) -> DataFrame:
         ["node"],
         best=(F.max, F.struct("typical", "node")),
         holders=(F.sum, F.lit(1)),
+        smallest=(F.min, F.col("n_shingles")),
     )
     members = (
         led.where("holders > 1")
+        .where(_suffices("n_shared - position", "n_shingles + smallest", percent))
         .groupBy("node")
         .agg(F.collect_set("best.node").alias("leaders"), F.max("room").alias("room"))
         .withColumn("leader", F.explode("leaders"))
@@ -156,7 +171,7 @@ def _settled_by_leader(members: DataFrame, hopeful: DataFrame, percent: int) ->
         .join(own, "node")
         .join(own.toDF("leader", "leader_shingles", "leader_shared"), "leader")
         .withColumn("overlap", F.size(F.array_intersect("shared", "leader_shared")).cast("long"))
-        .where(f"{100 + percent} * overlap >= {percent} * (n_shingles + leader_shingles)")
+        .where(_suffices("overlap", "n_shingles + leader_shingles", percent))
         .groupBy("node", "leader")
         .agg(F.lit(True).alias("linked"))
     )

@@ -67,7 +67,8 @@ def test_settling_texts_at_their_leader_changes_no_class(spark):
     assert sorted(map(tuple, found.collect())) == [row[:3] for row in _all_pairs(docs, 5, 75)]
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+@pytest.mark.parametrize(("own_words", "classes"), [(1, 1), (25, 600)])
+def test_a_crowd_is_not_compared_pair_by_pair(spark, monkeypatch, own_words, classes):
     tiled, map_batches = [], jaccard.frames.map_batches
 
     def counting(rows, *arguments):
@@ -75,9 +76,9 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
         return map_batches(rows, *arguments)
 
     monkeypatch.setattr(jaccard.frames, "map_batches", counting)
-    docs = numbered(" ".join([*prose(1, 100), str(copy)]) for copy in range(600))
+    docs = numbered(" ".join([*prose(1, 100), *[str(copy)] * own_words]) for copy in range(600))
     found = near_duplicate_classes(frame(spark, docs), tile_texts=8)
-    assert {row.component_id for row in found.collect()} == {docs[0][0]}
+    assert len({row.component_id for row in found.collect()}) == classes
     assert tiled == [0]
 
 
