@@ -45,7 +45,8 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     with scratch_tables(docs.sparkSession, "line-fingerprints") as store:
         chosen = store(frames.map_batches(texts, partial(_winnow, width=min_run), _FINGERPRINTS))
         cuts = materialize(_later_runs(store(_extended_matches(chosen, min_run))), "repeated-lines")
-    marked = carried.join(cuts, ["doc", "version"], "left")
+    # The cuts grow with the corpus, so they are never broadcast. Hashing them spares sorting texts.
+    marked = carried.join(cuts.hint("shuffle_hash"), ["doc", "version"], "left")
     results = frames.with_text_results(marked, _delete_runs, _RESULT, "runs")
     return frames.restore(results, *results.columns[1:])
 
