@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from spikewatch.llm.words import text_chunks
 from spikewatch.session import share_package, shuffle_partitions
@@ -45,6 +46,11 @@ def identity() -> dict[str, Column]:
     }
 
 
+def constant(values: list, kind: DataType | str) -> Column:
+    """An array that Catalyst folds into one literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -123,6 +129,21 @@ def map_groups(
     return first.applyInArrow(lambda table: run(table), schema)
 
 
+def stream_groups(
+    rows: DataFrame,
+    key: str,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Stream each group through ``compute``, which need not keep all of it."""
+    layout = _worker_schema(rows.sparkSession, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_batch(columns, layout) for columns in compute(batches))
+
+    return rows.groupBy(key).applyInArrow(run, schema)
+
+
 def in_text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches down to a few megabytes of their ``text`` column."""
     return (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"]))

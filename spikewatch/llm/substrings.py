@@ -68,7 +68,7 @@ def remove_repeated_passages(
     # What is settled on the spot depends on the chunks, so a retried task must form the same ones.
     ordered = texts.sortWithinPartitions("doc", "version")
     parcels = frames.map_batches(ordered, partial(_dispatch, window, buckets, hot), _PARCELS)
-    spans = frames.map_groups([parcels], ["bucket"], partial(_repeated_spans, window), _SPANS)
+    spans = frames.stream_groups(parcels, "bucket", partial(_repeated_spans, window), _SPANS)
     cuts = spans.groupBy("doc", "version").agg(F.expr("collect_set(struct(first, end)) AS cuts"))
 
     marked = carried.join(cuts, ["doc", "version"], "left")
@@ -160,28 +160,40 @@ def _origins(
     return np.rec.fromarrays([*names, firsts - base, ends - base], _ORIGIN).view(np.ndarray)
 
 
-def _repeated_spans(window: int, parcels: pa.Table) -> frames.Columns:
-    """The spans of the documents that the repeated windows of one bucket cover."""
+def _repeated_spans(window: int, parcels: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+    """The spans that the repeated windows of one bucket cover.
 
-    def origins_in(rows: pa.Table) -> np.ndarray:
-        return np.frombuffer(b"".join(rows["origins"].to_pylist()), _ORIGIN)
-
-    found = [origins_in(parcels.filter(parcels["strings"].is_null()))]
-    if loaded := parcels.drop_null():
-        packed = map(zstandard.decompress, loaded["strings"].to_pylist())
-        strings, origins = [s for parcel in packed for s in parcel.split(b"\n")], origins_in(loaded)
-        kinds, copies = _equal_strings(strings)
-        distinct = np.unique(kinds, return_index=True)[1]
-        kind, shift, is_repeated = _count_windows([strings[i] for i in distinct.tolist()], window)
-        has_owner, is_single = origins["first"] < origins["end"], copies[kinds] == 1
-        is_repeated &= (has_owner & is_single)[distinct[kind]]
-        starts, stops = ragged.true_runs(is_repeated, kind)
-        partly = origins[distinct[kind[starts]]]
-        partly["first"] += shift[starts]
-        partly["end"] = partly["first"] + stops - starts + window - 1
-        found += [origins[has_owner & ~is_single], partly]
-    spans = np.concatenate(found)
-    return [np.ascontiguousarray(spans[name]) for name in _ORIGIN.names]
+    Only the first copy of each string is kept in memory; later ones are spans straight away.
+    """
+    numbers, recurring, first_origins = {}, set(), []
+    for batch in parcels:
+        yield _spans(_origins_in(batch.filter(batch["strings"].is_null())))
+        loaded, known = batch.drop_null(), len(numbers)
+        unpacked = map(zstandard.decompress, loaded["strings"].to_pylist())
+        strings = (string for parcel in unpacked for string in parcel.split(b"\n"))
+        kinds = np.fromiter((numbers.setdefault(string, len(numbers)) for string in strings), int)
+        is_first = np.diff(np.maximum.accumulate(np.append(known - 1, kinds))) > 0
+        origins = _origins_in(loaded)
+        first_origins.append(origins[is_first])
+        recurring.update(kinds[~is_first].tolist())
+        yield _spans(origins[~is_first])
+
+    if numbers:
+        kind, shift, is_repeated = _count_windows(list(numbers), window)
+        starts, stops = ragged.true_runs(is_repeated | np.isin(kind, list(recurring)), kind)
+        spans = np.concatenate(first_origins)[kind[starts]]
+        spans["first"] += shift[starts]
+        spans["end"] = np.minimum(spans["end"], spans["first"] + stops - starts + window - 1)
+        yield _spans(spans)
+
+
+def _origins_in(parcels: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(parcels["origins"].to_pylist()), _ORIGIN)
+
+
+def _spans(origins: np.ndarray) -> frames.Columns:
+    is_filled = origins["first"] < origins["end"]
+    return [origins[name][is_filled] for name in _ORIGIN.names]
 
 
 def _count_windows(strings: list[bytes], window: int) -> tuple[np.ndarray, ...]:

@@ -30,7 +30,8 @@ def _count_all(docs: Docs, window: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("window", [1, 6, 35])
-def test_removal_equals_counting_all_windows(spark, window):
+def test_removal_equals_counting_all_windows(spark, configure, window):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     passage, long = prose(1, 80), prose(2, 30_000)
     texts = [[*prose(10 + n, n), *passage[: 30 + n], *prose(99 - n, n % 7)] for n in range(40)]
     texts += [long, long[500:535], long[900:934], prose(3, 50) * 2, ["again"] * 35, ["more"] * 36]
