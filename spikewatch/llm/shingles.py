@@ -46,7 +46,11 @@ def ordered_sets(texts: DataFrame, size: int, width: int, percent: int) -> DataF
     blocks = frames.bucket_count(spark, size, BLOCK_BYTES)
     buckets = frames.bucket_count(spark, size, 2 * BLOCK_BYTES)
     fewer = frames.map_batches(texts, _skip_seen, "digest BINARY, text STRING")
-    blocked = fewer.withColumn("block", F.pmod(F.hash("digest"), F.lit(blocks)))
+    blocked = (
+        fewer.withColumn("block", F.pmod(F.hash("digest"), F.lit(blocks)))
+        .repartition("block")
+        .dropDuplicates(["block", "digest"])
+    )
     reports = frames.map_groups([blocked], ["block"], partial(_report, width, buckets), _COUNTS)
     answers = frames.map_groups([reports], ["bucket"], _answer, _COUNTS)
     order = partial(_order, width, buckets, percent)
@@ -77,9 +81,8 @@ def _skip_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
         yield batch.select(["digest", "text"]).take(fresh).columns
 
 
-def _shingle_sets(block: pa.Table, width: int) -> tuple[list[bytes], list[np.ndarray]]:
-    rows = {digest: row for row, digest in enumerate(block["digest"].to_pylist())}
-    texts, sets = block["text"].take(list(rows.values())).combine_chunks(), []
+def _shingle_sets(block: pa.Table, width: int) -> list[np.ndarray]:
+    texts, sets = block["text"].combine_chunks(), []
     for chunk in text_chunks(texts):
         words = Words.of(texts[chunk], lower=True)
         counts = np.maximum(words.counts - width + 1, words.counts > 0)
@@ -90,7 +93,7 @@ def _shingle_sets(block: pa.Table, width: int) -> tuple[list[bytes], list[np.nda
         text_of = ragged.owners(counts)
         distinct, _ = ragged.runs(hashes, text_of)
         sets += np.split(hashes[distinct], np.searchsorted(distinct, np.cumsum(counts)[:-1]))
-    return list(rows), sets
+    return sets
 
 
 def _counters(sets: list[np.ndarray], buckets: int) -> np.ndarray:
@@ -103,7 +106,7 @@ def _counters(sets: list[np.ndarray], buckets: int) -> np.ndarray:
 
 
 def _report(width: int, buckets: int, block: pa.Table) -> frames.Columns:
-    ordered = np.sort(_counters(_shingle_sets(block, width)[1], buckets))
+    ordered = np.sort(_counters(_shingle_sets(block, width), buckets))
     starts, counts = ragged.runs(ordered)
     counters, number = ordered[starts], block["block"][0].as_py()
     parts = [slice(start, start + length) for start, length in zip(*ragged.runs(counters >> 32))]
@@ -143,7 +146,7 @@ def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _order(
     width: int, buckets: int, percent: int, block: pa.Table, answers: pa.Table
 ) -> frames.Columns:
-    digests, sets = _shingle_sets(block, width)
+    digests, sets = block["digest"].combine_chunks(), _shingle_sets(block, width)
     counters, totals, sizes = _unpacked(answers)
     counters |= np.repeat(answers["bucket"].to_numpy().astype(np.uint64), sizes) << 32
     answer = pc.index_in(_counters(sets, buckets), pa.array(counters)).fill_null(len(totals))

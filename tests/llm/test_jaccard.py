@@ -76,7 +76,8 @@ def test_a_crowd_is_not_compared_pair_by_pair(spark, monkeypatch, own_words, cla
         return map_batches(rows, *arguments)
 
     monkeypatch.setattr(jaccard.frames, "map_batches", counting)
-    docs = numbered(" ".join([*prose(1, 100), *[str(copy)] * own_words]) for copy in range(600))
+    endings = (" ".join(f"{copy}.{word}" for word in range(own_words)) for copy in range(600))
+    docs = numbered(" ".join([*prose(1, 100), ending]) for ending in endings)
     found = near_duplicate_classes(frame(spark, docs), tile_texts=8)
     assert len({row.component_id for row in found.collect()}) == classes
     assert tiled == [0]
