@@ -14,6 +14,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import DataFrame, Window
@@ -24,7 +25,7 @@ from spikewatch.session import shuffle_partitions
 from spikewatch.sources.tables import literal_table
 
 BLOCK_DOCS = 4
-# The longest period, and so the most slots that are laid out and broadcast.
+# The longest period, and so the most slots that are laid out and sent to the executors.
 MAX_PERIOD = 100_000
 NAMED_SOURCES = 1000
 
@@ -149,15 +150,17 @@ def _scheduled(
     ]
 
     takes = _takes(lanes, until, block_docs)
-    plans = [(lane.number, lane.size, take, lane.slots) for lane, take in zip(lanes, takes)]
-    plan = literal_table(spark, plans, "lane INT, size BIGINT, take BIGINT, slots ARRAY<INT>")
+    plans = zip(sizes, sizes.values(), takes, shares, accumulate(shares, initial=0))
+    plan = literal_table(spark, plans, "lane INT, size BIGINT, take BIGINT, turns INT, first INT")
+    timetable = frames.constant([slot for lane in lanes for slot in lane.slots], "ARRAY<INT>")
     return (
         _ranked(rows, sizes)
         .join(F.broadcast(plan), "lane")
         .where("rank < take")
         .selectExpr("*", "explode(sequence(0, (take - 1 - rank) DIV size)) AS epoch")
         .selectExpr("*", "epoch * size + rank AS index", f"index DIV {block_docs} AS turn")
-        .selectExpr("*", f"turn DIV size(slots) * {period} + slots[turn % size(slots)] AS block")
+        .withColumn("slot", timetable[F.expr("first + turn % turns")])
+        .selectExpr("*", f"turn DIV turns * {period} + slot AS block")
         .selectExpr("*", f"block * {block_docs} + index % {block_docs} AS position")
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from spikewatch.llm.frames import bucket_count, carry, restore
+from spikewatch.llm.frames import bucket_count, carry, constant, restore
 from spikewatch.sources.scratch import scratch_tables
 from spikewatch.sources.tables import write_table
 
@@ -82,10 +82,10 @@ def assign_shards(
         shard_rows[part // parts_per_shard] += measured.rows
         size_before += measured.size
 
-    first_slots = _constant([first_slot.get(part) for part in range(parts)], "ARRAY<BIGINT>")
+    first_slots = constant([first_slot.get(part) for part in range(parts)], "ARRAY<BIGINT>")
     in_part = Window.partitionBy("shard", "part").orderBy("place.key", "place.tie")
     placed = (
-        records.withColumn("part", _constant(part_of, "ARRAY<INT>")[splitters.range_of("place")])
+        records.withColumn("part", constant(part_of, "ARRAY<INT>")[splitters.range_of("place")])
         .repartitionById(parts, "part")
         .withColumn("shard", F.expr(f"int(part DIV {parts_per_shard})"))
         .withColumn("slot", first_slots[F.col("part")] + F.row_number().over(in_part) - 1)
@@ -102,14 +102,14 @@ class _Splitters:
 
     def range_of(self, place: str) -> Column:
         """The number of splitters at or below ``place``, by binary search."""
-        places = _constant(self.places, ArrayType(self.kind))
+        places = constant(self.places, ArrayType(self.kind))
         steps = [2**bit for bit in reversed(range(len(self.places).bit_length()))]
 
         def advance(found: Column, step: Column) -> Column:
             reached = F.get(places, found + step - 1) <= F.col(place)
             return F.when(reached, found + step).otherwise(found)
 
-        return F.aggregate(_constant(steps, "ARRAY<INT>"), F.lit(0), advance)
+        return F.aggregate(constant(steps, "ARRAY<INT>"), F.lit(0), advance)
 
     def including(self, cuts: list[Row]) -> _Splitters:
         """These splitters and the ``cuts`` that were found inside their ranges."""
@@ -158,19 +158,14 @@ def _quantile_cuts(
     cut = F.struct("place.key", F.when(is_hot, F.col("place.tie")).alias("tie"))
     return (
         keys.withColumn("range", splitters.range_of("place"))
-        .withColumn("piece_size", _constant(piece_sizes, "ARRAY<DOUBLE>")[F.col("range")])
+        .withColumn("piece_size", constant(piece_sizes, "ARRAY<DOUBLE>")[F.col("range")])
         .where(draw * stride < F.col("size"))
         .groupBy("range", "place", "piece_size")
         .agg(F.sum(F.greatest("size", stride)).alias("weight"))
         .withColumn("before", F.coalesce(F.sum("weight").over(earlier), F.lit(0)))
         .withColumns({"piece": F.floor(F.col("before") / F.col("piece_size")), "cut": cut})
         .withColumn("opens", F.col("piece") > F.lag("piece").over(ascending))
-        .where("opens")
+        .where(F.col("opens") & (splitters.range_of("cut") == F.col("range")))
         .select("range", "piece", F.to_json("cut").alias("place"))
         .collect()
     )
-
-
-def _constant(values: list, kind: DataType | str) -> Column:
-    """An array that Catalyst folds into one literal, however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), kind)
