@@ -36,7 +36,7 @@ class Hashing:
         miss: The most that a vector within the radius risks being missed, whatever the data.
     """
 
-    projections: int = 128
+    projections: int = 192
     reach: float = 1.5
     growth: float = 1.5
     miss: float = 0.03
@@ -104,16 +104,15 @@ class Search:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, hashing: Hashing) -> None:
         self._ids, self._vectors, self._hashing = ids, vectors, hashing
         self._norms = _norms(vectors)
-        self._directions = hashing.directions(vectors.shape[1])
-        self._centres = self._directions[:, :-1] @ (vectors / self._norms[:, None]).T
+        directions = hashing.directions(vectors.shape[1])
+        self._centres = directions[:, :-1] @ (vectors / self._norms[:, None]).T
         self.scores = np.full((len(ids), k), -np.inf)
         self.neighbours = np.zeros((len(ids), k), np.int64)
         self.verified = 0
 
-    def visit(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Index a block, and widen each query's radius until its k-th best vector lies within."""
-        index, hashing = CollisionIndex(ids, vectors, self._directions), self._hashing
-        seen = self._ids[:, None] == ids
+    def visit(self, index: CollisionIndex) -> None:
+        """Search a block, widening each query's radius until its k-th best vector lies within."""
+        hashing, seen = self._hashing, self._ids[:, None] == index.ids
         active = np.arange(len(self._ids))
         is_full = np.isfinite(self.scores[:, -1])
         radii = np.where(is_full, self._enough_radius(index.scale), _FIRST_RADIUS)

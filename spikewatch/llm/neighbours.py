@@ -7,6 +7,7 @@ shard for one batch, so nothing is broadcast, and copies of a vector spread like
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,14 +16,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.llm import frames
-from spikewatch.llm.collisions import Hashing, Search
+from spikewatch.llm.collisions import CollisionIndex, Hashing, Search
+from spikewatch.session import shuffle_partitions
 
-# Sizes in vector components: at 64 dimensions, 16,384 vectors and 2,048 queries.
-SHARD_COMPONENTS = 2**20
-BATCH_COMPONENTS = 2**17
+# Sizes in vector components: at 64 dimensions, 131,072 vectors and 32,768 queries.
+SHARD_COMPONENTS = 2**23
+BATCH_COMPONENTS = 2**21
 
-_INDEX_VECTORS = 1024
-_LEAST_COMPONENTS = 32
+_BLOCK_ROWS = 1024
+_LEAST_COMPONENTS = 64
+# For fewer queries than this, building a shard's index once more doesn't pay.
+_SMALL_BATCH_COMPONENTS = 2**15
 _TILE = ("dimensions", "shard", "batch")
 
 
@@ -48,7 +52,11 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError(f"k must be at least 1: {k}")
     vectors, queries = _usable(vectors), _usable(queries)
-    shards, batches = _parts(vectors, shard_components), _parts(queries, batch_components)
+    shards, asked = math.ceil(_components(vectors) / shard_components), _components(queries)
+    to_fill_cluster = math.ceil(shuffle_partitions(vectors.sparkSession) / shards)
+    batches = max(
+        math.ceil(asked / batch_components), min(to_fill_cluster, asked // _SMALL_BATCH_COMPONENTS)
+    )
     sides = [
         vectors.withColumn("shard", _one_of(shards)).withColumn("batch", _each_of(batches)),
         queries.withColumn("shard", _each_of(shards)).withColumn("batch", _one_of(batches)),
@@ -70,9 +78,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _parts(rows: DataFrame, components: int) -> int:
-    total = rows.agg(F.sum(F.greatest("dimensions", F.lit(_LEAST_COMPONENTS)))).first()[0]
-    return math.ceil((total or 1) / components)
+def _components(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.greatest("dimensions", F.lit(_LEAST_COMPONENTS)))).first()[0] or 1
 
 
 def _one_of(parts: int) -> Column:
@@ -86,14 +93,20 @@ def _each_of(parts: int) -> Column:
 def _search_shard(k: int, hashing: Hashing, shard: pa.Table, batch: pa.Table) -> frames.Columns:
     if not shard or not batch:
         return [[], [], []]
-    query_ids, query_vectors = _matrix(batch)
-    search, ordered = Search(query_ids, query_vectors, k, hashing), shard.sort_by("vec_id")
-    for start in range(0, len(ordered), _INDEX_VECTORS):
-        search.visit(*_matrix(ordered[start : start + _INDEX_VECTORS]))
-    query, place = np.nonzero(search.scores > -np.inf)
-    return [query_ids[query], search.neighbours[query, place], search.scores[query, place]]
-
-
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    components = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), components.astype(np.float64).reshape(len(rows), -1)
+    searches = [Search(*queries, k, hashing) for queries in _blocks(batch)]
+    directions = hashing.directions(shard["dimensions"][0].as_py())
+    for block in _blocks(shard.sort_by("vec_id")):
+        index = CollisionIndex(*block, directions)
+        for search in searches:
+            search.visit(index)
+    neighbours = np.concatenate([search.neighbours for search in searches])
+    scores = np.concatenate([search.scores for search in searches])
+    query, place = np.nonzero(scores > -np.inf)
+    return [batch["vec_id"].to_numpy()[query], neighbours[query, place], scores[query, place]]
+
+
+def _blocks(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for start in range(0, len(rows), _BLOCK_ROWS):
+        block = rows[start : start + _BLOCK_ROWS]
+        components = block["embedding"].combine_chunks().flatten().to_numpy()
+        yield block["vec_id"].to_numpy(), components.astype(np.float64).reshape(len(block), -1)

@@ -44,9 +44,10 @@ def test_collisions_are_counted_exactly():
 
 def test_few_vectors_are_verified():
     vectors, ids = np.random.default_rng(1).normal(size=(16, 1024, 16)), np.arange(16 * 1024)
+    vectors /= np.linalg.norm(vectors, axis=2, keepdims=True)
     search = Search(ids[:30], vectors[0, :30], 10, Hashing())
     for block_ids, block in zip(ids.reshape(16, -1), vectors):
-        search.visit(block_ids, block / np.linalg.norm(block, axis=1, keepdims=True))
+        search.visit(CollisionIndex(block_ids, block, Hashing().directions(16)))
     assert search.verified < 0.1 * 30 * len(ids)
 
 
@@ -55,7 +56,7 @@ def test_recall_with_uneven_norms_a_hot_vector_and_many_tiles(spark):
     vectors = generator.normal(size=(4500, 32)) * generator.lognormal(0, 0.5, (4500, 1))
     vectors[::3] = vectors[0]
     rows = literal_table(spark, enumerate(vectors.tolist()), VECTORS)
-    found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), 10, Hashing(), 50_000, 1000)
+    found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), 10, Hashing(), 100_000, 2000)
     assert _recall(records(found), vectors, 50, 10) >= 0.97
 
 
