@@ -1,7 +1,10 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables
-``documents``, ``labels`` and ``benchmark``. All stages but the last return rows of ``docs``.
+``documents``, ``labels`` and ``benchmark``. All stages but the last return rows of ``docs``, with
+its columns. Null and empty texts pass the filters and end as a lone end id. Of repeated rows one
+stays, rows without an id are never taken for copies, and null sources are mixed as one. Empty
+tables stay empty.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.llm.decontamination import drop_contaminated
+from spikewatch.llm.frames import stored_order
 from spikewatch.llm.jaccard import drop_near_duplicates
 from spikewatch.llm.mixing import take_mix, tempered_weights
 from spikewatch.llm.queries import read_corpus_table, stored_tokens, toxicity_model
@@ -37,8 +41,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return each document's place, length and checksum in them."""
-    return stored_tokens(docs, scratch_folder(spark, "tokens"))
+    """Write the token files, and return each document's place, length and checksum in them.
+
+    The stream follows the order in which ``docs`` is stored, which is that of the mix. Rows that
+    don't come straight from Parquet files are taken by ``doc_id``.
+    """
+    return stored_tokens(docs, scratch_folder(spark, "tokens"), stored_order(docs))
 
 
 STAGES = [

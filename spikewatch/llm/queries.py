@@ -77,10 +77,12 @@ def token_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored_tokens(_texts(spark, sf_dir), scratch_folder(spark, "tokens"))
 
 
-def stored_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    docs: DataFrame, path: str, order: Column | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write token files to ``path``, and read back each document's place, length and checksum."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_files(docs, path, tokenizer, END_ID, by_word=True)
+    write_token_files(docs, path, tokenizer, END_ID, by_word=True, order=order)
     return read_token_files(docs.sparkSession, path, "ids_crc32 BIGINT", zlib.crc32)
 
 

@@ -1,4 +1,4 @@
-"""Token ids on disk: one stream in ``doc_id`` order, in patched frame-of-reference blocks.
+"""Token ids on disk: one ordered stream of documents, in patched frame-of-reference blocks.
 
 The stream is cut into parts, one per task, and those into segments of whole documents. Each segment
 is one :mod:`~spikewatch.llm.pfor` stream. Segments are the rows of uncompressed Parquet files, so
@@ -49,22 +49,24 @@ def write_token_files(
     end_id: int,
     by_word: bool = False,
     percentile: float = pfor.PERCENTILE,
+    order: Column | None = None,
 ) -> None:
     """Encode every text, append ``end_id``, and store the ids in the new folder ``path``.
 
-    ``by_word`` chooses the faster :class:`~spikewatch.llm.tokenizing.WordEncoder`. A null or empty
-    text is just ``end_id``. Every row is written: rows of one id in the order of their texts, and
-    rows without an id last. Other columns are ignored.
+    Rows are written in ascending ``order``, by default that of ``doc_id``, with nulls last and ties
+    in the order of their texts. ``by_word`` chooses the faster ``WordEncoder``. A null or empty
+    text is just ``end_id``, repeated rows are all written, and other columns are ignored.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text("utf-8")
     # A Python worker keeps a broadcast value between tasks, and with it the words it has learnt.
     encoder = spark.sparkContext.broadcast((WordEncoder if by_word else TextEncoder)(definition))
-    by_id = F.asc_nulls_last("doc_id")
+    place, ascending = F.col("doc_id") if order is None else order, F.asc_nulls_last("place")
     ordered = (
-        docs.select(F.col("doc_id").cast("long"), frames.whole_text().alias("text"))
-        .repartitionByRange(by_id)
-        .sortWithinPartitions(by_id, "text")
+        docs.select(place.alias("place"), "doc_id", frames.whole_text().alias("text"))
+        .repartitionByRange(ascending)
+        .sortWithinPartitions(ascending, "text")
+        .select(F.col("doc_id").cast("long"), "text")
     )
     encode = partial(_segments, encoder, end_id, percentile)
     writer = frames.map_batches(ordered, encode, _SEGMENTS).write.options(**_FILE_OPTIONS)

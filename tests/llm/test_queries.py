@@ -38,7 +38,8 @@ def test_shards_and_the_mix_hold_every_document(spark, small_tables):
     assert by_key(first_epoch, "doc_id").keys() == texts.keys()
 
 
-def test_each_stage_removes_its_own_cases_and_copes_with_odd_rows(spark, medium_tables):
+def test_each_stage_removes_its_own_cases_and_copes_with_odd_rows(spark, medium_tables, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     clean = [" ".join(prose(seed, 60)) for seed in range(200)]
     planted = {
         # These insults are strung together for the test.
@@ -52,7 +53,8 @@ def test_each_stage_removes_its_own_cases_and_copes_with_odd_rows(spark, medium_
     *filters, (_, encode) = corpus_pipeline.STAGES
     with scratch_tables(spark, "stages") as store:
         for name, stage in filters:
-            kept = store(stage(spark, docs, medium_tables))
+            result = stage(spark, docs, medium_tables)
+            kept = store(result)
             assert kept.columns == docs.columns
             gone = docs.exceptAll(kept)
             if name == "mixing":
@@ -60,7 +62,10 @@ def test_each_stage_removes_its_own_cases_and_copes_with_odd_rows(spark, medium_
             else:
                 assert results(gone, "doc_id", "text") == planted[name]
             docs = kept
-        assert_same_rows(encode(spark, docs, medium_tables).select("doc_id"), docs.select("doc_id"))
+        stream = encode(spark, docs, medium_tables).orderBy("start")
+        assert stream.select("doc_id").collect() == result.select("doc_id").collect()
+    unstored = encode(spark, frame(spark, rows[::-1]), medium_tables).orderBy("start")
+    assert [row.doc_id for row in unstored.take(3)] == [doc for doc, _ in rows[:3]]
 
 
 def test_the_pipeline_ends_in_one_gapless_stream(spark, small_tables):
