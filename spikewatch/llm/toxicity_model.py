@@ -31,8 +31,8 @@ _MARKER_ODDS = 1e-5
 _MARKER_LEAK = 0.06
 _FULL_WEIGHT_WORDS = 200
 _MOST_PER_TEXT = 3
-_ROUNDS = 2
-_STEPS_PER_ROUND = 120
+_EPOCHS = 2
+_STEPS_PER_EPOCH = 120
 _WINDOWS_PER_CLASS = 32
 _NETWORK_RATE = 0.02
 _EMBEDDING_RATE = 0.1
@@ -100,10 +100,10 @@ def fit(
     weights = np.where(labels, toxic_share, 1 - toxic_share).astype(np.float32) / _WINDOWS_PER_CLASS
     word_evidence = np.bincount(ragged.owners(windows.feature_counts), embeddings[rows, 0])
     suspicion = word_evidence[windows.words].sum(axis=1)
-    for remaining in reversed(range(_ROUNDS)):
+    for remaining in reversed(range(_EPOCHS)):
         worst = np.lexsort((suspicion, text_of))[np.cumsum(windows.per_text) - 1]
         classes = (worst[~is_toxic], worst[is_toxic])
-        for _ in range(_STEPS_PER_ROUND):
+        for _ in range(_STEPS_PER_EPOCH):
             batch = np.concatenate([generator.choice(c, _WINDOWS_PER_CLASS) for c in classes])
             optimiser.step(_learn(model, windows, rows, batch, labels, weights))
         if remaining:

@@ -14,7 +14,7 @@ from tests.support import records
 
 Docs = list[tuple[int | None, str | None]]
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "One", "É é\xa0é İ 🚀 \x00  x", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "One", "É é\xa0e\u0301 İ 🚀 \x00  x", "x" * 70_000]
 # Names that the operators use for their own work, and one that needs quoting.
 BYSTANDERS = ["row", "doc", "version", "result", "size", "place", "part", "digest", "lane", "a.b`c"]
 

@@ -53,7 +53,7 @@ def test_plain_spans_are_those_of_the_patterns_whatever_else_is_found(text):
         ("email", "jo [at] example [dot] org"),
         ("email", "jo dot doe AT mail DOT example DOT org"),
         ("email", "jo(at)example.org"),
-        ("email", "jo＠exаm​ple．org"),
+        ("email", "jo＠ex\u0430m\u200bple．org"),
         ("email", "oﬃce{at}example.org"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "192[.]0[.]2[.]17"),
@@ -62,7 +62,7 @@ def test_plain_spans_are_those_of_the_patterns_whatever_else_is_found(text):
     ],
 )
 def test_a_disguise_maps_back_to_its_own_characters(kind, disguise):
-    text = f"🚀 ﬁve​ seven [dot] here: {disguise}, and​ one more thing"
+    text = f"🚀 ﬁve\u200b seven [dot] here: {disguise}, and\u200b one more thing"
     found = [(span.kind, text[span.start : span.end], span.disguised) for span in find_spans(text)]
     assert found == [(kind, disguise, True)]
 
@@ -74,7 +74,9 @@ def test_ordinary_prose_is_left_alone(text):
     assert find_spans(text) == []
 
 
-@pytest.mark.parametrize("piece", ["a", "1", "1.", "+1", "a@", "@a.", "one ", " at ", "( ", "​"])
+@pytest.mark.parametrize(
+    "piece", ["a", "1", "1.", "+1", "a@", "@a.", "one ", " at ", "( ", "\u200b"]
+)
 def test_long_runs_take_linear_time(piece):
     started = time.process_time()
     find_spans(piece * 100_000 + " dot @")

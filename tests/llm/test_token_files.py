@@ -23,7 +23,7 @@ from tests.support import table_rows
 
 WORD_FILE = Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
 BYTE_FILE = WORD_FILE.with_name("byte_bpe_50k.json")
-PIECES = [*"aS1.,'!< \n\x0b\x1c\x85\xa0̸́İΣé🚀\x00", "'s", "'ll", "<|endoftext|>", "the"]
+PIECES = [*"aS1.,'!< \n\x0b\x1c\x85\xa0\u0301\u0338İΣé🚀\x00", "'s", "'ll", "<|endoftext|>", "the"]
 
 
 @pytest.fixture(scope="module")
