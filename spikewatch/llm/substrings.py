@@ -33,6 +33,7 @@ BUCKET_BYTES = 6 * 2**20
 # Hot minimisers are broadcast, at eight bytes each. Any beyond these just keep their own bucket.
 HOT_MINIMISERS = 2**20
 
+_COMPRESSION_LEVEL = 6
 _ROUTING_SAMPLE = 1 / 16
 _HOT_SAMPLES = 8
 _PARCELS = "bucket INT, strings BINARY, origins BINARY"
@@ -71,7 +72,7 @@ def remove_repeated_passages(
     spans = frames.stream_groups(parcels, "bucket", partial(_repeated_spans, window), _SPANS)
     cuts = spans.groupBy("doc", "version").agg(F.expr("collect_set(struct(first, end)) AS cuts"))
 
-    marked = carried.join(cuts, ["doc", "version"], "left")
+    marked = carried.join(cuts.hint("shuffle_hash"), ["doc", "version"], "left")
     results = frames.with_text_results(marked, partial(_cut, keep_spacing), _RESULT, "cuts")
     return frames.restore(results, *results.columns[1:])
 
@@ -127,7 +128,7 @@ def _dispatch(
 
     A string that is settled already has an empty origin. Its spans ride in a parcel of their own.
     """
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=_COMPRESSION_LEVEL).compress
     for chunk in frames.in_text_chunks(batches):
         words = Words.of(chunk["text"])
         text, firsts, ends, routes = _super_kmers(words, words.hashes(), window, hot.value)
