@@ -47,13 +47,8 @@ def stream_spike_scores(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -
 
 
 def stream_first_alerts(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Alert once, at the load that turns a running count into a spike, without waiting for a run.
-
-    The files of a stored table need not be in load order, so their backlog is taken as one batch.
-    """
-    path = table_path(sf_dir, "daily_issues")
-    daily = read_stream(spark, path, "daily_issues", files_per_batch=None)
-    output = scratch_folder(spark, "stream-alerts")
+    """Alert once, at the load that makes a running count a spike, without waiting for a run."""
+    daily, output = _daily(spark, sf_dir), scratch_folder(spark, "stream-alerts")
     return alerts.raise_first_alerts(daily, read_daily(spark, sf_dir), output, as_of)
 
 

@@ -13,6 +13,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join((folder.rstrip("/"), *names))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the file system that Spark would take it to be on."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, location = _resolve(spark, path)

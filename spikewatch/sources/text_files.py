@@ -7,11 +7,9 @@ systems, which reach local and mounted disks, HDFS, S3, GCS and Azure.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
 from itertools import batched, chain, starmap
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spikewatch.session import share_package, shuffle_partitions
-from spikewatch.sources.folders import child, touch
+from spikewatch.sources.folders import child, qualified, touch
 from spikewatch.sources.tables import literal_table
 
 # The entries of this many levels are dealt out among tasks; each then walks its own sub-folders.
@@ -34,6 +32,7 @@ def write_texts(files: DataFrame, folder: str) -> None:
 
     A retried task writes the same files again, so the job survives the loss of an executor.
     """
+    folder = qualified(files.sparkSession, folder)
     written = _flat_map(files.select("path", "text"), partial(_write, folder), "path STRING")
     written.write.format("noop").mode("append").save()
     touch(files.sparkSession, child(folder, "_SUCCESS"))
@@ -50,7 +49,7 @@ def read_files(
     Only Spark's commit markers and checksums are skipped. A missing folder, or one that Spark is
     still writing to, fails the job.
     """
-    entries = literal_table(spark, [("", False)], _ENTRIES)
+    folder, entries = qualified(spark, folder), literal_table(spark, [("", False)], _ENTRIES)
     for level in range(_DEALT_LEVELS + 1):
         entries = _flat_map(entries, partial(_list, folder, level == _DEALT_LEVELS), _ENTRIES)
     return _flat_map(entries.where("is_file").select("path"), partial(_read, folder, parse), schema)
@@ -98,9 +97,8 @@ def _read(folder: str, parse: Callable[..., Iterable[tuple]], path: str) -> Iter
 
 @cache
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the folder's path there, ending in a slash."""
-    if urlsplit(folder).scheme in ("", "file"):
-        local = folder.removeprefix("file://").removeprefix("file:")
-        return fs.LocalFileSystem(), f"{os.path.abspath(local)}/"
+    """The file system of a qualified path, and the folder's path there, ending in a slash."""
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(), f"{folder.removeprefix('file:')}/"
     system, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
     return system, f"{root.rstrip('/')}/"
