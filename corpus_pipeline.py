@@ -2,9 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables
 ``documents``, ``labels`` and ``benchmark``. All stages but the last return rows of ``docs``, with
-its columns. Null and empty texts pass the filters and end as a lone end id. Of repeated rows one
-stays, rows without an id are never taken for copies, and null sources are mixed as one. Empty
-tables stay empty.
+its columns, whatever they are called. Texts of any length are read whole, and an empty table stays
+empty.
 """
 
 from __future__ import annotations
@@ -21,22 +20,34 @@ from spikewatch.sources.scratch import scratch_folder, scratch_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the labelled ones rejects."""
+    """Drop the documents that a model trained on the labelled ones rejects.
+
+    Each row is judged alone, by its text. A null text is judged like an empty one.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Of repeated rows one stays. Null and blank texts, and rows without an id, are never copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats benchmark items."""
+    """Drop the documents of which a twentieth or more repeats benchmark items.
+
+    Each row is judged alone, by its text. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, and keep of the large ones only what their tempered weights take."""
+    """Interleave the sources, and keep of the large ones only what their tempered weights take.
+
+    Rows without a source are mixed as one source. No row is repeated.
+    """
     return take_mix(docs, tempered_weights(docs))
 
 
@@ -44,7 +55,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Write the token files, and return each document's place, length and checksum in them.
 
     The stream follows the order in which ``docs`` is stored, which is that of the mix. Rows that
-    don't come straight from Parquet files are taken by ``doc_id``.
+    don't come straight from Parquet files are taken by ``doc_id``. Every row is written; a null or
+    empty text is a lone end id.
     """
     return stored_tokens(docs, scratch_folder(spark, "tokens"), stored_order(docs))
 
