@@ -78,12 +78,13 @@ def near_duplicate_classes(
         sets = store(ordered_sets(texts.drop("doc_id"), size, width, percent).join(kinds, "digest"))
         hopeful = sets.where("base IS NOT NULL AND node IS NOT NULL")
 
-        members = store(_groups(hopeful, percent, tile_texts))
-        if count_links or members.where("open_room > 1").isEmpty():
+        members, capacity = store(_groups(hopeful, percent)), tile_texts * _PLACE_SHINGLES
+        crowded = members.where(f"open_room > {capacity}").select("node", "leader")
+        if count_links or crowded.isEmpty():
             members = members.selectExpr("*", "false AS settled", "0 AS settled_room")
         else:
-            members = store(_settled_by_leader(members, hopeful, percent))
-        findings = store(_compare_in_tiles(members, hopeful, percent))
+            members = store(_settled_by_leader(members, crowded, hopeful, percent))
+        findings = store(_compare_in_tiles(members, hopeful, percent, capacity))
         to_leaders = members.where("settled").selectExpr(
             "greatest(node, leader) AS node", "least(node, leader) AS root"
         )
@@ -129,7 +130,7 @@ def _suffices(overlap: str, sizes: str, percent: int) -> str:
     return f"{100 + percent} * ({overlap}) >= {percent} * ({sizes})"
 
 
-def _groups(hopeful: DataFrame, percent: int, tile_texts: int) -> DataFrame:
+def _groups(hopeful: DataFrame, percent: int) -> DataFrame:
     """One row per text and ``leader``, with the room that it and its group take up in tiles.
 
     Two texts need to meet only at the first shingle they share, and can't share more than what
@@ -141,7 +142,7 @@ def _groups(hopeful: DataFrame, percent: int, tile_texts: int) -> DataFrame:
         "typical",
         "n_shingles",
         "bigint(size(shared)) AS n_shared",
-        f"greatest(size(shared) / {_PLACE_SHINGLES}, 1) / {tile_texts} AS room",
+        f"greatest(size(shared), {_PLACE_SHINGLES}) AS room",
         "posexplode(slice(shared, 1, base)) AS (position, shingle)",
     )
     led = frames.with_group_totals(
@@ -163,13 +164,15 @@ def _groups(hopeful: DataFrame, percent: int, tile_texts: int) -> DataFrame:
     return frames.with_group_totals(members, ["leader"], ["node"], open_room=(F.sum, F.col("room")))
 
 
-def _settled_by_leader(members: DataFrame, hopeful: DataFrame, percent: int) -> DataFrame:
-    """In groups of several tiles, mark the texts that link with the leader itself."""
+def _settled_by_leader(
+    members: DataFrame, crowded: DataFrame, hopeful: DataFrame, percent: int
+) -> DataFrame:
+    """Mark the ``crowded`` members, of groups of several tiles, that link with their leader."""
     own = hopeful.select("node", "n_shingles", "shared")
+    crowds = crowded.groupBy("leader").agg(F.count("*").alias("row_count"))
+    leaders = own.toDF("leader", "leader_shingles", "leader_shared").join(crowds, "leader")
     linked = (
-        members.where("open_room > 1")
-        .join(own, "node")
-        .join(own.toDF("leader", "leader_shingles", "leader_shared"), "leader")
+        lookup_join(crowded.join(own, "node"), leaders, ["leader"], "inner", key_counts=crowds)
         .withColumn("overlap", F.size(F.array_intersect("shared", "leader_shared")).cast("long"))
         .where(_suffices("overlap", "n_shingles + leader_shingles", percent))
         .groupBy("node", "leader")
@@ -185,11 +188,14 @@ def _settled_by_leader(members: DataFrame, hopeful: DataFrame, percent: int) ->
     )
 
 
-def _compare_in_tiles(members: DataFrame, hopeful: DataFrame, percent: int) -> DataFrame:
+def _compare_in_tiles(
+    members: DataFrame, hopeful: DataFrame, percent: int, capacity: int
+) -> DataFrame:
     """Cut each group into slices, and compare every two of them unless both are settled."""
     tiled = (
         members.join(hopeful, "node")
-        .selectExpr("*", "ceil(open_room) AS open", "ceil(settled_room) AS closed")
+        .withColumn("open", F.ceil(F.col("open_room") / capacity))
+        .withColumn("closed", F.ceil(F.col("settled_room") / capacity))
         .where("open > 0")
         .selectExpr(
             "*",
