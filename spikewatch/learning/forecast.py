@@ -23,6 +23,8 @@ HALF_LIFE_MONTHS = 6
 _MEAN_MONTH_DAYS = 30.44
 # A series' own split between early and late days takes over once it has this many early issues.
 _PRIOR_ISSUES = 5
+# A month that misses its pace by this many deviations counts half, so that no outlier sets the fit.
+_OUTLIER_DEVIATIONS = 10
 # The weights that apply when there is nothing to learn from.
 _UNTRAINED = {"pace": 1.0, "usual": 0.0, "surplus": 0.0, "shortfall": 0.0}
 
@@ -118,10 +120,11 @@ def _early_and_late(daily: DataFrame, keys: Sequence[str], months: range, day: i
 def _fit(examples: DataFrame, half_life: float) -> dict[str, float]:
     """Weighted least squares in one pass. Counts vary about as much as they are large."""
     names = list(_UNTRAINED)
+    variance = f"2 + pace + usual + pow((label - pace) / {_OUTLIER_DEVIATIONS}, 2)"
     training = examples.where("pace > 0 OR usual > 0").selectExpr(
         *names,
         "double(actual_total - mtd_count) AS label",
-        f"pow(0.5, age / {half_life!r}) / (2 + pace + usual) AS weight",
+        f"pow(0.5, age / {half_life!r}) / ({variance}) AS weight",
     )
     if not training.selectExpr("min(label) < max(label)").first()[0]:
         return _UNTRAINED
