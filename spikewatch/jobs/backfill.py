@@ -46,7 +46,7 @@ def backfill_scores(
             for days in batched(sorted(wanted), dates_per_commit):
                 needed = F.col("month_no").between(month_index(days[0]), month_index(days[-1]))
                 scores = replay_dates(periods.where(needed), days, settings)
-                replace_partitions(scores.hint("rebalance", "run_date"), path, "run_date")
+                replace_partitions(scores, path, "run_date")
         _clear_unscored(daily, wanted & stored, path)
     return score_history(spark, output)
 

@@ -130,11 +130,11 @@ class _Fit:
     def solve(self) -> np.ndarray:
         for _ in range(_NEWTON_STEPS):
             shortfall, precondition = self._linearise()
-            step = _conjugate_gradients(self._curvature, shortfall, precondition, 1e-2)
+            step = _conjugate_gradients(self._curvature, shortfall, precondition, 0.1)
             reaches = self._sweep(partial(_Sets.reach, step=step), "reach DOUBLE").toArrow()
             reach = pc.max(reaches["reach"]).as_py() or 0
-            # A long step that is shortened by this much is sure to raise the likelihood.
-            self._logs = self._logs + step * (math.log1p(reach) / reach if reach else 1)
+            # A short step is sure to raise the likelihood, and so is a long one that is cut so far.
+            self._logs = self._logs + step * (math.log1p(reach) / reach if reach > 1 else 1)
             if reach < TOLERANCE:
                 return self._logs
         raise ArithmeticError(f"the base rates did not settle in {_NEWTON_STEPS} steps")
