@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -24,35 +26,46 @@ def train_toxicity(
     sample_docs: int = SAMPLE_DOCS,
     sample_bytes: int = SAMPLE_BYTES,
 ) -> Model:
-    """Fit a model to a sample of the documents that ``labels`` marks as ``toxic``, 1, or not, 0.
+    """Fit a model to the :func:`training_sample`, on an executor. Only texts are its inputs.
+
+    ``labels`` marks a ``doc_id`` as ``toxic``, 1, or not, 0. The bounds of the sample also bound
+    the model, which is collected and later broadcast. Without examples of both classes, every text
+    scores the toxic share of the labels, or 0 if there are none.
+    """
+    toxic_share = _verdicts(labels).agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+        if received := list(batches):
+            texts, is_toxic = pa.Table.from_batches(received).columns
+            yield [[pickle.dumps(fit(texts.combine_chunks(), is_toxic.to_numpy(), toxic_share))]]
+
+    sample = training_sample(docs, labels, sample_docs, sample_bytes)
+    together = sample.repartition(1).sortWithinPartitions("toxic", "text")
+    trained = frames.map_batches(together, train, "model BINARY").collect()
+    return pickle.loads(trained[0].model) if trained else ConstantModel(toxic_share)
 
-    The sample is drawn by a hash of ``doc_id``. It holds whole texts, at most ``sample_docs`` of
-    them and ``sample_bytes`` together, half for each class. That bounds what is collected, and the
-    model that is broadcast later. Only texts are inputs of the model.
 
-    Null labels are ignored, and a document with several is toxic if any says so. Without examples
-    of both classes, every text scores the toxic share of the labels, or 0 if there are none.
+def training_sample(
+    docs: DataFrame, labels: DataFrame, sample_docs: int, sample_bytes: int
+) -> DataFrame:
+    """Whole labelled texts, at most ``sample_docs`` and ``sample_bytes``, half for each class.
+
+    They are drawn by a hash of ``doc_id``. Null labels are ignored, and a document with several is
+    toxic if any says so.
     """
-    verdicts = (
-        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    )
-    toxic_share = verdicts.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    draw = F.xxhash64("doc_id")
+    verdicts, draw = _verdicts(labels), F.xxhash64("doc_id")
     halves = (verdicts.where(c).orderBy(draw).limit(sample_docs // 2) for c in ("toxic", "!toxic"))
     so_far = Window.partitionBy("toxic").orderBy(draw, "text")
-    sample = (
+    return (
         docs.select("doc_id", "text")
+        .where(f"text IS NULL OR octet_length(text) <= {sample_bytes // 2}")
         .join(F.broadcast(reduce(DataFrame.union, halves)), "doc_id")
-        .select("doc_id", "toxic", frames.whole_text().alias("text"))
-        .where(F.octet_length("text") <= sample_bytes // 2)
+        .withColumn("text", frames.whole_text())
+        .distinct()
         .withColumn("bytes", F.sum(F.octet_length("text") + 1).over(so_far))
         .where(F.col("bytes") <= sample_bytes // 2)
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("bytes", "ascending")])
+        .select("text", "toxic")
     )
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share)
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
@@ -69,6 +82,11 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> D
     return frames.restore(_scored(docs, model).where(F.col("score") < threshold))
 
 
+def _verdicts(labels: DataFrame) -> DataFrame:
+    given = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    return given.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+
+
 def _scored(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

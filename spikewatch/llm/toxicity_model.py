@@ -129,15 +129,8 @@ class _Windows:
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Windows:
-        words = Words.of(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
-        coded = words.strings().dictionary_encode()
-        numbers = np.append(coded.indices.to_numpy(), np.int32(len(coded.dictionary)))
-        per_text = 1 - np.minimum(WINDOW_WORDS - words.counts, 0) // WINDOW_STRIDE
-        text = ragged.owners(per_text)
-        firsts = words.bounds[text] + ragged.ranges(0, per_text) * WINDOW_STRIDE
-        places = firsts[:, None] + np.arange(WINDOW_WORDS)
-        places[places >= words.bounds[text + 1, None]] = len(words)
-        return cls(numbers[places], per_text, *_features(Words.of(coded.dictionary)))
+        words, per_text, distinct = _cut_windows(texts)
+        return cls(words, per_text, *_features(Words.of(distinct)))
 
     def features_of(self, words: np.ndarray) -> np.ndarray:
         """The places in ``features`` of the given distinct words, word after word."""
@@ -148,6 +141,20 @@ class _Windows:
         return ragged.bounds_of(self.feature_counts)
 
 
+def _cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The windows, how many each text has, and the distinct words that they number."""
+    words = Words.of(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+    coded = words.strings().dictionary_encode()
+    numbers = np.append(coded.indices.to_numpy(), np.zeros(WINDOW_WORDS, np.int32))
+    per_text = 1 - np.minimum(WINDOW_WORDS - words.counts, 0) // WINDOW_STRIDE
+    text = ragged.owners(per_text)
+    firsts = words.bounds[text] + ragged.ranges(0, per_text) * WINDOW_STRIDE
+    windows = np.lib.stride_tricks.sliding_window_view(numbers, WINDOW_WORDS)[firsts]
+    words_left = words.bounds[text + 1] - firsts
+    windows[np.arange(WINDOW_WORDS) >= words_left[:, None]] = len(coded.dictionary)
+    return windows, per_text, coded.dictionary
+
+
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each word's hash, stems and n-grams, then a zero for the empty word; and their counts.
 

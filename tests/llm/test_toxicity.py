@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spikewatch.llm import queries, toxicity
+from spikewatch.llm import queries
 from spikewatch.llm.recurrent import Network
-from spikewatch.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from spikewatch.llm.toxicity import drop_toxic, score_toxicity, train_toxicity, training_sample
 from spikewatch.sources.tables import literal_table
 from tests.llm.corpora import ODD_TEXTS, frame, in_order, numbered, prose, results
 from tests.support import by_key, table_rows
@@ -76,10 +76,11 @@ def test_odd_rows_get_scores_and_only_toxic_ones_go(spark, model):
     assert model.scores(pa.array([""])) < 0.5
 
 
-def test_the_training_sample_keeps_its_bounds(examples, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit", lambda texts, *_: texts.to_pylist())
-    assert 18 <= len(train_toxicity(*examples, sample_docs=20)) <= 20
-    assert 0 < len("".join(train_toxicity(*examples, sample_bytes=9000)).encode()) <= 9000
+def test_the_training_sample_keeps_its_bounds_even_if_rows_repeat(examples):
+    docs, labels = examples
+    assert 18 <= training_sample(docs.union(docs), labels, 20, 10**6).count() <= 20
+    texts = [row.text.encode() for row in training_sample(docs, labels, 400, 9000).collect()]
+    assert 0 < sum(map(len, texts)) <= 9000
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 0)], 0), ([(8, 1)], 1)])
