@@ -12,7 +12,7 @@ surroundings is, each window goes to the bucket of its own hash.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.llm import frames, ragged
-from spikewatch.llm.words import Words, sequence_hashes, text_chunks
+from spikewatch.llm.words import Words, sequence_hashes
 
 WINDOW_WORDS = 35
 MINIMISER_WORDS = 5
@@ -34,6 +34,8 @@ BUCKET_BYTES = 6 * 2**20
 HOT_MINIMISERS = 2**20
 
 _COMPRESSION_LEVEL = 6
+_HASHED_BYTES = 2**20
+_COMPARED_WINDOWS = 20_000
 _ROUTING_SAMPLE = 1 / 16
 _HOT_SAMPLES = 8
 _PARCELS = "bucket INT, strings BINARY, origins BINARY"
@@ -171,8 +173,7 @@ def _repeated_spans(window: int, parcels: Iterator[pa.RecordBatch]) -> Iterator[
         yield _spans(_origins_in(batch.filter(batch["strings"].is_null())))
         loaded, known = batch.drop_null(), len(numbers)
         unpacked = map(zstandard.decompress, loaded["strings"].to_pylist())
-        strings = (string for parcel in unpacked for string in parcel.split(b"\n"))
-        kinds = np.fromiter((numbers.setdefault(string, len(numbers)) for string in strings), int)
+        kinds = _numbered((each for parcel in unpacked for each in parcel.split(b"\n")), numbers)
         is_first = np.diff(np.maximum.accumulate(np.append(known - 1, kinds))) > 0
         origins = _origins_in(loaded)
         first_origins.append(origins[is_first])
@@ -199,22 +200,23 @@ def _spans(origins: np.ndarray) -> frames.Columns:
 
 def _count_windows(strings: list[bytes], window: int) -> tuple[np.ndarray, ...]:
     """For every window of ``strings``: its string, its first word there, and whether it recurs."""
-    column, pieces, done = pa.array(strings, pa.large_binary()), [], 0
-    for chunk in text_chunks(column):
-        words = Words.of(column[chunk])
+    pieces = []
+    for some in ragged.slices_within([len(string) for string in strings], _HASHED_BYTES):
+        words = Words.of(pa.array(strings[some], pa.large_binary()))
         string, firsts = words.windows(window)
-        hashes = sequence_hashes(words.hashes(), firsts, window)
-        starts, ends = done + words.starts[firsts], done + words.ends[firsts + window - 1]
-        pieces.append((chunk.start + string, firsts - words.bounds[string], hashes, starts, ends))
-        done += len(words.data)
-    string, shift, hashes, starts, ends = map(np.concatenate, zip(*pieces))
+        spans = [words.starts[firsts], words.ends[firsts + window - 1]] - words.offsets[string]
+        places = [some.start + string, firsts - words.bounds[string], *spans]
+        pieces.append([sequence_hashes(words.hashes(), firsts, window), *np.int32(places)])
+    hashes, string, shift, starts, ends = map(np.concatenate, zip(*pieces))
 
-    ordered = np.sort(hashes)
+    ordered, is_repeated = np.sort(hashes), np.zeros(len(hashes), bool)
     ties = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
     suspects = np.flatnonzero(pc.is_in(hashes, ties).to_numpy(zero_copy_only=False))
-    kinds, copies = _equal_strings(_slices(b"".join(strings), starts[suspects], ends[suspects]))
-    is_repeated = np.zeros(len(hashes), bool)
-    is_repeated[suspects] = copies[kinds] > 1
+    for _, members in ragged.groups(hashes[suspects] % (len(suspects) // _COMPARED_WINDOWS + 1)):
+        some = suspects[members]
+        places = zip(string[some].tolist(), starts[some].tolist(), ends[some].tolist())
+        kinds, copies = _equal_strings(strings[index][start:end] for index, start, end in places)
+        is_repeated[some] = copies[kinds] > 1
     return string, shift, is_repeated
 
 
@@ -222,12 +224,16 @@ def _slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
     return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
-def _equal_strings(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _equal_strings(strings: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A number for each string that only equal ones share, and how often each number occurs."""
-    kinds = pa.array(strings, pa.large_binary()).dictionary_encode().indices.to_numpy()
+    kinds = _numbered(strings, {})
     return kinds, np.bincount(kinds)
 
 
+def _numbered(strings: Iterable[bytes], numbers: dict[bytes, int]) -> np.ndarray:
+    return np.fromiter((numbers.setdefault(string, len(numbers)) for string in strings), int)
+
+
 def _cut(keep_spacing: bool, texts: pa.Array, cuts: pa.Array) -> frames.Columns:
     words, spans = Words.of(texts), cuts.flatten()
     base = np.repeat(words.bounds[:-1], ragged.list_lengths(cuts))
