@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
-from spikewatch.llm.words import text_chunks
+from spikewatch.llm.memory import limit_batches, text_chunks
 from spikewatch.session import share_package, shuffle_partitions
 
 LAST_ID = 2**63 - 1
@@ -103,7 +103,7 @@ def with_text_results(
 
     ``compute`` gets a few megabytes of texts at a time, followed by their ``inputs`` columns.
     """
-    layout = _worker_schema(carried.sparkSession, schema)
+    layout = _prepare_workers(carried.sparkSession, schema)
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         results = (
@@ -122,7 +122,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``compute``."""
-    layout = _worker_schema(rows.sparkSession, schema)
+    layout = _prepare_workers(rows.sparkSession, schema)
     return rows.mapInArrow(lambda batches: (_batch(c, layout) for c in compute(batches)), schema)
 
 
@@ -130,7 +130,7 @@ def map_groups(
     sides: Sequence[DataFrame], keys: Sequence[str], compute: Callable[..., Columns], schema: str
 ) -> DataFrame:
     """Call ``compute`` with each group of one frame, or of two. Groups must fit in memory."""
-    layout = _worker_schema(sides[0].sparkSession, schema)
+    layout = _prepare_workers(sides[0].sparkSession, schema)
 
     def run(*tables: pa.Table) -> pa.Table:
         return pa.table(_batch(compute(*tables), layout))
@@ -148,7 +148,7 @@ def stream_groups(
     schema: str,
 ) -> DataFrame:
     """Stream each group through ``compute``, which need not keep all of it."""
-    layout = _worker_schema(rows.sparkSession, schema)
+    layout = _prepare_workers(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_batch(columns, layout) for columns in compute(batches))
@@ -165,8 +165,9 @@ def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def _worker_schema(spark: SparkSession, schema: str) -> pa.Schema:
+def _prepare_workers(spark: SparkSession, schema: str) -> pa.Schema:
     share_package(spark)
+    limit_batches(spark)
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     return to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large)
 

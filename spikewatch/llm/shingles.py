@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.llm import frames, ragged
-from spikewatch.llm.words import Words, sequence_hashes, text_chunks
+from spikewatch.llm.memory import text_chunks
+from spikewatch.llm.words import Words, sequence_hashes
 
 BLOCK_BYTES = 6 * 2**20
 # The most prefix shingles that a text may require a partner to share. No link depends on it.

@@ -6,8 +6,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spikewatch.llm import words as splitting
-from spikewatch.llm.words import Words, sequence_hashes, text_chunks
+from spikewatch.llm import memory
+from spikewatch.llm.words import Words, sequence_hashes
 from tests.llm.corpora import windows_of, words_of
 
 PIECES = ["a", "A", "\x00", "é", "É", "\xa0", " ", "\n", "\x0b", "b" * 8, "b" * 31]
@@ -33,6 +33,6 @@ def test_windows_share_a_hash_only_if_they_are_equal(texts, width):
 
 
 def test_chunks_are_bounded_but_never_cut_a_text(monkeypatch):
-    monkeypatch.setattr(splitting, "CHUNK_BYTES", 1000)
+    monkeypatch.setattr(memory, "CHUNK_BYTES", 1000)
     texts = pa.array(["a" * size for size in (400, 400, 400, 5000, 0)])
-    assert list(text_chunks(texts)) == [slice(0, 2), slice(2, 3), slice(3, 4), slice(4, 5)]
+    assert list(memory.text_chunks(texts)) == [slice(0, 2), slice(2, 3), slice(3, 4), slice(4, 5)]
