@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from spikewatch.functions.keys import quoted
 from spikewatch.llm.frames import bucket_count, carry, constant, restore
 from spikewatch.sources.scratch import scratch_tables
-from spikewatch.sources.tables import write_table
 
 RECORD_OVERHEAD = 8
 PART_BYTES = 2**29
@@ -36,8 +36,14 @@ def document_size() -> Column:
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, **options: Column | int) -> DataFrame:
-    """Store :func:`assign_shards` as one Parquet folder per shard, and read that back."""
-    return write_table(assign_shards(rows, shards, **options), path, ["shard"])
+    """Store :func:`assign_shards` in the new folder ``path``, by shard, and read that back.
+
+    A path that exists already is an error, and is left as it is.
+    """
+    placed = assign_shards(rows, shards, **options)
+    placed.write.partitionBy("shard").parquet(path)
+    stored = rows.sparkSession.read.schema(placed.schema).parquet(path)
+    return stored.select(*map(quoted, placed.columns))
 
 
 def assign_shards(

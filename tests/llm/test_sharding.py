@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from spikewatch.llm.sharding import assign_shards, write_shards
@@ -50,5 +52,12 @@ def test_odd_and_repeated_rows_are_all_written(spark, output):
     assert {shard for shard, _ in places} <= set(range(4))
 
 
+def test_an_existing_folder_is_left_as_it_is(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_shards(frame(spark, [(1, "one")]), str(tmp_path), 2)
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["mine"]
+
+
 def test_no_rows_give_no_shards(spark, output):
     assert results(write_shards(frame(spark, []), output, 4), "shard", "slot") == []
