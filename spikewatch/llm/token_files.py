@@ -4,23 +4,25 @@ The stream is cut into parts, one per task, and those into segments of whole doc
 is one :mod:`~spikewatch.llm.pfor` stream. Segments are the rows of uncompressed Parquet files, so
 Spark commits them atomically on any storage, and a reader can skip to the ids it wants::
 
-    <path>/segments/   part, start (ids before it in the part), first_doc, last_doc,
+    <path>/segments/   part, start and stop (its ids' places in the part), first_doc, last_doc,
                        doc_ids, lengths, blocks
     <path>/parts/      part, part_start (ids of all earlier parts); written last
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.llm import frames, pfor, ragged
@@ -31,7 +33,7 @@ from spikewatch.sources.tables import literal_table
 SEGMENT_IDS = 2**17
 
 _SEGMENTS = (
-    "part INT, start BIGINT, first_doc BIGINT, last_doc BIGINT,"
+    "part INT, start BIGINT, stop BIGINT, first_doc BIGINT, last_doc BIGINT,"
     " doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, blocks BINARY"
 )
 _PARTS = "part INT, part_start BIGINT"
@@ -72,8 +74,7 @@ def write_token_files(
     writer = frames.map_batches(ordered, encode, _SEGMENTS).write.options(**_FILE_OPTIONS)
     writer.parquet(child(path, "segments"))
 
-    size = F.aggregate("lengths", F.col("start"), lambda total, length: total + length)
-    sizes = dict(sorted(_stored_segments(spark, path).groupBy("part").agg(F.max(size)).collect()))
+    sizes = dict(sorted(_stored_segments(spark, path).groupBy("part").max("stop").collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0))
     literal_table(spark, starts, _PARTS).coalesce(1).write.parquet(child(path, "parts"))
 
@@ -99,14 +100,47 @@ def read_token_files(
                 starts = start.as_py() + bounds[:-1]
                 yield [doc_ids.values, starts, lengths.values, list(map(convert, each))]
 
-    # There is one row of twelve bytes for each task that wrote.
-    parts = F.broadcast(spark.read.schema(_PARTS).parquet(child(path, "parts")))
-    placed = _stored_segments(spark, path).join(parts, "part")
+    placed = _stored_segments(spark, path).join(F.broadcast(_stored_parts(spark, path)), "part")
     segments = placed.selectExpr("part_start + start AS start", "doc_ids", "lengths", "blocks")
     schema = f"doc_id BIGINT, start BIGINT, n_tokens BIGINT, {column}"
     return frames.map_batches(segments, documents, schema)
 
 
+def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """The stream's ids from ``start`` up to ``stop``: a ``start`` and its ``ids`` for each segment.
+
+    Parquet skips the other segments, and the block index leads to the blocks that hold the range;
+    no other block is unpacked. Places outside the stream give nothing.
+    """
+    parts = _stored_parts(spark, path)
+    known = sorted(parts.collect()) or [(0, 0)]
+
+    def located(place: int) -> tuple[int, int]:
+        part, part_start = known[max(bisect_right(known, place, key=itemgetter(1)) - 1, 0)]
+        return part, place - part_start
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+        for batch in batches:
+            for first, blocks in zip(batch["start"].to_pylist(), batch["blocks"]):
+                if len(ids := pfor.decode(blocks.as_py(), max(start - first, 0), stop - first)):
+                    yield [[max(start, first)], [np.int64(ids)]]
+
+    (first_part, low), (last_part, high) = located(start), located(stop)
+    segments = (
+        _stored_segments(spark, path)
+        .where(f"part > {first_part} OR part = {first_part} AND stop > {low}")
+        .where(f"part < {last_part} OR part = {last_part} AND start < {high}")
+        .join(F.broadcast(parts), "part")
+        .selectExpr("part_start + start AS start", "blocks")
+    )
+    return frames.map_batches(segments, pieces, "start BIGINT, ids ARRAY<BIGINT>")
+
+
+def _stored_parts(spark: SparkSession, path: str) -> DataFrame:
+    """One row of twelve bytes for each task that wrote."""
+    return spark.read.schema(_PARTS).parquet(child(path, "parts"))
+
+
 def _stored_segments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SEGMENTS).parquet(child(path, "segments"))
 
@@ -120,10 +154,10 @@ def _segments(
         ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
         bounds, segments = ragged.bounds_of(lengths), []
         for rows in ragged.slices_within(lengths, SEGMENT_IDS):
-            doc_ids, start = chunk["doc_id"][rows], bounds[rows.start]
-            blocks = pfor.encode(ids[start : bounds[rows.stop]], percentile)
+            doc_ids, start, stop = chunk["doc_id"][rows], bounds[rows.start], bounds[rows.stop]
+            blocks = pfor.encode(ids[start:stop], percentile)
             extent = pc.min_max(doc_ids).as_py().values()
             index = (doc_ids.to_pylist(), lengths[rows])
-            segments.append((part, written + start, *extent, *index, blocks))
+            segments.append((part, written + start, written + stop, *extent, *index, blocks))
         written += len(ids)
         yield list(zip(*segments))

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from spikewatch.llm import pfor, queries, tokenizing
-from spikewatch.llm.token_files import read_token_files, write_token_files
+from spikewatch.llm.token_files import read_token_files, read_token_range, write_token_files
 from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose
 from tests.support import table_rows
 
@@ -86,8 +86,21 @@ def test_files_hold_every_row_in_id_order(spark, output, configure, file, by_wor
     assert len(list(Path(output, "segments").glob("*.parquet"))) > 1
 
 
+def test_any_range_of_the_stream_can_be_read_by_itself(spark, output, configure, tokenizer):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = [" ".join(prose(seed, 6000 * (seed % 3))) for seed in range(12)]
+    write_token_files(frame(spark, numbered(texts)), output, str(WORD_FILE), 2, by_word=True)
+    stream = [token for encoded in tokenizer.encode_batch(texts) for token in (*encoded.ids, 2)]
+    size = len(stream)
+    for start, stop in [(-3, 1), (127, 129), (size // 5, size - 9), (size - 1, size + 5), (9, 9)]:
+        pieces = sorted(read_token_range(spark, output, start, stop).collect())
+        found = [placed for first, ids in pieces for placed in enumerate(ids, first)]
+        assert found == list(enumerate(stream))[max(start, 0) : stop]
+
+
 def test_no_documents_give_empty_files_that_are_never_overwritten(spark, output):
     assert queries.stored_tokens(frame(spark, []), output).collect() == []
+    assert read_token_range(spark, output, 0, 10).collect() == []
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         queries.stored_tokens(frame(spark, []), output)
 
