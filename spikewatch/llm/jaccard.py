@@ -7,7 +7,8 @@ leaders: near copies share hundreds of shingles, but only a few leaders.
 
 A leader's group is compared in tiles of bounded size, one task each. A tile counts shared prefix
 shingles, verifies the pairs that have as many as they require, and reports one row per text. Pairs
-are never written out.
+are never written out. In a crowd, a group of several tiles, each text is first verified against the
+leader alone. Those that this settles are not compared with each other.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from spikewatch.llm import frames, ragged
 from spikewatch.llm.components import component_roots, local_roots
 from spikewatch.llm.shingles import ordered_sets
 from spikewatch.operators.joins import lookup_join
-from spikewatch.sources.scratch import materialize, scratch_tables
+from spikewatch.sources.scratch import Store, materialize, scratch_tables
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -53,10 +54,10 @@ def near_duplicate_classes(
     link if their intersection is at least ``percent`` percent of their union. ``component_id`` is
     the smallest id that links lead to.
 
-    ``count_links`` adds ``n_links``, the number of other rows that a row links with. That takes a
-    look at every candidate pair, which is quadratic in the size of a group of near copies. Without
-    it, texts that link with the leader of a large group aren't compared with each other, but only
-    with the borderline texts that don't.
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with. In a
+    large group of near copies, the texts that are so close to its leader that any two must link are
+    counted, and compared only with the looser ones. For classes alone, it is enough that they link
+    with the leader.
 
     Null and blank texts have empty sets and link with nothing. Repeated rows are copies, and rows
     that share an id are one node. Rows without an id link with nothing and get a null component.
@@ -78,18 +79,8 @@ def near_duplicate_classes(
         sets = store(ordered_sets(texts.drop("doc_id"), size, width, percent).join(kinds, "digest"))
         hopeful = sets.where("base IS NOT NULL AND node IS NOT NULL")
 
-        members, capacity = store(_groups(hopeful, percent)), tile_texts * _PLACE_SHINGLES
-        crowded = members.where(f"open_room > {capacity}").select("node", "leader")
-        if count_links or crowded.isEmpty():
-            members = members.selectExpr("*", "false AS settled", "0 AS settled_room")
-        else:
-            members = store(_settled_by_leader(members, crowded, hopeful, percent))
-        findings = store(_compare_in_tiles(members, hopeful, percent, capacity))
-        to_leaders = members.where("settled").selectExpr(
-            "greatest(node, leader) AS node", "least(node, leader) AS root"
-        )
-        links = findings.select("node", "root").union(to_leaders).where("root < node")
-
+        findings = _findings(hopeful, percent, count_links, tile_texts * _PLACE_SHINGLES, store)
+        links = findings.select("node", "root").where("root < node")
         link_counts = findings.groupBy("digest").agg(F.sum("links").alias("links"))
         by_text = store(
             sets.select("digest", "node", "n_shingles", "copies", "row_count")
@@ -125,13 +116,37 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))
 
 
+def _row_count() -> Column:
+    return F.count("*").alias("row_count")
+
+
 def _suffices(overlap: str, sizes: str, percent: int) -> str:
     """Whether two sets link, given their intersection and the sum of their sizes."""
     return f"{100 + percent} * ({overlap}) >= {percent} * ({sizes})"
 
 
+def _findings(
+    hopeful: DataFrame, percent: int, count_links: bool, capacity: int, store: Store
+) -> DataFrame:
+    """Rows that each tie a text to a ``root`` of its class and count a part of its ``links``."""
+    members = store(_groups(hopeful, percent))
+    groups = members.groupBy("leader").agg(_row_count(), F.sum("room").alias("room"))
+    crowds = store(groups.where(f"room > {capacity}").drop("room"))
+    if crowds.isEmpty():
+        unsliced = members.selectExpr("*", "false AS settled", "1 AS open", "0 AS closed")
+        return store(_compare_in_tiles(unsliced, hopeful, percent))
+
+    compared = _against_leaders(members, crowds, hopeful)
+    if count_links:
+        members, known = _cliques(members, compared, hopeful, percent, store)
+    else:
+        members, known = _followers(members, compared, percent, store)
+    in_tiles = _compare_in_tiles(_with_slices(members, capacity, store), hopeful, percent)
+    return store(in_tiles.unionByName(known, allowMissingColumns=True))
+
+
 def _groups(hopeful: DataFrame, percent: int) -> DataFrame:
-    """One row per text and ``leader``, with the room that it and its group take up in tiles.
+    """One row per text and ``leader``, with the ``room`` that the text takes up in a tile.
 
     Two texts need to meet only at the first shingle they share, and can't share more than what
     follows it. So a text skips a shingle if that is too little even for the shingle's smallest
@@ -153,7 +168,7 @@ def _groups(hopeful: DataFrame, percent: int) -> DataFrame:
         holders=(F.sum, F.lit(1)),
         smallest=(F.min, F.col("n_shingles")),
     )
-    members = (
+    return (
         led.where("holders > 1")
         .where(_suffices("n_shared - position", "n_shingles + smallest", percent))
         .groupBy("node")
@@ -161,41 +176,91 @@ def _groups(hopeful: DataFrame, percent: int) -> DataFrame:
         .withColumn("leader", F.explode("leaders"))
         .selectExpr("node", "room", "leader", "filter(leaders, other -> other < leader) AS earlier")
     )
-    return frames.with_group_totals(members, ["leader"], ["node"], open_room=(F.sum, F.col("room")))
 
 
-def _settled_by_leader(
-    members: DataFrame, crowded: DataFrame, hopeful: DataFrame, percent: int
-) -> DataFrame:
-    """Mark the ``crowded`` members, of groups of several tiles, that link with their leader."""
+def _against_leaders(members: DataFrame, crowds: DataFrame, hopeful: DataFrame) -> DataFrame:
+    """Each text's ``overlap`` with the ``core`` of its crowd: the leader's shared shingles."""
     own = hopeful.select("node", "n_shingles", "shared")
-    crowds = crowded.groupBy("leader").agg(F.count("*").alias("row_count"))
-    leaders = own.toDF("leader", "leader_shingles", "leader_shared").join(crowds, "leader")
-    linked = (
-        lookup_join(crowded.join(own, "node"), leaders, ["leader"], "inner", key_counts=crowds)
-        .withColumn("overlap", F.size(F.array_intersect("shared", "leader_shared")).cast("long"))
-        .where(_suffices("overlap", "n_shingles + leader_shingles", percent))
-        .groupBy("node", "leader")
-        .agg(F.lit(True).alias("linked"))
+    by_leader = partial(lookup_join, keys=["leader"], how="inner", key_counts=crowds)
+    crowded = by_leader(members.select("node", "leader"), crowds).join(own, "node")
+    leaders = own.toDF("leader", "leader_shingles", "core").join(crowds, "leader", "left_semi")
+    return by_leader(crowded, leaders).selectExpr(
+        "* EXCEPT (shared, core)",
+        "bigint(size(array_intersect(shared, core))) AS overlap",
+        "bigint(size(core)) AS core",
     )
-    marked = members.drop("open_room").join(linked, ["node", "leader"], "left")
-    return frames.with_group_totals(
-        marked.withColumn("settled", F.col("linked").isNotNull()).drop("linked"),
-        ["leader"],
-        ["node"],
-        open_room=(F.sum, F.expr("if(settled, 0, room)")),
-        settled_room=(F.sum, F.expr("if(settled, room, 0)")),
+
+
+def _followers(
+    members: DataFrame, compared: DataFrame, percent: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The members, of which those that link with their leader form a ``party``; and these links."""
+    linked = compared.where(_suffices("overlap", "n_shingles + leader_shingles", percent))
+    followers = store(linked.selectExpr("node", "leader", "leader AS party").distinct())
+    links = followers.selectExpr("greatest(node, leader) AS node", "least(node, leader) AS root")
+    return members.join(followers, ["node", "leader"], "left"), links
+
+
+def _cliques(
+    members: DataFrame, compared: DataFrame, hopeful: DataFrame, percent: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The members, of which those that must link pairwise form a ``party``; and their findings.
+
+    Texts with ``a`` and ``b`` of a core's ``c`` shingles share at least ``a + b - c``. So those for
+    which ``2a - c`` would do, against a text of their own size, all link with each other. A text
+    joins the party of its largest crowd only, so that no link is counted twice.
+    """
+    is_close = F.expr(_suffices("2 * overlap - core", "2 * n_shingles", percent))
+    parties = store(
+        compared.groupBy("node", "leader", "row_count")
+        .agg(F.every(is_close).alias("is_close"))
+        .where("is_close")
+        .groupBy("node")
+        .agg(F.max_by("leader", F.struct("row_count", "leader")).alias("party"))
+    )
+    texts = hopeful.select("digest", "node", "copies").join(parties, "node")
+    measures = (F.min("node").alias("root"), F.sum("copies").alias("total"), _row_count())
+    totals = store(texts.groupBy("party").agg(*measures))
+    counted = lookup_join(texts, totals, ["party"], "inner", key_counts=totals)
+    # Wherever else the texts of a party share a tile, they count as having met before.
+    met = F.array_compact(F.array_append("earlier", F.col("party")))
+    return (
+        members.join(parties, "node", "left").withColumn("earlier", met),
+        counted.selectExpr("digest", "node", "root", "total - copies AS links"),
     )
 
 
-def _compare_in_tiles(
-    members: DataFrame, hopeful: DataFrame, percent: int, capacity: int
-) -> DataFrame:
+def _with_slices(members: DataFrame, capacity: int, store: Store) -> DataFrame:
+    """Settle each crowd's largest party in ``closed`` slices, leaving the rest in ``open`` ones."""
+    crowds = store(
+        members.groupBy("leader", "party")
+        .agg(_row_count(), F.sum("room").alias("room"))
+        .groupBy("leader")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("room").alias("total"),
+            F.expr("max(struct(room, party)) FILTER (WHERE party IS NOT NULL) AS largest"),
+        )
+        .where(f"total > {capacity}")
+        .selectExpr(
+            "leader",
+            "row_count",
+            "largest.party AS settled_party",
+            f"ceil((total - coalesce(largest.room, 0)) / {capacity}) AS open",
+            f"ceil(largest.room / {capacity}) AS closed",
+        )
+    )
+    return (
+        lookup_join(members, crowds.drop("row_count"), ["leader"], key_counts=crowds)
+        .withColumn("settled", F.expr("party = settled_party"))
+        .fillna({"settled": False, "open": 1, "closed": 0})
+    )
+
+
+def _compare_in_tiles(members: DataFrame, hopeful: DataFrame, percent: int) -> DataFrame:
     """Cut each group into slices, and compare every two of them unless both are settled."""
     tiled = (
         members.join(hopeful, "node")
-        .withColumn("open", F.ceil(F.col("open_room") / capacity))
-        .withColumn("closed", F.ceil(F.col("settled_room") / capacity))
         .where("open > 0")
         .selectExpr(
             "*",

@@ -67,8 +67,19 @@ def test_settling_texts_at_their_leader_changes_no_class(spark):
     assert sorted(map(tuple, found.collect())) == [row[:3] for row in _all_pairs(docs, 5, 75)]
 
 
-@pytest.mark.parametrize(("own_words", "classes"), [(1, 1), (25, 600)])
-def test_a_crowd_is_not_compared_pair_by_pair(spark, monkeypatch, own_words, classes):
+def test_links_within_and_between_overlapping_cliques_are_counted_once(spark):
+    chance, story = random.Random(3), prose(7, 480)
+    centres = [story[start : start + 400] for start in (0, 20, 45, 80)]
+    texts = [_edited(centre, chance.randrange(9), chance) for centre in centres for _ in range(50)]
+    docs = numbered(chance.choices(texts, k=300))
+    found = near_duplicate_classes(frame(spark, docs), count_links=True, tile_texts=8)
+    assert sorted(map(tuple, found.collect())) == _all_pairs(docs, 5, 75)
+
+
+@pytest.mark.parametrize(
+    ("own_words", "classes", "count_links"), [(1, 1, False), (1, 1, True), (25, 600, False)]
+)
+def test_a_crowd_is_not_compared_pair_by_pair(spark, monkeypatch, own_words, classes, count_links):
     tiled, map_batches = [], jaccard.frames.map_batches
 
     def counting(rows, *arguments):
@@ -78,8 +89,9 @@ def test_a_crowd_is_not_compared_pair_by_pair(spark, monkeypatch, own_words, cla
     monkeypatch.setattr(jaccard.frames, "map_batches", counting)
     endings = (" ".join(f"{copy}.{word}" for word in range(own_words)) for copy in range(600))
     docs = numbered(" ".join([*prose(1, 100), ending]) for ending in endings)
-    found = near_duplicate_classes(frame(spark, docs), tile_texts=8)
+    found = near_duplicate_classes(frame(spark, docs), count_links=count_links, tile_texts=8)
     assert len({row.component_id for row in found.collect()}) == classes
+    assert not count_links or {row.n_links for row in found.collect()} == {599}
     assert tiled == [0]
 
 
