@@ -28,16 +28,15 @@ def component_roots(links: DataFrame, store: Store) -> DataFrame:
     are never gathered: rows are combined before they shuffle, and both joins read stored tables,
     which lets adaptive execution split the links of a hub.
     """
+    ends = (F.min("root").alias("lowest"), F.max("root").alias("highest"))
     while True:
-        lowest = store(links.groupBy("node").agg(F.min("root").alias("lowest")))
-        handed_over = links.join(lowest, "node").selectExpr(
-            "if(root = lowest, node, root) AS node", "lowest AS root", "root != lowest AS moved"
+        nodes = store(links.groupBy("node").agg(*ends))
+        roots = nodes.selectExpr("node", "lowest AS root")
+        above = roots.toDF("root", "above")
+        if nodes.where("lowest < highest").isEmpty() and roots.join(above, "root").isEmpty():
+            return roots
+        handed_over = links.join(nodes, "node").selectExpr(
+            "if(root = lowest, node, root) AS node", "lowest AS root"
         )
-        above = lowest.toDF("root", "above")
-        links = store(
-            handed_over.join(above, "root", "left")
-            .groupBy("node", F.coalesce("above", "root").alias("root"))
-            .agg(F.max(F.expr("moved OR above IS NOT NULL")).alias("moved"))
-        )
-        if links.where("moved").isEmpty():
-            return links.drop("moved")
+        shortened = handed_over.join(above, "root", "left")
+        links = store(shortened.selectExpr("node", "coalesce(above, root) AS root").distinct())
