@@ -65,15 +65,10 @@ WITH lines AS (
     SELECT doc_id, unnest(string_split(text, chr(10))) AS line,
            generate_subscripts(string_split(text, chr(10)), 1) AS place
     FROM documents WHERE text != ''),
-runs AS (
-    SELECT doc_id, place AS first, lead(place, 2) OVER onward AS last,
-           [content, lead(content) OVER onward, lead(content, 2) OVER onward] AS run
-    FROM (SELECT *, regexp_replace(line, '^[\t-\r ]+|[\t-\r ]+$', '', 'g') AS content FROM lines)
-    WHERE content != '' WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
-    QUALIFY last IS NOT NULL),
 removed AS (
-    SELECT DISTINCT doc_id, unnest(range(first, last + 1)) AS place, true AS is_removed
-    FROM (FROM runs QUALIFY [doc_id, first] > min([doc_id, last]) OVER (PARTITION BY run)))
+    SELECT doc_id, place, true AS is_removed
+    FROM (SELECT *, regexp_replace(line, '^[\t-\r ]+|[\t-\r ]+$', '', 'g') AS content FROM lines)
+    WHERE content != '' QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1)
 SELECT doc_id, count(line) AS n_lines, count(is_removed) AS n_removed,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (is_removed IS NULL), ''))
            AS kept_sha256

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 
 import duckdb
@@ -27,6 +28,17 @@ def test_query_matches_its_sql(spark, small_tables, name):
     assert_same_rows(getattr(queries, name)(spark, small_tables), expected)
 
 
+def test_repeats_of_one_and_two_lines_go_too(spark, output):
+    long = " ".join(prose(1, 60))
+    texts = [long, long, "a\nb", "new\na\nb", "c\nd\nc"]
+    frame(spark, numbered(texts)).write.parquet(table_path(output, "documents"))
+    kept = [(0, long), (1, ""), (0, "a\nb"), (2, "new"), (1, "c\nd")]
+    found = queries.repeated_lines(spark, output).orderBy("doc_id").collect()
+    assert [(row.n_removed, row.kept_sha256) for row in found] == [
+        (removed, hashlib.sha256(text.encode()).hexdigest()) for removed, text in kept
+    ]
+
+
 def test_shards_and_the_mix_hold_every_document(spark, small_tables):
     texts = {row["doc_id"]: row["text"].encode() for row in table_rows(small_tables, "documents")}
     shards = by_key(queries.document_shards(spark, small_tables), "doc_id")
