@@ -3,67 +3,75 @@
 Each source is shuffled and cut into blocks of documents. With a share ``w`` of the mix, its block
 ``j`` is released at slot ``floor(j / w)`` and due by slot ``ceil((j + 1) / w)``. Every slot goes
 to the released block with the earliest deadline. So after any number of slots, every source is less
-than one block away from its share. Weights are whole numbers, which makes the schedule periodic:
-one period is laid out, and each document computes its own slot from its rank in its source.
+than one block away from its share.
+
+Sources of equal weight have equal releases and deadlines. They take turns in one lane that has the
+sum of their weights, which meets each one's own deadlines. So the scheduler holds one entry per
+distinct weight, however many sources there are. It writes a timetable, in which each document looks
+up its slot by its rank in its source.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
+from functools import partial
+from itertools import batched
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from spikewatch.llm import frames
+from spikewatch.operators.ordering import number_rows
 from spikewatch.session import shuffle_partitions
+from spikewatch.sources.scratch import materialize
 from spikewatch.sources.tables import literal_table
 
 BLOCK_DOCS = 4
-# The longest period, and so the most slots that are laid out and sent to the executors.
 MAX_PERIOD = 100_000
-NAMED_SOURCES = 1000
+
+Weights = DataFrame | Mapping[str | None, float]
 
 _BUCKETS_PER_TASK = 8
+_SLOTS_PER_BATCH = 50_000
+_TIMETABLE = "block BIGINT, lane INT, turn BIGINT"
+_PLAN = "lane INT, weight DOUBLE, first BIGINT, members BIGINT, take BIGINT"
 
 
-def tempered_weights(docs: DataFrame, named: int = NAMED_SOURCES) -> dict[str | None, int]:
-    """Weights that keep large sources from dominating, in documents.
+def tempered_weights(docs: DataFrame) -> DataFrame:
+    """Every ``source`` with a ``weight``, in documents, that keeps large ones from dominating.
 
     A source of at most the mean size weighs its size, and a larger one the geometric mean of its
-    size and the mean. The ``named`` largest sources are listed; all others count as one, None.
+    size and the mean. Rows without a source count as one source, null.
     """
-    counts = docs.where("source IS NOT NULL").groupBy("source").count()
-    sizes = dict(counts.orderBy(F.desc("count"), "source").limit(named).collect())
-    if others := docs.count() - sum(sizes.values()):
-        sizes[None] = others
-    mean = sum(sizes.values()) / max(len(sizes), 1)
-    return {source: round(math.sqrt(size * min(size, mean))) for source, size in sizes.items()}
+    sizes, size = docs.groupBy("source").count(), F.col("count")
+    mean = F.lit(sizes.agg(F.avg(size)).first()[0] or 0.0)
+    weight = F.bround(F.sqrt(size * F.least(size, mean)))
+    return sizes.select("source", weight.cast("long").alias("weight"))
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Weights,
     until: Literal["all", "first"] = "all",
     block_docs: int = BLOCK_DOCS,
     seed: int = 0,
 ) -> DataFrame:
     """The mixed stream: rows of ``docs`` with their ``block``, ``position`` and ``epoch``.
 
-    ``weights`` are shares of the documents by ``source``, rounded by :func:`whole_weights`. The key
-    None stands for null and all unlisted sources together. Sources without weight are left out, and
-    weights without documents are ignored.
+    ``weights`` are shares of the documents: a frame of ``source`` and ``weight``, or a mapping, in
+    which the key None stands for null and all unlisted sources together. Sources without weight are
+    left out, and weights without documents are ignored.
 
     With ``until="all"``, the stream runs until every document has come up, and sources that run out
-    start again with a higher ``epoch``. With ``"first"``, it ends when a source has nothing left
-    for its next block, so no document repeats. ``block``, the slot, and ``position`` count from 0.
-    They have gaps only with ``"first"``: after a source's last, short block, and where one whose
-    weight was rounded up has run out early.
+    start again with a higher ``epoch``. With ``"first"``, no document repeats: the source with the
+    fewest documents for its weight gives them all, and the others give theirs in proportion,
+    rounded up to a whole document. ``block``, the slot, and ``position`` count from 0. They have
+    gaps only with ``"first"``: after a source's last, short block, and towards the end, where some
+    sources have given their part and others still have their last block to come.
 
     The order within a source depends on ``doc_id`` and ``seed`` only. Texts aren't looked at, and
     repeated rows, or rows without an id, are documents like any other.
@@ -72,7 +80,7 @@ def mix_sources(
     return frames.restore(stream, "block", "position", "epoch")
 
 
-def take_mix(docs: DataFrame, weights: Mapping[str | None, float], seed: int = 0) -> DataFrame:
+def take_mix(docs: DataFrame, weights: Weights, seed: int = 0) -> DataFrame:
     """The longest mix without repeats, in its order and with the columns of ``docs``."""
     return frames.restore(_scheduled(docs, weights, "first", BLOCK_DOCS, seed).orderBy("position"))
 
@@ -91,109 +99,145 @@ def whole_weights(weights: Sequence[float]) -> list[int]:
     return [count // divisor for count in slots]
 
 
-def pfair_slots(shares: Sequence[int]) -> list[list[int]]:
-    """The slots of one period that each source gets. Equal deadlines go to the earlier source."""
-    period, slots = sum(shares), [[] for _ in shares]
-    released_at, ready = defaultdict(list, {0: list(range(len(shares)))}), []
-    for now in range(period):
-        for source in released_at.pop(now, ()):
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(ready, (deadline, source))
-        _, source = heapq.heappop(ready)
-        slots[source].append(now)
-        released_at[max(len(slots[source]) * period // shares[source], now + 1)].append(source)
-    return slots
-
-
-@dataclass(frozen=True)
-class _Lane:
-    """A weighted source, or the pool of the others, with its slots in a period."""
+def pfair_turns(
+    shares: Sequence[int], needs: Sequence[int], repeat: bool = True
+) -> Iterator[tuple[int, int, int]]:
+    """Each slot with its lane and that lane's turn, until all have had the turns in ``needs``.
 
-    number: int
-    size: int
-    share: float
-    slots: list[int]
-    period: int
-
-    def slot_of(self, block: int) -> int:
-        cycle, turn = divmod(block, len(self.slots))
-        return cycle * self.period + self.slots[turn]
-
-    def blocks_before(self, end: int) -> int:
-        cycles, rest = divmod(end, self.period)
-        return cycles * len(self.slots) + sum(slot < rest for slot in self.slots)
+    Equal deadlines go to the earlier lane. Without ``repeat``, a lane stops at the turns it needs.
+    """
+    total, unfinished, now = sum(shares), len(shares), 0
+    waiting, ready = [(0, lane, 0) for lane in range(len(shares))], []
+    while unfinished:
+        if not ready:
+            now = max(now, waiting[0][0])
+        while waiting and waiting[0][0] <= now:
+            _, lane, turn = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(turn + 1) * total // shares[lane]), lane, turn))
+        _, lane, turn = heapq.heappop(ready)
+        yield now, lane, turn
+        now, turn = now + 1, turn + 1
+        unfinished -= turn == needs[lane]
+        if repeat or turn < needs[lane]:
+            heapq.heappush(waiting, (turn * total // shares[lane], lane, turn))
 
 
 def _scheduled(
-    docs: DataFrame, weights: Mapping[str | None, float], until: str, block_docs: int, seed: int
+    docs: DataFrame, weights: Weights, until: str, block_docs: int, seed: int
 ) -> DataFrame:
     if until not in ("all", "first") or block_docs < 1:
         raise ValueError(f"until is 'all' or 'first', block_docs positive: {until}, {block_docs}")
-    if len(weights) > MAX_PERIOD or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError(f"give at most {MAX_PERIOD} weights, all finite and not negative")
-    spark = docs.sparkSession
-    names = [*sorted(name for name in weights if name is not None), None]
-    listed = literal_table(spark, enumerate(names), "lane INT, name STRING")
-    rows = (
-        frames.carry(docs, name=F.col("source"), draw=F.xxhash64("doc_id", F.lit(seed)))
-        .join(F.broadcast(listed), "name", "left")
-        .select("row", "draw", F.coalesce("lane", F.lit(len(names) - 1)).alias("lane"))
-    )
-    counted = sorted(rows.groupBy("lane").count().collect())
-    sizes = {lane: size for lane, size in counted if weights.get(names[lane])}
-    wanted = [weights[names[lane]] for lane in sizes]
-    shares = whole_weights(wanted)
-    period, total = sum(shares), sum(wanted)
-    lanes = [
-        _Lane(*sized, weight / total, slots, period)
-        for sized, weight, slots in zip(sizes.items(), wanted, pfair_slots(shares))
-    ]
-
-    takes = _takes(lanes, until, block_docs)
-    plans = zip(sizes, sizes.values(), takes, shares, accumulate(shares, initial=0))
-    plan = literal_table(spark, plans, "lane INT, size BIGINT, take BIGINT, turns INT, first INT")
-    timetable = frames.constant([slot for lane in lanes for slot in lane.slots], "ARRAY<INT>")
+    rows = frames.carry(docs, name=_name(), draw=F.xxhash64("doc_id", F.lit(seed)))
+    if isinstance(weights, Mapping):
+        _require_valid(list(weights.values()))
+        pairs = ((source, float(weight)) for source, weight in weights.items())
+        weights = literal_table(docs.sparkSession, pairs, "source STRING, weight DOUBLE")
+        listed = F.broadcast(weights.select(_name().alias("listed")))
+        rows = rows.join(listed, F.col("name") == F.col("listed"), "left")
+        rows = rows.select("row", "draw", F.coalesce("listed", F.lit("")).alias("name"))
+    sources = _numbered_sources(rows, weights)
+    timetable, plan = _planned(sources, until == "all", block_docs)
     return (
-        _ranked(rows, sizes)
-        .join(F.broadcast(plan), "lane")
+        _ranked(rows, sources)
+        .join(F.broadcast(plan), "weight")
         .where("rank < take")
         .selectExpr("*", "explode(sequence(0, (take - 1 - rank) DIV size)) AS epoch")
-        .selectExpr("*", "epoch * size + rank AS index", f"index DIV {block_docs} AS turn")
-        .withColumn("slot", timetable[F.expr("first + turn % turns")])
-        .selectExpr("*", f"turn DIV turns * {period} + slot AS block")
+        .selectExpr("*", "epoch * size + rank AS index")
+        .selectExpr("*", f"index DIV {block_docs} * members + number - first AS turn")
+        # The timetable grows with the corpus. Hashing it spares sorting texts.
+        .join(timetable.hint("shuffle_hash"), ["lane", "turn"])
         .selectExpr("*", f"block * {block_docs} + index % {block_docs} AS position")
     )
 
 
-def _takes(lanes: list[_Lane], until: str, block_docs: int) -> list[int]:
-    """How many documents the stream takes from each lane."""
-    blocks = [math.ceil(lane.size / block_docs) for lane in lanes]
-    if until == "all":
-        end = max((lane.slot_of(count - 1) + 1 for lane, count in zip(lanes, blocks)), default=0)
-        return [lane.blocks_before(end) * block_docs for lane in lanes]
-    # A lane whose share was rounded up runs dry before its time. That must not end the stream.
-    dry = (max(lane.slot_of(count), int(count / lane.share)) for lane, count in zip(lanes, blocks))
-    end = min(dry, default=0)
-    return [min(lane.blocks_before(end) * block_docs, lane.size) for lane in lanes]
+def _name() -> Column:
+    """The source as a join key that is never null. The empty name is that of the null source."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+
+
+def _require_valid(weights: list[float]) -> None:
+    if not all(0 <= weight < math.inf for weight in weights):
+        raise ValueError("weights must be finite and not negative")
 
 
-def _ranked(rows: DataFrame, sizes: dict[int, int]) -> DataFrame:
-    """Add ``rank``, from 0 within the lane.
+def _numbered_sources(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each source's ``size`` and ``weight``, and a ``number`` that runs on within a lane."""
+    listed = weights.select(_name().alias("name"), F.col("weight").cast("double"))
+    sources = (
+        rows.select("name", F.lit(1).alias("size"))
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy("name")
+        .agg(F.count("size").alias("size"), F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"))
+    )
+    return number_rows(sources.where("size > 0"), ["weight", "name"], "number")
+
 
-    Lanes are ranked in buckets of equal size, a few per task, and only their sizes are collected.
+def _lanes(sources: DataFrame) -> list[Row]:
+    """One row per weight. Whole weights that add up to ``n`` give fewer than ``sqrt(2 * n)``."""
+    lanes = sources.where("weight != 0").groupBy("weight").agg(
+        F.min("number").alias("first"),
+        F.count("*").alias("members"),
+        F.min("size").alias("smallest"),
+        F.max(F.struct("blocks", "number")).alias("last"),
+    )
+    found = sorted(lanes.collect(), reverse=True)
+    _require_valid([lane.weight for lane in found])
+    return found
+
+
+def _last_turn(lane: Row) -> int:
+    """The turn in which the last of a lane's documents first comes up."""
+    return (lane.last.blocks - 1) * lane.members + lane.last.number - lane.first
+
+
+def _planned(sources: DataFrame, repeat: bool, block_docs: int) -> tuple[DataFrame, DataFrame]:
+    """The timetable, and the lanes with ``take``, the most documents that each member gives."""
+    spark = sources.sparkSession
+    lanes = _lanes(sources.withColumn("blocks", F.ceil(F.col("size") / block_docs)))
+    weights = [Fraction(str(lane.weight)) for lane in lanes]
+    shares = whole_weights([weight * lane.members for weight, lane in zip(weights, lanes)])
+
+    def lay_out(needs: list[int]) -> DataFrame:
+        # Each slot depends on those before it, so one task streams them all.
+        turns = partial(pfair_turns, shares, needs, repeat)
+        slots = frames.map_batches(
+            spark.range(1, numPartitions=1),
+            lambda _: (list(zip(*batch)) for batch in batched(turns(), _SLOTS_PER_BATCH)),
+            _TIMETABLE,
+        )
+        return materialize(slots, "mix-timetable")
+
+    if repeat:
+        timetable = lay_out([_last_turn(lane) + 1 for lane in lanes])
+        given = dict(timetable.groupBy("lane").count().collect())
+        takes = [math.ceil(given[n] / lane.members) * block_docs for n, lane in enumerate(lanes)]
+    else:
+        scale = min((lane.smallest / weight for weight, lane in zip(weights, lanes)), default=0)
+        takes = [math.ceil(scale * weight) for weight in weights]
+        timetable = lay_out(
+            [math.ceil(take / block_docs) * lane.members for take, lane in zip(takes, lanes)]
+        )
+    plan = ((n, lane.weight, lane.first, lane.members, takes[n]) for n, lane in enumerate(lanes))
+    return timetable, literal_table(spark, plan, _PLAN)
+
+
+def _ranked(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of ``sources`` and ``rank``, from 0 within the source.
+
+    Large sources are ranked in buckets of equal size. Only a few per task can be that large.
     """
-    spark = rows.sparkSession
-    bucket_size = sum(sizes.values()) / (_BUCKETS_PER_TASK * shuffle_partitions(spark))
-    cuts = ((lane, math.ceil(size / bucket_size)) for lane, size in sizes.items())
-    bucketed = rows.join(F.broadcast(literal_table(spark, cuts, "lane INT, buckets INT")), "lane")
+    total = sources.agg(F.sum("size")).first()[0] or 1
+    bucket_size = total / (_BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    cuts = sources.select("name", F.ceil(F.col("size") / bucket_size).alias("buckets"))
+    bucketed = rows.join(F.broadcast(cuts.where("buckets > 1")), "name", "left")
     # Buckets are ranges of the draw, so the order doesn't depend on how many there are.
-    bucketed = bucketed.withColumn("bucket", F.expr("((draw >> 32) + 2147483648) * buckets >> 32"))
-
-    offsets, seen = [], Counter()
-    for lane, bucket, count in sorted(bucketed.groupBy("lane", "bucket").count().collect()):
-        offsets.append((lane, bucket, seen[lane]))
-        seen[lane] += count
-    starts = literal_table(spark, offsets, "lane INT, bucket BIGINT, before BIGINT")
-    in_bucket = Window.partitionBy("lane", "bucket").orderBy("draw", "row.doc_id")
-    joined = bucketed.join(F.broadcast(starts), ["lane", "bucket"])
+    bucket = F.expr("((draw >> 32) + 2147483648) * coalesce(buckets, 1) >> 32")
+    bucketed = bucketed.withColumn("bucket", bucket)
+
+    so_far = F.sum("count").over(Window.partitionBy("name").orderBy("bucket"))
+    counts = bucketed.groupBy("name", "bucket").count()
+    starts = counts.select("name", "bucket", (so_far - F.col("count")).alias("before"))
+    starts = materialize(starts.join(sources, "name"), "mix-buckets")
+    joined = bucketed.join(starts, ["name", "bucket"])
+    in_bucket = Window.partitionBy("name", "bucket").orderBy("draw", "row.doc_id")
     return joined.withColumn("rank", F.col("before") + F.row_number().over(in_bucket) - 1)

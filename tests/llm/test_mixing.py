@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from spikewatch.llm import mixing
 from spikewatch.llm.mixing import (
     mix_sources,
-    pfair_slots,
+    pfair_turns,
     take_mix,
     tempered_weights,
     whole_weights,
@@ -36,10 +37,18 @@ def _assert_fair(turns: list, shares: dict) -> None:
         assert all(abs(counts[name] * period - slots * shares[name]) < period for name in shares)
 
 
+def _assert_on_time(blocks: dict, shares: dict) -> None:
+    total, counts = sum(shares.values()), Counter()
+    for slot, source in sorted(blocks.items()):
+        assert counts[source] * total // shares[source] <= slot
+        counts[source] += 1
+        assert slot * shares[source] < counts[source] * total
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 60), min_size=1, max_size=12))
 def test_every_prefix_of_a_schedule_is_within_one_block(shares):
-    turns = sorted((slot, n) for n, slots in enumerate(pfair_slots(shares)) for slot in slots)
+    turns = [(slot, lane) for slot, lane, _ in pfair_turns(shares, shares)]
     assert [slot for slot, _ in turns] == list(range(sum(shares)))
     _assert_fair([source for _, source in turns] * 2, dict(enumerate(shares)))
 
@@ -83,8 +92,33 @@ def test_a_tiny_source_does_not_cut_a_long_mix_short(docs, monkeypatch):
     assert taken["web"] > 850 and taken["stray"] == 6
 
 
-def test_tempered_weights_damp_large_sources_and_pool_the_unnamed(docs):
-    assert tempered_weights(docs, named=2) == {"web": 576, "books": 130, None: 76}
+def test_tempered_weights_damp_large_sources_and_list_all(docs):
+    assert dict(tempered_weights(docs).collect()) == SIZES | {"web": 407}
+
+
+def test_thousands_of_equal_sources_lose_no_document(spark):
+    many = spark.range(20_000).selectExpr("id AS doc_id", "string(id % 2000) AS source")
+    taken = take_mix(many, tempered_weights(many)).collect()
+    assert sorted(row.doc_id for row in taken) == list(range(20_000))
+
+
+def test_each_of_many_uneven_sources_gets_its_own_weight_and_deadlines(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sizes = {f"site{n}": 1 + n % 9 for n in range(1200)} | {"hot": 3000, "": 2, None: 3}
+    mean = sum(sizes.values()) / len(sizes)
+    weights = {name: round(math.sqrt(size * min(size, mean))) for name, size in sizes.items()}
+    many = frame(spark, numbered(Counter(sizes).elements())).selectExpr("doc_id", "text AS source")
+    once, full = (
+        mix_sources(many, tempered_weights(many), until).orderBy("position").collect()
+        for until in ("first", "all")
+    )
+    assert Counter(row.source for row in once) == weights
+    assert len({row.doc_id for row in once}) == len({row.position for row in once}) == len(once)
+    assert Counter(row.source for row in full if row.epoch == 0) == sizes
+    assert [row.position for row in full] == list(range(len(full)))
+    assert full[-4].epoch == 0
+    for stream in (once, full):
+        _assert_on_time({row.block: row.source for row in stream}, weights)
 
 
 def test_repeated_rows_missing_ids_and_empty_tables(spark, docs):
