@@ -3,7 +3,7 @@
 Each source is shuffled and cut into blocks of documents. With a share ``w`` of the mix, its block
 ``j`` is released at slot ``floor(j / w)`` and due by slot ``ceil((j + 1) / w)``. Every slot goes
 to the released block with the earliest deadline. So after any number of slots, every source is less
-than one block away from its share.
+than one block away from its share. Weights are never rounded, so this holds at any length.
 
 Sources of equal weight have equal releases and deadlines. They take turns in one lane that has the
 sum of their weights, which meets each one's own deadlines. So the scheduler holds one entry per
@@ -31,7 +31,6 @@ from spikewatch.sources.scratch import materialize
 from spikewatch.sources.tables import literal_table
 
 BLOCK_DOCS = 4
-MAX_PERIOD = 100_000
 
 Weights = DataFrame | Mapping[str | None, float]
 
@@ -85,16 +84,11 @@ def take_mix(docs: DataFrame, weights: Weights, seed: int = 0) -> DataFrame:
     return frames.restore(_scheduled(docs, weights, "first", BLOCK_DOCS, seed).orderBy("position"))
 
 
-def whole_weights(weights: Sequence[float]) -> list[int]:
-    """Slots per period for positive ``weights``.
-
-    Whole numbers keep their exact ratios if those fit into :data:`MAX_PERIOD`. Other weights are
-    rounded up to whole parts of that.
-    """
-    slots = [int(weight) for weight in weights]
-    if slots != list(weights) or sum(slots) > MAX_PERIOD * math.gcd(*slots):
-        total = sum(weights)
-        slots = [max(1, math.ceil(round(weight / total * MAX_PERIOD, 6))) for weight in weights]
+def whole_weights(weights: Sequence[float | Fraction]) -> list[int]:
+    """The smallest whole numbers in the exact ratios of ``weights``. Floats count as they print."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    slots = [int(weight * scale) for weight in exact]
     divisor = math.gcd(*slots)
     return [count // divisor for count in slots]
 

@@ -10,7 +10,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spikewatch.llm import mixing
 from spikewatch.llm.mixing import (
     mix_sources,
     pfair_turns,
@@ -56,7 +55,16 @@ def test_every_prefix_of_a_schedule_is_within_one_block(shares):
 def test_weights_become_whole_numbers():
     assert whole_weights([6, 9, 3.0]) == [2, 3, 1]
     assert whole_weights([0.5, 0.3, 0.2]) == [5, 3, 2]
-    assert whole_weights([1, 1e-12]) == [100_000, 1]
+    assert whole_weights([1, 1e-12]) == [10**12, 1]
+
+
+def test_a_long_mix_does_not_drift_from_its_weights(spark):
+    sizes = {"tiny": 1, "books": 100_001, "web": 200_003}
+    source = "CASE WHEN id = 0 THEN 'tiny' WHEN id <= 100001 THEN 'books' ELSE 'web' END AS source"
+    long = spark.range(sum(sizes.values())).selectExpr("id AS doc_id", source)
+    blocks = dict(mix_sources(long, sizes, block_docs=1).select("block", "source").collect())
+    assert Counter(blocks.values()) == sizes
+    _assert_on_time(blocks, sizes)
 
 
 def test_a_full_mix_repeats_small_sources_until_all_documents_have_come_up(docs):
@@ -86,8 +94,7 @@ def test_a_mix_without_repeats_ends_with_the_first_source_whatever_the_partition
     assert records(take_mix(docs, weights, seed=1)) != taken
 
 
-def test_a_tiny_source_does_not_cut_a_long_mix_short(docs, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 20)
+def test_a_tiny_source_does_not_cut_a_long_mix_short(docs):
     taken = Counter(row["source"] for row in records(take_mix(docs, {"web": 900, "stray": 6})))
     assert taken["web"] > 850 and taken["stray"] == 6
 
