@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.keys import quoted, same_keys
@@ -27,6 +27,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     key_counts: DataFrame | None = None,
+    spread: Sequence[Column | str] | None = None,
 ) -> DataFrame:
     """Left or inner join that reads ``facts`` once, and leaves no hot key to a single task.
 
@@ -38,6 +39,8 @@ def lookup_join(
       inventory, only the :data:`HOT_KEYS` most frequent keys are salted, each by its size.
     * Without, all keys get as many salts as keep the copies to a quarter of the facts' estimated
       size, and at least eight. Adaptive execution splits any salt that is still too large.
+
+    A fact's salt is drawn from its ``spread`` columns, by default all of them.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner': {how!r}")
@@ -54,7 +57,7 @@ def lookup_join(
         hot = _hot_keys(key_counts, keys, _SALTS_PER_TASK * tasks)
         dealt, copied = (_with_salts(side, hot, keys) for side in (facts, lookup))
     # The input partition tells equal rows apart, and is the same again when a task is retried.
-    draw = F.xxhash64(F.spark_partition_id(), *map(quoted, facts.columns))
+    draw = F.xxhash64(F.spark_partition_id(), *(spread or map(quoted, facts.columns)))
     dealt = dealt.withColumn("salt", F.pmod(draw, "salts")).drop("salts")
     copied = copied.withColumn("salt", F.expr("explode(sequence(0L, salts - 1))")).drop("salts")
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
