@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from functools import cache
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spikewatch.llm.memory import CHUNK_BYTES
 from spikewatch.sources.tables import literal_table
 from tests.support import records
 
@@ -25,6 +28,13 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> list[str]:
     return [f"{'wé'[number % 7 == 0] * (1 + number % 40 // 3)}{number}" for number in numbers]
 
 
+@cache
+def huge_text() -> str:
+    """Lines of long words that never repeat, together larger than a worker's chunk."""
+    words = [f"{'long' * 10}{number}" for number in range(CHUNK_BYTES // 40)]
+    return "\n".join(map(" ".join, batched(words, 20)))
+
+
 def numbered(texts: Iterable[str | None]) -> Docs:
     """Documents whose ids have gaps, and start below zero."""
     return [(3 * number - 5, text) for number, text in enumerate(texts)]
