@@ -5,6 +5,7 @@ Every query takes ``(spark, sf_dir)``, where ``sf_dir`` holds one ``<table>.parq
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -12,7 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.llm import pii
+from spikewatch.llm.alignment import align_tokenizers
+from spikewatch.llm.copies import mark_exact_copies, without_white_space
 from spikewatch.llm.decontamination import find_contamination
+from spikewatch.llm.frames import whole_text
 from spikewatch.llm.jaccard import near_duplicate_classes
 from spikewatch.llm.lines import remove_repeated_lines
 from spikewatch.llm.mixing import mix_sources, tempered_weights
@@ -30,6 +34,7 @@ NEIGHBOURS = 20
 QUERY_STRIDE = 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -81,7 +86,7 @@ def stored_tokens(
     docs: DataFrame, path: str, order: Column | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write token files to ``path``, and read back each document's place, length and checksum."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = _tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
     write_token_files(docs, path, tokenizer, END_ID, by_word=True, order=order)
     return read_token_files(docs.sparkSession, path, "ids_crc32 BIGINT", zlib.crc32)
 
@@ -138,6 +143,31 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the longest of the texts that differ from it in white space at most."""
+    content = without_white_space(whole_text())
+    docs = _texts(spark, sf_dir).withColumn("text_sha256", F.sha2(content, 256))
+    marked = mark_exact_copies(docs, content=content, prefer=F.length(whole_text()))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def token_alignment(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document: how a byte-level and a SentencePiece tokenizer align, and how typically."""
+    files = (_tokenizer_path(name, tokenizer_dir) for name in ALIGNED_FILES)
+    aligned = align_tokenizers(_texts(spark, sf_dir), *files, describe=_digest_unless_empty)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def _digest_unless_empty(listing: bytes) -> str:
+    return hashlib.sha256(listing).hexdigest() if listing else ""
+
+
+def _tokenizer_path(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
 

@@ -89,3 +89,10 @@ SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words"""
+
+EXACT_DUPLICATES = r"""
+SELECT doc_id, first(doc_id) OVER (copies ORDER BY length(text) DESC, doc_id) AS keep_id,
+       count(*) OVER copies AS group_size, doc_id = keep_id AS kept, sha256(content) AS text_sha256
+FROM (SELECT *, regexp_replace(text, '[\x20\x09-\x0D]', '', 'g') AS content
+      FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents))
+WINDOW copies AS (PARTITION BY content)"""

@@ -16,10 +16,10 @@ from spikewatch.sources.tables import table_path
 from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose, results
 from tests.support import assert_same_rows, by_key, records, table_rows
 
+STATED = [name for name in vars(queries_sql) if name.isupper() and not name.startswith("_")]
 
-@pytest.mark.parametrize(
-    "name", ["near_duplicates", "repeated_passages", "repeated_lines", "benchmark_overlap"]
-)
+
+@pytest.mark.parametrize("name", [name for name in vars(queries) if name.upper() in STATED])
 def test_query_matches_its_sql(spark, small_tables, name):
     connection = duckdb.connect()
     for table in ("documents", "benchmark"):
