@@ -1,34 +1,36 @@
-"""Finding passages of benchmark items in documents with an Aho-Corasick automaton.
+"""Finding passages of benchmark items in documents with one Aho-Corasick automaton.
 
-Both sides are normalised alike: A to Z are lower-cased, and every stretch of ASCII characters other
-than letters and digits becomes one space. The automaton holds every window of the items, and reads
-each document once. Its matches are mapped back to words and to the original characters.
+Both sides are normalised alike: A to Z are lower-cased, words end at ASCII characters other than
+letters and digits, and each word becomes its number in the benchmark's vocabulary. The automaton
+holds every window of the items, and reads each document once. Its matches are mapped back to words
+and to the original characters.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.llm import ragged
-from spikewatch.llm.frames import Columns, carry, restore, text_bytes, whole_text, with_text_results
+from spikewatch.llm.automaton import UNKNOWN, Automaton
+from spikewatch.llm.frames import Columns, carry, restore, whole_text, with_text_results
+from spikewatch.llm.memory import text_chunks
 from spikewatch.llm.words import NOT_ALPHANUMERIC, Words
-from spikewatch.sources.scratch import materialize, scratch_tables
 
 WINDOW_WORDS = 13
 HIT_PERCENT = 5
-# An automaton takes about 500 bytes of a Python worker's memory per byte of benchmark text.
-AUTOMATON_BYTES = 2**19
+# The automaton takes about six bytes of a Python worker's memory per byte of benchmark text.
+MAX_BENCHMARK_BYTES = 2**26
 
+_ITEMS_PER_STEP = 2**20
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _SPANS = f"ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in _SPAN_FIELDS)}>>"
 _FINDINGS = f"n_words BIGINT, n_hit BIGINT, items ARRAY<STRING>, hit_spans {_SPANS}"
@@ -48,14 +50,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: object)
     points of the text, ends excluded) and ``contaminated``.
 
     Null texts have no words and are clean. An item without words matches nothing; one without an
-    id hits words but isn't listed. Repeated documents are judged one by one.
+    id hits words but isn't listed. Repeated documents are judged one by one, and long ones whole.
+    An empty table gives no rows. Input columns with the names of the new ones are replaced.
 
     Options:
         fields: The text columns of ``benchmark``, such as a question and an answer.
         window: The words of a window.
         hit_percent: The share of hit words from which a document is contaminated.
-        automaton_bytes: The benchmark text that is collected and broadcast at once. A benchmark
-            measured as larger takes one pass over the documents per such part, with equal results.
+        max_benchmark_bytes: The most text that may be collected and broadcast as the automaton. A
+            benchmark that is measured as larger is refused; raise this as far as memory allows.
     """
     judged = _judged(docs, benchmark, **options)
     return restore(judged, *judged.columns[1:])
@@ -67,79 +70,79 @@ def _judged(
     fields: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
     hit_percent: float = HIT_PERCENT,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     if window < 1:
         raise ValueError(f"window must be at least 1: {window}")
-    spark = docs.sparkSession
     texts = F.explode(F.array(*map(whole_text, fields))).alias("text")
-    items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
-    parts = max(1, math.ceil(text_bytes(items) / automaton_bytes))
-
-    def scanned(found: DataFrame, part: int) -> DataFrame:
-        in_part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part
-        chosen = items.where(in_part & (F.col("text") != "")).toArrow()
-        scan = partial(_scan, spark.sparkContext.broadcast(_automaton(chosen, window)))
-        return with_text_results(found, scan, _FINDINGS, "items", "hit_spans")
-
-    found = carry(docs, items=F.array().cast("ARRAY<STRING>"), hit_spans=F.array().cast(_SPANS))
-    found = scanned(found, 0)
-    if parts > 1:
-        with scratch_tables(spark, "benchmark-passes") as store:
-            for part in range(1, parts):
-                found = scanned(store(found), part)
-            found = materialize(found, "contamination")
+    items = benchmark.select(F.col("item_id").cast("string"), texts).where("text != ''").distinct()
+    size = items.selectExpr("sum(octet_length(text) + nvl(octet_length(item_id), 0))").first()[0]
+    if (size or 0) > max_benchmark_bytes:
+        raise ValueError(f"the benchmark has {size} bytes, more than max_benchmark_bytes allows")
+    compiled = docs.sparkSession.sparkContext.broadcast(_compile(items.toArrow(), window))
+    found = with_text_results(carry(docs), partial(_scan, compiled), _FINDINGS)
     is_hit = F.expr(f"n_hit > 0 AND 100 * n_hit >= {hit_percent} * n_words")
     return found.withColumn("contaminated", is_hit)
 
 
-def _normalised(texts: pa.Array) -> tuple[Words, str, np.ndarray]:
-    """The words, one string with a space on both sides of each, and where those spaces are.
+class _Benchmark(NamedTuple):
+    """The automaton, its words, the sorted item ids, and each text's place among those, or -1."""
 
-    The string has one character per UTF-8 byte, so that its offsets can be computed in bulk.
-    """
-    words = Words.of(texts, NOT_ALPHANUMERIC, lower=True)
-    spaced, spaces = words.spaced()
-    return words, " " + spaced.decode("latin-1"), spaces
-
-
-def _automaton(items: pa.Table, window: int) -> ahocorasick.Automaton:
-    """Maps each window to its number of words and to the items that have it."""
-    words, line, spaces = _normalised(items["text"].combine_chunks())
-    holders = defaultdict(set)
-    for item, start, stop in zip(items["item_id"].to_pylist(), words.bounds, words.bounds[1:]):
-        if width := int(min(window, stop - start)):
-            for first in range(start, stop - width + 1):
-                holders[line[spaces[first] : spaces[first + width] + 1], width].add(item)
-    automaton = ahocorasick.Automaton()
-    for (pattern, width), ids in holders.items():
-        automaton.add_word(pattern, (width, frozenset(ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(automaton: Broadcast, texts: pa.Array, items: pa.Array, spans: pa.Array) -> Columns:
-    """Add the automaton's matches to the ``items`` and ``spans`` of earlier passes."""
-    words, line, spaces = _normalised(texts)
-    found, closing_spaces, widths = [], [], []
-    edges = spaces[words.bounds].tolist()
-    for start, stop, earlier in zip(edges, edges[1:], items.to_pylist()):
-        matches = list(automaton.value.iter(line[start : stop + 1])) if automaton.value else []
-        closing_spaces += [start + end for end, _ in matches]
-        widths += [width for _, (width, _) in matches]
-        found.append(sorted(set(earlier).union(*{ids for _, (_, ids) in matches})))
-
-    ends = np.searchsorted(spaces, np.array(closing_spaces, np.int64))
-    firsts = ends - np.array(widths, np.int64)
-    known, base = spans.flatten(), np.repeat(words.bounds[:-1], ragged.list_lengths(spans))
-    is_hit = ragged.covered(
-        len(words),
-        np.concatenate([firsts, base + known.field("first_word").to_numpy()]),
-        np.concatenate([ends, base + known.field("end_word").to_numpy()]),
-    )
+    automaton: Automaton
+    vocabulary: pa.Array
+    item_ids: pa.Array
+    item_of: np.ndarray
+
+
+def _normalised(texts: pa.Array) -> Words:
+    return Words.of(texts, NOT_ALPHANUMERIC, lower=True)
+
+
+def _compile(items: pa.Table, window: int) -> _Benchmark:
+    coded, counts = _coded_words(items["text"].combine_chunks())
+    item_ids = items["item_id"].unique().drop_null().sort()
+    item_of = pc.index_in(items["item_id"], item_ids).fill_null(-1).to_numpy()
+    automaton = Automaton(coded.indices.to_numpy(), counts, window)
+    return _Benchmark(automaton, coded.dictionary, item_ids, item_of)
+
+
+def _coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    strings, counts = [], [np.zeros(0, np.int64)]
+    for words in (_normalised(texts[chunk]) for chunk in text_chunks(texts)):
+        strings.append(words.strings())
+        counts.append(words.counts)
+    together = pa.chunked_array(strings, pa.large_binary()).combine_chunks()
+    return together.dictionary_encode(), np.concatenate(counts)
+
+
+def _scan(compiled: Broadcast, texts: pa.Array) -> Columns:
+    benchmark, words = compiled.value, _normalised(texts)
     text_of = ragged.owners(words.counts)
-    n_hit = np.bincount(text_of[is_hit], minlength=len(texts))
-    return [words.counts, n_hit, found, _source_spans(words, is_hit, text_of)]
+    found = benchmark.automaton.matches(_word_ids(words, benchmark.vocabulary), text_of)
+    firsts, ends, states = map(np.concatenate, zip(np.zeros((3, 0), np.int64), *found))
+    is_hit = ragged.covered(len(words), firsts, ends)
+    return [
+        words.counts,
+        np.bincount(text_of[is_hit], minlength=len(texts)),
+        _items(benchmark, text_of[firsts], states, len(texts)),
+        _source_spans(words, is_hit, text_of),
+    ]
+
+
+def _word_ids(words: Words, vocabulary: pa.Array) -> np.ndarray:
+    return pc.index_in(words.strings(), vocabulary).fill_null(UNKNOWN).to_numpy()
+
+
+def _items(benchmark: _Benchmark, text: np.ndarray, states: np.ndarray, texts: int) -> pa.ListArray:
+    """For each text, the sorted ids of the items that have any of its accepting states."""
+    states, text = np.divmod(np.unique(states * texts + text), texts)
+    starts, counts = benchmark.automaton.texts_of(states)
+    pairs = np.zeros(0, np.int64)
+    for some in ragged.slices_within(counts, _ITEMS_PER_STEP):
+        item = benchmark.item_of[benchmark.automaton.texts[ragged.ranges(starts[some], counts[some])]]
+        pairs = np.union1d(pairs, (np.repeat(text[some], counts[some]) << 32 | item)[item >= 0])
+    listed = benchmark.item_ids.take(pairs & 0xFFFFFFFF)
+    return ragged.as_lists(listed, np.bincount(pairs >> 32, minlength=texts))
 
 
 def _source_spans(words: Words, is_hit: np.ndarray, text_of: np.ndarray) -> pa.ListArray:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from spikewatch.llm.automaton import UNKNOWN, Automaton
 from spikewatch.llm.decontamination import drop_contaminated, find_contamination
 from spikewatch.sources.tables import literal_table
 from tests.llm import corpora
 from tests.llm.corpora import Docs, frame, numbered, prose, results, windows_of, words_of
+from tests.support import final_plan
 
 ITEMS = "item_id BIGINT, text STRING"
 COLUMNS = ("doc_id", "n_words", "n_hit", "items", "contaminated")
@@ -28,8 +33,40 @@ def _search_all(docs: Docs, items: Docs) -> list[tuple]:
     return corpora.in_order(rows)
 
 
-@pytest.mark.parametrize("automaton_bytes", [10**6, 500])
-def test_hits_equal_a_search_for_every_window_in_one_pass_or_several(spark, automaton_bytes):
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=6),
+    st.lists(st.sampled_from([0, 1, 2] * 9 + [UNKNOWN]), max_size=40),
+    st.integers(1, 6),
+)
+def test_the_automaton_reports_every_window_with_its_texts(texts, words, window):
+    words, counts = words * 9, np.array(list(map(len, texts)), int)
+    automaton, found = Automaton(np.array(sum(texts, []), int), counts, window), set()
+    for firsts, ends, states in automaton.matches(np.array(words, int), np.zeros(len(words))):
+        for first, end, start, count in zip(firsts, ends, *automaton.texts_of(states)):
+            found |= {(first, end, text) for text in automaton.texts[start : start + count]}
+    assert found == {
+        (first, first + width, number)
+        for number, text in enumerate(texts)
+        if (width := min(window, len(text)))
+        for first, seen in enumerate(windows_of(words, width))
+        if seen in windows_of(text, width)
+    }
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan_and_stores_nothing(spark, capsys):
+    items = [(number, " ".join(prose(number, 400))) for number in range(500)]
+    quotes = [" ".join([*prose(-7, 30, 9), *prose(n, 400)[n % 380 :][:15]]) for n in (0, 250, 499)]
+    docs = numbered([*quotes, " ".join(prose(1000, 900))])
+    benchmark = literal_table(spark, items, ITEMS)
+    found = find_contamination(frame(spark, docs), benchmark)
+    assert results(found, *COLUMNS) == _search_all(docs, items)
+    assert final_plan(found, capsys).count("EvalPython") == 1 and not found.inputFiles()
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_contamination(frame(spark, docs), benchmark, max_benchmark_bytes=2_000_000)
+
+
+def test_hits_equal_a_search_for_every_window(spark):
     question = prose(1, 40)
     items = [(9, " ".join(question)), (10, ", ".join(question[20:])), (10, "Two words")]
     items += [(None, "nameless item"), (11, None), (12, "?!"), (13, "ha ha"), (13, "ha ha")]
@@ -45,7 +82,7 @@ def test_hits_equal_a_search_for_every_window_in_one_pass_or_several(spark, auto
     ]
     docs = [*numbered([*corpora.ODD_TEXTS, *map(" ".join, texts)]), *[(None, "two words")] * 2]
     benchmark = literal_table(spark, items, ITEMS)
-    found = find_contamination(frame(spark, docs, 1), benchmark, automaton_bytes=automaton_bytes)
+    found = find_contamination(frame(spark, docs, 1), benchmark)
     assert results(found, *COLUMNS) == _search_all(docs, items)
 
 
