@@ -4,12 +4,16 @@ The smallest line hash of every window of ``min_run`` lines is a fingerprint, so
 that length are sure to share one. Only fingerprints that occur at several positions are followed
 up. Each is extended to both sides, into the windows that chose it, and equal extensions are matched
 with the earliest of them rather than pair by pair. Overlapping matches add up to the longest runs.
+
+Repeats shorter than a window have no guaranteed fingerprint. If they are to go too, the lines that
+winnowing has left are matched one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,101 +22,138 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.llm import frames, ragged
+from spikewatch.llm.words import WHITE_SPACE
 from spikewatch.sources.scratch import materialize, scratch_tables
 
 MIN_RUN = 3
 
-_FINGERPRINTS = (
-    "doc BIGINT, version BIGINT, fingerprint BIGINT, hashes ARRAY<BIGINT>, lines ARRAY<INT>"
-)
+_BLANKS = WHITE_SPACE.decode()
+_DOCUMENT = ["doc", "version"]
+# Blank lines are left out here. A line's place is its number among those that remain.
+_HASHES = "doc BIGINT, version BIGINT, hashes ARRAY<BIGINT>"
+_FINGERPRINTS = f"{_HASHES}, place INT, fingerprint BIGINT"
 _RESULT = "n_lines BIGINT, n_removed BIGINT, kept_text STRING"
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_run: int = MIN_RUN, short_repeats: bool = False
+) -> DataFrame:
     """Add ``n_lines``, ``n_removed`` and ``kept_text``, the text without its repeated runs.
 
     Lines end at line feeds, and are compared by a 64-bit hash without outer ASCII white space.
     A run of ``min_run`` lines goes if its first occurrence, by ``doc_id`` and then by line, lies
     wholly before it. Blank lines don't count in a run, and go only with a run that surrounds them.
+    With ``short_repeats``, every later copy of a line goes, and all blank lines stay.
 
-    A null or empty text has no lines, and keeps the empty text. Rows with the same id and text are
-    one document and get the same result. Rows without an id come last.
+    A null or empty text has no lines, and keeps the empty text; a long one is read whole. Rows with
+    the same id and text are one document and get the same result. Rows without an id come last. An
+    empty table gives no rows. Input columns with the names of the new ones are replaced.
     """
     if min_run < 1:
         raise ValueError(f"min_run must be at least 1: {min_run}")
-    carried = frames.carry(docs, **frames.identity())
-    texts = carried.select("doc", "version", frames.whole_text("row.text").alias("text"))
     with scratch_tables(docs.sparkSession, "line-fingerprints") as store:
-        chosen = store(frames.map_batches(texts, partial(_winnow, width=min_run), _FINGERPRINTS))
-        cuts = materialize(_later_runs(store(_extended_matches(chosen, min_run))), "repeated-lines")
+        hashes = store(line_hashes(docs))
+        matches = _extended_matches(store(fingerprints(hashes, min_run)), min_run)
+        cuts = _later_matches(store(matches), min_run, "runs")
+        if short_repeats:
+            cuts = store(cuts)
+            singles = _later_matches(store(_lines_left(hashes, cuts, min_run)), 1, "singles")
+            cuts = cuts.join(singles, _DOCUMENT, "full")
+        cuts = materialize(cuts, "repeated-lines")
     # The cuts grow with the corpus, so they are never broadcast. Hashing them spares sorting texts.
-    marked = carried.join(cuts.hint("shuffle_hash"), ["doc", "version"], "left")
-    results = frames.with_text_results(marked, _delete_runs, _RESULT, "runs")
+    carried = frames.carry(docs, **frames.identity())
+    marked = carried.join(cuts.hint("shuffle_hash"), _DOCUMENT, "left")
+    delete = partial(_delete_runs, min_run)
+    results = frames.with_text_results(marked, delete, _RESULT, *cuts.columns[len(_DOCUMENT) :])
     return frames.restore(results, *results.columns[1:])
 
 
-def _winnow(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[frames.Columns]:
-    """Each fingerprint, with the hashes and numbers of the lines of all windows that chose it."""
+def line_hashes(docs: DataFrame) -> DataFrame:
+    """Each document's ``hashes``, one per line that isn't blank."""
+    texts = docs.withColumns(frames.identity()).select(*_DOCUMENT, frames.whole_text().alias("text"))
+    return frames.map_batches(texts, _hash_lines, _HASHES)
+
+
+def fingerprints(hashes: DataFrame, width: int) -> DataFrame:
+    """Each chosen ``fingerprint``, with the ``hashes`` and first ``place`` of all its windows."""
+    long_enough = hashes.where(F.size("hashes") >= width)
+    return frames.map_batches(long_enough, partial(_winnow, width), _FINGERPRINTS)
+
+
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
     for chunk in frames.in_text_chunks(batches):
-        filled = [
-            (row, number, xxhash.xxh3_64_intdigest(content))
-            for row, text in enumerate(chunk["text"].to_pylist())
-            for number, line in enumerate(_lines(text))
-            if (content := line.encode().strip())
-        ]
-        rows, numbers, hashes = np.array(filled, np.uint64).view(np.int64).reshape(-1, 3).T
-        if len(filled) < width:
-            continue
-        firsts = np.flatnonzero(rows[: len(rows) - width + 1] == rows[width - 1 :])
+        texts = chunk["text"].cast(pa.large_binary()).to_pylist()
+        filled = [list(filter(None, map(bytes.strip, text.split(b"\n")))) for text in texts]
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain(*filled)), np.uint64)
+        lists = ragged.as_lists(hashes.view(np.int64), list(map(len, filled)))
+        yield [chunk["doc"], chunk["version"], lists]
+
+
+def _winnow(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+    for batch in filter(len, batches):
+        hashes = batch["hashes"].flatten().to_numpy()
+        counts = ragged.list_lengths(batch["hashes"])
+        rows, bounds = ragged.owners(counts), ragged.bounds_of(counts)
+        firsts = ragged.ranges(bounds[:-1], counts - width + 1)
         windows = np.lib.stride_tricks.sliding_window_view(hashes, width)[firsts]
         rightmost_minimum = firsts + width - 1 - windows[:, ::-1].argmin(axis=1)
         starts, choosers = ragged.runs(rightmost_minimum)
         chosen, reach = rightmost_minimum[starts], choosers + width - 1
-        around = ragged.ranges(firsts[starts], reach)
         yield [
-            chunk["doc"].take(rows[chosen]),
-            chunk["version"].take(rows[chosen]),
+            batch["doc"].take(rows[chosen]),
+            batch["version"].take(rows[chosen]),
+            ragged.as_lists(hashes[ragged.ranges(firsts[starts], reach)], reach),
+            firsts[starts] - bounds[rows[chosen]],
             hashes[chosen],
-            ragged.as_lists(hashes[around], reach),
-            ragged.as_lists(numbers[around], reach),
         ]
 
 
 def _extended_matches(chosen: DataFrame, width: int) -> DataFrame:
     """Every way to extend a shared fingerprint, to the left and the right, to ``width`` lines."""
     counted = frames.with_group_totals(
-        chosen, ["fingerprint"], ["doc", "version", "lines"], positions=(F.sum, F.lit(1))
+        chosen, ["fingerprint"], [*_DOCUMENT, "place"], positions=(F.sum, F.lit(1))
     )
     return (
         counted.where("positions > 1")
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("lines") - width)))
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("hashes") - width)))
         .selectExpr(
-            "doc",
-            "version",
-            f"slice(hashes, shift + 1, {width}) AS extension",
-            "lines[shift] AS first",
-            f"lines[shift + {width - 1}] AS last",
+            *_DOCUMENT, f"slice(hashes, shift + 1, {width}) AS content", "place + shift AS place"
         )
     )
 
 
-def _later_runs(matches: DataFrame) -> DataFrame:
-    """Per document, the matches that start after the earliest equal one has ended."""
-    end, start = (F.struct("doc", "version", F.col(c).alias("line")) for c in ("last", "first"))
+def _lines_left(hashes: DataFrame, cuts: DataFrame, width: int) -> DataFrame:
+    """The ``content`` and ``place`` of every line outside the deleted runs."""
+    gone = f"flatten(transform(nvl(runs, array()), first -> sequence(first, first + {width - 1})))"
+    places = f"explode(array_except(sequence(0, size(hashes) - 1), {gone})) AS place"
+    return (
+        hashes.where("size(hashes) > 0")
+        .join(cuts.hint("shuffle_hash"), _DOCUMENT, "left")
+        .selectExpr(*_DOCUMENT, "hashes", places)
+        .selectExpr(*_DOCUMENT, "hashes[place] AS content", "place")
+    )
+
+
+def _later_matches(matches: DataFrame, width: int, name: str) -> DataFrame:
+    """Per document, the places of the matches that start after the earliest equal one has ended."""
+    start, end = (F.expr(f"struct(doc, version, place + {n} AS line)") for n in (0, width - 1))
     joined = frames.with_group_totals(
-        matches, ["extension"], ["doc", "version", "first"], earliest_end=(F.min, end)
+        matches, ["content"], [*_DOCUMENT, "place"], earliest_end=(F.min, end)
     )
     later = joined.where(start > F.col("earliest_end"))
-    return later.groupBy("doc", "version").agg(
-        F.collect_set(F.array("first", "last")).alias("runs")
-    )
+    return later.groupBy(*_DOCUMENT).agg(F.collect_set("place").alias(name))
 
 
-def _delete_runs(texts: pa.Array, runs: pa.Array) -> frames.Columns:
+def _delete_runs(width: int, texts: pa.Array, *cuts: pa.Array) -> frames.Columns:
     results = []
-    for text, cuts in zip(texts.to_pylist(), runs.to_pylist()):
+    for text, runs, *singles in zip(*(column.to_pylist() for column in (texts, *cuts))):
         lines = _lines(text)
-        gone = {number for first, last in cuts or () for number in range(first, last + 1)}
+        filled = [number for number, line in enumerate(lines) if line.strip(_BLANKS)]
+        windows = [filled[first : first + width] for first in runs or ()]
+        if singles:
+            gone = {*chain(*windows), *(filled[place] for place in singles[0] or ())}
+        else:
+            gone = {number for window in windows for number in range(window[0], window[-1] + 1)}
         kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
         results.append((len(lines), len(gone), kept))
     return list(zip(*results))

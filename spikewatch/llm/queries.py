@@ -113,7 +113,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its lines, how many repeat an earlier one, and a digest of the rest."""
-    cleaned = remove_repeated_lines(_texts(spark, sf_dir), min_run=1)
+    cleaned = remove_repeated_lines(_texts(spark, sf_dir), short_repeats=True)
     return cleaned.select("doc_id", "n_lines", "n_removed", _kept_digest())
 
 

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from spikewatch.llm.lines import remove_repeated_lines
+from spikewatch.llm.lines import fingerprints, line_hashes, remove_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, Docs, frame, in_order, numbered, results, windows_of
 
 COLUMNS = ("doc_id", "n_lines", "n_removed", "kept_text")
@@ -35,6 +35,22 @@ def test_removal_equals_reading_all_documents_in_order(spark, min_run):
     assert results(cleaned, *COLUMNS) == _read_through(docs, min_run)
 
 
+def test_winnowing_and_the_pass_for_short_repeats_delete_every_later_line(spark):
+    chance, lines = random.Random(7), [*map(str, range(400)), *["", " "] * 20]
+    passages = [chance.choices(lines, k=chance.randint(1, 9)) for _ in range(60)]
+    texts = ["\n".join(sum(chance.choices(passages, k=size % 7), [])) for size in range(60)]
+    docs = numbered([*ODD_TEXTS, "same\n" * 12, *texts])
+    cleaned = remove_repeated_lines(frame(spark, docs), short_repeats=True)
+    assert results(cleaned, *COLUMNS) == _read_through(docs, 1)
+
+
+def test_only_window_minima_are_fingerprints(spark):
+    hashes = line_hashes(frame(spark, [(1, "\n".join(map(str, range(1000))))]))
+    minima = set(map(min, windows_of(hashes.first().hashes, 3)))
+    assert sorted(row.fingerprint for row in fingerprints(hashes, 3).collect()) == sorted(minima)
+    assert len(minima) < 600
+
+
 def test_repeated_rows_are_one_document_and_rows_without_an_id_come_last(spark):
     docs = [(None, "new\na\nb\n\nc\nend"), (7, "a\nb\nc"), (7, "a\nb\nc"), (8, "a\nb\nother")]
     assert results(remove_repeated_lines(frame(spark, docs)), "doc_id", "kept_text") == [
