@@ -42,13 +42,31 @@ _LOOK_ALIKES = {
 }
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
+# Words that follow "at" in prose, and the domain endings that make a spelled-out address credible.
+_PROSE_WORDS = "a an the this that these those my your his her its our their some any each every no"
+_ENDINGS = "com org net edu gov mil int info biz io co eu uk de fr es nl ch ca au jp cn ru br"
+
 _NAME = f"(?:{'|'.join(_DIGIT_NAMES)})"
-_SPELLED = re.compile(rf"\b(?:({_NAME})\b(?:[ -](?={_NAME}\b))?|plus ?(?=[0-9]|{_NAME}\b))")
-_MARKED_DOT = r"(?: ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?| dot )"
+_SPELLED = re.compile(
+    rf"\b(?:({_NAME})\b(?:(?:\s++|-)(?={_NAME}\b))?|plus\s*+(?=[0-9]|{_NAME}\b))"
+)
+# The look-behind keeps a long stretch of white space from being tried at every character.
+_GAP = r"\s(?<!\s\s)\s*+"
+_BRACKETED_DOT, _BRACKETED_AT = (
+    rf"(?:{_GAP})?[(\[{{<]\s*+(?:{mark})\s*+[)\]}}>]\s*+" for mark in (r"dot|\.", "at|@")
+)
+_LABEL, _BARE_DOT = "[a-z0-9.-]++", rf"{_GAP}dot\s++"
+# A bare "at" needs a bracketed dot after it, or else a name that isn't prose and a known ending.
+_CREDIBLE_DOMAIN = (
+    rf"(?:{_LABEL}{_BARE_DOT}){{0,4}}{_LABEL}{_BRACKETED_DOT}"
+    rf"|(?!(?:{'|'.join(_PROSE_WORDS.split())})\s)(?:{_LABEL}{_BARE_DOT}){{1,5}}"
+    rf"(?:{'|'.join(_ENDINGS.split())})\b"
+)
 _AT_OR_DOT = re.compile(
-    rf"(?P<dot>{_MARKED_DOT})| ?[(\[{{<] ?(?:at|@) ?[)\]}}>] ?| @ "
-    rf"| at (?=[a-z0-9.-]++{_MARKED_DOT})"
+    rf"(?P<dot>{_BRACKETED_DOT}|{_BARE_DOT})|{_BRACKETED_AT}"
+    rf"|{_GAP}(?:@\s++|at\s++(?={_CREDIBLE_DOMAIN}))"
 )
+_HINT = re.compile(r"dot|@(?<=\s@)|[(\[{<]\s*+(?:at|[@.])")
 _UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\xff]")
 
 
@@ -65,7 +83,8 @@ def find_pii(docs: DataFrame, redact: bool = False) -> DataFrame:
     """Add ``pii``, the :func:`find_spans` of each text; no spans for a null or empty one.
 
     With ``redact``, also add ``redacted_text``, in which every stretch of overlapping spans is
-    replaced by a tag such as ``<EMAIL>``. Each row is judged alone and nothing is shuffled.
+    replaced by a tag such as ``<EMAIL>``. Each row is judged alone, whole, and nothing is shuffled.
+    An empty table gives no rows. Input columns with the names of the new ones are replaced.
     """
     schema = f"{_SPANS}, redacted_text STRING" if redact else _SPANS
     found = with_text_results(carry(docs), partial(_scan, redact=redact), schema)
@@ -183,7 +202,7 @@ def _normalise(text: str) -> tuple[str, list[_OffsetMap]]:
     text = text.encode().lower().decode()
     if any(name in text for name in (*_DIGIT_NAMES, "plus")):
         text = transduce(text, _SPELLED, lambda m: str(_DIGIT_NAMES.index(m[1])) if m[1] else "+")
-    if any(mark in text for mark in (" dot ", " @ ", *"([{<")):
+    if _HINT.search(text):
         text = transduce(text, _AT_OR_DOT, lambda match: "." if match["dot"] else "@")
     return text, maps
 

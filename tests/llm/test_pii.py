@@ -53,6 +53,10 @@ def test_plain_spans_are_those_of_the_patterns_whatever_else_is_found(text):
         ("email", "jo [at] example [dot] org"),
         ("email", "jo dot doe AT mail DOT example DOT org"),
         ("email", "jo(at)example.org"),
+        ("email", "john at example dot com"),
+        ("email", "john  at  example \t dot  com"),
+        ("email", "john at\nexample dot\r\ncom"),
+        ("email", "jo at the  [ dot ]  museum"),
         ("email", "jo＠ex\u0430m\u200bple．org"),
         ("email", "oﬃce{at}example.org"),
         ("ip", "one nine two dot zero dot two dot one"),
@@ -68,14 +72,21 @@ def test_a_disguise_maps_back_to_its_own_characters(kind, disguise):
 
 
 @pytest.mark.parametrize(
-    "text", ["Look at example.org for one or two.", "We met at noon. The dot is red.", "two plus 2"]
+    "text",
+    [
+        "Look at example.org for one or two.",
+        "We met at noon. The dot is red.",
+        "two plus 2",
+        "we met at the dot com party",
+        "She is good at polka dot patterns",
+    ],
 )
 def test_ordinary_prose_is_left_alone(text):
     assert find_spans(text) == []
 
 
 @pytest.mark.parametrize(
-    "piece", ["a", "1", "1.", "+1", "a@", "@a.", "one ", " at ", "( ", "\u200b"]
+    "piece", ["a", "1", "1.", "+1", "a@", "@a.", "one ", " at ", "( ", "\u200b", " ", "a dot ", " at a"]
 )
 def test_long_runs_take_linear_time(piece):
     started = time.process_time()
