@@ -1,28 +1,32 @@
-"""A collision-counting index over one block of vectors, for largest inner products.
-
-An extra coordinate puts all vectors of the block on one sphere, where a larger inner product is a
-smaller distance. The index is one sorted array per random projection. A vector collides with a
-query in an array if it lies in a window centred on the query's own projection. The window is
-proportional to the search radius, so a larger radius needs no new index (virtual rehashing).
-Vectors that collide in enough arrays are verified. After Huang et al., "Query-aware
-locality-sensitive hashing for approximate nearest neighbor search", 2015.
+"""A collision-counting index over one shard of vectors, for largest inner products.
+
+An extra coordinate puts all vectors of the shard on one sphere, where a larger inner product is a
+smaller distance. A vector collides with a query under a random projection if it lies in a window
+centred on the query's own projection. The window is proportional to the search radius, so a larger
+radius needs no new index (virtual rehashing). Vectors that collide often enough are verified. After
+Huang et al., "Query-aware locality-sensitive hashing for approximate nearest neighbor search", 2015.
+
+The windows widen through one sorted array per leading projection, and only the entries that enter
+them are counted. A vector's collisions under the other projections are looked up only while it
+still has a fair chance of reaching the threshold.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate
+from functools import cached_property, partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 
-from spikewatch.llm import ragged
-
 _DIAMETER = 2.0
-_FIRST_RADIUS = 0.25
-_LEAST_RADIUS = 1e-6
-_PAIRS_PER_STEP = 4096
+_FIRST_RADIUS = 2**-6
+# Projections of unit vectors are standard normal, and are kept as 16-bit numbers of such steps.
+_STEP = 2**-12
+_CODES = 2**16
+_ROWS_PER_STEP = 512
 
 
 @dataclass(frozen=True)
@@ -30,10 +34,11 @@ class Hashing:
     """The parameters of the index.
 
     Attributes:
-        projections: The number of sorted arrays.
+        projections: The number of projections.
         reach: Half the width of a window, in search radii.
         growth: The factor by which a search radius grows.
         miss: The most that a vector within the radius risks being missed, whatever the data.
+        arrays: The number of leading projections, whose sorted arrays a search widens through.
     """
 
     projections: int = 192
@@ -41,17 +46,27 @@ class Hashing:
     growth: float = 1.5
     miss: float = 0.03
     seed: int = 0
+    arrays: int = 16
 
     def __post_init__(self) -> None:
-        if self.projections < 1 or self.reach <= 0 or self.growth <= 1 or not 0 < self.miss < 1:
+        sizes = (self.projections, self.arrays)
+        if min(sizes) < 1 or self.reach <= 0 or self.growth <= 1 or not 0 < self.miss < 1:
             raise ValueError(f"unusable hashing parameters: {self}")
 
     @cached_property
-    def threshold(self) -> int:
-        """The collisions that make a candidate: the ``miss`` quantile of those at the radius."""
-        n, p = self.projections, math.erf(self.reach / math.sqrt(2))
-        chances = (math.comb(n, hits) * p**hits * (1 - p) ** (n - hits) for hits in range(n + 1))
-        return sum(at_most <= self.miss for at_most in accumulate(chances))
+    def thresholds(self) -> dict[int, int]:
+        """The collisions that a candidate needs among the first so many projections.
+
+        Each is a low quantile of those of a vector at the radius. They share the risk of a miss.
+        """
+        stages = sorted({min(n, self.projections) for n in (self.arrays, 4 * self.arrays, math.inf)})
+        p, risk = math.erf(self.reach / math.sqrt(2)), self.miss / len(stages)
+
+        def quantile(n: int) -> int:
+            chances = (math.comb(n, hits) * p**hits * (1 - p) ** (n - hits) for hits in range(n + 1))
+            return sum(at_most <= risk for at_most in accumulate(chances))
+
+        return {n: quantile(n) for n in stages}
 
     def directions(self, dimensions: int) -> np.ndarray:
         """The Gaussian projections, one per row, with room for the extra coordinate."""
@@ -59,112 +74,111 @@ class Hashing:
 
 
 class CollisionIndex:
-    """The sorted arrays of a block. Its memory grows with the square of the block's size.
-
-    Each position of an array keeps the bit set of the vectors before it, so that a window's
-    members are the difference of two sets, and 64 vectors are counted in one machine word.
-    """
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, directions: np.ndarray) -> None:
-        self.ids, self.vectors = ids, vectors
-        norms = _norms(vectors)
-        self.scale = norms.max()
-        lifted = np.column_stack([vectors / self.scale, np.sqrt(1 - (norms / self.scale) ** 2)])
-        projected = directions @ lifted.T
-        order = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, order, axis=1)
-
-        self._before = np.zeros((len(directions), len(ids) + 1, -(-len(ids) // 64)), "<u8")
-        array, position = np.indices(order.shape)
-        self._before[array, position + 1, order // 64] = 1 << (order % 64).astype(np.uint64)
-        np.bitwise_or.accumulate(self._before, axis=1, out=self._before)
-
-    def frequent(self, centres: np.ndarray, reaches: np.ndarray, threshold: int) -> np.ndarray:
-        """Per query and vector, whether it lies in ``threshold`` or more of the query's windows."""
-        windows = [
-            before[values.searchsorted(centre + reaches, "right")]
-            ^ before[values.searchsorted(centre - reaches)]
-            for values, before, centre in zip(self._sorted, self._before, centres)
-        ]
-        enough = ~np.zeros_like(windows[0])
-        for bit, digit in enumerate(_bitwise_sum(windows)):
-            enough = enough & digit if threshold >> bit & 1 else enough | digit
-        bits = np.unpackbits(enough.view(np.uint8), axis=1, count=len(self.ids), bitorder="little")
-        return bits.view(bool)
-
-
-class Search:
-    """The best ``k`` vectors that some queries have found so far, as blocks pass by.
+    """The projections of a shard's vectors, and the sorted arrays of the leading ones.
 
     Attributes:
-        scores, neighbours: Per query, nearest first and ties to the smaller id. Empty places
-            have the score minus infinity.
+        entered: The array entries that have entered a window, over all searches.
+        verified: The inner products that have been computed.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, hashing: Hashing) -> None:
-        self._ids, self._vectors, self._hashing = ids, vectors, hashing
-        self._norms = _norms(vectors)
-        directions = hashing.directions(vectors.shape[1])
-        self._centres = directions[:, :-1] @ (vectors / self._norms[:, None]).T
-        self.scores = np.full((len(ids), k), -np.inf)
-        self.neighbours = np.zeros((len(ids), k), np.int64)
-        self.verified = 0
-
-    def visit(self, index: CollisionIndex) -> None:
-        """Search a block, widening each query's radius until its k-th best vector lies within."""
-        hashing, seen = self._hashing, self._ids[:, None] == index.ids
-        active = np.arange(len(self._ids))
-        is_full = np.isfinite(self.scores[:, -1])
-        radii = np.where(is_full, self._enough_radius(index.scale), _FIRST_RADIUS)
-        while len(active):
-            reaches = hashing.reach * radii[active]
-            frequent = index.frequent(self._centres[:, active], reaches, hashing.threshold)
-            frequent[radii[active] >= _DIAMETER] = True
-            query, vector = np.nonzero(frequent & ~seen[active])
-            seen[active] |= frequent
-            self._verify(index, active[query], vector)
-
-            enough = self._enough_radius(index.scale)
-            active = active[radii[active] < enough[active]]
-            radii = np.minimum(radii * hashing.growth, enough)
-
-    def _enough_radius(self, scale: float) -> np.ndarray:
-        """The distance, on a block's sphere, at which a vector would tie with the k-th best."""
-        cosines = np.clip(self.scores[:, -1] / scale / self._norms, -1, 1)
-        return np.maximum(np.sqrt(2 - 2 * cosines), _LEAST_RADIUS)
-
-    def _verify(self, index: CollisionIndex, query: np.ndarray, vector: np.ndarray) -> None:
-        scores, k = np.empty(len(query)), self.scores.shape[1]
-        for start in range(0, len(query), _PAIRS_PER_STEP):
-            some = slice(start, start + _PAIRS_PER_STEP)
-            scores[some] = (self._vectors[query[some]] * index.vectors[vector[some]]).sum(axis=1)
-        self.verified += len(query)
-
-        is_contender = scores >= self.scores[query, -1]
-        changed = np.unique(query[is_contender])
-        owner = np.concatenate([np.repeat(changed, k), query[is_contender]])
-        scores = np.concatenate([self.scores[changed].ravel(), scores[is_contender]])
-        ids = np.concatenate([self.neighbours[changed].ravel(), index.ids[vector[is_contender]]])
-        order = np.lexsort((ids, -scores, owner))
-        best = order[ragged.runs(owner[order])[0][:, None] + np.arange(k)]
-        self.scores[changed], self.neighbours[changed] = scores[best], ids[best]
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing) -> None:
+        self.ids, self._vectors, self.hashing = ids, vectors, hashing
+        self.directions, norms = hashing.directions(vectors.shape[1]), _norms(vectors)
+        self._scale = norms.max()
+        lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)])
+        self.stages = [slice(*ends) for ends in pairwise([0, *hashing.thresholds])]
+        self.codes = [_coded(lifted @ self.directions[stage].T) for stage in self.stages]
+        leading = np.ascontiguousarray(self.codes[0].T)
+        self.order = np.argsort(leading, axis=1, kind="stable").ravel()
+        # The arrays lie end to end, each lifted above those before it, so one search serves all.
+        self.floors = np.arange(len(leading)) * _CODES
+        self.sorted = (np.sort(leading, axis=1) + self.floors[:, None]).ravel()
+        self.entered = self.verified = 0
+
+    def nearest(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best ``k`` found, nearest first and ties to the smaller id.
+
+        The radius grows until the k-th best vector lies within it.
+        """
+        (norm,), radius = _norms(query[None]), _FIRST_RADIUS
+        windows, unseen = Windows(self, query / norm), self.ids != own_id
+        ids, scores = self.ids[:0], np.zeros(0)
+        while True:
+            fresh = windows.widen(radius, unseen) if radius < _DIAMETER else np.flatnonzero(unseen)
+            if len(fresh):
+                unseen[fresh], self.verified = False, self.verified + len(fresh)
+                products = _per_row(self._vectors, fresh, partial(_inner_products, query))
+                ids, scores = _best(np.append(ids, self.ids[fresh]), np.append(scores, products), k)
+            cosine = scores[-1] / self._scale / norm if len(scores) == k else -1
+            enough = math.sqrt(2 - 2 * min(max(cosine, -1), 1))
+            if not radius < enough:
+                return ids, scores
+            radius = min(radius * self.hashing.growth, enough)
+
+
+class Windows:
+    """One query's windows in an index, and the collisions within those of the sorted arrays."""
+
+    def __init__(self, index: CollisionIndex, unit_query: np.ndarray) -> None:
+        self._index, self._centres = index, index.directions[:, :-1] @ unit_query
+        middles = index.floors + _coded(self._centres[index.stages[0]])
+        self._starts = self._stops = index.sorted.searchsorted(middles).tolist()
+        self._collisions = np.zeros(len(index.ids), np.int16)
+
+    def widen(self, radius: float, eligible: np.ndarray) -> np.ndarray:
+        """Widen the windows to ``radius``, and return the ``eligible`` vectors that are candidates."""
+        index, reach = self._index, self._index.hashing.reach * radius
+        low, high = _coded(self._centres - reach), _coded(self._centres + reach)
+        leading, *later = zip(index.stages, index.codes, index.hashing.thresholds.values())
+        starts = index.sorted.searchsorted(index.floors + low[leading[0]]).tolist()
+        stops = index.sorted.searchsorted(index.floors + high[leading[0]], "right").tolist()
+        sides = zip(starts + self._stops, self._starts + stops)
+        entering = np.concatenate([index.order[start:stop] for start, stop in sides])
+        np.add.at(self._collisions, entering, np.int16(1))
+        self._starts, self._stops, index.entered = starts, stops, index.entered + len(entering)
+
+        hopeful = np.flatnonzero((self._collisions >= leading[2]) & eligible)
+        collisions = self._collisions[hopeful]
+        for stage, codes, threshold in later:
+            if len(hopeful):
+                collisions += _per_row(codes, hopeful, partial(_within, low[stage], high[stage]))
+                stay = np.flatnonzero(collisions >= threshold)
+                hopeful, collisions = hopeful[stay], collisions[stay]
+        return hopeful
+
+
+def _coded(projections: np.ndarray) -> np.ndarray:
+    return np.minimum(np.maximum(projections / _STEP + _CODES // 2, 0), _CODES - 1).astype(np.uint16)
+
+
+def _per_row(
+    matrix: np.ndarray, rows: np.ndarray, measure: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Measure copies of some rows, so few at a time that they stay in the processor's cache."""
+    starts = range(0, len(rows), _ROWS_PER_STEP)
+    return np.concatenate([measure(matrix.take(rows[n : n + _ROWS_PER_STEP], 0)) for n in starts])
+
+
+def _inner_products(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, this gives equal vectors equal scores wherever they stand."""
+    return np.einsum("ij,j->i", vectors, query)
+
+
+def _within(low: np.ndarray, high: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """How many of each row's codes lie in their windows. Those below one wrap round to far above."""
+    codes -= low
+    return np.einsum("ij->i", (codes <= high - low).view(np.uint8), dtype=np.min_scalar_type(len(low)))
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    if len(scores) > k:
+        contenders = scores >= np.partition(scores, -k)[-k]
+        ids, scores = ids[contenders], scores[contenders]
+    order = np.lexsort((ids, -scores))[:k]
+    return ids[order], scores[order]
 
 
 def _norms(vectors: np.ndarray) -> np.ndarray:
     """Euclidean lengths that neither overflow nor vanish for extreme components."""
     largest = np.abs(vectors).max(axis=1)
     return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
-
-
-def _bitwise_sum(bits: list[np.ndarray]) -> list[np.ndarray]:
-    """Add bit sets position by position. Return the binary digits of the sums, lowest first."""
-    digits = []
-    while bits:
-        total, carries = bits[0], []
-        for one, other in zip(bits[1::2], [*bits[2::2], 0]):
-            half = total ^ one
-            carries.append(total & one | half & other)
-            total = half ^ other
-        digits.append(total)
-        bits = carries
-    return digits

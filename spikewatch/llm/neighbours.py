@@ -7,7 +7,6 @@ shard for one batch, so nothing is broadcast, and copies of a vector spread like
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,14 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.llm import frames
-from spikewatch.llm.collisions import CollisionIndex, Hashing, Search
+from spikewatch.llm.collisions import CollisionIndex, Hashing
 from spikewatch.session import shuffle_partitions
 
-# Sizes in vector components: at 64 dimensions, 131,072 vectors and 32,768 queries.
-SHARD_COMPONENTS = 2**23
+# Sizes in vector components: at 64 dimensions, 65,536 vectors and 32,768 queries.
+SHARD_COMPONENTS = 2**22
 BATCH_COMPONENTS = 2**21
 
-_BLOCK_ROWS = 1024
 _LEAST_COMPONENTS = 64
 # For fewer queries than this, building a shard's index once more doesn't pay.
 _SMALL_BATCH_COMPONENTS = 2**15
@@ -47,7 +45,7 @@ def nearest_neighbours(
     A query's candidates are the vectors of its own length with another id, and it gets all of them
     if they are ``k`` or fewer. Rows take no part if the id is null, or the vector is null, empty,
     zero or has a null or non-finite component. Rows that repeat an id count once, with the
-    greatest of their vectors.
+    greatest of their vectors. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1: {k}")
@@ -93,20 +91,11 @@ def _each_of(parts: int) -> Column:
 def _search_shard(k: int, hashing: Hashing, shard: pa.Table, batch: pa.Table) -> frames.Columns:
     if not shard or not batch:
         return [[], [], []]
-    searches = [Search(*queries, k, hashing) for queries in _blocks(batch)]
-    directions = hashing.directions(shard["dimensions"][0].as_py())
-    for block in _blocks(shard.sort_by("vec_id")):
-        index = CollisionIndex(*block, directions)
-        for search in searches:
-            search.visit(index)
-    neighbours = np.concatenate([search.neighbours for search in searches])
-    scores = np.concatenate([search.scores for search in searches])
-    query, place = np.nonzero(scores > -np.inf)
-    return [batch["vec_id"].to_numpy()[query], neighbours[query, place], scores[query, place]]
-
-
-def _blocks(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for start in range(0, len(rows), _BLOCK_ROWS):
-        block = rows[start : start + _BLOCK_ROWS]
-        components = block["embedding"].combine_chunks().flatten().to_numpy()
-        yield block["vec_id"].to_numpy(), components.astype(np.float64).reshape(len(block), -1)
+    index, (asking, queries) = CollisionIndex(*_arrays(shard), hashing), _arrays(batch)
+    ids, scores = zip(*(index.nearest(*query, k) for query in zip(asking, queries)))
+    return [np.repeat(asking, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
+
+
+def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    components = rows["embedding"].combine_chunks().flatten().to_numpy()
+    return rows["vec_id"].to_numpy(), components.astype(np.float64).reshape(len(rows), -1)

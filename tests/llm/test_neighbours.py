@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spikewatch.llm import queries
-from spikewatch.llm.collisions import CollisionIndex, Hashing, Search
+from spikewatch.llm.collisions import CollisionIndex, Hashing, Windows, _coded
 from spikewatch.llm.neighbours import nearest_neighbours
 from spikewatch.sources.tables import literal_table
 from tests.support import records, table_rows
@@ -30,25 +30,46 @@ def _recall(found: list[dict], vectors: np.ndarray, stride: int, k: int) -> floa
     return np.mean(hits)
 
 
-def test_collisions_are_counted_exactly():
-    vectors = np.random.default_rng(0).normal(size=(150, 6))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    directions = Hashing(projections=21).directions(6)
-    projected, reaches = directions[:, :-1] @ vectors.T, np.linspace(0.5, 3, 10)
-    counts = (abs(projected[:, :10, None] - projected[:, None]) <= reaches[:, None]).sum(axis=0)
-    index = CollisionIndex(np.arange(150), vectors, directions)
-    for threshold in (0, 1, 8, 15, 16, 21):
-        frequent = index.frequent(projected[:, :10], reaches, threshold)
-        assert np.array_equal(frequent, counts >= threshold)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def test_collisions_are_counted_exactly_and_each_entry_once():
+    vectors, hashing = _unit(np.random.default_rng(0).normal(size=(150, 6))), Hashing(21, arrays=3)
+    projected = vectors @ hashing.directions(6)[:, :-1].T
+    for query in range(10):
+        index = CollisionIndex(np.arange(150), vectors, hashing)
+        windows = Windows(index, vectors[query])
+        for radius in (0.2, 0.5, 0.9, 1.6):
+            low, high = (_coded(projected[query] + side * hashing.reach * radius) for side in (-1, 1))
+            inside = (low <= _coded(projected)) & (_coded(projected) <= high)
+            passes = [inside[:, :n].sum(axis=1) >= least for n, least in hashing.thresholds.items()]
+            candidates = windows.widen(radius, np.ones(150, bool))
+            assert candidates.tolist() == np.flatnonzero(np.all(passes, axis=0)).tolist()
+            assert index.entered == inside[:, :3].sum()
 
 
 def test_few_vectors_are_verified():
-    vectors, ids = np.random.default_rng(1).normal(size=(16, 1024, 16)), np.arange(16 * 1024)
-    vectors /= np.linalg.norm(vectors, axis=2, keepdims=True)
-    search = Search(ids[:30], vectors[0, :30], 10, Hashing())
-    for block_ids, block in zip(ids.reshape(16, -1), vectors):
-        search.visit(CollisionIndex(block_ids, block, Hashing().directions(16)))
-    assert search.verified < 0.1 * 30 * len(ids)
+    vectors = _unit(np.random.default_rng(1).normal(size=(16 * 1024, 16)))
+    index = CollisionIndex(np.arange(len(vectors)), vectors, Hashing())
+    for query in range(30):
+        index.nearest(query, vectors[query], 10)
+    assert index.verified < 0.1 * 30 * len(vectors)
+
+
+def test_the_entries_read_grow_slower_than_a_table_whose_clusters_fill_up():
+    generator, entered = np.random.default_rng(3), []
+    centres, planes = _unit(generator.normal(size=(20, 64))), generator.normal(size=(20, 3, 64)) / 40
+    for size in (2000, 32_000):
+        cluster, offsets = generator.integers(0, 20, size), generator.normal(size=(size, 3))
+        vectors = _unit(centres[cluster] + np.einsum("ij,ijk->ik", offsets, planes[cluster]))
+        index, hits = CollisionIndex(np.arange(size), vectors, Hashing()), 0
+        for query in range(100):
+            best = np.argsort(-(vectors @ vectors[query]))[1:11]
+            hits += np.isin(best, index.nearest(query, vectors[query], 10)[0]).sum()
+        assert hits >= 0.97 * 1000 and index.verified < 100 * 50
+        entered.append(index.entered)
+    assert entered[1] < 8 * entered[0]
 
 
 def test_recall_with_uneven_norms_a_hot_vector_and_many_tiles(spark):
