@@ -1,30 +1,28 @@
 """Interleaving sources to target weights with a proportionate-fair (Pfair) schedule.
 
-Each source is shuffled and cut into blocks of documents. With a share ``w`` of the mix, its block
-``j`` is released at slot ``floor(j / w)`` and due by slot ``ceil((j + 1) / w)``. Every slot goes
-to the released block with the earliest deadline. So after any number of slots, every source is less
-than one block away from its share. Weights are never rounded, so this holds at any length.
+Each source is shuffled and cut into blocks of documents. Its blocks get release times and deadlines
+from its share of the mix, and every slot goes to the released block with the earliest deadline. So
+after any number of slots, every source is less than one block away from its share. Weights are
+never rounded, so this holds at any length.
 
 Sources of equal weight have equal releases and deadlines. They take turns in one lane that has the
-sum of their weights, which meets each one's own deadlines. So the scheduler holds one entry per
-distinct weight, however many sources there are. It writes a timetable, in which each document looks
-up its slot by its rank in its source.
+sum of their weights, which meets each one's own deadlines. So the timetable, which
+:mod:`~spikewatch.llm.pfair` lays out in parallel, has one lane per distinct weight, however many
+sources there are. Only keys look up their slots in it. The rows themselves are shuffled once.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import partial
-from itertools import batched
+from itertools import starmap
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spikewatch.llm import frames
+from spikewatch.llm import frames, pfair
 from spikewatch.operators.ordering import number_rows
 from spikewatch.session import shuffle_partitions
 from spikewatch.sources.scratch import materialize
@@ -35,16 +33,21 @@ BLOCK_DOCS = 4
 Weights = DataFrame | Mapping[str | None, float]
 
 _BUCKETS_PER_TASK = 8
-_SLOTS_PER_BATCH = 50_000
-_TIMETABLE = "block BIGINT, lane INT, turn BIGINT"
+_PLACE = ("block", "position", "epoch")
 _PLAN = "lane INT, weight DOUBLE, first BIGINT, members BIGINT, take BIGINT"
 
 
+def natural_weights(docs: DataFrame) -> DataFrame:
+    """Every ``source`` with its size as its ``weight``: the mix that has each document once."""
+    return docs.groupBy("source").agg(F.count("*").alias("weight"))
+
+
 def tempered_weights(docs: DataFrame) -> DataFrame:
     """Every ``source`` with a ``weight``, in documents, that keeps large ones from dominating.
 
     A source of at most the mean size weighs its size, and a larger one the geometric mean of its
-    size and the mean. Rows without a source count as one source, null.
+    size and the mean. Rows without a source count as one source, null. Many tiny sources lower the
+    mean, and so damp all the others; pool or drop them first if that isn't what you want.
     """
     sizes, size = docs.groupBy("source").count(), F.col("count")
     mean = F.lit(sizes.agg(F.avg(size)).first()[0] or 0.0)
@@ -73,10 +76,11 @@ def mix_sources(
     sources have given their part and others still have their last block to come.
 
     The order within a source depends on ``doc_id`` and ``seed`` only. Texts aren't looked at, and
-    repeated rows, or rows without an id, are documents like any other.
+    repeated rows, or rows without an id, are documents like any other. An empty table gives no
+    rows. Input columns with the names of the three new ones are replaced.
     """
     stream = _scheduled(docs, weights, until, block_docs, seed)
-    return frames.restore(stream, "block", "position", "epoch")
+    return frames.restore(stream, *_PLACE)
 
 
 def take_mix(docs: DataFrame, weights: Weights, seed: int = 0) -> DataFrame:
@@ -84,6 +88,11 @@ def take_mix(docs: DataFrame, weights: Weights, seed: int = 0) -> DataFrame:
     return frames.restore(_scheduled(docs, weights, "first", BLOCK_DOCS, seed).orderBy("position"))
 
 
+def positioned(docs: DataFrame, weights: Weights, seed: int = 0) -> DataFrame:
+    """The rows of :func:`take_mix` with their ``position`` instead of sorted, which costs less."""
+    return frames.restore(_scheduled(docs, weights, "first", BLOCK_DOCS, seed), "position")
+
+
 def whole_weights(weights: Sequence[float | Fraction]) -> list[int]:
     """The smallest whole numbers in the exact ratios of ``weights``. Floats count as they print."""
     exact = [Fraction(str(weight)) for weight in weights]
@@ -93,29 +102,6 @@ def whole_weights(weights: Sequence[float | Fraction]) -> list[int]:
     return [count // divisor for count in slots]
 
 
-def pfair_turns(
-    shares: Sequence[int], needs: Sequence[int], repeat: bool = True
-) -> Iterator[tuple[int, int, int]]:
-    """Each slot with its lane and that lane's turn, until all have had the turns in ``needs``.
-
-    Equal deadlines go to the earlier lane. Without ``repeat``, a lane stops at the turns it needs.
-    """
-    total, unfinished, now = sum(shares), len(shares), 0
-    waiting, ready = [(0, lane, 0) for lane in range(len(shares))], []
-    while unfinished:
-        if not ready:
-            now = max(now, waiting[0][0])
-        while waiting and waiting[0][0] <= now:
-            _, lane, turn = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(turn + 1) * total // shares[lane]), lane, turn))
-        _, lane, turn = heapq.heappop(ready)
-        yield now, lane, turn
-        now, turn = now + 1, turn + 1
-        unfinished -= turn == needs[lane]
-        if repeat or turn < needs[lane]:
-            heapq.heappush(waiting, (turn * total // shares[lane], lane, turn))
-
-
 def _scheduled(
     docs: DataFrame, weights: Weights, until: str, block_docs: int, seed: int
 ) -> DataFrame:
@@ -129,19 +115,36 @@ def _scheduled(
         listed = F.broadcast(weights.select(_name().alias("listed")))
         rows = rows.join(listed, F.col("name") == F.col("listed"), "left")
         rows = rows.select("row", "draw", F.coalesce("listed", F.lit("")).alias("name"))
-    sources = _numbered_sources(rows, weights)
+    keys = rows.select("name", "draw")
+    sources = _numbered_sources(keys, weights)
     timetable, plan = _planned(sources, until == "all", block_docs)
-    return (
-        _ranked(rows, sources)
+    places = (
+        _ranked(keys, sources)
         .join(F.broadcast(plan), "weight")
         .where("rank < take")
         .selectExpr("*", "explode(sequence(0, (take - 1 - rank) DIV size)) AS epoch")
         .selectExpr("*", "epoch * size + rank AS index")
         .selectExpr("*", f"index DIV {block_docs} * members + number - first AS turn")
-        # The timetable grows with the corpus. Hashing it spares sorting texts.
         .join(timetable.hint("shuffle_hash"), ["lane", "turn"])
         .selectExpr("*", f"block * {block_docs} + index % {block_docs} AS position")
     )
+    return _with_rows(places.select("name", "draw", "copy", *_PLACE), rows)
+
+
+def _with_rows(places: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give each place its ``row``. Rows with one key are told apart by their number, ``copy``.
+
+    Both windows share one shuffle, whereas a join on the new number would need a second.
+    """
+    key = Window.partitionBy("name", "draw")
+    rows_first = key.orderBy(F.asc_nulls_first("copy"), "row.doc_id")
+    so_far = key.orderBy("copy", F.asc_nulls_first("position"))
+    return (
+        rows.unionByName(places, allowMissingColumns=True)
+        .withColumn("copy", F.coalesce("copy", F.row_number().over(rows_first) - 1))
+        .withColumn("row", F.last("row", True).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("position IS NOT NULL")
+    )
 
 
 def _name() -> Column:
@@ -191,32 +194,31 @@ def _planned(sources: DataFrame, repeat: bool, block_docs: int) -> tuple[DataFra
     weights = [Fraction(str(lane.weight)) for lane in lanes]
     shares = whole_weights([weight * lane.members for weight, lane in zip(weights, lanes)])
 
-    def lay_out(needs: list[int]) -> DataFrame:
-        # Each slot depends on those before it, so one task streams them all.
-        turns = partial(pfair_turns, shares, needs, repeat)
-        slots = frames.map_batches(
-            spark.range(1, numPartitions=1),
-            lambda _: (list(zip(*batch)) for batch in batched(turns(), _SLOTS_PER_BATCH)),
-            _TIMETABLE,
-        )
-        return materialize(slots, "mix-timetable")
-
     if repeat:
-        timetable = lay_out([_last_turn(lane) + 1 for lane in lanes])
+        timetable = _until_all_have_come_up(spark, shares, list(map(_last_turn, lanes)))
         given = dict(timetable.groupBy("lane").count().collect())
         takes = [math.ceil(given[n] / lane.members) * block_docs for n, lane in enumerate(lanes)]
     else:
         scale = min((lane.smallest / weight for weight, lane in zip(weights, lanes)), default=0)
         takes = [math.ceil(scale * weight) for weight in weights]
-        timetable = lay_out(
-            [math.ceil(take / block_docs) * lane.members for take, lane in zip(takes, lanes)]
-        )
+        turns = [math.ceil(take / block_docs) * lane.members for take, lane in zip(takes, lanes)]
+        timetable = pfair.timetable(spark, pfair.Lanes(shares, turns))
     plan = ((n, lane.weight, lane.first, lane.members, takes[n]) for n, lane in enumerate(lanes))
     return timetable, literal_table(spark, plan, _PLAN)
 
 
+def _until_all_have_come_up(spark: SparkSession, shares: list[int], lasts: list[int]) -> DataFrame:
+    """The timetable of lanes that never stop, up to the slot by which each has had its last turn."""
+    endless = pfair.Lanes(shares, [math.inf] * len(shares))
+    horizon = max(starmap(endless.deadline, enumerate(lasts)), default=0)
+    timetable = pfair.timetable(spark, pfair.Lanes(shares, endless.released(horizon)))
+    is_last = F.col("turn") == frames.constant(lasts, "ARRAY<BIGINT>")[F.col("lane")]
+    end = timetable.where(is_last).agg(F.max("block")).first()[0] or 0
+    return timetable.where(F.col("block") <= end)
+
+
 def _ranked(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add the columns of ``sources`` and ``rank``, from 0 within the source.
+    """Add the columns of ``sources``, ``rank`` within the source and ``copy`` within the draw.
 
     Large sources are ranked in buckets of equal size. Only a few per task can be that large.
     """
@@ -233,5 +235,8 @@ def _ranked(rows: DataFrame, sources: DataFrame) -> DataFrame:
     starts = counts.select("name", "bucket", (so_far - F.col("count")).alias("before"))
     starts = materialize(starts.join(sources, "name"), "mix-buckets")
     joined = bucketed.join(starts, ["name", "bucket"])
-    in_bucket = Window.partitionBy("name", "bucket").orderBy("draw", "row.doc_id")
-    return joined.withColumn("rank", F.col("before") + F.row_number().over(in_bucket) - 1)
+    in_bucket = Window.partitionBy("name", "bucket").orderBy("draw")
+    place = F.row_number().over(in_bucket)
+    return joined.withColumns(
+        {"rank": F.col("before") + place - 1, "copy": place - F.rank().over(in_bucket)}
+    )

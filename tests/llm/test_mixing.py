@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from spikewatch.llm import queries
 from spikewatch.llm.mixing import (
     mix_sources,
-    pfair_turns,
+    natural_weights,
     take_mix,
     tempered_weights,
     whole_weights,
 )
+from spikewatch.llm.pfair import Lanes, timetable
 from tests.llm.corpora import frame, numbered, results
-from tests.support import records
+from tests.support import records, table_rows
 
 SIZES = {"web": 900, "books": 130, "code": 41, "spam": 20, "stray": 6, None: 9}
 WEIGHTS = {"web": 5, "books": 3, "code": 1, "spam": 0, "absent": 4, None: 2}
@@ -47,11 +50,54 @@ def _assert_on_time(blocks: dict, shares: dict) -> None:
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 60), min_size=1, max_size=12))
 def test_every_prefix_of_a_schedule_is_within_one_block(shares):
-    turns = [(slot, lane) for slot, lane, _ in pfair_turns(shares, shares)]
+    turns = [(slot, lane) for slot, lane, _ in Lanes(shares, shares).turns()]
     assert [slot for slot, _ in turns] == list(range(sum(shares)))
     _assert_fair([source for _, source in turns] * 2, dict(enumerate(shares)))
 
 
+def _slot_by_slot(shares: list[int], limits: list[int]) -> list[tuple[int, int, int]]:
+    rates, taken, slots = [Fraction(share, sum(shares)) for share in shares], Counter(), []
+    for slot in range(max(math.ceil(limit / rate) for limit, rate in zip(limits, rates))):
+        released = [
+            (math.ceil((taken[lane] + 1) / rate), lane)
+            for lane, rate in enumerate(rates)
+            if taken[lane] < limits[lane] and taken[lane] // rate <= slot
+        ]
+        if released:
+            _, lane = min(released)
+            slots.append((slot, lane, taken[lane]))
+            taken[lane] += 1
+    return slots
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(1, 60), st.integers(0, 3)), min_size=1, max_size=9), st.data())
+def test_the_lows_before_a_slot_are_enough_to_go_on_from_there(specs, data):
+    lanes = Lanes([share for share, _ in specs], [share // 2 + extra for share, extra in specs])
+    whole, start = _slot_by_slot(lanes.shares, lanes.limits), data.draw(st.integers(0, 150))
+    slots, surplus = lanes.lows(0, start)
+    rest = lanes.turns(start, zip(slots, surplus - surplus.min()))
+    assert list(rest) == [turn for turn in whole if turn[0] >= start]
+
+
+@pytest.mark.parametrize("limits", [[1400, 622, 194, 26, 6, 2, 2], [300, 622, 9, 0, 6, 3, 1]])
+def test_stretches_laid_out_apart_equal_a_single_pass(spark, limits):
+    shares = [700, 311, 97, 13, 3, 1, 1]
+    slots = timetable(spark, Lanes(shares, limits), stretch_turns=101)
+    assert len(slots.inputFiles()) == math.ceil(sum(limits) / 101)
+    assert sorted(slots.collect()) == _slot_by_slot(shares, limits)
+
+
+def test_source_mix_keeps_every_source_within_a_block_of_its_tempered_weight(spark, small_tables):
+    sizes = Counter(row["source"] for row in table_rows(small_tables, "documents"))
+    mean = sizes.total() / len(sizes)
+    weights = {name: round(math.sqrt(size * min(size, mean))) for name, size in sizes.items()}
+    stream = queries.source_mix(spark, small_tables).orderBy("position").collect()
+    assert [row.position for row in stream] == list(range(len(stream)))
+    assert Counter(row.source for row in stream if row.epoch == 0) == sizes
+    _assert_fair([row.source for row in stream[::4]], weights)
+
+
 def test_weights_become_whole_numbers():
     assert whole_weights([6, 9, 3.0]) == [2, 3, 1]
     assert whole_weights([0.5, 0.3, 0.2]) == [5, 3, 2]
@@ -131,6 +177,9 @@ def test_each_of_many_uneven_sources_gets_its_own_weight_and_deadlines(spark, co
 def test_repeated_rows_missing_ids_and_empty_tables(spark, docs):
     odd = frame(spark, [(1, None), (1, None), (None, "")]).withColumn("source", F.lit("web"))
     assert results(take_mix(odd, tempered_weights(odd)), "doc_id") == [(1,), (1,), (None,)]
+    clashing = odd.withColumns({"position": F.lit("old"), "copy": F.lit("mine")})
+    mixed = mix_sources(clashing, natural_weights(odd), "first")
+    assert results(mixed, "position", "copy") == [(number, "mine") for number in range(3)]
     nothing = docs.limit(0)
     assert results(mix_sources(nothing, tempered_weights(nothing)), "position") == []
     with pytest.raises(ValueError, match="not negative"):
