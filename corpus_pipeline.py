@@ -2,18 +2,20 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables
 ``documents``, ``labels`` and ``benchmark``. All stages but the last return rows of ``docs``, with
-its columns, whatever they are called. Texts of any length are read whole, and an empty table stays
-empty.
+its columns, whatever they are called; mixing adds one. Texts of any length are read whole, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spikewatch.llm import mixing
 from spikewatch.llm.decontamination import drop_contaminated
-from spikewatch.llm.frames import stored_order
 from spikewatch.llm.jaccard import drop_near_duplicates
-from spikewatch.llm.mixing import take_mix, tempered_weights
 from spikewatch.llm.queries import read_corpus_table, stored_tokens, toxicity_model
 from spikewatch.llm.toxicity import drop_toxic
 from spikewatch.sources.scratch import scratch_folder, scratch_tables
@@ -43,22 +45,26 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, and keep of the large ones only what their tempered weights take.
+def mix_sources(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, weights: mixing.Weights | None = None
+) -> DataFrame:
+    """Interleave the sources to their target ``weights``, and give each row its ``position``.
 
-    Rows without a source are mixed as one source. No row is repeated.
+    By default each source weighs its size, so every row stays. Other weights thin the sources that
+    have more than their share. No row is repeated, and rows without a source are mixed as one
+    source. An input column called ``position`` is replaced.
     """
-    return take_mix(docs, tempered_weights(docs))
+    return mixing.positioned(docs, mixing.natural_weights(docs) if weights is None else weights)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files, and return each document's place, length and checksum in them.
 
-    The stream follows the order in which ``docs`` is stored, which is that of the mix. Rows that
-    don't come straight from Parquet files are taken by ``doc_id``. Every row is written; a null or
-    empty text is a lone end id.
+    The stream follows the ``position`` that mixing gave, or ``doc_id`` if ``docs`` has no such
+    column. Every row is written; a null or empty text is a lone end id.
     """
-    return stored_tokens(docs, scratch_folder(spark, "tokens"), stored_order(docs))
+    order = F.col("position") if "position" in docs.columns else None
+    return stored_tokens(docs, scratch_folder(spark, "tokens"), order)
 
 
 STAGES = [
@@ -70,11 +76,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, weights: mixing.Weights | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each reads its predecessor's rows back from Parquet."""
-    *filters, (_, encode) = STAGES
+    *filters, encode = (dict(STAGES) | {"mixing": partial(mix_sources, weights=weights)}).values()
     docs = read_corpus_table(spark, sf_dir, "documents")
     with scratch_tables(spark, "corpus-stages") as store:
-        for _, stage in filters:
+        for stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return encode(spark, docs, sf_dir)
