@@ -1,4 +1,4 @@
-"""Tokenizers whose tokens spell out the bytes of a text, and a memory of the words they have seen."""
+"""Tokenizers whose tokens spell out the bytes of a text, and a memory of the words seen."""
 
 from __future__ import annotations
 
@@ -25,10 +25,10 @@ REMEMBERED_WORDS = 800_000
 _LINE_BYTES = 2048
 _LINES_PER_CALL = 32
 _PIECE_SPACE = "▁"
-_SPACE_AFTER_WORD = re.compile(rb"[^ ] ")
 # The bytes that end no character which a tokenizer might take for white space.
 _BLANKS = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180e", _PIECE_SPACE]
 _SOLID_ENDS = bytes(sorted(set(range(256)) - {blank.encode()[-1] for blank in _BLANKS}))
+_SPACE_AFTER_WORD = re.compile(b"[%s] " % re.escape(_SOLID_ENDS))
 
 
 class Tokens(NamedTuple):
@@ -184,7 +184,8 @@ class WordMemory:
             lines, pending = pending[:_LINES_PER_CALL], pending[_LINES_PER_CALL:]
             texts = [b"".join(words[line.start : line.stop]) for line in lines]
             strings = [text.decode() for text in texts]
-            for line, text, *ids in zip(lines, texts, *(t.encode(strings) for t in self.tokenizers)):
+            encoded = (tokenizer.encode(strings) for tokenizer in self.tokenizers)
+            for line, text, *ids in zip(lines, texts, *encoded):
                 if all(t.spells(own, text) for t, own in zip(self.tokenizers, ids)):
                     spelt.append((line.start, [np.array(own, np.int32) for own in ids]))
                 elif len(line) > 1:

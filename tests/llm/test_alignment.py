@@ -27,6 +27,7 @@ from tests.support import table_rows
 
 # Fragments on which tokenizers tend to differ from their word-by-word results.
 TRICKY = [*" \t\n\r'.1aé\xa0\x85\x1c▁\u3000\u180e語🚀", "  ", "'s", "the", "<|endoftext|>", "<s>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY), max_size=12).map("".join)
 
 Groups = list[tuple[list[int], list[int]]]
 
@@ -103,16 +104,22 @@ def _align_each(docs: Docs) -> tuple[list[tuple], list[tuple]]:
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join), min_size=1, max_size=8))
+@given(st.lists(TRICKY_TEXTS, min_size=1, max_size=8))
 def test_words_encoded_apart_give_the_groups_and_links_of_whole_texts(texts):
     block, expected = AlignedBlock(pa.array(texts), _memory()), list(map(_groups, texts))
     assert [listing.decode() for listing in block.listings()] == list(map(_listing, expected))
     pairs, slots, links = block.records(radix_bits=3)
     assert sorted(zip(slots, *spill_runs.pair_ids(pairs), links)) == sorted(
-        (slot, *pair, n) for slot, groups in enumerate(expected) for pair, n in _links(groups).items()
+        (slot, *pair, n) for slot, own in enumerate(expected) for pair, n in _links(own).items()
     )
 
 
+def test_texts_are_cut_into_words_after_solid_characters_only():
+    words, counts = _memory().split(pa.array(["a b,  c\xa0 d ", "e"]))
+    assert words.to_pylist() == [b" a", b" b,", "  c\xa0 d ".encode(), b" e"]
+    assert counts.tolist() == [3, 1]
+
+
 def test_forgetting_words_and_keeping_texts_whole_change_nothing(monkeypatch):
     monkeypatch.setattr(byte_tokens, "REMEMBERED_WORDS", 50)
     for seed in range(6):
