@@ -7,6 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The column in which a stored daily table has the month_partition of its issue_date.
+MONTH_KEY = "month_key"
+
 
 def month_index(day: date) -> int:
     """The number of ``day``'s month, counted from January of year 0."""
@@ -23,6 +26,11 @@ def trailing_months(last: date, count: int) -> range:
     return range(month_index(last) - count + 1, month_index(last) + 1)
 
 
+def as_date(day: date | Column) -> Column:
+    """A fixed date as a column, or a column as it is."""
+    return day if isinstance(day, Column) else F.expr(f"DATE '{day}'")
+
+
 def month_no(day: str) -> Column:
     """:func:`month_index` of a date column."""
     return F.expr(f"year({day}) * 12 + month({day}) - 1")

@@ -18,7 +18,7 @@ from spikewatch.sources.folders import child
 from spikewatch.sources.logged_table import LoggedTable
 from spikewatch.sources.merge_table import MergeTable
 from spikewatch.sources.scratch import cached
-from spikewatch.sources.tables import read_stored, write_table
+from spikewatch.sources.tables import overwrite_folder, read_stored
 
 _DAY = ["issue_date", *SERIES]
 _FILE = ["file_name", "received_at"]
@@ -91,7 +91,7 @@ def upsert_restatements(lines: DataFrame, output: str) -> None:
     with cached(offered.join(applied, _FILE, "left_anti")) as unapplied:
         if unapplied.isEmpty():
             return
-        files = write_table(unapplied, child(ledger, f"load={load}"))
+        files = overwrite_folder(unapplied, child(ledger, f"load={load}"))
     fresh = lookup_join(lines, files.select(*_FILE), _FILE, "inner", key_counts=files)
     records = ingest_lines(fresh, child(output, "restatements", f"load={load}")).daily
     totals = (

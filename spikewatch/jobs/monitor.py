@@ -14,9 +14,8 @@ from spikewatch.operators import quality
 from spikewatch.operators.monitor import mtd_analysis, mtd_analysis_of_facts
 from spikewatch.operators.replay import monitor_runs
 from spikewatch.settings import STANDARD, MonitorSettings
-from spikewatch.sources.csv_files import read_scores_csv, write_csv
+from spikewatch.sources.csv_files import read_scores_csv, write_csv, write_run_scores
 from spikewatch.sources.folders import child
-from spikewatch.sources.scratch import cached
 from spikewatch.sources.tables import write_table
 
 
@@ -31,22 +30,26 @@ def scores_folder(output: str, as_of: date) -> str:
 
 
 def run_monitor(
-    daily: DataFrame, output: str, as_of: date, settings: MonitorSettings = STANDARD
+    daily: DataFrame,
+    output: str,
+    as_of: date,
+    settings: MonitorSettings = STANDARD,
+    known_series: DataFrame | None = None,
 ) -> DataFrame:
-    """Replace ``output/scores/<date>`` with the scores of the daily counts, as headed CSV."""
+    """Replace ``output/scores/<date>`` with the scores of the daily counts, as headed CSV.
+
+    Given all ``known_series``, only the scored month and its history are read.
+    """
     folder = scores_folder(output, as_of)
-    write_csv(mtd_analysis(daily, as_of, settings), folder)
+    write_csv(mtd_analysis(daily, as_of, settings, known_series), folder)
     return read_scores_csv(daily.sparkSession, folder, settings.keys)
 
 
 def run_monitors(
     daily: DataFrame, output: str, dates: Collection[date], settings: MonitorSettings = STANDARD
 ) -> None:
-    """Do what :func:`run_monitor` does for each of several dates, with one scan for all."""
-    with cached(monitor_runs(daily, dates, settings)) as scores:
-        for day in dates:
-            of_day = scores.where(F.col("run_date") == day).drop("run_date")
-            write_csv(of_day, scores_folder(output, day))
+    """Do what :func:`run_monitor` does for each of several dates, with one scan and one write."""
+    write_run_scores(monitor_runs(daily, dates, settings), scores_root(output), dates)
 
 
 def run_monitor_on_facts(

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.functions.positions import position_in_partition
 from spikewatch.settings import SERIES
 from spikewatch.sources import folders, schemas
+from spikewatch.sources.releases import current
+from spikewatch.sources.run_folders import replace_runs, run_folder, with_run_date
 from spikewatch.sources.tables import no_rows
 
 # A value may hold a line break, so a file can't be split between tasks and has to stay small.
@@ -32,8 +35,12 @@ _KEEP_EMPTY_TEXT = {"nullValue": "\x00null\x00"}
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with headed CSV files of ``rows``. Nulls become empty fields."""
-    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.options(**_DIALECT).csv(folder, lineSep="\n")
+    _save(rows.write.mode("overwrite"), folder)
+
+
+def write_run_scores(scores: DataFrame, folder: str, dates: Collection[date]) -> None:
+    """Replace ``folder/<date>`` for all ``dates`` at once, with the scores of that ``run_date``."""
+    replace_runs(scores, folder, dates, _save)
 
 
 def write_daily_csv(daily: DataFrame, folder: str) -> None:
@@ -56,17 +63,16 @@ def read_scores_csv(
     A missing, empty or partly written folder is an error, since it would otherwise pass for an
     all-clear. With ``missing_ok``, a missing or empty one reads as no rows.
     """
-    types = {**dict.fromkeys(keys, "STRING"), **schemas.SCORE_TYPES}
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
     if missing_ok and not folders.exists(spark, folder):
-        return no_rows(spark, schema)
-    if folders.is_being_written(spark, folder):
-        raise OSError(f"the scores in {folder} are only partly written")
-    reader = spark.read.schema(schema).options(**_DIALECT, **_STRICT, **_KEEP_EMPTY_TEXT)
-    scores = reader.csv(folder)
-    if not (missing_ok or folders.is_complete(spark, folder) or folders.has_data(spark, folder)):
-        raise FileNotFoundError(f"there are no scores in {folder}")
-    return scores
+        return no_rows(spark, _score_schema(keys))
+    return _read_scores(spark, [folder], keys, missing_ok)
+
+
+def read_run_scores(spark: SparkSession, folder: str, dates: Collection[date]) -> DataFrame:
+    """The scores in ``folder/<date>`` for all ``dates``, with their ``run_date``, as one scan."""
+    if not dates:
+        return no_rows(spark, f"{schemas.SCORES}, run_date DATE")
+    return with_run_date(_read_scores(spark, [run_folder(folder, day) for day in dates], SERIES))
 
 
 def write_csv_lines(lines: DataFrame, folder: str) -> None:
@@ -80,3 +86,26 @@ def write_csv_lines(lines: DataFrame, folder: str) -> None:
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read raw CSV files as one ``csv_line`` per row, so an open quote spoils one line only."""
     return spark.read.schema("csv_line STRING").option("recursiveFileLookup", True).text(folder)
+
+
+def _save(writer: DataFrameWriter, folder: str) -> None:
+    writer.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(folder, lineSep="\n")
+
+
+def _score_schema(keys: Sequence[str]) -> str:
+    types = {**dict.fromkeys(keys, "STRING"), **schemas.SCORE_TYPES}
+    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+
+
+def _read_scores(
+    spark: SparkSession, paths: list[str], keys: Sequence[str], empty_ok: bool = False
+) -> DataFrame:
+    paths = [current(spark, path) for path in paths]
+    reader = spark.read.schema(_score_schema(keys))
+    scores = reader.options(**_DIALECT, **_STRICT, **_KEEP_EMPTY_TEXT).csv(paths)
+    for path in paths:
+        if folders.is_being_written(spark, path):
+            raise OSError(f"the scores in {path} are only partly written")
+        if not (empty_ok or folders.is_complete(spark, path) or folders.has_data(spark, path)):
+            raise FileNotFoundError(f"there are no scores in {path}")
+    return scores

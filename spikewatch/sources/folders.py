@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+from contextlib import closing
+from typing import NamedTuple
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder inside a folder."""
+
+    path: str
+    is_folder: bool
+    size: int
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+
 def child(folder: str, *names: str) -> str:
     """The path of an entry below ``folder``, which may be a URI."""
     if not folder:
@@ -19,6 +35,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark's file readers report it in ``_metadata.file_path``."""
+    return _hadoop_class(spark, "fs.Path")(qualified(spark, path)).toUri().toString()
+
+
+def split(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder that holds ``path``, and its name there."""
+    file_system, location = _resolve(spark, path)
+    location = file_system.makeQualified(location)
+    return (location.getParent() or location).toString(), location.getName()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, location = _resolve(spark, path)
@@ -36,6 +64,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, "_SUCCESS"))
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave the marker of a committed write, also on a cluster that is set not to."""
+    touch(spark, child(folder, "_SUCCESS"))
+
+
 def is_being_written(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` is under way, or was cut short."""
     return exists(spark, child(folder, "_temporary"))
@@ -56,6 +89,50 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """All that lies directly inside ``folder``."""
+    file_system, location = _resolve(spark, folder)
+    return [
+        Entry(entry.getPath().toString(), entry.isDirectory(), entry.getLen())
+        for entry in file_system.listStatus(location)
+    ]
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
+    file_system, location = _resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to ``target``, which must not exist."""
+    (file_system, source), (_, destination) = _resolve(spark, path), _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(source, destination):
+        raise OSError(f"could not move {path} to {target}")
+
+
+def copy(spark: SparkSession, path: str, target: str) -> None:
+    """Copy a file or a small folder to the new path ``target``, which may be on other storage."""
+    ends = (*_resolve(spark, path), *_resolve(spark, target))
+    if not _hadoop_class(spark, "fs.FileUtil").copy(*ends, False, False, _settings(spark)):
+        raise OSError(f"could not copy {path} to {target}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     file_system, location = _resolve(spark, path)
@@ -69,5 +146,14 @@ def delete(spark: SparkSession, folder: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    location = _hadoop_class(spark, "fs.Path")(path)
+    return location.getFileSystem(_settings(spark)), location
+
+
+def _settings(spark: SparkSession) -> JavaObject:
+    """The Hadoop settings that the session's own readers use, with those made at run time."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from spikewatch.sources import folders
 from spikewatch.sources.merge_table import MergeTable, check_load_id
-from spikewatch.sources.tables import replace_table
+from spikewatch.sources.tables import overwrite_folder
 
 LOADS_PER_COMPACTION = 32
 
@@ -47,9 +47,15 @@ class LoggedTable:
             self.base.merge(load_id, changes)
         generation = self._generation()
         if not self.has_load(load_id):
-            replace_table(changes, self._inside("loads", str(generation), load_id))
+            overwrite_folder(changes, self._inside("loads", str(generation), load_id))
             folders.touch(self.base.spark, self._marker(load_id))
-        if len(logged := self._logged(generation)) >= LOADS_PER_COMPACTION:
+        if len(self._logged(generation)) >= LOADS_PER_COMPACTION:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the log into the table now, so that plain Parquet readers see every load."""
+        generation = self._generation()
+        if logged := self._logged(generation):
             self.base.merge(_compaction(generation), self._rows_in(logged))
 
     def _generation(self) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from spikewatch.sources import folders
 from spikewatch.sources.scratch import cached
-from spikewatch.sources.tables import no_rows, replace_partitions, replace_table
+from spikewatch.sources.tables import no_rows, overwrite_folder, replace_partitions
 
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
@@ -93,7 +93,7 @@ class MergeTable:
         """Rebalancing gives few files of even size, and splits a large partition among tasks."""
         name = self.partition_name
         balanced = rows.withColumn(name, self.partition).hint("rebalance", name)
-        replace_table(balanced.sortWithinPartitions(name, *self.sort_by), path, [name])
+        overwrite_folder(balanced.sortWithinPartitions(name, *self.sort_by), path, [name])
 
     def _publish(self, load_id: str) -> None:
         reader = self.spark.read.schema(f"{self.schema}, {self.partition_name} INT")

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.sources.folders import child, delete
-from spikewatch.sources.tables import write_table
+from spikewatch.sources.tables import overwrite_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,7 +31,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     The table stays until a :func:`scratch_scope` around it ends, so this is for rows that a
     returned frame reads. For all others, use :func:`scratch_tables`.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, purpose))
+    return overwrite_folder(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
@@ -39,7 +39,7 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Yield a function like :func:`materialize` whose tables are deleted when the block ends."""
     folder, numbers = scratch_folder(spark, purpose), count()
     try:
-        yield lambda rows: write_table(rows, child(folder, str(next(numbers))))
+        yield lambda rows: overwrite_folder(rows, child(folder, str(next(numbers))))
     finally:
         delete(spark, folder)
 

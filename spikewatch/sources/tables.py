@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -9,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spikewatch.functions.keys import quoted
+from spikewatch.functions.months import MONTH_KEY
+from spikewatch.sources import folders
 from spikewatch.sources.folders import child, exists
+from spikewatch.sources.releases import current, replacement
 from spikewatch.sources.schemas import TABLES
 
+_NOTES = "_notes.json"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of input tables keeps the table ``name``."""
@@ -20,7 +26,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the Parquet data at ``path`` with the declared schema of the table ``name``."""
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return spark.read.schema(TABLES[name]).parquet(path).drop(MONTH_KEY)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,17 +54,68 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_like(rows: DataFrame, path: str) -> DataFrame:
+    """Read the Parquet table at ``path``, which has the columns of ``rows``."""
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quoted, rows.columns))
+
+
+def complete_table(spark: SparkSession, path: str) -> str:
+    """Where the last complete version of the table at ``path`` lies. Without one, it's an error."""
+    location = current(spark, path)
+    if not folders.is_complete(spark, location):
+        raise FileNotFoundError(f"the table {path} has never been built completely")
+    return location
+
+
+def open_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a :func:`complete_table`, so that a missing or partial one can't pass for empty."""
+    columns = StructType.fromDDL(schema)
+    stored = spark.read.schema(columns).parquet(complete_table(spark, path))
+    return stored.select(*map(quoted, columns.names))
+
+
+def write_new_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a table to a path that doesn't exist yet, such as one in the draft of a release."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    folders.mark_complete(rows.sparkSession, path)
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the whole table at ``path`` with ``rows``."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    """Replace the whole table at ``path`` with ``rows``, which may be computed from it.
+
+    The new table is written beside the old one and then swapped in, so if it fails, the old one
+    stays. See :mod:`spikewatch.sources.releases`.
+    """
+    with replacement(rows.sparkSession, path) as draft:
+        write_new_table(rows, draft, partition_by)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`replace_table`, and return a frame that reads the stored rows."""
     replace_table(rows, path, partition_by)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*map(quoted, rows.columns))
+    return read_like(rows, path)
+
+
+def overwrite_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` in place, and return a frame that reads them. A failure leaves nothing.
+
+    This is for working data, and for parts of a table that count only once their job says so.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
+    return read_like(rows, path)
+
+
+def write_notes(spark: SparkSession, path: str, **notes: object) -> None:
+    """Keep a few facts about a new table inside its folder, so that they are swapped with it."""
+    folders.write_text(spark, child(path, _NOTES), json.dumps(notes, indent=2))
+
+
+def read_notes(spark: SparkSession, path: str) -> dict:
+    """The notes of a :func:`complete_table`; none if it was written without."""
+    file = child(complete_table(spark, path), _NOTES)
+    return json.loads(folders.read_text(spark, file)) if exists(spark, file) else {}
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:

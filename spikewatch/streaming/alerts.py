@@ -15,7 +15,7 @@ from spikewatch.operators.ordering import running_total
 from spikewatch.settings import SERIES, STANDARD, MonitorSettings
 from spikewatch.sources import folders
 from spikewatch.sources.scratch import cached
-from spikewatch.sources.tables import read_stored, replace_table, write_table
+from spikewatch.sources.tables import overwrite_folder, read_stored
 from spikewatch.streaming.runner import batch_folder, load_id, run_stream, stream_folder
 from spikewatch.streaming.state import latest, of_series, series_table
 
@@ -63,13 +63,13 @@ def raise_first_alerts(
             if not (late := counters.where(is_late)).isEmpty():
                 past = touched(read_stored(spark, ledger, _STEPS).where(earlier)).drop("batch_id")
                 news = news.unionByName(_corrections(past.unionByName(steps), late, settings))
-            replace_table(news, batch_folder(alerts, batch_id))
+            overwrite_folder(news, batch_folder(alerts, batch_id))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # The counts move on last, so a retry either finds the same alerts again or has none to add.
         if counts.has_load(load_id(batch_id)):
             return
-        steps = write_table(_steps(batch, settings), batch_folder(ledger, batch_id))
+        steps = overwrite_folder(_steps(batch, settings), batch_folder(ledger, batch_id))
         with cached(_totals(steps)) as totals:
             append_alerts(steps, totals, batch_id)
             moved = ("added AS count_so_far", "last_step AS counted_until")
@@ -93,7 +93,7 @@ def _fixed_baselines(
     )
     if folders.is_complete(history.sparkSession, path):
         return history.sparkSession.read.schema(baselines.schema).parquet(path)
-    return write_table(baselines, path)
+    return overwrite_folder(baselines, path)
 
 
 def _steps(batch: DataFrame, settings: MonitorSettings) -> DataFrame:

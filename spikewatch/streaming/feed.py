@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spikewatch.operators.csv_records import file_receipts, parse_records, split_records
 from spikewatch.sources.folders import child
 from spikewatch.sources.scratch import cached
-from spikewatch.sources.tables import read_stored, replace_table
+from spikewatch.sources.tables import overwrite_folder, read_stored
 from spikewatch.streaming.runner import batch_folder, run_stream, stream_folder
 
 
@@ -20,7 +20,7 @@ def ingest_lines(lines: DataFrame, output: str, interval: str | None = None) ->
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             for part, table in zip(split_records(batch), tables):
-                replace_table(part, batch_folder(table, batch_id))
+                overwrite_folder(part, batch_folder(table, batch_id))
 
     run_stream(records, store, folder, interval)
     schema = f"{records.schema.toNullable().toDDL()}, batch_id BIGINT"
@@ -48,7 +48,7 @@ def watch_load_delays(daily: DataFrame, output: str, interval: str | None = None
     table = child(folder, "delays")
 
     def store(counters: DataFrame, _: int) -> None:
-        replace_table(counters.repartition(F.year("load_date")), table)
+        overwrite_folder(counters.repartition(F.year("load_date")), table)
 
     run_stream(delays, store, folder, interval, output_mode="complete")
     return read_stored(daily.sparkSession, table, delays.schema.toDDL())

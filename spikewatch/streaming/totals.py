@@ -13,7 +13,7 @@ from spikewatch.sources.folders import child
 from spikewatch.sources.logged_table import LoggedTable
 from spikewatch.sources.merge_table import MergeTable
 from spikewatch.sources.schemas import DAILY_COLUMNS, TABLES
-from spikewatch.sources.tables import read_stored, write_table
+from spikewatch.sources.tables import overwrite_folder, read_stored
 from spikewatch.streaming.runner import batch_folder, load_id, run_stream, stream_folder
 
 _DAY = ("issue_date", *SERIES)
@@ -111,7 +111,7 @@ def _record_new_deliveries(batch: DataFrame, batch_id: int, ledger: str) -> Data
     is_repeat = same_keys("arrived", "seen", _DELIVERY)
     unseen = batch.distinct().alias("arrived").join(seen.alias("seen"), is_repeat, "left_anti")
     folder = child(batch_folder(ledger, batch_id), f"first_load={first}", f"last_load={last}")
-    return write_table(unseen, folder)
+    return overwrite_folder(unseen, folder)
 
 
 def _add_days(parts: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import SparkSession
@@ -58,6 +60,26 @@ def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")
 
 
+class Mount(NamedTuple):
+    """A folder on storage that only the session can open, and where its files really are."""
+
+    uri: str
+    local: Path
+
+
+@pytest.fixture
+def mount(tmp_path: Path, configure: Callable[[str, str], None]) -> Mount:
+    cluster, local = f"c{uuid.uuid4().hex}", tmp_path / "mounted"
+    local.mkdir()
+    configure(f"fs.viewfs.mounttable.{cluster}.link./data", tmp_path.as_uri())
+    return Mount(f"viewfs://{cluster}/data/mounted", local)
+
+
+@pytest.fixture(params=["local", "viewfs"])
+def storage(request: pytest.FixtureRequest, mount: Mount) -> str:
+    return mount.uri if request.param == "viewfs" else str(mount.local)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
@@ -26,3 +27,19 @@ def stop_before_marker(ending: str) -> Iterator[None]:
         patch.setattr(folders, "touch", touch_or_stop)
         with pytest.raises(Exception, match=STOPPED):
             yield
+
+
+@contextmanager
+def stop_before_move(earlier_moves: int) -> Iterator[None]:
+    """Expect the block to fail once it has moved so many folders and is about to move another."""
+    move, moves = folders.move, count()
+
+    def move_or_stop(spark, path: str, target: str) -> None:
+        if next(moves) == earlier_moves:
+            raise OSError(STOPPED)
+        move(spark, path, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(folders, "move", move_or_stop)
+        with pytest.raises(Exception, match=STOPPED):
+            yield

@@ -84,6 +84,8 @@ def test_a_log_is_compacted_exactly_once_wherever_it_is_stopped(spark, table, mo
     merge_all()
     assert _stored(logged) == {1: 111_111, **dict.fromkeys(range(20, 26), 1)}
     assert spark.read.parquet(table.path).where("id = 1").first().amount == 11_111
+    logged.compact()
+    assert spark.read.parquet(table.path).where("id = 1").first().amount == 111_111
 
 
 def test_files_that_are_applied_again_or_after_a_stop_change_nothing(spark, awkward_tables, output):
