@@ -134,14 +134,15 @@ def report_documents(
 
 
 def extract_narratives(reports: DataFrame) -> DataFrame:
-    """Replace each ``report_text`` by the ``narrative`` inside it.
+    """Replace each ``report_text`` by the ``narrative`` inside it."""
+    return reports.withColumn("narrative", narrative_in("report_text")).drop("report_text")
 
-    That is the text before the marker line, less every line that starts like the title or the rule.
-    """
-    lines = F.concat(F.lit("\n"), F.regexp_replace("report_text", "\r\n?", "\n"))
+
+def narrative_in(report_text: str) -> Column:
+    """The text before the marker line, less every line that starts like the title or the rule."""
+    lines = F.concat(F.lit("\n"), F.regexp_replace(report_text, "\r\n?", "\n"))
     before_marker = F.substring_index(lines, f"\n{MARKER_PREFIX}", 1)
-    briefing = F.regexp_replace(before_marker, f"\n(?:{re.escape(TITLE_PREFIX)}|=)[^\n]*", "")
-    return reports.withColumn("narrative", strip(briefing)).drop("report_text")
+    return strip(F.regexp_replace(before_marker, f"\n(?:{re.escape(TITLE_PREFIX)}|=)[^\n]*", ""))
 
 
 def audit_briefings(narratives: DataFrame, scores: DataFrame) -> DataFrame:

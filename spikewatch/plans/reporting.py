@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from concurrent.futures import CancelledError
+from contextlib import suppress
+from datetime import date, timedelta
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spikewatch.jobs import dispatch, outbox, reports, scheduled
+from spikewatch.jobs import archive, dispatch, outbox, reports, scheduled
 from spikewatch.jobs.monitor import run_monitor, run_monitors, scores_folder, scores_root
 from spikewatch.operators import briefings, emails
 from spikewatch.operators.monitor import mtd_analysis
@@ -113,6 +115,22 @@ def report_folder_dispatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dispatch.dispatch_reports(folder, scores_root(output), subscriptions, output)
 
 
+def report_archive_rerun(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """File all saved reports as plain texts, rerun one date, and read the archive back.
+
+    A rerun of the week before is called off once its first files are written, and leaves no trace.
+    """
+    folder, week_before = scratch_folder(spark, "archive"), as_of - timedelta(weeks=1)
+    archive.archive_reports(read_table(spark, sf_dir, "report_files"), folder)
+    inputs = read_table(spark, sf_dir, "narratives"), read_table(spark, sf_dir, "products")
+    daily = read_daily(spark, sf_dir)
+    archive.rerun_reports(mtd_analysis(daily, as_of), *inputs, folder, as_of)
+    with suppress(CancelledError):
+        scores = mtd_analysis(daily, week_before)
+        archive.rerun_reports(scores, *inputs, folder, week_before, on_progress=_call_off)
+    return archive.read_archive(spark, folder)
+
+
 def weekly_alert_run(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The whole Monday run: scores, reports, warehouse and chat alerts."""
     daily, narratives = read_daily(spark, sf_dir), read_table(spark, sf_dir, "narratives")
@@ -126,3 +144,7 @@ def monthly_report_run(spark: SparkSession, sf_dir: str, as_of: date = MONTHLY_A
     run = scheduled.Run(daily, scratch_folder(spark, "monthly"), as_of, narratives)
     stored = scheduled.monthly_run(run, read_table(spark, sf_dir, "subscriptions"))
     return stored.select("product", "score_rows", "insight_rows", *_EMAIL)
+
+
+def _call_off(written: int, total: int) -> None:
+    raise CancelledError(f"called off after {written} of {total} files")

@@ -2,92 +2,95 @@
 
 from __future__ import annotations
 
-import io
-import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection
 from datetime import date
-from functools import partial
-from urllib.parse import unquote_plus
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spikewatch.sources import text_files
 from spikewatch.sources.folders import child
-from spikewatch.sources.schemas import TABLES
-from spikewatch.sources.text_files import read_files, write_texts
+from spikewatch.sources.releases import current, replacement
 
 SAVED_REPORTS = (
     "product STRING, run_date DATE, spike_count BIGINT, report_head STRING, spike_table STRING"
 )
 
-_PACKED = re.compile(r"part-.*\.json")
-_RECORDED = {"run_date": "run_date", "product": "product", "file": "file_path"}
-_NAME_LENGTH = 200
+_PACKED = re.compile(r"(.*/)?part-[^/]*\.json", re.DOTALL)
+_KEYS = {"file_path": "STRING", "product": "STRING", "run_date": "DATE"}
 
 
 def write_reports(reports: DataFrame, folder: str) -> None:
     """Replace ``folder`` with UTF-8 JSON Lines files that hold one product's report per line.
 
-    Packing the reports keeps the number of files independent of the number of products.
+    Packing the reports keeps the number of files independent of the number of products. If the
+    write fails, the earlier reports stay.
     """
-    reports.write.mode("overwrite").json(folder)
+    with replacement(reports.sparkSession, folder) as draft:
+        reports.write.json(draft)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Read what :func:`write_reports` saved, with each whole document as ``report_text``."""
-    reports = spark.read.schema(SAVED_REPORTS).option("mode", "FAILFAST").json(folder)
-    return reports.selectExpr(
-        "*", "concat(report_head, spike_table) AS report_text", "_metadata.file_path AS file_path"
-    )
+    return _read_packed(spark, [current(spark, folder)])
 
 
-def export_report_texts(reports: DataFrame, folder: str) -> None:
-    """Write each ``report_text``, exactly, as a plain file of its own below ``folder``.
+def export_report_texts(
+    reports: DataFrame,
+    folder: str,
+    also_replace: Collection[date] = (),
+    on_progress: text_files.Progress | None = None,
+) -> None:
+    """Write each ``report_text``, exactly, as a plain file of its own in ``folder/<run_date>``.
 
-    Its path records ``run_date``, ``product`` and ``file_path``, percent-encoded, as in
-    ``3f/run_date=2025-07-28/product=Atlas/file=weekly%2Fatlas.txt/atlas.txt``. The first folder
-    spreads the products. A value that is too long for one name continues in the next.
+    Each date of ``reports``, and each in ``also_replace``, gets a whole new set of files; the other
+    dates stay. An export that fails, or that ``on_progress`` stops, changes nothing. A file is
+    named after its ``product``, whose exact name the set's index keeps beside the ``file_path``.
     """
-    name = F.right(F.url_encode(F.substring_index("file_path", "/", -1)), F.lit(_NAME_LENGTH))
-    path = F.concat(
-        F.left(F.md5("product"), F.lit(2)),
-        *(_folder_names(key, column) for key, column in _RECORDED.items()),
-        F.lit("/"),
-        F.regexp_replace(name, r"\.txt$", ""),
-        F.lit(".txt"),
+    files = reports.selectExpr(
+        *_KEYS,
+        "coalesce(string(run_date), 'undated') AS set_name",
+        "product AS label",
+        "report_text AS text",
     )
-    write_texts(reports.select(path.alias("path"), F.expr("report_text AS text")), folder)
+    emptied = [day.isoformat() for day in also_replace]
+    text_files.write_text_sets(files, folder, list(_KEYS), emptied, on_progress)
 
 
 def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every report below ``folder``, in the layout of the table ``report_files``.
 
     This reads what :func:`write_reports` and :func:`export_report_texts` save. Any other file is
-    one UTF-8 report, even if it's empty or hidden; ``product`` and ``run_date`` are null unless its
-    path records them, and ``file_path`` is its own.
+    one UTF-8 report, even if it's empty or hidden. Its ``product`` and ``run_date`` are null, and
+    its ``file_path`` is its own, unless folders above it record them, percent-encoded, as in
+    ``run_date=2025-07-28/product=Atlas/file=weekly%2Fatlas.txt``.
     """
-    return read_files(spark, folder, partial(_reports_in, folder), TABLES["report_files"])
-
-
-def _folder_names(key: str, column: str) -> Column:
-    encoded = F.url_encode(F.col(column).cast("string"))
-    return F.regexp_replace(encoded, f"^$|.{{1,{_NAME_LENGTH}}}", f"/{key}=$0")
-
-
-def _reports_in(folder: str, path: str, file: pa.NativeFile) -> Iterator[tuple]:
-    *parents, name = path.split("/")
-    if _PACKED.fullmatch(name):
-        for saved in map(json.loads, io.BufferedReader(file)):
-            text = saved["report_head"] + saved["spike_table"]
-            yield child(folder, path), saved["product"], date.fromisoformat(saved["run_date"]), text
-        return
+    sets, files = text_files.list_folder(spark, folder)
+    exported = text_files.read_text_sets(spark, sets, ", ".join(map(" ".join, _KEYS.items())))
+    plain = text_files.read_loose_files(spark, [f for f in files if not _PACKED.fullmatch(f.path)])
+    reports = exported.union(
+        plain.select(
+            F.coalesce(_recorded("file"), F.concat(F.lit(child(folder, "")), "path")),
+            _recorded("product"),
+            _recorded("run_date").try_cast("date"),
+            "text",
+        )
+    ).withColumnRenamed("text", "report_text")
+    if packed := [file.location for file in files if _PACKED.fullmatch(file.path)]:
+        return reports.union(_read_packed(spark, packed).select(reports.columns))
+    return reports
+
+
+def _read_packed(spark: SparkSession, paths: list[str]) -> DataFrame:
+    reader = spark.read.schema(SAVED_REPORTS).option("mode", "FAILFAST")
+    return reader.json(list(map(text_files.literally, paths))).selectExpr(
+        "*", "concat(report_head, spike_table) AS report_text", "_metadata.file_path AS file_path"
+    )
 
-    def recorded(key: str) -> str | None:
-        pieces = [part.partition("=")[2] for part in parents if part.startswith(f"{key}=")]
-        return unquote_plus("".join(pieces)) if pieces else None
 
-    day, product, source = map(recorded, _RECORDED)
-    text, run_date = file.read().decode(errors="replace"), day and date.fromisoformat(day)
-    yield child(folder, path) if source is None else source, product, run_date, text
+def _recorded(key: str) -> Column:
+    """The value of ``key`` in a file's path. One too long for a name continues in the next."""
+    pieces = F.regexp_extract_all("path", F.lit(f"(?:^|/){key}=([^/]*)(?=/)"), 1)
+    written = F.when(F.size(pieces) > 0, F.array_join(pieces, ""))
+    return F.coalesce(F.try_url_decode(written), written)

@@ -1,104 +1,240 @@
-"""Folders of many small text files, listed, read and written by the executors.
+"""Many small text files, written and read by Spark itself, and so on any storage that it can open.
 
-Spark's own readers skip empty files and names that start with an underscore or a dot, and list all
-paths in one process. Its writer ends each file with a line feed. So this goes through Arrow's file
-systems, which reach local and mounted disks, HDFS, S3, GCS and Azure.
+Files are written in sets. A set is one folder, which is replaced as a whole::
+
+    <set>/ending=0a/shelf=3/name=Atlas-9c1f.../part-....txt    one text, exactly
+    <set>/_index/files/                                       each file's name, size and keys
+
+Spark's text writer follows every row with a separator that can't be empty. So a text is written
+without its last byte, and that byte serves as the separator. This takes one write per distinct
+``ending``, of which UTF-8 allows 192, and each reads only its own texts. A ``shelf`` holds the
+files of one task, so no folder grows with the set.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import cache, partial
-from itertools import batched, chain, starmap
+import math
+import re
+from collections.abc import Callable, Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spikewatch.session import share_package, shuffle_partitions
-from spikewatch.sources.folders import child, qualified, touch
-from spikewatch.sources.tables import literal_table
+from spikewatch.sources import folders, releases
+from spikewatch.sources.folders import child
+from spikewatch.sources.scratch import scratch_folder
+from spikewatch.sources.tables import literal_table, no_rows, overwrite_folder
 
-# The entries of this many levels are dealt out among tasks; each then walks its own sub-folders.
-_DEALT_LEVELS = 2
-_ROWS_PER_BATCH = 512
-_ENTRIES = "path STRING, is_file BOOLEAN"
+FILES_PER_TASK = range(50, 10_000)
 
+_INDEX = "_index/files"
+_EMPTY = "none"
+_LABEL_LENGTH = 60
+_THREADS = 8
+_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+_FILES = "path STRING, content BINARY"
+_SHELVED = r"^(.*)/ending=[^/]*/shelf=[^/]*/name=([^/]*)/[^/]*$"
 
-def write_texts(files: DataFrame, folder: str) -> None:
-    """Write each ``text`` as UTF-8 to its ``path`` below ``folder``. Other files there stay.
+Progress = Callable[[int, int], None]
 
-    A retried task writes the same files again, so the job survives the loss of an executor.
-    """
-    folder = qualified(files.sparkSession, folder)
-    written = _flat_map(files.select("path", "text"), partial(_write, folder), "path STRING")
-    written.write.format("noop").mode("append").save()
-    touch(files.sparkSession, child(folder, "_SUCCESS"))
 
+class LooseFile(NamedTuple):
+    """A file outside any set: where it is, its path below the listed folder, and its bytes."""
+
+    location: str
+    path: str
+    size: int
+
+
+class Listing(NamedTuple):
+    """What a folder holds at any depth. The files of its ``sets`` aren't listed one by one."""
+
+    sets: list[str]
+    files: list[LooseFile]
 
-def read_files(
-    spark: SparkSession,
-    folder: str,
-    parse: Callable[[str, pa.NativeFile], Iterable[tuple]],
-    schema: str,
-) -> DataFrame:
-    """The rows that ``parse`` makes of each file, given its path below ``folder`` and its bytes.
 
-    Only Spark's commit markers and checksums are skipped. A missing folder, or one that Spark is
-    still writing to, fails the job.
+def write_text_sets(
+    files: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    also_replace: Collection[str] = (),
+    on_progress: Progress | None = None,
+) -> None:
+    """Replace sets of ``folder``, all or none, with one UTF-8 file per value of ``keys``.
+
+    Args:
+        files: The ``keys``, a ``set_name`` of letters, digits and hyphens, a ``label`` by which
+            people can tell the file, and its ``text``. A null text gives an empty file, and of
+            several texts for one file the greatest counts.
+        folder: Where the sets lie. Its other entries stay.
+        keys: The columns that identify a file. They are kept in the set's index.
+        also_replace: Sets that are replaced even if ``files`` has nothing for them.
+        on_progress: Called now and then with the number of files written, and that of all. If it
+            raises, the write stops and nothing changes.
+    """
+    spark = files.sparkSession
+    with releases.release(spark, folder) as draft:
+        work = child(draft, "_work")
+        staged = overwrite_folder(_named(files, keys), child(work, "texts"), ["ending"])
+        counts = dict(staged.groupBy("ending").count().collect())
+
+        def write(ending: str) -> int:
+            texts = staged.where(F.col("ending") == ending)
+            _write_ending(texts, ending, counts[ending], child(work, ending))
+            return counts[ending]
+
+        pool = ThreadPoolExecutor(_THREADS)
+        try:
+            for written in accumulate(pool.map(write, counts)):
+                if on_progress:
+                    on_progress(written, sum(counts.values()))
+        finally:
+            pool.shutdown(cancel_futures=True)
+        for ending in counts:
+            _move_to_sets(spark, child(work, ending), draft, f"ending={ending}")
+
+        index = staged.select("set_name", "name", "size", *keys).hint("rebalance", "set_name")
+        index.write.partitionBy("set_name").parquet(child(work, "index"))
+        for name in set(also_replace) - _move_to_sets(spark, child(work, "index"), draft, _INDEX):
+            index.drop("set_name").limit(0).write.parquet(child(draft, name, _INDEX))
+        folders.delete(spark, work)
+
+
+def list_folder(spark: SparkSession, folder: str) -> Listing:
+    """Find the sets and all other files below ``folder``, also those that Spark's readers skip.
+
+    Only commit markers, checksums, drafts and replaced sets are left out. A missing folder is an
+    error, and so is one that Spark is still writing to.
     """
-    folder, entries = qualified(spark, folder), literal_table(spark, [("", False)], _ENTRIES)
-    for level in range(_DEALT_LEVELS + 1):
-        entries = _flat_map(entries, partial(_list, folder, level == _DEALT_LEVELS), _ENTRIES)
-    return _flat_map(entries.where("is_file").select("path"), partial(_read, folder, parse), schema)
+    if not folders.exists(spark, location := releases.current(spark, folder)):
+        raise FileNotFoundError(f"there is no folder {folder}")
+    found = list(_walk(spark, location, ""))
+    sets = [entry for entry in found if isinstance(entry, str)]
+    return Listing(sets, [entry for entry in found if isinstance(entry, LooseFile)])
 
 
-def _flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Spread ``rows`` over the cluster, and call ``expand`` with the values of each."""
-    layout = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+def read_text_sets(spark: SparkSession, sets: Sequence[str], keys: str) -> DataFrame:
+    """The ``keys``, given as DDL, and the ``text`` of every file of the sets.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = (row.values() for batch in batches for row in batch.to_pylist())
-        for results in batched(chain.from_iterable(starmap(expand, values)), _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_struct_array(pa.array(results, layout))
+    A file that is in its set's index but gone fails the job, so a part never passes for all.
+    """
+    if not sets:
+        return no_rows(spark, f"{keys}, text STRING")
+    reader = spark.read.schema(f"name STRING, size BIGINT, {keys}")
+    index = reader.parquet(*(literally(child(folder, _INDEX)) for folder in sets))
+    in_set = F.regexp_extract("_metadata.file_path", f"^(.*)/{_INDEX}/[^/]*$", 1)
+    # Given the shelves, Spark has its executors list them.
+    patterns = (child(literally(folder), "ending=*", "shelf=*") for folder in sets)
+    shelves = [shelf for pattern in patterns for shelf in folders.matching(spark, pattern)]
+    texts = _contents(spark, shelves).select(
+        F.regexp_extract("path", _SHELVED, 1).alias("set_path"),
+        F.regexp_extract("path", _SHELVED, 2).alias("name"),
+        "content",
+    )
+    gone = F.raise_error(F.expr("concat('the file ', name, ' is missing from ', set_path)"))
+    text = F.coalesce(_decoded("content"), F.when(F.col("size") == 0, "").otherwise(gone))
+    joined = index.withColumn("set_path", in_set).join(texts, ["set_path", "name"], "left")
+    return joined.select(*index.columns[2:], text.alias("text"))
+
+
+def read_loose_files(spark: SparkSession, files: Sequence[LooseFile]) -> DataFrame:
+    """The ``path`` and whole ``text`` of each file. Bytes that aren't UTF-8 read as U+FFFD.
+
+    No reader of Spark opens a file with a hidden name, so those are copied to scratch space first.
+    """
+    if not files:
+        return no_rows(spark, "path STRING, text STRING")
+    hidden = [file.location for file in files if file.size and _is_hidden(file.path)]
+    scratch = scratch_folder(spark, "hidden-files") if hidden else None
+    copies = {location: child(scratch, str(number)) for number, location in enumerate(hidden)}
+    with ThreadPoolExecutor(_THREADS) as pool:
+        list(pool.map(lambda source: folders.copy(spark, source, copies[source]), copies))
+    sources = {file.path: copies.get(file.location, file.location) for file in files if file.size}
+    uris = {path: folders.as_uri(spark, source) for path, source in sources.items()}
+    pairs = ((file.path, uris.get(file.path)) for file in files)
+    listed = literal_table(spark, pairs, "path STRING, uri STRING")
+    texts = _contents(spark, list(sources.values())).toDF("uri", "content")
+    gone = F.raise_error(F.expr("concat('the file ', path, ' could not be read')"))
+    text = F.coalesce(_decoded("content"), F.when(F.isnull("uri"), "").otherwise(gone))
+    return listed.join(texts, "uri", "left").select("path", text.alias("text"))
+
+
+def literally(path: str) -> str:
+    """A pattern for Spark's readers that matches ``path`` and nothing else."""
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
+
+
+def _named(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each file a ``name`` that differs from all others on any storage, and its ``ending``."""
+    label = F.left(F.regexp_replace("label", "[^A-Za-z0-9]+", "-"), F.lit(_LABEL_LENGTH))
+    digest = F.left(F.sha2(F.to_json(F.struct(*keys)), 256), F.lit(32))
+    last_byte = "lower(hex(substring(binary(text), -1)))"
+    return (
+        files.groupBy("set_name", *keys)
+        .agg(F.expr("max(label) AS label"), F.expr("coalesce(max(text), '') AS text"))
+        .withColumn("name", F.concat_ws("-", label, digest))
+        .withColumn("size", F.expr("bigint(octet_length(text))"))
+        .withColumn("ending", F.expr(f"IF(size > 0, {last_byte}, '{_EMPTY}')"))
+    )
+
+
+def _write_ending(texts: DataFrame, ending: str, count: int, path: str) -> None:
+    # The work lies in opening files, so tasks are sized by files and not by bytes.
+    busy = min(texts.sparkSession.sparkContext.defaultParallelism, count // FILES_PER_TASK.start)
+    dealt = texts.repartition(max(busy, math.ceil(count / FILES_PER_TASK.stop)), "name")
+    but_last_byte = "IF(size > 0, string(substring(binary(text), 1, int(size) - 1)), NULL) AS text"
+    shelved = dealt.selectExpr("set_name", "spark_partition_id() AS shelf", "name", but_last_byte)
+    writer = shelved.write.partitionBy("set_name", "shelf", "name").option("compression", "none")
+    if ending == _EMPTY:
+        # The CSV writer leaves out a row that holds nothing but a null.
+        writer.option("extension", "txt").csv(path)
+    else:
+        writer.options(lineSep=chr(int(ending, 16)), encoding="ISO-8859-1").text(path)
+
+
+def _move_to_sets(spark: SparkSession, written: str, draft: str, target: str) -> set[str]:
+    """Make each partition of a write the entry ``target`` of its set, and return the sets."""
+    partitions = (name.partition("=") for name in folders.entry_names(spark, written))
+    names = {name for column, _, name in partitions if column == "set_name"}
+    for name in names:
+        folders.move(spark, child(written, f"set_name={name}"), child(draft, name, target))
+    return names
+
+
+def _walk(spark: SparkSession, location: str, prefix: str) -> Iterator[str | LooseFile]:
+    entries = {entry.name: entry for entry in folders.entries(spark, location)}
+    below = {name: entry.path for name, entry in entries.items() if entry.is_folder}
+    if "_temporary" in below:
+        raise OSError(f"the files in {location} are only partly written")
+    if _INDEX.partition("/")[0] in below and folders.exists(spark, child(location, _INDEX)):
+        yield location
+        return
+    if below.pop(releases.BOOKKEEPING, None):
+        below |= releases.waiting_entries(spark, location)
+    for name, entry in entries.items():
+        is_marker = name == "_SUCCESS" or (name.startswith(".") and name.endswith(".crc"))
+        if not (entry.is_folder or is_marker):
+            yield LooseFile(entry.path, prefix + name, entry.size)
+    for name, path in below.items():
+        yield from _walk(spark, path, f"{prefix}{name}/")
 
-    share_package(rows.sparkSession)
-    return rows.repartition(shuffle_partitions(rows.sparkSession), "path").mapInArrow(run, schema)
 
+def _is_hidden(path: str) -> bool:
+    name = path.rpartition("/")[2]
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
 
-def _write(folder: str, path: str, text: str) -> Iterator[tuple]:
-    system, root = _locate(folder)
-    system.create_dir(f"{root}{path}".rpartition("/")[0])
-    with system.open_output_stream(f"{root}{path}", compression=None) as file:
-        file.write(text.encode())
-    yield (path,)
 
+def _contents(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """The URI and the bytes of every file that isn't empty, at or below the ``locations``."""
+    if not locations:
+        return no_rows(spark, _FILES)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(list(map(literally, locations)))
+    return files.selectExpr("_metadata.file_path AS path", "content")
 
-def _list(folder: str, recursive: bool, path: str, is_file: bool) -> Iterator[tuple]:
-    if is_file:
-        yield path, True
-        return
-    system, root = _locate(folder)
-    for entry in system.get_file_info(fs.FileSelector(f"{root}{path}", recursive=recursive)):
-        name = entry.base_name
-        if name == "_temporary" and not entry.is_file:
-            raise OSError(f"the files in {folder} are only partly written")
-        if name != "_SUCCESS" and not (name.startswith(".") and name.endswith(".crc")):
-            yield entry.path.removeprefix(root), entry.is_file
-
-
-def _read(folder: str, parse: Callable[..., Iterable[tuple]], path: str) -> Iterator[tuple]:
-    system, root = _locate(folder)
-    with system.open_input_stream(f"{root}{path}", compression=None) as file:
-        yield from parse(path, file)
-
-
-@cache
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a qualified path, and the folder's path there, ending in a slash."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), f"{folder.removeprefix('file:')}/"
-    system, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    return system, f"{root.rstrip('/')}/"
+
+def _decoded(content: str) -> Column:
+    return F.make_valid_utf8(F.col(content).cast("string"))

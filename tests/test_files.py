@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import AnalysisException
 
 from spikewatch.jobs.ingest import ingest_csv
 from spikewatch.operators.briefings import extract_narratives
@@ -140,7 +140,7 @@ def test_plain_text_reports_hold_exactly_their_text_and_come_back_with_their_key
     reports = spark.createDataFrame(rows, schemas.TABLES["report_files"])
     for _ in range(2):
         report_files.export_report_texts(reports, output)
-    files = [path for path in Path(output).rglob("*.txt") if path.is_file()]
+    files = [path for path in Path(output).glob("2025-*/**/*.txt") if path.is_file()]
     assert sorted(path.read_bytes().decode() for path in files) == sorted(row[3] for row in rows)
     assert_same_rows(report_files.read_report_folder(spark, Path(output).as_uri()), reports)
 
@@ -157,5 +157,5 @@ def test_every_file_of_a_folder_is_a_report_even_if_empty_or_hidden(spark, tmp_p
 
 
 def test_a_missing_report_folder_is_an_error(spark, output):
-    with pytest.raises(PythonException, match="FileNotFoundError"):
+    with pytest.raises(FileNotFoundError):
         report_files.read_report_folder(spark, output).collect()
