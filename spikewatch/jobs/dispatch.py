@@ -1,27 +1,27 @@
-"""Working through a folder of saved reports from several runs."""
+"""Working through a folder of saved reports from several runs, all in one plan."""
 
 from __future__ import annotations
 
 import logging
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.jobs.outbox import queue_chat_alerts, queue_emails
-from spikewatch.operators.run_calendar import run_dates
+from spikewatch.jobs.outbox import store_emails
+from spikewatch.operators.briefings import extract_narratives
+from spikewatch.operators.chat import alert_payloads
+from spikewatch.operators.emails import html_reports
+from spikewatch.sources.csv_files import read_run_scores
 from spikewatch.sources.folders import child
 from spikewatch.sources.report_files import read_report_folder
+from spikewatch.sources.run_folders import write_runs
 from spikewatch.sources.scratch import scratch_tables
-from spikewatch.sources.tables import no_rows, write_table
 
 logger = logging.getLogger(__name__)
 
-_DISPATCHED = (
-    "run_date DATE, product STRING, file_path STRING, narrative STRING, spike_count BIGINT,"
-    " payload STRING, subject STRING, to_header STRING, html STRING"
-)
+_MESSAGE = ["run_date", "product"]
+_DISPATCHED = ("file_path", "narrative", "spike_count", "payload", "subject", "to_header", "html")
 
 
 def dispatch_reports(folder: str, scores: str, subscriptions: DataFrame, outbox: str) -> DataFrame:
@@ -29,7 +29,8 @@ def dispatch_reports(folder: str, scores: str, subscriptions: DataFrame, outbox:
 
     A product gets its messages if it has scores or a report of that run. Each run's messages
     replace its own earlier ones, and ``outbox/sources/<date>`` names the file behind each. Files
-    without a recorded product and run date are counted in an error message.
+    without a recorded product and run date are counted in an error message. The number of Spark
+    jobs is the same for any number of runs.
 
     Args:
         folder: Saved reports, in any layout that ``read_report_folder`` reads.
@@ -40,28 +41,38 @@ def dispatch_reports(folder: str, scores: str, subscriptions: DataFrame, outbox:
     Returns:
         Both messages of each run and product, whether or not its email has recipients.
     """
-    spark = subscriptions.sparkSession
+    spark, run_date = subscriptions.sparkSession, F.col("run_date")
     with scratch_tables(spark, "report-folder") as store:
-        found = store(read_report_folder(spark, folder))
-        if strays := found.where("product IS NULL OR run_date IS NULL").count():
-            logger.error("%d file(s) in %s name no product or no run date", strays, folder)
-        reports = found.where("product IS NOT NULL")
-        runs = [
-            _dispatch_run(reports, child(scores, day.isoformat()), subscriptions, outbox, day)
-            for day in run_dates(reports)
-        ]
-    return reduce(DataFrame.unionByName, runs, no_rows(spark, _DISPATCHED))
-
-
-def _dispatch_run(
-    reports: DataFrame, scores: str, subscriptions: DataFrame, outbox: str, day: date
-) -> DataFrame:
-    chats = queue_chat_alerts(scores, reports, outbox, day, unscored=True)
-    emails = queue_emails(scores, reports, subscriptions, outbox, day, unscored=True)
-    files = reports.where(F.col("run_date") == day).groupBy("product")
-    sources = files.agg(F.expr("max(file_path) AS file_path"))
+        latest = store(_latest_files(read_report_folder(spark, folder)))
+        dates, reports = _run_dates(latest, folder), latest.dropna(subset=_MESSAGE)
+
+        def queue(rows: DataFrame, box: str) -> DataFrame:
+            return write_runs(rows, child(outbox, box), dates)
+
+        quiet = reports.selectExpr(*_MESSAGE, "false AS is_spike")
+        saved = read_run_scores(spark, scores, dates).unionByName(quiet, allowMissingColumns=True)
+        chats = queue(alert_payloads(saved, reports, run_date, _MESSAGE), "chat")
+        pages = html_reports(saved, reports, run_date, _MESSAGE)
+        emails = store_emails(pages, subscriptions, queue)
+        sources = queue(reports.select(*_MESSAGE, "file_path"), "sources")
     return (
-        chats.join(emails.all().drop("spike_count", "narrative"), "product")
-        .join(write_table(sources, child(outbox, "sources", day.isoformat())), "product", "left")
-        .withColumn("run_date", F.lit(day))
+        chats.join(emails.all().drop("spike_count", "narrative"), _MESSAGE)
+        .join(sources, _MESSAGE, "left")
+        .select(*_MESSAGE, *_DISPATCHED)
     )
+
+
+def _latest_files(reports: DataFrame) -> DataFrame:
+    """Each run's and product's number of ``files``, and the briefing in the last of them."""
+    files = extract_narratives(reports).groupBy(*_MESSAGE).agg(
+        F.expr("count(*) AS files"), F.expr("max(struct(file_path, narrative)) AS last")
+    )
+    return files.select(*_MESSAGE, "files", "last.*")
+
+
+def _run_dates(latest: DataFrame, folder: str) -> list[date]:
+    run_date = F.expr("IF(product IS NULL, NULL, run_date)")
+    files = dict(latest.groupBy(run_date).sum("files").collect())
+    if strays := files.pop(None, 0):
+        logger.error("%d file(s) in %s name no product or no run date", strays, folder)
+    return sorted(files)

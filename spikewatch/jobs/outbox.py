@@ -6,7 +6,9 @@ Each run date has its own folder, so a rerun replaces its own messages and no ot
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from spikewatch.operators.chat import alert_payloads
 from spikewatch.operators.emails import address_reports, html_reports
 from spikewatch.sources.csv_files import read_scores_csv
 from spikewatch.sources.folders import child
+from spikewatch.sources.run_folders import run_folder
 from spikewatch.sources.scratch import cached
 from spikewatch.sources.tables import write_table
 
@@ -33,9 +36,7 @@ class Emails(NamedTuple):
         return self.queued.unionByName(self.errors.drop("error"))
 
 
-def queue_chat_alerts(
-    scores: str, reports: DataFrame, outbox: str, as_of: date, unscored: bool = False
-) -> DataFrame:
+def queue_chat_alerts(scores: str, reports: DataFrame, outbox: str, as_of: date) -> DataFrame:
     """Replace ``outbox/chat/<date>`` with one payload per product.
 
     Args:
@@ -43,45 +44,41 @@ def queue_chat_alerts(
         reports: Saved reports, as ``file_path``, ``product``, ``run_date`` and ``report_text``.
         outbox: The folder to queue in.
         as_of: The run date.
-        unscored: Whether products that have a report but no scores get a message too.
     """
-    saved_scores = _saved_scores(scores, reports, as_of, unscored)
+    saved_scores = read_scores_csv(reports.sparkSession, scores)
     payloads = alert_payloads(saved_scores, _narratives_in(reports, as_of), as_of)
-    return write_table(payloads, child(outbox, "chat", as_of.isoformat()))
+    return _queue(outbox, as_of, payloads, "chat")
 
 
 def queue_emails(
-    scores: str,
-    reports: DataFrame,
-    subscriptions: DataFrame,
-    outbox: str,
-    as_of: date,
-    unscored: bool = False,
+    scores: str, reports: DataFrame, subscriptions: DataFrame, outbox: str, as_of: date
 ) -> Emails:
     """Replace ``outbox/email/<date>`` with one addressed email per product.
 
     Products without recipients don't stop the others: their emails go to
     ``outbox/email_errors/<date>``. The arguments are those of :func:`queue_chat_alerts`.
     """
-    saved_scores = _saved_scores(scores, reports, as_of, unscored)
+    saved_scores = read_scores_csv(reports.sparkSession, scores)
     pages = html_reports(saved_scores, _narratives_in(reports, as_of), as_of)
-    error_folder = child(outbox, "email_errors", as_of.isoformat())
+    return store_emails(pages, subscriptions, partial(_queue, outbox, as_of))
+
+
+def store_emails(
+    pages: DataFrame, subscriptions: DataFrame, queue: Callable[[DataFrame, str], DataFrame]
+) -> Emails:
+    """Address the ``pages``, and have ``queue`` store them under the name of the box they go to."""
     with cached(address_reports(pages, subscriptions)) as emails:
         addressed = emails.where("has_recipients").drop("has_recipients")
         unaddressed = emails.where("NOT has_recipients").drop("has_recipients")
-        queued = write_table(addressed, child(outbox, "email", as_of.isoformat()))
-        errors = write_table(unaddressed.selectExpr("*", "'no_recipients' AS error"), error_folder)
+        queued = queue(addressed, "email")
+        errors = queue(unaddressed.selectExpr("*", "'no_recipients' AS error"), "email_errors")
     if held_back := errors.count():
-        logger.error("%d product(s) have no recipients; see %s", held_back, error_folder)
+        logger.error("%d product(s) have no recipients; see the outbox's email_errors", held_back)
     return Emails(queued, errors)
 
 
-def _saved_scores(folder: str, reports: DataFrame, as_of: date, unscored: bool) -> DataFrame:
-    scores = read_scores_csv(reports.sparkSession, folder)
-    if not unscored:
-        return scores
-    quiet = reports.where(f"run_date = DATE '{as_of}'").selectExpr("product", "false AS is_spike")
-    return scores.unionByName(quiet, allowMissingColumns=True)
+def _queue(outbox: str, as_of: date, messages: DataFrame, box: str) -> DataFrame:
+    return write_table(messages, run_folder(child(outbox, box), as_of))
 
 
 def _narratives_in(reports: DataFrame, as_of: date) -> DataFrame:

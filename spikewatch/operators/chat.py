@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.functions.months import as_date
 from spikewatch.functions.severity import GRADES
 from spikewatch.functions.text import fill
 from spikewatch.operators.briefings import with_narratives
@@ -15,6 +16,7 @@ from spikewatch.operators.triage import PER_PRODUCT, figures_as_text, spike_dige
 
 # The texts of an alert, in the order in which they appear.
 _TITLE = "Month-to-date spike alert for {day}"
+_DAY = "Day {day} of the month"
 _SPIKE_LIST = "*{spike_count} spike(s) detected this month:*\n{lines}"
 _SPIKE = (
     "{emoji} *{product} / {issue_type}*: {current_count} issues in the first {window_days} days,"
@@ -26,23 +28,26 @@ _LEGEND = " · ".join(f"{tier.emoji} z ≥ {tier.from_z}" for tier in GRADES)
 
 
 def alert_payloads(
-    scores: DataFrame, narratives: DataFrame, as_of: date, by: Sequence[str] = PER_PRODUCT
+    scores: DataFrame, narratives: DataFrame, as_of: date | Column, by: Sequence[str] = PER_PRODUCT
 ) -> DataFrame:
-    """Each group's ``payload``: title, day, spike list, briefing and severity legend."""
+    """Each group's ``payload``: title, day, spike list, briefing and severity legend.
+
+    For the alerts of several runs at once, group by their date, and pass that column as ``as_of``.
+    """
     digest = spike_digest(with_severity(scores), fill(_SPIKE, **figures_as_text()), by)
     spike_list = fill(_SPIKE_LIST, lines=F.array_join("spike_lines", "\n"))
-    title = fill(_TITLE, day=F.expr(f"date_format(DATE '{as_of}', 'MMMM dd, yyyy')"))
+    title = fill(_TITLE, day=F.date_format(as_date(as_of), "MMMM dd, yyyy"))
     divider = _block("divider")
     blocks = F.concat_ws(
         ",",
         _block("header", text=_text("plain_text", title)),
-        _context(f"Day {as_of.day} of the month"),
+        _context(fill(_DAY, day=F.dayofmonth(as_date(as_of)))),
         divider,
         _section(F.when(F.expr("spike_count > 0"), spike_list).otherwise(_ALL_CLEAR)),
         divider,
         _section(fill(_BRIEFING)),
         divider,
-        _context(_LEGEND),
+        _context(F.lit(_LEGEND)),
     )
     payload = F.concat(F.lit('{"blocks":['), blocks, F.lit("]}"))
     return with_narratives(digest, narratives, by).select(
@@ -63,5 +68,5 @@ def _section(text: Column) -> Column:
     return _block("section", text=_text("mrkdwn", text))
 
 
-def _context(text: str) -> Column:
-    return _block("context", elements=F.array(_text("mrkdwn", F.lit(text))))
+def _context(text: Column) -> Column:
+    return _block("context", elements=F.array(_text("mrkdwn", text)))

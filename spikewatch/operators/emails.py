@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spikewatch.functions.months import as_date
 from spikewatch.functions.severity import ALL_CLEAR_COLOR
 from spikewatch.functions.text import escape_html, fill, plain_decimal, strip
 from spikewatch.operators import triage
@@ -71,10 +72,13 @@ def html_spike_rows(scores: DataFrame, by: Sequence[str] = PER_PRODUCT) -> DataF
 
 
 def html_reports(
-    scores: DataFrame, narratives: DataFrame, as_of: date, by: Sequence[str] = PER_PRODUCT
+    scores: DataFrame, narratives: DataFrame, as_of: date | Column, by: Sequence[str] = PER_PRODUCT
 ) -> DataFrame:
-    """Each group's email ``subject`` and ``html``: month, banner, briefing, spike table, date."""
-    run_date = F.expr(f"DATE '{as_of}'")
+    """Each group's email ``subject`` and ``html``: month, banner, briefing, spike table, date.
+
+    For the emails of several runs at once, group by their date, and pass that column as ``as_of``.
+    """
+    run_date = as_date(as_of)
     digest = triage.spike_digest(triage.with_severity(scores), _spike_row(_cells()), by)
     rows = F.when(F.expr("spike_count > 0"), F.array_join("spike_lines", ""))
     page = fill(
@@ -83,7 +87,7 @@ def html_reports(
         paragraphs=_as_html(_paragraphs("narrative")),
         headings=F.lit("".join(f"<th>{heading}</th>" for heading in HEADINGS)),
         rows=rows.otherwise(_ALL_CLEAR_ROW),
-        as_of=F.lit(as_of.isoformat()),
+        as_of=run_date.cast("string"),
     )
     return (
         with_narratives(digest, narratives, by)
