@@ -1,43 +1,127 @@
 """Rebuilding and checking the warehouse.
 
-The library's own jobs read the stored tables whole. Where other readers want recent data only, pass
-``partition_by=["issue_year"]``: years are few enough to be written without another shuffle.
+A rebuild writes beside the stored tables and swaps only what is complete, so a failure leaves the
+last good ones in place. While a table is written, its rows and nulls are counted into its notes.
+
+The monthly facts are bucketed by series, so scores, history statistics and their join with the
+facts all run without shuffling them. Where other readers want recent data only, pass
+``partition_by=["issue_year"]`` instead: years are few enough to be written without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spikewatch.operators import warehouse as layers
-from spikewatch.operators.quality import Checks, quality_report
-from spikewatch.settings import SERIES
-from spikewatch.sources import schemas
-from spikewatch.sources.csv_files import read_scores_csv
-from spikewatch.sources.folders import child
-from spikewatch.sources.tables import publish_view, replace_table, write_table
+from spikewatch.operators.monitor import mtd_analysis_of_facts
+from spikewatch.operators.quality import Checks, NullCounter, quality_report
+from spikewatch.session import shuffle_partitions
+from spikewatch.settings import SERIES, STANDARD, STANDARD_WINDOWS, MonitorSettings
+from spikewatch.sources import schemas, tables
+from spikewatch.sources.bucketed import read_bucketed, write_bucketed
+from spikewatch.sources.csv_files import read_scores_csv, write_csv
+from spikewatch.sources.folders import child, mark_complete
+from spikewatch.sources.releases import release
+
+logger = logging.getLogger(__name__)
 
 STAGING_VIEW = "staged_daily_issues"
+FACTS = "monthly_facts"
+SCORES = "current_scores"
+INSIGHTS = "insights"
+
+NOT_NULL = {
+    "staging": schemas.DAILY_COLUMNS,
+    "monthly": ("total_issues", *SERIES),
+    "insights": SERIES,
+}
+
+# How many staged rows behind a row of the facts lack each column.
+_STAGED_NULLS = {
+    "issue_date": "IF(issue_year IS NULL, source_rows, 0)",
+    "product": "IF(product IS NULL, source_rows, 0)",
+    "issue_type": "IF(issue_type IS NULL, source_rows, 0)",
+    "issue_count": "source_rows - counted_rows",
+}
 
 
 class Warehouse(NamedTuple):
-    """The three built layers."""
+    """The three layers, and the ``nulls`` of their checked columns if they were just counted."""
 
     staging: DataFrame
     monthly: DataFrame
     insights: DataFrame
+    nulls: Mapping[str, Mapping[str, int]] | None = None
 
 
 class FailedChecks(Exception):
     """At least one data-quality check found failures."""
 
 
+class FailedRebuild(Exception):
+    """A rebuild stopped at ``layer`` and changed nothing. ``__cause__`` says why."""
+
+    def __init__(self, layer: str, cause: Exception) -> None:
+        super().__init__(f"the rebuild stopped at {layer}, and the last good tables stay: {cause}")
+        self.layer = layer
+
+
 def publish_staging(daily: DataFrame) -> DataFrame:
     """Publish the staging layer as the view :data:`STAGING_VIEW`."""
-    return publish_view(layers.stage_daily(daily), STAGING_VIEW)
+    return tables.publish_view(layers.stage_daily(daily), STAGING_VIEW)
+
+
+def build_warehouse(
+    daily: DataFrame,
+    scores: str | None,
+    warehouse: str,
+    as_of: date,
+    partition_by: Sequence[str] = (),
+    accepted: Mapping[str, DataFrame] | None = None,
+    settings: MonitorSettings = STANDARD,
+) -> Warehouse:
+    """Rebuild all layers from one scan of the daily counts, and swap both tables in together.
+
+    Args:
+        daily: The daily counts.
+        scores: The folder of the monitor's score CSV. Without one, the new facts are scored, and
+            the CSV is kept in ``warehouse/current_scores``.
+        warehouse: The folder of the tables.
+        as_of: The run date.
+        partition_by: Columns to partition both tables by.
+        accepted: The allowed values of each key. With them, all checks must pass before the swap.
+        settings: The monitor's settings, if it has to run.
+
+    Raises:
+        FailedRebuild: A layer or a check failed. Later layers weren't tried.
+    """
+    spark = daily.sparkSession
+    with release(spark, warehouse) as draft:
+        with _layer("staging"):
+            staging = publish_staging(daily)
+        with _layer(FACTS):
+            windows = () if scores else settings.active_windows(as_of)
+            nulls = _write_facts(staging, draft, partition_by, windows)
+        if not scores:
+            with _layer(SCORES):
+                scores, facts = child(draft, SCORES), stored_monthly_facts(spark, draft, windows)
+                write_csv(mtd_analysis_of_facts(facts, as_of, settings), scores)
+        with _layer(INSIGHTS):
+            monthly = stored_monthly_facts(spark, draft)
+            nulls |= _write_insights(monthly, scores, draft, as_of, partition_by)
+        if accepted is not None:
+            with _layer("checks"):
+                drafted = Warehouse(staging, monthly, stored_insights(spark, draft), nulls)
+                require_passed(check_warehouse(drafted, accepted))
+    monthly = stored_monthly_facts(spark, warehouse)
+    return Warehouse(staging, monthly, stored_insights(spark, warehouse), nulls)
 
 
 def rebuild_monthly_facts(
@@ -46,57 +130,65 @@ def rebuild_monthly_facts(
     partition_by: Sequence[str] = (),
     windows: Sequence[int] = (),
 ) -> DataFrame:
-    """Replace ``warehouse/monthly_facts``. It also stores buckets for any further ``windows``."""
-    facts = layers.monthly_facts(staging, windows=windows)
-    replace_table(facts, child(warehouse, "monthly_facts"), partition_by)
+    """Replace ``warehouse/monthly_facts`` alone, with sums for any further ``windows``."""
+    with release(staging.sparkSession, warehouse) as draft:
+        _write_facts(staging, draft, partition_by, windows)
     return stored_monthly_facts(staging.sparkSession, warehouse)
 
 
 def rebuild_insights(
     monthly: DataFrame, scores: str, warehouse: str, as_of: date, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace ``warehouse/insights``, using the score CSV in the folder ``scores``."""
-    insights = layers.insights(monthly, read_scores_csv(monthly.sparkSession, scores), as_of)
-    return write_table(insights, child(warehouse, "insights"), partition_by)
-
-
-def build_warehouse(
-    daily: DataFrame, scores: str, warehouse: str, as_of: date, partition_by: Sequence[str] = ()
-) -> Warehouse:
-    """Rebuild all layers from the daily counts and the score CSV in the folder ``scores``."""
-    staging = publish_staging(daily)
-    monthly = rebuild_monthly_facts(staging, warehouse, partition_by)
-    insights = rebuild_insights(monthly, scores, warehouse, as_of, partition_by)
-    return Warehouse(staging, monthly, insights)
+    """Replace ``warehouse/insights`` alone, using the score CSV in the folder ``scores``."""
+    with release(monthly.sparkSession, warehouse) as draft:
+        _write_insights(monthly, scores, draft, as_of, partition_by)
+    return stored_insights(monthly.sparkSession, warehouse)
 
 
 def stored_monthly_facts(
     spark: SparkSession, warehouse: str, windows: Sequence[int] = ()
 ) -> DataFrame:
-    """The monthly facts as their last rebuild left them, with those ``windows`` that it stored."""
-    path = child(warehouse, "monthly_facts")
-    facts = spark.read.schema(schemas.MONTHLY_FACTS).parquet(path)
-    further = set(map(layers.bucket_column, windows)) - set(facts.columns)
-    if not further or facts.isEmpty():
-        return facts
-    stored = [f"{name} BIGINT" for name in spark.read.parquet(path).columns if name in further]
-    return spark.read.schema(", ".join([schemas.MONTHLY_FACTS, *stored])).parquet(path)
+    """The monthly facts of the last good rebuild, with those ``windows`` that it stored."""
+    path = tables.complete_table(spark, child(warehouse, FACTS))
+    notes = tables.read_notes(spark, path)
+    further = (days for days in notes.get("windows", ()) if days in windows)
+    columns = [schemas.MONTHLY_FACTS, *(f"{layers.bucket_column(days)} BIGINT" for days in further)]
+    if notes.get("buckets"):
+        return read_bucketed(spark, path, ", ".join(columns), SERIES, notes["buckets"])
+    return spark.read.schema(", ".join(columns)).parquet(path)
+
+
+def stored_insights(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The insights of the last good rebuild."""
+    return tables.open_table(spark, child(warehouse, INSIGHTS), schemas.INSIGHTS)
+
+
+def served_as_of(spark: SparkSession, warehouse: str) -> date:
+    """The run date of the last good rebuild."""
+    return date.fromisoformat(tables.read_notes(spark, child(warehouse, INSIGHTS))["as_of"])
 
 
 def open_warehouse(daily: DataFrame, warehouse: str) -> Warehouse:
-    """The layers as an earlier build left them."""
+    """The layers as the last good rebuild left them. A table never built in full is an error."""
     spark = daily.sparkSession
-    insights = spark.read.schema(schemas.INSIGHTS).parquet(child(warehouse, "insights"))
-    return Warehouse(publish_staging(daily), stored_monthly_facts(spark, warehouse), insights)
+    monthly, insights = stored_monthly_facts(spark, warehouse), stored_insights(spark, warehouse)
+    return Warehouse(publish_staging(daily), monthly, insights)
 
 
 def check_warehouse(built: Warehouse, accepted: Mapping[str, DataFrame]) -> DataFrame:
-    """Run every declared column check; ``accepted`` lists the allowed values of each key."""
+    """Run every declared column check; ``accepted`` lists the allowed values of each key.
+
+    A warehouse that was just built has had its nulls counted, and its facts hold the same keys as
+    its staged rows. So nothing is read again but those keys. One that was opened is read in full.
+    """
+    nulls = built.nulls or {}
+    staged = built.monthly if nulls else built.staging
+    rows = {"staging": staged, "monthly": built.monthly, "insights": built.insights}
+    lists = {"staging": accepted}
     return quality_report(
         {
-            "staging": (built.staging, Checks(schemas.DAILY_COLUMNS, accepted)),
-            "monthly": (built.monthly, Checks(("total_issues", *SERIES))),
-            "insights": (built.insights, Checks(SERIES)),
+            model: (rows[model], Checks(columns, lists.get(model, {}), nulls.get(model, {})))
+            for model, columns in NOT_NULL.items()
         }
     )
 
@@ -110,3 +202,46 @@ def require_passed(report: DataFrame) -> None:
             for row in failed
         )
         raise FailedChecks("\n".join(sorted(lines)))
+
+
+@contextmanager
+def _layer(name: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception as cause:
+        raise FailedRebuild(name, cause) from cause
+    logger.info("%s drafted", name)
+
+
+def _write_facts(
+    staging: DataFrame, draft: str, partition_by: Sequence[str], windows: Sequence[int]
+) -> dict[str, dict[str, int]]:
+    spark, path = staging.sparkSession, child(draft, FACTS)
+    behind = [F.expr("count(*) AS source_rows"), F.expr("count(issue_count) AS counted_rows")]
+    facts = layers.monthly_facts(staging, extra=behind, windows=windows)
+    buckets = None if partition_by else shuffle_partitions(spark)
+    if buckets:
+        facts = facts.repartition(buckets, *SERIES)
+    staged, monthly = NullCounter(_STAGED_NULLS), NullCounter.of(NOT_NULL["monthly"])
+    facts = monthly.watch(staged.watch(facts)).drop("source_rows", "counted_rows")
+    if buckets:
+        write_bucketed(facts, path, SERIES, buckets)
+        mark_complete(spark, path)
+    else:
+        tables.write_new_table(facts, path, partition_by)
+    further = sorted(set(windows) - set(STANDARD_WINDOWS))
+    tables.write_notes(
+        spark, path, rows=monthly.rows, nulls=monthly.nulls, buckets=buckets, windows=further
+    )
+    return {"staging": staged.nulls, "monthly": monthly.nulls}
+
+
+def _write_insights(
+    monthly: DataFrame, scores: str, draft: str, as_of: date, partition_by: Sequence[str]
+) -> dict[str, dict[str, int]]:
+    spark, path = monthly.sparkSession, child(draft, INSIGHTS)
+    insights = layers.insights(monthly, read_scores_csv(spark, scores), as_of)
+    counter = NullCounter.of(NOT_NULL["insights"])
+    tables.write_new_table(counter.watch(insights), path, partition_by)
+    tables.write_notes(spark, path, as_of=as_of.isoformat(), rows=counter.rows, nulls=counter.nulls)
+    return {"insights": counter.nulls}

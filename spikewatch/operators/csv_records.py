@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spikewatch.sources.schemas import DAILY_COLUMNS, DAILY_CSV_HEADER
 
 OK = "ok"
+REJECTED = "a CSV line was rejected"
 
 # One RFC 4180 field. Possessive quantifiers keep the match linear on long, broken lines.
 _FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
@@ -60,6 +61,12 @@ def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records.where(is_ok), records.where(~is_ok).drop(*DAILY_COLUMNS)
 
 
+def require_readable(records: DataFrame) -> DataFrame:
+    """The daily rows of all records. Any action fails at the first rejected line, and names it."""
+    message = f"concat('{REJECTED} (', status, '): ', left(csv_line, 200))"
+    return records.where(f"assert_true(status = '{OK}', {message}) IS NULL").select(*DAILY_COLUMNS)
+
+
 def file_receipts(records: DataFrame) -> DataFrame:
     """How many lines of each file got each status, with their total count and date range."""
     return records.groupBy("file_name", "status").agg(

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from spikewatch.functions.keys import all_known
-from spikewatch.functions.months import in_period
 from spikewatch.operators.joins import lookup_join
+from spikewatch.operators.periods import filter_period
 from spikewatch.settings import SERIES
 from spikewatch.sources.scratch import materialize
+from spikewatch.sources.tables import literal_table
+
+_TALLY = "model STRING, column_name STRING, check_name STRING, failures BIGINT"
 
 
 @dataclass(frozen=True)
@@ -26,10 +29,12 @@ class Checks:
         not_null: Columns that must be filled.
         accepted_values: For each column, a table that lists each allowed value once, under the
             column's name.
+        known_nulls: The nulls that a :class:`NullCounter` has found. Such columns aren't read.
     """
 
     not_null: Sequence[str] = ()
     accepted_values: Mapping[str, DataFrame] = field(default_factory=dict)
+    known_nulls: Mapping[str, int] = field(default_factory=dict)
 
     def listed(self) -> list[tuple[str, str]]:
         """Each check as its column and its name."""
@@ -37,6 +42,39 @@ class Checks:
         return [(column, check) for check, columns in kinds.items() for column in columns]
 
 
+class NullCounter:
+    """Counts rows and nulls while a frame is being written, so checking them costs no second read.
+
+    Watch a frame after its last shuffle. Spark counts a task of a job's last stage once, whereas
+    one of an earlier stage counts again if it is repeated after the loss of an executor.
+    """
+
+    def __init__(self, per_row: Mapping[str, str]) -> None:
+        """``per_row`` has, for each column, SQL for the number of nulls that a row stands for."""
+        self._per_row, self._observation = per_row, Observation()
+
+    @classmethod
+    def of(cls, columns: Sequence[str]) -> NullCounter:
+        """A counter of the nulls in the watched frame's own ``columns``."""
+        return cls({column: f"int(`{column}` IS NULL)" for column in columns})
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows. The first action on them fills the counter."""
+        sums = (F.expr(f"coalesce(sum({nulls}), 0)") for nulls in self._per_row.values())
+        metrics = F.expr("count(*) AS rows"), F.array(*sums).alias("nulls")
+        return rows.observe(self._observation, *metrics)
+
+    @property
+    def rows(self) -> int:
+        """The number of rows. This waits until the action has ended."""
+        return self._observation.get["rows"]
+
+    @property
+    def nulls(self) -> dict[str, int]:
+        """The nulls of each column. This waits until the action has ended."""
+        return dict(zip(self._per_row, self._observation.get["nulls"]))
+
+
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every checked column that is null in it, named in ``column_name``."""
     failed = _names_where({column: F.isnull(column) for column in columns})
@@ -55,9 +93,16 @@ def quality_report(models: Mapping[str, tuple[DataFrame, Checks]]) -> DataFrame:
     """One row per model and check, with its ``failures`` and whether it ``passed``.
 
     A not-null check counts rows, and an accepted-values check distinct values. Each model is
-    scanned once, for all its checks together.
+    scanned once for all its checks together, and not at all if their results are known.
     """
-    parts = [_tally(model, *checked) for model, checked in models.items() if checked[1].listed()]
+    parts = []
+    for model, (rows, checks) in models.items():
+        nulls = checks.known_nulls
+        known = [(model, n, "not_null", nulls[n]) for n in checks.not_null if n in nulls]
+        parts.append(literal_table(rows.sparkSession, known, _TALLY))
+        unknown = replace(checks, not_null=[name for name in checks.not_null if name not in nulls])
+        if unknown.listed():
+            parts.append(_tally(model, rows, unknown))
     return reduce(DataFrame.unionByName, parts).withColumn("passed", F.expr("failures = 0"))
 
 
@@ -106,7 +151,7 @@ def feed_gaps(daily: DataFrame, first: date, last: date, min_days: int = 7) -> D
     if min_days < 1:
         raise ValueError(f"min_days must be at least 1: {min_days}")
     blocks = (
-        daily.where(in_period("issue_date", first, last))
+        filter_period(daily, first, last)
         .where("product IS NOT NULL")
         .groupBy("product", F.expr(f"datediff(issue_date, DATE '{first}') DIV {min_days} AS block"))
         .agg(F.expr("min(issue_date) AS first_sent"), F.expr("max(issue_date) AS last_sent"))

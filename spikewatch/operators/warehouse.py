@@ -154,6 +154,7 @@ def insights(
     """Enrich the monthly facts with each series' history and the current month's scores.
 
     Both joins are on the series, which has one fact row per month, so they share one even shuffle.
+    Facts that are bucketed by series need none.
     """
     with_history = join_history(monthly, history_stats(monthly, as_of, keys, history_months), keys)
     return join_current_scores(with_history, scores, as_of, keys).select(
@@ -169,6 +170,18 @@ def insights(
     )
 
 
+def product_totals(monthly: DataFrame, insight_rows: DataFrame) -> DataFrame:
+    """What both tables hold of each product, null included: rows, issues and flagged rows."""
+    facts = monthly.selectExpr("product", "true AS is_fact", "total_issues")
+    flags = insight_rows.selectExpr("product", "false AS is_fact", "is_current_spike")
+    return facts.unionByName(flags, allowMissingColumns=True).groupBy("product").agg(
+        F.expr("count_if(is_fact) AS monthly_rows"),
+        F.expr("count_if(NOT is_fact) AS insight_rows"),
+        F.expr("coalesce(sum(total_issues), 0) AS total_issues"),
+        F.expr("count_if(is_current_spike) AS spike_rows"),
+    )
+
+
 def order_insights(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Put a ``row_no`` for paging in front: newest month first, then by series, nulls last."""
     order = [*map(F.desc_nulls_last, MONTH), *map(F.asc_nulls_last, keys)]

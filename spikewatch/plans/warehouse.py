@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.jobs import incremental, warehouse
-from spikewatch.jobs.monitor import run_monitor_on_facts, scores_folder
 from spikewatch.operators import warehouse as layers
+from spikewatch.operators.csv_records import REJECTED, parse_records, require_readable
 from spikewatch.operators.monitor import mtd_analysis_of_facts
 from spikewatch.plans.defaults import AS_OF
 from spikewatch.settings import STANDARD, MonitorSettings
-from spikewatch.sources.scratch import scratch_folder
-from spikewatch.sources.tables import read_accepted_values, read_daily
+from spikewatch.sources.scratch import materialize, scratch_folder
+from spikewatch.sources.tables import read_accepted_values, read_daily, read_table
+
+logger = logging.getLogger(__name__)
 
 
 def staged_daily_issues(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,11 +72,47 @@ def dashboard_insights(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) ->
     return layers.order_insights(rows)
 
 
+def warehouse_recovery(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Rebuild one warehouse on three Mondays, and say what it serves of each product after each.
+
+    Every rebuild takes the rows loaded by its day. The second also takes the whole raw CSV feed,
+    and fails if any line of it is unreadable; the tables of the first then stay until the third.
+    """
+    folder, served = scratch_folder(spark, "warehouse"), []
+    feed = require_readable(parse_records(read_table(spark, sf_dir, "issue_csv_lines")))
+    for weeks_back in (2, 1, 0):
+        day = as_of - timedelta(weeks=weeks_back)
+        in_time = f"loaded_at < TIMESTAMP_NTZ '{day + timedelta(1)}'"
+        loaded = read_daily(spark, sf_dir).where(in_time)
+        daily = loaded.select(feed.columns).union(feed) if weeks_back == 1 else loaded
+        status = _attempt(daily, folder, day)
+        totals = layers.product_totals(
+            warehouse.stored_monthly_facts(spark, folder), warehouse.stored_insights(spark, folder)
+        )
+        described = totals.selectExpr(
+            f"DATE '{day}' AS run_date",
+            "product",
+            f"'{status}' AS status",
+            f"DATE '{warehouse.served_as_of(spark, folder)}' AS served_as_of",
+            "* EXCEPT (product)",
+        )
+        served.append(materialize(described, "served"))
+    return reduce(DataFrame.union, served)
+
+
+def _attempt(daily: DataFrame, folder: str, day: date) -> str:
+    """Rebuild, and return the status. Any failure but a rejected line is passed on."""
+    try:
+        warehouse.build_warehouse(daily, None, folder, day)
+    except warehouse.FailedRebuild as failure:
+        if REJECTED not in str(failure):
+            raise
+        logger.error("%s: %s", day, failure)
+        return "failed"
+    return "built"
+
+
 def _build(spark: SparkSession, sf_dir: str, as_of: date) -> warehouse.Warehouse:
     """Build the layers. No scores are saved yet, so the monitor runs on the facts in between."""
-    daily, output = read_daily(spark, sf_dir), scratch_folder(spark, "warehouse")
-    staging = warehouse.publish_staging(daily)
-    monthly = warehouse.rebuild_monthly_facts(staging, output)
-    run_monitor_on_facts(monthly, daily, output, as_of)
-    insights = warehouse.rebuild_insights(monthly, scores_folder(output, as_of), output, as_of)
-    return warehouse.Warehouse(staging, monthly, insights)
+    folder = scratch_folder(spark, "warehouse")
+    return warehouse.build_warehouse(read_daily(spark, sf_dir), None, folder, as_of)

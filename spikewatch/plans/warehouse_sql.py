@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of :mod:`spikewatch.plans.warehouse`."""
 
+from spikewatch.plans.ingestion_sql import PARSED_LINES
 from spikewatch.plans.monitoring_sql import MTD_SPIKE_MONITOR
 
 STAGED_DAILY_ISSUES = """
@@ -79,3 +80,37 @@ SELECT *, failures = 0 AS passed FROM (
     UNION ALL
     SELECT 'staging', 'issue_type', 'accepted_values', count(DISTINCT issue_type)
     FROM daily_issues ANTI JOIN issue_types USING (issue_type))"""
+
+
+def _rebuilt(day: int, feed: str = "") -> str:
+    """What a rebuild on a day of July 2025 stores of each product."""
+    scores = f"FROM ({MTD_SPIKE_MONITOR}) WHERE window_days <= {day}"
+    stored = f"""
+    SELECT DATE '2025-07-{day}' AS served_as_of, f.*, i.* EXCLUDE (product)
+    FROM (SELECT product, count(*) AS monthly_rows,
+                 coalesce(sum(total_issues), 0)::BIGINT AS total_issues
+          FROM ({MONTHLY_FACTS}) GROUP BY product) f
+    JOIN (SELECT product, count(*) AS insight_rows, count(*) FILTER (is_current_spike) AS spike_rows
+          FROM ({_insights(SERIES_HISTORY_STATS, scores)}) GROUP BY product) i
+        ON f.product IS NOT DISTINCT FROM i.product"""
+    return f"""(
+    WITH taken AS (
+        SELECT issue_date, product, issue_type, issue_count, loaded_at FROM daily_issues
+        WHERE loaded_at::DATE <= '2025-07-{day}' {feed})
+    {stored.replace("daily_issues", "taken")})"""
+
+
+_FEED = "UNION ALL SELECT issue_date, product, issue_type, issue_count, received_at FROM feed"
+
+WAREHOUSE_RECOVERY = f"""
+WITH feed AS {PARSED_LINES},
+attempts AS (
+    SELECT run_date,
+           IF(run_date = '2025-07-21' AND EXISTS (FROM feed WHERE status != 'ok'),
+              'failed', 'built') AS status
+    FROM (SELECT unnest(['2025-07-14', '2025-07-21', '2025-07-28'])::DATE AS run_date))
+SELECT run_date, product, status, served_as_of, monthly_rows, insight_rows, total_issues, spike_rows
+FROM (SELECT *, max(run_date) FILTER (status = 'built') OVER (ORDER BY run_date) AS served_as_of
+      FROM attempts)
+JOIN ({_rebuilt(14)} UNION ALL {_rebuilt(21, _FEED)} UNION ALL {_rebuilt(28)})
+    USING (served_as_of)"""
