@@ -1,16 +1,21 @@
-"""Loading raw CSV files of daily counts."""
+"""Loading raw CSV files of daily counts, and mending the names in daily counts."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.operators.csv_records import parse_records, split_records
+from spikewatch.operators.daily import distinct_series
+from spikewatch.operators.name_repair import mend_names, name_repairs
 from spikewatch.sources.csv_files import read_csv_lines
+from spikewatch.sources.daily_table import SERIES_FOLDER, read_daily_table, write_daily_table
 from spikewatch.sources.folders import child
+from spikewatch.sources.releases import release
 from spikewatch.sources.scratch import cached
-from spikewatch.sources.tables import write_table
+from spikewatch.sources.tables import read_like, write_new_table
 
 
 class Ingested(NamedTuple):
@@ -20,19 +25,48 @@ class Ingested(NamedTuple):
     quarantine: DataFrame
 
 
-def ingest_csv(spark: SparkSession, csv_folder: str, output: str) -> Ingested:
+def ingest_csv(
+    spark: SparkSession, csv_folder: str, output: str, inventory: bool = False
+) -> Ingested:
     """Load every CSV file below ``csv_folder`` with :func:`ingest_lines`."""
-    return ingest_lines(read_csv_lines(spark, csv_folder), output)
+    return ingest_lines(read_csv_lines(spark, csv_folder), output, inventory)
 
 
-def ingest_lines(lines: DataFrame, output: str) -> Ingested:
+def ingest_lines(lines: DataFrame, output: str, inventory: bool = False) -> Ingested:
     """Replace ``output/daily`` with the readable lines and ``output/quarantine`` with the rest.
 
-    Both keep the raw ``csv_line``, so that any stored value can be traced to what was sent.
+    Both keep the raw ``csv_line``, so that any stored value can be traced to what was sent, and
+    both change or neither does. The first is a daily table by month. With ``inventory`` it also
+    lists its series, which lets the monitor skip the months before its baseline.
     """
-    with cached(parse_records(lines)) as records:
+    spark = lines.sparkSession
+    with cached(parse_records(lines)) as records, release(spark, output) as draft:
         accepted, rejected = split_records(records)
-        return Ingested(
-            write_table(accepted, child(output, "daily")),
-            write_table(rejected, child(output, "quarantine")),
-        )
+        _store_daily(accepted, child(draft, "daily"), inventory)
+        write_new_table(rejected, child(draft, "quarantine"))
+    daily = read_daily_table(spark, child(output, "daily"))
+    return Ingested(daily, read_like(rejected, child(output, "quarantine")))
+
+
+def repair_names(
+    daily: DataFrame, accepted: Mapping[str, DataFrame], output: str, inventory: bool = False
+) -> DataFrame:
+    """Replace the daily table ``output/mended_daily`` with all rows, their misspelt names mended.
+
+    ``output/name_repairs`` says what became of each unlisted name. ``daily`` may read the very
+    table that is replaced, since that stays as it is until the new one is complete.
+    """
+    spark = daily.sparkSession
+    with release(spark, output) as draft:
+        repairs, path = name_repairs(daily, accepted), child(draft, "name_repairs")
+        write_new_table(repairs, path)
+        mended = mend_names(daily, read_like(repairs, path), list(accepted))
+        _store_daily(mended, child(draft, "mended_daily"), inventory)
+    return read_daily_table(spark, child(output, "mended_daily"))
+
+
+def _store_daily(daily: DataFrame, path: str, inventory: bool) -> None:
+    write_daily_table(daily, path)
+    if inventory:
+        series = distinct_series(read_daily_table(daily.sparkSession, path))
+        write_new_table(series, child(path, SERIES_FOLDER))

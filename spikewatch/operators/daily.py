@@ -8,7 +8,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikewatch.functions.months import in_period, month_index, month_start, trailing_months
+from spikewatch.functions.months import month_index, month_start, trailing_months
+from spikewatch.operators.periods import filter_period
 from spikewatch.operators.scoring import sum_column, window_sums
 from spikewatch.settings import SERIES
 from spikewatch.sources.schemas import DAILY_COLUMNS
@@ -36,13 +37,23 @@ def filter_mtd_window(daily: DataFrame, month: date, days: int) -> DataFrame:
     """The rows dated on days 1 to ``days`` of the month that holds ``month``."""
     first = month.replace(day=1)
     end = min(first + timedelta(days), month_start(month_index(month) + 1))
-    return daily.where(in_period("issue_date", first, end - timedelta(1)))
+    return filter_period(daily, first, end - timedelta(1))
 
 
 def month_to_date_counts(
-    daily: DataFrame, month: date, days: int, keys: Sequence[str] = SERIES
+    daily: DataFrame,
+    month: date,
+    days: int,
+    keys: Sequence[str] = SERIES,
+    known_series: DataFrame | None = None,
 ) -> DataFrame:
-    """Each series' ``mtd_count`` over days 1 to ``days`` of one month; 0 if it has no rows."""
+    """Each series' ``mtd_count`` over days 1 to ``days`` of one month; 0 if it has no rows.
+
+    Given all ``known_series``, no other month is read.
+    """
+    if known_series is not None:
+        in_window = filter_mtd_window(daily, month, days)
+        daily = in_window.unionByName(known_series.select(*keys), allowMissingColumns=True)
     sums = window_sums(daily, keys, trailing_months(month, 1), [days])
     return sums.groupBy(*keys).agg(
         F.expr(f"sum(IF(month_no IS NULL, 0, {sum_column(days)})) AS mtd_count")

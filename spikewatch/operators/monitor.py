@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from spikewatch.functions.arrays import timeline
 from spikewatch.functions.baseline import reaches
 from spikewatch.functions.keys import all_known
-from spikewatch.functions.months import in_months, month_index, trailing_months
+from spikewatch.functions.months import month_index, trailing_months
 from spikewatch.operators import scoring
 from spikewatch.operators.joins import lookup_join
+from spikewatch.operators.periods import filter_months
 from spikewatch.operators.warehouse import bucket_column
 from spikewatch.settings import SERIES, STANDARD, WHOLE_MONTH, MonitorSettings
 
@@ -40,7 +41,7 @@ def mtd_analysis(
     keys = settings.keys
     if known_series is not None:
         months = trailing_months(as_of, settings.history_months + 1)
-        daily = daily.where(in_months("issue_date", months)).unionByName(
+        daily = filter_months(daily, months).unionByName(
             known_series.select(*keys), allowMissingColumns=True
         )
     return scoring.published(_score_as_of(scoring.mute_unkeyed(daily, keys), as_of, settings), keys)
@@ -169,7 +170,7 @@ def spike_drilldown(
     first = f"DATE '{as_of.replace(day=1)}'"
     recent = (
         scoring.keyed(daily, keys)
-        .where(in_months("issue_date", months))
+        .transform(filter_months, months)
         .where(f"day(issue_date) <= {last_day}")
     )
     spikes = _score_as_of(recent, as_of, settings).where("is_spike")

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spikewatch.functions.months import MONTH_KEY
 from spikewatch.jobs import incremental
 from spikewatch.jobs.ingest import ingest_csv
 from spikewatch.jobs.monitor import run_csv_monitor
@@ -25,7 +26,7 @@ def daily_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def daily_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the raw CSV feed, and return every stored line with its status and parsed values."""
     stored = ingest_csv(spark, _unpack_feed(spark, sf_dir), scratch_folder(spark, "ingest"))
-    return stored.daily.unionByName(stored.quarantine, allowMissingColumns=True)
+    return stored.daily.drop(MONTH_KEY).unionByName(stored.quarantine, allowMissingColumns=True)
 
 
 def csv_feed_monitor(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:

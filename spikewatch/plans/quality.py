@@ -6,11 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spikewatch.functions.months import month_index, month_start
+from spikewatch.functions.months import MONTH_KEY, month_index, month_start
+from spikewatch.jobs.ingest import repair_names
 from spikewatch.operators import daily, quality
+from spikewatch.operators.name_repair import name_repairs
 from spikewatch.plans.defaults import AS_OF
 from spikewatch.settings import STANDARD
 from spikewatch.sources.schemas import DAILY_COLUMNS
+from spikewatch.sources.scratch import scratch_folder
 from spikewatch.sources.tables import read_accepted_values, read_daily
 
 
@@ -40,6 +43,17 @@ def accepted_value_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.check_accepted_values(read_daily(spark, sf_dir), accepted)
 
 
+def misspelt_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each unlisted product and issue type, with the listed name that it misspells, if any."""
+    return name_repairs(read_daily(spark, sf_dir), read_accepted_values(spark, sf_dir))
+
+
+def misspelt_name_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the daily rows with their misspelt names mended, so split series count as one again."""
+    accepted, output = read_accepted_values(spark, sf_dir), scratch_folder(spark, "name-repair")
+    return repair_names(read_daily(spark, sf_dir), accepted, output).drop(MONTH_KEY)
+
+
 def grain_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where a series has several rows for one date, and how much exact repeats inflate it."""
     return quality.grain_violations(read_daily(spark, sf_dir))

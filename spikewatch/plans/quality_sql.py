@@ -29,6 +29,33 @@ ACCEPTED_VALUE_FAILURES = " UNION ALL ".join(
     for column, accepted in (("product", "products"), ("issue_type", "issue_types"))
 )
 
+
+def _plain_form(name: str) -> str:
+    blank = r"[\t-\r\x{85}\p{Z}]+"
+    return f"nfc_normalize(lower(regexp_replace({name}, '^{blank}|{blank}$', '', 'g')))"
+
+
+MISSPELT_NAMES = f"""
+SELECT sent.column_name, bad_value AS sent_name,
+       IF(count(name) = 1, min(name), NULL) AS listed_name, count(name) AS candidates, n_records
+FROM ({ACCEPTED_VALUE_FAILURES}) sent
+LEFT JOIN (SELECT 'product' AS column_name, product AS name FROM products
+           UNION ALL SELECT 'issue_type', issue_type FROM issue_types) listed
+    ON sent.column_name = listed.column_name AND {_plain_form("bad_value")} = {_plain_form("name")}
+GROUP BY sent.column_name, bad_value, n_records"""
+
+MISSPELT_NAME_REPAIR = f"""
+WITH repairs AS ({MISSPELT_NAMES})
+SELECT issue_date, coalesce(p.listed_name, d.product) AS product,
+       coalesce(t.listed_name, d.issue_type) AS issue_type, issue_count, loaded_at,
+       d.product AS sent_product, d.issue_type AS sent_issue_type,
+       CASE WHEN d.product IS NULL OR d.issue_type IS NULL OR p.candidates != 1 OR t.candidates != 1
+                THEN 'unresolved'
+            WHEN p.candidates = 1 OR t.candidates = 1 THEN 'mended' ELSE 'ok' END AS status
+FROM daily_issues d
+LEFT JOIN (FROM repairs WHERE column_name = 'product') p ON p.sent_name = d.product
+LEFT JOIN (FROM repairs WHERE column_name = 'issue_type') t ON t.sent_name = d.issue_type"""
+
 GRAIN_VIOLATIONS = """
 SELECT issue_date, product, issue_type, count(*) AS row_count,
        count(*) FILTER (copy = 1) AS distinct_rows,
