@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.keys import quoted, same_keys
+from spikewatch.operators.bloom import BloomFilter
 from spikewatch.session import shuffle_partitions
+from spikewatch.sources.scratch import materialize
 
 HOT_KEYS = 10_000
 
@@ -63,6 +65,22 @@ def lookup_join(
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def screened_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A :func:`lookup_join` for facts of which few have a match. The others are never shuffled.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys picks the facts to join. For
+    a left join, a second read of ``facts`` passes on the rest, so they should be a stored table.
+    """
+    if fits_broadcast(lookup):
+        return lookup_join(facts, lookup, keys, how)
+    stored = materialize(lookup, "lookup")
+    candidates, others = BloomFilter(stored, keys).split(facts)
+    joined = lookup_join(candidates, stored, keys, how)
+    return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the measured, uncompressed size of ``table`` is within the broadcast threshold."""
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")

@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.functions.months import first_day, in_period, month_index, month_no
-from spikewatch.operators.joins import lookup_join
+from spikewatch.functions.months import first_day, month_index, month_no
+from spikewatch.operators.joins import lookup_join, screened_join
+from spikewatch.operators.periods import filter_period
 from spikewatch.operators.scoring import keyed
 from spikewatch.session import shuffle_partitions
 from spikewatch.settings import SERIES
 
+_RULE_KEYS = (*SERIES, "month_no")
 _BLOCK_DAYS = 32
 _LANES_PER_TASK = 16
 
@@ -43,7 +45,7 @@ def densify_calendar(daily: DataFrame, series: DataFrame, first: date, last: dat
     )
     counts = (
         keyed(daily, keys)
-        .where(in_period("issue_date", first, last))
+        .transform(filter_period, first, last)
         .select(*keys, F.expr(f"datediff(issue_date, DATE '{first}') AS offset"), "issue_count")
     )
     day_totals = ", ".join(
@@ -86,23 +88,51 @@ def winning_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def apply_multipliers(daily: DataFrame, rules: DataFrame) -> DataFrame:
-    """Scale each row into an ``adjusted_count`` by the winning rule of its month, or else by 1."""
+def apply_multipliers(daily: DataFrame, rules: DataFrame, screen: bool = False) -> DataFrame:
+    """Scale each row into an ``adjusted_count`` by the winning rule of its month, or else by 1.
+
+    Rules too many to broadcast cost a shuffle of all rows. With ``screen``, only the rows that may
+    have a rule are shuffled, and ``daily`` is read twice; choose it if that is a stored table.
+    """
     dated = daily.withColumn("month_no", month_no("issue_date"))
     return (
-        lookup_join(dated, winning_rules(rules), [*SERIES, "month_no"])
+        (screened_join if screen else lookup_join)(dated, winning_rules(rules), _RULE_KEYS)
         .select(*daily.columns, "rule_order", F.expr("coalesce(multiplier, 1D) AS multiplier"))
         .withColumn("adjusted_count", F.expr("issue_count * multiplier"))
     )
 
 
+def rule_effects(daily: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each rule with its ``outcome``, the rows and issues that it scales, and the issues it adds.
+
+    A rule is ``applied``, ``overruled`` by an earlier one, or ``unmatched`` by any row. The daily
+    rows are read once, and those without a rule are not shuffled.
+    """
+    winners, dated = winning_rules(rules), daily.withColumn("month_no", month_no("issue_date"))
+    ruled = screened_join(dated.select(*_RULE_KEYS, "issue_count"), winners, _RULE_KEYS, "inner")
+    totals = (
+        ruled.selectExpr("rule_order", "issue_count", "true AS is_row")
+        .unionByName(winners.select("rule_order"), allowMissingColumns=True)
+        .groupBy("rule_order")
+        .agg(F.expr("count(is_row) AS row_count"), F.expr("sum(issue_count) AS issues"))
+    )
+    outcome = "CASE WHEN row_count > 0 THEN 'applied' WHEN row_count = 0 THEN 'unmatched' END"
+    return (
+        rules.join(totals, "rule_order", "left")
+        .withColumn("outcome", F.expr(outcome))
+        .fillna({"outcome": "overruled", "row_count": 0, "issues": 0})
+        .select(*rules.columns, "outcome", "row_count", "issues")
+        .withColumn("added_issues", F.expr("issues * multiplier - issues"))
+    )
+
+
 def expected_vs_actual(
     daily: DataFrame, rates: DataFrame, rules: DataFrame, first: date, last: date
 ) -> DataFrame:
     """Each planned series' expected, what-if and actual issues for every month of a period."""
     grain = [*SERIES, "month_no"]
     actuals = (
-        daily.where(in_period("issue_date", first, last))
+        filter_period(daily, first, last)
         .groupBy(*SERIES, month_no("issue_date").alias("month_no"))
         .agg(F.expr("sum(issue_count) AS month_total"))
     )

@@ -25,10 +25,16 @@ def daily_base_rates(spark: SparkSession, sf_dir: str, strict: bool = False) ->
     return planning.attach_base_rates(daily, read_table(spark, sf_dir, "base_rates"), strict)
 
 
-def rule_adjusted_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rule_adjusted_counts(spark: SparkSession, sf_dir: str, screen: bool = False) -> DataFrame:
     """Each daily row scaled by the first what-if rule for its series and month."""
     daily = read_daily(spark, sf_dir).drop("loaded_at")
-    return planning.apply_multipliers(daily, read_table(spark, sf_dir, "spike_rules"))
+    return planning.apply_multipliers(daily, read_table(spark, sf_dir, "spike_rules"), screen)
+
+
+def rule_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each what-if rule does to the counts, and which rules do nothing."""
+    rules = read_table(spark, sf_dir, "spike_rules")
+    return planning.rule_effects(read_daily(spark, sf_dir), rules)
 
 
 def expected_vs_actual(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:

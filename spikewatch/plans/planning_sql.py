@@ -39,3 +39,17 @@ SELECT product, issue_type, month AS plan_month, day_total,
        expected_issues * coalesce(multiplier, 1) AS scenario_issues, actual_issues,
        actual_issues / nullif(expected_issues, 0) AS actual_ratio
 FROM months LEFT JOIN {WINNING_RULES} USING (product, issue_type, month)"""
+
+RULE_EFFECTS = """
+SELECT rule_order, r.product, r.issue_type, rule_year, rule_month, multiplier,
+       CASE WHEN NOT wins THEN 'overruled' WHEN count(d.product) = 0 THEN 'unmatched'
+            ELSE 'applied' END AS outcome,
+       count(d.product) AS row_count, coalesce(sum(issue_count), 0)::BIGINT AS issues,
+       issues * multiplier - issues AS added_issues
+FROM (SELECT *, rule_order = min(rule_order)
+                    OVER (PARTITION BY product, issue_type, rule_year, rule_month) AS wins
+      FROM spike_rules) r
+LEFT JOIN daily_issues d
+    ON IF(wins, r.product, NULL) = d.product AND r.issue_type = d.issue_type
+    AND rule_year = year(issue_date) AND rule_month = month(issue_date)
+GROUP BY rule_order, r.product, r.issue_type, rule_year, rule_month, multiplier, wins"""

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from spikewatch import mtd_analysis
 from spikewatch.operators import joins
+from spikewatch.operators.bloom import MAX_WORDS, BloomFilter
 from spikewatch.operators.ordering import number_rows, running_total
 from spikewatch.operators.planning import catalogue_series
 from spikewatch.plans.catalog import named_queries
+from spikewatch.plans.planning_sql import RULE_ADJUSTED_COUNTS
 from spikewatch.sources import tables
 from spikewatch.sources.scratch import (
     CHECKPOINT_SETTING,
@@ -24,7 +26,7 @@ from spikewatch.sources.scratch import (
     scratch_tables,
 )
 from spikewatch.sources.tables import read_daily, read_table
-from tests.support import AS_OF, assert_same_rows, final_plan, table_rows
+from tests.support import AS_OF, assert_same_rows, final_plan, records, sql_records, table_rows
 
 
 @pytest.fixture
@@ -109,13 +111,15 @@ def test_hot_keys_spread_even_without_counts_or_skew_handling(spark, as_if_large
     [
         ("daily_base_rates", "daily_issues", 1),
         ("rule_adjusted_counts", "daily_issues", 1),
+        ("rule_effects", "daily_issues", 1),
         ("order_volume_spikes", "orders", 1),
         ("grain_violations", "daily_issues", 2),
         ("spike_drilldown", "daily_issues", 2),
         ("checked_spike_monitor", "daily_issues", 2),
         ("spike_attribution", "daily_issues", 1),
         ("monthly_report_run", "daily_issues", 1),
-        ("warehouse_checks", "daily_issues", 1 + 1),
+        ("warehouse_checks", "daily_issues", 1),
+        ("misspelt_name_repair", "daily_issues", 2),
     ],
 )
 def test_scans_of_the_largest_table_over_a_whole_job(
@@ -137,6 +141,28 @@ def test_scans_of_the_largest_table_over_a_whole_job(
     assert rows_read.value == scans * len(table_rows(small_tables, table))
 
 
+@pytest.mark.parametrize("max_words", [MAX_WORDS, 100])
+def test_a_bloom_filter_of_any_size_passes_all_its_keys(spark, max_words):
+    keys = spark.range(0, 50_000, 10).selectExpr("int(id) AS id")
+    maybe, absent = BloomFilter(keys, ["id"], max_words).split(spark.range(50_000))
+    assert absent.where("id % 10 = 0").isEmpty() and maybe.count() + absent.count() == 50_000
+    assert max_words < MAX_WORDS or maybe.count() < 5000 + 0.01 * 45_000
+
+
+def test_screened_rows_without_a_rule_are_not_shuffled(spark, tables, as_if_large, monkeypatch):
+    shuffled, lookup_join = [], joins.lookup_join
+
+    def counting(facts, *arguments):
+        shuffled.append(facts.count())
+        return lookup_join(facts, *arguments)
+
+    monkeypatch.setattr(joins, "lookup_join", counting)
+    rows = records(named_queries()["rule_adjusted_counts"](spark, tables, screen=True))
+    assert_same_rows(rows, sql_records(tables, RULE_ADJUSTED_COUNTS))
+    ruled = sum(row["rule_order"] is not None for row in rows)
+    assert ruled <= shuffled[0] < ruled + 0.03 * len(rows) < len(rows) / 3
+
+
 def test_the_grid_of_one_small_product_file_unfolds_in_all_tasks(spark, configure):
     configure("spark.sql.shuffle.partitions", "8")
     products = spark.range(0, 400, numPartitions=1).selectExpr("string(id) AS product")
