@@ -12,9 +12,9 @@ from datetime import date
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spikewatch.jobs import (
+    archive,
     backfill,
     dispatch,
     incremental,
@@ -27,12 +27,13 @@ from spikewatch.jobs import (
 )
 from spikewatch.operators.briefings import extract_narratives
 from spikewatch.operators.daily import filter_series
+from spikewatch.operators.monitor import mtd_analysis
 from spikewatch.operators.run_calendar import run_dates
 from spikewatch.operators.writers import LanguageModel
 from spikewatch.plans.catalog import named_queries
 from spikewatch.session import build_session
 from spikewatch.settings import STANDARD, MonitorSettings
-from spikewatch.sources import csv_files, report_files, tables
+from spikewatch.sources import csv_files, daily_table, report_files, tables
 from spikewatch.sources.folders import child
 from spikewatch.sources.scratch import scratch_scope
 from spikewatch.streaming import alerts, feed, scores, totals
@@ -41,7 +42,8 @@ from spikewatch.streaming.runner import read_stream
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Score the month so far and save the scores as CSV."""
-    monitor.run_monitor(_daily(spark, args), args.output, args.as_of, _settings(args))
+    known = daily_table.read_series(spark, args.daily_table) if args.daily_table else None
+    monitor.run_monitor(_daily(spark, args), args.output, args.as_of, _settings(args), known)
 
 
 def _checked_monitor(spark: SparkSession, args: Namespace) -> None:
@@ -57,7 +59,13 @@ def _csv_monitor(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of raw CSV files into a daily table and a quarantine."""
-    ingest.ingest_csv(spark, args.input, args.output)
+    ingest.ingest_csv(spark, args.input, args.output, inventory=True)
+
+
+def _mend_names(spark: SparkSession, args: Namespace) -> None:
+    """Store the daily counts by month, with their misspelt products and issue types mended."""
+    accepted = tables.read_accepted_values(spark, args.input)
+    ingest.repair_names(_daily(spark, args), accepted, args.output, inventory=True)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -66,11 +74,18 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the monthly facts and the insights."""
+    """Rebuild the monthly facts and the insights from saved scores, both or neither."""
     daily = _daily(spark, args)
     warehouse.build_warehouse(daily, args.scores, args.warehouse, args.as_of, args.by_year)
 
 
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Score the month and rebuild the warehouse. If anything fails, the last good tables stay."""
+    accepted = tables.read_accepted_values(spark, args.input) if args.gate else None
+    layout = (args.warehouse, args.as_of, args.by_year)
+    warehouse.build_warehouse(_daily(spark, args), None, *layout, accepted, _settings(args))
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Run the column checks on a built warehouse; exit with status 1 if any fails."""
     built = warehouse.open_warehouse(_daily(spark, args), args.warehouse)
@@ -91,8 +106,20 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
     narratives = tables.read_as(spark, args.narratives, "narratives")
     saved = reports.save_reports(saved_scores, narratives, args.output, args.as_of)
     if args.plain_text:
-        named = saved.withColumn("file_path", F.expr("concat(run_date, '/', product, '.txt')"))
-        report_files.export_report_texts(named, child(args.output, "report_texts"))
+        folder = child(args.output, "report_texts")
+        report_files.export_report_texts(archive.as_files(saved), folder, [args.as_of])
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """File saved reports in an archive of plain text files, replacing the sets of their dates."""
+    archive.archive_reports(_saved_reports(spark, args), args.archive)
+
+
+def _rerun_reports(spark: SparkSession, args: Namespace) -> None:
+    """Write one date's reports anew, and make them that date's whole set in the archive."""
+    fresh_scores = mtd_analysis(_daily(spark, args), args.as_of, _settings(args))
+    inputs = (tables.read_table(spark, args.input, name) for name in ("narratives", "products"))
+    archive.rerun_reports(fresh_scores, *inputs, args.archive, args.as_of)
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -153,6 +180,8 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
     lines = tables.read_table(spark, args.input, "issue_csv_lines")
     incremental.start_restated_totals(_daily(spark, args), args.output)
     incremental.upsert_restatements(lines, args.output)
+    if args.compact:
+        incremental.restated_totals_table(spark, args.output).compact()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -198,6 +227,7 @@ _STREAMS = (
 _ARGUMENTS = {
     "--input": {"help": "folder of input tables or files"},
     "--daily-csv": {"help": "take the daily counts from this headed CSV instead of --input"},
+    "--daily-table": {"help": "take them from a table that ingest or mend-names has stored"},
     "--output": {"required": True, "help": "folder below which the job writes"},
     "--as-of": {"type": date.fromisoformat, "help": "run date as YYYY-MM-DD (default: today)"},
     "--history-months": {"type": int, "default": STANDARD.history_months, "help": "baseline size"},
@@ -207,6 +237,9 @@ _ARGUMENTS = {
     "--product": {"required": True},
     "--issue-type": {"required": True},
     "--warehouse": {"required": True, "help": "folder of the warehouse tables"},
+    "--gate": {"action": "store_true", "help": "swap the tables in only if all checks pass"},
+    "--archive": {"required": True, "help": "folder of the archive of plain reports"},
+    "--compact": {"action": "store_true", "help": "merge the log, for plain Parquet readers"},
     "--by-year": {
         "action": "store_const",
         "const": ("issue_year",),
@@ -231,7 +264,7 @@ _ARGUMENTS = {
     "stream": {"choices": _STREAMS},
     "query": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
 }
-_DAILY = ("--input", "--daily-csv")
+_DAILY = ("--input", "--daily-csv", "--daily-table")
 _SETTINGS = ("--history-months", "--threshold")
 _RUN = ("--output", "--as-of", *_SETTINGS)
 _MODEL = ("--model", "--model-tasks", "--strict")
@@ -241,11 +274,15 @@ _COMMANDS = {
     "checked-monitor": (_checked_monitor, (*_DAILY, *_RUN)),
     "csv-monitor": (_csv_monitor, ("--input", *_RUN)),
     "ingest": (_ingest, ("--input", "--output")),
+    "mend-names": (_mend_names, (*_DAILY, "--output")),
     "export": (_export, ("--input", "--output")),
     "warehouse": (_warehouse, (*_DAILY, "--scores", "--warehouse", "--as-of", "--by-year")),
+    "rebuild": (_rebuild, (*_DAILY, "--warehouse", "--as-of", *_SETTINGS, "--by-year", "--gate")),
     "check": (_check, (*_DAILY, "--warehouse")),
     "narrate": (_narrate, ("--scores", *_MODEL, *_RUN)),
     "reports": (_reports, ("--scores", "--narratives", "--output", "--as-of", "--plain-text")),
+    "archive": (_archive, ("--reports", "--archive")),
+    "rerun-reports": (_rerun_reports, (*_DAILY, "--archive", "--as-of", *_SETTINGS)),
     "extract": (_extract, ("--input", "--output")),
     "chat": (_chat, ("--scores", "--reports", "--outbox", "--as-of")),
     "email": (_email, ("--scores", "--reports", "--subscriptions", "--outbox", "--as-of")),
@@ -255,7 +292,7 @@ _COMMANDS = {
     "monthly": (_monthly, _SCHEDULED),
     "backfill": (_backfill, (*_DAILY, "--output", "--dates", "--resume", *_SETTINGS)),
     "merge-facts": (_merge_facts, ("--load", "--load-id", "--output")),
-    "restate": (_restate, (*_DAILY, "--output")),
+    "restate": (_restate, (*_DAILY, "--output", "--compact")),
     "stream": (_stream, ("stream", "--input", *_RUN, "--interval")),
     "query": (_query, ("query", "--input", "--output", "--as-of")),
 }
@@ -277,7 +314,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one sub-command and return the exit status."""
     parser = build_parser()
     args = parser.parse_args(argv)
-    if "input" in args and not (args.input or getattr(args, "daily_csv", None)):
+    if "input" in args and not any(map(vars(args).get, ("input", "daily_csv", "daily_table"))):
         parser.error("--input is required")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("spikewatch").setLevel(logging.INFO)
@@ -285,13 +322,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except (warehouse.FailedChecks, reports.UnansweredPrompts) as failed:
+    except (warehouse.FailedChecks, warehouse.FailedRebuild, reports.UnansweredPrompts) as failed:
         print(failed, file=sys.stderr)
         return 1
     return 0
 
 
 def _daily(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.daily_table:
+        return daily_table.read_daily_table(spark, args.daily_table)
     if args.daily_csv:
         return csv_files.read_daily_csv(spark, args.daily_csv)
     return tables.read_daily(spark, args.input)

@@ -8,6 +8,7 @@ import pytest
 
 from spikewatch import MonitorSettings, mtd_analysis
 from spikewatch.cli import main
+from spikewatch.jobs.archive import read_archive
 from spikewatch.sources.csv_files import read_scores_csv
 from spikewatch.sources.schemas import DAILY_CSV_HEADER
 from spikewatch.sources.scratch import CHECKPOINT_SETTING
@@ -71,6 +72,25 @@ def test_dispatch_twice_doubles_nothing_and_reports_stray_files(spark, run, outp
     assert "1 file(s)" in caplog.text and "have no recipients" in caplog.text
 
 
+def test_a_mended_table_feeds_the_monitor_and_a_gated_rebuild(spark, run, output, capsys):
+    daily = "--input {tables} --daily-table {out}/mended_daily --as-of {day}"
+    assert run("mend-names --input {tables} --output {out}") == 0
+    assert run(f"monitor {daily} --output {{out}}") == 0
+    assert run(f"rebuild {daily} --warehouse {{out}}") == 0
+    scores = read_scores_csv(spark, f"{output}/current_scores")
+    assert run(f"rebuild {daily} --warehouse {{out}} --threshold 9 --gate") == 1
+    assert "stopped at checks" in capsys.readouterr().err
+    assert_same_rows(read_scores_csv(spark, f"{output}/scores/{AS_OF}"), scores)
+
+
+def test_a_rerun_replaces_one_date_of_the_archive(spark, run, output):
+    assert run("archive --reports {tables}/report_files.parquet --archive {out}") == 0
+    assert run("rerun-reports --input {tables} --archive {out} --as-of 2025-07-21") == 0
+    filed = by_key(read_archive(spark, output), "run_date", "product")
+    assert {day.day for day, product in filed if product == "Atlas"} == {21, 28}
+    assert "Only reported" not in {product for _, product in filed}
+
+
 def test_a_weekly_run_needs_nothing_but_a_csv_file(spark, run, tmp_path, output):
     daily = tmp_path / "daily.csv"
     rows = (",".join(map(str, row)) for row in monthly_rows("Atlas", [30, *STEADY]))
