@@ -2,9 +2,9 @@
 
 The windows of a text overlap, so their trie would repeat each word once per place in a window. Here
 a state is instead a stretch of the texts themselves: the first ``place`` at which its words occur,
-and their number, its ``depth``. The edge that follows the text from there needs no storage, and each
-place adds at most one other edge. The failure link drops a state's first word, so it leads to the
-next place, or to the earlier one from which that branches off. This takes about 35 bytes per word.
+and their number, its ``depth``. The edge that follows the text from there needs no storage, and
+each place adds at most one other edge. The failure link drops a state's first word, so it leads to
+the next place, or to the earlier one from which that branches off. This takes some 35 bytes a word.
 """
 
 from __future__ import annotations
@@ -79,7 +79,8 @@ class Automaton:
         edges, targets = [np.array([-1])], [np.zeros(1, np.int32)]
         for depth in range(self._window):
             places = places[self._words[places + depth] != UNKNOWN]
-            leaving = places[self._words[places + depth] != self._words[self._parent[places] + depth]]
+            followed = self._words[self._parent[places] + depth]
+            leaving = places[self._words[places + depth] != followed]
             wanted = self._edges_from(self._parent[leaving], depth, self._words[leaving + depth])
             order = np.argsort(wanted, kind="stable")
             wanted, leaving = wanted[order], leaving[order]
@@ -132,7 +133,9 @@ class Automaton:
     def _states(self, place: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
         return place.astype(np.int64) * (self._window + 1) + depth
 
-    def _edges_from(self, place: np.ndarray, depth: np.ndarray | int, word: np.ndarray) -> np.ndarray:
+    def _edges_from(
+        self, place: np.ndarray, depth: np.ndarray | int, word: np.ndarray
+    ) -> np.ndarray:
         return self._states(place, depth) << _WORD_BITS | word
 
 

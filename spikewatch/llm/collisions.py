@@ -4,7 +4,8 @@ An extra coordinate puts all vectors of the shard on one sphere, where a larger
 smaller distance. A vector collides with a query under a random projection if it lies in a window
 centred on the query's own projection. The window is proportional to the search radius, so a larger
 radius needs no new index (virtual rehashing). Vectors that collide often enough are verified. After
-Huang et al., "Query-aware locality-sensitive hashing for approximate nearest neighbor search", 2015.
+Huang et al., "Query-aware locality-sensitive hashing for approximate nearest neighbor search",
+2015.
 
 The windows widen through one sorted array per leading projection, and only the entries that enter
 them are counted. A vector's collisions under the other projections are looked up only while it
@@ -59,11 +60,11 @@ class Hashing:
 
         Each is a low quantile of those of a vector at the radius. They share the risk of a miss.
         """
-        stages = sorted({min(n, self.projections) for n in (self.arrays, 4 * self.arrays, math.inf)})
+        stages = sorted({min(n * self.arrays, self.projections) for n in (1, 4, math.inf)})
         p, risk = math.erf(self.reach / math.sqrt(2)), self.miss / len(stages)
 
         def quantile(n: int) -> int:
-            chances = (math.comb(n, hits) * p**hits * (1 - p) ** (n - hits) for hits in range(n + 1))
+            chances = (math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
             return sum(at_most <= risk for at_most in accumulate(chances))
 
         return {n: quantile(n) for n in stages}
@@ -126,7 +127,7 @@ class Windows:
         self._collisions = np.zeros(len(index.ids), np.int16)
 
     def widen(self, radius: float, eligible: np.ndarray) -> np.ndarray:
-        """Widen the windows to ``radius``, and return the ``eligible`` vectors that are candidates."""
+        """Widen the windows to ``radius``, and return the candidates among the ``eligible``."""
         index, reach = self._index, self._index.hashing.reach * radius
         low, high = _coded(self._centres - reach), _coded(self._centres + reach)
         leading, *later = zip(index.stages, index.codes, index.hashing.thresholds.values())
@@ -148,7 +149,8 @@ class Windows:
 
 
 def _coded(projections: np.ndarray) -> np.ndarray:
-    return np.minimum(np.maximum(projections / _STEP + _CODES // 2, 0), _CODES - 1).astype(np.uint16)
+    steps = projections / _STEP + _CODES // 2
+    return np.minimum(np.maximum(steps, 0), _CODES - 1).astype(np.uint16)
 
 
 def _per_row(
@@ -165,9 +167,10 @@ def _inner_products(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def _within(low: np.ndarray, high: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """How many of each row's codes lie in their windows. Those below one wrap round to far above."""
+    """How many of each row's codes lie in their windows. One that is below wraps round."""
     codes -= low
-    return np.einsum("ij->i", (codes <= high - low).view(np.uint8), dtype=np.min_scalar_type(len(low)))
+    inside = (codes <= high - low).view(np.uint8)
+    return np.einsum("ij->i", inside, dtype=np.min_scalar_type(len(low)))
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

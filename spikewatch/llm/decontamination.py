@@ -139,7 +139,8 @@ def _items(benchmark: _Benchmark, text: np.ndarray, states: np.ndarray, texts: i
     starts, counts = benchmark.automaton.texts_of(states)
     pairs = np.zeros(0, np.int64)
     for some in ragged.slices_within(counts, _ITEMS_PER_STEP):
-        item = benchmark.item_of[benchmark.automaton.texts[ragged.ranges(starts[some], counts[some])]]
+        windows = ragged.ranges(starts[some], counts[some])
+        item = benchmark.item_of[benchmark.automaton.texts[windows]]
         pairs = np.union1d(pairs, (np.repeat(text[some], counts[some]) << 32 | item)[item >= 0])
     listed = benchmark.item_ids.take(pairs & 0xFFFFFFFF)
     return ragged.as_lists(listed, np.bincount(pairs >> 32, minlength=texts))

@@ -7,7 +7,6 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -47,17 +46,6 @@ def identity() -> dict[str, Column]:
     }
 
 
-def stored_order(rows: DataFrame) -> Column | None:
-    """Each row's place in the Parquet files that Spark wrote; None unless ``rows`` reads such."""
-    try:
-        file = rows.metadataColumn("_metadata")
-        place = F.struct(F.length(file["file_name"]), file["file_name"], file["row_index"])
-        rows.select(place)
-    except AnalysisException:
-        return None
-    return place
-
-
 def constant(values: list, kind: DataType | str) -> Column:
     """An array that Catalyst folds into one literal, however long it is."""
     return F.from_json(F.lit(json.dumps(values)), kind)

@@ -70,7 +70,8 @@ def remove_repeated_lines(
 
 def line_hashes(docs: DataFrame) -> DataFrame:
     """Each document's ``hashes``, one per line that isn't blank."""
-    texts = docs.withColumns(frames.identity()).select(*_DOCUMENT, frames.whole_text().alias("text"))
+    keyed = docs.withColumns(frames.identity())
+    texts = keyed.select(*_DOCUMENT, frames.whole_text().alias("text"))
     return frames.map_batches(texts, _hash_lines, _HASHES)
 
 

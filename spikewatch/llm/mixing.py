@@ -138,11 +138,11 @@ def _with_rows(places: DataFrame, rows: DataFrame) -> DataFrame:
     """
     key = Window.partitionBy("name", "draw")
     rows_first = key.orderBy(F.asc_nulls_first("copy"), "row.doc_id")
-    so_far = key.orderBy("copy", F.asc_nulls_first("position"))
+    so_far = key.orderBy("copy", "position").rowsBetween(Window.unboundedPreceding, 0)
     return (
         rows.unionByName(places, allowMissingColumns=True)
         .withColumn("copy", F.coalesce("copy", F.row_number().over(rows_first) - 1))
-        .withColumn("row", F.last("row", True).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("row", F.last("row", True).over(so_far))
         .where("position IS NOT NULL")
     )
 
@@ -208,7 +208,7 @@ def _planned(sources: DataFrame, repeat: bool, block_docs: int) -> tuple[DataFra
 
 
 def _until_all_have_come_up(spark: SparkSession, shares: list[int], lasts: list[int]) -> DataFrame:
-    """The timetable of lanes that never stop, up to the slot by which each has had its last turn."""
+    """The timetable of endless lanes, up to the slot by which all have had their ``lasts``."""
     endless = pfair.Lanes(shares, [math.inf] * len(shares))
     horizon = max(starmap(endless.deadline, enumerate(lasts)), default=0)
     timetable = pfair.timetable(spark, pfair.Lanes(shares, endless.released(horizon)))

@@ -95,13 +95,13 @@ class Lanes:
         """The slots up to ``stop`` whose surplus of releases over slots is below all later ones."""
         before = self.released(start)
         own = enumerate(map(range, before, self.released(stop)))
-        slots = np.sort([*(self.release(lane, turn) for lane, turns in own for turn in turns), stop])
+        slots = np.sort([*(self.release(lane, n) for lane, turns in own for n in turns), stop])
         surplus = sum(before) + np.arange(len(slots)) - slots
         is_low = np.append(surplus[:-1] < np.minimum.accumulate(surplus[:0:-1])[::-1], True)
         return slots[is_low], surplus[is_low]
 
     def _next_turns(self, start: int, backlogs: Iterable[tuple[int, int]]) -> list[int]:
-        """Each lane's first turn not taken before ``start``. Only its last release can be waiting."""
+        """Each lane's first turn not taken before ``start``. Only its last release can wait."""
         turns, queue = self.released(start), []
         arrivals = [(self.release(lane, n - 1), lane) for lane, n in enumerate(turns) if n]
         arrivals.sort(reverse=True)

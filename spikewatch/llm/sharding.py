@@ -61,7 +61,8 @@ def assign_shards(
     they fill about a hundredth of a shard or half a part. A shard is within 2% of the mean ``size``
     (by default :func:`document_size`; 1 where null or smaller), give or take the largest record.
     Rows equal in key and tie act as one record and get adjacent slots. With few records, some
-    shards stay empty.
+    shards stay empty, and an empty table gives no rows. Input columns called ``shard`` or ``slot``
+    are replaced.
 
     What is collected is one row per range: 128 per shard, or two per ``part_bytes`` if that's more.
     """

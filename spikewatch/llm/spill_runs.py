@@ -105,7 +105,7 @@ def with_maxima(totals: Heads) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def contributions(totals: Heads, runs: Iterable[tuple[Heads, bytes]]) -> Iterator[bytes]:
-    """For each run, packed: its slots, their links of best pairs, and their links' summed counts."""
+    """For each run, packed: its slots, their links of best pairs, and their summed counts."""
     all_pairs, all_counts, all_best = map(np.concatenate, zip(*with_maxima(totals)))
     for heads, postings in runs:
         pairs, documents = map(np.concatenate, zip(*read_heads(heads)))

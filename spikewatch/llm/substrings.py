@@ -58,7 +58,8 @@ def remove_repeated_passages(
     by single spaces.
 
     Texts of fewer words lose none; a null text keeps the empty text. Repeated rows are copies of
-    each other, and ids may be null.
+    each other, and ids may be null. Long texts are read whole, and an empty table gives no rows.
+    Input columns with the names of the new ones are replaced.
     """
     if window < 1:
         raise ValueError(f"window must be at least 1: {window}")

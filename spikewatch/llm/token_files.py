@@ -57,7 +57,8 @@ def write_token_files(
 
     Rows are written in ascending ``order``, by default that of ``doc_id``, with nulls last and ties
     in the order of their texts. ``by_word`` chooses the faster ``WordEncoder``. A null or empty
-    text is just ``end_id``, repeated rows are all written, and other columns are ignored.
+    text is just ``end_id``, repeated rows are all written, and other columns are ignored. Long
+    texts are encoded whole. An empty table gives files without documents.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text("utf-8")

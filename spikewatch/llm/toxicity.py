@@ -72,7 +72,8 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``score``, from 0 to 1: that of the most toxic of all windows of the whole text.
 
     A text without words is scored as one window of padding. Each row is judged alone, by its text
-    only, and nothing is shuffled.
+    only, and nothing is shuffled. An empty table gives no rows, and an input column called
+    ``score`` is replaced.
     """
     return frames.restore(_scored(docs, model), "score")
 

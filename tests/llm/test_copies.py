@@ -45,7 +45,8 @@ def test_groups_are_those_of_the_texts_even_if_hashes_collide(
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     texts = [*ODD_TEXTS, "a b", "ab\x0b", "a\r\nb", "a\xa0b", "ba", "é", "e\u0301", *["hot"] * 200]
     docs = [*numbered(texts), (None, "h o t"), (None, "one"), *[(900, "twice")] * 2]
-    marked = mark_exact_copies(frame(spark, docs), fingerprint=FINGERPRINTS[fingerprint], **_loosely())
+    options = _loosely() | {"fingerprint": FINGERPRINTS[fingerprint]}
+    marked = mark_exact_copies(frame(spark, docs), **options)
     assert results(marked, *COLUMNS) == _group_texts(docs, loosely=True)
 
 

@@ -71,7 +71,9 @@ def _slot_by_slot(shares: list[int], limits: list[int]) -> list[tuple[int, int,
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(1, 60), st.integers(0, 3)), min_size=1, max_size=9), st.data())
+@given(
+    st.lists(st.tuples(st.integers(1, 60), st.integers(0, 3)), min_size=1, max_size=9), st.data()
+)
 def test_the_lows_before_a_slot_are_enough_to_go_on_from_there(specs, data):
     lanes = Lanes([share for share, _ in specs], [share // 2 + extra for share, extra in specs])
     whole, start = _slot_by_slot(lanes.shares, lanes.limits), data.draw(st.integers(0, 150))

@@ -41,7 +41,7 @@ def test_collisions_are_counted_exactly_and_each_entry_once():
         index = CollisionIndex(np.arange(150), vectors, hashing)
         windows = Windows(index, vectors[query])
         for radius in (0.2, 0.5, 0.9, 1.6):
-            low, high = (_coded(projected[query] + side * hashing.reach * radius) for side in (-1, 1))
+            low, high = (_coded(projected[query] + n * hashing.reach * radius) for n in (-1, 1))
             inside = (low <= _coded(projected)) & (_coded(projected) <= high)
             passes = [inside[:, :n].sum(axis=1) >= least for n, least in hashing.thresholds.items()]
             candidates = windows.widen(radius, np.ones(150, bool))
@@ -59,7 +59,8 @@ def test_few_vectors_are_verified():
 
 def test_the_entries_read_grow_slower_than_a_table_whose_clusters_fill_up():
     generator, entered = np.random.default_rng(3), []
-    centres, planes = _unit(generator.normal(size=(20, 64))), generator.normal(size=(20, 3, 64)) / 40
+    centres = _unit(generator.normal(size=(20, 64)))
+    planes = generator.normal(size=(20, 3, 64)) / 40
     for size in (2000, 32_000):
         cluster, offsets = generator.integers(0, 20, size), generator.normal(size=(size, 3))
         vectors = _unit(centres[cluster] + np.einsum("ij,ijk->ik", offsets, planes[cluster]))

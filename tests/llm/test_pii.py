@@ -86,7 +86,8 @@ def test_ordinary_prose_is_left_alone(text):
 
 
 @pytest.mark.parametrize(
-    "piece", ["a", "1", "1.", "+1", "a@", "@a.", "one ", " at ", "( ", "\u200b", " ", "a dot ", " at a"]
+    "piece",
+    ["a", "1", "1.", "+1", "a@", "@a.", "one ", " at ", "( ", "\u200b", " ", "a dot ", " at a"],
 )
 def test_long_runs_take_linear_time(piece):
     started = time.process_time()

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spikewatch.llm import queries, queries_sql
+from spikewatch.llm.mixing import tempered_weights
 from spikewatch.sources.scratch import scratch_tables
 from spikewatch.sources.tables import table_path
-from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose, results
+from tests.llm.corpora import ODD_TEXTS, frame, huge_text, numbered, prose, results
 from tests.support import assert_same_rows, by_key, records, table_rows
 
 STATED = [name for name in vars(queries_sql) if name.isupper() and not name.startswith("_")]
@@ -46,6 +47,10 @@ def test_shards_and_the_mix_hold_every_document(spark, small_tables):
         doc: (len(text) + 8, zlib.crc32(text)) for doc, text in texts.items()
     }
     assert {row["shard"] for row in shards.values()} == set(range(24))
+    sizes = [row["size"] for row in shards.values()]
+    for shard in range(24):
+        size = sum(row["size"] for row in shards.values() if row["shard"] == shard)
+        assert abs(size - sum(sizes) / 24) <= 0.02 * sum(sizes) / 24 + max(sizes)
     first_epoch = queries.source_mix(spark, small_tables).where("epoch = 0")
     assert by_key(first_epoch, "doc_id").keys() == texts.keys()
 
@@ -59,30 +64,55 @@ def test_each_stage_removes_its_own_cases_and_copes_with_odd_rows(spark, medium_
         "near_duplicates": [(902, clean[1]), (902, clean[1]), (903, f"{clean[2]} more")],
         "decontamination": [(904, table_rows(medium_tables, "benchmark")[0]["text"])],
     }
-    rows = [*numbered([*ODD_TEXTS[:4], *clean]), (None, "no id"), *sum(planted.values(), [])]
+    rows = [*numbered([*ODD_TEXTS[:4], *clean, huge_text()]), (None, "no id")]
+    rows += sum(planted.values(), [])
     source = F.expr("CASE WHEN doc_id > 150 THEN 'large' WHEN doc_id > 70 THEN 'small' END")
     docs = frame(spark, rows).withColumn("source", source)
     *filters, (_, encode) = corpus_pipeline.STAGES
     with scratch_tables(spark, "stages") as store:
         for name, stage in filters:
-            result = stage(spark, docs, medium_tables)
-            kept = store(result)
-            assert kept.columns == docs.columns
-            gone = docs.exceptAll(kept)
+            kept = store(stage(spark, docs, medium_tables))
+            assert kept.columns == docs.columns + ["position"] * (name == "mixing")
+            gone = docs.exceptAll(kept.drop("position"))
+            assert results(gone, "doc_id", "text") == planted.get(name, [])
             if name == "mixing":
-                assert results(gone, "source").count(("large",)) >= 10
-            else:
-                assert results(gone, "doc_id", "text") == planted[name]
+                thinned = stage(spark, docs, medium_tables, tempered_weights(docs)).drop("position")
+                assert results(docs.exceptAll(thinned), "source").count(("large",)) >= 10
             docs = kept
         stream = encode(spark, docs, medium_tables).orderBy("start")
-        assert stream.select("doc_id").collect() == result.select("doc_id").collect()
+        assert stream.select("doc_id").collect() == docs.sort("position").select("doc_id").collect()
     unstored = encode(spark, frame(spark, rows[::-1]), medium_tables).orderBy("start")
     assert [row.doc_id for row in unstored.take(3)] == [doc for doc, _ in rows[:3]]
 
 
+def test_mixing_loses_nothing_by_default_however_many_tiny_sources_there_are(spark, small_tables):
+    source = "if(id < 10000, concat('large', id % 7 DIV 2), concat('tiny', id)) AS source"
+    docs = spark.range(11_000).selectExpr("id AS doc_id", source)
+    mixed = corpus_pipeline.mix_sources(spark, docs, small_tables).collect()
+    assert sorted(row.doc_id for row in mixed) == list(range(11_000))
+    assert len({row.position for row in mixed}) == 11_000
+
+
+def _survivors(spark, tables: str) -> set[int]:
+    """The documents that the model accepts, and then the SQL of the two other filters."""
+    scored = queries.toxicity_scores(spark, tables).where("predicted = 0").select("doc_id")
+    kept, connection = scored.toArrow(), duckdb.connect()
+    connection.execute(f"CREATE VIEW benchmark AS FROM '{table_path(tables, 'benchmark')}'")
+    for sql, passes in [
+        (queries_sql.NEAR_DUPLICATES, "doc_id = component_id"),
+        (queries_sql.BENCHMARK_OVERLAP, "NOT contaminated"),
+    ]:
+        connection.register("kept", kept)
+        left = f"FROM '{table_path(tables, 'documents')}' SEMI JOIN kept USING (doc_id)"
+        connection.execute(f"CREATE OR REPLACE TABLE documents AS {left}")
+        kept = connection.sql(f"SELECT doc_id FROM ({sql}) WHERE {passes}").to_arrow_table()
+    return set(kept["doc_id"].to_pylist())
+
+
 def test_the_pipeline_ends_in_one_gapless_stream(spark, small_tables):
     rows = sorted(records(corpus_pipeline.run(spark, small_tables)), key=lambda row: row["start"])
     assert 0.4 < len(by_key(rows, "doc_id")) / len(table_rows(small_tables, "documents")) < 0.9
+    assert {row["doc_id"] for row in rows} == _survivors(spark, small_tables)
     ends = [row["start"] + row["n_tokens"] for row in rows]
     assert [row["start"] for row in rows] == [0, *ends[:-1]]
 

@@ -43,6 +43,15 @@ def test_a_hot_key_is_subdivided_and_small_groups_stay_together(spark, capsys):
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
+def test_shards_are_the_quantiles_of_a_full_sort_but_for_their_edges(spark):
+    rows = spark.range(9000).selectExpr("id", "id * 7919 % 9001 AS key", "id % 50 + 1 AS bytes")
+    placed = assign_shards(rows, 6, F.col("key"), F.col("id"), F.col("bytes")).collect()
+    total, before = sum(row.bytes for row in placed), 0
+    for row in sorted(placed, key=lambda row: row.key):
+        assert row.shard - 0.02 <= 6 * before / total <= row.shard + 1.02
+        before += row.bytes
+
+
 def test_odd_and_repeated_rows_are_all_written(spark, output):
     docs = [*numbered(ODD_TEXTS), *[(1, "again")] * 40, (None, "no id"), (None, None)]
     stored = write_shards(frame(spark, docs).withColumn("SLOT", F.lit("replaced")), output, 4)

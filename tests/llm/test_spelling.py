@@ -63,8 +63,8 @@ def test_a_tile_finds_exactly_the_words_one_edit_apart(data, length, longer):
 
 
 def test_boxes_spare_a_search_most_of_the_tree():
-    chance = random.Random(1)
-    words = sorted({"".join(sorted(chance.choices("abcdefghijklmnop", k=9))) for _ in range(20_000)})
+    chance, letters = random.Random(1), "abcdefghijklmnop"
+    words = sorted({"".join(sorted(chance.choices(letters, k=9))) for _ in range(20_000)})
     (vectors,), _ = count_vectors(letter_matrix(words))
     tree, counts = CountTree(vectors), list(map(Counter, words))
     query, found = tree.within(vectors[::2000], 1, 1)
@@ -83,7 +83,8 @@ def test_groups_equal_comparing_all_pairs_however_the_trees_are_cut(spark, confi
     chain = ["q" * length for length in range(10, 30)]
     counts = {word: chance.choice([3, 3, 6, 7, 12, 50]) for word in [*words, *anagrams, "uvwxxzzz"]}
     counts |= {word: 2 ** len(word) for word in chain} | {"k" * 300: 3, "k" * 299 + "🚀": 6}
-    grouped = group_variants(literal_table(spark, counts.items(), COUNTS), cell_letters=cell_letters)
+    table = literal_table(spark, counts.items(), COUNTS)
+    grouped = group_variants(table, cell_letters=cell_letters)
     assert in_order(map(tuple, grouped.collect())) == _compare_all(counts)
 
 

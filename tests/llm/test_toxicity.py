@@ -7,10 +7,13 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from spikewatch.llm import queries
+from spikewatch.llm.memory import CHUNK_BYTES
 from spikewatch.llm.recurrent import Network
 from spikewatch.llm.toxicity import drop_toxic, score_toxicity, train_toxicity, training_sample
+from spikewatch.llm.toxicity_model import WINDOW_STRIDE, WINDOW_WORDS, _Windows
 from spikewatch.sources.tables import literal_table
 from tests.llm.corpora import ODD_TEXTS, frame, in_order, numbered, prose, results
 from tests.support import by_key, table_rows
@@ -56,6 +59,44 @@ def test_gradients_equal_finite_differences():
             assert gradient[place] == pytest.approx(slope, abs=1e-6)
 
 
+def _plain_logit(network: Network, window: np.ndarray) -> float:
+    directions = []
+    for side, order in enumerate((1, -1)):
+        state, states = np.zeros(network.from_state.shape[2]), []
+        for word in window[::order]:
+            driven = np.split(network.from_input[side] @ word + network.gate_bias[side, :, 0], 3)
+            recalled = np.split(network.from_state[side] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-driven[gate] - recalled[gate])) for gate in (0, 1))
+            state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
+            states.append(state)
+        directions.append(states[::order])
+    states = np.hstack(directions)
+    focus = np.exp(states @ network.attention)
+    return network.output @ (focus @ states) / focus.sum() + network.output_bias[0]
+
+
+def test_a_score_is_the_worst_of_a_plain_forward_pass_over_every_window(model):
+    def vector(word: str) -> np.ndarray:
+        alone = _Windows.of(pa.array([word]))
+        return model.word_vectors(model.rows_of(alone), alone.feature_counts)[alone.words[0, 0]]
+
+    for windows, insult in [(1, "plain"), (1, "grumbla"), (4, "plain"), (4, "grumbla")]:
+        words = [*prose(windows, WINDOW_WORDS + WINDOW_STRIDE * (windows - 1) - 1, 400), insult]
+        vectors = np.array(list(map(vector, words)), float)
+        starts = range(0, windows * WINDOW_STRIDE, WINDOW_STRIDE)
+        worst = max(_plain_logit(model.network, vectors[at : at + WINDOW_WORDS]) for at in starts)
+        (score,) = model.scores(pa.array([" ".join(words)]))
+        assert np.log(score / (1 - score)) == pytest.approx(worst, abs=1e-3)
+
+
+def test_an_input_score_is_replaced_and_the_end_of_a_huge_text_counts(spark, model):
+    text = " ".join(prose(1, 400, vocabulary=400) * 1100)
+    docs = frame(spark, [(1, text), (2, f"{text} grumbla")]).withColumn("score", F.lit("old"))
+    assert len(text) > CHUNK_BYTES
+    scores = dict(results(score_toxicity(docs, model), "doc_id", "score"))
+    assert scores[1] < 0.5 <= scores[2]
+
+
 def test_an_unseen_form_is_caught_wherever_it_stands_in_a_long_text(model):
     words = prose(1, 20_000, vocabulary=400)
     places = [*range(0, 60, 7), 10_000, 20_000]
