@@ -5,17 +5,20 @@ Equal texts are joined as one. Each distinct text gets a prefix of its rarest sh
 prefixes. Each such shingle has a leader, the most typical text that has it, and texts meet at their
 leaders: near copies share hundreds of shingles, but only a few leaders.
 
-A leader's group is compared in tiles of bounded size, one task each. A tile counts shared prefix
-shingles, verifies the pairs that have as many as they require, and reports one row per text. Pairs
-are never written out. In a crowd, a group of several tiles, each text is first verified against the
-leader alone. Those that this settles are not compared with each other.
+A leader's group is compared in tiles of bounded size, one task each. At first a tile gets only the
+prefixes. It keeps the pairs that share as many prefix shingles as they require, and whose
+signatures allow a link. Only the texts of such pairs then send their whole sets, to be verified.
+Both steps report one row per text; pairs are never written out. In a crowd, a group of several
+tiles, each text is first verified against the leader alone. Those that this settles aren't compared
+with each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched, chain, groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +40,8 @@ TILE_TEXTS = 512
 _PLACE_SHINGLES = 1024
 _MATRIX_COLUMNS = 4096
 _ROWS_PER_BATCH = 10_000
+_TILE = ("leader", "low", "high")
+_PASSED = "leader BIGINT, low BIGINT, high BIGINT, place INT, partners BINARY, digest BINARY"
 _FINDINGS = "digest BINARY, node BIGINT, root BIGINT, links BIGINT"
 
 
@@ -61,6 +66,7 @@ def near_duplicate_classes(
 
     Null and blank texts have empty sets and link with nothing. Repeated rows are copies, and rows
     that share an id are one node. Rows without an id link with nothing and get a null component.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError(f"width must be positive and percent from 1 to 100: {width}, {percent}")
@@ -259,8 +265,13 @@ def _with_slices(members: DataFrame, capacity: int, store: Store) -> DataFrame:
 
 def _compare_in_tiles(members: DataFrame, hopeful: DataFrame, percent: int) -> DataFrame:
     """Cut each group into slices, and compare every two of them unless both are settled."""
+    outlines = hopeful.selectExpr(
+        "* EXCEPT (shared)",
+        "size(shared) AS n_shared",
+        "slice(shared, 1, base + matches - 1) AS prefix",
+    )
     tiled = (
-        members.join(hopeful, "node")
+        members.join(outlines, "node")
         .where("open > 0")
         .selectExpr(
             "*",
@@ -268,14 +279,13 @@ def _compare_in_tiles(members: DataFrame, hopeful: DataFrame, percent: int) -> D
             "explode(sequence(0, if(settled, open, open + closed) - 1)) AS other",
         )
         .selectExpr("*", "least(slice, other) AS low", "greatest(slice, other) AS high")
-        .select(*_Member._fields)
-        .repartition("leader", "low", "high")
-        .sortWithinPartitions("leader", "low", "high", "node")
     )
-    return frames.map_batches(tiled, partial(_compare_tiles, percent), _FINDINGS)
+    passed = _per_tile(tiled, _Outline, partial(_screen, percent), _PASSED)
+    candidates = hopeful.join(passed, "digest")
+    return _per_tile(candidates, _Candidate, partial(_verify, percent), _FINDINGS)
 
 
-class _Member(NamedTuple):
+class _Outline(NamedTuple):
     """A text in the tile of slices ``low`` and ``high``. ``earlier`` are its smaller leaders."""
 
     leader: int
@@ -284,57 +294,94 @@ class _Member(NamedTuple):
     slice: int
     node: int
     digest: bytes
-    copies: int
     n_shingles: int
-    base: int
+    n_shared: int
     matches: int
-    shared: np.ndarray
+    signature: bytes
+    prefix: np.ndarray
     earlier: np.ndarray
 
 
-def _compare_tiles(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
-    members = chain.from_iterable(
-        map(_Member, *(column.to_numpy(zero_copy_only=False) for column in batch.columns))
-        for batch in batches
-    )
-    tiles = groupby(members, key=lambda member: (member.leader, member.low, member.high))
-    findings = chain.from_iterable(_tile_findings(list(tile), percent) for _, tile in tiles)
-    return (list(zip(*rows)) for rows in batched(findings, _ROWS_PER_BATCH))
+class _Candidate(NamedTuple):
+    """A text that may have links in its tile. ``partners`` has a bit for each ``place`` there."""
 
+    leader: int
+    low: int
+    high: int
+    place: int
+    partners: bytes | None
+    node: int
+    digest: bytes
+    copies: int
+    n_shingles: int
+    shared: np.ndarray
 
-def _tile_findings(tile: list[_Member], percent: int) -> Iterator[tuple]:
-    """For each text with links in this tile: the smallest node they reach, and their number."""
-    sides = [[n for n, m in enumerate(tile) if m.slice == s] for s in (tile[0].low, tile[0].high)]
-    if not all(sides):
+
+def _per_tile(
+    rows: DataFrame, kind: type, compute: Callable[[list], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Call ``compute`` with the texts of each tile, as tuples of ``kind`` in the order of nodes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+        texts = chain.from_iterable(
+            map(kind, *(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+            for batch in batches
+        )
+        found = chain.from_iterable(compute(list(t)) for _, t in groupby(texts, attrgetter(*_TILE)))
+        return (list(zip(*some)) for some in batched(found, _ROWS_PER_BATCH))
+
+    tiles = rows.select(*kind._fields).repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
+    return frames.map_batches(tiles, run, schema)
+
+
+def _screen(percent: int, tile: list[_Outline]) -> Iterator[tuple]:
+    """The texts of pairs that pass the multi-match test and haven't met at a smaller leader."""
+    places = [[n for n, m in enumerate(tile) if m.slice == s] for s in (tile[0].low, tile[0].high)]
+    if not all(places):
         return
-    pairs = _linked_pairs(*([tile[n] for n in side] for side in sides), percent)
-    left, right = (np.array(side)[places] for side, places in zip(sides, pairs))
-    copies = np.array([member.copies for member in tile])
+    sides = [[tile[n] for n in side] for side in places]
+    required = np.minimum.outer(*([m.matches for m in side] for side in sides))
+    passes = _overlaps(*([m.prefix for m in side] for side in sides)) >= required
+    passes &= _overlaps(*([m.earlier for m in side] for side in sides)) == 0
+    passes &= _is_similar(_most_overlaps(*sides), *sides, percent)
+
+    is_pair = np.zeros((len(tile), len(tile)), bool)
+    is_pair[np.ix_(*places)] = np.triu(passes, 1) if tile[0].low == tile[0].high else passes
+    leads = is_pair.any(axis=1)
+    for place in np.flatnonzero(leads | is_pair.any(axis=0)).tolist():
+        partners = np.packbits(is_pair[place]).tobytes() if leads[place] else None
+        yield *tile[place][: len(_TILE)], place, partners, tile[place].digest
+
+
+def _verify(percent: int, tile: list[_Candidate]) -> Iterator[tuple]:
+    """For each text with links in this tile: the smallest node they reach, and their number."""
+    rows = np.flatnonzero([text.partners is not None for text in tile])
+    is_pair = _bit_rows([tile[n].partners for n in rows])[:, [text.place for text in tile]]
+    columns = np.flatnonzero(is_pair.any(axis=0))
+    sides = [tile[n] for n in rows], [tile[n] for n in columns]
+    overlaps = _overlaps(*([text.shared for text in side] for side in sides))
+    found = np.nonzero(_is_similar(overlaps, *sides, percent) & is_pair[:, columns])
+    left, right, copies = rows[found[0]], columns[found[1]], np.array([t.copies for t in tile])
     links = np.bincount(np.append(left, right), copies[np.append(right, left)], len(tile))
-    for member, root, count in zip(tile, local_roots(len(tile), left, right), links):
+    for text, root, count in zip(tile, local_roots(len(tile), left, right), links):
         if count:
-            yield member.digest, member.node, tile[root].node, int(count)
+            yield text.digest, text.node, tile[root].node, int(count)
 
 
-def _linked_pairs(
-    left: list[_Member], right: list[_Member], percent: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the similar pairs, other than those that have met at a smaller leader."""
-    sides = (left, right)
-    prefixes = ([m.shared[: m.base + m.matches - 1] for m in side] for side in sides)
-    required = np.minimum.outer(*([m.matches for m in side] for side in sides))
-    is_candidate = _overlaps(*prefixes) >= required
-    is_candidate &= _overlaps(*([m.earlier for m in side] for side in sides)) == 0
-    if left[0].slice == right[0].slice:
-        is_candidate = np.triu(is_candidate, 1)
-
-    rows, columns = (np.flatnonzero(is_candidate.any(axis=axis)) for axis in (1, 0))
-    sides = ([left[n] for n in rows], [right[n] for n in columns])
-    overlap = _overlaps(*([m.shared for m in side] for side in sides))
-    sizes = np.add.outer(*([m.n_shingles for m in side] for side in sides))
-    is_similar = 100 * overlap >= percent * (sizes - overlap)
-    found = np.nonzero(is_similar & is_candidate[np.ix_(rows, columns)])
-    return rows[found[0]], columns[found[1]]
+def _is_similar(overlaps: np.ndarray, left: list, right: list, percent: int) -> np.ndarray:
+    sizes = np.add.outer(*([text.n_shingles for text in side] for side in (left, right)))
+    return 100 * overlaps >= percent * (sizes - overlaps)
+
+
+def _most_overlaps(left: list[_Outline], right: list[_Outline]) -> np.ndarray:
+    """The largest intersections that the signatures leave possible."""
+    one, other = (np.float32(1) - 2 * _bit_rows([m.signature for m in s]) for s in (left, right))
+    differences = (one.shape[1] - one @ other.T).astype(np.int64) // 2
+    return (np.add.outer(*([m.n_shared for m in s] for s in (left, right))) - differences) // 2
+
+
+def _bit_rows(packed: list[bytes]) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(b"".join(packed), np.uint8)).reshape(len(packed), -1)
 
 
 def _overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:

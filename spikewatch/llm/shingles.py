@@ -8,7 +8,7 @@ is ever gathered for it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.llm import frames, ragged
+from spikewatch.llm import frames, parcels, ragged
 from spikewatch.llm.memory import text_chunks
+from spikewatch.llm.parcels import Parcels
 from spikewatch.llm.words import Words, sequence_hashes
 
 BLOCK_BYTES = 6 * 2**20
@@ -26,9 +27,10 @@ BLOCK_BYTES = 6 * 2**20
 MAX_MATCHES = 8
 
 _REMEMBERED_DIGESTS = 500_000
-_COUNTS = "block INT, bucket INT, counters BINARY, counts BINARY"
+_SIGNATURE_BITS = 512
 _SETS = (
-    "digest BINARY, n_shingles BIGINT, shared ARRAY<BIGINT>, base INT, matches INT, typical DOUBLE"
+    "digest BINARY, n_shingles BIGINT, shared ARRAY<BIGINT>, base INT, matches INT,"
+    " typical DOUBLE, signature BINARY"
 )
 
 
@@ -42,6 +44,8 @@ def ordered_sets(texts: DataFrame, size: int, width: int, percent: int) -> DataF
         base: How many of them lie in its shortest prefix, in which every partner has a match.
         matches: The matches it requires; its prefix is longer by one less than that.
         typical: The mean logarithm of its shingles' frequencies.
+        signature: Each shared shingle flips one of these bits. So two sets differ in at least as
+            many shingles as their signatures do in bits.
     """
     spark = texts.sparkSession
     blocks = frames.bucket_count(spark, size, BLOCK_BYTES)
@@ -52,8 +56,14 @@ def ordered_sets(texts: DataFrame, size: int, width: int, percent: int) -> DataF
         .repartition("block")
         .dropDuplicates(["block", "digest"])
     )
-    reports = frames.map_groups([blocked], ["block"], partial(_report, width, buckets), _COUNTS)
-    answers = frames.map_groups([reports], ["bucket"], _answer, _COUNTS)
+    span = parcels.span_for(blocks)
+
+    def sent(senders: DataFrame, key: str, write: Callable[[pa.Table], Parcels]) -> DataFrame:
+        rows = frames.map_groups([senders], [key], lambda t: write(t).rows(span), parcels.SCHEMA)
+        return parcels.delivered(rows, span)
+
+    reports = sent(blocked, "block", partial(_report, width, buckets))
+    answers = sent(reports, "receiver", _answer).withColumnRenamed("receiver", "block")
     order = partial(_order, width, buckets, percent)
     return frames.map_groups([blocked, answers], ["block"], order, _SETS)
 
@@ -106,50 +116,35 @@ def _counters(sets: list[np.ndarray], buckets: int) -> np.ndarray:
     return (shingles >> 32) * buckets >> 32 << 32 | shingles & 0xFFFFFFFF
 
 
-def _report(width: int, buckets: int, block: pa.Table) -> frames.Columns:
+def _report(width: int, buckets: int, block: pa.Table) -> Parcels:
     ordered = np.sort(_counters(_shingle_sets(block, width), buckets))
     starts, counts = ragged.runs(ordered)
-    counters, number = ordered[starts], block["block"][0].as_py()
-    parts = [slice(start, start + length) for start, length in zip(*ragged.runs(counters >> 32))]
-    targets = [counters[part.start] >> 32 for part in parts]
-    return [[number] * len(parts), targets, *_packed(counters, counts, parts)]
+    counters = ordered[starts]
+    firsts, sizes = ragged.runs(counters >> 32)
+    senders = np.full(len(sizes), block["block"][0].as_py())
+    return Parcels(senders, counters[firsts] >> 32, sizes, counters, counts)
 
 
-def _answer(reports: pa.Table) -> frames.Columns:
-    counters, counts, sizes = _unpacked(reports)
+def _answer(rows: pa.Table) -> Parcels:
+    blocks, buckets, sizes, counters, counts = Parcels.of(rows)
     ordered = np.sort(counters << 32 | np.arange(len(counters), dtype=np.uint64))
     entries, (starts, lengths) = (ordered & 0xFFFFFFFF).view(np.int64), ragged.runs(ordered >> 32)
     totals = np.empty_like(counts)
     totals[entries] = np.repeat(np.add.reduceat(counts[entries], starts), lengths)
 
     shared = np.flatnonzero(totals > 1)
-    bounds = np.searchsorted(shared, ragged.bounds_of(sizes))
-    asked = np.flatnonzero(np.diff(bounds))
-    parts = [slice(bounds[row], bounds[row + 1]) for row in asked]
-    addresses = [reports[name].to_numpy()[asked] for name in ("block", "bucket")]
-    return [*addresses, *_packed(counters[shared], totals[shared], parts)]
-
-
-def _packed(counters: np.ndarray, counts: np.ndarray, parts: list[slice]) -> list[list[bytes]]:
-    narrow = (counters.astype("<u4"), np.minimum(counts, 2**32 - 1).astype("<u4"))
-    return [[column[part].tobytes() for part in parts] for column in narrow]
-
-
-def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The counters and counts of all rows, and how many each row has."""
-    counters, counts = (
-        np.frombuffer(b"".join(rows[name].to_pylist()), "<u4") for name in ("counters", "counts")
-    )
-    sizes = pc.binary_length(rows["counters"]).to_numpy() // 4
-    return counters.astype(np.uint64), counts.astype(np.int64), sizes
+    sizes = np.diff(np.searchsorted(shared, ragged.bounds_of(sizes)))
+    asked = np.flatnonzero(sizes)
+    answers = Parcels(buckets[asked], blocks[asked], sizes[asked], counters[shared], totals[shared])
+    return answers.by_receiver()
 
 
 def _order(
     width: int, buckets: int, percent: int, block: pa.Table, answers: pa.Table
 ) -> frames.Columns:
     digests, sets = block["digest"].combine_chunks(), _shingle_sets(block, width)
-    counters, totals, sizes = _unpacked(answers)
-    counters |= np.repeat(answers["bucket"].to_numpy().astype(np.uint64), sizes) << 32
+    senders, _, sizes, counters, totals = Parcels.of(answers)
+    counters |= np.repeat(senders.astype(np.uint64), sizes) << 32
     answer = pc.index_in(_counters(sets, buckets), pa.array(counters)).fill_null(len(totals))
     n_shingles = np.array([len(shingles) for shingles in sets])
     frequencies = np.split(np.append(totals, 1)[answer.to_numpy()], np.cumsum(n_shingles)[:-1])
@@ -161,7 +156,9 @@ def _prefix(percent: int, shingles: np.ndarray, frequencies: np.ndarray) -> tupl
     least_overlap = max(-(-len(shingles) * percent // 100), 1)
     base = len(shared) - least_overlap + 1
     if base < 1:
-        return [], None, None, None
+        return [], None, None, None, None
     order = shared[np.argsort(frequencies[shared], kind="stable")]
     matches = required_matches(frequencies[order], base)
-    return shingles[order].view(np.int64), base, matches, np.log(frequencies).mean()
+    ordered = shingles[order].view(np.int64)
+    flips = np.bincount(ordered % _SIGNATURE_BITS, minlength=_SIGNATURE_BITS)
+    return ordered, base, matches, np.log(frequencies).mean(), np.packbits(flips & 1).tobytes()

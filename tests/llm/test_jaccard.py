@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from spikewatch.llm import jaccard
+from spikewatch.llm import jaccard, parcels
 from spikewatch.llm.components import component_roots
 from spikewatch.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from spikewatch.llm.shingles import MAX_MATCHES, required_matches
@@ -95,6 +95,26 @@ def test_a_crowd_is_not_compared_pair_by_pair(spark, monkeypatch, own_words, cla
     assert tiled == [0]
 
 
+def test_a_loose_crowd_sends_few_whole_sets_and_counts_survive_the_hubs(spark, monkeypatch):
+    sent, map_batches, chance = {}, jaccard.frames.map_batches, random.Random(4)
+
+    def counting(rows, *arguments):
+        sent.update({name: rows.count() for name in ("prefix", "shared") if name in rows.columns})
+        return map_batches(rows, *arguments)
+
+    def variant() -> str:
+        swapped = chance.sample(range(120), 6)
+        return " ".join("other" if n in swapped else word for n, word in enumerate(prose(1, 120)))
+
+    monkeypatch.setattr(jaccard.frames, "map_batches", counting)
+    monkeypatch.setattr(parcels, "FAN_OUT", 2)
+    texts = [variant() for _ in range(400)]
+    docs = numbered([*texts, *(f"{text} more" for text in texts[:5])])
+    found = near_duplicate_classes(frame(spark, docs), count_links=True, tile_texts=32)
+    assert sorted(map(tuple, found.collect())) == _all_pairs(docs, 5, 75)
+    assert 0 < sent["shared"] < sent["prefix"] / 5
+
+
 def test_one_row_of_each_class_stays(spark):
     text = " ".join(prose(1, 50))
     kept = [(1, text), (4, ""), (5, ""), (6, None), (7, "first"), (None, text), (None, text)]
