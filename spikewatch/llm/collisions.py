@@ -8,8 +8,8 @@ Huang et al., "Query-aware locality-sensitive hashing for approximate nearest ne
 2015.
 
 The windows widen through one sorted array per leading projection, and only the entries that enter
-them are counted. A vector's collisions under the other projections are looked up only while it
-still has a fair chance of reaching the threshold.
+them are counted. The other projections follow in stages, and only for the vectors that still have a
+fair chance of reaching the threshold.
 """
 
 from __future__ import annotations
@@ -24,10 +24,13 @@ import numpy as np
 
 _DIAMETER = 2.0
 _FIRST_RADIUS = 2**-6
-# Projections of unit vectors are standard normal, and are kept as 16-bit numbers of such steps.
-_STEP = 2**-12
-_CODES = 2**16
+# Projections of unit vectors are standard normal. They are kept as codes of equal steps in a span.
+_SPAN = 6.0
+_FINE_CODES = 2**16
+_COARSE_CODES = 2**6
 _ROWS_PER_STEP = 512
+# Looking up one vector's codes costs as much as counting this many vectors in bit sets.
+_LOOKUP_COST = 16
 
 
 @dataclass(frozen=True)
@@ -87,13 +90,13 @@ class CollisionIndex:
         self.directions, norms = hashing.directions(vectors.shape[1]), _norms(vectors)
         self._scale = norms.max()
         lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)])
-        self.stages = [slice(*ends) for ends in pairwise([0, *hashing.thresholds])]
-        self.codes = [_coded(lifted @ self.directions[stage].T) for stage in self.stages]
-        leading = np.ascontiguousarray(self.codes[0].T)
-        self.order = np.argsort(leading, axis=1, kind="stable").ravel()
+        stages = pairwise([0, *hashing.thresholds])
+        leading, *later = (self.directions[start:stop] @ lifted.T for start, stop in stages)
+        self.stages, codes = list(map(Stage, later)), _coded(leading, _FINE_CODES)
+        self.order = np.argsort(codes, axis=1, kind="stable").ravel()
         # The arrays lie end to end, each lifted above those before it, so one search serves all.
-        self.floors = np.arange(len(leading)) * _CODES
-        self.sorted = (np.sort(leading, axis=1) + self.floors[:, None]).ravel()
+        self.floors = np.arange(len(codes)) * _FINE_CODES
+        self.sorted = (np.sort(codes, axis=1) + self.floors[:, None]).ravel()
         self.entered = self.verified = 0
 
     def nearest(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,40 +120,91 @@ class CollisionIndex:
             radius = min(radius * self.hashing.growth, enough)
 
 
+class Stage:
+    """Some further projections of all vectors, as coarse codes. Windows are rounded outwards."""
+
+    def __init__(self, projections: np.ndarray) -> None:
+        self._codes = np.ascontiguousarray(_coded(projections, _COARSE_CODES).T)
+
+    def collisions(self, centres: np.ndarray, reach: float, vectors: np.ndarray) -> np.ndarray:
+        """In how many windows each of ``vectors`` lies. Many are counted 64 to a machine word."""
+        low, high = (_coded(centres + side, _COARSE_CODES) for side in (-reach, reach))
+        if _LOOKUP_COST * len(vectors) < len(self._codes):
+            return _per_row(self._codes, vectors, partial(_within, low, high))
+        each = np.arange(len(centres))
+        digits = _bitwise_sum(self._below[each, high + 1] ^ self._below[each, low])
+        counts = np.zeros(64 * digits.shape[1], np.min_scalar_type(len(centres)))
+        for digit in np.unpackbits(digits[::-1].view(np.uint8), axis=1, bitorder="little"):
+            counts += counts + digit
+        return counts[vectors]
+
+    @cached_property
+    def _below(self) -> np.ndarray:
+        """For each projection and code, the bit set of the vectors with a smaller code."""
+        word, bit = np.divmod(np.arange(len(self._codes)), 64)
+        bits, words = np.uint64(1) << bit.astype(np.uint64), word[-1] + 1
+        below = np.zeros((self._codes.shape[1], _COARSE_CODES + 1, words), "<u8")
+        for sets, codes in zip(below, self._codes.T):
+            np.add.at(sets[1:].ravel(), codes * words + word, bits)
+            np.bitwise_or.accumulate(sets, out=sets)
+        return below
+
+
 class Windows:
     """One query's windows in an index, and the collisions within those of the sorted arrays."""
 
     def __init__(self, index: CollisionIndex, unit_query: np.ndarray) -> None:
-        self._index, self._centres = index, index.directions[:, :-1] @ unit_query
-        middles = index.floors + _coded(self._centres[index.stages[0]])
-        self._starts = self._stops = index.sorted.searchsorted(middles).tolist()
+        centres, self._index = index.directions[:, :-1] @ unit_query, index
+        self._leading, *self._later, _ = np.split(centres, list(index.hashing.thresholds))
+        self._starts = self._stops = self._places(0, "left")
         self._collisions = np.zeros(len(index.ids), np.int16)
 
     def widen(self, radius: float, eligible: np.ndarray) -> np.ndarray:
         """Widen the windows to ``radius``, and return the candidates among the ``eligible``."""
         index, reach = self._index, self._index.hashing.reach * radius
-        low, high = _coded(self._centres - reach), _coded(self._centres + reach)
-        leading, *later = zip(index.stages, index.codes, index.hashing.thresholds.values())
-        starts = index.sorted.searchsorted(index.floors + low[leading[0]]).tolist()
-        stops = index.sorted.searchsorted(index.floors + high[leading[0]], "right").tolist()
+        starts, stops = self._places(-reach, "left"), self._places(reach, "right")
         sides = zip(starts + self._stops, self._starts + stops)
         entering = np.concatenate([index.order[start:stop] for start, stop in sides])
         np.add.at(self._collisions, entering, np.int16(1))
         self._starts, self._stops, index.entered = starts, stops, index.entered + len(entering)
 
-        hopeful = np.flatnonzero((self._collisions >= leading[2]) & eligible)
+        first_threshold, *thresholds = index.hashing.thresholds.values()
+        hopeful = np.flatnonzero((self._collisions >= first_threshold) & eligible)
         collisions = self._collisions[hopeful]
-        for stage, codes, threshold in later:
+        for stage, centres, threshold in zip(index.stages, self._later, thresholds):
             if len(hopeful):
-                collisions += _per_row(codes, hopeful, partial(_within, low[stage], high[stage]))
+                collisions += stage.collisions(centres, reach, hopeful)
                 stay = np.flatnonzero(collisions >= threshold)
                 hopeful, collisions = hopeful[stay], collisions[stay]
         return hopeful
 
-
-def _coded(projections: np.ndarray) -> np.ndarray:
-    steps = projections / _STEP + _CODES // 2
-    return np.minimum(np.maximum(steps, 0), _CODES - 1).astype(np.uint16)
+    def _places(self, offset: float, side: str) -> list[int]:
+        codes = self._index.floors + _coded(self._leading + offset, _FINE_CODES)
+        return self._index.sorted.searchsorted(codes, side).tolist()
+
+
+def _coded(projections: np.ndarray, codes: int) -> np.ndarray:
+    steps = projections * (codes / _SPAN)
+    steps += codes // 2
+    return steps.clip(0, codes - 1, out=steps).astype(np.min_scalar_type(codes - 1))
+
+
+def _bitwise_sum(sets: np.ndarray) -> np.ndarray:
+    """Add bit sets position by position. Return the binary digits of the sums, lowest first."""
+    digits, carries = [], []
+    while len(sets) > 1 or carries:
+        if len(sets) == 1:
+            digits.append(sets[0])
+            sets, carries = np.concatenate(carries), []
+        elif third := len(sets) // 3:
+            one, two, three = sets[: 3 * third].reshape(3, third, -1)
+            half = one ^ two
+            carries.append(one & two | half & three)
+            sets = np.concatenate([half ^ three, sets[3 * third :]])
+        else:
+            carries.append(sets[:1] & sets[1:])
+            sets = sets[:1] ^ sets[1:]
+    return np.stack([*digits, sets[0]])
 
 
 def _per_row(

@@ -41,8 +41,13 @@ def test_collisions_are_counted_exactly_and_each_entry_once():
         index = CollisionIndex(np.arange(150), vectors, hashing)
         windows = Windows(index, vectors[query])
         for radius in (0.2, 0.5, 0.9, 1.6):
-            low, high = (_coded(projected[query] + n * hashing.reach * radius) for n in (-1, 1))
-            inside = (low <= _coded(projected)) & (_coded(projected) <= high)
+            ends = [projected[query] + side * hashing.reach * radius for side in (-1, 1)]
+            low, high, codes = (
+                np.hstack([_coded(values[..., :3], 2**16), _coded(values[..., 3:], 2**6)])
+                for values in (*ends, projected)
+            )
+            inside = (low <= codes) & (codes <= high)
+            assert inside[(ends[0] <= projected) & (projected <= ends[1])].all()
             passes = [inside[:, :n].sum(axis=1) >= least for n, least in hashing.thresholds.items()]
             candidates = windows.widen(radius, np.ones(150, bool))
             assert candidates.tolist() == np.flatnonzero(np.all(passes, axis=0)).tolist()
