@@ -99,7 +99,7 @@ class Automaton:
         lanes = np.arange(len(words))
         while len(lanes):
             here, deep, word = place[lanes], depth[lanes], words[lanes]
-            moves = self._words[here + deep] == word
+            moves = (self._words[here + deep] == word) & (deep < self._window)
             others = np.flatnonzero(~moves)
             edges = self._edges_from(here[others], deep[others], word[others])
             found, exists = _lookup(self._edges, edges)

@@ -35,12 +35,13 @@ def _search_all(docs: Docs, items: Docs) -> list[tuple]:
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(
-    st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=6),
+    st.lists(st.lists(st.integers(0, 2), max_size=30), max_size=6),
     st.lists(st.sampled_from([0, 1, 2] * 9 + [UNKNOWN]), max_size=40),
     st.integers(1, 6),
 )
 def test_the_automaton_reports_every_window_with_its_texts(texts, words, window):
-    words, counts = words * 9, np.array(list(map(len, texts)), int)
+    broken_off = [[*text[:size], word] for text in texts for size, word in enumerate(words)]
+    words, counts = sum(broken_off, words), np.array(list(map(len, texts)), int)
     automaton, found = Automaton(np.array(sum(texts, []), int), counts, window), set()
     for firsts, ends, states in automaton.matches(np.array(words, int), np.zeros(len(words))):
         for first, end, start, count in zip(firsts, ends, *automaton.texts_of(states)):
