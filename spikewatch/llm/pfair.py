@@ -118,7 +118,8 @@ class Lanes:
 
 def timetable(spark: SparkSession, lanes: Lanes, stretch_turns: int = STRETCH_TURNS) -> DataFrame:
     """The slot, as ``block``, of every ``lane`` and ``turn``. A task lays out one stretch."""
-    count = max(1, -(-sum(lanes.limits) // stretch_turns))
+    # The last stretch is never full, so it has no end and takes all the turns that still wait.
+    count = sum(lanes.limits) // stretch_turns + 1
     stretches = spark.range(0, count, numPartitions=count).selectExpr("int(id) AS stretch")
     with scratch_tables(spark, "pfair-lows") as store:
         followed = stretches.where(f"stretch < {count - 1}")

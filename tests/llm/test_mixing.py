@@ -90,6 +90,11 @@ def test_stretches_laid_out_apart_equal_a_single_pass(spark, limits):
     assert sorted(slots.collect()) == _slot_by_slot(shares, limits)
 
 
+def test_turns_that_wait_at_the_end_of_a_full_stretch_are_laid_out_too(spark):
+    slots = timetable(spark, Lanes([1, 1, 1], [2, 2, 2]), stretch_turns=3)
+    assert sorted(slots.collect()) == _slot_by_slot([1, 1, 1], [2, 2, 2])
+
+
 def test_source_mix_keeps_every_source_within_a_block_of_its_tempered_weight(spark, small_tables):
     sizes = Counter(row["source"] for row in table_rows(small_tables, "documents"))
     mean = sizes.total() / len(sizes)
