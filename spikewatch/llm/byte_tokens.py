@@ -19,9 +19,10 @@ from tokenizers import Tokenizer
 from spikewatch.llm import ragged
 from spikewatch.llm.words import byte_mask
 
-# A remembered word takes about 70 bytes.
-REMEMBERED_WORDS = 800_000
+# The size of the remembered words. Their ids take about three times as much.
+REMEMBERED_BYTES = 2**24
 
+_OFFSET_BYTES = 8
 _LINE_BYTES = 2048
 _LINES_PER_CALL = 32
 _PIECE_SPACE = "▁"
@@ -154,7 +155,7 @@ class WordMemory:
 
     def tokens(self, distinct: pa.Array) -> list[Tokens]:
         """Each tokenizer's ids of the words. A word that one of them misspells has none at all."""
-        if len(self._words) > REMEMBERED_WORDS:
+        if self._words.nbytes > REMEMBERED_BYTES:
             self._forget_unused()
         entries, places = np.full(len(distinct), -1), pc.index_in(self._words, distinct)
         known = pc.indices_nonzero(places.is_valid()).to_numpy()
@@ -168,7 +169,9 @@ class WordMemory:
         return [tokens.take(entries) for tokens in self._tokens]
 
     def _forget_unused(self) -> None:
-        kept = np.flatnonzero(self._reused)[: REMEMBERED_WORDS // 2]
+        reused = np.flatnonzero(self._reused)
+        sizes = pc.binary_length(self._words).to_numpy()[reused] + _OFFSET_BYTES
+        kept = reused[np.cumsum(sizes) <= REMEMBERED_BYTES // 2]
         self._words, self._reused = self._words.take(kept), np.zeros(len(kept), bool)
         self._tokens = [tokens.take(kept) for tokens in self._tokens]
 

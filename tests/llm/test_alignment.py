@@ -121,7 +121,7 @@ def test_texts_are_cut_into_words_after_solid_characters_only():
 
 
 def test_forgetting_words_and_keeping_texts_whole_change_nothing(monkeypatch):
-    monkeypatch.setattr(byte_tokens, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(byte_tokens, "REMEMBERED_BYTES", 1000)
     for seed in range(6):
         monkeypatch.setattr(_memory().tokenizers[0], "keeps_words_apart", seed < 5)
         text = " ".join(prose(seed, 150, vocabulary=200))
