@@ -66,7 +66,6 @@ _AT_OR_DOT = re.compile(
     rf"(?P<dot>{_BRACKETED_DOT}|{_BARE_DOT})|{_BRACKETED_AT}"
     rf"|{_GAP}(?:@\s++|at\s++(?={_CREDIBLE_DOMAIN}))"
 )
-_HINT = re.compile(r"dot|@(?<=\s@)|[(\[{<]\s*+(?:at|[@.])")
 _UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\xff]")
 
 
@@ -202,7 +201,7 @@ def _normalise(text: str) -> tuple[str, list[_OffsetMap]]:
     text = text.encode().lower().decode()
     if any(name in text for name in (*_DIGIT_NAMES, "plus")):
         text = transduce(text, _SPELLED, lambda m: str(_DIGIT_NAMES.index(m[1])) if m[1] else "+")
-    if _HINT.search(text):
+    if any(mark in text for mark in ("dot", *"@([{<")):
         text = transduce(text, _AT_OR_DOT, lambda match: "." if match["dot"] else "@")
     return text, maps
 
