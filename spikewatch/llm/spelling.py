@@ -34,6 +34,7 @@ CELL_LETTERS = 2**19
 # A cell is halved only if the smaller half gets at least this share of its words.
 _SMALLEST_HALF = 1 / 8
 _SEEKERS_PER_WORD = 3
+_WORDS_PER_CUT = 1000
 _PAIRS = "word STRING, n BIGINT, near STRING, near_n BIGINT"
 
 # Each word is indexed in the tree of its length, and searches that tree and the next shorter one.
@@ -150,12 +151,18 @@ def _cell_sizes(placed: DataFrame) -> DataFrame:
 
 
 def _cuts(placed: DataFrame, overfull: DataFrame) -> DataFrame:
-    """For each cell that can be halved, the ``letter`` that its upper half has ``cut`` times."""
+    """For each cell that can be halved, the ``letter`` that its upper half has ``cut`` times.
+
+    The cut is chosen on a draw of the cell's words. It decides only which task gets which words.
+    """
+    is_drawn = F.pmod(F.xxhash64("word"), "words") < _WORDS_PER_CUT
+    drawn = lookup_join(placed.where("is_indexed"), overfull, ["cell"], "inner").where(is_drawn)
+    # The empty letter counts the words that were drawn.
     histograms = (
-        lookup_join(placed.where("is_indexed"), overfull, ["cell"], "inner")
-        .selectExpr("*", "explode(array_distinct(split(word, ''))) AS letter")
-        .groupBy("cell", "words", "letter", F.expr(_TIMES))
+        drawn.selectExpr("*", "explode(array_union(split(word, ''), array(''))) AS letter")
+        .groupBy("cell", "letter", F.expr(_TIMES))
         .count()
+        .withColumn("words", F.max("count").over(Window.partitionBy("cell")))
     )
     upper = F.sum("count").over(Window.partitionBy("cell", "letter").orderBy(F.desc("times")))
     return (
