@@ -9,7 +9,8 @@ Huang et al., "Query-aware locality-sensitive hashing for approximate nearest ne
 
 The windows widen through one sorted array per leading projection, and only the entries that enter
 them are counted. The other projections follow in stages, and only for the vectors that still have a
-fair chance of reaching the threshold.
+fair chance of reaching the threshold. Where windows hold much of the shard, as for a query without
+close neighbours, their members are counted in bit sets instead.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ _COARSE_CODES = 2**6
 _ROWS_PER_STEP = 512
 # Looking up one vector's codes costs as much as counting this many vectors in bit sets.
 _LOOKUP_COST = 16
+_NARROW_SHARE = 1 / 4
 
 
 @dataclass(frozen=True)
@@ -91,8 +93,8 @@ class CollisionIndex:
         self._scale = norms.max()
         lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)])
         stages = pairwise([0, *hashing.thresholds])
-        leading, *later = (self.directions[start:stop] @ lifted.T for start, stop in stages)
-        self.stages, codes = list(map(Stage, later)), _coded(leading, _FINE_CODES)
+        self.stages = [Stage(self.directions[start:stop] @ lifted.T) for start, stop in stages]
+        codes = _coded(self.directions[: hashing.arrays] @ lifted.T, _FINE_CODES)
         self.order = np.argsort(codes, axis=1, kind="stable").ravel()
         # The arrays lie end to end, each lifted above those before it, so one search serves all.
         self.floors = np.arange(len(codes)) * _FINE_CODES
@@ -121,22 +123,25 @@ class CollisionIndex:
 
 
 class Stage:
-    """Some further projections of all vectors, as coarse codes. Windows are rounded outwards."""
+    """Some projections of all vectors, as coarse codes. Windows are rounded outwards."""
 
     def __init__(self, projections: np.ndarray) -> None:
         self._codes = np.ascontiguousarray(_coded(projections, _COARSE_CODES).T)
 
-    def collisions(self, centres: np.ndarray, reach: float, vectors: np.ndarray) -> np.ndarray:
-        """In how many windows each of ``vectors`` lies. Many are counted 64 to a machine word."""
+    def collisions(self, centres: np.ndarray, reach: float, wanted: np.ndarray) -> np.ndarray:
+        """In how many windows each vector lies. Those that aren't ``wanted`` may be left at 0."""
         low, high = (_coded(centres + side, _COARSE_CODES) for side in (-reach, reach))
-        if _LOOKUP_COST * len(vectors) < len(self._codes):
-            return _per_row(self._codes, vectors, partial(_within, low, high))
+        counts = np.zeros(len(wanted), np.min_scalar_type(len(centres)))
+        if _LOOKUP_COST * np.count_nonzero(wanted) < len(wanted):
+            few = np.flatnonzero(wanted)
+            counts[few] = _per_row(self._codes, few, partial(_within, low, high))
+            return counts
         each = np.arange(len(centres))
         digits = _bitwise_sum(self._below[each, high + 1] ^ self._below[each, low])
-        counts = np.zeros(64 * digits.shape[1], np.min_scalar_type(len(centres)))
-        for digit in np.unpackbits(digits[::-1].view(np.uint8), axis=1, bitorder="little"):
-            counts += counts + digit
-        return counts[vectors]
+        for digit in reversed(digits):
+            counts += counts
+            counts += np.unpackbits(digit.view(np.uint8), count=len(counts), bitorder="little")
+        return counts
 
     @cached_property
     def _below(self) -> np.ndarray:
@@ -155,31 +160,39 @@ class Windows:
 
     def __init__(self, index: CollisionIndex, unit_query: np.ndarray) -> None:
         centres, self._index = index.directions[:, :-1] @ unit_query, index
-        self._leading, *self._later, _ = np.split(centres, list(index.hashing.thresholds))
+        self._centres = np.split(centres, list(index.hashing.thresholds))
         self._starts = self._stops = self._places(0, "left")
-        self._collisions = np.zeros(len(index.ids), np.int16)
+        self._collisions = np.zeros(len(index.ids), np.min_scalar_type(len(centres)))
 
     def widen(self, radius: float, eligible: np.ndarray) -> np.ndarray:
         """Widen the windows to ``radius``, and return the candidates among the ``eligible``."""
         index, reach = self._index, self._index.hashing.reach * radius
+        stages = zip(index.stages, self._centres, index.hashing.thresholds.values())
+        collisions, hopeful = np.zeros_like(self._collisions), eligible.copy()
+        if self._count_entering(reach):
+            *_, threshold = next(stages)
+            collisions += self._collisions
+            hopeful &= collisions >= threshold
+        for stage, centres, threshold in stages:
+            if hopeful.any():
+                collisions += stage.collisions(centres, reach, hopeful)
+                hopeful &= collisions >= threshold
+        return np.flatnonzero(hopeful)
+
+    def _count_entering(self, reach: float) -> bool:
+        """Move the windows' ends in the sorted arrays, unless they would no longer be narrow."""
         starts, stops = self._places(-reach, "left"), self._places(reach, "right")
+        if sum(stops) - sum(starts) > _NARROW_SHARE * len(self._index.order):
+            return False
         sides = zip(starts + self._stops, self._starts + stops)
-        entering = np.concatenate([index.order[start:stop] for start, stop in sides])
-        np.add.at(self._collisions, entering, np.int16(1))
-        self._starts, self._stops, index.entered = starts, stops, index.entered + len(entering)
-
-        first_threshold, *thresholds = index.hashing.thresholds.values()
-        hopeful = np.flatnonzero((self._collisions >= first_threshold) & eligible)
-        collisions = self._collisions[hopeful]
-        for stage, centres, threshold in zip(index.stages, self._later, thresholds):
-            if len(hopeful):
-                collisions += stage.collisions(centres, reach, hopeful)
-                stay = np.flatnonzero(collisions >= threshold)
-                hopeful, collisions = hopeful[stay], collisions[stay]
-        return hopeful
+        entering = np.concatenate([self._index.order[start:stop] for start, stop in sides])
+        np.add.at(self._collisions, entering, self._collisions.dtype.type(1))
+        self._starts, self._stops = starts, stops
+        self._index.entered += len(entering)
+        return True
 
     def _places(self, offset: float, side: str) -> list[int]:
-        codes = self._index.floors + _coded(self._leading + offset, _FINE_CODES)
+        codes = self._index.floors + _coded(self._centres[0] + offset, _FINE_CODES)
         return self._index.sorted.searchsorted(codes, side).tolist()
 
 
@@ -189,22 +202,20 @@ def _coded(projections: np.ndarray, codes: int) -> np.ndarray:
     return steps.clip(0, codes - 1, out=steps).astype(np.min_scalar_type(codes - 1))
 
 
-def _bitwise_sum(sets: np.ndarray) -> np.ndarray:
-    """Add bit sets position by position. Return the binary digits of the sums, lowest first."""
-    digits, carries = [], []
-    while len(sets) > 1 or carries:
-        if len(sets) == 1:
-            digits.append(sets[0])
-            sets, carries = np.concatenate(carries), []
-        elif third := len(sets) // 3:
-            one, two, three = sets[: 3 * third].reshape(3, third, -1)
-            half = one ^ two
-            carries.append(one & two | half & three)
-            sets = np.concatenate([half ^ three, sets[3 * third :]])
-        else:
-            carries.append(sets[:1] & sets[1:])
-            sets = sets[:1] ^ sets[1:]
-    return np.stack([*digits, sets[0]])
+def _bitwise_sum(sets: np.ndarray) -> list[np.ndarray]:
+    """Add bit sets position by position, in place. Return the sums' binary digits, lowest first."""
+    carries = []
+    while third := len(sets) // 3:
+        one, two, three = sets[-3 * third :].reshape(3, third, -1)
+        carries.append(one & two)
+        one ^= two
+        carries[-1] |= np.bitwise_and(one, three, out=two)
+        one ^= three
+        sets = sets[: -2 * third]
+    if len(sets) == 2:
+        carries.append(sets[:1] & sets[1:])
+        sets[0] ^= sets[1]
+    return [sets[0], *(_bitwise_sum(np.concatenate(carries)) if carries else ())]
 
 
 def _per_row(

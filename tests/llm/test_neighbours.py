@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spikewatch.llm import queries
+from spikewatch.llm import collisions, queries
 from spikewatch.llm.collisions import CollisionIndex, Hashing, Windows, _coded
 from spikewatch.llm.neighbours import nearest_neighbours
 from spikewatch.sources.tables import literal_table
@@ -34,7 +34,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
-def test_collisions_are_counted_exactly_and_each_entry_once():
+@pytest.mark.parametrize(("narrow_share", "leading_codes"), [(1, 2**16), (0, 2**6)])
+def test_collisions_are_counted_exactly_in_arrays_and_in_bit_sets(
+    monkeypatch, narrow_share, leading_codes
+):
+    monkeypatch.setattr(collisions, "_NARROW_SHARE", narrow_share)
     vectors, hashing = _unit(np.random.default_rng(0).normal(size=(150, 6))), Hashing(21, arrays=3)
     projected = vectors @ hashing.directions(6)[:, :-1].T
     for query in range(10):
@@ -43,7 +47,7 @@ def test_collisions_are_counted_exactly_and_each_entry_once():
         for radius in (0.2, 0.5, 0.9, 1.6):
             ends = [projected[query] + side * hashing.reach * radius for side in (-1, 1)]
             low, high, codes = (
-                np.hstack([_coded(values[..., :3], 2**16), _coded(values[..., 3:], 2**6)])
+                np.hstack([_coded(values[..., :3], leading_codes), _coded(values[..., 3:], 2**6)])
                 for values in (*ends, projected)
             )
             inside = (low <= codes) & (codes <= high)
@@ -51,7 +55,7 @@ def test_collisions_are_counted_exactly_and_each_entry_once():
             passes = [inside[:, :n].sum(axis=1) >= least for n, least in hashing.thresholds.items()]
             candidates = windows.widen(radius, np.ones(150, bool))
             assert candidates.tolist() == np.flatnonzero(np.all(passes, axis=0)).tolist()
-            assert index.entered == inside[:, :3].sum()
+            assert index.entered == narrow_share * inside[:, :3].sum()
 
 
 def test_few_vectors_are_verified():
@@ -62,7 +66,8 @@ def test_few_vectors_are_verified():
     assert index.verified < 0.1 * 30 * len(vectors)
 
 
-def test_the_entries_read_grow_slower_than_a_table_whose_clusters_fill_up():
+def test_the_entries_read_grow_slower_than_a_table_whose_clusters_fill_up(monkeypatch):
+    monkeypatch.setattr(collisions, "_NARROW_SHARE", 1)
     generator, entered = np.random.default_rng(3), []
     centres = _unit(generator.normal(size=(20, 64)))
     planes = generator.normal(size=(20, 3, 64)) / 40
