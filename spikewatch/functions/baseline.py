@@ -27,11 +27,24 @@ def spread(value: str, count: int | str) -> Column:
     are several times slower than primitive ones. So each value is split into a high and a low limb,
     whose products are summed as longs, and decimals come in only where a high limb isn't 0.
     """
-    high, low = f"shiftright({value}, {_LIMB_BITS})", f"({value} & {2**_LIMB_BITS - 1})"
-    highs, mixed = (
-        f"coalesce(sum({high} * {limb}) FILTER (WHERE {high} != 0), 0)" for limb in (high, low)
+    highs, mixed, lows = _square_terms(value)
+    is_large = f"{_high(value)} != 0"
+    rare = (f"coalesce(sum({term}) FILTER (WHERE {is_large}), 0)" for term in (highs, mixed))
+    return spread_of_sums(count, f"sum({value})", *rare, f"sum({lows})")
+
+
+def array_sums(counts: str) -> list[str]:
+    """SQL for the four sums that :func:`spread_of_sums` takes, over an array of counts."""
+    total, highs, mixed, lows = (
+        f"aggregate({counts}, 0L, (so_far, count) -> so_far + {term})"
+        for term in ("count", *_square_terms("count"))
     )
-    total, lows = f"sum({value})", f"sum({low} * {low})"
+    is_small = f"array_min({counts}) >= 0 AND array_max({counts}) < {2**_LIMB_BITS}"
+    return [total, *(f"IF({is_small}, 0L, {rare})" for rare in (highs, mixed)), lows]
+
+
+def spread_of_sums(count: int | str, total: str, highs: str, mixed: str, lows: str) -> Column:
+    """The spread of ``count`` values, from their sum and those of their limbs' products."""
     squares = f"{highs} * {4**_LIMB_BITS}BD + {mixed} * {2 * 2**_LIMB_BITS}BD + {lows}"
     return F.expr(
         f"""IF({highs} = 0 AND {lows} < {_LONG_MAX} DIV greatest({count}, 1),
@@ -75,3 +88,13 @@ def reaches(threshold: float | str) -> Column:
     is_close = f"""abs(z_score - {limit}) < 1e-9 * {limit}
                    AND rint({limit} * {_THRESHOLD_SCALE}) / {_THRESHOLD_SCALE} = {limit}"""
     return F.expr(f"coalesce(IF({is_close}, {exact}, NULL), z_score >= {limit})")
+
+
+def _square_terms(value: str) -> tuple[str, str, str]:
+    """The products of a value's limbs that make up its square: high, mixed and low."""
+    high, low = _high(value), f"({value} & {2**_LIMB_BITS - 1})"
+    return f"{high} * {high}", f"{high} * {low}", f"{low} * {low}"
+
+
+def _high(value: str) -> str:
+    return f"shiftright({value}, {_LIMB_BITS})"

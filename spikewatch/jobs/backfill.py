@@ -13,8 +13,8 @@ from spikewatch.functions.months import month_index
 from spikewatch.operators.replay import period_scores, replay_dates
 from spikewatch.settings import STANDARD, MonitorSettings
 from spikewatch.sources import folders, schemas
-from spikewatch.sources.scratch import scratch_tables
-from spikewatch.sources.tables import no_rows, read_stored, replace_partitions, replace_table
+from spikewatch.sources.scratch import cached
+from spikewatch.sources.tables import no_rows, overwrite_folder, read_stored, replace_partitions
 
 DATES_PER_COMMIT = 26
 
@@ -41,12 +41,11 @@ def backfill_scores(
     stored = {day for day in dates if _partition(day) in present}
     wanted = set(dates) - stored if resume else set(dates)
     if wanted:
-        with scratch_tables(spark, "period-scores") as store:
-            periods = store(period_scores(daily, wanted, settings).sortWithinPartitions("month_no"))
+        with cached(period_scores(daily, wanted, settings)) as periods:
             for days in batched(sorted(wanted), dates_per_commit):
                 needed = F.col("month_no").between(month_index(days[0]), month_index(days[-1]))
                 scores = replay_dates(periods.where(needed), days, settings)
-                replace_partitions(scores, path, "run_date")
+                replace_partitions(scores.hint("rebalance", "run_date"), path, "run_date")
         _clear_unscored(daily, wanted & stored, path)
     return score_history(spark, output)
 
@@ -66,7 +65,7 @@ def _clear_unscored(daily: DataFrame, rerun: Collection[date], path: str) -> Non
     for day in rerun:
         if day < earliest:
             nothing = no_rows(daily.sparkSession, schemas.SCORES)
-            replace_table(nothing, folders.child(path, _partition(day)))
+            overwrite_folder(nothing, folders.child(path, _partition(day)))
 
 
 def _partition(day: date) -> str:

@@ -5,20 +5,19 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.functions import baseline
 from spikewatch.functions.months import month_index
 from spikewatch.operators import scoring
 from spikewatch.session import shuffle_partitions
 from spikewatch.settings import WHOLE_MONTH, MonitorSettings
-from spikewatch.sources.tables import literal_table
 
 # A month number and a window length.
 Period = tuple[int, int]
 
-# Stands in for a month number, and lies far from any real one.
-_EVERY_PERIOD = -1_000_000
+_SUMS = ("hist_total", "highs", "mixed", "lows")
 
 
 def rolling_baselines(
@@ -26,36 +25,41 @@ def rolling_baselines(
 ) -> DataFrame:
     """The baselines of every series and period, by ``month_no`` and ``window_days``.
 
-    Each non-zero monthly count is handed only to the periods that look back on it, so the work
-    grows in step with the number of periods. A series' earliest row goes to all periods instead,
-    which gives silent months their zeros and every row the series' ``first_seen`` date. The table
-    that says which periods read which month is bounded by the calendar, so it is broadcast.
+    Each series becomes one row with a timeline of its counts per window. A frame as long as the
+    history then slides along that, so no count is ever copied into a row of its own, and silent
+    months count as 0. Every row also has the series' ``first_seen`` date.
     """
-    reach = max(histories)
-    months, windows = extent(periods, reach)
-    links = (
-        (scored, days, source)
-        for scored, days in set(periods)
-        for source in (*range(scored - reach, scored + 1), _EVERY_PERIOD)
+    months, windows = extent(periods, max(histories))
+    # Given a number, adaptive execution doesn't merge partitions that are about to grow.
+    sums = scoring.window_sums(daily, keys, months, windows).repartition(
+        shuffle_partitions(daily.sparkSession), *keys
     )
-    readers = literal_table(daily.sparkSession, links, "scored INT, window_days BIGINT, source INT")
-
-    by_age = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("first_seen"))
-    sums = (
-        scoring.window_sums(daily, keys, months, windows)
-        # Given a number, adaptive execution doesn't merge partitions that are about to fan out.
-        .repartition(shuffle_partitions(daily.sparkSession), *keys)
-        .withColumn("place", F.row_number().over(by_age))
-        .withColumn("source", F.expr(f"IF(place = 1, {_EVERY_PERIOD}, month_no)"))
+
+    def case(days: int) -> str:
+        counts = f"transform(timeline.{scoring.sum_column(days)}, count -> coalesce(count, 0L))"
+        scored = ", ".join(str(month) for month, own in sorted(set(periods)) if own == days)
+        return f"{days}L, {counts}, CAST(array({scored}) AS ARRAY<INT>)"
+
+    cases = f"stack({len(windows)}, {', '.join(map(case, windows))})"
+    frames = (
+        _timelines(sums, keys, months, windows)
+        .selectExpr("*", f"{cases} AS (window_days, counts, scored)")
+        .selectExpr("*", "explode(scored) AS month_no")
+        .withColumn("history", F.explode(F.lit(list(histories))))
+        .withColumn("place", F.col("month_no") - months.start)
+        .withColumn("frame", F.expr("slice(counts, place - history + 1, history)"))
     )
-    counts = (
-        scoring.window_counts(sums, windows)
-        .where("count != 0 OR place = 1")
-        .join(F.broadcast(readers), ["window_days", "source"])
-        .withColumns({"months_back": F.expr("scored - month_no"), "month_no": F.expr("scored")})
+    totals = frames.select(
+        *keys,
+        "month_no",
+        "window_days",
+        "first_seen",
+        F.expr("counts[place] AS current_count"),
+        F.expr("bigint(history) AS hist_months"),
+        *(F.expr(f"{total} AS {name}") for total, name in zip(baseline.array_sums("frame"), _SUMS)),
     )
-    case = [*keys, "month_no", "window_days"]
-    return scoring.baselines(counts, case, histories, F.expr("min(first_seen) AS first_seen"))
+    spread = baseline.spread_of_sums("hist_months", *_SUMS)
+    return totals.withColumn("hist_spread", spread).drop(*_SUMS[1:])
 
 
 def rolling_scores(
@@ -75,3 +79,16 @@ def extent(periods: Collection[Period], history_months: int) -> tuple[range, lis
     """The months and windows to sum for ``periods``. If there are none, any month will do."""
     months, windows = zip(*(periods or [(month_index(date(2000, 1, 1)), WHOLE_MONTH)]))
     return scoring.with_history(months, history_months), sorted(set(windows))
+
+
+def _timelines(
+    sums: DataFrame, keys: Sequence[str], months: range, windows: Sequence[int]
+) -> DataFrame:
+    """Each series' ``timeline``: for every one of ``months``, its window sums or null."""
+    entry = f"struct(month_no, struct({', '.join(map(scoring.sum_column, windows))}))"
+    series = sums.groupBy(*keys).agg(
+        F.expr("min(first_seen) AS first_seen"),
+        F.expr(f"map_from_entries(collect_list(nvl2(month_no, {entry}, NULL))) AS by_month"),
+    )
+    in_order = f"transform(sequence({months[0]}, {months[-1]}), month -> by_month[month])"
+    return series.withColumn("timeline", F.expr(in_order))
