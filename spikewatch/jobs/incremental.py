@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.keys import all_known
 from spikewatch.functions.months import month_partition
-from spikewatch.jobs.ingest import ingest_lines
+from spikewatch.jobs.ingest import keep_load
 from spikewatch.operators.joins import lookup_join
 from spikewatch.operators.warehouse import combine_facts, monthly_facts, stage_daily
 from spikewatch.settings import SERIES
@@ -93,7 +93,7 @@ def upsert_restatements(lines: DataFrame, output: str) -> None:
             return
         files = overwrite_folder(unapplied, child(ledger, f"load={load}"))
     fresh = lookup_join(lines, files.select(*_FILE), _FILE, "inner", key_counts=files)
-    records = ingest_lines(fresh, child(output, "restatements", f"load={load}")).daily
+    records = keep_load(fresh, child(output, "restatements", f"load={load}")).daily
     totals = (
         records.where(all_known(schemas.DAILY_COLUMNS))
         .groupBy(*_DAY, *_FILE)

@@ -15,7 +15,7 @@ from spikewatch.sources.daily_table import SERIES_FOLDER, read_daily_table, writ
 from spikewatch.sources.folders import child
 from spikewatch.sources.releases import release
 from spikewatch.sources.scratch import cached
-from spikewatch.sources.tables import read_like, write_new_table
+from spikewatch.sources.tables import overwrite_folder, read_like, write_new_table
 
 
 class Ingested(NamedTuple):
@@ -48,6 +48,13 @@ def ingest_lines(lines: DataFrame, output: str, inventory: bool = False) -> Inge
     return Ingested(daily, read_like(rejected, child(output, "quarantine")))
 
 
+def keep_load(lines: DataFrame, folder: str) -> Ingested:
+    """Like :func:`ingest_lines` for one load of a larger job: flat tables, written in place."""
+    with cached(parse_records(lines)) as records:
+        parts = zip(split_records(records), Ingested._fields)
+        return Ingested(*(overwrite_folder(rows, child(folder, name)) for rows, name in parts))
+
+
 def repair_names(
     daily: DataFrame, accepted: Mapping[str, DataFrame], output: str, inventory: bool = False
 ) -> DataFrame:
