@@ -44,6 +44,34 @@ FROM (
             IF NOT starts_with(line, 'Compliance MTD') AND NOT starts_with(line, '=')] AS briefing
     FROM report_files)"""
 
+_RERUN_REPORTS = f"""
+SELECT NULL AS file_path, product, DATE '2025-07-28' AS run_date,
+       concat_ws(chr(10), 'Compliance MTD Report — 2025-07-28', repeat('=', 60), '',
+                 coalesce(narrative, 'No narrative found'), '', '── Raw Spike Data ──',
+                 coalesce(spike_table, 'No spikes detected.')) AS report_text
+FROM {PRODUCTS_SEEN} SEMI JOIN products USING (product)
+LEFT JOIN (SELECT product, last(narrative ORDER BY narrative_id) AS narrative
+           FROM narratives WHERE run_date = '2025-07-28' GROUP BY product) USING (product)
+LEFT JOIN (
+    SELECT product,
+           'product | issue_type | window_days | current_count | hist_mean | hist_std | z_score'
+           || ' | pct_above_mean' || chr(10) || string_agg(
+               translate(concat_ws(' | ', product, issue_type, window_days, current_count,
+                                   hist_mean, hist_std, z_score, pct_above_mean),
+                         chr(13) || chr(10), '  '),
+               chr(10) ORDER BY product_rank) AS spike_table
+    FROM ({RANKED_SPIKES}) GROUP BY product) USING (product)"""
+
+REPORT_ARCHIVE_RERUN = f"""
+WITH filed AS (
+    (SELECT file_path, product, run_date, report_text FROM report_files
+     WHERE run_date != '2025-07-28'
+     QUALIFY file_path = max(file_path) OVER (PARTITION BY run_date, product))
+    UNION ALL {_RERUN_REPORTS})
+SELECT run_date, product, report_text, narrative
+FROM filed JOIN ({EXTRACTED_NARRATIVES.replace("report_files", "filed")})
+    USING (run_date, product)"""
+
 REPORT_RECIPIENTS = f"""
 SELECT product, coalesce(position, 0) AS list_position, {_strip("piece")} AS address,
        CASE WHEN address IS NULL THEN 'no_recipients' WHEN address = '' THEN 'blank' ELSE 'ok' END

@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
-    """A file or folder inside a folder."""
+    """A file or folder inside a folder. Spark's readers report its ``uri`` as its file path."""
 
     path: str
+    uri: str
     is_folder: bool
     size: int
 
@@ -35,11 +36,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def as_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as Spark's file readers report it in ``_metadata.file_path``."""
-    return _hadoop_class(spark, "fs.Path")(qualified(spark, path)).toUri().toString()
-
-
 def split(spark: SparkSession, path: str) -> tuple[str, str]:
     """The folder that holds ``path``, and its name there."""
     file_system, location = _resolve(spark, path)
@@ -92,9 +88,10 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
 def entries(spark: SparkSession, folder: str) -> list[Entry]:
     """All that lies directly inside ``folder``."""
     file_system, location = _resolve(spark, folder)
+    listed = ((entry.getPath(), entry) for entry in file_system.listStatus(location))
     return [
-        Entry(entry.getPath().toString(), entry.isDirectory(), entry.getLen())
-        for entry in file_system.listStatus(location)
+        Entry(path.toString(), _uri(path), entry.isDirectory(), entry.getLen())
+        for path, entry in listed
     ]
 
 
@@ -150,6 +147,11 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(_settings(spark)), location
 
 
+def _uri(location: JavaObject) -> str:
+    """Spark leaves out an empty authority, which some file systems write."""
+    return location.toUri().toString().replace(":///", ":/", 1)
+
+
 def _settings(spark: SparkSession) -> JavaObject:
     """The Hadoop settings that the session's own readers use, with those made at run time."""
     return spark._jsparkSession.sessionState().newHadoopConf()

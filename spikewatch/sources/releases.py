@@ -44,7 +44,7 @@ def release(spark: SparkSession, folder: str) -> Iterator[str]:
     draft = child(folder, _DRAFTS, stamp)
     try:
         yield draft
-        names = folders.entry_names(spark, draft)
+        names = sorted(set(folders.entry_names(spark, draft)) - {BOOKKEEPING})
         for name, earlier in _unswapped(spark, folder).items():
             if name in names:
                 _swap_in(spark, folder, earlier, name)

@@ -68,7 +68,8 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     sets, files = text_files.list_folder(spark, folder)
     exported = text_files.read_text_sets(spark, sets, ", ".join(map(" ".join, _KEYS.items())))
-    plain = text_files.read_loose_files(spark, [f for f in files if not _PACKED.fullmatch(f.path)])
+    packed = [files.pop(path).path for path in list(filter(_PACKED.fullmatch, files))]
+    plain = text_files.read_loose_files(spark, files)
     reports = exported.union(
         plain.select(
             F.coalesce(_recorded("file"), F.concat(F.lit(child(folder, "")), "path")),
@@ -77,9 +78,7 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
             "text",
         )
     ).withColumnRenamed("text", "report_text")
-    if packed := [file.location for file in files if _PACKED.fullmatch(file.path)]:
-        return reports.union(_read_packed(spark, packed).select(reports.columns))
-    return reports
+    return reports.union(_read_packed(spark, packed).select(reports.columns)) if packed else reports
 
 
 def _read_packed(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 from typing import NamedTuple
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.sources import folders, releases
-from spikewatch.sources.folders import child
+from spikewatch.sources.folders import Entry, child
 from spikewatch.sources.scratch import scratch_folder
 from spikewatch.sources.tables import literal_table, no_rows, overwrite_folder
 
@@ -34,26 +34,25 @@ _INDEX = "_index/files"
 _EMPTY = "none"
 _LABEL_LENGTH = 60
 _THREADS = 8
+# On a local disk, Hadoop would put a hidden checksum beside each file, which any edit invalidates.
+_PLAIN_FILES = {
+    "compression": "none",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+_MARKER = re.compile(r"_SUCCESS|\..*\.crc", re.DOTALL)
 _FILES = "path STRING, content BINARY"
 _SHELVED = r"^(.*)/ending=[^/]*/shelf=[^/]*/name=([^/]*)/[^/]*$"
 
 Progress = Callable[[int, int], None]
 
 
-class LooseFile(NamedTuple):
-    """A file outside any set: where it is, its path below the listed folder, and its bytes."""
-
-    location: str
-    path: str
-    size: int
-
-
 class Listing(NamedTuple):
-    """What a folder holds at any depth. The files of its ``sets`` aren't listed one by one."""
+    """What a folder holds at any depth. Its ``files`` outside any set go by their path below it."""
 
     sets: list[str]
-    files: list[LooseFile]
+    files: dict[str, Entry]
 
 
 def write_text_sets(
@@ -111,9 +110,9 @@ def list_folder(spark: SparkSession, folder: str) -> Listing:
     """
     if not folders.exists(spark, location := releases.current(spark, folder)):
         raise FileNotFoundError(f"there is no folder {folder}")
-    found = list(_walk(spark, location, ""))
-    sets = [entry for entry in found if isinstance(entry, str)]
-    return Listing(sets, [entry for entry in found if isinstance(entry, LooseFile)])
+    listing = Listing([], {})
+    _walk(spark, location, "", listing)
+    return listing
 
 
 def read_text_sets(spark: SparkSession, sets: Sequence[str], keys: str) -> DataFrame:
@@ -140,23 +139,15 @@ def read_text_sets(spark: SparkSession, sets: Sequence[str], keys: str) -> DataF
     return joined.select(*index.columns[2:], text.alias("text"))
 
 
-def read_loose_files(spark: SparkSession, files: Sequence[LooseFile]) -> DataFrame:
-    """The ``path`` and whole ``text`` of each file. Bytes that aren't UTF-8 read as U+FFFD.
-
-    No reader of Spark opens a file with a hidden name, so those are copied to scratch space first.
-    """
+def read_loose_files(spark: SparkSession, files: Mapping[str, Entry]) -> DataFrame:
+    """The ``path`` and whole ``text`` of each file. Bytes that aren't UTF-8 read as U+FFFD."""
     if not files:
         return no_rows(spark, "path STRING, text STRING")
-    hidden = [file.location for file in files if file.size and _is_hidden(file.path)]
-    scratch = scratch_folder(spark, "hidden-files") if hidden else None
-    copies = {location: child(scratch, str(number)) for number, location in enumerate(hidden)}
-    with ThreadPoolExecutor(_THREADS) as pool:
-        list(pool.map(lambda source: folders.copy(spark, source, copies[source]), copies))
-    sources = {file.path: copies.get(file.location, file.location) for file in files if file.size}
-    uris = {path: folders.as_uri(spark, source) for path, source in sources.items()}
-    pairs = ((file.path, uris.get(file.path)) for file in files)
-    listed = literal_table(spark, pairs, "path STRING, uri STRING")
-    texts = _contents(spark, list(sources.values())).toDF("uri", "content")
+    filled = {path: file for path, file in files.items() if file.size}
+    filled |= _visible_copies(spark, {p: file for p, file in filled.items() if _is_hidden(file)})
+    uris = dict.fromkeys(files) | {path: file.uri for path, file in filled.items()}
+    listed = literal_table(spark, uris.items(), "path STRING, uri STRING")
+    texts = _contents(spark, [file.path for file in filled.values()]).toDF("uri", "content")
     gone = F.raise_error(F.expr("concat('the file ', path, ' could not be read')"))
     text = F.coalesce(_decoded("content"), F.when(F.isnull("uri"), "").otherwise(gone))
     return listed.join(texts, "uri", "left").select("path", text.alias("text"))
@@ -187,7 +178,7 @@ def _write_ending(texts: DataFrame, ending: str, count: int, path: str) -> None:
     dealt = texts.repartition(max(busy, math.ceil(count / FILES_PER_TASK.stop)), "name")
     but_last_byte = "IF(size > 0, string(substring(binary(text), 1, int(size) - 1)), NULL) AS text"
     shelved = dealt.selectExpr("set_name", "spark_partition_id() AS shelf", "name", but_last_byte)
-    writer = shelved.write.partitionBy("set_name", "shelf", "name").option("compression", "none")
+    writer = shelved.write.partitionBy("set_name", "shelf", "name").options(**_PLAIN_FILES)
     if ending == _EMPTY:
         # The CSV writer leaves out a row that holds nothing but a null.
         writer.option("extension", "txt").csv(path)
@@ -204,27 +195,38 @@ def _move_to_sets(spark: SparkSession, written: str, draft: str, target: str) ->
     return names
 
 
-def _walk(spark: SparkSession, location: str, prefix: str) -> Iterator[str | LooseFile]:
-    entries = {entry.name: entry for entry in folders.entries(spark, location)}
-    below = {name: entry.path for name, entry in entries.items() if entry.is_folder}
+def _walk(spark: SparkSession, location: str, prefix: str, listing: Listing) -> None:
+    entries = folders.entries(spark, location)
+    below = {entry.name: entry.path for entry in entries if entry.is_folder}
     if "_temporary" in below:
         raise OSError(f"the files in {location} are only partly written")
     if _INDEX.partition("/")[0] in below and folders.exists(spark, child(location, _INDEX)):
-        yield location
+        listing.sets.append(location)
         return
     if below.pop(releases.BOOKKEEPING, None):
         below |= releases.waiting_entries(spark, location)
-    for name, entry in entries.items():
-        is_marker = name == "_SUCCESS" or (name.startswith(".") and name.endswith(".crc"))
-        if not (entry.is_folder or is_marker):
-            yield LooseFile(entry.path, prefix + name, entry.size)
+    files = (entry for entry in entries if not (entry.is_folder or _MARKER.fullmatch(entry.name)))
+    listing.files.update({prefix + file.name: file for file in files})
     for name, path in below.items():
-        yield from _walk(spark, path, f"{prefix}{name}/")
+        _walk(spark, path, f"{prefix}{name}/", listing)
 
 
-def _is_hidden(path: str) -> bool:
-    name = path.rpartition("/")[2]
-    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+def _is_hidden(file: Entry) -> bool:
+    return file.name.startswith(("_", ".")) or file.name.endswith("._COPYING_")
+
+
+def _visible_copies(spark: SparkSession, hidden: Mapping[str, Entry]) -> dict[str, Entry]:
+    """No reader of Spark opens a file with a hidden name, so copy those to scratch space."""
+    if not hidden:
+        return {}
+    scratch, paths = scratch_folder(spark, "hidden-files"), list(hidden)
+
+    def copy(number: int) -> None:
+        folders.copy(spark, hidden[paths[number]].path, child(scratch, str(number)))
+
+    with ThreadPoolExecutor(_THREADS) as pool:
+        list(pool.map(copy, range(len(paths))))
+    return {paths[int(file.name)]: file for file in folders.entries(spark, scratch)}
 
 
 def _contents(spark: SparkSession, locations: Sequence[str]) -> DataFrame:

@@ -83,15 +83,15 @@ def test_a_set_that_was_copied_in_part_is_an_error(spark, output, tmp_path):
         _filed(spark, str(tmp_path / "copy"))
 
 
-def test_report_archive_rerun(spark, tables):
-    saved = sorted(table_rows(tables, "report_files"), key=lambda row: row["file_path"])
+def test_report_archive_rerun(spark, awkward_tables):
+    saved = sorted(table_rows(awkward_tables, "report_files"), key=lambda row: row["file_path"])
     others = (row for row in saved if row["run_date"] != AS_OF)
     texts = {(row["run_date"], row["product"]): row["report_text"] for row in others}
-    listed = {row["product"] for row in table_rows(tables, "products")}
-    for row in records(reporting.briefing_report_files(spark, tables)):
+    listed = {row["product"] for row in table_rows(awkward_tables, "products")}
+    for row in records(reporting.briefing_report_files(spark, awkward_tables)):
         if row["product"] in listed:
             texts[AS_OF, row["product"]] = row["report_head"] + row["spike_table"]
-    filed = by_key(reporting.report_archive_rerun(spark, tables), "run_date", "product")
+    filed = by_key(reporting.report_archive_rerun(spark, awkward_tables), "run_date", "product")
     assert {key: (row["report_text"], row["narrative"]) for key, row in filed.items()} == {
         key: (text, model.narrative_in(text)) for key, text in texts.items()
     }
