@@ -36,6 +36,7 @@ from spikewatch.sources.scratch import materialize, scratch_tables
 TOLERANCE = 1e-4
 
 _LINKS_PER_TYPE = 16
+_STEPS_PER_UNKNOWN = 20
 # A step changes a ratio of rates by a factor of about e or more, and doubles span fewer of those.
 _NEWTON_STEPS = 1500
 # Only ratios of factors matter. This much of a type's total keeps their common level from drifting.
@@ -187,10 +188,16 @@ class _Fit:
 def _conjugate_gradients(
     apply: LinearMap, wanted: np.ndarray, precondition: LinearMap, tolerance: float
 ) -> np.ndarray:
-    """Solve ``apply(x) = wanted`` until the preconditioned residual has shrunk by ``tolerance``."""
+    """Solve ``apply(x) = wanted`` until the preconditioned residual has shrunk by ``tolerance``.
+
+    Exact arithmetic needs a step per unknown at most. If rounding stalls the descent for many times
+    that, the solution so far is returned; it is still a direction in which the fit improves.
+    """
     solution, residual, direction = np.zeros(len(wanted)), wanted, precondition(wanted)
     first = energy = residual @ direction
-    while energy > tolerance**2 * first:
+    for _ in range(_STEPS_PER_UNKNOWN * len(wanted)):
+        if not energy > tolerance**2 * first:
+            break
         response = apply(direction)
         length = energy / (direction @ response)
         solution, residual = solution + length * direction, residual - length * response

@@ -10,10 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.text import WHITE_SPACE, fill, strip
-from spikewatch.operators.joins import lookup_join
 from spikewatch.operators.triage import PER_PRODUCT, figures_as_text, normal_rank, spike_digest
 from spikewatch.settings import SERIES, STANDARD, MonitorSettings
-from spikewatch.sources.scratch import materialize
 
 NORMAL_LINES = 5
 # The fewest and the most sentences that a briefing is asked for.
@@ -158,7 +156,8 @@ def audit_briefings(narratives: DataFrame, scores: DataFrame) -> DataFrame:
     is_missed = "NOT (contains(narrative, product) AND contains(narrative, name))"
     is_brief = F.col("sentence_count").between(*SENTENCES)
     return (
-        lookup_join(narratives.fillna({"narrative": ""}), materialize(spikes, "spiking-types"), run)
+        narratives.fillna({"narrative": ""})
+        .join(spikes, run, "left")
         .withColumn("spiking_types", F.expr("sort_array(coalesce(types, array()))"))
         .select(
             "narrative_id",
