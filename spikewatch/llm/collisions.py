@@ -136,9 +136,10 @@ class Stage:
             few = np.flatnonzero(wanted)
             counts[few] = _per_row(self._codes, few, partial(_within, low, high))
             return counts
-        each = np.arange(len(centres))
-        digits = _bitwise_sum(self._below[each, high + 1] ^ self._below[each, low])
-        for digit in reversed(digits):
+        firsts = np.arange(len(centres)) * (_COARSE_CODES + 1)
+        members = self._below.take(firsts + high + 1, 0)
+        members ^= self._below.take(firsts + low, 0)
+        for digit in reversed(_bitwise_sum(members)):
             counts += counts
             counts += np.unpackbits(digit.view(np.uint8), count=len(counts), bitorder="little")
         return counts
@@ -152,7 +153,7 @@ class Stage:
         for sets, codes in zip(below, self._codes.T):
             np.add.at(sets[1:].ravel(), codes * words + word, bits)
             np.bitwise_or.accumulate(sets, out=sets)
-        return below
+        return below.reshape(-1, words)
 
 
 class Windows:

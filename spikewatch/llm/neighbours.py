@@ -49,12 +49,12 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1: {k}")
-    vectors, queries = _usable(vectors), _usable(queries)
     shards, asked = math.ceil(_components(vectors) / shard_components), _components(queries)
     to_fill_cluster = math.ceil(shuffle_partitions(vectors.sparkSession) / shards)
     batches = max(
         math.ceil(asked / batch_components), min(to_fill_cluster, asked // _SMALL_BATCH_COMPONENTS)
     )
+    vectors, queries = _usable(vectors), _usable(queries)
     sides = [
         vectors.withColumn("shard", _one_of(shards)).withColumn("batch", _each_of(batches)),
         queries.withColumn("shard", _each_of(shards)).withColumn("batch", _one_of(batches)),
@@ -77,7 +77,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _components(rows: DataFrame) -> int:
-    return rows.agg(F.sum(F.greatest("dimensions", F.lit(_LEAST_COMPONENTS)))).first()[0] or 1
+    """The size of all rows, which bounds that of the usable ones and needs no shuffle of them."""
+    return rows.selectExpr(f"sum(greatest(size(embedding), {_LEAST_COMPONENTS}))").first()[0] or 1
 
 
 def _one_of(parts: int) -> Column:
