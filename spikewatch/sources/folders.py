@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from contextlib import closing
+from functools import cache
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
+# No path holds this character, so lists of paths can cross to and from the JVM as one string.
+_SEPARATOR = "\0"
+
 
 class Entry(NamedTuple):
     """A file or folder inside a folder. Spark's readers report its ``uri`` as its file path."""
@@ -22,6 +26,11 @@ class Entry(NamedTuple):
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> str:
+        """The path of the folder that holds it."""
+        return self.path.rpartition("/")[0]
+
 
 def child(folder: str, *names: str) -> str:
     """The path of an entry below ``folder``, which may be a URI."""
@@ -85,13 +94,28 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def entries(spark: SparkSession, folder: str) -> list[Entry]:
-    """All that lies directly inside ``folder``."""
-    file_system, location = _resolve(spark, folder)
-    listed = ((entry.getPath(), entry) for entry in file_system.listStatus(location))
+def entries(spark: SparkSession, *folders: str) -> list[Entry]:
+    """All that lies directly inside folders of one file system, folder by folder.
+
+    Every call into the JVM is a round trip, so their number here is the same for any listing.
+    """
+    jvm, strings = spark._jvm, _hadoop_class(spark, "util.StringUtils")
+    file_system, _ = _resolve(spark, folders[0])
+    locations = strings.stringToPath(strings.getStrings(_SEPARATOR.join(folders), _SEPARATOR))
+    statuses = jvm.scala.Predef.genericWrapArray(file_system.listStatus(locations))
+    listed = jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(statuses)
+    if listed.isEmpty():
+        return []
+    paths, kinds, sizes = (
+        _of_each(jvm, listed, "org.apache.hadoop.fs.FileStatus", getter)
+        for getter in ("getPath", "isDirectory", "getLen")
+    )
+    uris = _of_each(jvm, paths, "org.apache.hadoop.fs.Path", "toUri")
+    columns = (strings.join(_SEPARATOR, column) for column in (paths, uris, kinds, sizes))
+    # Spark leaves out an empty authority, which some file systems write.
     return [
-        Entry(path.toString(), _uri(path), entry.isDirectory(), entry.getLen())
-        for path, entry in listed
+        Entry(path, uri.replace(":///", ":/", 1), is_folder == "true", int(size))
+        for path, uri, is_folder, size in zip(*(column.split(_SEPARATOR) for column in columns))
     ]
 
 
@@ -147,9 +171,20 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(_settings(spark)), location
 
 
-def _uri(location: JavaObject) -> str:
-    """Spark leaves out an empty authority, which some file systems write."""
-    return location.toUri().toString().replace(":///", ":/", 1)
+def _of_each(jvm: JVMView, objects: JavaObject, kind: str, getter: str) -> JavaObject:
+    """What a getter of the class ``kind`` returns for each object of a Java collection."""
+    results = jvm.java.util.ArrayList(objects)
+    results.replaceAll(_method_reference(jvm, kind, getter))
+    return results
+
+
+@cache
+def _method_reference(jvm: JVMView, kind: str, getter: str) -> JavaObject:
+    """What Java source code writes as ``kind::getter``."""
+    find, invoke = jvm.py4j.reflection.ReflectionUtil.classForName, jvm.java.lang.invoke
+    handle = invoke.MethodHandles.publicLookup().unreflect(find(kind).getMethod(getter, None))
+    operator = find("java.util.function.UnaryOperator")
+    return invoke.MethodHandleProxies.asInterfaceInstance(operator, handle)
 
 
 def _settings(spark: SparkSession) -> JavaObject:

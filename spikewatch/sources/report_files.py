@@ -69,7 +69,7 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     sets, files = text_files.list_folder(spark, folder)
     exported = text_files.read_text_sets(spark, sets, ", ".join(map(" ".join, _KEYS.items())))
     packed = [files.pop(path).path for path in list(filter(_PACKED.fullmatch, files))]
-    plain = text_files.read_loose_files(spark, files)
+    plain = text_files.read_loose_files(spark, files, [*sets, *packed])
     reports = exported.union(
         plain.select(
             F.coalesce(_recorded("file"), F.concat(F.lit(child(folder, "")), "path")),

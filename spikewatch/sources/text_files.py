@@ -17,7 +17,7 @@ import math
 import re
 from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import accumulate
+from itertools import accumulate, batched, chain, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,7 @@ _INDEX = "_index/files"
 _EMPTY = "none"
 _LABEL_LENGTH = 60
 _THREADS = 8
+_FOLDERS_PER_CALL = 256
 # On a local disk, Hadoop would put a hidden checksum beside each file, which any edit invalidates.
 _PLAIN_FILES = {
     "compression": "none",
@@ -106,12 +107,20 @@ def list_folder(spark: SparkSession, folder: str) -> Listing:
     """Find the sets and all other files below ``folder``, also those that Spark's readers skip.
 
     Only commit markers, checksums, drafts and replaced sets are left out. A missing folder is an
-    error, and so is one that Spark is still writing to.
+    error, and so is one that Spark is still writing to. The folders of one depth are listed side by
+    side and in bulk, and the files of a set not at all.
     """
     if not folders.exists(spark, location := releases.current(spark, folder)):
         raise FileNotFoundError(f"there is no folder {folder}")
-    listing = Listing([], {})
-    _walk(spark, location, "", listing)
+    listing, level = Listing([], {}), folders.entries(spark, location)
+    prefixes = {entry.parent: "" for entry in level}
+    with ThreadPoolExecutor(_THREADS) as pool:
+        while prefixes:
+            deeper = {}
+            for parent, entries in groupby(level, lambda entry: entry.parent):
+                deeper |= _visit(spark, parent, list(entries), prefixes[parent], listing)
+            batches, prefixes = batched(deeper, _FOLDERS_PER_CALL), deeper
+            level = chain(*pool.map(lambda batch: folders.entries(spark, *batch), batches))
     return listing
 
 
@@ -139,15 +148,23 @@ def read_text_sets(spark: SparkSession, sets: Sequence[str], keys: str) -> DataF
     return joined.select(*index.columns[2:], text.alias("text"))
 
 
-def read_loose_files(spark: SparkSession, files: Mapping[str, Entry]) -> DataFrame:
-    """The ``path`` and whole ``text`` of each file. Bytes that aren't UTF-8 read as U+FFFD."""
+def read_loose_files(
+    spark: SparkSession, files: Mapping[str, Entry], others: Collection[str] = ()
+) -> DataFrame:
+    """The ``path`` and whole ``text`` of each file. Bytes that aren't UTF-8 read as U+FFFD.
+
+    ``others`` are the paths of all else in the same :class:`Listing`. Folders that hold none of
+    them are handed to Spark whole, which is far cheaper than file by file.
+    """
     if not files:
         return no_rows(spark, "path STRING, text STRING")
     filled = {path: file for path, file in files.items() if file.size}
-    filled |= _visible_copies(spark, {p: file for p, file in filled.items() if _is_hidden(file)})
-    uris = dict.fromkeys(files) | {path: file.uri for path, file in filled.items()}
+    visible = {path: file for path, file in filled.items() if not _is_hidden(file.name)}
+    copies = _visible_copies(spark, {p: file for p, file in filled.items() if p not in visible})
+    uris = dict.fromkeys(files) | {path: file.uri for path, file in (visible | copies).items()}
     listed = literal_table(spark, uris.items(), "path STRING, uri STRING")
-    texts = _contents(spark, [file.path for file in filled.values()]).toDF("uri", "content")
+    locations = _covering(visible, others) | {copy.parent for copy in copies.values()}
+    texts = _contents(spark, sorted(locations)).toDF("uri", "content")
     gone = F.raise_error(F.expr("concat('the file ', path, ' could not be read')"))
     text = F.coalesce(_decoded("content"), F.when(F.isnull("uri"), "").otherwise(gone))
     return listed.join(texts, "uri", "left").select("path", text.alias("text"))
@@ -195,24 +212,40 @@ def _move_to_sets(spark: SparkSession, written: str, draft: str, target: str) ->
     return names
 
 
-def _walk(spark: SparkSession, location: str, prefix: str, listing: Listing) -> None:
-    entries = folders.entries(spark, location)
+def _visit(
+    spark: SparkSession, location: str, entries: Sequence[Entry], prefix: str, listing: Listing
+) -> dict[str, str]:
+    """Add one folder to ``listing``, and return the prefix of each folder to visit below it."""
     below = {entry.name: entry.path for entry in entries if entry.is_folder}
     if "_temporary" in below:
         raise OSError(f"the files in {location} are only partly written")
     if _INDEX.partition("/")[0] in below and folders.exists(spark, child(location, _INDEX)):
         listing.sets.append(location)
-        return
+        return {}
     if below.pop(releases.BOOKKEEPING, None):
         below |= releases.waiting_entries(spark, location)
     files = (entry for entry in entries if not (entry.is_folder or _MARKER.fullmatch(entry.name)))
     listing.files.update({prefix + file.name: file for file in files})
-    for name, path in below.items():
-        _walk(spark, path, f"{prefix}{name}/", listing)
+    return {path: f"{prefix}{name}/" for name, path in below.items()}
+
+
+def _covering(files: Mapping[str, Entry], others: Collection[str]) -> set[str]:
+    """Few paths, all within the listed folder, where Spark finds ``files`` but not ``others``."""
+    if len(files) == 1:
+        # What was listed may be this very file, and not the folder around it.
+        return {file.path for file in files.values()}
+    mixed = {above for path in others for above in accumulate(path.split("/"), "{}/{}".format)}
+
+    def highest(path: str, depth: int) -> str:
+        parent, _, name = path.rpartition("/")
+        stops = depth == 0 or parent in mixed or _is_hidden(name)
+        return path if stops else highest(parent, depth - 1)
+
+    return {highest(file.path, path.count("/") + 1) for path, file in files.items()}
 
 
-def _is_hidden(file: Entry) -> bool:
-    return file.name.startswith(("_", ".")) or file.name.endswith("._COPYING_")
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
 
 
 def _visible_copies(spark: SparkSession, hidden: Mapping[str, Entry]) -> dict[str, Entry]:

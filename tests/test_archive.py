@@ -6,12 +6,14 @@ import shutil
 import uuid
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 
 from spikewatch.jobs import archive, dispatch, monitor
 from spikewatch.plans import reporting
-from spikewatch.sources import report_files, schemas
+from spikewatch.sources import report_files, schemas, text_files
 from spikewatch.sources.tables import literal_table, no_rows
 from tests import report_model as model
 from tests.crashes import STOPPED, stop_before_marker, stop_before_move
@@ -29,11 +31,15 @@ def _filed(spark, folder: str) -> list[tuple]:
     return sorted(row[:3] for row in archive.read_archive(spark, folder).collect())
 
 
+def _fill(folder: Path, texts: dict[str, str]) -> None:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text, newline="")
+
+
 def test_empty_and_hidden_files_are_read_from_storage_that_only_spark_can_open(spark, mount):
     texts = {"a.txt": "A.", "empty": "", "_b.txt": "B.", "_x/.c": "C.", "[d] {*}%20.txt": "D\r\n"}
-    for name, text in texts.items():
-        (mount.local / name).parent.mkdir(exist_ok=True)
-        (mount.local / name).write_text(text, newline="")
+    _fill(mount.local, texts)
     # These bytes are not UTF-8, on purpose.
     (mount.local / "broken.gz").write_bytes(b"caf\xe9")
     found = report_files.read_report_folder(spark, mount.uri).select("file_path", "report_text")
@@ -41,6 +47,32 @@ def test_empty_and_hidden_files_are_read_from_storage_that_only_spark_can_open(s
     assert dict(found.collect()) == {f"{mount.uri}/{name}": text for name, text in expected.items()}
 
 
+def test_calls_into_the_jvm_do_not_grow_with_loose_files_or_their_folders(spark, tmp_path):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    for count in (5, 200):
+        folder = tmp_path / str(count)
+        _fill(folder, {f"product={n}/report.txt": str(n) for n in range(count)})
+        with patch.object(client, "send_command", wraps=client.send_command) as sent:
+            found = report_files.read_report_folder(spark, str(folder))
+        calls.append(sum(call.args[0].startswith(CALL_COMMAND_NAME) for call in sent.mock_calls))
+        assert found.where("product = report_text").count() == found.count() == count
+    assert 0 < calls[1] <= calls[0]
+
+
+def test_loose_files_around_a_set_are_read_once_and_without_the_set(spark, mount):
+    archive.archive_reports(_reports(spark, (AS_OF, "a", "filed")), f"{mount.uri}/old/archive")
+    names = ("top", "old/beside", "new/a", "new/deep/b", "new/_hidden/c", "new/_key=1/d", "new/_e")
+    _fill(mount.local, {name: name for name in names})
+    (mount.local / "new" / "vacant").mkdir()
+    texts = report_files.read_report_folder(spark, mount.uri).select("report_text").collect()
+    assert sorted(text for (text,) in texts) == sorted([*names, "filed"])
+
+    sets, files = text_files.list_folder(spark, mount.uri)
+    assert len(text_files.read_loose_files(spark, files, sets).inputFiles()) == len(names)
+    alone = report_files.read_report_folder(spark, f"{mount.uri}/top")
+    assert alone.inputFiles() == [f"{mount.uri}/top"] and alone.first().report_text == "top"
+
+
 def test_a_rerun_replaces_its_dates_whole_set_and_no_other(spark, storage):
     first = [(WEEK_BEFORE, "b", "old"), (AS_OF, "A", ""), (AS_OF, "a", "one"), (AS_OF, "b", "two")]
     archive.archive_reports(_reports(spark, (AS_OF, "a", "superseded"), *first), storage)
