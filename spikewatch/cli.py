@@ -122,6 +122,12 @@ def _rerun_reports(spark: SparkSession, args: Namespace) -> None:
     archive.rerun_reports(fresh_scores, *inputs, args.archive, args.as_of)
 
 
+def _audit_archive(spark: SparkSession, args: Namespace) -> None:
+    """Compare every archived report with its digest; exit with status 1 if any isn't intact."""
+    findings = child(args.output, "archive_audit")
+    archive.require_intact(archive.audit_archive(spark, args.archive, findings))
+
+
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Recover the briefing from every saved report in a folder."""
     narratives = extract_narratives(report_files.read_report_folder(spark, args.input))
@@ -215,6 +221,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     tables.replace_table(query(spark, args.input, **dated), child(args.output, args.query))
 
 
+_FINDINGS = (
+    archive.DamagedArchive,
+    reports.UnansweredPrompts,
+    warehouse.FailedChecks,
+    warehouse.FailedRebuild,
+)
 _STREAMS = (
     "ingest",
     "load-delays",
@@ -283,6 +295,7 @@ _COMMANDS = {
     "reports": (_reports, ("--scores", "--narratives", "--output", "--as-of", "--plain-text")),
     "archive": (_archive, ("--reports", "--archive")),
     "rerun-reports": (_rerun_reports, (*_DAILY, "--archive", "--as-of", *_SETTINGS)),
+    "audit-archive": (_audit_archive, ("--archive", "--output")),
     "extract": (_extract, ("--input", "--output")),
     "chat": (_chat, ("--scores", "--reports", "--outbox", "--as-of")),
     "email": (_email, ("--scores", "--reports", "--subscriptions", "--outbox", "--as-of")),
@@ -322,7 +335,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except (warehouse.FailedChecks, warehouse.FailedRebuild, reports.UnansweredPrompts) as failed:
+    except _FINDINGS as failed:
         print(failed, file=sys.stderr)
         return 1
     return 0

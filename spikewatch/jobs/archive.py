@@ -9,12 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.operators import briefings
-from spikewatch.sources.report_files import export_report_texts, read_report_folder
+from spikewatch.sources.report_files import (
+    audit_report_texts,
+    export_report_texts,
+    read_report_folder,
+)
+from spikewatch.sources.tables import write_table
 from spikewatch.sources.text_files import Progress
 
 logger = logging.getLogger(__name__)
 
 
+class DamagedArchive(Exception):
+    """Some files of an archive aren't as they were written."""
+
+
 def log_progress(written: int, total: int) -> None:
     """Log how far an export has come."""
     logger.info("%d of %d report file(s) written", written, total)
@@ -65,3 +74,15 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """Each filed report's ``run_date``, ``product``, whole ``report_text`` and ``narrative``."""
     reports = read_report_folder(spark, archive).select("run_date", "product", "report_text")
     return reports.withColumn("narrative", briefings.narrative_in("report_text"))
+
+
+def audit_archive(spark: SparkSession, archive: str, findings: str) -> DataFrame:
+    """Store in the table ``findings`` whether each file is intact, altered, missing or stray."""
+    return write_table(audit_report_texts(spark, archive), findings)
+
+
+def require_intact(findings: DataFrame) -> None:
+    """Raise :class:`DamagedArchive`, with the number of files in each bad state."""
+    damaged = findings.where("status != 'intact'").groupBy("status").count().collect()
+    if damaged:
+        raise DamagedArchive(", ".join(f"{files} {status}" for status, files in sorted(damaged)))

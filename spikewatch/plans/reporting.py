@@ -17,6 +17,7 @@ from spikewatch.operators.replay import monitor_runs
 from spikewatch.operators.run_calendar import run_dates
 from spikewatch.operators.writers import STAND_IN, LanguageModel
 from spikewatch.plans.defaults import AS_OF, MONTHLY_AS_OF
+from spikewatch.sources.folders import child
 from spikewatch.sources.report_files import export_report_texts
 from spikewatch.sources.scratch import scratch_folder
 from spikewatch.sources.tables import read_daily, read_table
@@ -131,6 +132,15 @@ def report_archive_rerun(spark: SparkSession, sf_dir: str, as_of: date = AS_OF)
     return archive.read_archive(spark, folder)
 
 
+def report_archive_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """File all saved reports as plain texts, and check each file's bytes against its digest."""
+    output = scratch_folder(spark, "audit")
+    folder = child(output, "archive")
+    archive.archive_reports(read_table(spark, sf_dir, "report_files"), folder)
+    findings = archive.audit_archive(spark, folder, child(output, "findings"))
+    return findings.select("run_date", "product", "size", "sha256", "status")
+
+
 def weekly_alert_run(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The whole Monday run: scores, reports, warehouse and chat alerts."""
     daily, narratives = read_daily(spark, sf_dir), read_table(spark, sf_dir, "narratives")

@@ -72,6 +72,11 @@ SELECT run_date, product, report_text, narrative
 FROM filed JOIN ({EXTRACTED_NARRATIVES.replace("report_files", "filed")})
     USING (run_date, product)"""
 
+REPORT_ARCHIVE_AUDIT = """
+SELECT run_date, product, strlen(report_text) AS size, sha256(report_text) AS sha256,
+       'intact' AS status
+FROM report_files QUALIFY file_path = max(file_path) OVER (PARTITION BY run_date, product)"""
+
 REPORT_RECIPIENTS = f"""
 SELECT product, coalesce(position, 0) AS list_position, {_strip("piece")} AS address,
        CASE WHEN address IS NULL THEN 'no_recipients' WHEN address = '' THEN 'blank' ELSE 'ok' END

@@ -19,6 +19,7 @@ SAVED_REPORTS = (
 
 _PACKED = re.compile(r"(.*/)?part-[^/]*\.json", re.DOTALL)
 _KEYS = {"file_path": "STRING", "product": "STRING", "run_date": "DATE"}
+_KEY_SCHEMA = ", ".join(map(" ".join, _KEYS.items()))
 
 
 def write_reports(reports: DataFrame, folder: str) -> None:
@@ -67,7 +68,7 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``run_date=2025-07-28/product=Atlas/file=weekly%2Fatlas.txt``.
     """
     sets, files = text_files.list_folder(spark, folder)
-    exported = text_files.read_text_sets(spark, sets, ", ".join(map(" ".join, _KEYS.items())))
+    exported = text_files.read_text_sets(spark, sets, _KEY_SCHEMA)
     packed = [files.pop(path).path for path in list(filter(_PACKED.fullmatch, files))]
     plain = text_files.read_loose_files(spark, files, [*sets, *packed])
     reports = exported.union(
@@ -81,6 +82,17 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     return reports.union(_read_packed(spark, packed).select(reports.columns)) if packed else reports
 
 
+def audit_report_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`text_files.audit_text_sets` for all that :func:`export_report_texts` put there.
+
+    A folder that holds only other files is an error, since none of them could be vouched for.
+    """
+    sets, files = text_files.list_folder(spark, folder)
+    if files and not sets:
+        raise FileNotFoundError(f"the files in {folder} have no index to compare them with")
+    return text_files.audit_text_sets(spark, sets, _KEY_SCHEMA)
+
+
 def _read_packed(spark: SparkSession, paths: list[str]) -> DataFrame:
     reader = spark.read.schema(SAVED_REPORTS).option("mode", "FAILFAST")
     return reader.json(list(map(text_files.literally, paths))).selectExpr(

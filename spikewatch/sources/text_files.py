@@ -3,7 +3,7 @@
 Files are written in sets. A set is one folder, which is replaced as a whole::
 
     <set>/ending=0a/shelf=3/name=Atlas-9c1f.../part-....txt    one text, exactly
-    <set>/_index/files/                                       each file's name, size and keys
+    <set>/_index/files/                                       each file's name, size, SHA-256, keys
 
 Spark's text writer follows every row with a separator that can't be empty. So a text is written
 without its last byte, and that byte serves as the separator. This takes one write per distinct
@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spikewatch.sources import folders, releases
 from spikewatch.sources.folders import Entry, child
@@ -44,7 +45,8 @@ _PLAIN_FILES = {
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 _MARKER = re.compile(r"_SUCCESS|\..*\.crc", re.DOTALL)
 _FILES = "path STRING, content BINARY"
-_SHELVED = r"^(.*)/ending=[^/]*/shelf=[^/]*/name=([^/]*)/[^/]*$"
+_PLACE = ["set_path", "name"]
+_SHELVED = r"^(.*)/ending=[^/]*/shelf=[^/]*/name=([^/]*)/part-[^/]*c\d+\.txt$"
 
 Progress = Callable[[int, int], None]
 
@@ -96,7 +98,8 @@ def write_text_sets(
         for ending in counts:
             _move_to_sets(spark, child(work, ending), draft, f"ending={ending}")
 
-        index = staged.select("set_name", "name", "size", *keys).hint("rebalance", "set_name")
+        index = staged.selectExpr("set_name", "name", "size", "sha2(text, 256) AS sha256", *keys)
+        index = index.hint("rebalance", "set_name")
         index.write.partitionBy("set_name").parquet(child(work, "index"))
         for name in set(also_replace) - _move_to_sets(spark, child(work, "index"), draft, _INDEX):
             index.drop("set_name").limit(0).write.parquet(child(draft, name, _INDEX))
@@ -127,25 +130,36 @@ def list_folder(spark: SparkSession, folder: str) -> Listing:
 def read_text_sets(spark: SparkSession, sets: Sequence[str], keys: str) -> DataFrame:
     """The ``keys``, given as DDL, and the ``text`` of every file of the sets.
 
-    A file that is in its set's index but gone fails the job, so a part never passes for all.
+    A file that is in its set's index but gone fails the job, so a part never passes for all. One
+    that was edited reads as it is now, and one that isn't in the index is ignored.
     """
     if not sets:
         return no_rows(spark, f"{keys}, text STRING")
-    reader = spark.read.schema(f"name STRING, size BIGINT, {keys}")
-    index = reader.parquet(*(literally(child(folder, _INDEX)) for folder in sets))
-    in_set = F.regexp_extract("_metadata.file_path", f"^(.*)/{_INDEX}/[^/]*$", 1)
-    # Given the shelves, Spark has its executors list them.
-    patterns = (child(literally(folder), "ending=*", "shelf=*") for folder in sets)
-    shelves = [shelf for pattern in patterns for shelf in folders.matching(spark, pattern)]
-    texts = _contents(spark, shelves).select(
-        F.regexp_extract("path", _SHELVED, 1).alias("set_path"),
-        F.regexp_extract("path", _SHELVED, 2).alias("name"),
-        "content",
-    )
     gone = F.raise_error(F.expr("concat('the file ', name, ' is missing from ', set_path)"))
     text = F.coalesce(_decoded("content"), F.when(F.col("size") == 0, "").otherwise(gone))
-    joined = index.withColumn("set_path", in_set).join(texts, ["set_path", "name"], "left")
-    return joined.select(*index.columns[2:], text.alias("text"))
+    joined = _indexed(spark, sets, keys).join(_shelved(spark, sets), _PLACE, "left")
+    return joined.select(*StructType.fromDDL(keys).names, text.alias("text"))
+
+
+def audit_text_sets(spark: SparkSession, sets: Sequence[str], keys: str) -> DataFrame:
+    """Compare every file of the sets with its index. Only digests are shuffled, never texts.
+
+    Returns the ``keys``, ``size`` and ``sha256`` as written, the ``path`` found, and a ``status``:
+
+    * ``intact``: byte for byte as written. Where an index has no digests, only sizes are compared.
+    * ``altered``: edited or cut short.
+    * ``missing``: gone or emptied. A file that was written empty has nothing to lose.
+    * ``stray``: on a shelf but not in the index, like an editor's backup, and so never read.
+    """
+    found = _shelved(spark, sets).selectExpr(
+        *_PLACE, "path", "length(content) AS found_size", "sha2(content, 256) AS found_sha256"
+    )
+    status = """CASE WHEN size IS NULL THEN 'stray'
+                     WHEN path IS NULL AND size > 0 THEN 'missing'
+                     WHEN found_size != size OR found_sha256 != sha256 THEN 'altered'
+                     ELSE 'intact' END AS status"""
+    compared = _indexed(spark, sets, keys).join(found, _PLACE, "full")
+    return compared.selectExpr(*StructType.fromDDL(keys).names, "size", "sha256", "path", status)
 
 
 def read_loose_files(
@@ -212,6 +226,25 @@ def _move_to_sets(spark: SparkSession, written: str, draft: str, target: str) ->
     return names
 
 
+def _indexed(spark: SparkSession, sets: Sequence[str], keys: str) -> DataFrame:
+    """What the indexes of the sets say of each file."""
+    schema = f"name STRING, size BIGINT, sha256 STRING, {keys}"
+    if not sets:
+        return no_rows(spark, f"{schema}, set_path STRING")
+    index = spark.read.schema(schema).parquet(*(literally(child(path, _INDEX)) for path in sets))
+    in_set = F.regexp_extract("_metadata.file_path", f"^(.*)/{_INDEX}/[^/]*$", 1)
+    return index.withColumn("set_path", in_set)
+
+
+def _shelved(spark: SparkSession, sets: Sequence[str]) -> DataFrame:
+    """The files on the shelves of the sets. Those that Spark didn't write get an empty name."""
+    # Given the shelves, Spark has its executors list them.
+    patterns = (child(literally(folder), "ending=*", "shelf=*") for folder in sets)
+    shelves = [shelf for pattern in patterns for shelf in folders.matching(spark, pattern)]
+    place = {name: F.regexp_extract("path", _SHELVED, n) for n, name in enumerate(_PLACE, 1)}
+    return _contents(spark, shelves).withColumns(place)
+
+
 def _visit(
     spark: SparkSession, location: str, entries: Sequence[Entry], prefix: str, listing: Listing
 ) -> dict[str, str]:

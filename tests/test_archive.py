@@ -11,6 +11,7 @@ from unittest.mock import patch
 import pytest
 from py4j.protocol import CALL_COMMAND_NAME
 
+from spikewatch.cli import main
 from spikewatch.jobs import archive, dispatch, monitor
 from spikewatch.plans import reporting
 from spikewatch.sources import report_files, schemas, text_files
@@ -115,6 +116,41 @@ def test_a_set_that_was_copied_in_part_is_an_error(spark, output, tmp_path):
         _filed(spark, str(tmp_path / "copy"))
 
 
+def test_an_audit_finds_every_file_that_is_not_as_it_was_written(spark, tmp_path, output, capsys):
+    folder = str(tmp_path / "archive")
+    texts = {"empty": "", **dict.fromkeys(("kept", "edited", "cut", "emptied"), "Größe: 12.")}
+    archive.archive_reports(_reports(spark, *((AS_OF, *item) for item in texts.items())), folder)
+    command = ["audit-archive", "--archive", folder, "--output", output]
+    assert main(command) == 0
+
+    # These files are damaged on purpose.
+    files = {name: next(Path(folder).glob(f"*/*/*/name={name}-*/*.txt")) for name in texts}
+    shutil.copy(files["edited"], f"{files['edited']}~")
+    files["edited"].write_text("Größe: 13.", "utf-8")
+    files["cut"].write_text("Gr")
+    now = texts | {"edited": "Größe: 13.", "cut": "Gr"}
+    assert _filed(spark, folder) == sorted((AS_OF, *item) for item in now.items())
+    files["emptied"].write_text("")
+
+    assert main(command) == 1
+    assert "2 altered, 1 missing, 1 stray" in capsys.readouterr().err
+    findings = spark.read.parquet(f"{output}/archive_audit").select("product", "status")
+    assert dict(findings.collect()) == {
+        "empty": "intact",
+        "kept": "intact",
+        "edited": "altered",
+        "cut": "altered",
+        "emptied": "missing",
+        None: "stray",
+    }
+
+
+def test_files_without_an_index_never_pass_an_audit(spark, tmp_path):
+    _fill(tmp_path, {"report.txt": "Loose."})
+    with pytest.raises(FileNotFoundError, match="no index"):
+        report_files.audit_report_texts(spark, str(tmp_path))
+
+
 def test_report_archive_rerun(spark, awkward_tables):
     saved = sorted(table_rows(awkward_tables, "report_files"), key=lambda row: row["file_path"])
     others = (row for row in saved if row["run_date"] != AS_OF)
