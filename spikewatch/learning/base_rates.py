@@ -34,6 +34,8 @@ from spikewatch.sources.scratch import materialize, scratch_tables
 
 # The fit ends with a step that changes no fitted rate by more than this share.
 TOLERANCE = 1e-4
+# Beside its name, an issue type takes under 500 bytes in Spark's driver.
+MAX_TYPES = 10**6
 
 _LINKS_PER_TYPE = 16
 _STEPS_PER_UNKNOWN = 20
@@ -45,8 +47,14 @@ _RIDGE = 1e-14
 LinearMap = Callable[[np.ndarray], np.ndarray]
 
 
-def fit_base_rates(daily: DataFrame, first: date, last: date) -> DataFrame:
-    """The ``observed_rate`` and ``fitted_rate`` of each series with issues in a period."""
+def fit_base_rates(
+    daily: DataFrame, first: date, last: date, max_types: int = MAX_TYPES
+) -> DataFrame:
+    """The ``observed_rate`` and ``fitted_rate`` of each series with issues in a period.
+
+    There may be any number of products. More than ``max_types`` issue types are an error, raised
+    before their factors are collected; allow more where Spark's driver has the memory.
+    """
     days = (last - first).days + 1
     rates = materialize(
         keyed(daily, SERIES)
@@ -66,7 +74,9 @@ def fit_base_rates(daily: DataFrame, first: date, last: date) -> DataFrame:
         .agg(F.expr("sum(rate) AS rate"))
     )
     totals = (F.expr("sum(observed_rate) AS target"), F.expr("count(*) AS row_count"))
-    types = rates.groupBy("issue_type").agg(*totals).toArrow()
+    types = rates.groupBy("issue_type").agg(*totals).limit(max_types + 1).toArrow()
+    if len(types) > max_types:
+        raise ValueError(f"there are more issue types than max_types allows: {max_types}")
     with scratch_tables(daily.sparkSession, "type-sets") as store:
         logs = _Fit(store(type_sets), types).solve()
 

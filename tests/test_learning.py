@@ -59,6 +59,13 @@ def test_base_rate_fit(spark, tables):
     assert _column(fit, "fitted_rate") == pytest.approx(_proportional_fit(observed), rel=1e-5)
 
 
+def test_more_issue_types_than_allowed_are_refused_and_never_cut_off(spark):
+    daily = daily_frame(spark, [(AS_OF, "a", name, 1) for name in "xyz"])
+    assert base_rates.fit_base_rates(daily, AS_OF, AS_OF, max_types=3).count() == 3
+    with pytest.raises(ValueError, match="max_types"):
+        base_rates.fit_base_rates(daily, AS_OF, AS_OF, max_types=2)
+
+
 def test_base_rates_of_a_barely_connected_chain_and_an_island(spark):
     # Without a cycle among the series, the margins leave no freedom: the fit is the observation.
     observed = {("island", "own"): 4}
