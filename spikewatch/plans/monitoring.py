@@ -5,11 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spikewatch.jobs.monitor import run_checked_monitor, run_monitor
 from spikewatch.operators import attribution, monitor, triage
 from spikewatch.operators.daily import as_daily_counts, filter_series, month_to_date_counts
-from spikewatch.operators.joins import lookup_join
 from spikewatch.plans.defaults import AS_OF, ISSUE_TYPE, ORDERS_AS_OF, PRODUCT
 from spikewatch.settings import MonitorSettings
 from spikewatch.sources.scratch import scratch_folder
@@ -34,8 +34,11 @@ def order_volume_spikes(spark: SparkSession, sf_dir: str, as_of: date = ORDERS_A
     """Monitor the number of orders by market segment and priority: any dated records will do."""
     settings = MonitorSettings(keys=("c_mktsegment", "o_orderpriority"))
     customers = read_table(spark, sf_dir, "customer").withColumnRenamed("c_custkey", "o_custkey")
-    orders = lookup_join(read_table(spark, sf_dir, "orders"), customers, ["o_custkey"], "inner")
-    daily = as_daily_counts(orders, "o_orderdate", settings.keys)
+    # Counted first, even the busiest customer brings one row per day and priority to the join.
+    day = F.col("o_orderdate").cast("date").alias("day")
+    orders = read_table(spark, sf_dir, "orders").groupBy("o_custkey", "o_orderpriority", day)
+    counted = orders.count().join(customers, "o_custkey")
+    daily = as_daily_counts(counted, "day", settings.keys, F.col("count"))
     return monitor.mtd_analysis(daily, as_of, settings)
 
 
