@@ -82,8 +82,14 @@ def _warehouse(spark: SparkSession, args: Namespace) -> None:
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Score the month and rebuild the warehouse. If anything fails, the last good tables stay."""
     accepted = tables.read_accepted_values(spark, args.input) if args.gate else None
-    layout = (args.warehouse, args.as_of, args.by_year)
-    warehouse.build_warehouse(_daily(spark, args), None, *layout, accepted, _settings(args))
+    daily, layout = _daily(spark, args), (args.warehouse, args.as_of, args.by_year)
+    warehouse.build_warehouse(daily, None, *layout, accepted, _settings(args), args.max_loss)
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Save the months of each series that the last rebuild added, removed or restated."""
+    changes = warehouse.last_changes(spark, args.warehouse)
+    tables.replace_table(changes, child(args.output, "rebuild_changes"))
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
@@ -250,6 +256,7 @@ _ARGUMENTS = {
     "--issue-type": {"required": True},
     "--warehouse": {"required": True, "help": "folder of the warehouse tables"},
     "--gate": {"action": "store_true", "help": "swap the tables in only if all checks pass"},
+    "--max-loss": {"type": float, "help": "stop if a larger share of the served facts would go"},
     "--archive": {"required": True, "help": "folder of the archive of plain reports"},
     "--compact": {"action": "store_true", "help": "merge the log, for plain Parquet readers"},
     "--by-year": {
@@ -280,7 +287,8 @@ _DAILY = ("--input", "--daily-csv", "--daily-table")
 _SETTINGS = ("--history-months", "--threshold")
 _RUN = ("--output", "--as-of", *_SETTINGS)
 _MODEL = ("--model", "--model-tasks", "--strict")
-_SCHEDULED = (*_DAILY, *_RUN, "--write-briefings", *_MODEL, "--by-year", "--attempt-id")
+_REBUILD = ("--by-year", "--max-loss")
+_SCHEDULED = (*_DAILY, *_RUN, "--write-briefings", *_MODEL, *_REBUILD, "--attempt-id")
 _COMMANDS = {
     "monitor": (_monitor, (*_DAILY, *_RUN)),
     "checked-monitor": (_checked_monitor, (*_DAILY, *_RUN)),
@@ -289,7 +297,8 @@ _COMMANDS = {
     "mend-names": (_mend_names, (*_DAILY, "--output")),
     "export": (_export, ("--input", "--output")),
     "warehouse": (_warehouse, (*_DAILY, "--scores", "--warehouse", "--as-of", "--by-year")),
-    "rebuild": (_rebuild, (*_DAILY, "--warehouse", "--as-of", *_SETTINGS, "--by-year", "--gate")),
+    "rebuild": (_rebuild, (*_DAILY, "--warehouse", "--as-of", *_SETTINGS, *_REBUILD, "--gate")),
+    "changes": (_changes, ("--warehouse", "--output")),
     "check": (_check, (*_DAILY, "--warehouse")),
     "narrate": (_narrate, ("--scores", *_MODEL, *_RUN)),
     "reports": (_reports, ("--scores", "--narratives", "--output", "--as-of", "--plain-text")),
@@ -369,6 +378,7 @@ def _run(spark: SparkSession, args: Namespace) -> scheduled.Run:
         partition_by=args.by_year,
         attempt_id=args.attempt_id,
         strict=args.strict,
+        max_loss=args.max_loss,
     )
 
 

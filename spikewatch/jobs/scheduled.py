@@ -1,8 +1,9 @@
 """The two recurring runs: Monday's chat alerts and the first of the month's emails.
 
-Both rebuild the monthly facts, score them, save the reports, rebuild the insights and fill the
-outbox. The facts come first, with the run's windows, so the daily rows are scanned once. An error
-in one stage stops the rest. Every stage replaces its whole output, so a rerun doubles nothing.
+Both prepare the monthly facts, score them, save the reports, prepare the insights, swap both tables
+in together and fill the outbox. The facts come first, with the run's windows, so the daily rows are
+scanned once. An error in one stage stops the rest, and until the swap the warehouse serves the last
+good run. Every stage replaces its whole output, so a rerun doubles nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from spikewatch.jobs.outbox import queue_chat_alerts, queue_emails
 from spikewatch.jobs.reports import reports_folder, save_reports, write_narratives
 from spikewatch.operators.writers import LanguageModel
 from spikewatch.settings import STANDARD, MonitorSettings
-from spikewatch.sources import folders
+from spikewatch.sources import folders, releases
 from spikewatch.sources.csv_files import read_scores_csv
 from spikewatch.sources.report_files import read_reports
 
@@ -42,6 +43,7 @@ class Run:
         partition_by: The columns by which the warehouse tables are partitioned.
         attempt_id: Given the id of a run that was cut short, the stages it finished are skipped.
         strict: Whether the run stops if the model leaves a prompt unanswered.
+        max_loss: If given, the run stops when its facts lack a larger share of the served rows.
     """
 
     daily: DataFrame
@@ -53,6 +55,12 @@ class Run:
     partition_by: Sequence[str] = ()
     attempt_id: str | None = None
     strict: bool = False
+    max_loss: float | None = None
+
+    @property
+    def name(self) -> str:
+        """What a restart of this run has in common with it."""
+        return f"{self.as_of}-{self.attempt_id}"
 
     @property
     def windows(self) -> Sequence[int]:
@@ -69,6 +77,11 @@ class Run:
         """The folder of the warehouse tables."""
         return folders.child(self.output, "warehouse")
 
+    @property
+    def prepared(self) -> str:
+        """The folder in which the run's tables wait for the swap."""
+        return releases.pending(self.warehouse, self.name)
+
     @property
     def outbox(self) -> str:
         """The folder in which messages are queued."""
@@ -91,7 +104,13 @@ def monthly_run(run: Run, subscriptions: DataFrame) -> DataFrame:
 
 def _prepare(run: Run) -> DataFrame:
     """Run the stages that both runs share, and return the saved reports."""
-    stages = {"facts": _facts, "scores": _score, "reports": _report, "insights": _insights}
+    stages = {
+        "facts": _facts,
+        "scores": _score,
+        "reports": _report,
+        "insights": _insights,
+        "swap": _swap,
+    }
     for name, stage in stages.items():
         _unless_finished(run, name, stage)
     return read_reports(run.daily.sparkSession, reports_folder(run.output, run.as_of))
@@ -99,23 +118,25 @@ def _prepare(run: Run) -> DataFrame:
 
 def _unless_finished(run: Run, name: str, stage: Callable[[Run], None]) -> None:
     spark = run.daily.sparkSession
-    marker = folders.child(run.output, "_finished", f"{run.as_of}-{run.attempt_id}", name)
+    marker = folders.child(run.output, "_finished", run.name, name)
     if run.attempt_id and folders.exists(spark, marker):
         logger.info("%s: %s finished earlier", run.as_of, name)
         return
     stage(run)
-    logger.info("%s: %s saved", run.as_of, name)
+    logger.info("%s: %s finished", run.as_of, name)
     if run.attempt_id:
         folders.touch(spark, marker)
 
 
 def _facts(run: Run) -> None:
     staging = warehouse.publish_staging(run.daily)
-    warehouse.rebuild_monthly_facts(staging, run.warehouse, run.partition_by, run.windows)
+    facts = warehouse.rebuild_monthly_facts(staging, run.prepared, run.partition_by, run.windows)
+    if run.max_loss is not None:
+        warehouse.require_facts_kept(facts, run.warehouse, run.max_loss)
 
 
 def _score(run: Run) -> None:
-    monthly = warehouse.stored_monthly_facts(run.daily.sparkSession, run.warehouse, run.windows)
+    monthly = warehouse.stored_monthly_facts(run.daily.sparkSession, run.prepared, run.windows)
     run_monitor_on_facts(monthly, run.daily, run.output, run.as_of, run.settings)
 
 
@@ -129,8 +150,13 @@ def _report(run: Run) -> None:
 
 
 def _insights(run: Run) -> None:
-    monthly = warehouse.stored_monthly_facts(run.daily.sparkSession, run.warehouse)
-    warehouse.rebuild_insights(monthly, run.scores, run.warehouse, run.as_of, run.partition_by)
+    monthly = warehouse.stored_monthly_facts(run.daily.sparkSession, run.prepared)
+    warehouse.rebuild_insights(monthly, run.scores, run.prepared, run.as_of, run.partition_by)
+
+
+def _swap(run: Run) -> None:
+    tables = (warehouse.FACTS, warehouse.INSIGHTS)
+    releases.promote(run.daily.sparkSession, run.warehouse, run.name, tables)
 
 
 def _stored_rows(run: Run) -> DataFrame:

@@ -27,8 +27,8 @@ from spikewatch.settings import SERIES, STANDARD, STANDARD_WINDOWS, MonitorSetti
 from spikewatch.sources import schemas, tables
 from spikewatch.sources.bucketed import read_bucketed, write_bucketed
 from spikewatch.sources.csv_files import read_scores_csv, write_csv
-from spikewatch.sources.folders import child, mark_complete
-from spikewatch.sources.releases import release
+from spikewatch.sources.folders import child, is_complete, mark_complete
+from spikewatch.sources.releases import current, previous, release
 
 logger = logging.getLogger(__name__)
 
@@ -86,6 +86,7 @@ def build_warehouse(
     partition_by: Sequence[str] = (),
     accepted: Mapping[str, DataFrame] | None = None,
     settings: MonitorSettings = STANDARD,
+    max_loss: float | None = None,
 ) -> Warehouse:
     """Rebuild all layers from one scan of the daily counts, and swap both tables in together.
 
@@ -98,6 +99,7 @@ def build_warehouse(
         partition_by: Columns to partition both tables by.
         accepted: The allowed values of each key. With them, all checks must pass before the swap.
         settings: The monitor's settings, if it has to run.
+        max_loss: If given, the rebuild must pass :func:`require_facts_kept`.
 
     Raises:
         FailedRebuild: A layer or a check failed. Later layers weren't tried.
@@ -109,6 +111,8 @@ def build_warehouse(
         with _layer(FACTS):
             windows = () if scores else settings.active_windows(as_of)
             nulls = _write_facts(staging, draft, partition_by, windows)
+            if max_loss is not None:
+                require_facts_kept(stored_monthly_facts(spark, draft), warehouse, max_loss)
         if not scores:
             with _layer(SCORES):
                 scores, facts = child(draft, SCORES), stored_monthly_facts(spark, draft, windows)
@@ -149,13 +153,14 @@ def stored_monthly_facts(
     spark: SparkSession, warehouse: str, windows: Sequence[int] = ()
 ) -> DataFrame:
     """The monthly facts of the last good rebuild, with those ``windows`` that it stored."""
-    path = tables.complete_table(spark, child(warehouse, FACTS))
-    notes = tables.read_notes(spark, path)
-    further = (days for days in notes.get("windows", ()) if days in windows)
-    columns = [schemas.MONTHLY_FACTS, *(f"{layers.bucket_column(days)} BIGINT" for days in further)]
-    if notes.get("buckets"):
-        return read_bucketed(spark, path, ", ".join(columns), SERIES, notes["buckets"])
-    return spark.read.schema(", ".join(columns)).parquet(path)
+    return _read_facts(spark, tables.complete_table(spark, child(warehouse, FACTS)), windows)
+
+
+def last_changes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """What the last good rebuild changed in the facts. With no earlier ones kept, all is added."""
+    facts = stored_monthly_facts(spark, warehouse)
+    earlier = previous(spark, child(warehouse, FACTS))
+    return layers.fact_changes(_read_facts(spark, earlier) if earlier else facts.limit(0), facts)
 
 
 def stored_insights(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -204,6 +209,21 @@ def require_passed(report: DataFrame) -> None:
         raise FailedChecks("\n".join(sorted(lines)))
 
 
+def require_facts_kept(drafted: DataFrame, warehouse: str, max_loss: float) -> None:
+    """Raise :class:`FailedChecks` if new facts lack more than this share of the served rows.
+
+    An empty or cut-off feed passes every column check, and would read as a quiet month. Rows are
+    matched by month and series, so new ones can't make up for lost ones. A first build passes.
+    """
+    spark = drafted.sparkSession
+    if not is_complete(spark, current(spark, child(warehouse, FACTS))):
+        return
+    served = stored_monthly_facts(spark, warehouse)
+    lost = layers.fact_changes(served, drafted).where("change = 'removed'").count()
+    if lost and lost > max_loss * (rows := served.count()):
+        raise FailedChecks(f"the new facts lack {lost} of the {rows} rows that are served")
+
+
 @contextmanager
 def _layer(name: str) -> Iterator[None]:
     try:
@@ -213,6 +233,15 @@ def _layer(name: str) -> Iterator[None]:
     logger.info("%s drafted", name)
 
 
+def _read_facts(spark: SparkSession, path: str, windows: Sequence[int] = ()) -> DataFrame:
+    notes = tables.read_notes(spark, path)
+    further = (days for days in notes.get("windows", ()) if days in windows)
+    columns = [schemas.MONTHLY_FACTS, *(f"{layers.bucket_column(days)} BIGINT" for days in further)]
+    if notes.get("buckets"):
+        return read_bucketed(spark, path, ", ".join(columns), SERIES, notes["buckets"])
+    return spark.read.schema(", ".join(columns)).parquet(path)
+
+
 def _write_facts(
     staging: DataFrame, draft: str, partition_by: Sequence[str], windows: Sequence[int]
 ) -> dict[str, dict[str, int]]:

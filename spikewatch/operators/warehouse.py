@@ -85,6 +85,29 @@ def combine_facts(
     return _labelled(facts)
 
 
+def fact_changes(before: DataFrame, after: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Each month of a series whose total or buckets differ between two versions of the facts.
+
+    Its ``change`` is ``added``, ``removed`` or ``restated``. Null keys match each other, and yet
+    facts in the same buckets aren't shuffled, as they would be for a null-safe join.
+    """
+    # A union keeps the partitioning of its sides only for columns that carry no table's name.
+    grain = {f"grain_{n}": F.col(name) for n, name in enumerate([*MONTH, *keys])}
+    old, new = (
+        facts.withColumns(grain).select(*grain, F.struct(*TOTALS).alias(version))
+        for facts, version in ((before, "old"), (after, "new"))
+    )
+    both = old.unionByName(new, allowMissingColumns=True).groupBy(*grain)
+    paired = both.agg(F.max("old"), F.max("new")).toDF(*MONTH, *keys, "old", "new")
+    return paired.where("old IS DISTINCT FROM new").selectExpr(
+        *MONTH,
+        *keys,
+        "nvl2(old, nvl2(new, 'restated', 'removed'), 'added') AS change",
+        "old.total_issues AS issues_before",
+        "new.total_issues AS issues_after",
+    )
+
+
 def exclude_current_month(monthly: DataFrame, as_of: date, months: int | None = None) -> DataFrame:
     """The dated facts of every month but ``as_of``'s, or of just the ``months`` before it."""
     months_back = _months_back(as_of)

@@ -82,8 +82,7 @@ def warehouse_recovery(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) ->
     feed = require_readable(parse_records(read_table(spark, sf_dir, "issue_csv_lines")))
     for weeks_back in (2, 1, 0):
         day = as_of - timedelta(weeks=weeks_back)
-        in_time = f"loaded_at < TIMESTAMP_NTZ '{day + timedelta(1)}'"
-        loaded = read_daily(spark, sf_dir).where(in_time)
+        loaded = _loaded_by(read_daily(spark, sf_dir), day)
         daily = loaded.select(feed.columns).union(feed) if weeks_back == 1 else loaded
         status = _attempt(daily, folder, day)
         totals = layers.product_totals(
@@ -100,6 +99,22 @@ def warehouse_recovery(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) ->
     return reduce(DataFrame.union, served)
 
 
+def rebuild_changes(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Rebuild the facts a week apart, and list the months of each series that the second changed.
+
+    Each rebuild takes the rows loaded by its day, so late rows show as restated earlier months.
+    """
+    folder = scratch_folder(spark, "facts")
+    for day in (as_of - timedelta(weeks=1), as_of):
+        staging = layers.stage_daily(_loaded_by(read_daily(spark, sf_dir), day))
+        warehouse.rebuild_monthly_facts(staging, folder)
+    return warehouse.last_changes(spark, folder)
+
+
+def _loaded_by(daily: DataFrame, day: date) -> DataFrame:
+    return daily.where(f"loaded_at < TIMESTAMP_NTZ '{day + timedelta(1)}'")
+
+
 def _attempt(daily: DataFrame, folder: str, day: date) -> str:
     """Rebuild, and return the status. Any failure but a rejected line is passed on."""
     try:

@@ -114,3 +114,28 @@ FROM (SELECT *, max(run_date) FILTER (status = 'built') OVER (ORDER BY run_date)
       FROM attempts)
 JOIN ({_rebuilt(14)} UNION ALL {_rebuilt(21, _FEED)} UNION ALL {_rebuilt(28)})
     USING (served_as_of)"""
+
+
+def _facts_loaded_by(day: str) -> str:
+    loaded = f"(FROM daily_issues WHERE loaded_at::DATE <= '{day}')"
+    return f"""
+    SELECT issue_year, issue_month, product, issue_type,
+           [total_issues, issues_day_01_07, issues_day_01_14, issues_day_01_21, issues_day_01_28]
+               AS totals
+    FROM ({MONTHLY_FACTS.replace("daily_issues", loaded)})"""
+
+
+REBUILD_CHANGES = f"""
+SELECT coalesce(b.issue_year, a.issue_year) AS issue_year,
+       coalesce(b.issue_month, a.issue_month) AS issue_month,
+       coalesce(b.product, a.product) AS product,
+       coalesce(b.issue_type, a.issue_type) AS issue_type,
+       CASE WHEN b.totals IS NULL THEN 'added' WHEN a.totals IS NULL THEN 'removed'
+            ELSE 'restated' END AS change,
+       b.totals[1] AS issues_before, a.totals[1] AS issues_after
+FROM ({_facts_loaded_by("2025-07-21")}) b FULL JOIN ({_facts_loaded_by("2025-07-28")}) a
+    ON b.issue_year IS NOT DISTINCT FROM a.issue_year
+   AND b.issue_month IS NOT DISTINCT FROM a.issue_month
+   AND b.product IS NOT DISTINCT FROM a.product
+   AND b.issue_type IS NOT DISTINCT FROM a.issue_type
+WHERE b.totals IS DISTINCT FROM a.totals"""

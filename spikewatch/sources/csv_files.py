@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spikewatch.functions.positions import position_in_partition
 from spikewatch.settings import SERIES
 from spikewatch.sources import folders, schemas
-from spikewatch.sources.releases import current
+from spikewatch.sources.releases import current, replacement
 from spikewatch.sources.run_folders import replace_runs, run_folder, with_run_date
 from spikewatch.sources.tables import no_rows
 
@@ -34,8 +34,12 @@ _KEEP_EMPTY_TEXT = {"nullValue": "\x00null\x00"}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with headed CSV files of ``rows``. Nulls become empty fields."""
-    _save(rows.write.mode("overwrite"), folder)
+    """Replace ``folder`` with headed CSV files of ``rows``. Nulls become empty fields.
+
+    If the write fails, the earlier files stay.
+    """
+    with replacement(rows.sparkSession, folder) as draft:
+        _save(rows.write, draft)
 
 
 def write_run_scores(scores: DataFrame, folder: str, dates: Collection[date]) -> None:
@@ -51,7 +55,7 @@ def write_daily_csv(daily: DataFrame, folder: str) -> None:
 def read_daily_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read trusted daily counts. A wrong header or value fails the job; empty text is null."""
     reader = spark.read.schema(schemas.DAILY_CSV).options(**_DIALECT, **_STRICT)
-    rows = reader.option("dateFormat", "yyyy-MM-dd").csv(folder)
+    rows = reader.option("dateFormat", "yyyy-MM-dd").csv(current(spark, folder))
     return rows.withColumnRenamed("date", "issue_date")
 
 
@@ -80,7 +84,8 @@ def write_csv_lines(lines: DataFrame, folder: str) -> None:
     header = F.lit(schemas.DAILY_CSV_HEADER)
     opening = F.when(position_in_partition("row_id") == 0, header)
     numbered = lines.withColumn("row_id", F.monotonically_increasing_id())
-    numbered.select(F.concat_ws("\n", opening, "csv_line")).write.mode("overwrite").text(folder)
+    with replacement(lines.sparkSession, folder) as draft:
+        numbered.select(F.concat_ws("\n", opening, "csv_line")).write.text(draft)
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:

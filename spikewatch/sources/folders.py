@@ -7,6 +7,7 @@ from functools import cache
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject, JVMView
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # No path holds this character, so lists of paths can cross to and from the JVM as one string.
@@ -87,11 +88,15 @@ def has_data(spark: SparkSession, path: str) -> bool:
 
 
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it doesn't exist."""
+    """The names directly inside ``folder``; none if it doesn't exist, or goes while it's listed."""
     file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
+    try:
+        listed = file_system.listStatus(location) if file_system.exists(location) else []
+    except Py4JJavaError:
+        if file_system.exists(location):
+            raise
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    return [entry.getPath().getName() for entry in listed]
 
 
 def entries(spark: SparkSession, *folders: str) -> list[Entry]:

@@ -4,6 +4,7 @@ New entries are written to a draft beside the old ones. One marker file then com
 its entries are swapped in by renaming::
 
     <folder>/<name>                                 the current entry, for any reader
+    <folder>/_spikewatch/pending/<job>/<name>       prepared by a job that may stop and resume
     <folder>/_spikewatch/drafts/<stamp>/<name>      being written, or committed and about to move
     <folder>/_spikewatch/replaced/<stamp>/<name>    what the release <stamp> took the place of
 
@@ -18,7 +19,7 @@ removes them; :func:`replaced_versions` lists them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -29,6 +30,7 @@ from spikewatch.sources.folders import child
 
 BOOKKEEPING = "_spikewatch"
 
+_PENDING = f"{BOOKKEEPING}/pending"
 _DRAFTS = f"{BOOKKEEPING}/drafts"
 _REPLACED = f"{BOOKKEEPING}/replaced"
 _COMMITTED = "_COMMITTED"
@@ -40,14 +42,12 @@ def release(spark: SparkSession, folder: str) -> Iterator[str]:
 
     Entries of other names stay. Frames that read the draft are no longer valid after the block.
     """
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    stamp = _new_stamp()
     draft = child(folder, _DRAFTS, stamp)
     try:
         yield draft
         names = sorted(set(folders.entry_names(spark, draft)) - {BOOKKEEPING})
-        for name, earlier in _unswapped(spark, folder).items():
-            if name in names:
-                _swap_in(spark, folder, earlier, name)
+        _finish_swaps(spark, folder, names)
     except BaseException:
         folders.delete(spark, draft)
         raise
@@ -65,6 +65,27 @@ def replacement(spark: SparkSession, path: str) -> Iterator[str]:
         yield child(draft, name)
 
 
+def pending(folder: str, job: str) -> str:
+    """Where ``job`` prepares entries for :func:`promote`. Unlike a draft, it outlives a failure."""
+    return child(folder, _PENDING, job)
+
+
+def promote(spark: SparkSession, folder: str, job: str, names: Collection[str]) -> None:
+    """Release the entries ``names`` that ``job`` has :func:`pending`, all or none.
+
+    One rename commits them. After a stop, a second call does whatever is left to do.
+    """
+    _finish_swaps(spark, folder, names)
+    prepared, stamp = pending(folder, job), _new_stamp()
+    if folders.exists(spark, prepared):
+        draft = child(folder, _DRAFTS, stamp)
+        folders.touch(spark, child(prepared, _COMMITTED))
+        folders.move(spark, prepared, draft)
+        _finish_swaps(spark, folder, names)
+        # The rest holds what the job's earlier tries had prepared, and is kept like all they made.
+        folders.move(spark, draft, child(folder, _REPLACED, stamp, BOOKKEEPING))
+
+
 def current(spark: SparkSession, path: str) -> str:
     """Where the last committed version of an entry is: at ``path``, unless a swap was cut short."""
     folder, name = folders.split(spark, path)
@@ -85,12 +106,29 @@ def replaced_versions(spark: SparkSession, path: str) -> list[str]:
     return [version for version in versions if folders.exists(spark, version)]
 
 
+def previous(spark: SparkSession, path: str) -> str | None:
+    """Where the version before the :func:`current` one is, if it is still kept."""
+    if current(spark, path) != path and folders.exists(spark, path):
+        return path
+    return next(reversed(replaced_versions(spark, path)), None)
+
+
+def _new_stamp() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def _finish_swaps(spark: SparkSession, folder: str, names: Collection[str]) -> None:
+    for name, stamp in _unswapped(spark, folder).items():
+        if name in names:
+            _swap_in(spark, folder, stamp, name)
+
+
 def _unswapped(spark: SparkSession, folder: str) -> dict[str, str]:
     stamps = {}
     for stamp in folders.entry_names(spark, child(folder, _DRAFTS)):
         names = folders.entry_names(spark, child(folder, _DRAFTS, stamp))
         if _COMMITTED in names:
-            stamps |= {name: stamp for name in names if name != _COMMITTED}
+            stamps |= {name: stamp for name in names if name not in (_COMMITTED, BOOKKEEPING)}
     return stamps
 
 

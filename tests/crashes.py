@@ -1,12 +1,15 @@
-"""Stopping a job at a chosen moment."""
+"""Stopping a job at a chosen moment, and taking its intermediate results away."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
+from threading import Event
 
 import pytest
+from pyspark.sql import SparkSession
 
 from spikewatch.sources import folders
 
@@ -43,3 +46,29 @@ def stop_before_move(earlier_moves: int) -> Iterator[None]:
         patch.setattr(folders, "move", move_or_stop)
         with pytest.raises(Exception, match=STOPPED):
             yield
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Whenever the block starts a job, forget all shuffle output, as the loss of executors would.
+
+    The block fails unless that made Spark run some stage again.
+    """
+    status, ended, jobs = spark.sparkContext.statusTracker(), Event(), set()
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+
+    def forget() -> None:
+        while not ended.wait(0.002):
+            if started := set(status.getActiveJobsIds()) - jobs:
+                jobs.update(started)
+                outputs.removeOutputsOnExecutor("driver")
+
+    with ThreadPoolExecutor(1) as pool:
+        forgetting = pool.submit(forget)
+        try:
+            yield
+        finally:
+            ended.set()
+        forgetting.result()
+    stages = (status.getStageInfo(n) for job in jobs for n in status.getJobInfo(job).stageIds)
+    assert any(stage and stage.currentAttemptId for stage in stages), "no stage was run again"

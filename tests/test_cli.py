@@ -80,6 +80,9 @@ def test_a_mended_table_feeds_the_monitor_and_a_gated_rebuild(spark, run, output
     scores = read_scores_csv(spark, f"{output}/current_scores")
     assert run(f"rebuild {daily} --warehouse {{out}} --threshold 9 --gate") == 1
     assert "stopped at checks" in capsys.readouterr().err
+    assert run("changes --warehouse {out} --output {out}") == 0
+    changes = spark.read.parquet(f"{output}/rebuild_changes")
+    assert {row.change for row in changes.collect()} == {"added"}
     assert_same_rows(read_scores_csv(spark, f"{output}/scores/{AS_OF}"), scores)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from spikewatch.jobs import backfill, monitor, outbox
 from spikewatch.jobs.scheduled import Run, weekly_run
+from spikewatch.jobs.warehouse import FACTS, INSIGHTS, FailedChecks
 from spikewatch.operators.planning import attach_base_rates
 from spikewatch.operators.replay import mtd_replay
+from spikewatch.sources.csv_files import read_scores_csv
 from spikewatch.sources.schemas import TABLES
 from spikewatch.sources.tables import no_rows, read_accepted_values, read_daily
 from tests.crashes import STOPPED, stop_before_marker
@@ -41,20 +44,55 @@ def _files(*folder: str) -> set[Path]:
     return set(Path(*folder).rglob("part-*"))
 
 
-def test_a_failed_stage_stops_the_later_ones(daily, narratives, output):
-    broken = narratives.withColumn("narrative", F.raise_error(F.lit("no briefing")).cast("string"))
+@pytest.fixture(scope="module")
+def broken(narratives):
+    return narratives.withColumn("narrative", F.raise_error(F.lit("no briefing")).cast("string"))
+
+
+def test_a_failed_stage_stops_the_later_ones(daily, broken, output):
+    run = Run(daily, output, AS_OF, broken)
     with pytest.raises(SparkRuntimeException, match="no briefing"):
-        weekly_run(Run(daily, output, AS_OF, broken))
-    facts, scores = _files(output, "warehouse", "monthly_facts"), _files(output, "scores")
+        weekly_run(run)
+    facts, scores = _files(run.prepared, "monthly_facts"), _files(output, "scores")
     assert facts and scores
     assert _files(output) == facts | scores
 
 
+def test_the_warehouse_serves_the_last_good_run_until_a_restart_swaps_both_tables(
+    spark, daily, narratives, broken, output
+):
+    def served() -> list[set[str]]:
+        tables = (spark.read.parquet(f"{output}/warehouse/{name}") for name in (FACTS, INSIGHTS))
+        return [{row.product for row in table.collect()} for table in tables]
+
+    weekly_run(Run(daily.where("product = 'b'"), output, date(2025, 7, 21), narratives))
+    run = Run(daily, output, AS_OF, narratives, attempt_id="monday", max_loss=0)
+    with pytest.raises(FailedChecks, match="lack 19 of the 19 rows"):
+        weekly_run(replace(run, daily=daily.where("product = 'a'")))
+    assert not _files(run.scores)
+    with pytest.raises(SparkRuntimeException, match="no briefing"):
+        weekly_run(replace(run, narratives=broken))
+    assert served() == [{"b"}, {"b"}]
+
+    prepared = {file.name for file in _files(run.prepared, FACTS)}
+    weekly_run(run)
+    assert served() == [{"a", "b"}, {"a", "b"}]
+    assert {file.name for file in _files(run.warehouse, FACTS)} == prepared
+
+
+def test_a_failed_rerun_of_the_monitor_leaves_the_saved_scores(spark, daily, output):
+    saved = records(monitor.run_monitor(daily, output, AS_OF))
+    with pytest.raises(Exception, match=STOPPED):
+        failing = daily.where(f"assert_true(issue_count < 30, '{STOPPED}') IS NULL")
+        monitor.run_monitor(failing, output, AS_OF)
+    assert_same_rows(read_scores_csv(spark, monitor.scores_folder(output, AS_OF)), saved)
+
+
 def test_a_restarted_run_skips_finished_stages_and_equals_a_fresh_one(daily, narratives, output):
     attempt = Run(daily, output, AS_OF, narratives, attempt_id="monday")
-    with stop_before_marker("insights"):
+    with stop_before_marker("swap"):
         weekly_run(attempt)
-    finished = _files(output) - _files(output, "warehouse", "insights")
+    finished = _files(output)
     assert finished > _files(output, "reports") != set()
     assert not _files(output, "outbox")
 

@@ -6,15 +6,17 @@ import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.jobs import warehouse
-from spikewatch.operators.warehouse import history_stats, join_history
+from spikewatch.operators.warehouse import history_stats, join_history, stage_daily
 from spikewatch.plans.warehouse import warehouse_recovery
 from spikewatch.plans.warehouse_sql import WAREHOUSE_RECOVERY
-from spikewatch.sources.releases import release, replaced_versions
+from spikewatch.sources.releases import pending, previous, promote, release, replaced_versions
 from spikewatch.sources.run_folders import write_runs
 from spikewatch.sources.tables import (
     open_table,
@@ -25,7 +27,7 @@ from spikewatch.sources.tables import (
     write_new_table,
 )
 from tests.awkward_tables import write_awkward_tables, write_rows
-from tests.crashes import STOPPED, stop_before_marker, stop_before_move
+from tests.crashes import STOPPED, losing_shuffles, stop_before_marker, stop_before_move
 from tests.support import (
     AS_OF,
     STEADY,
@@ -86,6 +88,25 @@ def test_two_tables_change_together_wherever_their_swap_is_stopped(spark, output
         assert [spark.read.parquet(version).count() for version in versions] == [1, 2, 3]
 
 
+@pytest.mark.parametrize("moves", range(6))
+def test_pending_tables_change_together_and_a_second_call_finishes(spark, output, moves):
+    def prepare(size: int) -> None:
+        for name in "ab":
+            replace_table(spark.range(0, size, numPartitions=1), f"{pending(output, 'job')}/{name}")
+
+    paths = [f"{output}/{name}" for name in "ab"]
+    prepare(1)
+    promote(spark, output, "job", ["a", "b"])
+    prepare(2)
+    with stop_before_move(moves):
+        promote(spark, output, "job", ["a", "b"])
+    assert {open_table(spark, path, "id BIGINT").count() for path in paths} == {2 if moves else 1}
+    if moves:
+        assert {pq.read_table(previous(spark, path)).num_rows for path in paths} == {1}
+    promote(spark, output, "job", ["a", "b"])
+    assert {pq.read_table(path).num_rows for path in paths} == {2}
+
+
 def test_runs_are_replaced_by_date_and_a_date_without_rows_is_emptied(spark, storage):
     def rows(*days: date):
         return spark.createDataFrame([(day, day.day) for day in days], "run_date DATE, id BIGINT")
@@ -116,6 +137,38 @@ def test_a_failure_in_any_layer_changes_neither_table_and_names_its_cause(spark,
     assert (served, len(facts), len(insights)) == (AS_OF, 19, 22)
 
 
+def test_a_rebuild_that_loses_too_many_facts_is_refused(spark, daily, output):
+    warehouse.build_warehouse(daily, None, output, WEEK_BEFORE, max_loss=0)
+    before, renamed = _contents(spark, output), daily.replace("b", "c", "product")
+    for rows, lost in [(daily.where("issue_count < 0"), 38), (renamed, 19)]:
+        with pytest.raises(warehouse.FailedRebuild, match=f"lack {lost} of the 38 rows"):
+            warehouse.build_warehouse(rows, None, output, AS_OF, max_loss=0.49)
+    assert _contents(spark, output) == before
+    warehouse.build_warehouse(renamed, None, output, AS_OF, ["issue_year"], max_loss=0.5)
+    changes = warehouse.last_changes(spark, output).groupBy("product", "change").count()
+    assert set(changes.collect()) == {("b", "removed", 19), ("c", "added", 19)}
+
+
+def test_changed_facts_are_found_without_any_exchange(spark, output, capsys):
+    def rebuild(*rows: tuple) -> DataFrame:
+        warehouse.rebuild_monthly_facts(stage_daily(daily_frame(spark, rows)), output)
+        return warehouse.last_changes(spark, output).drop("issue_year", "issue_month", "issue_type")
+
+    same, early = [(None, None, None, 1), (AS_OF, "blank", "x", None)], AS_OF.replace(day=1)
+    first = rebuild(*same, (AS_OF, "gone", "x", 2), (AS_OF, "moved", "x", 3), (AS_OF, None, "x", 4))
+    assert [row.change for row in first.collect()] == ["added"] * 5
+    changes = rebuild(
+        *same, (AS_OF, "new", "x", None), (early, "moved", "x", 3), (AS_OF, None, "x", 5)
+    )
+    assert "Exchange" not in final_plan(changes, capsys)
+    assert set(changes.collect()) == {
+        ("gone", "removed", 2, None),
+        ("new", "added", None, None),
+        ("moved", "restated", 3, 3),
+        (None, "restated", 4, 5),
+    }
+
+
 def test_a_table_that_was_never_built_in_full_is_an_error(spark, daily, output):
     with pytest.raises(warehouse.FailedRebuild) as failure:
         broken = daily.where(F.raise_error(F.lit(STOPPED)).isNull())
@@ -139,6 +192,15 @@ def test_nulls_counted_during_a_rebuild_equal_those_of_a_second_read(
     assert read_notes(spark, f"{output}/insights")["rows"] == built.insights.count()
 
 
+def test_stages_that_run_again_count_no_row_twice(spark, awkward_tables, output, configure):
+    rows = read_daily(spark, awkward_tables)
+    calm = warehouse.build_warehouse(rows, None, output, AS_OF).nulls, _contents(spark, output)
+    configure("spark.sql.shuffle.partitions", "12")
+    with losing_shuffles(spark):
+        built = warehouse.build_warehouse(rows, None, output, AS_OF)
+    assert (built.nulls, _contents(spark, output)) == calm
+
+
 def test_history_joins_the_stored_facts_without_any_exchange(
     spark, small_tables, output, configure, capsys
 ):
