@@ -23,6 +23,7 @@ from spikewatch.sources.scratch import scratch_tables
 
 RECORD_OVERHEAD = 8
 PART_BYTES = 2**29
+MAX_PARTS = 2**15
 
 _RANGES_PER_SHARD = 128
 _SAMPLES_PER_RANGE = 16
@@ -53,6 +54,7 @@ def assign_shards(
     tie: Column | None = None,
     size: Column | None = None,
     part_bytes: int = PART_BYTES,
+    max_parts: int = MAX_PARTS,
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, which numbers a shard's rows from 0 without gaps.
 
@@ -64,10 +66,12 @@ def assign_shards(
     shards stay empty, and an empty table gives no rows. Input columns called ``shard`` or ``slot``
     are replaced.
 
-    What is collected is one row per range: 128 per shard, or two per ``part_bytes`` if that's more.
+    A task sorts a part of about ``part_bytes``. Where the measured input would make more than
+    ``max_parts`` of them, they grow instead, and their sorts spill. So what is collected has a
+    bound at any size: one row per range, about 128 per shard or two per part if that's more.
     """
-    if shards < 1:
-        raise ValueError(f"shards must be at least 1: {shards}")
+    if shards < 1 or max_parts < 1:
+        raise ValueError(f"shards and max_parts must be at least 1: {shards}, {max_parts}")
     place = F.struct(
         (F.xxhash64("text") if key is None else key).alias("key"),
         (F.col("doc_id") if tie is None else tie).alias("tie"),
@@ -76,8 +80,13 @@ def assign_shards(
     records = carry(rows, place=place, size=weight)
 
     with scratch_tables(rows.sparkSession, "shard-keys") as store:
-        splitters, ranges = _choose_ranges(store(records.drop("row")), shards, part_bytes)
-    total = sum(measured.size for measured in ranges)
+        keys = store(records.drop("row"))
+        splitters = _Splitters([], keys.schema["place"].dataType)
+        ranges = _measure(keys, splitters)
+        total = sum(measured.size for measured in ranges)
+        part_bytes = max(part_bytes, math.ceil(total / max_parts))
+        target = min(total / (shards * _RANGES_PER_SHARD), part_bytes / 2)
+        splitters, ranges = _subdivide(keys, splitters, ranges, target)
     parts_per_shard = math.ceil(bucket_count(rows.sparkSession, total, part_bytes) / shards)
     parts = shards * parts_per_shard
 
@@ -127,12 +136,10 @@ class _Splitters:
         return _Splitters(distinct, self.kind)
 
 
-def _choose_ranges(keys: DataFrame, shards: int, part_bytes: int) -> tuple[_Splitters, list[Row]]:
-    """Subdivide until no range, leaving its largest record aside, is twice the target size."""
-    splitters = _Splitters([], keys.schema["place"].dataType)
-    ranges = _measure(keys, splitters)
-    total = sum(measured.size for measured in ranges)
-    target = min(total / (shards * _RANGES_PER_SHARD), part_bytes / 2)
+def _subdivide(
+    keys: DataFrame, splitters: _Splitters, ranges: list[Row], target: float
+) -> tuple[_Splitters, list[Row]]:
+    """Cut the ranges until none, leaving its largest record aside, is twice the target size."""
     while overfull := {r.range: r.size for r in ranges if r.size - r.largest > 2 * target}:
         piece_sizes = [
             max(target, overfull[number] / _FAN_OUT) if number in overfull else None

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from spikewatch.llm import sharding
 from spikewatch.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, frame, in_order, numbered, results
 from tests.support import final_plan, records
@@ -52,6 +54,19 @@ def test_shards_are_the_quantiles_of_a_full_sort_but_for_their_edges(spark):
         before += row.bytes
 
 
+def test_splitters_and_tasks_stay_bounded_for_a_petabyte(spark):
+    rows = spark.range(20_000).selectExpr("id", "(id % 9 + 1) * 10000000000 AS bytes")
+    with patch.object(sharding, "constant", wraps=sharding.constant) as literals:
+        placed = assign_shards(rows, 3, F.xxhash64("id"), F.col("id"), F.col("bytes"), max_parts=12)
+    assert max(len(call.args[0]) for call in literals.call_args_list) < 2 * 3 * 128
+    found, sizes = placed.withColumn("task", F.spark_partition_id()).collect(), Counter()
+    for row in found:
+        sizes[row.shard] += row.bytes
+    assert len(found) == 20_000 and len({row.task for row in found}) == 12
+    assert all(abs(sizes[shard] * 3 / sizes.total() - 1) < 0.02 for shard in range(3))
+    _assert_gapless([(row.shard, row.slot) for row in found])
+
+
 def test_odd_and_repeated_rows_are_all_written(spark, output):
     docs = [*numbered(ODD_TEXTS), *[(1, "again")] * 40, (None, "no id"), (None, None)]
     stored = write_shards(frame(spark, docs).withColumn("SLOT", F.lit("replaced")), output, 4)
