@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.llm import frames, ragged
 from spikewatch.llm.components import component_roots, local_roots
+from spikewatch.llm.leaders import find_leaders
 from spikewatch.llm.shingles import ordered_sets
 from spikewatch.operators.joins import lookup_join
 from spikewatch.sources.scratch import Store, materialize, scratch_tables
@@ -82,7 +83,10 @@ def near_duplicate_classes(
             F.max("size").alias("size"),
         )
         size = kinds.agg(F.sum("size")).first()[0] or 0
-        sets = store(ordered_sets(texts.drop("doc_id"), size, width, percent).join(kinds, "digest"))
+        ordered = ordered_sets(texts.drop("doc_id"), size, width, percent).join(kinds, "digest")
+        # With these stored beside them, whole sets are read only to verify links.
+        outline = "size(shared) AS n_shared", "slice(shared, 1, base + matches - 1) AS prefix"
+        sets = store(ordered.selectExpr("*", *outline))
         hopeful = sets.where("base IS NOT NULL AND node IS NOT NULL")
 
         findings = _findings(hopeful, percent, count_links, tile_texts * _PLACE_SHINGLES, store)
@@ -152,33 +156,10 @@ def _findings(
 
 
 def _groups(hopeful: DataFrame, percent: int) -> DataFrame:
-    """One row per text and ``leader``, with the ``room`` that the text takes up in a tile.
-
-    Two texts need to meet only at the first shingle they share, and can't share more than what
-    follows it. So a text skips a shingle if that is too little even for the shingle's smallest
-    text. This keeps texts that have nothing but boilerplate in common out of the tiles.
-    """
-    probes = hopeful.selectExpr(
-        "node",
-        "typical",
-        "n_shingles",
-        "bigint(size(shared)) AS n_shared",
-        f"greatest(size(shared), {_PLACE_SHINGLES}) AS room",
-        "posexplode(slice(shared, 1, base)) AS (position, shingle)",
-    )
-    led = frames.with_group_totals(
-        probes,
-        ["shingle"],
-        ["node"],
-        best=(F.max, F.struct("typical", "node")),
-        holders=(F.sum, F.lit(1)),
-        smallest=(F.min, F.col("n_shingles")),
-    )
+    """One row per text and ``leader``, with the ``room`` that the text takes up in a tile."""
     return (
-        led.where("holders > 1")
-        .where(_suffices("n_shared - position", "n_shingles + smallest", percent))
-        .groupBy("node")
-        .agg(F.collect_set("best.node").alias("leaders"), F.max("room").alias("room"))
+        find_leaders(hopeful, percent)
+        .withColumn("room", F.greatest("n_shared", F.lit(_PLACE_SHINGLES)))
         .withColumn("leader", F.explode("leaders"))
         .selectExpr("node", "room", "leader", "filter(leaders, other -> other < leader) AS earlier")
     )
@@ -265,13 +246,8 @@ def _with_slices(members: DataFrame, capacity: int, store: Store) -> DataFrame:
 
 def _compare_in_tiles(members: DataFrame, hopeful: DataFrame, percent: int) -> DataFrame:
     """Cut each group into slices, and compare every two of them unless both are settled."""
-    outlines = hopeful.selectExpr(
-        "* EXCEPT (shared)",
-        "size(shared) AS n_shared",
-        "slice(shared, 1, base + matches - 1) AS prefix",
-    )
     tiled = (
-        members.join(outlines, "node")
+        members.join(hopeful.drop("shared"), "node")
         .where("open > 0")
         .selectExpr(
             "*",

@@ -8,6 +8,7 @@ span of senders for one span of receivers, and packs them anew by receiver.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -39,9 +40,29 @@ class Parcels(NamedTuple):
         ends_and_sizes = labels.astype(np.int64).reshape(-1, 3).T
         return cls(*ends_and_sizes, counters.astype(np.uint64), counts.astype(np.int64))
 
+    @classmethod
+    def holding(
+        cls, senders: np.ndarray, receivers: np.ndarray, sizes: np.ndarray, records: np.ndarray
+    ) -> Parcels:
+        """Parcels of ``sizes`` wider records, each of which takes one entry per eight bytes."""
+        halves = np.asarray(records).view("<u4").reshape(-1, 2).T
+        return cls(senders, receivers, sizes * (records.itemsize // 8), *halves)
+
+    def records(self, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes and records that :meth:`holding` was given."""
+        halves = np.stack([self.counters, self.counts], axis=1, dtype="<u4", casting="unsafe")
+        return self.sizes // (kind.itemsize // 8), halves.ravel().view(kind)
+
     def by_receiver(self) -> Parcels:
         """The same parcels, in the order of their receivers."""
-        order = np.argsort(self.receivers, kind="stable")
+        return self._ordered_by(self.receivers)
+
+    def by_sender(self) -> Parcels:
+        """The same parcels, in the order of their senders."""
+        return self._ordered_by(self.senders)
+
+    def _ordered_by(self, ends: np.ndarray) -> Parcels:
+        order = np.argsort(ends, kind="stable")
         entries = ragged.ranges(ragged.bounds_of(self.sizes)[order], self.sizes[order])
         return Parcels(*(label[order] for label in self[:3]), *(own[entries] for own in self[3:]))
 
@@ -64,6 +85,12 @@ def span_for(tasks: int) -> int:
     return 1 if tasks <= FAN_OUT else math.isqrt(tasks - 1) + 1
 
 
+def sent(groups: DataFrame, key: str, write: Callable[[pa.Table], Parcels], span: int) -> DataFrame:
+    """The parcels that ``write`` makes of each of the ``groups``, :func:`delivered`."""
+    rows = frames.map_groups([groups], [key], lambda group: write(group).rows(span), SCHEMA)
+    return delivered(rows, span)
+
+
 def delivered(rows: DataFrame, span: int) -> DataFrame:
     """Rows that were packed by ``span``, with a single ``receiver`` each."""
     if span == 1:

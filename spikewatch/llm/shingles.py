@@ -8,7 +8,7 @@ is ever gathered for it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -56,12 +56,7 @@ def ordered_sets(texts: DataFrame, size: int, width: int, percent: int) -> DataF
         .repartition("block")
         .dropDuplicates(["block", "digest"])
     )
-    span = parcels.span_for(blocks)
-
-    def sent(senders: DataFrame, key: str, write: Callable[[pa.Table], Parcels]) -> DataFrame:
-        rows = frames.map_groups([senders], [key], lambda t: write(t).rows(span), parcels.SCHEMA)
-        return parcels.delivered(rows, span)
-
+    sent = partial(parcels.sent, span=parcels.span_for(blocks))
     reports = sent(blocked, "block", partial(_report, width, buckets))
     answers = sent(reports, "receiver", _answer).withColumnRenamed("receiver", "block")
     order = partial(_order, width, buckets, percent)
