@@ -62,7 +62,9 @@ def lookup_join(
     draw = F.xxhash64(F.spark_partition_id(), *(spread or map(quoted, facts.columns)))
     dealt = dealt.withColumn("salt", F.pmod(draw, "salts")).drop("salts")
     copied = copied.withColumn("salt", F.expr("explode(sequence(0L, salts - 1))")).drop("salts")
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+    # Spark takes all copies to be as small as the compressed lookup, and would broadcast them.
+    # Unlike a hash join, a merge join can spill, so it takes any number of them.
+    return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def screened_join(
