@@ -32,3 +32,9 @@ def test_copies_of_the_base_rates_are_not_broadcast(spark, daily):
     rated = planning.attach_base_rates(daily, _lookup(spark, "0.5D AS base_rate"))
     assert not _broadcasts_series(rated)
     assert dict(rated.groupBy("status").count().collect()) == {"ok": 1000, "unknown_series": 19_000}
+
+
+def test_rule_effects_broadcast_only_the_filter_of_the_rules(spark, daily):
+    effects = planning.rule_effects(daily, _lookup(spark, *RULE))
+    assert not _broadcasts_series(effects)
+    assert effects.where("outcome = 'applied' AND added_issues = 4").count() == 1000
