@@ -38,3 +38,10 @@ def test_rule_effects_broadcast_only_the_filter_of_the_rules(spark, daily):
     effects = planning.rule_effects(daily, _lookup(spark, *RULE))
     assert not _broadcasts_series(effects)
     assert effects.where("outcome = 'applied' AND added_issues = 4").count() == 1000
+
+
+@pytest.mark.parametrize("screen", [False, True])
+def test_copies_of_the_rules_are_not_broadcast(spark, daily, screen):
+    adjusted = planning.apply_multipliers(daily, _lookup(spark, *RULE), screen)
+    assert not _broadcasts_series(adjusted)
+    assert dict(adjusted.groupBy("adjusted_count").count().collect()) == {6: 1000, 2: 19_000}
