@@ -124,12 +124,6 @@ def entries(spark: SparkSession, *folders: str) -> list[Entry]:
     ]
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern with wildcards."""
-    file_system, location = _resolve(spark, pattern)
-    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)

@@ -9,6 +9,9 @@ Spark's text writer follows every row with a separator that can't be empty. So a
 without its last byte, and that byte serves as the separator. This takes one write per distinct
 ``ending``, of which UTF-8 allows 192, and each reads only its own texts. A ``shelf`` holds the
 files of one task, so no folder grows with the set.
+
+On a mounted disk, tasks write and read the same layout directly, which is many times faster there;
+see :mod:`spikewatch.sources.mounted_files`.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spikewatch.sources import folders, releases
+from spikewatch.sources import folders, mounted_files, releases
 from spikewatch.sources.folders import Entry, child
 from spikewatch.sources.scratch import scratch_folder
 from spikewatch.sources.tables import literal_table, no_rows, overwrite_folder
@@ -46,6 +49,7 @@ _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 _MARKER = re.compile(r"_SUCCESS|\..*\.crc", re.DOTALL)
 _FILES = "path STRING, content BINARY"
 _PLACE = ["set_path", "name"]
+_DRAFTED = "set_name=%s/shelf=%s/name=%s/part-00000.c000.txt"
 _SHELVED = r"^(.*)/ending=[^/]*/shelf=[^/]*/name=([^/]*)/part-[^/]*c\d+\.txt$"
 
 Progress = Callable[[int, int], None]
@@ -207,6 +211,11 @@ def _write_ending(texts: DataFrame, ending: str, count: int, path: str) -> None:
     # The work lies in opening files, so tasks are sized by files and not by bytes.
     busy = min(texts.sparkSession.sparkContext.defaultParallelism, count // FILES_PER_TASK.start)
     dealt = texts.repartition(max(busy, math.ceil(count / FILES_PER_TASK.stop)), "name")
+    if folder := mounted_files.mounted_path(texts.sparkSession, path):
+        place = F.format_string(_DRAFTED, "set_name", F.spark_partition_id(), "name")
+        files = dealt.select(place.alias("path"), F.expr("binary(text) AS content"))
+        mounted_files.write_files(files, folder)
+        return
     but_last_byte = "IF(size > 0, string(substring(binary(text), 1, int(size) - 1)), NULL) AS text"
     shelved = dealt.selectExpr("set_name", "spark_partition_id() AS shelf", "name", but_last_byte)
     writer = shelved.write.partitionBy("set_name", "shelf", "name").options(**_PLAIN_FILES)
@@ -238,11 +247,17 @@ def _indexed(spark: SparkSession, sets: Sequence[str], keys: str) -> DataFrame:
 
 def _shelved(spark: SparkSession, sets: Sequence[str]) -> DataFrame:
     """The files on the shelves of the sets. Those that Spark didn't write get an empty name."""
-    # Given the shelves, Spark has its executors list them.
-    patterns = (child(literally(folder), "ending=*", "shelf=*") for folder in sets)
-    shelves = [shelf for pattern in patterns for shelf in folders.matching(spark, pattern)]
     place = {name: F.regexp_extract("path", _SHELVED, n) for n, name in enumerate(_PLACE, 1)}
-    return _contents(spark, shelves).withColumns(place)
+    shelves = _folders_in(spark, [e.path for e in _folders_in(spark, sets, "ending=")], "shelf=")
+    if shelves and mounted_files.mounted_path(spark, shelves[0].path):
+        return mounted_files.read_files(spark, shelves, _is_hidden).withColumns(place)
+    # Given the shelves, Spark has its executors list them.
+    return _contents(spark, [shelf.path for shelf in shelves]).withColumns(place)
+
+
+def _folders_in(spark: SparkSession, parents: Sequence[str], prefix: str) -> list[Entry]:
+    listed = (folders.entries(spark, *batch) for batch in batched(parents, _FOLDERS_PER_CALL))
+    return [entry for entry in chain(*listed) if entry.is_folder and entry.name.startswith(prefix)]
 
 
 def _visit(
