@@ -40,11 +40,14 @@ class LoggedTable:
         """Whether :meth:`read` includes the load of this name."""
         return self.base.has_load(load_id) or folders.exists(self.base.spark, self._marker(load_id))
 
-    def merge(self, load_id: str, changes: DataFrame) -> None:
-        """Add ``changes``, one row per key, unless the table has a load of this name already."""
+    def merge(self, load_id: str, changes: DataFrame, clustered: bool = False) -> None:
+        """Add ``changes``, one row per key, unless the table has a load of this name already.
+
+        For ``clustered``, see :meth:`MergeTable.merge`.
+        """
         check_load_id(load_id)
         if not self.base.is_open():
-            self.base.merge(load_id, changes)
+            self.base.merge(load_id, changes, clustered)
         generation = self._generation()
         if not self.has_load(load_id):
             overwrite_folder(changes, self._inside("loads", str(generation), load_id))

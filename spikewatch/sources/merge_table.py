@@ -8,11 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from spikewatch.session import setting
 from spikewatch.sources import folders
 from spikewatch.sources.scratch import cached
 from spikewatch.sources.tables import no_rows, overwrite_folder, replace_partitions
 
 _LOAD_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
+_OPEN_FILES = 32
 
 # Bookkeeping folders inside the table, which Parquet readers skip. The last three hold one empty
 # marker per load. That of the staged load lies among its rows, so the next staging clears both.
@@ -68,15 +70,19 @@ class MergeTable:
         """Whether :meth:`read` includes the load of this name."""
         return any(self._is_marked(state, load_id) for state in (_OPENED, _STAGED, _APPLIED))
 
-    def merge(self, load_id: str, changes: DataFrame) -> None:
-        """Merge ``changes``, one row per key, unless the table has a load of this name already."""
+    def merge(self, load_id: str, changes: DataFrame, clustered: bool = False) -> None:
+        """Merge ``changes``, one row per key, unless the table has a load of this name already.
+
+        They are ``clustered`` if each task holds long, sorted stretches of few partitions. As a
+        first load, such rows are written where they are, without a shuffle.
+        """
         check_load_id(load_id)
         if unfinished := self._pending():
             self._publish(unfinished)
         if self.has_load(load_id):
             return
         if not self.is_open():
-            self._write(changes, self.path)
+            (self._write_in_place if clustered else self._write)(changes, self.path)
             self._mark(_OPENED, load_id)
             return
         with cached(changes):
@@ -95,6 +101,12 @@ class MergeTable:
         balanced = rows.withColumn(name, self.partition).hint("rebalance", name)
         overwrite_folder(balanced.sortWithinPartitions(name, *self.sort_by), path, [name])
 
+    def _write_in_place(self, rows: DataFrame, path: str) -> None:
+        """With several files open at once, Spark needn't sort a task's rows by partition."""
+        name = self.partition_name
+        with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES):
+            overwrite_folder(rows.withColumn(name, self.partition), path, [name])
+
     def _publish(self, load_id: str) -> None:
         reader = self.spark.read.schema(f"{self.schema}, {self.partition_name} INT")
         staged, name = reader.parquet(self._inside(_STAGING)), self.partition_name

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikewatch.functions.keys import all_known, same_keys
+from spikewatch.functions.keys import all_known
 from spikewatch.functions.months import month_partition
 from spikewatch.jobs.incremental import facts_table, merge_facts
+from spikewatch.operators.day_ranges import DAY_KEYS, in_day_ranges
 from spikewatch.settings import SERIES
 from spikewatch.sources.folders import child
 from spikewatch.sources.logged_table import LoggedTable
@@ -90,28 +91,49 @@ def keep_distinct_totals(daily: DataFrame, output: str, interval: str | None = N
     table = LoggedTable(months)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        deliveries = _record_new_deliveries(batch, batch_id, ledger).selectExpr(
-            *_DAY, "1L AS deliveries", "issue_count AS total_issues", "loaded_at AS last_loaded_at"
+        extent = "date(min(loaded_at))", "date(max(loaded_at))", "count(*)"
+        first, last, row_count = batch.selectExpr(*extent).first()
+        if first is None:
+            sums = "1L AS deliveries", "issue_count AS total_issues", "loaded_at AS last_loaded_at"
+            table.merge(load_id(batch_id), _add_days(batch.selectExpr(*_DAY, *sums)))
+            return
+        seen = read_stored(batch.sparkSession, ledger, _DELIVERIES).where(
+            f"batch_id < {batch_id} AND first_load <= DATE '{last}' AND last_load >= DATE '{first}'"
         )
-        table.merge(load_id(batch_id), _add_days(deliveries))
+        path = child(batch_folder(ledger, batch_id), f"first_load={first}", f"last_load={last}")
+        recorded = overwrite_folder(_new_deliveries(batch, seen, row_count + seen.count()), path)
+        days = recorded.where("deliveries IS NOT NULL").selectExpr(
+            *_DAY, "deliveries", "total_issues", "loaded_at AS last_loaded_at"
+        )
+        table.merge(load_id(batch_id), days, clustered=True)
 
     dated = daily.where(all_known(_DAY)).select(*_DELIVERY)
     run_stream(dated, store, folder, interval)
     return table.read()
 
 
-def _record_new_deliveries(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
-    """Store and return a batch's unseen rows. Its range of load dates becomes part of the path."""
-    first, last = batch.selectExpr("date(min(loaded_at))", "date(max(loaded_at))").first()
-    if first is None:
-        return batch
-    seen = read_stored(batch.sparkSession, ledger, _DELIVERIES).where(
-        f"batch_id < {batch_id} AND first_load <= DATE '{last}' AND last_load >= DATE '{first}'"
+def _new_deliveries(batch: DataFrame, seen: DataFrame, row_count: int) -> DataFrame:
+    """A batch's distinct, unseen rows, found and added up in one shuffle of ``row_count`` rows.
+
+    The last row of each series and day carries their number, ``deliveries``, and ``total_issues``.
+    """
+    both = batch.selectExpr(*_DELIVERY, "true AS is_new").union(
+        seen.selectExpr(*_DELIVERY, "false AS is_new")
+    )
+    day = Window.partitionBy(*DAY_KEYS).orderBy("loaded_at")
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_last = F.lead("is_new").over(day).isNull()
+    return (
+        in_day_ranges(both, row_count)
+        .groupBy(*DAY_KEYS, "issue_count", "loaded_at")
+        .agg(F.every("is_new").alias("is_new"))
+        .where("is_new")
+        .select(
+            *_DELIVERY,
+            F.when(is_last, F.count("*").over(so_far)).alias("deliveries"),
+            F.when(is_last, F.sum("issue_count").over(so_far)).alias("total_issues"),
+        )
     )
-    is_repeat = same_keys("arrived", "seen", _DELIVERY)
-    unseen = batch.distinct().alias("arrived").join(seen.alias("seen"), is_repeat, "left_anti")
-    folder = child(batch_folder(ledger, batch_id), f"first_load={first}", f"last_load={last}")
-    return overwrite_folder(unseen, folder)
 
 
 def _add_days(parts: DataFrame) -> DataFrame:
