@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from spikewatch.functions.keys import all_known
+from spikewatch.operators.bloom import BloomFilter
 from spikewatch.operators.joins import lookup_join
 from spikewatch.operators.periods import filter_period
 from spikewatch.settings import SERIES
-from spikewatch.sources.scratch import materialize
+from spikewatch.sources.scratch import scratch_tables
 from spikewatch.sources.tables import literal_table
 
 _TALLY = "model STRING, column_name STRING, check_name STRING, failures BIGINT"
@@ -122,14 +123,16 @@ def failing_rows(rows: DataFrame, checks: Checks) -> DataFrame:
 def grain_violations(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The dates and series that have several rows, and how much exact repeats add to them.
 
-    Most have one row. Counting a hash of the date and series rules those out cheaply, and the
-    rest are compared by their real values.
+    Most have one row. Counting a hash of the date and series rules those out cheaply. A Bloom
+    filter of the repeated hashes picks the rest, and only they are shuffled, to be compared by
+    their real values.
     """
     grain = ["issue_date", *keys]
     hashed = daily.withColumn("grain_hash", F.xxhash64(*grain))
     counts = hashed.groupBy("grain_hash").agg(F.expr("count(*) AS row_count"))
-    repeated = materialize(counts.where("row_count > 1"), "repeats")
-    suspects = lookup_join(hashed, repeated.drop("row_count"), ["grain_hash"], "inner", repeated)
+    with scratch_tables(daily.sparkSession, "repeats") as store:
+        repeated = store(counts.where("row_count > 1").select("grain_hash"))
+        suspects, _ = BloomFilter(repeated, ["grain_hash"]).split(hashed)
     deliveries = suspects.groupBy(*grain, "issue_count", "loaded_at").agg(
         F.expr("count(*) AS copies")
     )

@@ -33,3 +33,11 @@ def test_day_ranges_split_one_month_of_one_product(spark, monkeypatch):
     )
     tasks = day_ranges.in_day_ranges(daily, 20_000).selectExpr("spark_partition_id() AS task")
     assert max(dict(tasks.groupBy("task").count().collect()).values()) < 2000
+
+
+def test_only_suspect_rows_are_shuffled_however_many_they_are(spark, tables, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    violations = quality.grain_violations(spark, tables)
+    shuffles = _shuffles_of_days(plan := plan_of(violations))
+    assert "bloom_bits" in plan and not any("grain_hash" in columns for columns in shuffles)
+    assert_same_rows(violations, sql_records(tables, quality_sql.GRAIN_VIOLATIONS))
