@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.functions.keys import all_known
-from spikewatch.functions.months import month_partition
+from spikewatch.functions.months import MONTH_KEY, month_partition
 from spikewatch.jobs.ingest import keep_load
+from spikewatch.operators.bloom import BloomFilter
+from spikewatch.operators.day_ranges import DAY_KEYS, in_day_ranges
 from spikewatch.operators.joins import lookup_join
 from spikewatch.operators.warehouse import combine_facts, monthly_facts, stage_daily
 from spikewatch.settings import SERIES
@@ -63,15 +65,19 @@ def restated_totals_table(spark: SparkSession, output: str) -> LoggedTable:
 
 def start_restated_totals(daily: DataFrame, output: str) -> None:
     """Fill :func:`restated_totals_table` with the loaded totals, unless that was done before."""
-    totals = daily.where(all_known(schemas.DAILY_COLUMNS)).groupBy(*_DAY)
-    opening = totals.agg(F.expr("sum(issue_count) AS issue_count")).selectExpr(
-        "*",
+    table = restated_totals_table(daily.sparkSession, output)
+    known = daily.where(all_known(schemas.DAILY_COLUMNS)).select(*schemas.DAILY_COLUMNS)
+    dealt = in_day_ranges(known, 0 if table.has_load("opening") else daily.count())
+    totals = dealt.groupBy(*DAY_KEYS).agg(F.expr("sum(issue_count) AS issue_count"))
+    opening = totals.sortWithinPartitions(*DAY_KEYS).selectExpr(
+        *_DAY,
+        "issue_count",
         "issue_count AS previous_count",
         "string(NULL) AS file_name",
         "'kept' AS outcome",
         "CAST(NULL AS TIMESTAMP_NTZ) AS received_at",
     )
-    restated_totals_table(daily.sparkSession, output).merge("opening", opening)
+    table.merge("opening", opening, clustered=True)
 
 
 def upsert_restatements(lines: DataFrame, output: str) -> None:
@@ -112,15 +118,23 @@ def _newest_totals(restated: DataFrame) -> DataFrame:
 
 
 def _newest_wins(stored: DataFrame, loads: DataFrame) -> DataFrame:
-    """A total without a file has a null ``received_at``, which is older than any file."""
+    """A total without a file has a null ``received_at``, which is older than any file.
+
+    Only the months of a series that may have been restated are shuffled. The others pass as stored.
+    """
+    month = month_partition("issue_date").alias(MONTH_KEY)
+    with cached(loads.select(*SERIES, month).distinct()) as restated:
+        parts = BloomFilter(restated, restated.columns).split(stored.select("*", month))
+    touched, others = (part.drop(MONTH_KEY) for part in parts)
     newest = """greatest(struct(stored.received_at, stored.file_name, stored.issue_count),
                          struct(load.received_at, load.file_name, load.issue_count))"""
     outcome = """CASE WHEN previous_count IS NULL THEN 'inserted'
                       WHEN newest.issue_count != previous_count THEN 'updated'
                       ELSE 'kept' END"""
     return (
-        stored.alias("stored")
+        touched.alias("stored")
         .join(_newest_totals(loads).alias("load"), _DAY, "full")
         .selectExpr(*_DAY, f"{newest} AS newest", "stored.previous_count")
         .selectExpr(*_DAY, "newest.*", "previous_count", f"{outcome} AS outcome")
+        .unionByName(others)
     )

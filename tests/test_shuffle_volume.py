@@ -41,3 +41,12 @@ def test_only_suspect_rows_are_shuffled_however_many_they_are(spark, tables, con
     shuffles = _shuffles_of_days(plan := plan_of(violations))
     assert "bloom_bits" in plan and not any("grain_hash" in columns for columns in shuffles)
     assert_same_rows(violations, sql_records(tables, quality_sql.GRAIN_VIOLATIONS))
+
+
+def test_totals_that_no_file_restates_are_shuffled_once(spark, tables, monkeypatch):
+    monkeypatch.setattr(day_ranges, "ROWS_PER_TASK", range(100, 5000))
+    with recorded_writes() as plans:
+        stored = ingestion.restated_counts_upsert(spark, tables)
+    (opening,) = (plan for path, plan in plans.items() if path.endswith("/restated_totals"))
+    assert len(_shuffles_of_days(opening)) == 1 and "bloom_bits" in plan_of(stored)
+    assert_same_rows(stored, sql_records(tables, ingestion_sql.RESTATED_COUNTS_UPSERT))
