@@ -48,3 +48,11 @@ def test_a_second_try_of_a_write_leaves_the_same_files(spark, tmp_path):
     for _ in range(2):
         mounted_files.write_files(files, str(tmp_path))
     assert [path.read_bytes() for path in tmp_path.rglob("*.*")] == [b"text"]
+
+
+def test_a_rerun_is_read_back_past_the_driver(spark, small_tables, without_hadoop_calls_per_file):
+    filed = reporting.report_archive_rerun(spark, small_tables)
+    assert not any("content" in sent for sent in inputs_of("BroadcastExchange", plan_of(filed)))
+    kept = [row for row in table_rows(small_tables, "report_files") if row["run_date"] != AS_OF]
+    texts = (row.report_text for row in filed.collect() if row.run_date != AS_OF)
+    assert sorted(texts) == sorted(row["report_text"] for row in kept)
