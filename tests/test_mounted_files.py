@@ -56,3 +56,9 @@ def test_a_rerun_is_read_back_past_the_driver(spark, small_tables, without_hadoo
     kept = [row for row in table_rows(small_tables, "report_files") if row["run_date"] != AS_OF]
     texts = (row.report_text for row in filed.collect() if row.run_date != AS_OF)
     assert sorted(texts) == sorted(row["report_text"] for row in kept)
+
+
+def test_a_dispatch_reads_its_files_in_tasks(spark, small_tables, without_hadoop_calls_per_file):
+    queued = reporting.report_folder_dispatch(spark, small_tables).select("file_path").dropna()
+    saved = table_rows(small_tables, "report_files")
+    assert sorted(path for (path,) in queued.collect()) == sorted(row["file_path"] for row in saved)
