@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.operators.csv_records import parse_records, split_records
 from spikewatch.operators.daily import distinct_series
-from spikewatch.operators.name_repair import mend_names, name_repairs
+from spikewatch.operators.joins import fits_broadcast
+from spikewatch.operators.name_repair import mend_names, name_repairs, repairs_of
 from spikewatch.sources.csv_files import read_csv_lines
-from spikewatch.sources.daily_table import SERIES_FOLDER, read_daily_table, write_daily_table
+from spikewatch.sources.daily_table import (
+    SERIES_FOLDER,
+    gather_months,
+    read_daily_table,
+    write_daily_table,
+)
 from spikewatch.sources.folders import child
 from spikewatch.sources.releases import release
 from spikewatch.sources.scratch import cached
@@ -67,13 +73,16 @@ def repair_names(
     with release(spark, output) as draft:
         repairs, path = name_repairs(daily, accepted), child(draft, "name_repairs")
         write_new_table(repairs, path)
-        mended = mend_names(daily, read_like(repairs, path), list(accepted))
-        _store_daily(mended, child(draft, "mended_daily"), inventory)
+        stored = read_like(repairs, path)
+        # Mending doubles a row's width. If it moves no rows, it can follow the shuffle.
+        early = all(fits_broadcast(repairs_of(stored, column)) for column in accepted)
+        mended = mend_names(gather_months(daily) if early else daily, stored, list(accepted))
+        _store_daily(mended, child(draft, "mended_daily"), inventory, gathered=early)
     return read_daily_table(spark, child(output, "mended_daily"))
 
 
-def _store_daily(daily: DataFrame, path: str, inventory: bool) -> None:
-    write_daily_table(daily, path)
+def _store_daily(daily: DataFrame, path: str, inventory: bool, gathered: bool = False) -> None:
+    write_daily_table(daily, path, gathered)
     if inventory:
         series = distinct_series(read_daily_table(daily.sparkSession, path))
         write_new_table(series, child(path, SERIES_FOLDER))

@@ -56,8 +56,7 @@ def mend_names(daily: DataFrame, repairs: DataFrame, columns: list[str]) -> Data
     rows, unlisted, unresolved = daily, [], []
     for column in columns:
         sent, repair = f"sent_{column}", f"{column}_repair"
-        own = repairs.where(F.col("column_name") == column)
-        lookup = own.selectExpr(f"sent_name AS {sent}", f"struct(listed_name) AS {repair}")
+        lookup = repairs_of(repairs, column)
         rows = lookup_join(rows.withColumn(sent, F.col(column)), lookup, [sent])
         rows = rows.withColumn(column, F.coalesce(f"{repair}.listed_name", sent))
         unlisted.append(F.isnotnull(repair))
@@ -67,6 +66,12 @@ def mend_names(daily: DataFrame, repairs: DataFrame, columns: list[str]) -> Data
     return rows.withColumn("status", status.otherwise("ok")).select(*kept)
 
 
+def repairs_of(repairs: DataFrame, column: str) -> DataFrame:
+    """The lookup that :func:`mend_names` joins to the rows for one column."""
+    own = repairs.where(F.col("column_name") == column)
+    return own.selectExpr(f"sent_name AS sent_{column}", f"struct(listed_name) AS {column}_repair")
+
+
 def _with_plain_form(names: DataFrame) -> DataFrame:
     share_package(names.sparkSession)
     # Catalyst evaluates a deterministic function again for each filter on its result.

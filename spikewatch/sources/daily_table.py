@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spikewatch.functions.keys import quoted
 from spikewatch.functions.months import MONTH_KEY, month_partition
 from spikewatch.sources import folders
 from spikewatch.sources.releases import current
@@ -16,12 +17,19 @@ from spikewatch.sources.tables import open_table, read_notes, write_new_table, w
 SERIES_FOLDER = "_inventory/series"
 
 
-def write_daily_table(daily: DataFrame, path: str) -> None:
+def gather_months(daily: DataFrame) -> DataFrame:
+    """The same rows, rebalanced: a small month lies in one task, and a large one in several."""
+    months = daily.withColumn(MONTH_KEY, month_partition("issue_date")).hint("rebalance", MONTH_KEY)
+    return months.select(*map(quoted, daily.columns))
+
+
+def write_daily_table(daily: DataFrame, path: str, gathered: bool = False) -> None:
     """Write daily rows, with all their columns, to a new folder.
 
-    Rebalancing gives a small month one file, and splits a large one among tasks.
+    They go through :func:`gather_months`, unless they are ``gathered`` already.
     """
-    months = daily.withColumn(MONTH_KEY, month_partition("issue_date")).hint("rebalance", MONTH_KEY)
+    rows = daily if gathered else gather_months(daily)
+    months = rows.withColumn(MONTH_KEY, month_partition("issue_date"))
     write_new_table(months.sortWithinPartitions(MONTH_KEY, "issue_date"), path, [MONTH_KEY])
     write_notes(daily.sparkSession, path, schema=months.schema.toNullable().toDDL())
 

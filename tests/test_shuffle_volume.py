@@ -50,3 +50,14 @@ def test_totals_that_no_file_restates_are_shuffled_once(spark, tables, monkeypat
     (opening,) = (plan for path, plan in plans.items() if path.endswith("/restated_totals"))
     assert len(_shuffles_of_days(opening)) == 1 and "bloom_bits" in plan_of(stored)
     assert_same_rows(stored, sql_records(tables, ingestion_sql.RESTATED_COUNTS_UPSERT))
+
+
+def test_names_are_mended_after_the_shuffle_by_month(spark, awkward_tables, output):
+    daily = read_daily(spark, awkward_tables)
+    with recorded_writes() as plans:
+        repair_names(daily, read_accepted_values(spark, awkward_tables), output)
+    assert _shuffles_of_days(*plans.values()) == [{*daily.columns, "month_key"}]
+    for month in Path(output, "mended_daily").glob("month_key=2*"):
+        (file,) = month.glob("*.parquet")
+        days = pq.read_table(file, partitioning=None)["issue_date"].to_pylist()
+        assert days == sorted(days)
