@@ -1,7 +1,8 @@
 """A Bloom filter in DataFrame functions, to keep rows that can't match out of a shuffle.
 
 Spark's own runtime filters don't apply to outer joins, whose unmatched rows must stay. Here each
-key sets a few bits of one 64-bit word, so testing a row takes one hash and one lookup.
+key sets a few bits of one 64-bit word, so testing a row takes one hash and one lookup. The words
+are broadcast in blocks, since a row for each would take several times the memory of its bits.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ BITS_PER_KEY = 16
 MAX_WORDS = 2**21
 
 _BITS_SET = 5
-_HASH, _WORD, _BITS = "bloom_hash", "bloom_word", "bloom_bits"
+_WORDS_PER_BLOCK = 32
+_HASH, _BLOCK, _SLOT, _BITS = "bloom_hash", "bloom_block", "bloom_slot", "bloom_bits"
 _MASK = " | ".join(f"shiftleft(1L, int({_HASH} >> {6 * n} & 63))" for n in range(_BITS_SET))
 
 
@@ -32,16 +34,20 @@ class BloomFilter:
     def __init__(self, table: DataFrame, keys: Sequence[str], max_words: int = MAX_WORDS) -> None:
         self._types = {key: table.schema[key].dataType for key in keys}
         self._size = min(max(math.ceil(table.count() * BITS_PER_KEY / 64), 1), max_words)
-        words = self._hashed(table).groupBy(_WORD).agg(F.expr(f"bit_or({_MASK}) AS {_BITS}"))
-        self._words = materialize(words, "bloom-filter")
+        masks = self._hashed(table).selectExpr(_BLOCK, _SLOT, f"{_MASK} AS mask")
+        words = (f"bit_or(mask) FILTER (WHERE {_SLOT} = {n})" for n in range(_WORDS_PER_BLOCK))
+        blocks = masks.groupBy(_BLOCK).agg(F.expr(f"array({', '.join(words)}) AS {_BITS}"))
+        self._blocks = materialize(blocks, "bloom-filter")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the table, and those whose key surely isn't."""
-        tested = self._hashed(rows).join(F.broadcast(self._words), _WORD, "left")
-        passes = F.expr(f"(({_MASK}) & ~coalesce({_BITS}, 0L)) = 0")
-        return tuple(tested.where(side).drop(_HASH, _WORD, _BITS) for side in (passes, ~passes))
+        tested = self._hashed(rows).join(F.broadcast(self._blocks), _BLOCK, "left")
+        passes = F.expr(f"(({_MASK}) & ~coalesce({_BITS}[{_SLOT}], 0L)) = 0")
+        sides = (tested.where(side) for side in (passes, ~passes))
+        return tuple(side.drop(_HASH, _BLOCK, _SLOT, _BITS) for side in sides)
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         key = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in self._types.items()))
-        word = F.expr(f"({_HASH} >>> {6 * _BITS_SET}) % {self._size}")
-        return rows.withColumn(_HASH, key).withColumn(_WORD, word)
+        word = f"({_HASH} >>> {6 * _BITS_SET}) % {self._size}"
+        block, slot = f"{word} DIV {_WORDS_PER_BLOCK}", f"int({word} % {_WORDS_PER_BLOCK})"
+        return rows.withColumn(_HASH, key).withColumns({_BLOCK: F.expr(block), _SLOT: F.expr(slot)})

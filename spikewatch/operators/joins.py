@@ -79,7 +79,8 @@ def screened_join(
         return lookup_join(facts, lookup, keys, how)
     stored = materialize(lookup, "lookup")
     candidates, others = BloomFilter(stored, keys).split(facts)
-    joined = lookup_join(candidates, stored, keys, how)
+    # The copies of the lookup follow the size of the candidates, which is known only once stored.
+    joined = lookup_join(materialize(candidates, "candidates"), stored, keys, how)
     return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
 
 

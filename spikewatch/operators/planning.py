@@ -106,7 +106,8 @@ def rule_effects(daily: DataFrame, rules: DataFrame) -> DataFrame:
     """Each rule with its ``outcome``, the rows and issues that it scales, and the issues it adds.
 
     A rule is ``applied``, ``overruled`` by an earlier one, or ``unmatched`` by any row. The daily
-    rows are read once, and those without a rule are not shuffled.
+    rows are read once, and those without a rule are not shuffled. The totals grow with the rules,
+    so they are never broadcast.
     """
     winners, dated = winning_rules(rules), daily.withColumn("month_no", month_no("issue_date"))
     ruled = screened_join(dated.select(*_RULE_KEYS, "issue_count"), winners, _RULE_KEYS, "inner")
@@ -118,7 +119,7 @@ def rule_effects(daily: DataFrame, rules: DataFrame) -> DataFrame:
     )
     outcome = "CASE WHEN row_count > 0 THEN 'applied' WHEN row_count = 0 THEN 'unmatched' END"
     return (
-        rules.join(totals, "rule_order", "left")
+        rules.join(totals.hint("merge"), "rule_order", "left")
         .withColumn("outcome", F.expr(outcome))
         .fillna({"outcome": "overruled", "row_count": 0, "issues": 0})
         .select(*rules.columns, "outcome", "row_count", "issues")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 
 from spikewatch.operators import planning
+from spikewatch.operators.bloom import BloomFilter
 from spikewatch.sources.scratch import materialize
 from tests.plans import inputs_of, plan_of
 
@@ -45,3 +48,22 @@ def test_copies_of_the_rules_are_not_broadcast(spark, daily, screen):
     adjusted = planning.apply_multipliers(daily, _lookup(spark, *RULE), screen)
     assert not _broadcasts_series(adjusted)
     assert dict(adjusted.groupBy("adjusted_count").count().collect()) == {6: 1000, 2: 19_000}
+
+
+def test_the_totals_of_the_rules_are_not_broadcast_at_run_time(spark, daily):
+    effects = planning.rule_effects(daily, _lookup(spark, *RULE))
+    assert [row.issues for row in effects.collect()] == [2] * 1000
+    assert not inputs_of("BroadcastExchange", plan_of(effects))
+
+
+def test_copies_of_screened_rules_do_not_grow_with_the_partitions(spark, daily, configure):
+    configure("spark.sql.shuffle.partitions", "64")
+    plan = plan_of(planning.rule_effects(daily, _lookup(spark, *RULE)))
+    assert re.findall(r"(\d+)\) AS salt#", plan) == ["8"]
+
+
+def test_a_bloom_filter_is_broadcast_in_few_rows(spark):
+    keys = spark.range(100_000)
+    maybe, _ = BloomFilter(keys, ["id"]).split(keys)
+    assert maybe.columns == ["id"] and maybe.count() == 100_000
+    assert spark.read.parquet(*maybe.inputFiles()).count() < 1000
