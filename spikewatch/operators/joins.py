@@ -5,11 +5,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.functions.keys import quoted, same_keys
-from spikewatch.operators.bloom import BloomFilter
+from spikewatch.operators.bloom import BITS_PER_KEY, BloomFilter
 from spikewatch.session import shuffle_partitions
 from spikewatch.sources.scratch import materialize
 
@@ -86,15 +86,24 @@ def screened_join(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the measured, uncompressed size of ``table`` is within the broadcast threshold."""
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = _BYTE_SIZE.fullmatch(setting.strip().lower()).groups()
-    limit = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    limit = _broadcast_limit(table.sparkSession)
     if _estimated_bytes(table) > _HOPELESS * limit:
         return False
     size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     return size <= limit
 
 
+def screen_fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the bits with which :func:`screened_join` screens are within that threshold."""
+    return lookup.count() * BITS_PER_KEY // 8 <= _broadcast_limit(lookup.sparkSession)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = _BYTE_SIZE.fullmatch(setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

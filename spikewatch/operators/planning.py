@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.months import first_day, month_index, month_no
-from spikewatch.operators.joins import lookup_join, screened_join
+from spikewatch.operators.joins import lookup_join, screen_fits_broadcast, screened_join
 from spikewatch.operators.periods import filter_period
 from spikewatch.operators.scoring import keyed
 from spikewatch.session import shuffle_partitions
@@ -88,12 +88,15 @@ def winning_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def apply_multipliers(daily: DataFrame, rules: DataFrame, screen: bool = False) -> DataFrame:
+def apply_multipliers(daily: DataFrame, rules: DataFrame, screen: bool | None = False) -> DataFrame:
     """Scale each row into an ``adjusted_count`` by the winning rule of its month, or else by 1.
 
     Rules too many to broadcast cost a shuffle of all rows. With ``screen``, only the rows that may
     have a rule are shuffled, and ``daily`` is read twice; choose it if that is a stored table.
+    With None, rows are screened as long as the filter of the rules fits the broadcast threshold.
     """
+    if screen is None:
+        screen = screen_fits_broadcast(rules)
     dated = daily.withColumn("month_no", month_no("issue_date"))
     return (
         (screened_join if screen else lookup_join)(dated, winning_rules(rules), _RULE_KEYS)

@@ -25,8 +25,11 @@ def daily_base_rates(spark: SparkSession, sf_dir: str, strict: bool = False) ->
     return planning.attach_base_rates(daily, read_table(spark, sf_dir, "base_rates"), strict)
 
 
-def rule_adjusted_counts(spark: SparkSession, sf_dir: str, screen: bool = False) -> DataFrame:
-    """Each daily row scaled by the first what-if rule for its series and month."""
+def rule_adjusted_counts(spark: SparkSession, sf_dir: str, screen: bool | None = None) -> DataFrame:
+    """Each daily row scaled by the first what-if rule for its series and month.
+
+    Unless ``screen`` says so, the number of rules decides if rows without one skip the shuffle.
+    """
     daily = read_daily(spark, sf_dir).drop("loaded_at")
     return planning.apply_multipliers(daily, read_table(spark, sf_dir, "spike_rules"), screen)
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 
-from spikewatch.operators import planning
+from spikewatch.operators import joins, planning
 from spikewatch.operators.bloom import BloomFilter
+from spikewatch.plans.planning import rule_adjusted_counts
 from spikewatch.sources.scratch import materialize
+from spikewatch.sources.tables import table_path
 from tests.plans import inputs_of, plan_of
 
 SERIES = "concat(repeat('p', 200), id) AS product", "'Login' AS issue_type"
@@ -67,3 +70,17 @@ def test_a_bloom_filter_is_broadcast_in_few_rows(spark):
     maybe, _ = BloomFilter(keys, ["id"]).split(keys)
     assert maybe.columns == ["id"] and maybe.count() == 100_000
     assert spark.read.parquet(*maybe.inputFiles()).count() < 1000
+
+
+def test_stored_rows_without_a_rule_skip_the_join_by_default(spark, daily, output, monkeypatch):
+    unkeyed = spark.range(2).selectExpr("2 AS issue_count")
+    rows = daily.unionByName(unkeyed, allowMissingColumns=True)
+    rows.write.parquet(table_path(output, "daily_issues"))
+    _lookup(spark, *RULE).write.parquet(table_path(output, "spike_rules"))
+    join = Mock(wraps=joins.lookup_join)
+    for module in (joins, planning):
+        monkeypatch.setattr(module, "lookup_join", join)
+
+    adjusted = rule_adjusted_counts(spark, output)
+    assert 1000 <= join.call_args.args[0].count() < 1300 and not _broadcasts_series(adjusted)
+    assert dict(adjusted.groupBy("adjusted_count").count().collect()) == {6: 1000, 2: 19_002}
