@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 
@@ -17,6 +19,7 @@ from spikewatch.operators.joins import lookup_join
 from spikewatch.operators.periods import filter_months
 from spikewatch.operators.warehouse import bucket_column
 from spikewatch.settings import SERIES, STANDARD, WHOLE_MONTH, MonitorSettings
+from spikewatch.sources.scratch import cached
 
 
 def mtd_analysis(
@@ -47,6 +50,20 @@ def mtd_analysis(
     return scoring.published(_score_as_of(scoring.mute_unkeyed(daily, keys), as_of, settings), keys)
 
 
+@contextmanager
+def shared_scan(
+    daily: DataFrame, as_of: date, settings: MonitorSettings = STANDARD
+) -> Iterator[None]:
+    """For a block, let the runs of :func:`mtd_analysis` in ``as_of``'s month read ``daily`` once.
+
+    Runs of other months, and of days before the first window is complete, read it on their own.
+    """
+    counts = scoring.mute_unkeyed(daily, settings.keys)
+    sums = scoring.month_sums(counts, month_index(as_of), settings.windows, settings)
+    with cached(sums.repartition(*settings.keys)):
+        yield
+
+
 def mtd_analysis_of_facts(
     monthly: DataFrame,
     as_of: date,

@@ -166,12 +166,23 @@ def score_sums(
     return score_cases(lagged, [*settings.keys, "window_days"], settings)
 
 
+def month_sums(
+    daily: DataFrame, month: int, windows: Sequence[int], settings: MonitorSettings
+) -> DataFrame:
+    """The :func:`window_sums` behind one month's scores.
+
+    All windows of ``settings`` are named, so that the runs of a month have one plan and can share
+    its cache. Without a cache, Spark leaves out the sums that nothing reads.
+    """
+    needed = with_history([month], settings.history_months)
+    return window_sums(daily, settings.keys, needed, sorted({*settings.windows, *windows}))
+
+
 def score_month(
     daily: DataFrame, month: int, windows: Sequence[int], settings: MonitorSettings
 ) -> DataFrame:
     """Score one month of each series and window of the daily counts, unrounded."""
-    needed = with_history([month], settings.history_months)
-    return score_sums(window_sums(daily, settings.keys, needed, windows), month, windows, settings)
+    return score_sums(month_sums(daily, month, windows, settings), month, windows, settings)
 
 
 def keyed(daily: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spikewatch.jobs import archive, dispatch, outbox, reports, scheduled
 from spikewatch.jobs.monitor import run_monitor, run_monitors, scores_folder, scores_root
 from spikewatch.operators import briefings, emails
-from spikewatch.operators.monitor import mtd_analysis
+from spikewatch.operators.monitor import mtd_analysis, shared_scan
 from spikewatch.operators.replay import monitor_runs
 from spikewatch.operators.run_calendar import run_dates
 from spikewatch.operators.writers import STAND_IN, LanguageModel
@@ -125,10 +125,11 @@ def report_archive_rerun(spark: SparkSession, sf_dir: str, as_of: date = AS_OF)
     archive.archive_reports(read_table(spark, sf_dir, "report_files"), folder)
     inputs = read_table(spark, sf_dir, "narratives"), read_table(spark, sf_dir, "products")
     daily = read_daily(spark, sf_dir)
-    archive.rerun_reports(mtd_analysis(daily, as_of), *inputs, folder, as_of)
-    with suppress(CancelledError):
-        scores = mtd_analysis(daily, week_before)
-        archive.rerun_reports(scores, *inputs, folder, week_before, on_progress=_call_off)
+    with shared_scan(daily, as_of):
+        archive.rerun_reports(mtd_analysis(daily, as_of), *inputs, folder, as_of)
+        with suppress(CancelledError):
+            scores = mtd_analysis(daily, week_before)
+            archive.rerun_reports(scores, *inputs, folder, week_before, on_progress=_call_off)
     return archive.read_archive(spark, folder)
 
 

@@ -29,10 +29,14 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
     return location if scheme == "file" else None
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each ``content`` to its ``path`` below ``folder``, a new :func:`mounted_path`."""
+def write_files(files: DataFrame, folder: str) -> int:
+    """Write each ``content`` to its ``path`` below ``folder``, a new :func:`mounted_path`.
+
+    Returns the number of files.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
                 target = f"{folder}/{path}"
@@ -40,9 +44,10 @@ def write_files(files: DataFrame, folder: str) -> None:
                 # A second try of a task writes the same bytes, and must never cut a file short.
                 with open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
                     file.write(content)
-        yield from ()
+            written += batch.num_rows
+        yield pa.record_batch({"written": [written]})
 
-    files.mapInArrow(write, "path STRING").collect()
+    return sum(task.written for task in files.mapInArrow(write, "written BIGINT").collect())
 
 
 def read_files(

@@ -11,15 +11,17 @@ without its last byte, and that byte serves as the separator. This takes one wri
 files of one task, so no folder grows with the set.
 
 On a mounted disk, tasks write and read the same layout directly, which is many times faster there;
-see :mod:`spikewatch.sources.mounted_files`.
+see :mod:`spikewatch.sources.mounted_files`. All endings are then written together, and each gets as
+many shelves as its files need.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from itertools import accumulate, batched, chain, groupby
 from typing import NamedTuple
 
@@ -33,6 +35,7 @@ from spikewatch.sources.scratch import scratch_folder
 from spikewatch.sources.tables import literal_table, no_rows, overwrite_folder
 
 FILES_PER_TASK = range(50, 10_000)
+FILES_PER_SHELF = 2000
 
 _INDEX = "_index/files"
 _EMPTY = "none"
@@ -49,7 +52,7 @@ _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 _MARKER = re.compile(r"_SUCCESS|\..*\.crc", re.DOTALL)
 _FILES = "path STRING, content BINARY"
 _PLACE = ["set_path", "name"]
-_DRAFTED = "set_name=%s/shelf=%s/name=%s/part-00000.c000.txt"
+_DRAFTED = "%s/set_name=%s/shelf=%s/name=%s/part-00000.c000.txt"
 _SHELVED = r"^(.*)/ending=[^/]*/shelf=[^/]*/name=([^/]*)/part-[^/]*c\d+\.txt$"
 
 Progress = Callable[[int, int], None]
@@ -78,27 +81,22 @@ def write_text_sets(
         folder: Where the sets lie. Its other entries stay.
         keys: The columns that identify a file. They are kept in the set's index.
         also_replace: Sets that are replaced even if ``files`` has nothing for them.
-        on_progress: Called now and then with the number of files written, and that of all. If it
-            raises, the write stops and nothing changes.
+        on_progress: Called after the first files, and then now and again, with the number of files
+            written and that of all. If it raises, the write stops and nothing changes.
     """
     spark = files.sparkSession
     with releases.release(spark, folder) as draft:
         work = child(draft, "_work")
-        staged = overwrite_folder(_named(files, keys), child(work, "texts"), ["ending"])
+        mounted = mounted_files.mounted_path(spark, work)
+        by_ending = [] if mounted else ["ending"]
+        staged = overwrite_folder(_named(files, keys), child(work, "texts"), by_ending)
         counts = dict(staged.groupBy("ending").count().collect())
 
-        def write(ending: str) -> int:
-            texts = staged.where(F.col("ending") == ending)
-            _write_ending(texts, ending, counts[ending], child(work, ending))
-            return counts[ending]
-
-        pool = ThreadPoolExecutor(_THREADS)
-        try:
-            for written in accumulate(pool.map(write, counts)):
+        write = _write_directly if mounted else _write_by_ending
+        with closing(write(staged, counts, mounted or work)) as steps:
+            for written in accumulate(steps):
                 if on_progress:
                     on_progress(written, sum(counts.values()))
-        finally:
-            pool.shutdown(cancel_futures=True)
         for ending in counts:
             _move_to_sets(spark, child(work, ending), draft, f"ending={ending}")
 
@@ -207,15 +205,51 @@ def _named(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _write_ending(texts: DataFrame, ending: str, count: int, path: str) -> None:
+def _write_directly(staged: DataFrame, counts: Mapping[str, int], folder: str) -> Iterator[int]:
+    """Write one shelf and then all others to a mounted disk, yielding each step's number of files.
+
+    So a write that is called off at once has only a shelf's files to take back, whatever its size.
+    """
+    if not counts:
+        return
+    shelves = (f"'{ending}', {math.ceil(n / FILES_PER_SHELF)}" for ending, n in counts.items())
+    shelf = F.expr(f"pmod(xxhash64(name), map({', '.join(shelves)})[ending])")
+    place = F.format_string(_DRAFTED, "ending", "set_name", shelf, "name").alias("path")
+
+    def write(texts: DataFrame, count: int) -> int:
+        files = _dealt(texts, count).select(place, F.expr("binary(text) AS content"))
+        return mounted_files.write_files(files, folder)
+
+    rarest = min(counts, key=counts.get)
+    is_first = (F.col("ending") == rarest) & (shelf == 0)
+    first = write(staged.where(is_first), min(counts[rarest], FILES_PER_SHELF))
+    yield first
+    if left := sum(counts.values()) - first:
+        yield write(staged.where(~is_first), left)
+
+
+def _write_by_ending(staged: DataFrame, counts: Mapping[str, int], folder: str) -> Iterator[int]:
+    """Have Spark's writers write several endings at a time, yielding each one's number of files."""
+
+    def write(ending: str) -> int:
+        texts = _dealt(staged.where(F.col("ending") == ending), counts[ending])
+        _write_ending(texts, ending, child(folder, ending))
+        return counts[ending]
+
+    pool = ThreadPoolExecutor(_THREADS)
+    try:
+        yield from pool.map(write, counts)
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def _dealt(texts: DataFrame, count: int) -> DataFrame:
     # The work lies in opening files, so tasks are sized by files and not by bytes.
     busy = min(texts.sparkSession.sparkContext.defaultParallelism, count // FILES_PER_TASK.start)
-    dealt = texts.repartition(max(busy, math.ceil(count / FILES_PER_TASK.stop)), "name")
-    if folder := mounted_files.mounted_path(texts.sparkSession, path):
-        place = F.format_string(_DRAFTED, "set_name", F.spark_partition_id(), "name")
-        files = dealt.select(place.alias("path"), F.expr("binary(text) AS content"))
-        mounted_files.write_files(files, folder)
-        return
+    return texts.repartition(max(busy, math.ceil(count / FILES_PER_TASK.stop)), "name")
+
+
+def _write_ending(dealt: DataFrame, ending: str, path: str) -> None:
     but_last_byte = "IF(size > 0, string(substring(binary(text), 1, int(size) - 1)), NULL) AS text"
     shelved = dealt.selectExpr("set_name", "spark_partition_id() AS shelf", "name", but_last_byte)
     writer = shelved.write.partitionBy("set_name", "shelf", "name").options(**_PLAIN_FILES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import CancelledError
+from string import ascii_letters
 from unittest.mock import Mock
 
 import pytest
@@ -24,8 +26,8 @@ def without_hadoop_calls_per_file(monkeypatch):
     monkeypatch.setattr(text_files, "_contents", refuse)
 
 
-def _reports(spark) -> DataFrame:
-    files = [(name, name, AS_OF, text) for name, text in TEXTS.items()]
+def _reports(spark, texts: dict[str, str] = TEXTS) -> DataFrame:
+    files = [(name, name, AS_OF, text) for name, text in texts.items()]
     return literal_table(spark, files, schemas.TABLES["report_files"])
 
 
@@ -50,6 +52,30 @@ def test_a_second_try_of_a_write_leaves_the_same_files(spark, tmp_path):
     assert [path.read_bytes() for path in tmp_path.rglob("*.*")] == [b"text"]
 
 
+def test_any_number_of_endings_takes_two_writes(spark, output, monkeypatch):
+    write_files = Mock(wraps=mounted_files.write_files)
+    monkeypatch.setattr(mounted_files, "write_files", write_files)
+    reports, progress = _reports(spark, {letter: letter for letter in ascii_letters}), Mock()
+    report_files.export_report_texts(reports, output, on_progress=progress)
+    assert write_files.call_count == 2
+    assert [call.args for call in progress.mock_calls] == [(1, 52), (52, 52)]
+    assert_same_rows(report_files.read_report_folder(spark, output), reports)
+
+
+def test_an_export_can_be_called_off_after_its_first_shelf(spark, tmp_path):
+    reports = _reports(spark, {str(number): f"{number}." for number in range(4500)})
+
+    def call_off(written: int, total: int) -> None:
+        assert 0 < len(list(tmp_path.rglob("*.txt"))) == written < total / 2
+        raise CancelledError
+
+    with pytest.raises(CancelledError):
+        report_files.export_report_texts(reports, str(tmp_path), on_progress=call_off)
+    assert not list(tmp_path.rglob("*.txt"))
+    report_files.export_report_texts(reports, str(tmp_path))
+    assert_same_rows(report_files.read_report_folder(spark, str(tmp_path)), reports)
+
+
 def test_a_rerun_is_read_back_past_the_driver(spark, small_tables, without_hadoop_calls_per_file):
     filed = reporting.report_archive_rerun(spark, small_tables)
     assert not any("content" in sent for sent in inputs_of("BroadcastExchange", plan_of(filed)))
