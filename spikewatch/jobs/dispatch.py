@@ -12,6 +12,7 @@ from spikewatch.jobs.outbox import store_emails
 from spikewatch.operators.briefings import extract_narratives
 from spikewatch.operators.chat import alert_payloads
 from spikewatch.operators.emails import html_reports
+from spikewatch.operators.triage import digest_input
 from spikewatch.sources.csv_files import read_run_scores
 from spikewatch.sources.folders import child
 from spikewatch.sources.report_files import read_report_folder
@@ -30,7 +31,7 @@ def dispatch_reports(folder: str, scores: str, subscriptions: DataFrame, outbox:
     A product gets its messages if it has scores or a report of that run. Each run's messages
     replace its own earlier ones, and ``outbox/sources/<date>`` names the file behind each. Files
     without a recorded product and run date are counted in an error message. The number of Spark
-    jobs is the same for any number of runs.
+    jobs is the same for any number of runs, and the scores are parsed once for both messages.
 
     Args:
         folder: Saved reports, in any layout that ``read_report_folder`` reads.
@@ -51,8 +52,9 @@ def dispatch_reports(folder: str, scores: str, subscriptions: DataFrame, outbox:
 
         quiet = reports.selectExpr(*_MESSAGE, "false AS is_spike")
         saved = read_run_scores(spark, scores, dates).unionByName(quiet, allowMissingColumns=True)
-        chats = queue(alert_payloads(saved, reports, run_date, _MESSAGE), "chat")
-        pages = html_reports(saved, reports, run_date, _MESSAGE)
+        spikes = store(digest_input(saved, _MESSAGE))
+        chats = queue(alert_payloads(spikes, reports, run_date, _MESSAGE), "chat")
+        pages = html_reports(spikes, reports, run_date, _MESSAGE)
         emails = store_emails(pages, subscriptions, queue)
         sources = queue(reports.select(*_MESSAGE, "file_path"), "sources")
     return (

@@ -114,6 +114,17 @@ def figures_as_text() -> dict[str, Column]:
     return {name: plain_decimal(name) for name in names}
 
 
+def digest_input(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All that :func:`spike_digest` needs: every spike, and a blank row for a group's other scores.
+
+    The others are merged before the shuffle, so the result is cheap to store for several digests.
+    """
+    details = [name for name in scores.columns if name not in (*by, "is_spike")]
+    blanked = scores.withColumns({name: F.when(F.col("is_spike"), F.col(name)) for name in details})
+    merged = blanked.groupBy(*scores.columns).agg(F.expr("greatest(count_if(is_spike), 1) AS kept"))
+    return merged.selectExpr("*", "explode(sequence(1, kept))").select(*scores.columns)
+
+
 def spike_digest(scores: DataFrame, line: Column, by: Sequence[str], *extra: Column) -> DataFrame:
     """One row per group with its ``spike_count`` and, in rank order, its ``spike_lines``.
 

@@ -10,9 +10,11 @@ from unittest.mock import patch
 
 import pytest
 from py4j.protocol import CALL_COMMAND_NAME
+from pyspark.sql import functions as F
 
 from spikewatch.cli import main
 from spikewatch.jobs import archive, dispatch, monitor
+from spikewatch.operators import triage
 from spikewatch.plans import reporting
 from spikewatch.sources import report_files, schemas, text_files
 from spikewatch.sources.tables import literal_table, no_rows
@@ -183,3 +185,36 @@ def test_dispatch_takes_as_many_jobs_for_twelve_runs_as_for_two(spark, output, c
         assert dict(briefed) == {day: f"{day}." for day in dates}
         jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
     assert jobs[0] == jobs[1] > 0
+
+
+def test_dispatch_parses_the_saved_scores_once(spark, output, monkeypatch):
+    rows = [*monthly_rows("a", [30, *STEADY]), *monthly_rows("b", [10, *STEADY])]
+    saved = monitor.run_monitor(daily_frame(spark, rows), output, AS_OF).count()
+    archive.archive_reports(_reports(spark, (AS_OF, "c", "Text.")), f"{output}/in")
+    rows_read, read_run_scores = spark.sparkContext.accumulator(0), dispatch.read_run_scores
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def read_and_count(*arguments):
+        scores = read_run_scores(*arguments)
+        return scores.mapInArrow(count, scores.schema)
+
+    monkeypatch.setattr(dispatch, "read_run_scores", read_and_count)
+    lists = no_rows(spark, schemas.TABLES["subscriptions"])
+    queued = dispatch.dispatch_reports(f"{output}/in", f"{output}/scores", lists, output)
+    assert dict(queued.select("product", "spike_count").collect()) == {"a": 4, "b": 0, "c": 0}
+    assert rows_read.value == saved == 8
+
+
+def test_the_input_of_a_digest_keeps_every_group_and_repeated_spikes(spark):
+    spikes = [("a", None, 7, 3.0, True)] * 2 + [("a", "x", 7, 4.0, True)]
+    others = [(product, "y", days, 0.5, False) for product in "ab" for days in (7, 14, 21)]
+    schema = "product STRING, issue_type STRING, window_days LONG, z_score DOUBLE, is_spike BOOLEAN"
+    scores = literal_table(spark, [*spikes, *others, ("c", "x", 7, None, None)], schema)
+    kept = triage.digest_input(scores, ["product"])
+    digest = triage.spike_digest(kept, F.expr("string(z_score)"), ["product"])
+    assert kept.count() == 6
+    assert sorted(digest.collect()) == [("a", 3, ["4.0", "3.0", "3.0"]), ("b", 0, []), ("c", 0, [])]
