daily_base_rates: hash eight copies of the rates, and sort no rows

Symptom: Once the rates were too large to broadcast, every daily row was sorted by two strings, and the rates were copied up to once per shuffle partition, so their copies grew with both the catalogue and the partition count.
Evidence: 15.6M rows took 62 CPU s, over four fifths of it in the stage that sorts, joins and writes, with 188 MB in its largest task. On 1.6M rows, going from 12 to 211 partitions raised the copies per rate from 12 to 97 and the shuffle from 43 to 59 MB.
Fix: For a whole stored table, lookup_join streams the rows past a hash table of eight copies of the rates, while those are small beside the rows and at most 32 MB a task. Otherwise it keeps the merge join, which can spill. Adaptive execution still splits hot salts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1155 -> 719 s, shuffle 5.69 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 319 -> 0 MB; at 6 GB of input CPU 6121 -> 3184 s, shuffle 34.10 -> 25.82 GB, spill 0.13 -> 0.00 GB, read 2.82 -> 2.82 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 1007 -> 0 MB; with hot keys, at 1 GB of input CPU 1143 -> 665 s, shuffle 5.13 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 319 -> 0 MB.

@@ -21,6 +21,7 @@ _HOPELESS = 16
 _FEWEST_SALTS = 8
 _SALTS_PER_TASK = 32
 _ROWS_PER_SALT = 32
+_HASHED_BYTES_PER_TASK = 32 * 1024**2
 
 
 def lookup_join(
@@ -30,6 +31,7 @@ def lookup_join(
     how: str = "left",
     key_counts: DataFrame | None = None,
     spread: Sequence[Column | str] | None = None,
+    whole_table: bool = False,
 ) -> DataFrame:
     """Left or inner join that reads ``facts`` once, and leaves no hot key to a single task.
 
@@ -43,17 +45,24 @@ def lookup_join(
       size, and at least eight. Adaptive execution splits any salt that is still too large.
 
     A fact's salt is drawn from its ``spread`` columns, by default all of them.
+
+    Facts that are a stored, unfiltered ``whole_table`` have an estimate that can be trusted. If
+    eight copies of the lookup are within that quarter, and come to at most 32 MB a task, the facts
+    are then hashed against them instead of sorted. No task holds them, so eight salts are enough.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner': {how!r}")
     keys = list(keys)
-    if fits_broadcast(lookup):
+    lookup_bytes = _measured_bytes(lookup) if whole_table else None
+    if fits_broadcast(lookup, lookup_bytes):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    tasks = shuffle_partitions(facts.sparkSession)
+    tasks, hashed = shuffle_partitions(facts.sparkSession), False
     if key_counts is None:
         affordable = _estimated_bytes(facts) // (4 * _estimated_bytes(lookup) + 1)
-        salts = F.lit(max(min(affordable, tasks), _FEWEST_SALTS))
+        if whole_table and affordable >= _FEWEST_SALTS:
+            hashed = lookup_bytes * _FEWEST_SALTS <= tasks * _HASHED_BYTES_PER_TASK
+        salts = F.lit(_FEWEST_SALTS if hashed else max(min(affordable, tasks), _FEWEST_SALTS))
         dealt, copied = (side.withColumn("salts", salts) for side in (facts, lookup))
     else:
         hot = _hot_keys(key_counts, keys, _SALTS_PER_TASK * tasks)
@@ -64,7 +73,8 @@ def lookup_join(
     copied = copied.withColumn("salt", F.expr("explode(sequence(0L, salts - 1))")).drop("salts")
     # Spark takes all copies to be as small as the compressed lookup, and would broadcast them.
     # Unlike a hash join, a merge join can spill, so it takes any number of them.
-    return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+    method = "shuffle_hash" if hashed else "merge"
+    return dealt.join(copied.hint(method), [*keys, "salt"], how).drop("salt")
 
 
 def screened_join(
@@ -84,13 +94,15 @@ def screened_join(
     return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the measured, uncompressed size of ``table`` is within the broadcast threshold."""
+def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    """Whether the uncompressed ``size`` of ``table`` is within the broadcast threshold.
+
+    It is measured unless it is given.
+    """
     limit = _broadcast_limit(table.sparkSession)
     if _estimated_bytes(table) > _HOPELESS * limit:
         return False
-    size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return size <= limit
+    return (_measured_bytes(table) if size is None else size) <= limit
 
 
 def screen_fits_broadcast(lookup: DataFrame) -> bool:
@@ -104,6 +116,10 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _measured_bytes(table: DataFrame) -> int:
+    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

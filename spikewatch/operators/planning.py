@@ -67,12 +67,15 @@ def densify_calendar(daily: DataFrame, series: DataFrame, first: date, last: dat
     )
 
 
-def attach_base_rates(daily: DataFrame, rates: DataFrame, strict: bool = False) -> DataFrame:
+def attach_base_rates(
+    daily: DataFrame, rates: DataFrame, strict: bool = False, whole_table: bool = False
+) -> DataFrame:
     """Add each row's planned ``base_rate``, and a ``status`` of ``ok`` or ``unknown_series``.
 
     With ``strict``, any action on the result fails at the first unknown series and names it.
+    If ``daily`` is a stored, unfiltered ``whole_table``, the join can do without sorting it.
     """
-    joined = lookup_join(daily, rates, SERIES)
+    joined = lookup_join(daily, rates, SERIES, whole_table=whole_table)
     if strict:
         message = "format_string('no base rate for series (%s, %s)', product, issue_type)"
         joined = joined.where(f"assert_true(base_rate IS NOT NULL, {message}) IS NULL")

@@ -22,7 +22,9 @@ def dense_daily_grid(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> D
 def daily_base_rates(spark: SparkSession, sf_dir: str, strict: bool = False) -> DataFrame:
     """Each daily row with its planned rate. A missing rate is marked, or fails if ``strict``."""
     daily = read_daily(spark, sf_dir).drop("loaded_at")
-    return planning.attach_base_rates(daily, read_table(spark, sf_dir, "base_rates"), strict)
+    return planning.attach_base_rates(
+        daily, read_table(spark, sf_dir, "base_rates"), strict, whole_table=True
+    )
 
 
 def rule_adjusted_counts(spark: SparkSession, sf_dir: str, screen: bool | None = None) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from spikewatch.operators import joins, planning
 from spikewatch.operators.bloom import BloomFilter
-from spikewatch.plans.planning import rule_adjusted_counts
+from spikewatch.plans.planning import daily_base_rates, rule_adjusted_counts
 from spikewatch.sources.scratch import materialize
-from spikewatch.sources.tables import table_path
+from spikewatch.sources.tables import read_daily, read_table, table_path
 from tests.plans import inputs_of, plan_of
+from tests.support import assert_same_rows, final_plan
 
 SERIES = "concat(repeat('p', 200), id) AS product", "'Login' AS issue_type"
 RULE = "id AS rule_order", "2025 AS rule_year", "7 AS rule_month", "3D AS multiplier"
@@ -26,6 +27,26 @@ def daily(spark, configure) -> DataFrame:
     return spark.range(20_000).selectExpr(*SERIES, *counts)
 
 
+@pytest.fixture
+def rated_tables(spark, configure, output) -> str:
+    """Many daily rows for few rates, with a hot series, unknown ones, nulls and repeated rows."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(20_000).selectExpr(
+        "DATE '2025-07-01' + int(nullif(id % 31, 0)) AS issue_date",
+        "string(IF(id % 5 = 0, 0, nullif(id % 120, 1))) AS product",
+        "IF(id % 97 = 0, NULL, 'Login') AS issue_type",
+        "IF(id % 89 = 0, NULL, hash(id)) AS issue_count",
+    )
+    rates = spark.range(0, 102, 1, 1).selectExpr(
+        "string(nullif(id % 100 + 2, 7) % 101) AS product",
+        "'Login' AS issue_type",
+        "nullif(id % 4, 3) / 2 AS base_rate",
+    )
+    rows.union(rows).write.parquet(table_path(output, "daily_issues"))
+    rates.write.parquet(table_path(output, "base_rates"))
+    return output
+
+
 def _lookup(spark, *columns: str) -> DataFrame:
     return materialize(spark.range(0, 1000, 1, 1).selectExpr(*SERIES, *columns), "example")
 
@@ -40,6 +61,46 @@ def test_copies_of_the_base_rates_are_not_broadcast(spark, daily):
     assert dict(rated.groupBy("status").count().collect()) == {"ok": 1000, "unknown_series": 19_000}
 
 
+@pytest.mark.parametrize("partitions", ["16", "64"])
+def test_rates_are_copied_eight_times_and_no_row_is_sorted(
+    spark, rated_tables, configure, partitions
+):
+    configure("spark.sql.shuffle.partitions", partitions)
+    plan = plan_of(daily_base_rates(spark, rated_tables))
+    assert re.findall(r"(\d+)\) AS salt#", plan) == ["8"]
+    assert "ShuffledHashJoin" in plan and not re.search("Sort|Broadcast", plan)
+
+
+def test_hashed_rates_match_null_keys_and_repeated_rows_as_a_plain_join_does(spark, rated_tables):
+    rows = read_daily(spark, rated_tables).drop("loaded_at")
+    rates = read_table(spark, rated_tables, "base_rates")
+    expected = rows.join(rates, ["product", "issue_type"], "left").selectExpr(
+        *rows.columns, "base_rate", "nvl2(base_rate, 'ok', 'unknown_series') AS status"
+    )
+    assert_same_rows(daily_base_rates(spark, rated_tables), expected)
+    with pytest.raises(Exception, match="no base rate for series"):
+        daily_base_rates(spark, rated_tables, strict=True).count()
+
+
+def test_the_salts_of_a_hot_series_are_split_further(spark, rated_tables, configure, capsys):
+    configure("spark.sql.shuffle.partitions", "200")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    plan = final_plan(daily_base_rates(spark, rated_tables), capsys)
+    assert "ShuffledHashJoin(skew=true)" in plan
+
+
+def test_rates_too_large_for_a_task_take_a_join_that_can_spill(spark, rated_tables, monkeypatch):
+    monkeypatch.setattr(joins, "_HASHED_BYTES_PER_TASK", 1000)
+    assert "SortMergeJoin" in plan_of(daily_base_rates(spark, rated_tables))
+
+
+def test_rates_that_outweigh_the_rows_take_a_join_that_can_spill(spark, daily):
+    rows, rates = materialize(daily.limit(100), "example"), _lookup(spark, "0.5D AS base_rate")
+    assert "SortMergeJoin" in plan_of(planning.attach_base_rates(rows, rates, whole_table=True))
+
+
 def test_rule_effects_broadcast_only_the_filter_of_the_rules(spark, daily):
     effects = planning.rule_effects(daily, _lookup(spark, *RULE))
     assert not _broadcasts_series(effects)
