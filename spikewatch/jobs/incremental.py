@@ -66,9 +66,11 @@ def restated_totals_table(spark: SparkSession, output: str) -> LoggedTable:
 def start_restated_totals(daily: DataFrame, output: str) -> None:
     """Fill :func:`restated_totals_table` with the loaded totals, unless that was done before."""
     table = restated_totals_table(daily.sparkSession, output)
-    known = daily.where(all_known(schemas.DAILY_COLUMNS)).select(*schemas.DAILY_COLUMNS)
-    dealt = in_day_ranges(known, 0 if table.has_load("opening") else daily.count())
-    totals = dealt.groupBy(*DAY_KEYS).agg(F.expr("sum(issue_count) AS issue_count"))
+    row_count = 0 if table.has_load("opening") else None
+    dealt = in_day_ranges(daily.select(*schemas.DAILY_COLUMNS), row_count)
+    # Spark moves this filter below the shuffle. Any earlier, counting would read all its columns.
+    known = dealt.where(all_known(schemas.DAILY_COLUMNS))
+    totals = known.groupBy(*DAY_KEYS).agg(F.expr("sum(issue_count) AS issue_count"))
     opening = totals.sortWithinPartitions(*DAY_KEYS).selectExpr(
         *_DAY,
         "issue_count",

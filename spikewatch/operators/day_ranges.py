@@ -9,22 +9,53 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spikewatch.functions.months import MONTH_KEY, month_partition
+from spikewatch.functions.months import month_partition
 from spikewatch.settings import SERIES
+from spikewatch.sources.tables import literal_table
 
 ROWS_PER_TASK = range(10_000, 1_000_000)
-DAY_KEYS = (*SERIES, "issue_date", MONTH_KEY)
+DAY_KEYS = (*SERIES, "issue_date", "day_range")
 
 
-def in_day_ranges(daily: DataFrame, row_count: int) -> DataFrame:
-    """Add ``month_key``, and give each task a range of months, series and days that fits in memory.
+def in_day_ranges(daily: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Add a ``day_range``, and give each task rows of neighbouring days that fit in memory.
 
-    Groups and windows over :data:`DAY_KEYS` need no further shuffle. A large month or product is
-    split among tasks; only the rows of one series on one day always stay together.
+    Groups and windows over :data:`DAY_KEYS` need no further shuffle. A large month, day or product
+    is split among tasks; only the rows of one series on one day always stay together.
+
+    Given a ``row_count``, Spark samples the rows to cut their months and series into ranges.
+    Without, one pass over the dates alone finds both the number of tasks and the cuts.
+    """
+    if row_count is None:
+        return _in_counted_ranges(daily)
+    months = daily.withColumn("day_range", month_partition("issue_date"))
+    return months.repartitionByRange(_tasks(daily, row_count), "day_range", *SERIES, "issue_date")
+
+
+def _in_counted_ranges(daily: DataFrame) -> DataFrame:
+    """Lay the days end to end, each as long as it has rows, and cut that line into equal parts.
+
+    A row's place within its day is drawn from its series. One count per date is collected.
     """
+    dated = daily.withColumn("day_no", F.expr("coalesce(unix_date(issue_date), 0)"))
+    days, row_count = [], 0
+    for day_no, day_rows in sorted(dated.groupBy("day_no").count().collect()):
+        days.append((day_no, row_count, day_rows))
+        row_count += day_rows
+    line = literal_table(daily.sparkSession, days, "day_no INT, day_start BIGINT, day_rows BIGINT")
+    place = f"day_start + pmod(xxhash64({', '.join(SERIES)}, day_no), day_rows)"
+    tasks = _tasks(daily, row_count)
+    return (
+        dated.join(F.broadcast(line), "day_no", "left")
+        .withColumn("day_range", F.expr(f"int(({place}) DIV {row_count // tasks + 1})"))
+        .drop(*line.columns)
+        .repartitionById(tasks, "day_range")
+    )
+
+
+def _tasks(daily: DataFrame, row_count: int) -> int:
     cores = daily.sparkSession.sparkContext.defaultParallelism
     busy = min(cores, row_count // ROWS_PER_TASK.start)
-    tasks = max(math.ceil(row_count / ROWS_PER_TASK.stop), busy, 1)
-    months = daily.withColumn(MONTH_KEY, month_partition("issue_date"))
-    return months.repartitionByRange(tasks, MONTH_KEY, *SERIES, "issue_date")
+    return max(math.ceil(row_count / ROWS_PER_TASK.stop), busy, 1)

@@ -109,6 +109,19 @@ def test_files_that_are_applied_again_or_after_a_stop_change_nothing(spark, awkw
         assert_same_rows(actual, expected)
 
 
+def test_opening_totals_add_repeats_skip_nulls_and_take_any_date(spark, output, configure):
+    configure("spark.sql.parquet.datetimeRebaseModeInWrite", "CORRECTED")
+    days = [date.min, date(1969, 12, 31), date(1970, 1, 1), date(2025, 7, 1), date.max]
+    whole = [(day, "a", "x", 2) for day in days]
+    lacking = [(*row[:n], None, *row[n + 1 :]) for row in whole for n in range(4)]
+    cases = {"mixed": ([*whole, *lacking, *whole], days), "nulls": (lacking, []), "empty": ([], [])}
+    for name, (rows, kept) in cases.items():
+        incremental.start_restated_totals(daily_frame(spark, rows), f"{output}/{name}")
+        stored = incremental.restated_totals_table(spark, f"{output}/{name}").read()
+        totals = stored.select("issue_date", "issue_count").collect()
+        assert sorted(totals) == [(day, 4) for day in kept]
+
+
 def test_a_load_id_must_be_a_plain_name(table):
     with pytest.raises(ValueError, match="load id"):
         _merge(table, "../elsewhere", {1: 1})

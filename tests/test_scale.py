@@ -120,6 +120,7 @@ def test_hot_keys_spread_even_without_counts_or_skew_handling(spark, as_if_large
         ("monthly_report_run", "daily_issues", 1),
         ("warehouse_checks", "daily_issues", 1),
         ("misspelt_name_repair", "daily_issues", 2),
+        ("restated_counts_upsert", "daily_issues", 2),
         ("report_archive_rerun", "daily_issues", 1),
     ],
 )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from spikewatch.jobs.incremental import start_restated_totals
 from spikewatch.jobs.ingest import repair_names
 from spikewatch.operators import day_ranges
 from spikewatch.plans import ingestion, ingestion_sql, quality, quality_sql, streams, streams_sql
@@ -35,6 +37,26 @@ def test_day_ranges_split_one_month_of_one_product(spark, monkeypatch):
     assert max(dict(tasks.groupBy("task").count().collect()).values()) < 2000
 
 
+@pytest.mark.parametrize("day", ["id % 400", "IF(id % 3 = 0, 7, id % 400)", "0", "NULL"])
+def test_counted_day_ranges_are_even_and_keep_each_key_together(spark, monkeypatch, day):
+    monkeypatch.setattr(day_ranges, "ROWS_PER_TASK", range(100, 1000))
+    rows = spark.range(10_000).selectExpr(
+        f"DATE '2025-07-01' + int({day}) AS issue_date", "'a' AS product", "id AS issue_type"
+    )
+    dealt = day_ranges.in_day_ranges(rows.union(rows))
+    tasks = dealt.selectExpr("issue_type", "spark_partition_id() AS task")
+    sizes = dict(tasks.groupBy("task").count().collect()).values()
+    assert (len(sizes), sum(sizes)) == (20, 20_000) and max(sizes) < 1200
+    assert tasks.distinct().count() == 10_000
+
+
+def test_incomplete_rows_are_dropped_by_the_scan_of_the_opening_totals(spark, tables, output):
+    with recorded_writes() as plans:
+        start_restated_totals(read_daily(spark, tables), output)
+    (plan,) = plans.values()
+    assert "IsNotNull(issue_count)" in plan and "rangepartitioning" not in plan
+
+
 def test_only_suspect_rows_are_shuffled_however_many_they_are(spark, tables, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     violations = quality.grain_violations(spark, tables)
