@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from spikewatch.operators.csv_records import parse_records, split_records
 from spikewatch.operators.daily import distinct_series
 from spikewatch.operators.joins import fits_broadcast
-from spikewatch.operators.name_repair import mend_names, name_repairs, repairs_of
+from spikewatch.operators.name_repair import mend_names, name_repairs, repairs_of, size_of_repairs
 from spikewatch.sources.csv_files import read_csv_lines
 from spikewatch.sources.daily_table import (
     SERIES_FOLDER,
@@ -69,14 +69,14 @@ def repair_names(
     ``output/name_repairs`` says what became of each unlisted name. ``daily`` may read the very
     table that is replaced, since that stays as it is until the new one is complete.
     """
-    spark = daily.sparkSession
+    spark, measured = daily.sparkSession, Observation()
     with release(spark, output) as draft:
         repairs, path = name_repairs(daily, accepted), child(draft, "name_repairs")
-        write_new_table(repairs, path)
-        stored = read_like(repairs, path)
+        write_new_table(repairs.observe(measured, *map(size_of_repairs, accepted)), path)
+        stored, sizes = read_like(repairs, path), measured.get
         # Mending doubles a row's width. If it moves no rows, it can follow the shuffle.
-        early = all(fits_broadcast(repairs_of(stored, column)) for column in accepted)
-        mended = mend_names(gather_months(daily) if early else daily, stored, list(accepted))
+        early = all(fits_broadcast(repairs_of(stored, name), sizes[name]) for name in accepted)
+        mended = mend_names(gather_months(daily) if early else daily, stored, list(accepted), sizes)
         _store_daily(mended, child(draft, "mended_daily"), inventory, gathered=early)
     return read_daily_table(spark, child(output, "mended_daily"))
 

@@ -32,6 +32,7 @@ def lookup_join(
     key_counts: DataFrame | None = None,
     spread: Sequence[Column | str] | None = None,
     whole_table: bool = False,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Left or inner join that reads ``facts`` once, and leaves no hot key to a single task.
 
@@ -44,7 +45,8 @@ def lookup_join(
     * Without, all keys get as many salts as keep the copies to a quarter of the facts' estimated
       size, and at least eight. Adaptive execution splits any salt that is still too large.
 
-    A fact's salt is drawn from its ``spread`` columns, by default all of them.
+    A fact's salt is drawn from its ``spread`` columns, by default all of them. The lookup isn't
+    measured again if ``lookup_bytes`` gives the sum of its :func:`row_bytes`.
 
     Facts that are a stored, unfiltered ``whole_table`` have an estimate that can be trusted. If
     eight copies of the lookup are within that quarter, and come to at most 32 MB a task, the facts
@@ -53,7 +55,8 @@ def lookup_join(
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner': {how!r}")
     keys = list(keys)
-    lookup_bytes = _measured_bytes(lookup) if whole_table else None
+    if whole_table and lookup_bytes is None:
+        lookup_bytes = _measured_bytes(lookup)
     if fits_broadcast(lookup, lookup_bytes):
         return facts.join(F.broadcast(lookup), keys, how)
 
@@ -105,6 +108,11 @@ def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
     return (_measured_bytes(table) if size is None else size) <= limit
 
 
+def row_bytes(*columns: str) -> Column:
+    """The uncompressed size of a row of these SQL expressions, by which lookups are measured."""
+    return F.expr(f"octet_length(to_json(struct({', '.join(columns)})))")
+
+
 def screen_fits_broadcast(lookup: DataFrame) -> bool:
     """Whether the bits with which :func:`screened_join` screens are within that threshold."""
     return lookup.count() * BITS_PER_KEY // 8 <= _broadcast_limit(lookup.sparkSession)
@@ -117,7 +125,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return table.select(F.sum(row_bytes("*"))).first()[0] or 0
 
 
 def _estimated_bytes(table: DataFrame) -> int:

@@ -8,11 +8,11 @@ from functools import reduce
 from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.text import strip
-from spikewatch.operators.joins import lookup_join
+from spikewatch.operators.joins import lookup_join, row_bytes
 from spikewatch.operators.quality import check_accepted_values
 from spikewatch.session import share_package
 
@@ -47,17 +47,20 @@ def name_repairs(daily: DataFrame, accepted: Mapping[str, DataFrame]) -> DataFra
     )
 
 
-def mend_names(daily: DataFrame, repairs: DataFrame, columns: list[str]) -> DataFrame:
+def mend_names(
+    daily: DataFrame, repairs: DataFrame, columns: list[str], sizes: Mapping[str, int] | None = None
+) -> DataFrame:
     """Apply stored :func:`name_repairs` to ``columns``, keeping each original as ``sent_<column>``.
 
     Every row stays. Its ``status`` is ``unresolved`` if any of its names is null or stands for no
-    single listed one, else ``mended`` if any has changed, else ``ok``.
+    single listed one, else ``mended`` if any has changed, else ``ok``. Each column's repairs are
+    measured first, unless ``sizes`` has their :func:`size_of_repairs`.
     """
     rows, unlisted, unresolved = daily, [], []
     for column in columns:
         sent, repair = f"sent_{column}", f"{column}_repair"
-        lookup = repairs_of(repairs, column)
-        rows = lookup_join(rows.withColumn(sent, F.col(column)), lookup, [sent])
+        lookup, size = repairs_of(repairs, column), (sizes or {}).get(column)
+        rows = lookup_join(rows.withColumn(sent, F.col(column)), lookup, [sent], lookup_bytes=size)
         rows = rows.withColumn(column, F.coalesce(f"{repair}.listed_name", sent))
         unlisted.append(F.isnotnull(repair))
         unresolved.append(F.isnull(sent) | unlisted[-1] & F.isnull(f"{repair}.listed_name"))
@@ -68,8 +71,17 @@ def mend_names(daily: DataFrame, repairs: DataFrame, columns: list[str]) -> Data
 
 def repairs_of(repairs: DataFrame, column: str) -> DataFrame:
     """The lookup that :func:`mend_names` joins to the rows for one column."""
-    own = repairs.where(F.col("column_name") == column)
-    return own.selectExpr(f"sent_name AS sent_{column}", f"struct(listed_name) AS {column}_repair")
+    return repairs.where(F.col("column_name") == column).selectExpr(*_lookup_columns(column))
+
+
+def size_of_repairs(column: str) -> Column:
+    """The bytes of :func:`repairs_of` one column, as an aggregate named after that column."""
+    own = F.when(F.col("column_name") == column, row_bytes(*_lookup_columns(column)))
+    return F.coalesce(F.sum(own), F.lit(0)).alias(column)
+
+
+def _lookup_columns(column: str) -> tuple[str, str]:
+    return f"sent_name AS sent_{column}", f"struct(listed_name) AS {column}_repair"
 
 
 def _with_plain_form(names: DataFrame) -> DataFrame:

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from spikewatch import mtd_analysis
 from spikewatch.jobs.ingest import repair_names
+from spikewatch.operators import joins
 from spikewatch.operators.daily import filter_mtd_window, month_to_date_counts
+from spikewatch.operators.name_repair import name_repairs, repairs_of, size_of_repairs
+from spikewatch.plans.quality import misspelt_name_repair
+from spikewatch.plans.quality_sql import MISSPELT_NAME_REPAIR
 from spikewatch.sources.daily_table import read_daily_table, read_series
+from spikewatch.sources.scratch import materialize
 from spikewatch.sources.tables import literal_table, read_accepted_values, read_daily
-from tests.support import AS_OF, assert_same_rows, daily_frame, records
+from tests.support import AS_OF, assert_same_rows, daily_frame, records, sql_records
 
 
 def _spoil_months(table: Path, spared: range) -> None:
@@ -39,6 +45,38 @@ def test_windows_and_the_monitor_open_only_their_own_months(spark, awkward_table
     assert_same_rows(month_to_date_counts(daily, AS_OF, 9, known_series=series), counts)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "200", "-1"])
+def test_repairs_are_not_read_back_to_be_measured(
+    spark, awkward_tables, configure, monkeypatch, threshold
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    monkeypatch.setattr(joins, "_measured_bytes", measure := Mock(wraps=joins._measured_bytes))
+    mended = misspelt_name_repair(spark, awkward_tables)
+    assert_same_rows(mended, sql_records(awkward_tables, MISSPELT_NAME_REPAIR))
+    assert measure.call_count == 0
+
+
+def test_repairs_have_the_size_that_a_join_would_measure(spark, awkward_tables):
+    accepted = read_accepted_values(spark, awkward_tables)
+    repairs = materialize(name_repairs(read_daily(spark, awkward_tables), accepted), "example")
+    sizes = repairs.select(*map(size_of_repairs, accepted)).first()
+    for column in accepted:
+        assert sizes[column] == joins._measured_bytes(repairs_of(repairs, column)) > 0
+
+
+@pytest.mark.parametrize(
+    ("names", "status"), [([], None), ([("a", "x")] * 2, "ok"), ([(None, None)] * 2, "unresolved")]
+)
+def test_rows_stay_as_they_are_if_there_is_nothing_to_repair(spark, output, names, status):
+    accepted = {
+        "product": literal_table(spark, [("a",)], "product STRING"),
+        "issue_type": literal_table(spark, [("x",)], "issue_type STRING"),
+    }
+    daily = daily_frame(spark, [(None, *pair, None) for pair in names])
+    mended = repair_names(daily, accepted, output).select("product", "issue_type", "status")
+    assert mended.collect() == [(*pair, status) for pair in names]
+
+
 def test_names_are_mended_only_to_a_single_listed_one_and_only_once(spark, output):
     listed = ["Café", "Twin", "TWIN", "Two words", "ΟΔΟΣ", "İz", ""]
     cases = [
