@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.functions.keys import all_known
-from spikewatch.functions.months import MONTH_KEY, month_partition
+from spikewatch.functions.months import in_period, month_partition
 from spikewatch.jobs.ingest import keep_load
 from spikewatch.operators.bloom import BloomFilter
 from spikewatch.operators.day_ranges import DAY_KEYS, in_day_ranges
@@ -122,12 +122,15 @@ def _newest_totals(restated: DataFrame) -> DataFrame:
 def _newest_wins(stored: DataFrame, loads: DataFrame) -> DataFrame:
     """A total without a file has a null ``received_at``, which is older than any file.
 
-    Only the months of a series that may have been restated are shuffled. The others pass as stored.
+    Only the months of a series that may have been restated are shuffled, and they are looked for
+    only from the first restated month to the last. The others pass as stored.
     """
-    month = month_partition("issue_date").alias(MONTH_KEY)
+    month = F.trunc("issue_date", "month").alias("month")
     with cached(loads.select(*SERIES, month).distinct()) as restated:
-        parts = BloomFilter(restated, restated.columns).split(stored.select("*", month))
-    touched, others = (part.drop(MONTH_KEY) for part in parts)
+        first, last = restated.selectExpr("min(month)", "last_day(max(month))").first()
+        within = in_period("issue_date", first, last) if first else F.lit(False)
+        parts = BloomFilter(restated, restated.columns).split(stored.select("*", month), within)
+    touched, others = (part.drop("month") for part in parts)
     newest = """greatest(struct(stored.received_at, stored.file_name, stored.issue_count),
                          struct(load.received_at, load.file_name, load.issue_count))"""
     outcome = """CASE WHEN previous_count IS NULL THEN 'inserted'

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.sources.scratch import materialize
@@ -39,11 +39,18 @@ class BloomFilter:
         blocks = masks.groupBy(_BLOCK).agg(F.expr(f"array({', '.join(words)}) AS {_BITS}"))
         self._blocks = materialize(blocks, "bloom-filter")
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be in the table, and those whose key surely isn't."""
+    def split(self, rows: DataFrame, within: Column | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the table, and those whose key surely isn't.
+
+        ``within`` is a condition that all rows with such a key meet, like a range of dates. It
+        reaches the scan for the first part, which can then skip files.
+        """
         tested = self._hashed(rows).join(F.broadcast(self._blocks), _BLOCK, "left")
         passes = F.expr(f"(({_MASK}) & ~coalesce({_BITS}[{_SLOT}], 0L)) = 0")
-        sides = (tested.where(side) for side in (passes, ~passes))
+        fails = ~passes
+        if within is not None:
+            passes, fails = within & passes, ~within.eqNullSafe(True) | fails
+        sides = (tested.where(side) for side in (passes, fails))
         return tuple(side.drop(_HASH, _BLOCK, _SLOT, _BITS) for side in sides)
 
     def _hashed(self, rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from spikewatch.sources import logged_table
 from spikewatch.sources.merge_table import MergeTable
 from spikewatch.sources.tables import read_daily, read_table
 from tests.crashes import stop_before_marker
+from tests.plans import plan_of
 from tests.support import assert_same_rows, by_key, daily_frame, records
 
 SCHEMA = "id INT, amount BIGINT"
@@ -122,6 +123,33 @@ def test_opening_totals_add_repeats_skip_nulls_and_take_any_date(spark, output,
         assert sorted(totals) == [(day, 4) for day in kept]
 
 
+@pytest.mark.parametrize(
+    ("restated", "searched"),
+    [
+        (["2025-06-01", "2025-07-31"], ("2025-06-01", "2025-07-31")),
+        (["0001-01-01", "9999-12-31"], ("0001-01-01", "9999-12-31")),
+        (["", "no date"], ()),
+    ],
+)
+def test_restated_totals_are_looked_for_in_their_months_only(spark, output, restated, searched):
+    texts = ["0001-01-01", "2025-05-31", "2025-06-01", "2025-07-31", "2025-08-01", "9999-12-31"]
+    days = list(map(date.fromisoformat, texts))
+    loaded = daily_frame(spark, [(day, "a", "x", 1) for day in days])
+    incremental.start_restated_totals(loaded, output)
+    # These lines, the broken ones too, are made up for the test.
+    lines = [("a.csv", datetime(2025, 8, 2), f"{day},a,x,4") for day in restated] * 2
+    schema = "file_name STRING, received_at TIMESTAMP_NTZ, csv_line STRING"
+    incremental.upsert_restatements(spark.createDataFrame(lines, schema), output)
+
+    stored = incremental.restated_totals_table(spark, output).read()
+    totals = stored.select("issue_date", "issue_count", "outcome").collect()
+    assert sorted(totals) == [
+        (day, 8, "updated") if str(day) in restated else (day, 1, "kept") for day in days
+    ]
+    for bound, day in zip(("GreaterThanOrEqual", "LessThanOrEqual"), searched):
+        assert f"{bound}(issue_date,{day})" in plan_of(stored)
+
+
 def test_a_load_id_must_be_a_plain_name(table):
     with pytest.raises(ValueError, match="load id"):
         _merge(table, "../elsewhere", {1: 1})

@@ -151,6 +151,12 @@ def test_a_bloom_filter_of_any_size_passes_all_its_keys(spark, max_words):
     assert max_words < MAX_WORDS or maybe.count() < 5000 + 0.01 * 45_000
 
 
+def test_rows_outside_a_bloom_filters_range_stay_even_if_they_are_null(spark):
+    rows = spark.range(100).selectExpr("nullif(id, 50) AS id")
+    maybe, absent = BloomFilter(spark.range(10), ["id"], 1).split(rows, F.col("id") < 10)
+    assert (maybe.count(), absent.count()) == (10, 90)
+
+
 def test_screened_rows_without_a_rule_are_not_shuffled(spark, tables, as_if_large, monkeypatch):
     shuffled, lookup_join = [], joins.lookup_join
 
