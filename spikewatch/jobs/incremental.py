@@ -127,9 +127,11 @@ def _newest_wins(stored: DataFrame, loads: DataFrame) -> DataFrame:
     """
     month = F.trunc("issue_date", "month").alias("month")
     with cached(loads.select(*SERIES, month).distinct()) as restated:
-        first, last = restated.selectExpr("min(month)", "last_day(max(month))").first()
-        within = in_period("issue_date", first, last) if first else F.lit(False)
-        parts = BloomFilter(restated, restated.columns).split(stored.select("*", month), within)
+        extent = restated.selectExpr("count(*)", "min(month)", "last_day(max(month))")
+        row_count, first, last = extent.first()
+        screen = BloomFilter(restated, restated.columns, row_count=row_count)
+    within = in_period("issue_date", first, last) if first else F.lit(False)
+    parts = screen.split(stored.select("*", month), within)
     touched, others = (part.drop("month") for part in parts)
     newest = """greatest(struct(stored.received_at, stored.file_name, stored.issue_count),
                          struct(load.received_at, load.file_name, load.issue_count))"""

@@ -28,12 +28,19 @@ class BloomFilter:
     """The keys of a table, in at most ``max_words`` words: 16 MB of bits, which are broadcast.
 
     Up to eight million keys, about one other key in 200 passes. Beyond that more do, but no key of
-    the table is ever turned away.
+    the table is ever turned away. The table is counted first, unless its ``row_count`` is given.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], max_words: int = MAX_WORDS) -> None:
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        max_words: int = MAX_WORDS,
+        row_count: int | None = None,
+    ) -> None:
+        row_count = table.count() if row_count is None else row_count
         self._types = {key: table.schema[key].dataType for key in keys}
-        self._size = min(max(math.ceil(table.count() * BITS_PER_KEY / 64), 1), max_words)
+        self._size = min(max(math.ceil(row_count * BITS_PER_KEY / 64), 1), max_words)
         masks = self._hashed(table).selectExpr(_BLOCK, _SLOT, f"{_MASK} AS mask")
         words = (f"bit_or(mask) FILTER (WHERE {_SLOT} = {n})" for n in range(_WORDS_PER_BLOCK))
         blocks = masks.groupBy(_BLOCK).agg(F.expr(f"array({', '.join(words)}) AS {_BITS}"))

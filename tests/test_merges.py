@@ -5,17 +5,19 @@ from __future__ import annotations
 import shutil
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from spikewatch.jobs import incremental
+from spikewatch.plans.ingestion_sql import RESTATED_COUNTS_UPSERT
 from spikewatch.sources import logged_table
 from spikewatch.sources.merge_table import MergeTable
 from spikewatch.sources.tables import read_daily, read_table
 from tests.crashes import stop_before_marker
 from tests.plans import plan_of
-from tests.support import assert_same_rows, by_key, daily_frame, records
+from tests.support import assert_same_rows, by_key, daily_frame, records, sql_records
 
 SCHEMA = "id INT, amount BIGINT"
 
@@ -150,6 +152,16 @@ def test_restated_totals_are_looked_for_in_their_months_only(spark, output, rest
         assert f"{bound}(issue_date,{day})" in plan_of(stored)
 
 
+def test_restated_months_are_not_read_again_to_be_counted(spark, awkward_tables, output):
+    daily = read_daily(spark, awkward_tables)
+    incremental.start_restated_totals(daily, output)
+    incremental.upsert_restatements(read_table(spark, awkward_tables, "issue_csv_lines"), output)
+    with patch.object(type(daily), "count", autospec=True, side_effect=type(daily).count) as count:
+        stored = incremental.restated_totals_table(spark, output).read().drop("received_at")
+    assert count.call_count == 0
+    assert_same_rows(stored, sql_records(awkward_tables, RESTATED_COUNTS_UPSERT))
+
+
 def test_a_load_id_must_be_a_plain_name(table):
     with pytest.raises(ValueError, match="load id"):
         _merge(table, "../elsewhere", {1: 1})
